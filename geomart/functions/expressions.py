@@ -1,0 +1,42 @@
+"""Helpers for composing Spark SQL expression text."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Expression texts as columns, for ``agg`` and other methods that take no text."""
+    return [F.expr(text) for text in texts]
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe inside an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array literal of strings."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+
+
+def double(value: float) -> str:
+    """A double literal; a plain ``0.1`` would be a decimal."""
+    return f"{float(value)!r}D"
+
+
+def floor_div(number: str, divisor: int | str) -> str:
+    """Integer division that goes down for negative numbers too."""
+    return f"((({number}) - pmod({number}, {divisor})) div {divisor})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate a costly ``value`` once and use it under ``name`` anywhere in ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,0 +1,131 @@
+"""Streams that find patterns across records: episodes at an address, and fire calls at crime scenes."""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from geomart.feeds import FEEDS, FIRE
+from geomart.functions.addresses import address_key
+from geomart.functions.clock import HOUR, from_micros, to_micros
+from geomart.functions.earth import is_located
+from geomart.functions.expressions import exprs
+from geomart.operators.proximity import PLACE_AND_TIME, with_labels_near
+from geomart.operators.sessions import with_session_start
+from geomart.plans.mart.flat import incident_records
+from geomart.plans.spatial.encounters import SCENE_METRES, SCENE_WINDOW
+from geomart.scratch import checkpointed
+from geomart.sinks.releases import Draft, months_of
+from geomart.sources.tables import read_feeds
+from geomart.streaming.loading import RECORD_KEY
+from geomart.streaming.replay import replay_feeds
+from geomart.streaming.runner import Queries, start_applying, stream_feeds
+
+EPISODE_CALLS = "episode_calls"
+EPISODES = "episodes"
+SCENE_RECORDS = "scene_records"
+SCENE_MATCHES = "scene_matches"
+
+EPISODE_GAP = HOUR
+MATCH_WITHIN_DAYS = 7
+
+
+def _each_day_within(reach: int) -> str:
+    """One row per calendar ``day`` within ``reach`` microseconds of ``datetime``."""
+    first, last = (from_micros(f"{to_micros('datetime')} {sign} {reach}") for sign in "-+")
+    return f"explode(sequence(date({first}), date({last}))) AS day"
+
+
+def _regroup_episodes(draft: Draft, batch: DataFrame) -> None:
+    new = checkpointed(batch.where("address_key IS NOT NULL").distinct())
+    starts = new.selectExpr("date(datetime) AS day").distinct()
+    if draft.has(EPISODE_CALLS):
+        stored = draft.read(EPISODE_CALLS).selectExpr("date(episode_start) AS start", _each_day_within(EPISODE_GAP))
+        starts = starts.union(stored.distinct().join(starts, "day").select("start"))
+    months = months_of(starts, "day")
+    calls = draft.read(EPISODE_CALLS, months, like=new).select(*new.columns).union(new)
+    grouped = with_session_start(calls, ["address_key"], "datetime", EPISODE_GAP, "episode_start")
+    draft.replace_months(EPISODE_CALLS, grouped, "episode_start", months)
+    episodes = (
+        draft.read(EPISODE_CALLS, months)
+        .groupBy("address_key", "episode_start")
+        .agg(*exprs("max(datetime) AS episode_end", "count(DISTINCT incident_number) AS calls"))
+    )
+    draft.replace_months(EPISODES, episodes.where("calls >= 2"), "episode_start", months)
+
+
+def start_episodes(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
+    """Keep a table of the episodes in which an address made several calls at most an hour apart.
+
+    A record may land any time and join two old episodes, which rules out session windows with a watermark.
+    Calls are stored under the month in which their episode starts, and a batch regroups only the months with
+    a call that is near one of its own days.
+    """
+    stream = (
+        stream_feeds(spark, landing, [FIRE])[FIRE]
+        .where("datetime IS NOT NULL AND incident_number IS NOT NULL")
+        .selectExpr(f"{address_key('address')} AS address_key", "datetime", "incident_number")
+    )
+    return [start_applying(stream, root, _regroup_episodes, interval)]
+
+
+@dataclass(frozen=True)
+class _Days:
+    """Some calendar days, as the stored months to read and the condition that picks their rows."""
+
+    days: frozenset[date]
+
+    @property
+    def months(self) -> set[str]:
+        return {str(day.replace(day=1)) for day in self.days}
+
+    @property
+    def condition(self) -> str:
+        listing = ", ".join(f"DATE '{day}'" for day in sorted(self.days))
+        return f"date(datetime) IN ({listing})" if self.days else "false"
+
+    def and_their_neighbors(self) -> "_Days":
+        return _Days(frozenset(day + timedelta(step) for day in self.days for step in (-1, 0, 1)))
+
+
+def _match_scenes(draft: Draft, batch: DataFrame) -> None:
+    is_fresh = f"landed_at - datetime <= INTERVAL '{MATCH_WITHIN_DAYS}' DAY"
+    new = checkpointed(
+        batch.where(f"incident_key IS NOT NULL AND {is_located('longitude', 'latitude')} AND {is_fresh}")
+        .selectExpr(*RECORD_KEY, "incident_key AS label", "datetime", *PLACE_AND_TIME)
+        .distinct()
+    )
+    touched = _Days(frozenset(row.day for row in new.selectExpr(_each_day_within(SCENE_WINDOW)).distinct().collect()))
+    stored = draft.read(SCENE_RECORDS, touched.months, like=new).where(touched.condition)
+    draft.append_months(SCENE_RECORDS, new.join(stored, RECORD_KEY, "left_anti"), "datetime", touched.months)
+
+    nearby = touched.and_their_neighbors()
+    records = draft.read(SCENE_RECORDS, nearby.months)
+    calls = records.where(f"incident_type = 'fire' AND {touched.condition}")
+    crimes = records.where(f"incident_type = 'crime' AND {nearby.condition}")
+    matches = with_labels_near(calls, crimes, SCENE_METRES, SCENE_WINDOW).selectExpr(
+        "record_id", "label AS incident_number", "labels AS reports", "first_label AS first_report", "datetime"
+    )
+    kept = draft.read(SCENE_MATCHES, touched.months, like=matches).where(f"NOT {touched.condition}")
+    draft.replace_months(SCENE_MATCHES, kept.unionByName(matches.where("reports > 0")), "datetime", touched.months)
+
+
+def start_scene_matching(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
+    """Keep a table of the fire records that have crime reports close by, whichever of the two lands first.
+
+    A join of the two streams would emit every pair at a busy address. Instead the records are stored, and each
+    batch answers the fire records of the days that it touches again. No record older than a week is taken, so
+    these are few.
+    """
+    stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("category", "address")
+    return [start_applying(stream, root, _match_scenes, interval)]
+
+
+def stream_address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fire feed in, and list the episodes of repeated calls at one address."""
+    return replay_feeds(read_feeds(spark, data_dir, [FIRE]), start_episodes).read(EPISODES)
+
+
+def stream_fire_crime_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds in, and list the fire records within 200 metres and 30 minutes of a crime."""
+    return replay_feeds(read_feeds(spark, data_dir), start_scene_matching).read(SCENE_MATCHES).drop("datetime")
