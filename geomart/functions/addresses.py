@@ -1,7 +1,69 @@
 """Street addresses."""
 
+import unicodedata
+
+from geomart.functions.expressions import let
+
+# The words that end a street name, with their postal abbreviations.
+STREET_KINDS = {
+    "AVENUE": "AVE",
+    "BOULEVARD": "BLVD",
+    "COURT": "CT",
+    "DRIVE": "DR",
+    "HIGHWAY": "HWY",
+    "LANE": "LN",
+    "PARKWAY": "PKWY",
+    "PLACE": "PL",
+    "ROAD": "RD",
+    "STREET": "ST",
+    "TERRACE": "TER",
+    "WAY": "WAY",
+}
+
+# Latin capitals with an accent, and the same letters without.
+_ACCENTED = [c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c]
+_UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
+
+_NOTE = r'(?s)\s*([,;"\\(#]| - ).*'
+
+
+def _spellings_of_kinds() -> dict[str, str]:
+    """Each kind by its full and its short form; a long word is recognized with a letter missing, too."""
+    spellings = {}
+    for word, short in STREET_KINDS.items():
+        slips = [word[:i] + word[i + 1 :] for i in range(len(word))] if len(word) > 5 else []
+        spellings |= dict.fromkeys([word, short, *slips], short)
+    return spellings
+
 
 def address_key(address: str) -> str:
     """The address in upper case with single spaces between its words; null if it is blank."""
     spaced = rf"trim(regexp_replace(upper({address}), r'\s+', ' '))"
     return rf"IF({address} RLIKE r'\S', {spaced}, NULL)"
+
+
+def plain_address(key: str) -> str:
+    """An address key without its note, accents and punctuation."""
+    unaccented = f"translate(regexp_replace({key}, r'{_NOTE}', ''), '{''.join(_ACCENTED)}', '{''.join(_UNACCENTED)}')"
+    return rf"trim(regexp_replace(regexp_replace({unaccented}, r'[\p{{M}}.]', ''), r'[^\p{{L}}\p{{N}}]+', ' '))"
+
+
+def standard_street(text: str) -> str:
+    """A street name up to its abbreviated kind and compass point, without a gate, unit or the like after it."""
+    kinds = _spellings_of_kinds()
+    any_kind = "|".join(kinds)
+    pattern = rf"^(.+?) ({any_kind})(?! (?:{any_kind})\b)( [NS][EW]?| [EW])?(?: |\z)"
+    name, kind, compass = (f"regexp_extract({text}, r'{pattern}', {group})" for group in (1, 2, 3))
+    abbreviations = "map(" + ", ".join(f"'{spelling}', '{short}'" for spelling, short in kinds.items()) + ")"
+    return f"coalesce(concat({name}, ' ', {abbreviations}[{kind}], {compass}), {text})"
+
+
+def one_slip_patterns(text: str) -> str:
+    """An array of hashes that two texts share if one letter is missing, wrong or swapped with the next."""
+
+    def pattern(middle: str, skipped: int) -> str:
+        return f"xxhash64(left({text}, _i), {middle}, substring({text}, _i + {skipped + 1}))"
+
+    either_order = let("_two", f"substring({text}, _i + 1, 2)", "least(_two, reverse(_two))")
+    forms = [pattern("'*'", 0), pattern("'*'", 1), pattern(either_order, 2)]
+    return f"flatten(transform(sequence(0, length({text})), _i -> array({', '.join(forms)})))"

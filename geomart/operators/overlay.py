@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from geomart.functions import geometry
 from geomart.functions.expressions import exprs
-from geomart.operators.align import with_costly_columns
 from geomart.operators.box_join import join_boxes
 from geomart.operators.kernels import covered_share
 from geomart.operators.polygon_index import PolygonIndex
@@ -34,7 +33,8 @@ def _measured_share(condition: str) -> Column:
 
     own_edges = _edge_table(geometry.polygon_edges("_polygon"), "_n", "_e.y1", "_e.y2")
     cover_edges = _edge_table("_s.edges", "_s.part", "_s.row * _s.height", "(_s.row + 1) * _s.height")
-    return measure(
+    # Marked nondeterministic only so that a later filter on the share does not evaluate it a second time.
+    return measure.asNondeterministic()(
         F.expr(f"IF({condition}, flatten(transform(polygons, (_polygon, _n) -> {own_edges})), NULL)"),
         F.expr(f"IF({condition}, flatten(transform(strips, _s -> {cover_edges})), NULL)"),
     )
@@ -69,5 +69,4 @@ def overlay(subjects: DataFrame, attributes: Sequence[str], cover: PolygonIndex)
         .where("is_near_border OR is_inside")
         .withColumn("measured", _measured_share(f"is_near_border OR {geometry.area('polygons')} <= 0"))
     )
-    shares = with_costly_columns(pairs, share="coalesce(measured, 1D)")
-    return shares.where(f"share > {_NOISE}").selectExpr(*attributes, "shape.*", "share")
+    return pairs.selectExpr(*attributes, "shape.*", "coalesce(measured, 1D) AS share").where(f"share > {_NOISE}")
