@@ -58,7 +58,7 @@ def calendar_fields(time: str) -> list[str]:
         f"second({time}) AS second",
         f"dayofweek({time}) AS day_of_week",
         f"weekofyear({time}) AS week_of_year",
-        f"element_at({text_array(_WEEKDAYS)}, dayofweek({time})) AS weekday_name",
-        f"element_at({text_array(_MONTHS)}, month({time})) AS month_name",
+        f"get({text_array(_WEEKDAYS)}, dayofweek({time}) - 1) AS weekday_name",
+        f"get({text_array(_MONTHS)}, month({time}) - 1) AS month_name",
         f"quarter({time}) AS quarter",
     ]

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomart.functions import geometry
 from geomart.functions.expressions import exprs
+from geomart.operators.align import where_present, with_costly_columns
 from geomart.operators.box_join import join_boxes
 from geomart.operators.kernels import covered_share
 from geomart.operators.polygon_index import PolygonIndex
@@ -22,22 +23,23 @@ def _edge_table(edges: str, polygon: str, low: str, high: str) -> str:
     return f"flatten(transform({edges}, _e -> array(double({polygon}), _e.x1, _e.y1, _e.x2, _e.y2, {low}, {high})))"
 
 
-def _measured_share(condition: str) -> Column:
-    """The share of ``polygons`` that ``strips`` cover; null, and nothing sent to Python, unless ``condition``."""
+def _with_measured_share(pairs: DataFrame, condition: str) -> DataFrame:
+    """Add the share of ``polygons`` that ``strips`` cover: 1, and nothing sent to Python, unless ``condition``."""
 
     @F.pandas_udf("double")
     def measure(subjects: pd.Series, covers: pd.Series) -> pd.Series:
         pairs = zip(subjects, covers)
-        shares = [None if a is None else covered_share(a.reshape(-1, 7), b.reshape(-1, 7)) for a, b in pairs]
+        shares = [1.0 if a is None else covered_share(a.reshape(-1, 7), b.reshape(-1, 7)) for a, b in pairs]
         return pd.Series(shares, dtype="float64")
 
     own_edges = _edge_table(geometry.polygon_edges("_polygon"), "_n", "_e.y1", "_e.y2")
     cover_edges = _edge_table("_s.edges", "_s.part", "_s.row * _s.height", "(_s.row + 1) * _s.height")
-    # Marked nondeterministic only so that a later filter on the share does not evaluate it a second time.
-    return measure.asNondeterministic()(
-        F.expr(f"IF({condition}, flatten(transform(polygons, (_polygon, _n) -> {own_edges})), NULL)"),
-        F.expr(f"IF({condition}, flatten(transform(strips, _s -> {cover_edges})), NULL)"),
+    tables = with_costly_columns(
+        pairs,
+        own=f"IF({condition}, flatten(transform(polygons, (_polygon, _n) -> {own_edges})), NULL)",
+        cover=f"IF({condition}, flatten(transform(strips, _s -> {cover_edges})), NULL)",
     )
+    return where_present(tables.withColumn("share", measure("own", "cover")), "share")
 
 
 def overlay(subjects: DataFrame, attributes: Sequence[str], cover: PolygonIndex) -> DataFrame:
@@ -67,6 +69,6 @@ def overlay(subjects: DataFrame, attributes: Sequence[str], cover: PolygonIndex)
             )
         )
         .where("is_near_border OR is_inside")
-        .withColumn("measured", _measured_share(f"is_near_border OR {geometry.area('polygons')} <= 0"))
     )
-    return pairs.selectExpr(*attributes, "shape.*", "coalesce(measured, 1D) AS share").where(f"share > {_NOISE}")
+    measured = _with_measured_share(pairs, f"is_near_border OR {geometry.area('polygons')} <= 0")
+    return measured.selectExpr(*attributes, "shape.*", "share").where(f"share > {_NOISE}")

@@ -7,7 +7,7 @@ from geomart.functions.parsing import is_number
 from geomart.operators.align import parse_columns, rename_columns
 from geomart.operators.dedupe import keep_greatest, keep_latest
 from geomart.operators.repair import rotate_left
-from geomart.schemas import CRIME_FEED, DELIVERY
+from geomart.schemas import CRIME_FEED, DELIVERY, RAW_TABLES
 from geomart.sources.tables import read_table
 
 # In a shifted crime row the end time stands in the first of these columns and pushes the others one along.
@@ -34,8 +34,12 @@ def clean_feed(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def clean_extract(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Like ``clean_feed`` for rows from files. They have no record id, so the greatest row as read survives."""
-    return standardize(feed, keep_greatest(rows.selectExpr(*feed.schema.names), [feed.key]))
+    """Like ``clean_feed`` for rows from files. They have no record id, so the greatest row of a key survives.
+
+    Rows are compared with the types of the feed's raw table: fire rows typed, crime rows as unrepaired text.
+    """
+    as_landed = parse_columns(rows.selectExpr(*feed.schema.names), RAW_TABLES[feed.table])
+    return standardize(feed, keep_greatest(as_landed, [feed.key]))
 
 
 def crime_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
