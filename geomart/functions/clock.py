@@ -13,18 +13,19 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _WEEKDAYS = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 _MONTHS = "January February March April May June July August September October November December".split()
 
 
 def to_micros(time: str) -> str:
     """Wall-clock microseconds since 1970."""
-    return f"CAST(CAST({time} - {_EPOCH} AS decimal(20,6)) * {SECOND} AS bigint)"
+    return f"(({time} - {_EPOCH}) div {_MICROSECOND})"
 
 
 def from_micros(micros: str) -> str:
     """The inverse of ``to_micros``."""
-    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * ({micros}))"
+    return f"({_EPOCH} + {_MICROSECOND} * ({micros}))"
 
 
 def slot_of(micros: str, length: int) -> str:

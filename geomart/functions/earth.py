@@ -14,6 +14,12 @@ def is_located(longitude: str, latitude: str) -> str:
     return f"coalesce({on_globe} AND ({longitude} != 0 OR {latitude} != 0), false)"
 
 
+def to_degrees(coordinate: str) -> str:
+    """A coordinate as the nearest double. Java converts long decimals by way of text, so most are shortened first."""
+    short = f"try_cast({coordinate} AS decimal(19,13))"
+    return f"IF({short} = {coordinate}, double({short}), double({coordinate}))"
+
+
 def to_space(longitude: str, latitude: str) -> str:
     """A place as ``struct<x, y, z>`` in metres from the centre: no poles, no date line."""
     lon, lat = f"radians(double({longitude}))", f"radians(double({latitude}))"

@@ -86,11 +86,6 @@ def encloses(edges: str, x: str, y: str) -> str:
     return f"coalesce({ray_crossings(edges, x, y)} % 2 = 1, false)"
 
 
-def passes_through(edges: str, x: str, y: str) -> str:
-    """Whether the point lies on one of the edges."""
-    return f"isnull({ray_crossings(edges, x, y)})"
-
-
 def contains(polygons: str, x: str, y: str) -> str:
     """Whether a geometry has the point strictly inside. Reads every edge; joins use ``PolygonIndex``."""
     return f"exists({polygons}, _polygon -> {encloses(polygon_edges('_polygon'), x, y)})"

@@ -11,13 +11,35 @@ from geomart.functions.expressions import exprs
 from geomart.operators.align import where_present, with_costly_columns
 from geomart.operators.box_join import join_boxes
 from geomart.operators.kernels import covered_share
-from geomart.operators.polygon_index import PolygonIndex
+from geomart.operators.polygon_cells import single_polygons
 from geomart.scratch import staged
+from geomart.session import side_by_side
 
 # Shapes that only touch can appear to share this much of their area, from the error of doubles alone.
 _NOISE = 1e-6
 
 
+def _strips(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each polygon cut into horizontal strips twice as high as its typical edge, with the edges in each."""
+    height = "greatest(2 * aggregate(edges, 0D, (rise, e) -> rise + (e.y2 - e.y1)) / size(edges), 1e-9)"
+    bounds = geometry.box("west", "(row - 0.001D) * height", "east", "(row + 1.001D) * height")
+    return (
+        single_polygons(shapes, attributes)
+        .selectExpr("shape", "part", "edges", f"{height} AS height")
+        .selectExpr("shape", "part", "height", "inline_outer(edges)")
+        .selectExpr("*", "explode(sequence(floor(y1 / height), floor(y2 / height))) AS row")
+        .groupBy("row", "shape", "part", "height")
+        .agg(
+            *exprs(
+                "collect_list(struct(x1, y1, x2, y2)) AS edges",
+                "min(least(x1, x2)) AS west",
+                "max(greatest(x1, x2)) AS east",
+            )
+        )
+        .selectExpr("shape", "struct(part, row, height, edges) AS strip", f"{bounds} AS strip_box")
+    )
+
+
 def _edge_table(edges: str, polygon: str, low: str, high: str) -> str:
     """Edges as one flat array of the seven numbers per edge that ``covered_share`` takes."""
     return f"flatten(transform({edges}, _e -> array(double({polygon}), _e.x1, _e.y1, _e.x2, _e.y2, {low}, {high})))"
@@ -28,37 +50,35 @@ def _with_measured_share(pairs: DataFrame, condition: str) -> DataFrame:
 
     @F.pandas_udf("double")
     def measure(subjects: pd.Series, covers: pd.Series) -> pd.Series:
-        pairs = zip(subjects, covers)
-        shares = [1.0 if a is None else covered_share(a.reshape(-1, 7), b.reshape(-1, 7)) for a, b in pairs]
+        tables = zip(subjects, covers)
+        shares = [1.0 if a is None else covered_share(a.reshape(-1, 7), b.reshape(-1, 7)) for a, b in tables]
         return pd.Series(shares, dtype="float64")
 
     own_edges = _edge_table(geometry.polygon_edges("_polygon"), "_n", "_e.y1", "_e.y2")
     cover_edges = _edge_table("_s.edges", "_s.part", "_s.row * _s.height", "(_s.row + 1) * _s.height")
-    tables = with_costly_columns(
+    prepared = with_costly_columns(
         pairs,
         own=f"IF({condition}, flatten(transform(polygons, (_polygon, _n) -> {own_edges})), NULL)",
         cover=f"IF({condition}, flatten(transform(strips, _s -> {cover_edges})), NULL)",
     )
-    return where_present(tables.withColumn("share", measure("own", "cover")), "share")
+    return where_present(prepared.withColumn("share", measure("own", "cover")), "share")
 
 
-def overlay(subjects: DataFrame, attributes: Sequence[str], cover: PolygonIndex) -> DataFrame:
+def overlay(
+    subjects: DataFrame, attributes: Sequence[str], cover: DataFrame, cover_attributes: Sequence[str]
+) -> DataFrame:
     """Each usable subject with each shape of ``cover`` that it overlaps, and the ``share`` of its area in it.
 
     A subject meets only the strips of the cover beside it. If no edge there comes near, which is the rule for
     small subjects, one point decides between all and nothing. Only the others are measured, and exactly.
     """
     bounds = geometry.box_of_positions("flatten(flatten(polygons))")
-    subjects = staged(subjects.where("polygons IS NOT NULL").selectExpr(*attributes, "polygons", f"{bounds} AS box"))
-    strips = cover.checkpointed().strips.selectExpr(
-        "shape",
-        "struct(part, _row AS row, height, edges) AS strip",
-        f"{geometry.box('west', '(_row - 0.001D) * height', 'east', '(_row + 1.001D) * height')} AS strip_box",
-    )
+    boxed = subjects.where("polygons IS NOT NULL").selectExpr(*attributes, "polygons", f"{bounds} AS box")
+    boxed, strips = side_by_side(subjects.sparkSession, staged, [boxed, _strips(cover, cover_attributes)])
     edge_box = geometry.box("least(_e.x1, _e.x2)", "_e.y1", "greatest(_e.x1, _e.x2)", "_e.y2")
     encloses_corner = geometry.encloses("strip.edges", "box.west", "box.south")
     pairs = (
-        join_boxes(subjects, "box", strips, "strip_box")
+        join_boxes(boxed, "box", strips, "strip_box")
         .groupBy(*attributes, "shape")
         .agg(
             *exprs(

@@ -1,100 +1,32 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-Every polygon is cut into horizontal strips about as high as a typical edge. A ray cast from a point stays in
-its strip, so the handful of edges there decide whether the point is inside, however long the outline is.
-Polygons of very different sizes get different grids, which keeps the index linear in the number of edges.
+Most cells lie wholly inside their polygons, and a point in one is answered by the join alone. In the others it
+is compared with the few edges that pass there, however long the outline is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomart.functions.earth import to_degrees
 from geomart.functions.expressions import double, exprs, listed
-from geomart.functions.geometry import box_extent, box_of_positions, encloses, polygon_edges
 from geomart.operators.align import with_costly_columns
 from geomart.operators.joins import join_per_key
+from geomart.operators.polygon_cells import CELL, Grid, choose_grids, cut_into_pieces, is_on, is_within, single_polygons
 from geomart.scratch import checkpointed
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_BYTES = 128 * 2**20
 
-# A polygon's size class is the binary logarithm of its extent. One grid serves this many classes, and its
-# largest polygons are this many cells wide.
-_CLASSES_PER_GRID = 5
-_CELLS_ACROSS = 4
-_MOST_STRIPS_PER_CELL_WIDTH = 4096
+_POINT = ["_x", "_y"]
 
-# What an edge and a strip without edges or attributes take in a broadcast.
-_EDGE_BYTES = 48
-_STRIP_BYTES = 160
 
-_CELL = ["_grid", "_column", "_row"]
-
-Relation = Callable[[str, str, str], str]
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Cells for the polygons of a range of size classes, and an upper bound of what the cells hold."""
-
-    smallest_class: int
-    width: float
-    height: float
-    most_bytes: float
-
-
-def _grid_for(classes: Sequence[Row]) -> Grid:
-    edges, rise = sum(c.edges for c in classes), sum(c.rise for c in classes)
-    width = 2.0 ** classes[0].size_class / _CELLS_ACROSS
-    height = max(2 * rise / edges, width / _MOST_STRIPS_PER_CELL_WIDTH)
-    # An edge is in at most rise / height + 2 strips. An outline rises and falls, so it spans half its rise.
-    edge_copies = rise / height + 2 * edges
-    strips = rise / 2 / height + 2 * sum(c.rings for c in classes)
-    strip_bytes = _STRIP_BYTES + max(c.attribute_bytes for c in classes)
-    most_bytes = (_CELLS_ACROSS + 1) * (edge_copies * _EDGE_BYTES + strips * strip_bytes)
-    return Grid(classes[-1].size_class, width, height, most_bytes)
-
-
-def _choose_grids(polygons: DataFrame) -> list[Grid]:
-    """Grids from coarse to fine. One row per size class is collected, and doubles have only so many."""
-    classes = (
-        polygons.groupBy("size_class")
-        .agg(
-            *exprs(
-                "sum(rings) AS rings",
-                "sum(size(edges)) AS edges",
-                "sum(aggregate(edges, 0D, (rise, e) -> rise + (e.y2 - e.y1))) AS rise",
-                "max(octet_length(to_json(shape))) AS attribute_bytes",
-            )
-        )
-        .collect()
-    )
-    tiers: list[list[Row]] = []
-    for size in sorted(classes, key=lambda c: -c.size_class):
-        if not tiers or tiers[-1][0].size_class - size.size_class >= _CLASSES_PER_GRID:
-            tiers.append([])
-        tiers[-1].append(size)
-    return [_grid_for(tier) for tier in tiers] or [Grid(0, 1.0, 1.0, 0)]
-
-
-def _cut_into_strips(polygons: DataFrame, grids: Sequence[Grid]) -> DataFrame:
-    choices = " ".join(
-        f"WHEN size_class >= {grid.smallest_class} THEN "
-        f"named_struct('_grid', {number}, 'width', {double(grid.width)}, 'height', {double(grid.height)})"
-        for number, grid in enumerate(grids)
-    )
-    return (
-        polygons.selectExpr("shape", "part", "edges", f"CASE {choices} END AS grid")
-        .selectExpr("shape", "part", "grid.*", "explode_outer(edges) AS edge")
-        .selectExpr("*", "explode(sequence(floor(edge.y1 / height), floor(edge.y2 / height))) AS _row")
-        .groupBy("shape", "part", "_grid", "width", "height", "_row")
-        .agg(
-            *exprs(
-                "collect_list(edge) AS edges",
-                "min(least(edge.x1, edge.x2)) AS west",
-                "max(greatest(edge.x1, edge.x2)) AS east",
-            )
+def _one_row_per_cell(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("_column", "_row", "_grid").agg(
+        *exprs(
+            "collect_list(shape) FILTER (WHERE border IS NULL) AS _whole",
+            "collect_list(struct(shape, border)) FILTER (WHERE border IS NOT NULL) AS _parts",
         )
     )
 
@@ -103,11 +35,12 @@ def _cut_into_strips(polygons: DataFrame, grids: Sequence[Grid]) -> DataFrame:
 class PolygonIndex:
     """A polygon layer that is ready to be joined with points.
 
-    A layer whose index provably fits ``broadcast_limit`` is broadcast, and the points are not shuffled at
-    all. A larger one is joined with the distinct points, and the answers go back through a salted join.
+    A layer whose index provably fits ``broadcast_limit`` is broadcast with one row per cell, and the points are
+    not shuffled at all. A larger one keeps a row per cell and polygon. It is joined with the distinct points,
+    and the answers go back through a salted join.
     """
 
-    strips: DataFrame
+    cells: DataFrame
     grids: Sequence[Grid]
     is_small: bool
 
@@ -116,103 +49,75 @@ class PolygonIndex:
         cls, shapes: DataFrame, attributes: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES
     ) -> "PolygonIndex":
         """Index the result of ``parse_geometry``. The ``attributes`` must tell its rows apart."""
-        polygons = (
-            shapes.selectExpr(f"struct({listed(attributes)}) AS shape", "posexplode(polygons) AS (part, rings)")
-            .selectExpr("*", f"{box_of_positions('flatten(rings)')} AS box")
-            .selectExpr(
-                "shape",
-                "part",
-                "size(rings) AS rings",
-                f"{polygon_edges('rings')} AS edges",
-                f"ceil(log2(greatest({box_extent('box')}, 1e-9))) AS size_class",
-            )
-        )
-        grids = _choose_grids(polygons)
-        is_small = sum(grid.most_bytes for grid in grids) <= broadcast_limit
-        return cls(_cut_into_strips(polygons, grids), grids, is_small)
+        polygons = checkpointed(single_polygons(shapes, attributes))
+        grids = choose_grids(polygons)
+        if sum(grid.most_bytes for grid in grids) <= broadcast_limit:
+            return cls(_one_row_per_cell(cut_into_pieces(polygons, grids, spread_by=[])), grids, True)
+        return cls(cut_into_pieces(polygons, grids, spread_by=["shape"]), grids, False)
 
     def checkpointed(self) -> "PolygonIndex":
         """The same index, computed once for a job that joins with it many times."""
-        return replace(self, strips=checkpointed(self.strips))
+        return replace(self, cells=checkpointed(self.cells))
 
     def tag(
-        self,
-        points: DataFrame,
-        into: str,
-        x: str = "longitude",
-        y: str = "latitude",
-        relation: Relation = encloses,
+        self, points: DataFrame, into: str, x: str = "longitude", y: str = "latitude", on_border: bool = False
     ) -> DataFrame:
         """Add to every row the sorted array of the shapes, as structs of attributes, that enclose its point.
 
-        With ``relation=passes_through`` they are the shapes on whose border the point lies.
+        With ``on_border`` they are the shapes on whose border the point lies.
         """
-        points = points.selectExpr("*", f"double({x}) AS _x", f"double({y}) AS _y")
+        located = self._located(points, x, y)
         if self.is_small or points.isStreaming:
-            return self._tag_in_place(points, into, relation).drop("_x", "_y")
+            return self._tag_in_place(located, into, on_border).drop(*_POINT)
 
         def shapes_of(sites: DataFrame) -> DataFrame:
-            matches = self._matches(sites, relation).groupBy("_x", "_y")
-            return matches.agg(*exprs("first(_salts) AS _salts", "sort_array(collect_set(shape)) AS _shapes"))
+            matches = self._matches(sites, on_border).groupBy(*_POINT, "_salts")
+            return matches.agg(*exprs("sort_array(collect_set(_shape)) AS _shapes"))
 
-        return (
-            join_per_key(points, ["_x", "_y"], listed(points.columns), answer=shapes_of)
-            .selectExpr("* EXCEPT (_x, _y, _shapes)", f"coalesce(_shapes, array()) AS {into}")
-        )
+        tagged = join_per_key(located, _POINT, listed(points.columns), answer=shapes_of)
+        return tagged.selectExpr("* EXCEPT (_x, _y, _shapes)", f"coalesce(_shapes, array()) AS {into}")
 
     def left_join(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """One row per point and enclosing shape, with its attributes; one with nulls for a point in none."""
         if self.is_small:
-            pairs = self.tag(points, "_shapes", x, y)
-            pairs = pairs.selectExpr("* EXCEPT (_shapes)", "explode_outer(_shapes) AS _shape")
-            return pairs.selectExpr("* EXCEPT (_shape)", "_shape.*")
+            return self.tag(points, "_shapes", x, y).selectExpr("* EXCEPT (_shapes)", "inline_outer(_shapes)")
 
         def shapes_of(sites: DataFrame) -> DataFrame:
-            return self._matches(sites, encloses).selectExpr("_x", "_y", "_salts", "shape AS _shape").distinct()
+            return self._matches(sites, on_border=False).distinct()
 
-        points = points.selectExpr("*", f"double({x}) AS _x", f"double({y}) AS _y")
-        pairs = join_per_key(points, ["_x", "_y"], listed(points.columns), answer=shapes_of)
+        pairs = join_per_key(self._located(points, x, y), _POINT, listed(points.columns), answer=shapes_of)
         return pairs.selectExpr("* EXCEPT (_x, _y, _shape)", "_shape.*")
 
-    def _cells(self) -> DataFrame:
-        return self.strips.selectExpr(
-            "_grid",
-            "explode(sequence(floor(west / width), floor(east / width))) AS _column",
-            "_row",
-            "struct(shape, west, east, edges) AS _strip",
-        )
+    @staticmethod
+    def _located(points: DataFrame, x: str, y: str) -> DataFrame:
+        return points.selectExpr("*", f"{to_degrees(x)} AS _x", f"{to_degrees(y)} AS _y")
 
     def _cell_of_point(self, number: int) -> list[str]:
-        grid = self.grids[number]
-        return [
-            f"{number} AS _grid",
-            f"floor(_x / {double(grid.width)}) AS _column",
-            f"floor(_y / {double(grid.height)}) AS _row",
-        ]
-
-    @staticmethod
-    def _holds(strip: str, relation: Relation) -> str:
-        return f"_x >= {strip}.west AND _x <= {strip}.east AND {relation(f'{strip}.edges', '_x', '_y')}"
-
-    def _tag_in_place(self, points: DataFrame, into: str, relation: Relation) -> DataFrame:
-        cells = self._cells().groupBy(*_CELL).agg(*exprs("collect_list(_strip) AS _strips"))
-        found = [f"_strips_{number}" for number in range(len(self.grids))]
-        for number, name in enumerate(found):
-            side = cells.withColumnRenamed("_strips", name)
+        size = double(self.grids[number].cell_size)
+        return [f"{number} AS _grid", f"floor(_x / {size}) AS _column", f"floor(_y / {size}) AS _row"]
+
+    def _tag_in_place(self, points: DataFrame, into: str, on_border: bool) -> DataFrame:
+        cells = F.broadcast(self.cells) if self.is_small else _one_row_per_cell(self.cells)
+        holds = (is_on if on_border else is_within)("_part.border", *_POINT)
+        found, looked_up = [], []
+        for number in range(len(self.grids)):
+            whole, parts = f"_whole_{number}", f"_parts_{number}"
             points = (
                 points.selectExpr("*", *self._cell_of_point(number))
-                .join(F.broadcast(side) if self.is_small else side, _CELL, "left")
-                .drop(*_CELL)
+                .join(cells.withColumnsRenamed({"_whole": whole, "_parts": parts}), CELL, "left")
+                .drop(*CELL)
             )
-        hits = [f"coalesce(filter({name}, _s -> {self._holds('_s', relation)}).shape, array())" for name in found]
-        shapes = f"sort_array(array_distinct(concat({', '.join(hits)})))"
-        return with_costly_columns(points, **{into: shapes}).drop(*found)
+            found += [f"filter({parts}, _part -> {holds}).shape", *([] if on_border else [whole])]
+            looked_up += [whole, parts]
+        shapes = ", ".join(f"coalesce({some}, array())" for some in found)
+        return with_costly_columns(points, **{into: f"sort_array(array_distinct(concat({shapes})))"}).drop(*looked_up)
 
-    def _matches(self, sites: DataFrame, relation: Relation) -> DataFrame:
+    def _matches(self, sites: DataFrame, on_border: bool) -> DataFrame:
         cells = (f"struct({', '.join(self._cell_of_point(number))})" for number in range(len(self.grids)))
+        holds = (is_on if on_border else is_within)("border", *_POINT)
         return (
             sites.selectExpr("*", f"inline(array({', '.join(cells)}))")
-            .join(self._cells().hint("merge"), _CELL)
-            .where(self._holds("_strip", relation))
-            .selectExpr("_x", "_y", "_salts", "_strip.shape AS shape")
+            .join(self.cells.hint("merge"), ["_column", "_row", "_grid"])
+            .where(f"IF(border IS NULL, {not on_border}, {holds})")
+            .selectExpr(*_POINT, "_salts", "shape AS _shape")
         )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomart.functions.expressions import exprs
-from geomart.functions.geometry import passes_through
 from geomart.operators.joins import lookup
 from geomart.operators.nearest import with_nearest_shape
 from geomart.operators.polygon_index import PolygonIndex
@@ -48,7 +47,7 @@ def explain_untagged(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
     """The incidents that lie in no feature, each with the ``reason``."""
     points = incidents.selectExpr(*INCIDENT_KEY, "longitude", "latitude")
     untagged = index.tag(points, "inside").where("size(inside) = 0")
-    probed = index.tag(index.tag(untagged, "bordered", relation=passes_through), "mirrored", "latitude", "longitude")
+    probed = index.tag(index.tag(untagged, "bordered", on_border=True), "mirrored", "latitude", "longitude")
     reason = """CASE
         WHEN longitude IS NULL OR latitude IS NULL THEN 'no_coordinates'
         WHEN longitude = 0 AND latitude = 0 THEN 'zero_point'

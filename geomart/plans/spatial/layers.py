@@ -7,7 +7,7 @@ from geomart.operators.overlay import overlay
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.operators.shapes import parse_geometry, with_verdict
 from geomart.plans.mart.flat import INCIDENT_KEY, read_incidents
-from geomart.plans.mart.neighborhoods import index_map, read_map
+from geomart.plans.mart.neighborhoods import FEATURE, read_map
 from geomart.sources.tables import read_table
 
 PARCEL = ["parcel_id", "land_use"]
@@ -41,6 +41,6 @@ def point_in_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_neighborhood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each sound parcel's area that lies in each sound neighborhood."""
-    cover = index_map(sound_shapes(read_map(spark, data_dir)))
-    shares = overlay(sound_shapes(read_parcels(spark, data_dir)), PARCEL, cover)
+    parcels, features = sound_shapes(read_parcels(spark, data_dir)), sound_shapes(read_map(spark, data_dir))
+    shares = overlay(parcels, PARCEL, features, FEATURE)
     return shares.selectExpr("parcel_id", "feature_id", "land_use", "district", "neighborhood", "share")
