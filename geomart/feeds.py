@@ -13,7 +13,7 @@ class Feed:
 
     ``key`` identifies an incident and ``time_column`` is the delivered column by which the feed is paged.
     ``renames`` maps delivered names to the mart's, and ``category`` is the mart's name of the column that
-    says what happened.
+    says what happened. ``details`` names the dimension for the columns that only this feed has.
     """
 
     name: str
@@ -24,6 +24,7 @@ class Feed:
     time_column: str
     renames: dict[str, str]
     category: str
+    details: str
 
 
 FIRE = Feed(
@@ -35,6 +36,7 @@ FIRE = Feed(
     time_column="datetime",
     renames={"type": "fire_type"},
     category="fire_type",
+    details="dim_fire_details",
 )
 CRIME = Feed(
     name="crime",
@@ -45,6 +47,7 @@ CRIME = Feed(
     time_column="offense_start_datetime",
     renames={"offense_start_datetime": "datetime", "_100_block_address": "address"},
     category="offense_parent_group",
+    details="dim_crime_details",
 )
 FEEDS = (FIRE, CRIME)
 

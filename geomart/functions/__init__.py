@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text, so all of it runs in the JVM."""
+"""Column functions. They are composed from Spark's built-ins, so all of them run in the JVM."""

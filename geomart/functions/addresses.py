@@ -2,7 +2,10 @@
 
 import unicodedata
 
-from geomart.functions.expressions import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geomart.functions.columns import ColumnOrName, as_column, constant
 
 # The words that end a street name, with their postal abbreviations.
 STREET_KINDS = {
@@ -21,8 +24,8 @@ STREET_KINDS = {
 }
 
 # Latin capitals with an accent, and the same letters without.
-_ACCENTED = [c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c]
-_UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
+_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 _NOTE = r'(?s)\s*([,;"\\(#]| - ).*'
 
@@ -31,39 +34,45 @@ def _spellings_of_kinds() -> dict[str, str]:
     """Each kind by its full and its short form; a long word is recognized with a letter missing, too."""
     spellings = {}
     for word, short in STREET_KINDS.items():
-        slips = [word[:i] + word[i + 1 :] for i in range(len(word))] if len(word) > 5 else []
-        spellings |= dict.fromkeys([word, short, *slips], short)
+        typos = [word[:i] + word[i + 1 :] for i in range(len(word))] if len(word) > 5 else []
+        spellings |= dict.fromkeys([word, short, *typos], short)
     return spellings
 
 
-def address_key(address: str) -> str:
+def address_key(address: ColumnOrName) -> Column:
     """The address in upper case with single spaces between its words; null if it is blank."""
-    spaced = rf"trim(regexp_replace(upper({address}), r'\s+', ' '))"
-    return rf"IF({address} RLIKE r'\S', {spaced}, NULL)"
+    address = as_column(address)
+    return F.when(address.rlike(r"\S"), F.trim(F.regexp_replace(F.upper(address), r"\s+", " ")))
 
 
-def plain_address(key: str) -> str:
+def plain_address(key: ColumnOrName) -> Column:
     """An address key without its note, accents and punctuation."""
-    unaccented = f"translate(regexp_replace({key}, r'{_NOTE}', ''), '{''.join(_ACCENTED)}', '{''.join(_UNACCENTED)}')"
-    return rf"trim(regexp_replace(regexp_replace({unaccented}, r'[\p{{M}}.]', ''), r'[^\p{{L}}\p{{N}}]+', ' '))"
+    unaccented = F.translate(F.regexp_replace(key, _NOTE, ""), _ACCENTED, _UNACCENTED)
+    unmarked = F.regexp_replace(unaccented, r"[\p{M}.]", "")
+    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
 
 
-def standard_street(text: str) -> str:
+def standard_street(text: ColumnOrName) -> Column:
     """A street name up to its abbreviated kind and compass point, without a gate, unit or the like after it."""
     kinds = _spellings_of_kinds()
     any_kind = "|".join(kinds)
     pattern = rf"^(.+?) ({any_kind})(?! (?:{any_kind})\b)( [NS][EW]?| [EW])?(?: |\z)"
-    name, kind, compass = (f"regexp_extract({text}, r'{pattern}', {group})" for group in (1, 2, 3))
-    abbreviations = "map(" + ", ".join(f"'{spelling}', '{short}'" for spelling, short in kinds.items()) + ")"
-    return f"coalesce(concat({name}, ' ', {abbreviations}[{kind}], {compass}), {text})"
+    name, kind, compass = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
+    return F.coalesce(F.concat(name, F.lit(" "), constant(kinds, "map<string,string>")[kind], compass), text)
 
 
-def one_slip_patterns(text: str) -> str:
-    """An array of hashes that two texts share if one letter is missing, wrong or swapped with the next."""
+def typo_patterns(text: ColumnOrName) -> Column:
+    """An array of hashes, of which two texts share one if a letter is missing, wrong or swapped with the next."""
+    text, wildcard = as_column(text), F.lit("*")
 
-    def pattern(middle: str, skipped: int) -> str:
-        return f"xxhash64(left({text}, _i), {middle}, substring({text}, _i + {skipped + 1}))"
+    def patterns_after(prefix_length: Column) -> Column:
+        pair = F.substr(text, prefix_length + 1, F.lit(2))
+        stand_ins = {0: wildcard, 1: wildcard, 2: F.least(pair, F.reverse(pair))}
+        return F.array(
+            *(
+                F.xxhash64(F.left(text, prefix_length), stand_in, F.substr(text, prefix_length + replaced + 1))
+                for replaced, stand_in in stand_ins.items()
+            )
+        )
 
-    either_order = let("_two", f"substring({text}, _i + 1, 2)", "least(_two, reverse(_two))")
-    forms = [pattern("'*'", 0), pattern("'*'", 1), pattern(either_order, 2)]
-    return f"flatten(transform(sequence(0, length({text})), _i -> array({', '.join(forms)})))"
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(text)), patterns_after))

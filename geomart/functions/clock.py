@@ -1,65 +1,81 @@
-"""Arithmetic on wall-clock times.
+"""Arithmetic on wall-clock times (``timestamp_ntz``).
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass zone-less times through the session's time zone,
 which moves those in a daylight saving gap. Nothing here depends on the session's zone or locale.
 """
 
-from geomart.functions.expressions import floor_div, text_array
+from datetime import date, timedelta
 
-# Durations in microseconds.
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+from geomart.functions.columns import ColumnOrName, as_column, constant, floor_div
+
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
+_EPOCH = date(1970, 1, 1)
+_TICK = "INTERVAL '0.000001' SECOND"
 _WEEKDAYS = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 _MONTHS = "January February March April May June July August September October November December".split()
 
 
-def to_micros(time: str) -> str:
+def micros_in(duration: timedelta) -> int:
+    """The length of a duration in microseconds."""
+    return duration // MICROSECOND
+
+
+def wall_time(moment: date) -> Column:
+    """A naive datetime, or the start of a date, as a literal."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def to_micros(time: ColumnOrName) -> Column:
     """Wall-clock microseconds since 1970."""
-    return f"(({time} - {_EPOCH}) div {_MICROSECOND})"
+    return F.call_function("div", as_column(time) - wall_time(_EPOCH), F.expr(_TICK))
 
 
-def from_micros(micros: str) -> str:
+def from_micros(micros: ColumnOrName) -> Column:
     """The inverse of ``to_micros``."""
-    return f"({_EPOCH} + {_MICROSECOND} * ({micros}))"
+    return wall_time(_EPOCH) + F.expr(_TICK) * as_column(micros)
 
 
-def slot_of(micros: str, length: int) -> str:
+def slot_of(micros: ColumnOrName, length: timedelta) -> Column:
     """The number of the fixed-length slot that a moment falls in."""
-    return floor_div(micros, f"{length}L")
+    return floor_div(micros, micros_in(length))
 
 
-def hours_between(start: str, end: str) -> str:
-    """``end`` minus ``start`` in hours, with fraction."""
-    return f"(({to_micros(end)} - {to_micros(start)}) / {HOUR}D)"
+def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
+    """``end`` minus ``start`` in the given unit, with fraction."""
+    return (to_micros(end) - to_micros(start)) / micros_in(unit)
 
 
-def month_start(time: str) -> str:
-    """The first day of the month, as a date."""
-    return f"trunc(CAST({time} AS date), 'month')"
+def day_of(time: ColumnOrName) -> Column:
+    """The calendar date."""
+    return as_column(time).cast("date")
 
 
-def week_start(time: str) -> str:
-    """The Monday of the week, as a date."""
-    return f"trunc(CAST({time} AS date), 'week')"
+def month_start(time: ColumnOrName) -> Column:
+    """The first day of the month, as a date."""
+    return F.trunc(day_of(time), "month")
 
 
-def calendar_fields(time: str) -> list[str]:
+def calendar_fields(time: ColumnOrName) -> dict[str, Column]:
     """The attributes of the calendar dimension. Weekdays count from 1 for Sunday; weeks are ISO weeks."""
-    return [
-        f"year({time}) AS year",
-        f"month({time}) AS month",
-        f"day({time}) AS day",
-        f"hour({time}) AS hour",
-        f"minute({time}) AS minute",
-        f"second({time}) AS second",
-        f"dayofweek({time}) AS day_of_week",
-        f"weekofyear({time}) AS week_of_year",
-        f"get({text_array(_WEEKDAYS)}, dayofweek({time}) - 1) AS weekday_name",
-        f"get({text_array(_MONTHS)}, month({time}) - 1) AS month_name",
-        f"quarter({time}) AS quarter",
-    ]
+    time = as_column(time)
+    return {
+        "year": F.year(time),
+        "month": F.month(time),
+        "day": F.day(time),
+        "hour": F.hour(time),
+        "minute": F.minute(time),
+        "second": F.second(time),
+        "day_of_week": F.dayofweek(time),
+        "week_of_year": F.weekofyear(time),
+        "weekday_name": F.element_at(constant(_WEEKDAYS, "array<string>"), F.dayofweek(time)),
+        "month_name": F.element_at(constant(_MONTHS, "array<string>"), F.month(time)),
+        "quarter": F.quarter(time),
+    }

@@ -2,31 +2,36 @@
 
 import math
 
-from geomart.functions.expressions import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geomart.functions.columns import ColumnOrName, as_column, is_true, struct_of, sum_of
 
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = 111_195
 
 
-def is_located(longitude: str, latitude: str) -> str:
+def is_located(longitude: ColumnOrName = "longitude", latitude: ColumnOrName = "latitude") -> Column:
     """Whether the coordinates name a real place; (0, 0) is what the feeds write for "unknown"."""
-    on_globe = f"abs({longitude}) <= 180 AND abs({latitude}) <= 90"
-    return f"coalesce({on_globe} AND ({longitude} != 0 OR {latitude} != 0), false)"
+    x, y = as_column(longitude), as_column(latitude)
+    return is_true((F.abs(x) <= 180) & (F.abs(y) <= 90) & ((x != 0) | (y != 0)))
+
 
+def to_degrees(coordinate: ColumnOrName) -> Column:
+    """A coordinate as the nearest double.
 
-def to_degrees(coordinate: str) -> str:
-    """A coordinate as the nearest double. Java converts long decimals by way of text, so most are shortened first."""
-    short = f"try_cast({coordinate} AS decimal(19,13))"
-    return f"IF({short} = {coordinate}, double({short}), double({coordinate}))"
+    Java converts long decimals by way of text, so those that lose nothing by it are shortened first.
+    """
+    coordinate = as_column(coordinate)
+    short = coordinate.try_cast("decimal(19,13)")
+    return F.when(short == coordinate, short.cast("double")).otherwise(coordinate.cast("double"))
 
 
-def to_space(longitude: str, latitude: str) -> str:
-    """A place as ``struct<x, y, z>`` in metres from the centre: no poles, no date line."""
-    lon, lat = f"radians(double({longitude}))", f"radians(double({latitude}))"
-    return f"""named_struct(
-        'x', {EARTH_RADIUS_M} * cos({lat}) * cos({lon}),
-        'y', {EARTH_RADIUS_M} * cos({lat}) * sin({lon}),
-        'z', {EARTH_RADIUS_M} * sin({lat}))"""
+def to_space(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
+    """A place as ``struct<x, y, z>`` in metres from the Earth's centre, where no pole or date line is special."""
+    lon, lat = F.radians(longitude), F.radians(latitude)
+    from_axis = F.cos(lat) * EARTH_RADIUS_M
+    return struct_of(x=from_axis * F.cos(lon), y=from_axis * F.sin(lon), z=F.sin(lat) * EARTH_RADIUS_M)
 
 
 def chord(metres: float) -> float:
@@ -34,12 +39,13 @@ def chord(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
 
 
-def within_metres(a: str, b: str, metres: float) -> str:
+def within_metres(a: ColumnOrName, b: ColumnOrName, metres: float) -> Column:
     """Whether two results of ``to_space`` are at most a great-circle distance apart."""
-    squared = " + ".join(f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in "xyz")
-    return f"({squared} <= {double(chord(metres) ** 2)})"
+    a, b = as_column(a), as_column(b)
+    gaps = [a[axis] - b[axis] for axis in "xyz"]
+    return sum_of(gap * gap for gap in gaps) <= chord(metres) ** 2
 
 
-def grid_cell(coordinate: str, cells_per_degree: int) -> str:
+def grid_cell(coordinate: ColumnOrName, cells_per_degree: int) -> Column:
     """The number of the grid cell of a decimal coordinate, computed without a detour through doubles."""
-    return f"CAST(floor({coordinate} * {cells_per_degree}) AS bigint)"
+    return F.floor(as_column(coordinate) * cells_per_degree).cast("long")

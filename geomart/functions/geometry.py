@@ -1,166 +1,230 @@
 """Plane geometry on nested arrays, with x as longitude and y as latitude.
 
 A position is ``struct<x, y>``, a ring an array of positions, a polygon an array of rings (the first is the
-outline, the others are holes) and a geometry an array of polygons. An edge is ``struct<x1, y1, x2, y2>`` with
-``y1 <= y2``. A box is ``struct<west, south, east, north>``.
+outline, the others are holes) and a geometry an array of polygons. Edges and boxes are stored as structs with
+the fields of ``Edge`` and ``Box``.
 """
 
-from geomart.functions.expressions import double, let
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geomart.functions.columns import ColumnOrName, array_sum, as_column, is_true, let, struct_of
 
 # Decimal coordinates rarely have an exact double. This is twice the relative error of converting one.
-_CONVERSION_ERROR = double(2.0**-52)
+_CONVERSION_ERROR = 2.0**-52
 
-# Enough optional places for the smallest double.
+# A number format with enough optional places for the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
 
-def ring_edges(ring: str) -> str:
-    """The edges of a closed ring, in order."""
-    return f"""zip_with(slice({ring}, 1, size({ring}) - 1), slice({ring}, 2, size({ring}) - 1), (_a, _b) ->
-        IF(_a.y <= _b.y, named_struct('x1', _a.x, 'y1', _a.y, 'x2', _b.x, 'y2', _b.y),
-                         named_struct('x1', _b.x, 'y1', _b.y, 'x2', _a.x, 'y2', _a.y)))"""
+class Box(NamedTuple):
+    """The sides of an upright rectangle."""
 
+    west: Column
+    south: Column
+    east: Column
+    north: Column
 
-def polygon_edges(rings: str) -> str:
-    """The edges of an array of rings."""
-    return f"flatten(transform({rings}, _ring -> {ring_edges('_ring')}))"
+    @classmethod
+    def of(cls, box: ColumnOrName) -> "Box":
+        """The sides of a stored box."""
+        box = as_column(box)
+        return cls(*(box[side] for side in cls._fields))
 
+    @classmethod
+    def around(cls, xs: Column, ys: Column) -> "Box":
+        """The smallest box around two arrays of coordinates."""
+        return cls(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
 
-def box(west: str, south: str, east: str, north: str) -> str:
-    """A box from its four sides."""
-    return f"named_struct('west', {west}, 'south', {south}, 'east', {east}, 'north', {north})"
+    def as_struct(self) -> Column:
+        return struct_of(**self._asdict())
 
+    @property
+    def width(self) -> Column:
+        return self.east - self.west
 
-def box_of_positions(positions: str) -> str:
-    """The smallest box around an array of positions."""
-    xs, ys = f"{positions}.x", f"{positions}.y"
-    return box(f"array_min({xs})", f"array_min({ys})", f"array_max({xs})", f"array_max({ys})")
+    @property
+    def height(self) -> Column:
+        return self.north - self.south
 
+    def meets(self, other: "Box") -> Column:
+        """Whether two boxes share a point."""
+        level = (self.south <= other.north) & (other.south <= self.north)
+        return level & (self.west <= other.east) & (other.west <= self.east)
 
-def box_of_edges(edges: str) -> str:
-    """The smallest box around an array of edges."""
-    xs = f"concat({edges}.x1, {edges}.x2)"
-    return box(f"array_min({xs})", f"array_min({edges}.y1)", f"array_max({xs})", f"array_max({edges}.y2)")
 
+class Edge(NamedTuple):
+    """A straight piece of a ring, from its lower end to its upper end."""
 
-def box_extent(a: str) -> str:
-    """The longer side of a box."""
-    return f"greatest({a}.east - {a}.west, {a}.north - {a}.south)"
+    x1: Column
+    y1: Column
+    x2: Column
+    y2: Column
 
+    @classmethod
+    def of(cls, edge: ColumnOrName) -> "Edge":
+        """The ends of a stored edge."""
+        edge = as_column(edge)
+        return cls(*(edge[name] for name in cls._fields))
 
-def boxes_meet(a: str, b: str) -> str:
-    """Whether two boxes share a point."""
-    return (
-        f"({a}.west <= {b}.east AND {b}.west <= {a}.east AND {a}.south <= {b}.north AND {b}.south <= {a}.north)"
-    )
+    @property
+    def box(self) -> Box:
+        return Box(F.least(self.x1, self.x2), self.y1, F.greatest(self.x1, self.x2), self.y2)
 
+    def side_of(self, x: Column, y: Column) -> Column:
+        """Positive if the point is left of the edge's line, negative if it is right of it."""
+        return (self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1)
 
-def _cross(edge: str, x: str, y: str) -> str:
-    """Positive if the point is left of the edge's line, negative if it is right of it."""
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+    def is_in_line_with(self, x: Column, y: Column) -> Column:
+        """Whether the point is on the edge's line, as far as doubles can tell (nanometres on the ground).
 
+        Comparing with zero would miss most points that are exactly on a slanted border as decimals.
+        """
+        run = F.abs(self.x2 - self.x1) + F.abs(x - self.x1)
+        rise = self.y2 - self.y1 + F.abs(y - self.y1)
+        error = (run * (F.abs(y) + rise) + rise * (F.abs(x) + run)) * _CONVERSION_ERROR
+        return F.abs(self.side_of(x, y)) <= error
 
-def _on_line(edge: str, x: str, y: str) -> str:
-    """Whether the point is on the edge's line, as far as doubles can tell (nanometres on the ground).
+    def meets(self, other: "Edge") -> Column:
+        """Whether two edges share a point."""
+        return self.box.meets(other.box) & self._reaches_line_of(other) & other._reaches_line_of(self)
 
-    Comparing with zero would miss most points that are exactly on a slanted border as decimals.
-    """
-    run = f"(abs({edge}.x2 - {edge}.x1) + abs({x} - {edge}.x1))"
-    rise = f"({edge}.y2 - {edge}.y1 + abs({y} - {edge}.y1))"
-    error = f"{_CONVERSION_ERROR} * ({run} * (abs({y}) + {rise}) + {rise} * (abs({x}) + {run}))"
-    return f"abs({_cross(edge, x, y)}) <= {error}"
+    def distance_to(self, x: Column, y: Column, x_scale: Column) -> Column:
+        """The least distance from a point to the edge, with x distances multiplied by ``x_scale``."""
+        run, rise = (self.x2 - self.x1) * x_scale, self.y2 - self.y1
+        dx, dy = (x - self.x1) * x_scale, y - self.y1
+        foot = F.try_divide(dx * run + dy * rise, run * run + rise * rise)
+        along = F.least(F.greatest(foot, F.lit(0.0)), F.lit(1.0))
+        return F.hypot(dx - along * run, dy - along * rise)
+
+    def _reaches_line_of(self, other: "Edge") -> Column:
+        start, end = (self.x1, self.y1), (self.x2, self.y2)
+        straddles = (other.side_of(*start) > 0) != (other.side_of(*end) > 0)
+        return straddles | other.is_in_line_with(*start) | other.is_in_line_with(*end)
+
+
+def _steps(ring: Column) -> tuple[Column, Column]:
+    """The positions of a ring but the last, and the position that follows each."""
+    count = F.size(ring) - 1
+    return F.slice(ring, 1, count), F.slice(ring, 2, count)
+
+
+def ring_edges(ring: Column) -> Column:
+    """The edges of a closed ring, in order."""
+
+    def upwards(a: Column, b: Column) -> Column:
+        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
+        return F.when(ay <= by, struct_of(x1=ax, y1=ay, x2=bx, y2=by)).otherwise(struct_of(x1=bx, y1=by, x2=ax, y2=ay))
+
+    return F.zip_with(*_steps(ring), upwards)
+
+
+def polygon_edges(rings: ColumnOrName) -> Column:
+    """The edges of an array of rings."""
+    return F.flatten(F.transform(rings, ring_edges))
 
 
-def ray_crossings(edges: str, x: str, y: str) -> str:
+def bounding_box(rings: ColumnOrName) -> Box:
+    """The smallest box around an array of rings."""
+    positions = F.flatten(rings)
+    return Box.around(positions["x"], positions["y"])
+
+
+def ray_crossings(edges: Column, x: Column, y: Column) -> Column:
     """How many edges a ray from the point to the east crosses; null if the point lies on one of them."""
-    return f"""aggregate({edges}, 0, (_crossed, _e) -> _crossed + CASE
-        WHEN {y} < _e.y1 OR {y} > _e.y2 OR {x} > greatest(_e.x1, _e.x2) THEN 0
-        WHEN {x} < least(_e.x1, _e.x2) THEN IF({y} < _e.y2, 1, 0)
-        WHEN {_on_line("_e", x, y)} THEN NULL
-        ELSE IF({y} < _e.y2 AND {_cross("_e", x, y)} > 0, 1, 0)
-    END)"""
+
+    def crossings(edge: Edge) -> Column:
+        box, is_below_top = edge.box, y < edge.y2
+        return (
+            F.when((y < box.south) | (y > box.north) | (x > box.east), 0)
+            .when(x < box.west, is_below_top.cast("int"))
+            .when(~edge.is_in_line_with(x, y), (is_below_top & (edge.side_of(x, y) > 0)).cast("int"))
+        )
+
+    return F.aggregate(edges, F.lit(0), lambda crossed, edge: crossed + crossings(Edge.of(edge)))
 
 
-def encloses(edges: str, x: str, y: str) -> str:
+def encloses(edges: Column, x: Column, y: Column) -> Column:
     """Whether the edges of one polygon have the point strictly inside: borders and holes are outside."""
-    return f"coalesce({ray_crossings(edges, x, y)} % 2 = 1, false)"
+    return is_true(ray_crossings(edges, x, y) % 2 == 1)
 
 
-def contains(polygons: str, x: str, y: str) -> str:
+def contains(polygons: ColumnOrName, x: Column, y: Column) -> Column:
     """Whether a geometry has the point strictly inside. Reads every edge; joins use ``PolygonIndex``."""
-    return f"exists({polygons}, _polygon -> {encloses(polygon_edges('_polygon'), x, y)})"
+    return F.exists(polygons, lambda rings: encloses(polygon_edges(rings), x, y))
+
+
+def _stretches(edges: Column) -> Column:
+    """Edges in runs of about the square root of their number, as ``struct<first, edges, box>``."""
+    length = F.greatest(F.sqrt(F.size(edges)).cast("int"), F.lit(8))
+
+    def stretch(first: Column, run: Column) -> Column:
+        box = Box.around(F.concat(run["x1"], run["x2"]), F.concat(run["y1"], run["y2"]))
+        return struct_of(first=first, edges=run, box=box.as_struct())
+
+    firsts = F.sequence(F.lit(1), F.size(edges), length)
+    return F.transform(firsts, lambda first: let(F.slice(edges, first, length), lambda run: stretch(first, run)))
 
 
-def _reaches_line(line: str, edge: str) -> str:
-    start, end = (f"{edge}.x1", f"{edge}.y1"), (f"{edge}.x2", f"{edge}.y2")
-    return f"""(({_cross(line, *start)} > 0) != ({_cross(line, *end)} > 0)
-        OR {_on_line(line, *start)} OR {_on_line(line, *end)})"""
+def _stretches_cross(a: Column, b: Column, ring_length: Column) -> Column:
+    """Whether an edge of one stretch meets a later one of the other that is not its neighbor in the ring."""
 
+    def meets_a_later_edge(edge: Column, i: Column) -> Column:
+        def is_met(other: Column, j: Column) -> Column:
+            apart = b["first"] + j - a["first"] - i
+            return (apart > 1) & (apart < ring_length - 1) & Edge.of(edge).meets(Edge.of(other))
 
-def edges_meet(a: str, b: str) -> str:
-    """Whether two edges share a point."""
-    return f"""({a}.y1 <= {b}.y2 AND {b}.y1 <= {a}.y2
-        AND least({a}.x1, {a}.x2) <= greatest({b}.x1, {b}.x2)
-        AND least({b}.x1, {b}.x2) <= greatest({a}.x1, {a}.x2)
-        AND {_reaches_line(a, b)} AND {_reaches_line(b, a)})"""
+        return F.size(F.filter(b["edges"], is_met)) > 0
 
+    are_close = (a["first"] <= b["first"]) & Box.of(a["box"]).meets(Box.of(b["box"]))
+    return are_close & (F.size(F.filter(a["edges"], meets_a_later_edge)) > 0)
 
-def crosses_itself(ring: str) -> str:
+
+def crosses_itself(ring: Column) -> Column:
     """Whether two edges of a ring that do not follow each other share a point; empty edges are ignored.
 
-    The ring is cut into stretches of about the square root of its length, and edges are compared only
-    between stretches whose boxes meet.
+    The ring is cut into stretches, and edges are compared only between stretches whose boxes meet.
     """
-    edges = f"filter({ring_edges(ring)}, _e -> _e.x1 != _e.x2 OR _e.y1 != _e.y2)"
-    length = "greatest(int(sqrt(size(_edges))), 8)"
-    stretch = let(
-        "_run",
-        f"slice(_edges, _first, {length})",
-        f"named_struct('first', _first, 'edges', _run, 'box', {box_of_edges('_run')})",
-    )
-    stretches = f"transform(sequence(1, greatest(size(_edges), 1), {length}), _first -> {stretch})"
-    crossing = f"""exists(_stretches, _s -> exists(_stretches, _t ->
-        _s.first <= _t.first AND {boxes_meet("_s.box", "_t.box")} AND size(filter(_s.edges, (_p, _i) ->
-            size(filter(_t.edges, (_q, _j) ->
-                _t.first + _j > _s.first + _i + 1 AND _t.first + _j < _s.first + _i + size(_edges) - 1
-                AND {edges_meet("_p", "_q")})) > 0)) > 0))"""
-    return let("_edges", edges, f"size(_edges) > 3 AND {let('_stretches', stretches, crossing)}")
-
-
-def ring_area(ring: str) -> str:
+
+    def any_crossing(edges: Column) -> Column:
+        def among(stretches: Column) -> Column:
+            return F.exists(stretches, lambda a: F.exists(stretches, lambda b: _stretches_cross(a, b, F.size(edges))))
+
+        return F.when(F.size(edges) > 3, let(_stretches(edges), among)).otherwise(False)
+
+    return let(F.filter(ring_edges(ring), lambda e: (e["x1"] != e["x2"]) | (e["y1"] != e["y2"])), any_crossing)
+
+
+def ring_area(ring: Column) -> Column:
     """The unsigned area of a closed ring, measured from its first position to keep small rings precise."""
-    start = f"{ring}[0]"
-    return f"""abs(aggregate(sequence(1, size({ring}) - 1), 0D, (_sum, _k) -> _sum
-        + ({ring}[_k - 1].x - {start}.x) * ({ring}[_k].y - {start}.y)
-        - ({ring}[_k].x - {start}.x) * ({ring}[_k - 1].y - {start}.y))) / 2"""
+    base = ring[0]["y"]
+    trapezoids = F.zip_with(*_steps(ring), lambda a, b: (b["x"] - a["x"]) * ((a["y"] - base) + (b["y"] - base)))
+    return F.abs(array_sum(trapezoids)) / 2
 
 
-def area(polygons: str) -> str:
+def area(polygons: ColumnOrName) -> Column:
     """The area of the outlines less that of the holes."""
-    signed = f"transform(_polygon, (_ring, _n) -> IF(_n = 0, 1, -1) * {ring_area('_ring')})"
-    return f"aggregate(flatten(transform({polygons}, _polygon -> {signed})), 0D, (_all, _one) -> _all + _one)"
 
+    def signed_areas(rings: Column) -> Column:
+        return F.transform(rings, lambda ring, number: F.when(number == 0, 1).otherwise(-1) * ring_area(ring))
 
-def distance_to_edge(edge: str, x: str, y: str, x_scale: str = "1D") -> str:
-    """The least distance from a point to an edge, with x distances multiplied by ``x_scale``."""
-    run, rise = f"(({edge}.x2 - {edge}.x1) * {x_scale})", f"({edge}.y2 - {edge}.y1)"
-    dx, dy = f"(({x} - {edge}.x1) * {x_scale})", f"({y} - {edge}.y1)"
-    foot = f"try_divide({dx} * {run} + {dy} * {rise}, {run} * {run} + {rise} * {rise})"
-    along = f"least(greatest({foot}, 0D), 1D)"
-    return f"hypot({dx} - {along} * {run}, {dy} - {along} * {rise})"
+    return array_sum(F.flatten(F.transform(polygons, signed_areas)))
 
 
-def to_wkt(geometry_type: str, polygons: str) -> str:
+def to_wkt(geometry_type: ColumnOrName, polygons: ColumnOrName) -> Column:
     """Well-known text of a Polygon or MultiPolygon, with the shortest plain decimals."""
 
-    def joined(array: str, element: str, text: str) -> str:
-        return f"array_join(transform({array}, {element} -> {text}), ', ')"
+    def number(value: Column) -> Column:
+        return F.when(value == 0, "0").otherwise(F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL)))
+
+    def in_brackets(texts: Column) -> Column:
+        return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")"))
 
-    def number(value: str) -> str:
-        return f"IF({value} = 0, '0', format_number({value}, '{_PLAIN_DECIMAL}'))"
+    def ring_text(ring: Column) -> Column:
+        return in_brackets(F.transform(ring, lambda p: F.concat(number(p["x"]), F.lit(" "), number(p["y"]))))
 
-    positions = joined("_ring", "_p", f"concat({number('_p.x')}, ' ', {number('_p.y')})")
-    rings = joined("_polygon", "_ring", f"concat('(', {positions}, ')')")
-    body = joined(polygons, "_polygon", f"concat('(', {rings}, ')')")
-    is_multi = f"{geometry_type} = 'MultiPolygon'"
-    return f"concat(IF({is_multi}, 'MULTIPOLYGON (', 'POLYGON '), {body}, IF({is_multi}, ')', ''))"
+    parts = F.transform(polygons, lambda rings: in_brackets(F.transform(rings, ring_text)))
+    single, multiple = F.concat(F.lit("POLYGON "), parts[0]), F.concat(F.lit("MULTIPOLYGON "), in_brackets(parts))
+    return F.when(as_column(geometry_type) == "Polygon", single).otherwise(multiple)

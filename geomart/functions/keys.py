@@ -1,31 +1,35 @@
 """Dimension ids that are computed from the values they stand for, so the fact needs no join to find them."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from geomart.feeds import FEEDS
 from geomart.functions.clock import to_micros
+from geomart.functions.columns import ColumnOrName, as_column, constant
 
 UNKNOWN_DATE_ID = 2**63 - 1
 
 
-def date_id(time: str) -> str:
+def date_id(time: ColumnOrName) -> Column:
     """The time itself in microseconds: two different times can never share an id."""
-    return f"coalesce({to_micros(time)}, {UNKNOWN_DATE_ID}L)"
+    return F.coalesce(to_micros(time), F.lit(UNKNOWN_DATE_ID))
 
 
-def incident_type_id(incident_type: str) -> str:
+def incident_type_id(incident_type: ColumnOrName) -> Column:
     """The fixed number of a feed."""
-    return f"CASE {incident_type} " + " ".join(f"WHEN '{f.name}' THEN {f.type_id}L" for f in FEEDS) + " END"
+    return constant({feed.name: feed.type_id for feed in FEEDS}, "map<string,bigint>")[as_column(incident_type)]
 
 
-def hash_key(*parts: str) -> str:
+def hash_key(*parts: ColumnOrName) -> Column:
     """A 64-bit hash that tells which of its parts are null, as plain ``xxhash64`` does not."""
-    return "xxhash64(" + ", ".join(f"isnull({part}), {part}" for part in parts) + ")"
+    return F.xxhash64(*(term for part in parts for term in (F.isnull(part), part)))
 
 
-def neighborhood_id(district: str, neighborhood: str) -> str:
+def neighborhood_id(district: ColumnOrName, neighborhood: ColumnOrName) -> Column:
     """An id that depends on the two names alone, so all shapes of one neighborhood share it."""
     return hash_key(district, neighborhood)
 
 
-def legacy_neighborhood_id(district: str, neighborhood: str) -> str:
+def legacy_neighborhood_id(district: ColumnOrName, neighborhood: ColumnOrName) -> Column:
     """The older 32-bit id, hashed from the joined names. It confuses ('ab', 'c') with ('a', 'bc')."""
-    return f"hash(concat({district}, {neighborhood}))"
+    return F.hash(F.concat(district, neighborhood))

@@ -1,6 +1,10 @@
 """Reading times, coordinates, numbers and JSON out of text. Unreadable text gives null, never an error."""
 
-from geomart.functions.expressions import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geomart.functions.columns import ColumnOrName, as_column, is_true, let
+from geomart.schemas import COORDINATE, WALL_TIME
 
 # yyyy[-MM[-dd[THH:mm[:ss[.fraction][zone]]]]]; the cast then checks the calendar and the zone.
 _TIME = r"^\s*\d{4}(-\d\d(-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?([A-Z+-]\S*)?)?)?)?)?\s*\z"
@@ -16,40 +20,46 @@ _FLOAT = (
     rf"|(?i:nan|inf|infinity)){_SPACE}\z"
 )
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def to_wall_time(text: str) -> str:
+def to_wall_time(text: ColumnOrName) -> Column:
     """An ISO date or time as ``timestamp_ntz``. Missing fields are lowest; a zone is dropped unconverted."""
-    return f"IF({text} RLIKE r'{_TIME}', try_cast({text} AS timestamp_ntz), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(_TIME), text.try_cast(WALL_TIME))
 
 
-def to_coordinate(text: str) -> str:
+def to_coordinate(text: ColumnOrName) -> Column:
     """A decimal number as ``decimal(25,20)``.
 
     Vanishingly small numbers are caught as doubles: scaling ``1e-99999999`` as a decimal takes minutes.
     """
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
-        WHEN {text} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN IF(abs(try_cast({text} AS double)) < 1e-21, '0', {text})
-    END AS decimal(25,20))"""
+    text = as_column(text)
+    unless_tiny = F.when(F.abs(text.try_cast("double")) < 1e-21, "0").otherwise(text)
+    number = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_SCIENTIFIC_NUMBER), unless_tiny)
+    return number.try_cast(COORDINATE)
 
 
-def is_number(text: str) -> str:
+def is_number(text: ColumnOrName) -> Column:
     """Whether the text spells a floating point number; false for null."""
-    return f"coalesce({text} RLIKE r'{_FLOAT}', false)"
+    return is_true(as_column(text).rlike(_FLOAT))
+
+
+def captured(text: ColumnOrName, pattern: str, group: int) -> Column:
+    """Like ``regexp_extract``, but null where that gives empty text."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def from_strict_json(text: str, data_type: str) -> str:
+def from_strict_json(text: ColumnOrName, data_type: str) -> Column:
     """Like ``from_json``, but null unless the whole text is exactly one valid JSON value.
 
     On its own ``from_json`` ignores what follows the first value and takes an object for an array of one.
     As the first of two array elements, the text gets neither allowance.
     """
-    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{data_type}>', {_STRICT_JSON})"
-    return let("_pair", pair, "IF(size(_pair) = 2, _pair[0], NULL)")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
+    return let(wrapped, lambda pair: F.when(F.size(pair) == 2, pair[0]))
 
 
-def json_field(text: str, field: str, data_type: str) -> str:
+def json_field(text: ColumnOrName, field: str, data_type: str) -> Column:
     """One field of a JSON object; null if it is absent or of another type."""
-    return f"from_json({text}, 'struct<{field}:{data_type}>', {_STRICT_JSON}).{field}"
+    return F.from_json(text, f"struct<`{field}`:{data_type}>", _STRICT_JSON)[field]

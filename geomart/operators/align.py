@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geomart.functions.expressions import quoted
+from geomart.functions.columns import quoted
 from geomart.functions.parsing import to_coordinate, to_wall_time
 from geomart.schemas import COORDINATE, TEXT, WALL_TIME
 
@@ -34,26 +35,20 @@ def rename_columns(df: DataFrame, renames: dict[str, str]) -> DataFrame:
 
 def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Append the columns of ``schema`` that ``df`` lacks, as typed nulls. Other columns stay."""
-    missing = [schema[name] for name in _absent(df, schema.names)]
-    return df.selectExpr("*", *(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in missing))
+    null = F.lit(None)
+    return df.withColumns({name: null.cast(schema[name].dataType) for name in _absent(df, schema.names)})
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select exactly the columns of ``schema``, in its order and with its types."""
-    return df.selectExpr(
-        *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
-    )
+    """Select exactly the columns of ``schema``, in its order and with its types. None may be absent."""
+    return require_columns(df, schema.names).to(schema)
 
 
 def parse_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Parse, in place, the text columns that ``schema`` declares as times or coordinates."""
-    parsers = {field.name: _PARSERS[field.dataType] for field in schema if field.dataType in _PARSERS}
-    columns = []
-    for field in df.schema:
-        name = quoted(field.name)
-        is_unparsed = field.name in parsers and field.dataType == TEXT
-        columns.append(f"{parsers[field.name](name)} AS {name}" if is_unparsed else name)
-    return df.selectExpr(*columns)
+    texts = {field.name for field in df.schema if field.dataType == TEXT}
+    unparsed = [field for field in schema if field.name in texts and field.dataType in _PARSERS]
+    return df.withColumns({field.name: _PARSERS[field.dataType](quoted(field.name)) for field in unparsed})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,19 +59,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def unite(frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
     """All rows of differently shaped frames on one schema; what a frame lacks is null."""
     return union_all(conform(add_missing_columns(df, schema), schema) for df in frames)
-
-
-def with_costly_columns(df: DataFrame, **columns: str) -> DataFrame:
-    """Add columns that are evaluated once per row, whatever is done with them later.
-
-    Spark pushes a filter below a projection by pasting the expression into it, once per mention. It does not
-    look through a generator, so the columns are made by one that gives a single row.
-    """
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
-    return df.selectExpr("*", f"inline(array(named_struct({fields})))")
-
-
-def where_present(df: DataFrame, column: str) -> DataFrame:
-    """The rows in which a costly computed column is not null, without computing it again for the filter."""
-    pinned = with_costly_columns(df.withColumnRenamed(column, "_costly"), **{column: "_costly"})
-    return pinned.drop("_costly").where(f"{quoted(column)} IS NOT NULL")

@@ -6,56 +6,61 @@ coarser of their two levels, so neither a huge box nor a tiny one is copied more
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from geomart.functions.geometry import box, box_extent, boxes_meet
+from geomart.functions.columns import each_between
+from geomart.functions.geometry import Box
 
+# The cells of level n are 4 ** n wide.
 _FINEST_LEVEL = -16
 _CELL = ["_level", "_column", "_row"]
 
 
-def _level_of(bounds: str) -> str:
-    return f"int(greatest(ceil(log2({box_extent(bounds)} / 2) / 2), {_FINEST_LEVEL}))"
+def _level_of(box: Box) -> Column:
+    return F.greatest(F.ceil(F.log(4.0, F.greatest(box.width, box.height) / 2)), F.lit(_FINEST_LEVEL)).cast("int")
 
 
-def _cell_of(coordinate: str) -> str:
-    return f"floor({coordinate} / pow(4, _level))"
+def _cell_of(coordinate: Column) -> Column:
+    return F.floor(coordinate / F.pow(4.0, "_level"))
 
 
-def _levels_in(df: DataFrame, bounds: str) -> list[int]:
-    return [row[0] for row in df.selectExpr(_level_of(bounds)).distinct().collect()] or [_FINEST_LEVEL]
+def _levels_in(df: DataFrame, box: Box) -> list[int]:
+    """The levels in use. Doubles allow only a few hundred."""
+    return [level for (level,) in df.select(_level_of(box)).distinct().collect()] or [_FINEST_LEVEL]
 
 
-def _in_cells(df: DataFrame, bounds: str, own_level: str, other_levels: Sequence[int]) -> DataFrame:
-    levels = ", ".join(f"greatest({own_level}, {level})" for level in other_levels)
-    west, south, east, north = (_cell_of(f"{bounds}.{side}") for side in ("west", "south", "east", "north"))
+def _in_cells(df: DataFrame, box: Box, own_level: str, other_levels: Sequence[int]) -> DataFrame:
+    meeting_levels = F.array(*(F.greatest(own_level, F.lit(level)) for level in other_levels))
     return (
-        df.selectExpr("*", f"{_level_of(bounds)} AS {own_level}")
-        .selectExpr("*", f"explode(array_distinct(array({levels}))) AS _level")
-        .selectExpr("*", f"explode(sequence({west}, {east})) AS _column")
-        .selectExpr("*", f"explode(sequence({south}, {north})) AS _row")
+        df.withColumn(own_level, _level_of(box))
+        .withColumn("_level", F.explode(F.array_distinct(meeting_levels)))
+        .withColumn("_column", each_between(_cell_of(box.west), _cell_of(box.east)))
+        .withColumn("_row", each_between(_cell_of(box.south), _cell_of(box.north)))
     )
 
 
-def _join(left: DataFrame, a: str, left_levels: Sequence[int], right: DataFrame, b: str) -> DataFrame:
+def _join(left: DataFrame, a: Box, left_levels: Sequence[int], right: DataFrame, b: Box) -> DataFrame:
     # Boxes can share several cells. The pair is kept in the one with the south-west corner of their overlap.
-    exactly_once = f"""_level = greatest(_left_level, _right_level)
-        AND _column = {_cell_of(f"greatest({a}.west, {b}.west)")}
-        AND _row = {_cell_of(f"greatest({a}.south, {b}.south)")}"""
+    exactly_once = (
+        (F.col("_level") == F.greatest("_left_level", "_right_level"))
+        & (F.col("_column") == _cell_of(F.greatest(a.west, b.west)))
+        & (F.col("_row") == _cell_of(F.greatest(a.south, b.south)))
+    )
     return (
         _in_cells(left, a, "_left_level", _levels_in(right, b))
         .join(_in_cells(right, b, "_right_level", left_levels), _CELL)
-        .where(f"{boxes_meet(a, b)} AND {exactly_once}")
+        .where(a.meets(b) & exactly_once)
         .drop(*_CELL, "_left_level", "_right_level")
     )
 
 
 def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
     """Each pair of rows whose boxes share a point, once. Both sides are read twice."""
-    return _join(left, left_box, _levels_in(left, left_box), right, right_box)
+    box = Box.of(left_box)
+    return _join(left, box, _levels_in(left, box), right, Box.of(right_box))
 
 
-def join_points_to_boxes(points: DataFrame, x: str, y: str, boxes: DataFrame, bounds: str) -> DataFrame:
-    """Each point with each box that it lies in or on."""
-    points = points.selectExpr("*", f"{box(x, y, x, y)} AS _point")
-    return _join(points, "_point", [_FINEST_LEVEL], boxes, bounds).drop("_point")
+def join_points_to_boxes(points: DataFrame, x: Column, y: Column, boxes: DataFrame, box: str) -> DataFrame:
+    """Each point with each box that it lies in or on. ``boxes`` is read twice."""
+    return _join(points, Box(x, y, x, y), [_FINEST_LEVEL], boxes, Box.of(box))

@@ -1,72 +1,77 @@
 """Groups of rows that reach each other through steps that are short in both place and time."""
 
 import math
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions.clock import slot_of
+from geomart.functions.clock import micros_in, slot_of
+from geomart.functions.columns import floor_div, struct_of, sum_of
 from geomart.functions.earth import chord, to_space, within_metres
-from geomart.functions.expressions import double, exprs, floor_div
-from geomart.operators.components import with_component
-from geomart.operators.joins import join_per_key
+from geomart.operators.components import connected_components
+from geomart.operators.joins import skew_join, with_group_aggregates
 from geomart.operators.proximity import CUBE, in_cubes_within_reach
 from geomart.scratch import checkpointed
 
 _CELLS_PER_CUBE = 8
 
 
-def _name(cell: str) -> str:
-    return f"concat_ws(' ', {cell}.slot, {cell}.x, {cell}.y, {cell}.z)"
+def _node_name(cell: str) -> Column:
+    return F.col(cell).cast("string")
 
 
-def _squared_distance_to_cell(point: str, cell: str, side: float) -> str:
-    from_middle = (f"abs({point}.{axis} - ({cell}.{axis} + 0.5D) * {double(side)})" for axis in "xyz")
-    return " + ".join(f"pow(greatest({offset} - {double(side / 2)}, 0D), 2)" for offset in from_middle)
+def _with_cell(rows: DataFrame, side: float, gap: timedelta) -> DataFrame:
+    """Add each row's ``_place`` in space, and its ``_cell`` in time and space."""
+    corner = {axis: F.floor(F.col(f"_place.{axis}") / side) for axis in CUBE}
+    placed = rows.withColumn("_place", to_space("x", "y"))
+    return placed.withColumn("_cell", struct_of(slot=slot_of("micros", gap), **corner))
 
 
-def _links(rows: DataFrame, metres: float, gap: int, side: float) -> DataFrame:
+def _reaches_cell(point: str, cell: str, side: float, metres: float) -> Column:
+    from_middle = (F.abs(F.col(f"{point}.{axis}") - (F.col(f"{cell}.{axis}") + 0.5) * side) for axis in CUBE)
+    return sum_of(F.greatest(offset - side / 2, F.lit(0.0)) ** 2 for offset in from_middle) <= metres**2
+
+
+def _links(rows: DataFrame, metres: float, gap: timedelta, side: float) -> DataFrame:
     """The pairs of cells that hold two linked rows.
 
     Every place finds the occupied earlier cells in its reach, of which there is a fixed number, and a semi
     join stops at the first row there that is close enough.
     """
-    stays = checkpointed(rows.groupBy("_cell", "_place").agg(*exprs("min(micros) AS first", "max(micros) AS last")))
-    cube_of_cell = (f"{floor_div(f'other.{axis}', _CELLS_PER_CUBE)} AS {name}" for name, axis in zip(CUBE, "xyz"))
-    occupied = stays.selectExpr("_cell AS other").distinct().selectExpr("other", "other.slot", *cube_of_cell)
+    stays = checkpointed(
+        rows.groupBy("_cell", "_place").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
+    )
+    cube_of_cell = (floor_div(f"other.{axis}", _CELLS_PER_CUBE).alias(name) for axis, name in CUBE.items())
+    occupied = stays.select(F.col("_cell").alias("other")).distinct().select("other", "other.slot", *cube_of_cell)
     candidates = (
         in_cubes_within_reach(stays, "_place", metres, side * _CELLS_PER_CUBE)
-        .selectExpr("*", "explode(array(_cell.slot - 1, _cell.slot)) AS slot")
-        .join(occupied, ["slot", *CUBE])
-        .where(f"other < _cell AND {_squared_distance_to_cell('_place', 'other', side)} <= {double(metres**2)}")
+        .withColumn("slot", F.explode(F.array(F.col("_cell.slot") - 1, "_cell.slot")))
+        .join(occupied, ["slot", *CUBE.values()])
+        .where((F.col("other") < F.col("_cell")) & _reaches_cell("_place", "other", side, metres))
     )
-    others = stays.selectExpr("_cell AS other_cell", "_place AS other_place", "last AS other_last")
-    is_close = f"first - other_last <= {gap} AND {within_metres('_place', 'other_place', metres)}"
-    linked = candidates.join(others, F.expr(f"other = other_cell AND {is_close}"), "left_semi")
-    return linked.selectExpr(f"{_name('_cell')} AS a", f"{_name('other')} AS b").distinct()
+    partners = stays.select(F.struct("_cell", "_place", "last").alias("partner"))
+    is_linked = [
+        F.col("other") == F.col("partner._cell"),
+        F.col("first") - F.col("partner.last") <= micros_in(gap),
+        within_metres("_place", "partner._place", metres),
+    ]
+    linked = candidates.join(partners, is_linked, "left_semi")
+    return linked.select(_node_name("_cell").alias("a"), _node_name("other").alias("b")).distinct()
 
 
-def with_chain(rows: DataFrame, key: str, metres: float, gap: int) -> DataFrame:
-    """Add ``chain`` to rows with ``x``, ``y``, ``micros`` and a unique ``key``.
+def with_chain(rows: DataFrame, metres: float, gap: timedelta, *aggregates: Column) -> DataFrame:
+    """Add to rows with ``x``, ``y`` and ``micros`` the ``aggregates`` over all rows of their chain.
 
-    Two rows are linked if they are at most ``metres`` and ``gap`` microseconds apart. ``chain`` describes all
-    rows that reach each other: ``struct<key, size, first, last>`` with their lowest key and time span.
+    Two rows are linked if they are at most ``metres`` and ``gap`` apart, and a chain is all rows that reach
+    each other through links.
 
     Space and time are cut into cells so small that all rows in one are linked anyway. The graph is built
     between cells, so a crowd of rows at one spot is a single node and yields no pairs at all.
     """
     side = 0.999 * chord(metres) / math.sqrt(3)
-    corner = ", ".join(f"floor(_place.{axis} / {double(side)}) AS {axis}" for axis in "xyz")
-    rows = checkpointed(
-        rows.selectExpr("*", f"{to_space('x', 'y')} AS _place")
-        .selectExpr("*", f"struct({slot_of('micros', gap)} AS slot, {corner}) AS _cell")
-        .selectExpr("*", f"{_name('_cell')} AS node")
-    )
-
-    def chains(cells: DataFrame) -> DataFrame:
-        cells = with_component(cells, _links(rows, metres, gap, side))
-        chain = "struct(min(key) AS key, sum(size) AS size, min(first) AS first, max(last) AS last) AS chain"
-        return join_per_key(cells, ["component"], "node", [chain]).select("node", "_salts", "chain")
-
-    of_cell = [f"min({key}) AS key", "count(*) AS size", "min(micros) AS first", "max(micros) AS last"]
-    return join_per_key(rows, ["node"], key, of_cell, chains).drop("_place", "_cell", "node")
+    in_cells = _with_cell(checkpointed(rows), side, gap)
+    components = connected_components(_links(in_cells, metres, gap, side))
+    labelled = skew_join(in_cells.select(*rows.columns, _node_name("_cell").alias("node")), components, ["node"])
+    chained = checkpointed(labelled.select(*rows.columns, F.coalesce("component", "node").alias("_chain")))
+    return with_group_aggregates(chained, ["_chain"], *aggregates).drop("_chain")

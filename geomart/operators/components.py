@@ -4,8 +4,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs
+from geomart.functions.columns import stack, struct_of
 from geomart.operators.kernels import component_roots
 from geomart.scratch import checkpointed, staged
 
@@ -14,24 +15,27 @@ EDGES_PER_TASK = 1_000_000
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Every node follows the node with the lowest hash among itself and its neighbors."""
+    a, b = F.col("a"), F.col("b")
+    candidate = struct_of(rank=F.xxhash64(F.lit(seed), "other"), other="other")
     return (
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        edges.select(stack(["node", "other"], (a, a), (a, b), (b, a), (b, b)))
         .groupBy("node")
-        .agg(*exprs(f"min(struct(xxhash64({seed}, other), other)).other AS leader"))
+        .agg(F.min(candidate)["other"].alias("leader"))
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between leaders that are left once every node is merged into its own."""
     return (
-        edges.join(leaders.selectExpr("node AS a", "leader AS of_a"), "a")
-        .join(leaders.selectExpr("node AS b", "leader AS of_b"), "b")
-        .where("of_a != of_b")
-        .selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
+        edges.join(leaders.toDF("a", "of_a"), "a")
+        .join(leaders.toDF("b", "of_b"), "b")
+        .where(F.col("of_a") != F.col("of_b"))
+        .select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
         .distinct()
     )
 
 
-def _finish(edges: DataFrame) -> DataFrame:
+def _label_small_graph(edges: DataFrame) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if batches:
@@ -56,14 +60,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edges.count() > edges_per_task:
         passes.append(staged(_pick_leaders(edges, seed=len(passes))))
         edges = staged(_contract(edges, passes[-1]))
-    labels = _finish(edges)
+    labels = _label_small_graph(edges)
     for leaders in reversed(passes):
         followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = staged(followed.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = staged(followed.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def with_component(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Add ``component`` to rows with a unique column ``node``. A node without edges is its own."""
-    labelled = nodes.join(connected_components(edges, edges_per_task), "node", "left")
-    return checkpointed(labelled.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component"))
+def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to rows with a unique column ``node``, and checkpoint. A node without edges is its own."""
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    return checkpointed(labelled.withColumn("component", F.coalesce("component", "node")))

@@ -2,35 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import listed, quoted
+from geomart.functions.columns import ColumnOrName, quoted
 
 
-def top_per_key(df: DataFrame, keys: Sequence[str], order: str, count: int, rank: str = "place") -> DataFrame:
+def top_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str = "place"
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``. Null is a key.
 
     For a ``count`` of up to 1,000 Spark plans this as a partial ``WindowGroupLimit``: each map task keeps its
     own first rows per key before the shuffle. A key that holds a third of the table therefore sends
     ``count`` rows per task, and unlike ``max_by(struct(*))``, columns nobody asks for are never read.
     """
-    ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS {rank}")
-    return ranked.where(f"{rank} <= {count}")
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= count)
 
 
-def keep_one(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key. The result is repeatable if rows that tie in ``order`` are copies."""
     return top_per_key(df, keys, order, 1, "_place").drop("_place")
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest record of each key."""
-    return keep_one(df, keys, "record_id DESC")
+    return keep_one(df, keys, [F.desc("record_id")])
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For rows without a record id: the greatest row of each key, by columns in order, null lowest."""
-    return keep_one(df, keys, ", ".join(f"{quoted(name)} DESC NULLS LAST" for name in df.columns))
+    return keep_one(df, keys, [F.desc_nulls_last(quoted(name)) for name in df.columns])
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -1,55 +1,64 @@
-"""Equi-joins for keys that can be null, and for keys that can hold a third of all rows.
+"""Equi-joins for keys that can be null, and for keys that can hold a third of all rows."""
 
-The salted joins share one idea. Rows get a salt from something that differs between them. Per key, the salts
-in use are collected beside whatever is computed for the key, and the answer is copied once per such salt.
-A hot key is then joined back in up to ``SALTS`` pieces, while a key with one row is not copied at all.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs, quoted
+from geomart.functions.columns import quoted
 from geomart.scratch import checkpointed
 
-SALTS = 1024
+# The most pieces that a hot key is cut into, and so also the most keys that can count as hot.
+_MOST_SALTS = 4096
+_SALTS_PER_PARTITION = 4
+# With this many counters per salt, the count of a key is off by less than half of what makes it hot.
+_COUNTERS_PER_SALT = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null meets null."""
-    others = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in others.items())
-    return left.join(right.withColumnsRenamed(others), F.expr(condition), how).drop(*others.values())
-
-
-def join_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    aggregates: Sequence[str] = (),
-    answer: Callable[[DataFrame], DataFrame] = lambda groups: groups,
-) -> DataFrame:
-    """Work something out once per distinct key and left join it back to the rows.
-
-    ``answer`` gets one row per key, with the ``aggregates`` and a column ``_salts``. It returns any number of
-    rows per key and must keep the keys and ``_salts``. ``spread_by`` lists columns that vary within a key;
-    the salt is their hash, so a retried task repeats it. ``rows`` is read twice.
+    others = {key: f"_other_{number}" for number, key in enumerate(keys)}
+    equalities = [F.col(quoted(key)).eqNullSafe(F.col(other)) for key, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), equalities, how).drop(*others.values())
+
+
+def _frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
+    """The values on more than one in ``one_in`` rows, from a sketch of fixed size. There are fewer than that."""
+    top = F.call_function("approx_top_k", value, F.lit(one_in), F.lit(one_in * _COUNTERS_PER_SALT))
+    rows, candidates = df.agg(F.count("*"), top).first()
+    return [item for item, count in candidates if count > max(rows / one_in, one_in)]
+
+
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``join_null_safe``, for ``rows`` whose keys may be hot and a ``table`` of any size.
+
+    One pass over ``rows`` finds the keys that would take up much of a shuffle partition. Their rows are salted
+    with a hash of all columns, which a retried task repeats, and only their rows of ``table`` are copied once
+    per salt. ``rows`` is read twice, so it should come from storage or a checkpoint.
     """
-    rows = rows.selectExpr("*", f"smallint(pmod(xxhash64({spread_by}), {SALTS})) AS _salt")
-    groups = rows.groupBy(*keys).agg(*exprs("collect_set(_salt) AS _salts", *aggregates))
-    answers = answer(groups).selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
-    return join_null_safe(rows, answers, [*keys, "_salt"], "left").drop("_salt")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(partitions * _SALTS_PER_PARTITION, _MOST_SALTS)
+    key_hash = F.xxhash64(*(F.col(quoted(key)).cast(rows.schema[key].dataType) for key in keys))
+    hot_hashes = _frequent_values(rows, key_hash, salts)
+    if not hot_hashes:
+        return join_null_safe(rows, table, keys, how)
+    pieces = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), pieces))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left join a table of any size, with one row per key, to rows whose keys may be hot. Null meets null."""
-    return join_per_key(rows, keys, spread_by, answer=lambda groups: join_null_safe(groups, table, keys))
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task.
+
+    ``rows`` is read three times.
+    """
+    return skew_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
 def with_totals(counts: DataFrame, value: str, **groupings: Sequence[str]) -> DataFrame:
     """Add to already aggregated rows the sum of ``value`` over coarser groupings, one column for each."""
     counts = rows = checkpointed(counts)
     for name, keys in groupings.items():
-        rows = join_null_safe(rows, counts.groupBy(*keys).agg(*exprs(f"sum({value}) AS {name}")), keys)
+        rows = join_null_safe(rows, counts.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
     return rows

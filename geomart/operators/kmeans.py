@@ -7,8 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from geomart.functions.columns import array_sum, constant
 from geomart.operators.kernels import nearest_centre
 
 # Centres travel with every task, so there is a limit to how many numbers they may hold.
@@ -29,7 +31,7 @@ def move_centres(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np
             np.add.at(sums, nearest_centre(vectors, centres), np.hstack([vectors * weights, weights]))
         yield pa.record_batch({"slot": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = points.selectExpr("vector", "weight").mapInArrow(partial_sums, "slot long, part double")
+    parts = points.select("vector", "weight").mapInArrow(partial_sums, "slot long, part double")
     totals = np.zeros(shape)
     for slot, total in parts.groupBy("slot").sum("part").collect():
         totals.flat[slot] = total
@@ -37,17 +39,20 @@ def move_centres(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np
     return np.divide(sums, weights, out=centres.copy(), where=weights > 0), weights.ravel()
 
 
-def squared_distances(centres: np.ndarray) -> str:
-    """An expression for the array of squared distances from ``vector`` to each centre."""
-    squared = "aggregate(zip_with(vector, _centre, (_a, _b) -> (_a - _b) * (_a - _b)), 0D, (_sum, _d) -> _sum + _d)"
-    return f"transform(from_json('{centres.tolist()}', 'array<array<double>>'), _centre -> {squared})"
+def squared_distances(centres: np.ndarray) -> Column:
+    """The array of squared distances from ``vector`` to each centre."""
+
+    def distance(centre: Column) -> Column:
+        return array_sum(F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b)))
+
+    return F.transform(constant(centres.tolist(), "array<array<double>>"), distance)
 
 
 def _draw_centre(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """A point that is no centre yet, by k-means++ with a hash for a die; None if there is none."""
-    chance = f"array_min({squared_distances(centres)})" if len(centres) else "1D"
-    die = f"(shiftrightunsigned(xxhash64({len(centres)}, vector), 11) + 1) / {2**53}D"
-    return points.selectExpr(f"max_by(vector, try_divide(ln({die}), weight * {chance}))").first()[0]
+    """A point that is no centre yet, by k-means++ with a hash in place of a random number; None if there is none."""
+    chance = F.col("weight") * (F.array_min(squared_distances(centres)) if len(centres) else 1.0)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(len(centres)), "vector"), 11) + 1) / 2**53
+    return points.agg(F.max_by("vector", F.try_divide(F.log(uniform), chance))).first()[0]
 
 
 def fit_centres(points: DataFrame, count: int) -> np.ndarray:

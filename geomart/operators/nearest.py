@@ -2,57 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions import geometry
-from geomart.functions.earth import METRES_PER_DEGREE
-from geomart.functions.expressions import double, exprs, listed
+from geomart.functions.earth import METRES_PER_DEGREE, to_degrees
+from geomart.functions.geometry import Box, Edge, polygon_edges
 from geomart.operators.box_join import join_points_to_boxes
-from geomart.operators.joins import join_per_key
-from geomart.scratch import checkpointed
+from geomart.operators.joins import skew_join
+from geomart.scratch import checkpointed, staged
+
+_POINT = ["_x", "_y"]
 
 
 def _edges_with_reach(shapes: DataFrame, attributes: Sequence[str], metres: float) -> DataFrame:
     """Every edge with the box, cut to the globe, outside of which no point is within ``metres`` of it."""
-    up = double(1.001 * metres / METRES_PER_DEGREE)
-    across = f"{up} / cos(radians(least(greatest(-edge.y1, edge.y2) + {up}, 90)))"
-    reach = geometry.box(
-        f"greatest(least(edge.x1, edge.x2) - {across}, -180)",
-        f"greatest(edge.y1 - {up}, -90)",
-        f"least(greatest(edge.x1, edge.x2) + {across}, 180)",
-        f"least(edge.y2 + {up}, 90)",
+    box = Edge.of("edge").box
+    up = 1.001 * metres / METRES_PER_DEGREE
+    across = up / F.cos(F.radians(F.least(F.greatest(-box.south, box.north) + up, F.lit(90))))
+    reach = Box(
+        west=F.greatest(box.west - across, F.lit(-180)),
+        south=F.greatest(box.south - up, F.lit(-90)),
+        east=F.least(box.east + across, F.lit(180)),
+        north=F.least(box.north + up, F.lit(90)),
     )
-    edges = geometry.polygon_edges("flatten(polygons)")
+    edges = polygon_edges(F.flatten("polygons"))
     return (
-        shapes.selectExpr(f"struct({listed(attributes)}) AS shape", f"explode({edges}) AS edge")
-        .selectExpr("*", f"{reach} AS reach")
-        .where("reach.west <= reach.east AND reach.south <= reach.north")
+        shapes.select(F.struct(*attributes).alias("_shape"), F.explode(edges).alias("edge"))
+        .where((reach.width >= 0) & (reach.height >= 0))
+        .withColumn("reach", reach.as_struct())
     )
 
 
 def with_nearest_shape(
-    points: DataFrame, shapes: DataFrame, attributes: Sequence[str], metres: float, tie_metres: float
+    rows: DataFrame, shapes: DataFrame, attributes: Sequence[str], metres: float, tie_metres: float
 ) -> DataFrame:
-    """Add the attributes of the shape whose border is nearest to each point, and ``distance_m``.
+    """Add the attributes of the shape whose border is nearest to each row's point, and ``distance_m``.
 
     Distances are measured on the plane that touches the globe at the point. Of the shapes within
     ``tie_metres`` of the least distance, the one with the lowest attributes wins. If none is within
     ``metres``, the added columns are null. Each distinct point is measured once, to nearby edges only.
     """
-    edges = checkpointed(_edges_with_reach(shapes, attributes, metres + tie_metres))
-    distance = f"{geometry.distance_to_edge('edge', '_x', '_y', 'cos(radians(_y))')} * {METRES_PER_DEGREE}"
-
-    def nearest(sites: DataFrame) -> DataFrame:
-        return (
-            join_points_to_boxes(sites, "_x", "_y", edges, "reach")
-            .groupBy("_x", "_y", "_salts", "shape")
-            .agg(*exprs(f"min({distance}) AS distance"))
-            .selectExpr("*", "min(distance) OVER (PARTITION BY _x, _y) AS distance_m")
-            .where(f"distance_m <= {double(metres)} AND distance <= distance_m + {double(tie_metres)}")
-            .groupBy("_x", "_y", "_salts", "distance_m")
-            .agg(*exprs("min(shape) AS _shape"))
-        )
-
-    located = checkpointed(points.selectExpr("*", "double(longitude) AS _x", "double(latitude) AS _y"))
-    joined = join_per_key(located, ["_x", "_y"], listed(points.columns), answer=nearest)
-    return joined.selectExpr(*points.columns, "_shape.*", "distance_m")
+    edges = staged(_edges_with_reach(shapes, attributes, metres + tie_metres))
+    points = checkpointed(rows.withColumns({"_x": to_degrees("longitude"), "_y": to_degrees("latitude")}))
+    x, y, least = F.col("_x"), F.col("_y"), F.col("distance_m")
+    distance = Edge.of("edge").distance_to(x, y, x_scale=F.cos(F.radians(y))) * METRES_PER_DEGREE
+    nearest = (
+        join_points_to_boxes(points.select(*_POINT).distinct(), x, y, edges, "reach")
+        .groupBy(*_POINT, "_shape")
+        .agg(F.min(distance).alias("distance"))
+        .withColumn("distance_m", F.min("distance").over(Window.partitionBy(*_POINT)))
+        .where((least <= metres) & (F.col("distance") <= least + tie_metres))
+        .groupBy(*_POINT, "distance_m")
+        .agg(F.min("_shape").alias("_shape"))
+    )
+    return skew_join(points, nearest, _POINT).select(*rows.columns, "_shape.*", "distance_m")

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs, listed, quoted
+from geomart.functions.columns import ColumnOrName, constant
 from geomart.functions.keys import hash_key
 from geomart.scratch import checkpointed
 
+# A reserved id holds, from its high bits to its low bits: the series, the bucket and the offset in the bucket.
 _BUCKET_BITS = 24
 _OFFSET_BITS = 24
 _SERIES_BITS = 63 - _BUCKET_BITS - _OFFSET_BITS
@@ -17,7 +19,7 @@ _SERIES_BITS = 63 - _BUCKET_BITS - _OFFSET_BITS
 _ROW_BITS = 33
 
 
-def reserve_ids(df: DataFrame, keys: Sequence[str], into: str, count: str = "1", series: int = 0) -> DataFrame:
+def reserve_ids(df: DataFrame, keys: Sequence[str], into: str, count: Column | int = 1, series: int = 0) -> DataFrame:
     """Give each row the first of ``count`` consecutive ids that no other row gets. ``keys`` must be unique.
 
     A 64-bit hash starts to collide at a few billion rows. Here the hash only picks one of 16 million buckets,
@@ -26,58 +28,59 @@ def reserve_ids(df: DataFrame, keys: Sequence[str], into: str, count: str = "1",
     """
     if not 0 <= series < 2**_SERIES_BITS:
         raise ValueError(f"series must be between 0 and {2**_SERIES_BITS - 1}")
-    bucket = f"shiftrightunsigned({hash_key(*map(quoted, keys))}, {64 - _BUCKET_BITS})"
-    taken = f"sum({count}) OVER (PARTITION BY _bucket ORDER BY {listed(keys)} ROWS UNBOUNDED PRECEDING)"
-    offset = f"IF(_taken <= {2**_OFFSET_BITS}, _taken - {count}, raise_error('an id bucket is full'))"
-    first_id = f"shiftleft({series << _BUCKET_BITS}L + _bucket, {_OFFSET_BITS}) + {offset}"
+    count, taken = F.lit(count), F.col("_taken")
+    so_far = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offset = F.when(taken <= 2**_OFFSET_BITS, taken - count).otherwise(F.raise_error("an id bucket is full"))
     return (
-        df.selectExpr("*", f"{bucket} AS _bucket")
-        .selectExpr("*", f"{taken} AS _taken")
-        .selectExpr("* EXCEPT (_bucket, _taken)", f"{first_id} AS {into}")
+        df.withColumn("_bucket", F.shiftrightunsigned(hash_key(*keys), 64 - _BUCKET_BITS))
+        .withColumn("_taken", F.sum(count).over(so_far))
+        .withColumn(into, F.shiftleft(F.col("_bucket") + (series << _BUCKET_BITS), _OFFSET_BITS) + offset)
+        .drop("_bucket", "_taken")
     )
 
 
-def sorted_blocks(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across the cluster, and add each row's ``_block`` and its ``_place`` in it, both from 0.
 
-    Blocks are about equally large as long as ``order`` ends in a column that differs between rows. Their
-    bounds come from a sample, so the result is checkpointed: every reader must see the same blocks.
+    Blocks are about equally large as long as ``order`` ends in a column that differs between rows. Spark draws
+    their bounds at random, so the result is checkpointed: every reader must see the same blocks.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(ranged.selectExpr("*", "monotonically_increasing_id() AS _serial")).selectExpr(
-        "* EXCEPT (_serial)",
-        f"int(shiftright(_serial, {_ROW_BITS})) AS _block",
-        f"_serial & {2**_ROW_BITS - 1}L AS _place",
+    serial = F.col("_serial")
+    return (
+        checkpointed(ranged.withColumn("_serial", F.monotonically_increasing_id()))
+        .withColumns({"_block": F.shiftright(serial, _ROW_BITS).cast("int"), "_place": serial % 2**_ROW_BITS})
+        .drop("_serial")
     )
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], into: str, start: int = 0) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[ColumnOrName], into: str, start: int = 0) -> DataFrame:
     """Number all rows in ``order`` without gaps. Only one count per partition is collected."""
     blocks = sorted_blocks(df, order)
     sizes = dict(blocks.groupBy("_block").count().collect())
     firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
-    first_of_block = f"from_json('{list(firsts)}', 'array<bigint>')[_block]"
-    return blocks.selectExpr("* EXCEPT (_block, _place)", f"{first_of_block} + _place AS {into}")
+    first_of_block = constant(list(firsts), "array<bigint>")[F.col("_block")]
+    return blocks.withColumn(into, first_of_block + F.col("_place")).drop("_block", "_place")
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: str, block: str, value: str, into: str) -> DataFrame:
+def running_total(df: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, into: str) -> DataFrame:
     """Per key, the sum of the column ``value`` over all rows up to and including each row's ``order``.
 
-    ``block`` is an expression that coarsens the non-null column ``order``, such as the day of a time. Rows
-    are summed within their block, starting from the subtotals of earlier blocks, so a hot key is spread over
-    as many tasks as it has blocks.
+    ``block`` coarsens the non-null column ``order``, as the day does a time. Rows are summed within their
+    block, starting from the subtotals of earlier blocks, so a hot key is spread over as many tasks as it has
+    blocks. ``df`` is read twice.
     """
-    rows = df.selectExpr("*", f"{block} AS _block")
-    earlier = f"PARTITION BY {listed(keys)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
+    rows = df.withColumn("_block", block)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
         rows.groupBy(*keys, "_block")
-        .agg(*exprs(f"sum({value}) AS _subtotal"))
-        .selectExpr("* EXCEPT (_subtotal)", f"sum(_subtotal) OVER ({earlier}) AS {value}")
-        .where(f"{value} != 0")
+        .agg(F.sum(value).alias(value))
+        .withColumn(value, F.sum(value).over(earlier_blocks))
+        .where(F.col(value) != 0)
     )
-    within_block = f"PARTITION BY {listed(keys)}, _block ORDER BY {order} NULLS FIRST"
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .selectExpr("* EXCEPT (_block)", f"sum({value}) OVER ({within_block}) AS {into}")
-        .where(f"{order} IS NOT NULL")
+        rows.unionByName(carried_over, allowMissingColumns=True)
+        .withColumn(into, F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))))
+        .where(F.isnotnull(order))
+        .drop("_block")
     )

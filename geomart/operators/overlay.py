@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions import geometry
-from geomart.functions.expressions import exprs
-from geomart.operators.align import where_present, with_costly_columns
+from geomart.functions.columns import array_sum, each_between
+from geomart.functions.geometry import Box, Edge, area, bounding_box, encloses, polygon_edges
 from geomart.operators.box_join import join_boxes
+from geomart.operators.costly import where_present, with_costly_columns
 from geomart.operators.kernels import covered_share
-from geomart.operators.polygon_cells import single_polygons
+from geomart.operators.polygon_cells import cell_number, single_polygons
 from geomart.scratch import staged
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 
 # Shapes that only touch can appear to share this much of their area, from the error of doubles alone.
 _NOISE = 1e-6
@@ -21,31 +21,30 @@ _NOISE = 1e-6
 
 def _strips(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each polygon cut into horizontal strips twice as high as its typical edge, with the edges in each."""
-    height = "greatest(2 * aggregate(edges, 0D, (rise, e) -> rise + (e.y2 - e.y1)) / size(edges), 1e-9)"
-    bounds = geometry.box("west", "(row - 0.001D) * height", "east", "(row + 1.001D) * height")
+    row, height = F.col("row"), F.col("height")
+    mean_rise = array_sum(F.transform("edges", lambda edge: edge["y2"] - edge["y1"])) / F.size("edges")
+    box = Box(F.col("west"), (row - 0.001) * height, F.col("east"), (row + 1.001) * height)
     return (
         single_polygons(shapes, attributes)
-        .selectExpr("shape", "part", "edges", f"{height} AS height")
-        .selectExpr("shape", "part", "height", "inline_outer(edges)")
-        .selectExpr("*", "explode(sequence(floor(y1 / height), floor(y2 / height))) AS row")
+        .withColumn("height", F.greatest(mean_rise * 2, F.lit(1e-9)))
+        .select("shape", "part", "height", F.inline_outer("edges"))
+        .withColumn("row", each_between(cell_number("y1", height), cell_number("y2", height)))
         .groupBy("row", "shape", "part", "height")
         .agg(
-            *exprs(
-                "collect_list(struct(x1, y1, x2, y2)) AS edges",
-                "min(least(x1, x2)) AS west",
-                "max(greatest(x1, x2)) AS east",
-            )
+            F.collect_list(F.struct(*Edge._fields)).alias("edges"),
+            F.min(F.least("x1", "x2")).alias("west"),
+            F.max(F.greatest("x1", "x2")).alias("east"),
         )
-        .selectExpr("shape", "struct(part, row, height, edges) AS strip", f"{bounds} AS strip_box")
+        .select("shape", F.struct("part", "row", "height", "edges").alias("strip"), box.as_struct().alias("strip_box"))
     )
 
 
-def _edge_table(edges: str, polygon: str, low: str, high: str) -> str:
+def _edge_table(edges: Column, polygon: Column, low: Column, high: Column) -> Column:
     """Edges as one flat array of the seven numbers per edge that ``covered_share`` takes."""
-    return f"flatten(transform({edges}, _e -> array(double({polygon}), _e.x1, _e.y1, _e.x2, _e.y2, {low}, {high})))"
+    return F.flatten(F.transform(edges, lambda edge: F.array(polygon.cast("double"), *Edge.of(edge), low, high)))
 
 
-def _with_measured_share(pairs: DataFrame, condition: str) -> DataFrame:
+def _with_measured_share(pairs: DataFrame, condition: Column) -> DataFrame:
     """Add the share of ``polygons`` that ``strips`` cover: 1, and nothing sent to Python, unless ``condition``."""
 
     @F.pandas_udf("double")
@@ -54,12 +53,17 @@ def _with_measured_share(pairs: DataFrame, condition: str) -> DataFrame:
         shares = [1.0 if a is None else covered_share(a.reshape(-1, 7), b.reshape(-1, 7)) for a, b in tables]
         return pd.Series(shares, dtype="float64")
 
-    own_edges = _edge_table(geometry.polygon_edges("_polygon"), "_n", "_e.y1", "_e.y2")
-    cover_edges = _edge_table("_s.edges", "_s.part", "_s.row * _s.height", "(_s.row + 1) * _s.height")
+    def of_polygon(rings: Column, number: Column) -> Column:
+        return _edge_table(polygon_edges(rings), number, F.lit(float("-inf")), F.lit(float("inf")))
+
+    def of_strip(strip: Column) -> Column:
+        row, height = strip["row"], strip["height"]
+        return _edge_table(strip["edges"], strip["part"], row * height, (row + 1) * height)
+
     prepared = with_costly_columns(
         pairs,
-        own=f"IF({condition}, flatten(transform(polygons, (_polygon, _n) -> {own_edges})), NULL)",
-        cover=f"IF({condition}, flatten(transform(strips, _s -> {cover_edges})), NULL)",
+        own=F.when(condition, F.flatten(F.transform("polygons", of_polygon))),
+        cover=F.when(condition, F.flatten(F.transform("strips", of_strip))),
     )
     return where_present(prepared.withColumn("share", measure("own", "cover")), "share")
 
@@ -72,23 +76,22 @@ def overlay(
     A subject meets only the strips of the cover beside it. If no edge there comes near, which is the rule for
     small subjects, one point decides between all and nothing. Only the others are measured, and exactly.
     """
-    bounds = geometry.box_of_positions("flatten(flatten(polygons))")
-    boxed = subjects.where("polygons IS NOT NULL").selectExpr(*attributes, "polygons", f"{bounds} AS box")
-    boxed, strips = side_by_side(subjects.sparkSession, staged, [boxed, _strips(cover, cover_attributes)])
-    edge_box = geometry.box("least(_e.x1, _e.x2)", "_e.y1", "greatest(_e.x1, _e.x2)", "_e.y2")
-    encloses_corner = geometry.encloses("strip.edges", "box.west", "box.south")
+    boxed = subjects.where(F.isnotnull("polygons")).select(
+        *attributes, "polygons", bounding_box(F.flatten("polygons")).as_struct().alias("box")
+    )
+    boxed, strips = in_parallel(subjects.sparkSession, staged, [boxed, _strips(cover, cover_attributes)])
+    box, edges = Box.of("box"), F.col("strip.edges")
+    is_level_with_corner = F.col("strip.row") == cell_number(box.south, F.col("strip.height"))
     pairs = (
         join_boxes(boxed, "box", strips, "strip_box")
         .groupBy(*attributes, "shape")
         .agg(
-            *exprs(
-                f"any(exists(strip.edges, _e -> {geometry.boxes_meet(edge_box, 'box')})) AS is_near_border",
-                f"any(strip.row = floor(box.south / strip.height) AND {encloses_corner}) AS is_inside",
-                "first(polygons) AS polygons",
-                "collect_list(strip) AS strips",
-            )
+            F.bool_or(F.exists(edges, lambda edge: Edge.of(edge).box.meets(box))).alias("is_near_border"),
+            F.bool_or(is_level_with_corner & encloses(edges, box.west, box.south)).alias("is_inside"),
+            F.first("polygons").alias("polygons"),
+            F.collect_list("strip").alias("strips"),
         )
-        .where("is_near_border OR is_inside")
+        .where(F.col("is_near_border") | F.col("is_inside"))
     )
-    measured = _with_measured_share(pairs, f"is_near_border OR {geometry.area('polygons')} <= 0")
-    return measured.selectExpr(*attributes, "shape.*", "share").where(f"share > {_NOISE}")
+    measured = _with_measured_share(pairs, F.col("is_near_border") | (area("polygons") <= 0))
+    return measured.select(*attributes, "shape.*", "share").where(F.col("share") > _NOISE)

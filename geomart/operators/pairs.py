@@ -1,8 +1,7 @@
 """Which members of small sets occur together."""
 
 from pyspark.sql import DataFrame
-
-from geomart.functions.expressions import exprs
+from pyspark.sql import functions as F
 
 
 def pair_counts(sets: DataFrame) -> DataFrame:
@@ -11,12 +10,13 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     These are ``together``, ``with_a`` and ``with_b``. Callers count equal sets first, so the work depends on
     the number of distinct sets and not on the number of rows. ``sets`` is read several times.
     """
-    totals = sets.selectExpr("explode(members) AS member", "count").groupBy("member").sum("count")
+    totals = sets.select(F.explode("members").alias("member"), "count").groupBy("member").sum("count")
+    later_members = F.slice("members", F.col("position") + 2, F.size("members"))
     return (
-        sets.selectExpr("*", "posexplode(members) AS (position, a)")
-        .selectExpr("a", "explode(slice(members, position + 2, size(members))) AS b", "count")
+        sets.select("*", F.posexplode("members").alias("position", "a"))
+        .select("a", F.explode(later_members).alias("b"), "count")
         .groupBy("a", "b")
-        .agg(*exprs("sum(count) AS together"))
+        .agg(F.sum("count").alias("together"))
         .join(totals.toDF("a", "with_a"), "a")
         .join(totals.toDF("b", "with_b"), "b")
     )

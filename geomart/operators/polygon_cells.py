@@ -11,16 +11,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
-
-from geomart.functions.expressions import double, exprs, listed
-from geomart.functions.geometry import box_extent, box_of_positions, polygon_edges, ray_crossings
-
-CELL = ["_grid", "_column", "_row"]
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from geomart.functions.columns import (
+    ColumnOrName,
+    array_sum,
+    as_column,
+    constant,
+    each_between,
+    is_true,
+    struct_of,
+    sum_of,
+)
+from geomart.functions.geometry import Edge, bounding_box, polygon_edges, ray_crossings
+
+CELL = ["_column", "_row", "_grid"]
 
 # A cell is about this many edges wide, and wider if the polygons would cover more cells per edge than this.
 _EDGES_ACROSS = 2
 _CELLS_PER_EDGE = 4
+_SMALLEST_CELL = 1e-9
 
 # Polygons get a grid of their own rather than cells this much wider than would suit them, unless they have so
 # few edges that all could share one cell.
@@ -41,35 +52,47 @@ class Grid:
     most_bytes: float
 
 
+def cell_number(coordinate: ColumnOrName, cell_size: Column | float) -> Column:
+    """The column or row of the grid that a coordinate falls in."""
+    return F.floor(as_column(coordinate) / cell_size)
+
+
 def single_polygons(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One row per ``shape`` and ``part``, with its ``edges``, ``box`` and the binary logarithm of its extent."""
+    """One row per ``shape`` (a struct of the attributes) and ``part``, with its ``edges``, ``width`` and ``height``."""
+    box = bounding_box("rings")
     return (
-        shapes.selectExpr(f"struct({listed(attributes)}) AS shape", "posexplode(polygons) AS (part, rings)")
-        .selectExpr("shape", "part", f"{polygon_edges('rings')} AS edges", f"{box_of_positions('flatten(rings)')} AS box")
-        .selectExpr("*", f"ceil(log2(greatest({box_extent('box')}, 1e-9))) AS size_class")
+        shapes.select(F.struct(*attributes).alias("shape"), F.posexplode("polygons").alias("part", "rings"))
+        .withColumns({"edges": polygon_edges("rings"), "width": box.width, "height": box.height})
+        .drop("rings")
     )
 
 
+def _size_class() -> Column:
+    return F.ceil(F.log2(F.greatest("width", "height", F.lit(_SMALLEST_CELL))))
+
+
 def _size_classes(polygons: DataFrame) -> list[Row]:
-    """Totals over the boxes of the polygons and of their edges. Doubles have only so many size classes."""
-    run, rise = "abs(e.x2 - e.x1)", "(e.y2 - e.y1)"
-    totals = exprs(
-        "count(*) AS polygons",
-        "sum(box.east - box.west + box.north - box.south) AS polygon_sides",
-        "sum((box.east - box.west) * (box.north - box.south)) AS polygon_area",
-        "sum(size(edges)) AS edges",
-        f"sum(aggregate(edges, 0D, (total, e) -> total + {run} + {rise})) AS edge_sides",
-        f"sum(aggregate(edges, 0D, (total, e) -> total + {run} * {rise})) AS edge_area",
-        "max(octet_length(to_json(shape))) AS attribute_bytes",
+    """Totals over the boxes of the polygons and of their edges, per power of two in size: a thousand rows at most."""
+    width, height = F.col("width"), F.col("height")
+    runs = F.transform("edges", lambda edge: F.abs(edge["x2"] - edge["x1"]))
+    rises = F.transform("edges", lambda edge: edge["y2"] - edge["y1"])
+    totals = polygons.groupBy(_size_class().alias("size_class")).agg(
+        F.count("*").alias("polygons"),
+        F.sum(width + height).alias("polygon_sides"),
+        F.sum(width * height).alias("polygon_area"),
+        F.sum(F.size("edges")).alias("edges"),
+        F.sum(array_sum(F.concat(runs, rises))).alias("edge_sides"),
+        F.sum(array_sum(F.zip_with(runs, rises, lambda run, rise: run * rise))).alias("edge_area"),
+        F.max(F.octet_length(F.to_json("shape"))).alias("attribute_bytes"),
     )
-    return sorted(polygons.groupBy("size_class").agg(*totals).collect())
+    return sorted(totals.collect())
 
 
 def _cell_size(classes: Sequence[Row]) -> float:
     edges = sum(c.edges for c in classes)
     by_length = _EDGES_ACROSS * sum(c.edge_sides for c in classes) / edges
     by_area = math.sqrt(sum(c.polygon_area + c.edge_area for c in classes) / (_CELLS_PER_EDGE * edges))
-    return max(by_length, by_area, 1e-9)
+    return max(by_length, by_area, _SMALLEST_CELL)
 
 
 def _can_share_grid(classes: Sequence[Row]) -> bool:
@@ -81,7 +104,7 @@ def _grid_for(classes: Sequence[Row]) -> Grid:
 
     def most_cells(boxes: int, sides: float, area: float) -> float:
         """A box meets at most (width / size + 2) * (height / size + 2) cells."""
-        return area / size**2 + 2 * sides / size + 4 * boxes
+        return area / size / size + 2 * sides / size + 4 * boxes
 
     most_bytes = sum(
         most_cells(c.polygons, c.polygon_sides, c.polygon_area) * (_PIECE_BYTES + c.attribute_bytes)
@@ -102,50 +125,51 @@ def choose_grids(polygons: DataFrame) -> list[Grid]:
     return [_grid_for(tier) for tier in tiers] or [Grid(0, 1.0, 0)]
 
 
-def cut_into_pieces(polygons: DataFrame, grids: Sequence[Grid], spread_by: Sequence[str]) -> DataFrame:
+def _edges_by_cell(polygons: DataFrame, grids: Sequence[Grid], spread_by: Sequence[str]) -> DataFrame:
+    """Per polygon and cell on its border: the ``edges``, their ``exits``, and how many of those edges end here."""
+    size_class = _size_class()
+    column_1, row_1, column_2, row_2 = (cell_number(end, F.col("cell_size")) for end in Edge._fields)
+    exit_height = F.when(column_1 > F.col("_column"), F.col("y1")).when(column_2 > F.col("_column"), F.col("y2"))
+    return (
+        polygons.withColumn("_grid", sum_of((size_class > grid.largest_class).cast("int") for grid in grids))
+        .withColumn("cell_size", constant([grid.cell_size for grid in grids], "array<double>")[F.col("_grid")])
+        .select("shape", "part", "_grid", "cell_size", F.inline("edges"))
+        .withColumn("_column", each_between(column_1, column_2))
+        .repartition("_column", *spread_by)
+        .select("*", exit_height.alias("exit"), each_between(row_1, row_2).alias("_row"))
+        .groupBy(*CELL, "shape", "part")
+        .agg(
+            F.collect_list(F.struct(*Edge._fields)).alias("edges"),
+            F.collect_list("exit").alias("exits"),
+            F.count_if(F.isnotnull("exit") & (row_2 == F.col("_row"))).alias("ending"),
+        )
+    )
+
+
+def cut_into_pieces(polygons: DataFrame, grids: Sequence[Grid], spread_by: Sequence[str] = ()) -> DataFrame:
     """One row per polygon and cell that it reaches into, with its ``shape`` and its ``border`` there.
 
     ``border`` is ``struct<edges, exits, below>``, or null if the whole cell is inside. There is one shuffle, by
     column and ``spread_by``.
     """
-    grid = " ".join(
-        f"WHEN size_class <= {g.largest_class} THEN named_struct('_grid', {number}, 'size', {double(g.cell_size)})"
-        for number, g in enumerate(grids)
-    )
-    exit_height = "CASE WHEN floor(x1 / size) > _column THEN y1 WHEN floor(x2 / size) > _column THEN y2 END"
-    upwards = "OVER (PARTITION BY _column, _grid, shape, part ORDER BY _row)"
+    upwards = Window.partitionBy("_column", "_grid", "shape", "part").orderBy("_row")
+    row, passed, step = F.col("_row"), F.col("passed"), F.col("step")
+    whole_cells_above = F.when(passed % 2 == 1, F.col("next_row") - row - 1).otherwise(0)
+    border = struct_of(edges="edges", exits="exits", below=passed - F.col("ending"))
     return (
-        polygons.selectExpr("shape", "part", "edges", f"CASE {grid} END AS grid")
-        .selectExpr("shape", "part", "grid.*", "inline(edges)")
-        .selectExpr("*", "explode(sequence(floor(x1 / size), floor(x2 / size))) AS _column")
-        .repartition("_column", *spread_by)
-        .selectExpr("*", f"{exit_height} AS exit", "explode(sequence(floor(y1 / size), floor(y2 / size))) AS _row")
-        .groupBy("_column", "_row", "_grid", "shape", "part")
-        .agg(
-            *exprs(
-                "collect_list(struct(x1, y1, x2, y2)) AS edges",
-                "collect_list(exit) AS exits",
-                "count(exit) FILTER (WHERE floor(y2 / size) = _row) AS ending",
-            )
-        )
-        .selectExpr("*", f"sum(ending) {upwards} AS passed", f"lead(_row) {upwards} - _row AS gap")
-        .selectExpr("*", "explode(sequence(0, IF(passed % 2 = 1, gap - 1, 0))) AS step")
-        .selectExpr(
-            "_grid",
-            "_column",
-            "_row + step AS _row",
-            "shape",
-            "IF(step = 0, struct(edges, exits, passed - ending AS below), NULL) AS border",
-        )
+        _edges_by_cell(polygons, grids, spread_by)
+        .withColumns({"passed": F.sum("ending").over(upwards), "next_row": F.lead("_row").over(upwards)})
+        .withColumn("step", each_between(0, whole_cells_above))
+        .select("_column", (row + step).alias("_row"), "_grid", "shape", F.when(step == 0, border).alias("border"))
     )
 
 
-def is_within(border: str, x: str, y: str) -> str:
+def is_within(border: Column, x: Column, y: Column) -> Column:
     """Whether a point of the cell is strictly on the inner side of a piece's border."""
-    beyond = f"{border}.below + size(filter({border}.exits, _exit -> _exit <= {y}))"
-    return f"coalesce(({ray_crossings(f'{border}.edges', x, y)} + {beyond}) % 2 = 1, false)"
+    beyond = border["below"] + F.size(F.filter(border["exits"], lambda height: height <= y))
+    return is_true((ray_crossings(border["edges"], x, y) + beyond) % 2 == 1)
 
 
-def is_on(border: str, x: str, y: str) -> str:
+def is_on(border: Column, x: Column, y: Column) -> Column:
     """Whether a point of the cell lies on a piece's border."""
-    return f"isnull({ray_crossings(f'{border}.edges', x, y)})"
+    return F.isnull(ray_crossings(border["edges"], x, y))

@@ -6,15 +6,17 @@ is compared with the few edges that pass there, however long the outline is.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomart.functions.columns import struct_of
 from geomart.functions.earth import to_degrees
-from geomart.functions.expressions import double, exprs, listed
-from geomart.operators.align import with_costly_columns
-from geomart.operators.joins import join_per_key
-from geomart.operators.polygon_cells import CELL, Grid, choose_grids, cut_into_pieces, is_on, is_within, single_polygons
+from geomart.operators import polygon_cells
+from geomart.operators.costly import with_costly_columns
+from geomart.operators.joins import skew_join
+from geomart.operators.polygon_cells import CELL, Grid, cell_number
 from geomart.scratch import checkpointed
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
@@ -23,14 +25,27 @@ _POINT = ["_x", "_y"]
 
 
 def _one_row_per_cell(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("_column", "_row", "_grid").agg(
-        *exprs(
-            "collect_list(shape) FILTER (WHERE border IS NULL) AS _whole",
-            "collect_list(struct(shape, border)) FILTER (WHERE border IS NOT NULL) AS _parts",
-        )
+    """Per cell, the sorted shapes that cover the ``_whole`` of it and the ``_parts`` of those that do not."""
+    is_whole = F.isnull("border")
+    return pieces.groupBy(*CELL).agg(
+        F.sort_array(F.collect_set(F.when(is_whole, F.col("shape")))).alias("_whole"),
+        F.collect_list(F.when(~is_whole, F.struct("shape", "border"))).alias("_parts"),
     )
 
 
+def _with_point(rows: DataFrame, x: str, y: str) -> DataFrame:
+    return rows.withColumns({"_x": to_degrees(x), "_y": to_degrees(y)})
+
+
+def _holds_point(border: Column, on_border: bool) -> Column:
+    test = polygon_cells.is_on if on_border else polygon_cells.is_within
+    return test(border, F.col("_x"), F.col("_y"))
+
+
+def _merged(some: Column, others: Column) -> Column:
+    return F.sort_array(F.array_union(some, others))
+
+
 @dataclass(frozen=True)
 class PolygonIndex:
     """A polygon layer that is ready to be joined with points.
@@ -49,75 +64,68 @@ class PolygonIndex:
         cls, shapes: DataFrame, attributes: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES
     ) -> "PolygonIndex":
         """Index the result of ``parse_geometry``. The ``attributes`` must tell its rows apart."""
-        polygons = checkpointed(single_polygons(shapes, attributes))
-        grids = choose_grids(polygons)
+        polygons = checkpointed(polygon_cells.single_polygons(shapes, attributes))
+        grids = polygon_cells.choose_grids(polygons)
         if sum(grid.most_bytes for grid in grids) <= broadcast_limit:
-            return cls(_one_row_per_cell(cut_into_pieces(polygons, grids, spread_by=[])), grids, True)
-        return cls(cut_into_pieces(polygons, grids, spread_by=["shape"]), grids, False)
+            return cls(_one_row_per_cell(polygon_cells.cut_into_pieces(polygons, grids)), grids, is_small=True)
+        return cls(polygon_cells.cut_into_pieces(polygons, grids, spread_by=["shape"]), grids, is_small=False)
 
     def checkpointed(self) -> "PolygonIndex":
         """The same index, computed once for a job that joins with it many times."""
         return replace(self, cells=checkpointed(self.cells))
 
     def tag(
-        self, points: DataFrame, into: str, x: str = "longitude", y: str = "latitude", on_border: bool = False
+        self, rows: DataFrame, into: str, x: str = "longitude", y: str = "latitude", on_border: bool = False
     ) -> DataFrame:
         """Add to every row the sorted array of the shapes, as structs of attributes, that enclose its point.
 
         With ``on_border`` they are the shapes on whose border the point lies.
         """
-        located = self._located(points, x, y)
-        if self.is_small or points.isStreaming:
-            return self._tag_in_place(located, into, on_border).drop(*_POINT)
-
-        def shapes_of(sites: DataFrame) -> DataFrame:
-            matches = self._matches(sites, on_border).groupBy(*_POINT, "_salts")
-            return matches.agg(*exprs("sort_array(collect_set(_shape)) AS _shapes"))
-
-        tagged = join_per_key(located, _POINT, listed(points.columns), answer=shapes_of)
-        return tagged.selectExpr("* EXCEPT (_x, _y, _shapes)", f"coalesce(_shapes, array()) AS {into}")
-
-    def left_join(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        points = _with_point(rows, x, y)
+        if self.is_small or rows.isStreaming:
+            return self._tag_in_place(points, into, on_border).drop(*_POINT)
+        points = checkpointed(points)
+        found = self._matches(points, on_border).groupBy(*_POINT).agg(F.sort_array(F.collect_set("_shape")).alias(into))
+        return skew_join(points, found, _POINT).withColumn(into, F.coalesce(into, F.array())).drop(*_POINT)
+
+    def left_join(self, rows: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """One row per point and enclosing shape, with its attributes; one with nulls for a point in none."""
-        if self.is_small:
-            return self.tag(points, "_shapes", x, y).selectExpr("* EXCEPT (_shapes)", "inline_outer(_shapes)")
-
-        def shapes_of(sites: DataFrame) -> DataFrame:
-            return self._matches(sites, on_border=False).distinct()
-
-        pairs = join_per_key(self._located(points, x, y), _POINT, listed(points.columns), answer=shapes_of)
-        return pairs.selectExpr("* EXCEPT (_x, _y, _shape)", "_shape.*")
-
-    @staticmethod
-    def _located(points: DataFrame, x: str, y: str) -> DataFrame:
-        return points.selectExpr("*", f"{to_degrees(x)} AS _x", f"{to_degrees(y)} AS _y")
+        if self.is_small or rows.isStreaming:
+            return self.tag(rows, "_shapes", x, y).select("*", F.inline_outer("_shapes")).drop("_shapes")
+        points = checkpointed(_with_point(rows, x, y))
+        found = self._matches(points, on_border=False).distinct()
+        return skew_join(points, found, _POINT).select("*", "_shape.*").drop(*_POINT, "_shape")
 
-    def _cell_of_point(self, number: int) -> list[str]:
-        size = double(self.grids[number].cell_size)
-        return [f"{number} AS _grid", f"floor(_x / {size}) AS _column", f"floor(_y / {size}) AS _row"]
+    def _cell_of_point(self, number: int) -> dict[str, Column]:
+        size = self.grids[number].cell_size
+        return {"_column": cell_number("_x", size), "_row": cell_number("_y", size), "_grid": F.lit(number)}
 
     def _tag_in_place(self, points: DataFrame, into: str, on_border: bool) -> DataFrame:
+        """Look each point's cell up on every grid. A cell is one row, so points are never multiplied."""
         cells = F.broadcast(self.cells) if self.is_small else _one_row_per_cell(self.cells)
-        holds = (is_on if on_border else is_within)("_part.border", *_POINT)
         found, looked_up = [], []
         for number in range(len(self.grids)):
             whole, parts = f"_whole_{number}", f"_parts_{number}"
             points = (
-                points.selectExpr("*", *self._cell_of_point(number))
+                points.withColumns(self._cell_of_point(number))
                 .join(cells.withColumnsRenamed({"_whole": whole, "_parts": parts}), CELL, "left")
                 .drop(*CELL)
             )
-            found += [f"filter({parts}, _part -> {holds}).shape", *([] if on_border else [whole])]
+            certain = F.array() if on_border else F.coalesce(whole, F.array())
+            tested = F.filter(parts, lambda part: _holds_point(part["border"], on_border))["shape"]
+            found.append(F.when(F.size(parts) > 0, _merged(certain, tested)).otherwise(certain))
             looked_up += [whole, parts]
-        shapes = ", ".join(f"coalesce({some}, array())" for some in found)
-        return with_costly_columns(points, **{into: f"sort_array(array_distinct(concat({shapes})))"}).drop(*looked_up)
+        return with_costly_columns(points, **{into: reduce(_merged, found)}).drop(*looked_up)
 
-    def _matches(self, sites: DataFrame, on_border: bool) -> DataFrame:
-        cells = (f"struct({', '.join(self._cell_of_point(number))})" for number in range(len(self.grids)))
-        holds = (is_on if on_border else is_within)("border", *_POINT)
+    def _matches(self, points: DataFrame, on_border: bool) -> DataFrame:
+        """Each distinct point with the ``_shape`` of each piece that holds it."""
+        cells = F.array(*(struct_of(**self._cell_of_point(number)) for number in range(len(self.grids))))
+        is_match = F.when(F.isnull("border"), not on_border).otherwise(_holds_point(F.col("border"), on_border))
         return (
-            sites.selectExpr("*", f"inline(array({', '.join(cells)}))")
-            .join(self.cells.hint("merge"), ["_column", "_row", "_grid"])
-            .where(f"IF(border IS NULL, {not on_border}, {holds})")
-            .selectExpr(*_POINT, "_salts", "shape AS _shape")
+            points.select(*_POINT)
+            .distinct()
+            .select("*", F.inline(cells))
+            .join(self.cells.hint("merge"), CELL)
+            .where(is_match)
+            .select(*_POINT, F.col("shape").alias("_shape"))
         )

@@ -1,140 +1,153 @@
 """What happened close by at about the same time, without pairing rows with events.
 
-Inputs have the columns ``x`` and ``y`` (longitude and latitude as doubles) and ``micros``. Time is cut into
-slots as long as the search window. Every event is sent once to each place and slot that it can matter to,
-where it forms a short timeline with the rows. Running aggregates over that timeline then answer all rows at
-once, so a thousand calls and a thousand crimes at one address cost two thousand steps and not a million.
+Inputs have the columns of ``place_and_time``. Time is cut into slots as long as the search window. Every event
+is sent once to each place and slot that it can matter to, where it forms a short timeline with the distinct
+moments of the rows. Running aggregates over that timeline then answer all rows at once, so a thousand calls and
+a thousand crimes at one address cost two thousand steps and not a million.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.clock import slot_of, to_micros
-from geomart.functions.earth import to_space, within_metres
-from geomart.functions.expressions import double, exprs, listed
-from geomart.operators.joins import join_per_key
+from geomart.functions.clock import micros_in, slot_of, to_micros
+from geomart.functions.columns import each_between, or_zero, stack, struct_of
+from geomart.functions.earth import to_degrees, to_space, within_metres
+from geomart.operators.joins import skew_join
 
-CUBE = ["_cube_x", "_cube_y", "_cube_z"]
-
-# The columns that these operators work on, from those that incidents have.
-PLACE_AND_TIME = ["double(longitude) AS x", "double(latitude) AS y", f"{to_micros('datetime')} AS micros"]
+# The columns that name a cube of a grid in space, by axis.
+CUBE = {"x": "_cube_x", "y": "_cube_y", "z": "_cube_z"}
 
 _RADII_PER_CUBE = 4
 
 
+def place_and_time() -> list[Column]:
+    """From an incident's columns: ``x`` and ``y`` in degrees as doubles, and its time in ``micros``."""
+    x, y = to_degrees("longitude"), to_degrees("latitude")
+    return [x.alias("x"), y.alias("y"), to_micros("datetime").alias("micros")]
+
+
 def in_cubes_within_reach(df: DataFrame, point: str, metres: float, side: float) -> DataFrame:
-    """One row per cube of a grid in space that may hold something within ``metres`` of the row's point."""
-    for name, axis in zip(CUBE, "xyz"):
-        low, high = (f"floor(({point}.{axis} {sign} {double(metres)}) / {double(side)})" for sign in "-+")
-        df = df.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
+    """One row per cube that may hold something within ``metres`` of the row's point in space."""
+    for axis, name in CUBE.items():
+        position = F.col(f"{point}.{axis}")
+        df = df.withColumn(name, each_between(F.floor((position - metres) / side), F.floor((position + metres) / side)))
     return df
 
 
-def _send_to_timelines(timelines: DataFrame, events: DataFrame, by: Sequence[str], metres: float) -> DataFrame:
+def _moments(rows: DataFrame, by: Sequence[str], slot_length: timedelta) -> DataFrame:
+    """The distinct places and times of the rows, marked as the entries of a timeline that ask a question."""
+    moments = rows.select(*by, "x", "y", "micros").distinct()
+    return moments.withColumns({"_slot": slot_of("micros", slot_length), "_asks": F.lit(True)})
+
+
+def _send_to_timelines(moments: DataFrame, events: DataFrame, by: Sequence[str], metres: float) -> DataFrame:
     """Each event, which has a ``_slot``, under the ``x`` and ``y`` of each timeline of that slot near it."""
     side = _RADII_PER_CUBE * metres
-    places = timelines.select(*by, "x", "y", "_slot").distinct().selectExpr("*", f"{to_space('x', 'y')} AS _place")
-    events = events.selectExpr("* EXCEPT (x, y)", f"{to_space('x', 'y')} AS _scene").selectExpr(
-        "*", *(f"floor(_scene.{axis} / {double(side)}) AS {name}" for name, axis in zip(CUBE, "xyz"))
+    places = moments.select(*by, "x", "y", "_slot").distinct().withColumn("_place", to_space("x", "y"))
+    scenes = (
+        events.withColumn("_scene", to_space("x", "y"))
+        .withColumns({name: F.floor(F.col(f"_scene.{axis}") / side) for axis, name in CUBE.items()})
+        .drop("x", "y")
     )
     return (
         in_cubes_within_reach(places, "_place", metres, side)
-        .join(events, [*by, "_slot", *CUBE])
+        .join(scenes, ["_slot", *CUBE.values(), *by])
         .where(within_metres("_place", "_scene", metres))
-        .drop("_place", "_scene", *CUBE)
+        .drop("_place", "_scene", *CUBE.values())
     )
 
 
 def with_events_near(
-    rows: DataFrame, events: DataFrame, metres: float, before: int, after: int, by: Sequence[str] = ()
+    rows: DataFrame, events: DataFrame, metres: float, before: timedelta, after: timedelta, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add what happened within ``metres`` of each row, from ``before`` to ``after`` microseconds around it.
+    """Add what happened within ``metres`` of each row, from ``before`` it to ``after`` it, both included.
 
     Events must equal the row in the columns ``by``, and carry a non-null struct ``event``; of simultaneous
     events the lowest counts as nearest. Added are the count ``events``, and the latest event up to the row's
     time and the earliest from it on as ``previous`` and ``next``: ``struct<micros, event>`` or null. Spark
     does not compute those that go unused. ``rows`` is read several times.
     """
-    span = before + after
-    moment = [*by, "x", "y", "micros"]
-    in_time_order = f"PARTITION BY {listed([*by, 'x', 'y', '_slot'])} ORDER BY micros"
+    moment, micros = [*by, "x", "y", "micros"], F.col("micros")
+    moments = _moments(rows, by, before + after)
+    first_slot = slot_of(micros - micros_in(after), before + after)
     bursts = (
-        events.groupBy(*moment)
-        .agg(*exprs("count(*) AS _count", "struct(micros, min(event) AS event) AS _burst"))
-        .selectExpr("*", f"{slot_of(f'micros - {after}', span)} AS _first_slot")
-        .selectExpr("* EXCEPT (_first_slot)", "explode(array(_first_slot, _first_slot + 1)) AS _slot")
+        events.groupBy("micros", "x", "y", *by)
+        .agg(F.count("*").alias("_count"), struct_of(micros=micros, event=F.min("event")).alias("_burst"))
+        .withColumn("_slot", F.explode(F.array(first_slot, first_slot + 1)))
     )
-
-    def count_until(bound: str) -> str:
-        return f"coalesce(sum(_count) OVER ({in_time_order} RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}), 0)"
-
-    def last_burst(direction: str) -> str:
-        return f"last(_burst, true) OVER ({in_time_order} {direction}, _burst DESC ROWS UNBOUNDED PRECEDING)"
-
-    def answer(moments: DataFrame) -> DataFrame:
-        slot = f"{slot_of('micros', span)} AS _slot"
-        sent = _send_to_timelines(rows.selectExpr(*moment, slot), bursts, by, metres)
-        return (
-            moments.selectExpr("*", slot)
-            .unionByName(sent, allowMissingColumns=True)
-            .selectExpr(
-                *moment,
-                "_salts",
-                f"{count_until(f'{after}L FOLLOWING')} - {count_until(f'{before + 1}L PRECEDING')} AS events",
-                f"{last_burst('ASC')} AS previous",
-                f"{last_burst('DESC')} AS next",
-            )
-            .where("_salts IS NOT NULL")
-            .selectExpr(
-                "* EXCEPT (previous, next)",
-                f"IF(micros - previous.micros <= {before}, previous, NULL) AS previous",
-                f"IF(next.micros - micros <= {after}, next, NULL) AS next",
-            )
+    timeline = Window.partitionBy("x", "y", "_slot", *by)
+
+    def count_until(offset: int) -> Column:
+        return or_zero(F.sum("_count").over(timeline.orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)))
+
+    def nearest_burst(direction: Column, reach: timedelta) -> Column:
+        so_far = timeline.orderBy(direction, F.desc("_burst")).rowsBetween(Window.unboundedPreceding, 0)
+        burst = F.last("_burst", ignorenulls=True).over(so_far)
+        return F.when(F.abs(burst["micros"] - micros) <= micros_in(reach), burst)
+
+    answers = (
+        moments.unionByName(_send_to_timelines(moments, bursts, by, metres), allowMissingColumns=True)
+        .select(
+            *moment,
+            "_asks",
+            (count_until(micros_in(after)) - count_until(-micros_in(before) - 1)).alias("events"),
+            nearest_burst(micros.asc(), before).alias("previous"),
+            nearest_burst(micros.desc(), after).alias("next"),
         )
-
-    return join_per_key(rows, moment, listed(rows.columns), answer=answer)
+        .where(F.col("_asks") & (F.col("events") > 0))
+        .drop("_asks")
+    )
+    return skew_join(rows, answers, moment).withColumn("events", or_zero("events"))
 
 
-def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window: int) -> DataFrame:
-    """Add how many distinct ``labels`` the events within ``metres`` and ``window`` have, and the ``first_label``.
+def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window: timedelta) -> DataFrame:
+    """The rows with events within ``metres`` and ``window``, with their distinct ``labels`` and the ``first_label``.
 
     An event is in range for exactly one slot's length: through the end of one slot and the start of the next.
     So within a slot, each ``label`` is in range until some moment and again from another. Counting those
-    moments on either side of a row counts every label once.
+    moments on either side of a row counts every label once. ``rows`` is read several times.
     """
-    moment = ["x", "y", "micros"]
-    timeline = ["x", "y", "_slot"]
-    since = "OVER (PARTITION BY x, y, _slot ORDER BY micros)"
-    until = "OVER (PARTITION BY x, y, _slot ORDER BY micros DESC)"
-    halves = f"stack(2, _first_slot, micros - {window}, NULL, _first_slot + 1, NULL, micros + {window})"
-    ranges = events.selectExpr("*", f"{slot_of(f'micros - {window}', 2 * window)} AS _first_slot").selectExpr(
-        "x", "y", "label", f"{halves} AS (_slot, comes, goes)"
+    moment, timeline = ["x", "y", "micros"], ["x", "y", "_slot"]
+    micros, label, comes, goes = F.col("micros"), F.col("label"), F.col("comes"), F.col("goes")
+    moments = _moments(rows, [], 2 * window)
+    first_slot = slot_of(micros - micros_in(window), 2 * window)
+    halves = stack(
+        ["_slot", "comes", "goes"],
+        (first_slot, micros - micros_in(window), None),
+        (first_slot + 1, None, micros + micros_in(window)),
     )
-
-    def answer(moments: DataFrame) -> DataFrame:
-        slot = f"{slot_of('micros', 2 * window)} AS _slot"
-        disjoint_ends = "stack(2, comes, label, NULL, IF(goes >= comes, comes - 1, goes), NULL, label)"
-        tallies = ["count(coming) AS comers", "min(coming) AS coming", "count(going) AS goers", "min(going) AS going"]
-        marks = (
-            _send_to_timelines(rows.selectExpr(*moment, slot), ranges, [], metres)
-            .groupBy(*timeline, "label")
-            .agg(*exprs("min(comes) AS comes", "max(goes) AS goes"))
-            .selectExpr(*timeline, f"{disjoint_ends} AS (micros, coming, going)")
-            .where("micros IS NOT NULL")
-            .groupBy(*timeline, "micros")
-            .agg(*exprs(*tallies))
+    disjoint_ends = stack(
+        ["micros", "coming", "going"],
+        (comes, label, None),
+        (F.when(goes >= comes, comes - 1).otherwise(goes), None, label),
+    )
+    marks = (
+        _send_to_timelines(moments, events.select("x", "y", "label", halves), [], metres)
+        .groupBy(*timeline, "label")
+        .agg(F.min(comes).alias("comes"), F.max(goes).alias("goes"))
+        .select(*timeline, disjoint_ends)
+        .where(micros.isNotNull())
+        .groupBy(*timeline, "micros")
+        .agg(
+            F.count("coming").alias("comers"),
+            F.min("coming").alias("coming"),
+            F.count("going").alias("goers"),
+            F.min("going").alias("going"),
         )
-        return (
-            moments.selectExpr("*", slot)
-            .unionByName(marks, allowMissingColumns=True)
-            .selectExpr(
-                *moment,
-                "_salts",
-                f"coalesce(sum(comers) {since}, 0) + coalesce(sum(goers) {until}, 0) AS labels",
-                f"least(min(coming) {since}, min(going) {until}) AS first_label",
-            )
-            .where("_salts IS NOT NULL")
+    )
+    earlier, later = (Window.partitionBy(*timeline).orderBy(order) for order in (micros.asc(), micros.desc()))
+    answers = (
+        moments.unionByName(marks, allowMissingColumns=True)
+        .select(
+            *moment,
+            "_asks",
+            (or_zero(F.sum("comers").over(earlier)) + or_zero(F.sum("goers").over(later))).alias("labels"),
+            F.least(F.min("coming").over(earlier), F.min("going").over(later)).alias("first_label"),
         )
-
-    return join_per_key(rows, moment, listed(rows.columns), answer=answer)
+        .where(F.col("_asks") & (F.col("labels") > 0))
+        .drop("_asks")
+    )
+    return skew_join(rows, answers, moment, "inner")

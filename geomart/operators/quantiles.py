@@ -2,32 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import double, exprs
+from geomart.functions.columns import stack
 from geomart.operators.numbering import number_rows
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, spread_by: str, **shares: float) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
     """One row per key with a column per named share: that quantile of ``value``, interpolated linearly.
 
     ``percentile`` holds all values of a group in one task's memory. Here the rows are sorted across the
-    cluster, and the two on either side of each quantile are fetched by their position. ``spread_by`` is a
-    column that varies between equal values, so that these can be split too. ``value`` must not be null.
+    cluster, and the two on either side of each quantile are fetched by their position. Equal values are split
+    by a hash of their rows. ``value`` must not be null.
     """
-    rows = df.selectExpr(*keys, f"{value} AS _value", f"hash({spread_by}) AS _tie")
-    numbered = number_rows(rows, [*keys, "_value", "_tie"], "_position")
-    ranks = ", ".join(f"'{name}', {double(share)} * (_count - 1)" for name, share in shares.items())
+    rows = df.select(*keys, value, F.hash(*df.columns).alias("_tie"))
+    numbered = number_rows(rows, [*keys, value, "_tie"], "_position")
+    first, rank = F.col("_first"), F.col("_rank")
+    ranks = [(name, (F.col("_count") - 1) * float(share)) for name, share in shares.items()]
     wanted = (
         numbered.groupBy(*keys)
-        .agg(*exprs("min(_position) AS _first", "count(*) AS _count"))
-        .selectExpr(*keys, "_first", f"stack({len(shares)}, {ranks}) AS (_name, _rank)")
-        .selectExpr("*", "explode(array(_first + floor(_rank), _first + ceil(_rank))) AS _position")
+        .agg(F.min("_position").alias("_first"), F.count("*").alias("_count"))
+        .select(*keys, "_first", stack(["_name", "_rank"], *ranks))
+        .withColumn("_position", F.explode(F.array(first + F.floor(rank), first + F.ceil(rank))))
     )
 
-    def quantile(name: str) -> str:
-        own = f"FILTER (WHERE _name = '{name}')"
-        return f"min(_value) {own} + (max(_value) {own} - min(_value) {own}) * max(_rank % 1) {own} AS {name}"
+    def quantile(name: str) -> Column:
+        is_own = F.col("_name") == name
+        lower, upper = F.min(F.when(is_own, F.col(value))), F.max(F.when(is_own, F.col(value)))
+        return (lower + (upper - lower) * F.max(F.when(is_own, rank % 1))).alias(name)
 
-    found = numbered.select("_position", "_value").join(wanted, "_position")
-    return found.groupBy(*keys).agg(*exprs(*map(quantile, shares)))
+    return numbered.select("_position", value).join(wanted, "_position").groupBy(*keys).agg(*map(quantile, shares))

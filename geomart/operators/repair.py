@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import quoted
+from geomart.functions.columns import quoted
 
 
-def rotate_left(df: DataFrame, columns: Sequence[str], condition: str) -> DataFrame:
-    """Where ``condition`` holds, give each of ``columns`` the value of the next, and the last that of the first."""
-    source = dict(zip(columns, [*columns[1:], columns[0]]))
-
-    def moved(name: str) -> str:
-        return f"IF({condition}, {quoted(source[name])}, {quoted(name)}) AS {quoted(name)}"
-
-    return df.selectExpr(*(moved(name) if name in source else quoted(name) for name in df.columns))
+def rotate_left(df: DataFrame, names: Sequence[str], condition: Column) -> DataFrame:
+    """Where ``condition`` holds, give each named column the value of the next, and the last that of the first."""
+    columns = [F.col(quoted(name)) for name in names]
+    moves = zip(names, columns, [*columns[1:], columns[0]])
+    return df.withColumns({name: F.when(condition, source).otherwise(own) for name, own, source in moves})

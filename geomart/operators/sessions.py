@@ -1,28 +1,28 @@
 """Sessions: runs of a key's rows without a long pause."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.clock import slot_of, to_micros
-from geomart.functions.expressions import listed
-from geomart.operators.joins import join_per_key
+from geomart.functions.clock import micros_in, slot_of, to_micros
+from geomart.operators.joins import skew_join
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], time: str, gap: int, into: str) -> DataFrame:
-    """Add the first ``time`` of each row's session, which a pause of more than ``gap`` microseconds ends.
+def with_session_start(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, into: str) -> DataFrame:
+    """Add the first ``time`` of each row's session, which a pause of more than ``gap`` ends.
 
     Rows within one ``gap``-long slot are always in one session, so only the slots of a key are put in order.
-    Their number is bounded by the calendar, however many rows the key has. ``rows`` is read twice.
+    Their number is bounded by the calendar, however many rows the key has. ``rows`` is read three times.
     """
-    in_order = f"PARTITION BY {listed(keys)} ORDER BY _slot"
-    pause = f"{to_micros('_first')} - {to_micros(f'lag(_last) OVER ({in_order})')}"
-
-    def starts(slots: DataFrame) -> DataFrame:
-        return slots.selectExpr("*", f"IF({pause} <= {gap}, NULL, _first) AS _start").selectExpr(
-            *keys, "_slot", "_salts", f"max(_start) OVER ({in_order}) AS {into}"
-        )
-
-    slotted = rows.selectExpr("*", f"{slot_of(to_micros(time), gap)} AS _slot")
-    bounds = [f"min({time}) AS _first", f"max({time}) AS _last"]
-    return join_per_key(slotted, [*keys, "_slot"], listed(rows.columns), bounds, starts).drop("_slot")
+    slotted = rows.withColumn("_slot", slot_of(to_micros(time), gap))
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
+    continues = to_micros("_first") - to_micros(F.lag("_last").over(in_order)) <= micros_in(gap)
+    starts = (
+        slotted.groupBy(*keys, "_slot")
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .withColumn("_opening", F.when(continues, None).otherwise(F.col("_first")))
+        .select(*keys, "_slot", F.max("_opening").over(in_order).alias(into))
+    )
+    return skew_join(slotted, starts, [*keys, "_slot"]).drop("_slot")

@@ -1,20 +1,37 @@
 """Turning GeoJSON geometry text into the nested arrays of ``functions.geometry``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from geomart.functions.columns import first_that_applies, struct_of
 from geomart.functions.geometry import crosses_itself
 from geomart.functions.parsing import from_strict_json, json_field
-from geomart.operators.align import with_costly_columns
+from geomart.operators.costly import with_costly_columns
 
 _POLYGON = "array<array<array<double>>>"
 
-_IS_MALFORMED = """coalesce(exists(flatten(flatten(_nested)), _p ->
-    _p IS NULL OR size(_p) = 1 OR exists(_p, _v -> _v IS NULL OR abs(_v) = double('inf'))), true)"""
-_IS_SHORT = """size(_nested) = 0 OR exists(_nested, _polygon -> size(_polygon) = 0
-    OR exists(_polygon, _ring -> size(_ring) < 4 OR exists(_ring, _p -> size(_p) = 0)))"""
-_IS_OPEN = "exists(flatten(_nested), _ring -> slice(_ring[0], 1, 2) != slice(element_at(_ring, -1), 1, 2))"
-_AS_POSITIONS = """transform(_nested, _polygon -> transform(_polygon, _ring -> transform(_ring, _p ->
-    named_struct('x', _p[0], 'y', _p[1]))))"""
+
+def _coordinates(text: str, geometry_type: Column) -> Column:
+    """The numbers of either type of geometry, nested as those of a MultiPolygon."""
+    single, multiple = (json_field(text, "coordinates", nesting) for nesting in (_POLYGON, f"array<{_POLYGON}>"))
+    return F.when(geometry_type == "Polygon", F.array(single)).when(geometry_type == "MultiPolygon", multiple)
+
+
+def _is_no_position(numbers: Column) -> Column:
+    is_odd_number = F.exists(numbers, lambda number: F.isnull(number) | (F.abs(number) == float("inf")))
+    return F.isnull(numbers) | (F.size(numbers) == 1) | is_odd_number
+
+
+def _has_shorter(arrays: Column, length: int) -> Column:
+    return F.exists(arrays, lambda array: F.size(array) < length)
+
+
+def _is_open(ring: Column) -> Column:
+    return F.slice(F.element_at(ring, 1), 1, 2) != F.slice(F.element_at(ring, -1), 1, 2)
+
+
+def _as_positions(ring: Column) -> Column:
+    return F.transform(ring, lambda numbers: struct_of(x=numbers[0], y=numbers[1]))
 
 
 def parse_geometry(df: DataFrame, column: str = "geometry") -> DataFrame:
@@ -24,32 +41,32 @@ def parse_geometry(df: DataFrame, column: str = "geometry") -> DataFrame:
     positions. Then ``defect`` is null. Otherwise ``polygons`` is null, and ``defect`` is the first of
     ``missing``, ``unreadable``, ``wrong_type``, ``short_ring`` and ``open_ring`` that applies.
     """
-    nested = f"""CASE _object.type
-        WHEN 'Polygon' THEN array({json_field(column, "coordinates", _POLYGON)})
-        WHEN 'MultiPolygon' THEN {json_field(column, "coordinates", f"array<{_POLYGON}>")}
-    END"""
-    defect = f"""CASE
-        WHEN {column} IS NULL THEN 'missing'
-        WHEN _object IS NULL THEN 'unreadable'
-        WHEN {_IS_MALFORMED} THEN 'wrong_type'
-        WHEN {_IS_SHORT} THEN 'short_ring'
-        WHEN {_IS_OPEN} THEN 'open_ring'
-    END"""
+    geometry_type, nested, defect = F.col("_object.type"), F.col("_nested"), F.col("_defect")
+    rings = F.flatten(nested)
+    positions = F.flatten(rings)
+    is_empty = (F.size(nested) == 0) | _has_shorter(nested, 1) | _has_shorter(positions, 1)
+    defects = {
+        "missing": F.isnull(column),
+        "unreadable": F.isnull("_object"),
+        "wrong_type": F.coalesce(F.exists(positions, _is_no_position), F.lit(True)),
+        "short_ring": is_empty | _has_shorter(rings, 4),
+        "open_ring": F.exists(rings, _is_open),
+    }
     parsed = (
-        df.selectExpr("*", f"{from_strict_json(column, 'struct<type:string>')} AS _object")
-        .selectExpr("*", f"{nested} AS _nested")
-        .selectExpr("*", f"{defect} AS _defect")
+        df.withColumn("_object", from_strict_json(column, "struct<type:string>"))
+        .withColumn("_nested", _coordinates(column, geometry_type))
+        .withColumn("_defect", first_that_applies(defects))
     )
     return with_costly_columns(
         parsed,
-        geometry_type="_object.type",
-        defect="_defect",
-        positions="IF(_defect IN ('missing', 'unreadable', 'wrong_type'), NULL, size(flatten(flatten(_nested))))",
-        polygons=f"IF(_defect IS NULL, {_AS_POSITIONS}, NULL)",
+        geometry_type=geometry_type,
+        defect=defect,
+        positions=F.when(F.isnull(defect) | defect.isin("short_ring", "open_ring"), F.size(positions)),
+        polygons=F.when(F.isnull(defect), F.transform(nested, lambda polygon: F.transform(polygon, _as_positions))),
     ).drop(column, "_object", "_nested", "_defect")
 
 
 def with_verdict(shapes: DataFrame) -> DataFrame:
     """Add ``verdict`` to parsed shapes: their defect, else ``self_crossing``, else ``ok``."""
-    crossing = f"exists(flatten(polygons), _outline -> {crosses_itself('_outline')})"
-    return with_costly_columns(shapes, verdict=f"coalesce(defect, IF({crossing}, 'self_crossing', 'ok'))")
+    if_usable = F.when(F.exists(F.flatten("polygons"), crosses_itself), "self_crossing").otherwise("ok")
+    return with_costly_columns(shapes, verdict=F.coalesce("defect", if_usable))

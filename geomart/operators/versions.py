@@ -2,52 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs, listed
+from geomart.functions.columns import or_zero
 from geomart.operators.numbering import sorted_blocks
 
 
-def with_version(records: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
-    """Add ``version_no``, from 1 and rising whenever ``values`` change, and the ``order`` of the ``next_record``.
+def _one_if_changed(values: str, before: Column) -> Column:
+    return F.when(F.col(values) != before, 1).otherwise(0)
 
-    ``key`` must not be null, and ``order`` must differ between its records. The records are sorted into blocks
-    of equal size, so a hot key spans many. Changes are found within a block. One summary per key and block
-    then tells how many versions came before it and which record follows it.
-    """
-    in_block = f"OVER (PARTITION BY {key}, _block ORDER BY {order})"
-    marked = (
-        sorted_blocks(records, [key, order])
-        .selectExpr("* EXCEPT (_place)", f"struct({listed(values)}) AS _values")
-        .selectExpr(
-            "*",
-            f"coalesce(int(_values != lag(_values) {in_block}), 0) AS _is_change",
-            f"lead({order}) {in_block} AS _next_in_block",
-        )
-        .selectExpr("*", f"sum(_is_change) {in_block} AS _changes_in_block")
-    )
-    over_blocks = f"OVER (PARTITION BY {key} ORDER BY _block)"
-    seams = (
-        marked.groupBy(key, "_block")
+
+def _seams(blocks: DataFrame, key: str, order: str) -> DataFrame:
+    """For keys that span blocks: per block, how many changes came before it and which record follows it."""
+    over_blocks = Window.partitionBy(key).orderBy("_block")
+    changes = F.col("changes")
+    return (
+        blocks.groupBy(key, "_block")
         .agg(
-            *exprs(
-                f"min({order}) AS first_record",
-                f"min_by(_values, {order}) AS first_values",
-                f"max_by(_values, {order}) AS last_values",
-                "sum(_is_change) AS changes",
-            )
+            F.min(order).alias("first_record"),
+            F.min_by("_values", order).alias("first_values"),
+            F.max_by("_values", order).alias("last_values"),
+            F.sum("_is_change").alias("changes"),
         )
-        .selectExpr("*", f"coalesce(int(first_values != lag(last_values) {over_blocks}), 0) AS opens_version")
-        .selectExpr(
+        .withColumn("opens_version", _one_if_changed("first_values", F.lag("last_values").over(over_blocks)))
+        .select(
             key,
             "_block",
-            f"lead(first_record) {over_blocks} AS _next_after_block",
-            f"sum(opens_version + changes) {over_blocks} - changes AS _changes_before",
+            F.lead("first_record").over(over_blocks).alias("_next_after_block"),
+            (F.sum(F.col("opens_version") + changes).over(over_blocks) - changes).alias("_changes_before"),
         )
-        .where("_changes_before > 0 OR _next_after_block IS NOT NULL")
     )
-    return marked.join(seams, [key, "_block"], "left").selectExpr(
-        *records.columns,
-        "int(1 + coalesce(_changes_before, 0) + _changes_in_block) AS version_no",
-        "coalesce(_next_in_block, _next_after_block) AS next_record",
+
+
+def with_version(records: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
+    """Add ``version_no``, from 1 and rising whenever ``values`` change, and the ``order`` of the ``next_record``.
+
+    ``key`` must not be null, and ``order`` must differ between its records. The records are sorted into blocks
+    of equal size, so a hot key spans many. Changes are found within a block. Only a key that begins a block can
+    reach back into the one before, and those few are stitched together from one summary per block.
+    """
+    blocks = sorted_blocks(records, [key, order]).withColumn("_values", F.struct(*values))
+    in_block = Window.partitionBy(key, "_block").orderBy(order)
+    is_change = _one_if_changed("_values", F.lag("_values").over(in_block))
+
+    # Both broadcasts hold at most two rows per shuffle partition.
+    first_keys = blocks.where(F.col("_place") == 0).select(key)
+    spanning = blocks.join(F.broadcast(first_keys), key, "left_semi").withColumn("_is_change", is_change)
+    return (
+        blocks.withColumns({"_is_change": is_change, "_next_in_block": F.lead(order).over(in_block)})
+        .withColumn("_changes_in_block", F.sum("_is_change").over(in_block))
+        .join(F.broadcast(_seams(spanning, key, order)), [key, "_block"], "left")
+        .select(
+            *records.columns,
+            (or_zero("_changes_before") + F.col("_changes_in_block") + 1).cast("int").alias("version_no"),
+            F.coalesce("_next_in_block", "_next_after_block").alias("next_record"),
+        )
     )

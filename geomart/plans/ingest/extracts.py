@@ -9,13 +9,14 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geomart.feeds import CRIME, FIRE, Feed, feed_named
-from geomart.functions.expressions import exprs
+from geomart.functions.columns import sum_if
 from geomart.schemas import DATE, LONG, as_text, table
-from geomart.scratch import checkpointed, scratch_folder
-from geomart.session import side_by_side, small_frame
+from geomart.scratch import scratch_folder, staged
+from geomart.session import in_parallel, small_frame
 from geomart.sinks.tables import LOSSLESS_CSV
 from geomart.sources.pages import COMPLETE, complete_records, pull_outcomes, walk_pulls
 from geomart.sources.tables import read_table
@@ -42,6 +43,12 @@ def _replace_runs(df: DataFrame, path: str, file_format: str, **options: object)
     df.write.save(path, file_format, "overwrite", "run_date", partitionOverwriteMode="dynamic", **options)
 
 
+def _summarize(outcomes: DataFrame) -> dict[date, ExtractRun]:
+    is_complete = F.col("outcome") == COMPLETE
+    by_run = outcomes.groupBy("run_date").agg(F.count("*"), F.count_if(~is_complete), sum_if(is_complete, "records"))
+    return {day: ExtractRun(*counts) for day, *counts in sorted(by_run.collect())}
+
+
 def extract_feed(pages: DataFrame, feed_name: str, target: str, run_date: date | None = None) -> dict[date, ExtractRun]:
     """Write a feed's extract for one run, or for all runs in ``pages``, replacing earlier extracts of those.
 
@@ -49,20 +56,18 @@ def extract_feed(pages: DataFrame, feed_name: str, target: str, run_date: date |
     """
     feed = feed_named(feed_name)
     spark, folder = pages.sparkSession, f"{target}/{feed.name}"
-    pages = pages.where(f"feed = '{feed.name}'" + (f" AND run_date = DATE '{run_date}'" if run_date else ""))
-    walked = checkpointed(walk_pulls(pages))
+    pages = pages.where(F.col("feed") == feed.name)
+    if run_date is not None:
+        pages = pages.where(F.col("run_date") == run_date)
+    walked = staged(walk_pulls(pages))
     outcomes = pull_outcomes(walked)
-    by_run = outcomes.groupBy("run_date").agg(
-        *exprs("count(*)", f"count_if(outcome != '{COMPLETE}')", f"sum(IF(outcome = '{COMPLETE}', records, 0))")
-    )
-    records = complete_records(pages, walked, feed).selectExpr(*_file_schema(feed).names, "run_date")
-    jobs = [
-        by_run.collect,
+    records = complete_records(pages, walked, feed).select(*_file_schema(feed).names, "run_date")
+    steps = [
+        lambda: _summarize(outcomes),
         lambda: _replace_runs(records, folder, "csv", maxRecordsPerFile=_RECORDS_PER_FILE, **LOSSLESS_CSV),
         lambda: _replace_runs(outcomes, f"{folder}_pulls", "parquet"),
     ]
-    summaries, *_ = side_by_side(spark, lambda job: job(), jobs)
-    runs = {day: ExtractRun(*counts) for day, *counts in sorted(summaries)}
+    runs, *_ = in_parallel(spark, lambda step: step(), steps)
     for day, run in runs.items():
         if run.failed_pulls:
             log.warning("%s of %s pulls failed on %s; see %s_pulls", run.failed_pulls, run.pulls, day, folder)
@@ -78,7 +83,7 @@ def read_extracts(spark: SparkSession, feed: Feed, target: str, run_date: date |
     schema = StructType([*_file_schema(feed), *table(run_date=DATE)])
     path = f"{folder}/run_date={run_date}" if run_date else folder
     rows = spark.read.load(path, "csv", schema, basePath=folder, **LOSSLESS_CSV)
-    return rows.selectExpr("run_date", "slice_id", *feed.schema.names)
+    return rows.select("run_date", "slice_id", *feed.schema.names)
 
 
 def _extract_and_read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

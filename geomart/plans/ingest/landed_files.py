@@ -1,53 +1,91 @@
 """Reading and checking the files that have landed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FEEDS, FIRE, Feed
-from geomart.functions.expressions import exprs, text_array
+from geomart.functions.columns import constant, first_that_applies, sum_if
 from geomart.functions.geometry import to_wkt
+from geomart.operators.shapes import with_verdict
+from geomart.sources import csv_files, geojson
 from geomart.sources.archive import restore_csv_files, restore_map_files
-from geomart.sources.csv_files import count_fields, split_fields
-from geomart.sources.geojson import read_features
+from geomart.sources.csv_files import count_fields, header_differences, split_fields
 from geomart.sources.landing import extracts_of
-from geomart.sources.readers import read_files
+from geomart.sources.readers import FilePolicy, read_files
 from geomart.sources.tables import read_table
 
 
+def _belongs_to(feed: Feed) -> Column:
+    return F.col("file_name").startswith(f"{feed.name}_")
+
+
+def _with_feed(files: DataFrame) -> DataFrame:
+    """Add the ``feed`` that a file's name claims, and the header that is ``expected`` of it."""
+    headers = constant({feed.name: feed.schema.names for feed in FEEDS}, "map<string,array<string>>")
+    named = files.withColumn("feed", first_that_applies({feed.name: _belongs_to(feed) for feed in FEEDS}))
+    return named.withColumn("expected", headers[F.col("feed")])
+
+
 def check_files(lines: DataFrame) -> DataFrame:
     """Judge each file by its suffix, feed and header, and count the lines that are not as wide as the header.
 
     Lines are counted per width before anything is shuffled, so the size of a file does not matter.
     """
-    feed = " ".join(f"WHEN startswith(file_name, '{f.name}_') THEN '{f.name}'" for f in FEEDS)
-    expected = " ".join(f"WHEN '{f.name}' THEN {text_array(f.schema.names)}" for f in FEEDS)
-    verdict = f"""CASE
-        WHEN NOT endswith(file_name, '.csv') THEN 'unsupported_type'
-        WHEN feed IS NULL THEN 'unknown_feed'
-        WHEN NOT {split_fields("header")} <=> CASE feed {expected} END THEN 'bad_header'
-        WHEN data_lines = 0 THEN 'empty'
-        ELSE 'ok'
-    END"""
-    return (
-        lines.selectExpr("file_name", "line_no", "nullif(line_text, '') AS line")
-        .groupBy("file_name", *exprs(f"{count_fields('line')} AS width"))
-        .agg(*exprs("count(IF(line_no != 0, line, NULL)) AS lines", "max(IF(line_no = 0, line, NULL)) AS header"))
-        .selectExpr("* EXCEPT (header)", "max(header) OVER (PARTITION BY file_name) AS header")
+    line, is_header = F.nullif("line_text", F.lit("")), F.col("line_no") == 0
+    verdicts = {
+        "unsupported_type": ~F.col("file_name").endswith(csv_files.SUFFIX),
+        "unknown_feed": F.isnull("feed"),
+        "bad_header": ~split_fields("header").eqNullSafe(F.col("expected")),
+        "empty": F.col("data_lines") == 0,
+    }
+    files = (
+        lines.groupBy("file_name", count_fields(line).alias("width"), F.when(is_header, line).alias("header"))
+        .agg(F.count_if(~is_header & line.isNotNull()).alias("lines"))
+        .withColumn("header", F.max("header").over(Window.partitionBy("file_name")))
         .groupBy("file_name", "header")
         .agg(
-            *exprs(
-                "sum(lines) AS data_lines",
-                f"sum(IF(width < {count_fields('header')}, lines, 0)) AS short_lines",
-                f"sum(IF(width > {count_fields('header')}, lines, 0)) AS long_lines",
-            )
+            F.sum("lines").alias("data_lines"),
+            sum_if(F.col("width") < count_fields("header"), "lines").alias("short_lines"),
+            sum_if(F.col("width") > count_fields("header"), "lines").alias("long_lines"),
         )
-        .selectExpr("*", f"CASE {feed} END AS feed")
-        .selectExpr("file_name", "feed", f"{verdict} AS verdict", "data_lines", "short_lines", "long_lines")
+    )
+    judged = _with_feed(files).withColumn("verdict", first_that_applies(verdicts, otherwise="ok"))
+    return judged.select("file_name", "feed", "verdict", "data_lines", "short_lines", "long_lines")
+
+
+def explain_headers(lines: DataFrame) -> DataFrame:
+    """For each file of a feed whose header differs from the feed's columns, the columns in which it does."""
+    headers = _with_feed(lines.where(F.col("line_no") == 0)).withColumn("header", split_fields("line_text"))
+    differences = header_differences("header", F.col("expected"))
+    return headers.where(F.col("header") != F.col("expected")).select(
+        "file_name", "feed", *(F.array_join(names, ",").alias(f"{kind}_columns") for kind, names in differences.items())
+    )
+
+
+def check_maps(documents: DataFrame) -> DataFrame:
+    """Judge each map export, and count its features and those that would tag wrongly or not at all."""
+    counts = (
+        with_verdict(geojson.features_of(documents))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("features"),
+            F.count_if(F.col("verdict") != "ok").alias("bad_shapes"),
+            F.count_if(F.isnull("district") | F.isnull("neighborhood")).alias("unnamed"),
+        )
+    )
+    of_content = {"empty": F.col("features") == 0, "has_bad_features": F.col("bad_shapes") + F.col("unnamed") > 0}
+    verdict = F.coalesce("problem", first_that_applies(of_content, otherwise="ok"))
+    return (
+        documents.select("file_name", geojson.document_problem().alias("problem"))
+        .join(counts, "file_name", "left")
+        .fillna(0)
+        .select("file_name", verdict.alias("verdict"), "features", "bad_shapes", "unnamed")
     )
 
 
 def _scan_archived_extracts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lines = read_table(spark, data_dir, "csv_lines").where(f"startswith(file_name, '{feed.name}_')")
-    return read_files(spark, extracts_of(feed, restore_csv_files(lines)), feed, missing_ok=True)
+    landing = restore_csv_files(read_table(spark, data_dir, "csv_lines").where(_belongs_to(feed)))
+    return read_files(spark, extracts_of(feed, landing), feed, FilePolicy(missing_ok=True))
 
 
 def fire_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +100,31 @@ def crime_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_feature_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the landed maps, with their names, sizes and outlines as well-known text."""
-    return read_features(spark, restore_map_files(read_table(spark, data_dir, "map_files"))).selectExpr(
+    landing = restore_map_files(read_table(spark, data_dir, "map_files"))
+    features = FilePolicy().accept(geojson.scan_features(spark, landing), "map")
+    return features.select(
         "file_name",
         "feature_no",
         "district",
         "neighborhood",
         "geometry_type",
-        "array_size(polygons) AS polygons",
-        "array_size(flatten(polygons)) AS rings",
-        "IF(defect IS NULL, positions, NULL) AS positions",
-        f"{to_wkt('geometry_type', 'polygons')} AS geometry",
+        F.array_size("polygons").alias("polygons"),
+        F.array_size(F.flatten("polygons")).alias("rings"),
+        F.when(F.isnull("defect"), F.col("positions")).alias("positions"),
+        to_wkt("geometry_type", "polygons").alias("geometry"),
     )
 
 
 def landed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each landed extract, to be read before it is loaded."""
     return check_files(read_table(spark, data_dir, "csv_lines"))
+
+
+def landed_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that are missing, extra or out of place in the headers of the landed extracts."""
+    return explain_headers(read_table(spark, data_dir, "csv_lines"))
+
+
+def map_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on each map export, to be read before it replaces the map in use."""
+    return check_maps(read_table(spark, data_dir, "map_files"))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import Feed, feed_named
-from geomart.operators.align import union_all, with_costly_columns
+from geomart.operators.align import union_all
+from geomart.operators.costly import with_costly_columns
 from geomart.operators.dedupe import distinct_records
-from geomart.operators.joins import join_per_key
+from geomart.operators.joins import with_group_aggregates
 from geomart.operators.numbering import number_rows
 from geomart.scratch import checkpointed
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 from geomart.sources.pages import PULL, pull_outcomes, reply_records, walk_pulls
 from geomart.sources.tables import read_feeds, read_table
 
@@ -30,45 +31,49 @@ def assign_pages(rows: DataFrame, feed_name: str, size: int = PAGE_SIZE) -> Data
     """The page and the place on it of every distinct record of a feed."""
     feed = feed_named(feed_name)
     records = rows.select(feed.time_column, "record_id").distinct()
-    return number_rows(records, _paging_order(feed), "number").selectExpr(
-        f"'{feed.name}' AS feed",
+    number = F.col("number")
+    return number_rows(records, _paging_order(feed), "number").select(
+        F.lit(feed.name).alias("feed"),
         "record_id",
-        f"number - number % {size} AS page_offset",
-        f"int(number % {size}) AS page_position",
+        (number - number % size).alias("page_offset"),
+        (number % size).cast("int").alias("page_position"),
     )
 
 
-def column_drift(pages: DataFrame) -> DataFrame:
-    """For every page with records, what would go wrong if it were appended under its pull's first header."""
-    layouts = checkpointed(
+def _page_layouts(pages: DataFrame) -> DataFrame:
+    """For every page with records, its ``fields`` in order of first appearance and how often each is ``filled``."""
+
+    def times_filled(field: Column) -> Column:
+        return F.size(F.filter("objects", lambda record: record[field].isNotNull()))
+
+    return (
         with_costly_columns(pages, objects=reply_records("map<string,string>"))
-        .where("size(objects) > 0")
-        .selectExpr("*", "array_distinct(flatten(transform(objects, o -> map_keys(o)))) AS fields")
-        .selectExpr(
-            *PULL,
-            "page_no",
-            "page_id",
-            "fields",
-            "bigint(size(objects)) AS records",
-            "transform(fields, field -> size(filter(objects, o -> o[field] IS NOT NULL))) AS filled",
-        )
+        .withColumn("records", F.size("objects").cast("long"))
+        .where(F.col("records") > 0)
+        .withColumn("fields", F.array_distinct(F.flatten(F.transform("objects", F.map_keys))))
+        .select(*PULL, "page_no", "page_id", "records", "fields", F.transform("fields", times_filled).alias("filled"))
     )
-    header = "max_by(fields, struct(-bigint(page_no), page_id)) AS header"
-    misplaced = "filter(filled, (count, position) -> NOT fields[position] <=> get(header, position))"
-    return join_per_key(layouts, PULL, "page_id", [header]).selectExpr(
+
+
+def column_drift(pages: DataFrame) -> DataFrame:
+    """For every page with records, what would go wrong if it were appended under its pull's first header."""
+    header = F.max_by("fields", F.struct(-F.col("page_no").cast("long"), "page_id")).alias("header")
+    misplaced = F.filter("filled", lambda _, position: ~F.get("fields", position).eqNullSafe(F.get("header", position)))
+    field_order = F.array_join("fields", ",")
+    return with_group_aggregates(checkpointed(_page_layouts(pages)), PULL, header).select(
         "page_id",
         "feed",
-        "array_join(fields, ',') AS field_order",
-        "array_join(fields, ',') != array_join(header, ',') AS drifted",
+        field_order.alias("field_order"),
+        (field_order != F.array_join("header", ",")).alias("drifted"),
         "records",
-        f"aggregate({misplaced}, 0L, (total, count) -> total + count) AS misplaced_values",
+        F.aggregate(misplaced, F.lit(0).cast("long"), lambda total, count: total + count).alias("misplaced_values"),
     )
 
 
 def ordered_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds cut into pages of 1,000 by time that neither repeat nor lose a record."""
     feeds = read_feeds(spark, data_dir)
-    return union_all(side_by_side(spark, lambda feed: assign_pages(feeds[feed], feed.name), feeds))
+    return union_all(in_parallel(spark, lambda feed: assign_pages(feeds[feed], feed.name), feeds))
 
 
 def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:

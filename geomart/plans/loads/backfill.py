@@ -1,10 +1,12 @@
 """Monthly counts of fire calls that stay right under late rows and corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
 from geomart.functions.clock import month_start
-from geomart.functions.expressions import exprs, text_array
 from geomart.operators.dedupe import keep_latest
 from geomart.scratch import checkpointed, scratch_folder
 from geomart.sinks.releases import Release, month_label, months_of
@@ -21,16 +23,18 @@ def backfill_counts(rows: DataFrame, root: str, load_no: int) -> set[str]:
     takes back. Only months that gain or lose a call are recounted, and only those that differ are replaced.
     """
     draft = Release.latest(rows.sparkSession, root).draft()
-    records = rows.selectExpr(FIRE.key, "record_id", f"{month_start('datetime')} AS month_start", "type AS fire_type")
-    incoming = checkpointed(keep_latest(records, [FIRE.key]))
-    touched = draft.merge(CALLS, incoming, "month_start", lambda calls: keep_latest(calls, [FIRE.key]), [FIRE.key])
+    records = rows.select(
+        FIRE.key, "record_id", month_start("datetime").alias("month_start"), F.col("type").alias("fire_type")
+    )
+    touched = draft.merge(CALLS, records, "month_start", partial(keep_latest, keys=[FIRE.key]), moving_keys=[FIRE.key])
 
     by_month_and_type = draft.read(CALLS, touched).groupBy("month_start", "fire_type")
-    counts = checkpointed(by_month_and_type.agg(*exprs("count(*) AS calls")))
+    counts = checkpointed(by_month_and_type.agg(F.count("*").alias("calls")))
     new_and_old = counts.union(draft.read(COUNTS, touched, like=counts).select(*counts.columns))
-    changed = months_of(new_and_old.groupBy(*counts.columns).count().where("count = 1"), "month_start")
-    recounted = counts.where(f"array_contains({text_array(changed)}, {month_label('month_start')})")
-    draft.replace_months(COUNTS, recounted.selectExpr("*", f"{load_no} AS last_load"), "month_start", changed)
+    in_only_one = new_and_old.groupBy(*counts.columns).count().where(F.col("count") == 1)
+    changed = months_of(in_only_one, "month_start")
+    recounted = counts.where(month_label("month_start").isin(changed)).withColumn("last_load", F.lit(load_no))
+    draft.replace_months(COUNTS, recounted, "month_start", changed)
     draft.publish()
     return changed
 

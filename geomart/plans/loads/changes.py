@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
-from geomart.functions.expressions import exprs
+from geomart.functions.columns import stack
 from geomart.operators.dedupe import distinct_records
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.operators.versions import with_version
-from geomart.plans.mart.cleaning import standardize
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records, read_incidents
 from geomart.plans.mart.neighborhoods import FEATURE, read_map, read_map_index
 from geomart.sources.archive import REVISED_MAP
 from geomart.sources.geojson import features_of
-from geomart.sources.tables import LOAD_CUTS, FeedRows, read_feeds, read_table
+from geomart.sources.tables import LOAD_CUTS, FeedRows, landed_before, read_feeds, read_table
 
 _CALL_VALUES = ["address", "fire_type", "datetime", "latitude", "longitude", "report_location"]
 _COMPARED = ["address", "category", "datetime", "feature_id", "latitude", "longitude"]
@@ -22,66 +22,72 @@ _COMPARED = ["address", "category", "datetime", "feature_id", "latitude", "longi
 
 def call_versions(rows: DataFrame) -> DataFrame:
     """One row per version of each numbered call. A record that repeats the one before it opens no version."""
-    records = standardize(FIRE, distinct_records(rows.where(f"{FIRE.key} IS NOT NULL")))
+    records = distinct_records(rows.where(F.isnotnull(FIRE.key))).withColumnsRenamed(FIRE.renames)
+    is_current = F.bool_or(F.isnull("next_record"))
+    of_version = {
+        "from_record_id": F.min("record_id"),
+        "to_record_id": F.when(~is_current, F.max("next_record")),
+        "is_current": is_current,
+        "records": F.count("*"),
+        "first_landed_at": F.min("landed_at"),
+    }
     return (
-        with_version(records.drop("incident_type"), FIRE.key, "record_id", _CALL_VALUES)
+        with_version(records, FIRE.key, "record_id", _CALL_VALUES)
         .groupBy(FIRE.key, "version_no", *_CALL_VALUES)
-        .agg(
-            *exprs(
-                "min(record_id) AS from_record_id",
-                "IF(any(next_record IS NULL), NULL, max(next_record)) AS to_record_id",
-                "any(next_record IS NULL) AS is_current",
-                "count(*) AS records",
-                "min(landed_at) AS first_landed_at",
-            )
-        )
-        .selectExpr(f"* EXCEPT ({', '.join(_CALL_VALUES)})", *_CALL_VALUES)
+        .agg(*(value.alias(name) for name, value in of_version.items()))
+        .select(FIRE.key, "version_no", *of_version, *_CALL_VALUES)
     )
 
 
+def _name_if_changed(name: str) -> Column:
+    old, new = (F.col(f"{state}_feature" if name in FEATURE else state)[name] for state in ("old", "new"))
+    return F.when(~old.eqNullSafe(new), name)
+
+
 def changes_since(feeds: FeedRows, index: PolygonIndex, cut: date) -> DataFrame:
     """The incidents that rows landed from ``cut`` on have added or changed.
 
     Both states come out of one aggregation, and only incidents with a newer record are tagged.
     """
-    newest = "max_by(struct(record_id, address, category, datetime, latitude, longitude), record_id)"
+    record_id, is_added = F.col("record_id"), F.isnull("old")
+    record = F.struct(record_id, "address", "category", "datetime", "latitude", "longitude")
     states = (
         incident_records(feeds)
         .groupBy(*INCIDENT_KEY)
-        .agg(*exprs(f"{newest} FILTER (WHERE landed_at < TIMESTAMP_NTZ '{cut}') AS old", f"{newest} AS new"))
-        .where("NOT old.record_id <=> new.record_id")
+        .agg(
+            F.max_by(record, F.when(landed_before(cut), record_id)).alias("old"),
+            F.max_by(record, record_id).alias("new"),
+        )
+        .where(~F.col("old.record_id").eqNullSafe(F.col("new.record_id")))
     )
     for state in ("old", "new"):
-        states = index.tag(states, "features", f"{state}.longitude", f"{state}.latitude").selectExpr(
-            "* EXCEPT (features)", f"get(features, 0) AS {state}_feature"
-        )
-
-    def if_changed(name: str) -> str:
-        holder = "_feature" if name in FEATURE else ""
-        return f"IF(old{holder}.{name} <=> new{holder}.{name}, NULL, '{name}')"
-
-    return states.selectExpr(
+        tagged = index.tag(states, "features", f"{state}.longitude", f"{state}.latitude")
+        states = tagged.withColumn(f"{state}_feature", F.get("features", 0)).drop("features")
+    return states.select(
         *INCIDENT_KEY,
-        "IF(old IS NULL, 'added', 'changed') AS change_kind",
-        f"IF(old IS NULL, NULL, concat_ws(',', {', '.join(map(if_changed, _COMPARED))})) AS changed_columns",
-        "old_feature.neighborhood AS old_neighborhood",
-        "new_feature.neighborhood AS new_neighborhood",
-    ).where("NOT changed_columns <=> ''")
+        F.when(is_added, "added").otherwise("changed").alias("change_kind"),
+        F.when(~is_added, F.concat_ws(",", *map(_name_if_changed, _COMPARED))).alias("changed_columns"),
+        F.col("old_feature.neighborhood").alias("old_neighborhood"),
+        F.col("new_feature.neighborhood").alias("new_neighborhood"),
+    ).where(~F.col("changed_columns").eqNullSafe(""))
 
 
 def retagged(incidents: DataFrame, old_map: DataFrame, new_map: DataFrame) -> DataFrame:
     """The neighborhood names that each incident loses or gains between two parsed maps, found in one join."""
-    old, new = (
-        edition.selectExpr(f"{is_new} AS is_new", "feature_id", "struct(district, neighborhood) AS names", "polygons")
-        for is_new, edition in ((False, old_map), (True, new_map))
-    )
-    differences = "stack(2, 'lost', array_except(old, new), 'gained', array_except(new, old))"
+
+    def edition(features: DataFrame, is_new: bool) -> DataFrame:
+        names = F.struct("district", "neighborhood").alias("names")
+        return features.select(F.lit(is_new).alias("is_new"), "feature_id", names, "polygons")
+
+    both = edition(old_map, is_new=False).union(edition(new_map, is_new=True))
+    old = F.filter("found", lambda feature: ~feature["is_new"])["names"]
+    new = F.filter("found", lambda feature: feature["is_new"])["names"]
+    changes = stack(["change_kind", "names"], ("lost", F.array_except(old, new)), ("gained", F.array_except(new, old)))
     return (
-        PolygonIndex.build(old.union(new), ["is_new", "feature_id", "names"])
-        .tag(incidents, "found")
-        .selectExpr("*", "filter(found, f -> NOT f.is_new).names AS old", "filter(found, f -> f.is_new).names AS new")
-        .selectExpr(*INCIDENT_KEY, f"{differences} AS (change_kind, names)")
-        .selectExpr(*INCIDENT_KEY, "inline(names)", "change_kind")
+        PolygonIndex.build(both, ["is_new", "feature_id", "names"])
+        .tag(incidents.select(*INCIDENT_KEY, "longitude", "latitude"), "found")
+        .select(*INCIDENT_KEY, changes)
+        .select(*INCIDENT_KEY, F.inline("names"), "change_kind")
     )
 
 
@@ -97,6 +103,6 @@ def monthly_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_revision_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents whose neighborhood changes when the revised map replaces the one in use."""
-    revised = features_of(read_table(spark, data_dir, "map_files").where(f"file_name = '{REVISED_MAP}'"))
+    revised = features_of(read_table(spark, data_dir, "map_files").where(F.col("file_name") == REVISED_MAP))
     new_map = revised.withColumnRenamed("feature_no", "feature_id")
     return retagged(read_incidents(spark, data_dir), read_map(spark, data_dir), new_map)

@@ -7,21 +7,24 @@ New incidents go to the newest months and corrections mostly concern recent ones
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from geomart.feeds import CRIME, FIRE, Feed
 from geomart.functions import keys
-from geomart.operators.align import add_missing_columns, union_all
+from geomart.operators.align import unite
 from geomart.operators.dedupe import keep_latest
 from geomart.operators.joins import join_null_safe
 from geomart.operators.numbering import reserve_ids
 from geomart.plans.mart import star
 from geomart.plans.mart.cleaning import standardize
-from geomart.plans.mart.flat import INCIDENT_KEY
+from geomart.plans.mart.flat import INCIDENT_KEY, is_from
 from geomart.plans.mart.neighborhoods import index_map, read_map, with_neighborhood
 from geomart.plans.mart.publishing import read_published_star
 from geomart.plans.mart.reading import resolve, verify_star
-from geomart.schemas import DELIVERY, DIMENSION_IDS, FACT, INCIDENT, INT, LONG, STAR, TEXT, WALL_TIME, table
+from geomart.schemas import DELIVERY, FACT, INCIDENT, INT, LONG, STAR, TEXT, WALL_TIME, table
 from geomart.scratch import scratch_folder, staged
-from geomart.session import side_by_side, small_frame
+from geomart.session import in_parallel, small_frame
 from geomart.sinks.releases import Draft, Release, months_of
 from geomart.sources.tables import FeedRows, read_feeds, split_into_loads
 
@@ -31,30 +34,26 @@ _LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_lo
 
 def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
     """The load's incidents that are new or outrank their stored record, under their permanent id."""
-    records = union_all(
-        add_missing_columns(standardize(feed, rows), INCIDENT).selectExpr(
-            *INCIDENT.names, *DELIVERY.names, f"{feed.key} AS incident_key"
-        )
-        for feed, rows in feeds.items()
-    )
-    incoming = reserve_ids(keep_latest(records, INCIDENT_KEY), INCIDENT_KEY, "new_id", series=load_no).selectExpr(
-        "*", f"{keys.incident_type_id('incident_type')} AS incident_type_id"
-    )
+    records = unite((standardize(feed, rows) for feed, rows in feeds.items()), StructType([*INCIDENT, *DELIVERY]))
+    newest = keep_latest(records.withColumn("incident_key", F.coalesce(FIRE.key, CRIME.key)), INCIDENT_KEY)
     no_fact = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
-    stored = draft.read(FACT, like=no_fact).selectExpr(
-        "incident_type_id", "incident_key", "struct(incident_id, record_id, first_load, filed_at) AS stored"
+    identity = ["incident_type_id", "incident_key"]
+    stored = draft.read(FACT, like=no_fact).select(
+        *identity, F.struct("incident_id", "record_id", "first_load", "filed_at").alias("stored")
     )
     return (
-        join_null_safe(incoming, stored, ["incident_type_id", "incident_key"], "left")
-        .where("stored IS NULL OR record_id > stored.record_id")
-        .selectExpr(
+        reserve_ids(newest, INCIDENT_KEY, "new_id", series=load_no)
+        .withColumn("incident_type_id", keys.incident_type_id("incident_type"))
+        .transform(join_null_safe, stored, identity, "left")
+        .where(F.isnull("stored") | (F.col("record_id") > F.col("stored.record_id")))
+        .select(
             *INCIDENT.names,
-            "coalesce(stored.incident_id, new_id) AS incident_id",
+            F.coalesce("stored.incident_id", "new_id").alias("incident_id"),
             "incident_key",
             "record_id",
-            f"coalesce(stored.first_load, {load_no}) AS first_load",
-            f"{load_no} AS last_load",
-            "coalesce(stored.filed_at, landed_at) AS filed_at",
+            F.coalesce("stored.first_load", F.lit(load_no)).alias("first_load"),
+            F.lit(load_no).alias("last_load"),
+            F.coalesce("stored.filed_at", "landed_at").alias("filed_at"),
         )
     )
 
@@ -75,6 +74,26 @@ def _upsert(draft: Draft, name: str, rows: DataFrame, months: set[str]) -> DataF
     return draft.read(name, months)
 
 
+def _apply(draft: Draft, changes: DataFrame, features: DataFrame) -> star.Star:
+    """Write the changes to all six tables, and return the parts of them that now need verifying."""
+    rows = star.with_dimension_ids(changes, F.col("incident_id"), F.isnotnull("feature_id"))
+    months = months_of(changes, "filed_at")
+
+    def details(feed: Feed) -> DataFrame:
+        return rows.where(is_from(feed)).select(*STAR[feed.details].names, "filed_at")
+
+    outlines = star.neighborhood_dimension(features)
+    steps = [
+        partial(_add_members, draft, "dim_incident_type", star.type_dimension(changes), ["incident_type_id"]),
+        partial(_add_members, draft, "dim_neighborhood", outlines, ["neighborhood_id", "geometry"]),
+        partial(_add_members, draft, "dim_date", star.date_dimension(changes), ["date_id"]),
+        partial(_upsert, draft, "dim_crime_details", details(CRIME), months),
+        partial(_upsert, draft, "dim_fire_details", details(FIRE), months),
+        partial(_upsert, draft, FACT, rows.select(*STAR[FACT].names, *_LINEAGE), months),
+    ]
+    return dict(zip(STAR, in_parallel(draft.spark, lambda step: step(), steps)))
+
+
 def merge_load(feeds: FeedRows, features: DataFrame, root: str, load_no: int, initial: bool = False) -> Release:
     """Merge the feed rows of one load into the star under ``root``, tagging them with the parsed map.
 
@@ -90,32 +109,17 @@ def merge_load(feeds: FeedRows, features: DataFrame, root: str, load_no: int, in
 
     draft = current.draft()
     changes = staged(with_neighborhood(_changes(feeds, draft, load_no), index_map(features)))
-    rows = star.with_dimension_ids(changes, "incident_id", "feature_id IS NOT NULL")
-    upsert = partial(_upsert, months=months_of(changes, "filed_at"))
-
-    def details(name: str) -> DataFrame:
-        return rows.where(f"{DIMENSION_IDS[name]} IS NOT NULL").selectExpr(*STAR[name].names, "filed_at")
-
-    steps = [
-        (_add_members, "dim_incident_type", star.type_dimension(changes), ["incident_type_id"]),
-        (_add_members, "dim_neighborhood", star.neighborhood_dimension(features), ["neighborhood_id", "geometry"]),
-        (_add_members, "dim_date", star.date_dimension(changes), ["date_id"]),
-        (upsert, "dim_crime_details", details("dim_crime_details")),
-        (upsert, "dim_fire_details", details("dim_fire_details")),
-        (upsert, FACT, rows.selectExpr(*STAR[FACT].names, *_LINEAGE)),
-    ]
-    written = side_by_side(draft.spark, lambda step: step[0](draft, *step[1:]), steps)
-    verify_star(dict(zip(STAR, written)))
+    verify_star(_apply(draft, changes, features))
     return draft.publish(loads=[*finished, load_no])
 
 
 def read_merged_incidents(spark: SparkSession, root: str) -> DataFrame:
     """The fact of a merged star with the values that its ids lead to."""
-    return resolve(read_published_star(spark, root)).selectExpr(
+    return resolve(read_published_star(spark, root)).select(
         "incident_id",
         *INCIDENT_KEY,
         "record_id",
-        "coalesce(fire_type, offense_parent_group) AS category",
+        F.coalesce(FIRE.category, CRIME.category).alias("category"),
         "datetime",
         "address",
         "longitude",

@@ -1,45 +1,48 @@
 """What each save mode does to tables that are already there."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS
-from geomart.functions.expressions import exprs
 from geomart.operators.align import union_all
 from geomart.plans.mart.cleaning import clean_feed
 from geomart.scratch import checkpointed, scratch_folder
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 from geomart.sinks.tables import TableExistsError, Target, write_tables
 from geomart.sources.tables import LOAD_CUTS, FeedRows, read_feeds, split_into_loads
 
+TableSet = dict[str, DataFrame]
+
+
+def try_save_mode(early: TableSet, late: TableSet, target: Target, mode: str) -> DataFrame:
+    """Write one set of cleaned feeds to a fresh target and another over it in ``mode``; measure what is left."""
+    write_tables(early, target, "error")
+    try:
+        write_tables(late, target, mode)
+        refused = False
+    except TableExistsError:
+        refused = True
+    return union_all(
+        target.read(early[feed.name].sparkSession, feed.name, early[feed.name].schema).agg(
+            F.lit(mode).alias("save_mode"),
+            F.lit(feed.name).alias("table_name"),
+            F.lit(refused).alias("refused"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(feed.key).alias("key_count"),
+            F.max("datetime").alias("last_datetime"),
+        )
+        for feed in FEEDS
+    )
+
 
 def table_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned feeds of the first load, then the later rows in each save mode; measure what is left."""
-
-    def cleaned_set(feeds: FeedRows) -> dict[str, DataFrame]:
-        return dict(side_by_side(spark, lambda feed: (feed.name, checkpointed(clean_feed(feed, feeds[feed]))), feeds))
-
-    early, late = side_by_side(spark, cleaned_set, split_into_loads(read_feeds(spark, data_dir), LOAD_CUTS[:1]))
-
-    def try_mode(mode: str) -> DataFrame:
-        target = Target(scratch_folder(spark, mode))
-        write_tables(early, target, "error")
-        try:
-            write_tables(late, target, mode)
-            refused = False
-        except TableExistsError:
-            refused = True
-        return union_all(
-            target.read(spark, feed.name, early[feed.name].schema).agg(
-                *exprs(
-                    f"'{mode}' AS save_mode",
-                    f"'{feed.name}' AS table_name",
-                    f"{refused} AS refused",
-                    "count(*) AS row_count",
-                    f"count(DISTINCT {feed.key}) AS key_count",
-                    "max(datetime) AS last_datetime",
-                )
-            )
-            for feed in FEEDS
-        )
+    """What is left after writing the cleaned feeds of the first load, and then the later rows in each save mode."""
+
+    def cleaned_set(feeds: FeedRows) -> TableSet:
+        return dict(in_parallel(spark, lambda feed: (feed.name, checkpointed(clean_feed(feed, feeds[feed]))), feeds))
+
+    def on_fresh_target(mode: str) -> DataFrame:
+        return try_save_mode(early, late, Target(scratch_folder(spark, mode)), mode)
 
-    return union_all(side_by_side(spark, try_mode, ["overwrite", "append", "ignore", "error"]))
+    early, late = in_parallel(spark, cleaned_set, split_into_loads(read_feeds(spark, data_dir), LOAD_CUTS[:1]))
+    return union_all(in_parallel(spark, on_fresh_target, ["overwrite", "append", "ignore", "error"]))

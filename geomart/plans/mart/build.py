@@ -1,6 +1,7 @@
 """Building the mart from the raw tables or from landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FIRE
 from geomart.plans.mart.cleaning import clean_extract
@@ -9,11 +10,11 @@ from geomart.plans.mart.reading import resolve, verify_star
 from geomart.plans.mart.star import Star, clean_feeds, derive_star
 from geomart.schemas import FACT, STAR
 from geomart.scratch import scratch_folder
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 from geomart.sinks.tables import Target, check_save_mode, write_tables
 from geomart.sources.archive import REVISED_MAP, restore_csv_files, restore_map_files
 from geomart.sources.landing import extracts_of, landed
-from geomart.sources.readers import read_files, reader_for
+from geomart.sources.readers import FilePolicy, read_files, reader_for
 from geomart.sources.tables import read_checked, read_table, table_path
 
 _FACT_VIEW = [
@@ -60,8 +61,8 @@ def build_mart(
     see a mix of old and new tables meanwhile; ``publish_star`` avoids that.
     """
     check_save_mode(mode)
-    locations = {FIRE.table: fire, CRIME.table: crime, "neighborhoods": neighborhoods}
-    fire_rows, crime_rows, map_rows = side_by_side(spark, lambda t: read_checked(spark, locations[t], t), locations)
+    inputs = [(fire, FIRE.table), (crime, CRIME.table), (neighborhoods, "neighborhoods")]
+    fire_rows, crime_rows, map_rows = in_parallel(spark, lambda source: read_checked(spark, *source), inputs)
     cleaned = clean_feeds({FIRE: fire_rows, CRIME: crime_rows})
     return write_star(derive_star(cleaned, parse_map(map_rows), members_only), target, mode)
 
@@ -74,20 +75,20 @@ def build_mart_from_files(
     target: Target,
     mode: str = "overwrite",
     members_only: bool = False,
-    missing_ok: bool = False,
+    policy: FilePolicy = FilePolicy(),
 ) -> Star:
     """Build the mart from CSV extracts and a GeoJSON map, each given as a file or a glob pattern.
 
-    Files whose header differs from their feed's columns are logged. A location that matches nothing is an
-    error, unless ``missing_ok`` lets it count as empty.
+    Other file types are refused before anything is read. Extracts whose header differs from their feed's columns
+    and unreadable maps are reported as ``policy`` says.
     """
     check_save_mode(mode)
     inputs = [(fire, FIRE), (crime, CRIME), (neighborhoods, None)]
     for location, feed in inputs:
         reader_for(location, feed)
-    fire_rows, crime_rows, features = side_by_side(spark, lambda i: read_files(spark, *i, missing_ok), inputs)
+    fire_rows, crime_rows, features = in_parallel(spark, lambda source: read_files(spark, *source, policy), inputs)
     cleaned = [clean_extract(FIRE, fire_rows), clean_extract(CRIME, crime_rows)]
-    features = features.selectExpr("*", "struct(file_path, feature_no) AS feature_id")
+    features = features.withColumn("feature_id", F.struct("file_path", "feature_no"))
     return write_star(derive_star(cleaned, features, members_only), target, mode)
 
 
@@ -99,19 +100,19 @@ def build_scratch_mart(spark: SparkSession, data_dir: str) -> Star:
 
 def incident_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star from the raw tables, and read every fact row back through its dimensions."""
-    return resolve(build_scratch_mart(spark, data_dir)).selectExpr(*_FACT_VIEW)
+    return resolve(build_scratch_mart(spark, data_dir)).select(*_FACT_VIEW)
 
 
 def incident_mart_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star from the archived CSV extracts and the revised map, and read its fact rows back."""
     archives = {"csv_lines": restore_csv_files, "map_files": restore_map_files}
-    extracts, maps = side_by_side(spark, lambda t: archives[t](read_table(spark, data_dir, t)), archives)
+    extracts, maps = in_parallel(spark, lambda name: archives[name](read_table(spark, data_dir, name)), archives)
     star = build_mart_from_files(
         spark,
         extracts_of(FIRE, extracts),
         extracts_of(CRIME, extracts),
         landed(maps, REVISED_MAP),
         Target(scratch_folder(spark, "mart")),
-        missing_ok=True,
+        policy=FilePolicy(missing_ok=True),
     )
-    return resolve(star).selectExpr(*_FACT_VIEW)
+    return resolve(star).select(*_FACT_VIEW)

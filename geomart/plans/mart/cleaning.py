@@ -1,6 +1,7 @@
 """From delivered rows to one repaired, typed row per incident."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FIRE, Feed
 from geomart.functions.parsing import is_number
@@ -12,12 +13,16 @@ from geomart.sources.tables import read_table
 
 # In a shifted crime row the end time stands in the first of these columns and pushes the others one along.
 SHIFTED_COLUMNS = CRIME_FEED.names[CRIME_FEED.names.index("report_datetime") :]
-IS_SHIFTED = is_number("offense_end_datetime")
+
+
+def is_shifted() -> Column:
+    """Whether the last column of a crime row holds a number, which can only be its latitude."""
+    return is_number("offense_end_datetime")
 
 
 def repair_crime_rows(rows: DataFrame) -> DataFrame:
-    """Undo the shift wherever the last column holds a number, the latitude; add the flag ``repaired``."""
-    return rotate_left(rows.selectExpr("*", f"{IS_SHIFTED} AS repaired"), SHIFTED_COLUMNS, "repaired")
+    """Move the values of shifted rows back to their columns, and add the flag ``repaired``."""
+    return rotate_left(rows.withColumn("repaired", is_shifted()), SHIFTED_COLUMNS, F.col("repaired"))
 
 
 def standardize(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def standardize(feed: Feed, rows: DataFrame) -> DataFrame:
     if feed is CRIME:
         rows = repair_crime_rows(rows).drop("repaired")
     typed = rename_columns(parse_columns(rows, feed.schema), feed.renames)
-    return typed.selectExpr("*", f"'{feed.name}' AS incident_type")
+    return typed.withColumn("incident_type", F.lit(feed.name))
 
 
 def clean_feed(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def clean_extract(feed: Feed, rows: DataFrame) -> DataFrame:
 
     Rows are compared with the types of the feed's raw table: fire rows typed, crime rows as unrepaired text.
     """
-    as_landed = parse_columns(rows.selectExpr(*feed.schema.names), RAW_TABLES[feed.table])
+    as_landed = parse_columns(rows.select(*feed.schema.names), RAW_TABLES[feed.table])
     return standardize(feed, keep_greatest(as_landed, [feed.key]))
 
 

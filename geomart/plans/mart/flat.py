@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS, Feed
 from geomart.functions.addresses import address_key
@@ -15,37 +16,39 @@ from geomart.schemas import DELIVERY
 from geomart.sources.tables import FeedRows, read_feeds
 
 INCIDENT_KEY = ["incident_type", "incident_key"]
-COUNTS_BY_FEED = [f"count_if(incident_type = '{feed.name}') AS {feed.name}" for feed in FEEDS]
+
+
+def is_from(feed: Feed) -> Column:
+    """Whether an incident belongs to a feed."""
+    return F.col("incident_type") == feed.name
+
+
+def counts_by_feed() -> list[Column]:
+    """The aggregates ``fire_incidents`` and ``crime_incidents``."""
+    return [F.count_if(is_from(feed)).alias(f"{feed.name}_incidents") for feed in FEEDS]
 
 
 def incident_records(feeds: FeedRows) -> DataFrame:
     """Every delivered row of the feeds, reduced to what they have in common. Works on streams."""
     return union_all(
-        standardize(feed, rows).selectExpr(
-            "incident_type",
-            f"{feed.key} AS incident_key",
-            *DELIVERY.names,
-            f"{feed.category} AS category",
-            "datetime",
-            "address",
-            "longitude",
-            "latitude",
-        )
+        standardize(feed, rows)
+        .withColumnsRenamed({feed.key: "incident_key", feed.category: "category"})
+        .select(*INCIDENT_KEY, *DELIVERY.names, "category", "datetime", "address", "longitude", "latitude")
         for feed, rows in feeds.items()
     )
 
 
 def current_incidents(feeds: FeedRows) -> DataFrame:
     """The newest record of every incident, with its ``address_key`` and whether it is ``located``."""
-    return keep_latest(incident_records(feeds), INCIDENT_KEY).selectExpr(
+    return keep_latest(incident_records(feeds), INCIDENT_KEY).select(
         *INCIDENT_KEY,
         "category",
         "datetime",
         "address",
-        f"{address_key('address')} AS address_key",
+        address_key("address").alias("address_key"),
         "longitude",
         "latitude",
-        f"{is_located('longitude', 'latitude')} AS located",
+        is_located().alias("located"),
     )
 
 

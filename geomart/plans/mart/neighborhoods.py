@@ -1,6 +1,7 @@
 """The neighborhood map, and tagging rows with it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
 from geomart.operators.polygon_index import PolygonIndex
@@ -12,9 +13,7 @@ FEATURE = ["feature_id", "district", "neighborhood"]
 
 def parse_map(neighborhoods: DataFrame) -> DataFrame:
     """The raw neighborhoods table as parsed shapes under the mart's names."""
-    return parse_geometry(
-        neighborhoods.selectExpr("feature_id", "l_hood AS district", "s_hood AS neighborhood", "geometry")
-    )
+    return parse_geometry(neighborhoods.select("feature_id", "l_hood", "s_hood", "geometry").toDF(*FEATURE, "geometry"))
 
 
 def read_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +33,12 @@ def read_map_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
 
 def with_neighborhood(rows: DataFrame, index: PolygonIndex) -> DataFrame:
     """Add ``feature_count`` and the one enclosing feature with the lowest id. Rows are never multiplied."""
-    return index.tag(rows, "_features").selectExpr(
-        "* EXCEPT (_features)",
-        "size(_features) AS feature_count",
-        *(f"get(_features, 0).{name} AS {name}" for name in FEATURE),
-    )
+    lowest = F.get("_features", 0)
+    columns = {"feature_count": F.size("_features")} | {name: lowest[name] for name in FEATURE}
+    return index.tag(rows, "_features").withColumns(columns).drop("_features")
 
 
 def point_in_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered fire row with each feature that strictly contains it; rows in none are kept."""
-    points = read_table(spark, data_dir, FIRE.table).selectExpr("record_id", "longitude", "latitude")
+    points = read_table(spark, data_dir, FIRE.table).select("record_id", "longitude", "latitude")
     return read_map_index(spark, data_dir).left_join(points)

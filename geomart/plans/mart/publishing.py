@@ -10,7 +10,7 @@ from geomart.plans.mart.reading import check_star, verify_star
 from geomart.plans.mart.star import Star, clean_feeds, derive_star
 from geomart.schemas import DIMENSION_IDS, FACT, STAR
 from geomart.scratch import scratch_folder
-from geomart.session import side_by_side, small_frame
+from geomart.session import in_parallel, small_frame
 from geomart.sinks.releases import Release
 from geomart.sources.tables import read_feeds, split_into_loads
 
@@ -32,7 +32,7 @@ def publish_star(star: Star, root: str, before_fact: Callable[[], None] = lambda
     """
     spark = star[FACT].sparkSession
     draft = Release.latest(spark, root).draft()
-    side_by_side(spark, lambda name: draft.replace(name, star[name]), DIMENSION_IDS)
+    in_parallel(spark, lambda name: draft.replace(name, star[name]), DIMENSION_IDS)
     before_fact()
     draft.replace(FACT, star[FACT])
     verify_star(star_of(draft))

@@ -2,10 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs
+from geomart.feeds import FEEDS
+from geomart.functions.columns import stack, sum_if
 from geomart.operators.align import union_all
 from geomart.plans.mart.star import Star
 from geomart.schemas import DIMENSION_IDS, FACT, STAR
@@ -32,12 +33,12 @@ def resolve(star: Star) -> DataFrame:
     rows = (
         star[FACT]
         .join(star["dim_date"], "date_id", "left")
-        .selectExpr("*", "coalesce(crime_detail_id, fire_detail_id, incident_id) AS _detail_key")
+        .withColumn("_detail_key", F.coalesce("crime_detail_id", "fire_detail_id", "incident_id"))
     )
-    for name in ("dim_crime_details", "dim_fire_details"):
-        detail_id = DIMENSION_IDS[name]
-        details = star[name].selectExpr(f"{detail_id} AS _id", *STAR[name].names[1:])
-        rows = rows.join(details, F.expr(f"_detail_key = _id AND {detail_id} IS NOT NULL"), "left").drop("_id")
+    for name in (feed.details for feed in FEEDS):
+        details = star[name].select(*STAR[name].names).withColumnRenamed(DIMENSION_IDS[name], "_id")
+        is_own_row = (F.col("_detail_key") == F.col("_id")) & F.isnotnull(DIMENSION_IDS[name])
+        rows = rows.join(details, is_own_row, "left").drop("_id")
     return (
         rows.drop("_detail_key")
         .join(star["dim_incident_type"], "incident_type_id", "left")
@@ -45,40 +46,46 @@ def resolve(star: Star) -> DataFrame:
     )
 
 
-def _ids_in_fact(fact: DataFrame, *also: str) -> DataFrame:
-    pairs = ", ".join(f"{number}, {column}" for number, column in enumerate(DIMENSION_IDS.values()))
-    return fact.selectExpr(f"stack({len(DIMENSION_IDS)}, {pairs}) AS (dimension, id)", *also)
+def _each_id() -> Column:
+    """A generator of the five ids of a fact row, with the number of their dimension."""
+    return stack(["dimension", "id"], *enumerate(map(F.col, DIMENSION_IDS.values())))
 
 
-def check_star(star: Star) -> dict[str, TableHealth]:
-    """Count the rows and orphans of all six tables, with one aggregation over the ids alone."""
-    used = _ids_in_fact(star[FACT], "1 AS uses", "0 AS holders")
-    held = [
-        star[name].selectExpr(f"{number} AS dimension", f"{column} AS id", "0 AS uses", "1 AS holders")
-        for number, (name, column) in enumerate(DIMENSION_IDS.items())
-    ]
-    ids = (
-        union_all([used, *held])
+def _id_usage(star: Star) -> DataFrame:
+    """For every id: how many fact rows ``use`` it, how many dimension rows ``hold`` it, and if it ``is_missing``."""
+    one, zero = F.lit(1), F.lit(0)
+    used = star[FACT].select(_each_id(), one, zero)
+    held = (star[name].select(F.lit(n), column, zero, one) for n, (name, column) in enumerate(DIMENSION_IDS.items()))
+    return (
+        union_all(ids.toDF("dimension", "id", "use", "hold") for ids in [used, *held])
         .groupBy("dimension", "id")
-        .agg(*exprs("sum(uses) AS uses", "sum(holders) AS holders"))
-        .selectExpr("*", "id IS NOT NULL AND holders = 0 AS is_missing")
+        .agg(F.sum("use").alias("use"), F.sum("hold").alias("hold"))
+        .withColumn("is_missing", F.isnotnull("id") & (F.col("hold") == 0))
     )
-    totals = ids.groupBy("dimension").agg(*exprs("sum(holders)", "sum(IF(is_missing, uses, 0))", "sum(uses)"))
-    health = dict.fromkeys(STAR, TableHealth(0, 0))
-    fact_rows = 0
-    for number, row_count, orphan_rows, fact_rows in totals.collect():
-        health[list(DIMENSION_IDS)[number]] = TableHealth(row_count, orphan_rows)
-    is_broken = any(table.orphan_rows for table in health.values())
-    health[FACT] = TableHealth(fact_rows, _rows_using(star[FACT], ids.where("is_missing")) if is_broken else 0)
-    return health
 
 
 def _rows_using(fact: DataFrame, ids: DataFrame) -> int:
     combinations = fact.groupBy(*DIMENSION_IDS.values()).count()
-    affected = _ids_in_fact(combinations, "*").join(ids, ["dimension", "id"], "left_semi")
+    affected = combinations.select("*", _each_id()).join(ids, ["dimension", "id"], "left_semi")
     return affected.drop("dimension", "id").distinct().agg(F.sum("count")).first()[0]
 
 
+def check_star(star: Star) -> dict[str, TableHealth]:
+    """Count the rows and orphans of all six tables, with one aggregation over the ids alone."""
+    ids, is_missing = _id_usage(star), F.col("is_missing")
+    totals = ids.groupBy("dimension").agg(F.sum("hold"), sum_if(is_missing, "use"), F.sum("use").alias("fact_rows"))
+    per_dimension = totals.collect()
+    health = dict.fromkeys(STAR, TableHealth(0, 0))
+    for number, row_count, orphan_rows, _ in per_dimension:
+        health[list(DIMENSION_IDS)[number]] = TableHealth(row_count, orphan_rows)
+    is_broken = any(table.orphan_rows for table in health.values())
+    health[FACT] = TableHealth(
+        row_count=max((row.fact_rows for row in per_dimension), default=0),
+        orphan_rows=_rows_using(star[FACT], ids.where(is_missing)) if is_broken else 0,
+    )
+    return health
+
+
 def verify_star(star: Star) -> dict[str, TableHealth]:
     """Like ``check_star``, but raise unless every non-null id of the fact is in its dimension."""
     health = check_star(star)

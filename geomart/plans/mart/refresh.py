@@ -9,6 +9,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS
 from geomart.filesystem import Files
@@ -19,7 +20,7 @@ from geomart.plans.mart.publishing import publish_star
 from geomart.plans.mart.star import derive_star
 from geomart.schemas import FACT
 from geomart.scratch import scratch_folder
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 from geomart.sinks.releases import Release
 from geomart.sources.tables import read_table
 
@@ -36,17 +37,17 @@ def _describe(mart: Release) -> dict[str, object]:
         return {}
     counted = {
         "fact_rows": mart.read(FACT),
-        "tagged_rows": mart.read(FACT).where("neighborhood_id IS NOT NULL"),
+        "tagged_rows": mart.read(FACT).where(F.isnotnull("neighborhood_id")),
         "date_rows": mart.read("dim_date"),
         "detail_rows": mart.read("dim_crime_details"),
     }
-    return mart.notes | dict(zip(counted, side_by_side(mart.spark, lambda df: df.count(), counted.values())))
+    return mart.notes | dict(zip(counted, in_parallel(mart.spark, lambda df: df.count(), counted.values())))
 
 
 def refresh_once(pages: DataFrame, neighborhoods: DataFrame, target: str, run_date: date) -> dict[str, object]:
     """Do one run and return its record. A failed extract is not tried again; the previous mart then stays."""
     spark, extracts, mart = pages.sparkSession, f"{target}/extracts", f"{target}/mart"
-    runs = side_by_side(spark, lambda feed: extract_feed(pages, feed.name, extracts, run_date).get(run_date), FEEDS)
+    runs = in_parallel(spark, lambda feed: extract_feed(pages, feed.name, extracts, run_date).get(run_date), FEEDS)
     is_whole = {f"{feed.name}_ok": run is not None and not run.failed_pulls for feed, run in zip(FEEDS, runs)}
     if all(is_whole.values()):
         cleaned = [clean_extract(feed, read_extracts(spark, feed, extracts, run_date)) for feed in FEEDS]

@@ -6,16 +6,19 @@ functions of their values, and the ids of an incident's detail rows are reserved
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geomart.feeds import CRIME, FIRE, Feed
 from geomart.functions import keys
 from geomart.functions.clock import calendar_fields
+from geomart.functions.columns import or_zero
 from geomart.functions.geometry import to_wkt
 from geomart.operators.align import conform, union_all, unite
 from geomart.operators.numbering import reserve_ids
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.cleaning import clean_feed
-from geomart.plans.mart.flat import read_incidents
+from geomart.plans.mart.flat import is_from, read_incidents
 from geomart.plans.mart.neighborhoods import FEATURE, index_map, read_map, read_map_index
 from geomart.schemas import DIMENSION_IDS, FACT, INCIDENT, STAR
 from geomart.scratch import staged
@@ -23,7 +26,7 @@ from geomart.sources.tables import FeedRows, read_feeds
 
 Star = dict[str, DataFrame]
 
-_ROWS_OF_INCIDENT = "greatest(size(features), 1)"
+_NATURAL_KEY = ["incident_type", FIRE.key, CRIME.key]
 
 
 def clean_feeds(feeds: FeedRows) -> list[DataFrame]:
@@ -37,52 +40,52 @@ def tagged_incidents(cleaned: Iterable[DataFrame], index: PolygonIndex) -> DataF
     The rows of an incident have the consecutive ids ``first_id`` to ``first_id + incident_rows - 1``.
     """
     incidents = index.tag(unite(cleaned, INCIDENT), "features")
-    natural_key = ["incident_type", "incident_number", "report_number"]
+    incidents = incidents.withColumn("incident_rows", F.greatest(F.size("features"), F.lit(1)))
     return (
-        reserve_ids(incidents, natural_key, "first_id", count=_ROWS_OF_INCIDENT)
-        .selectExpr("*", f"{_ROWS_OF_INCIDENT} AS incident_rows", "posexplode_outer(features) AS (nth, feature)")
-        .selectExpr(
-            "first_id + coalesce(nth, 0) AS incident_id", *INCIDENT.names, "feature.*", "first_id", "incident_rows"
-        )
+        reserve_ids(incidents, _NATURAL_KEY, "first_id", count=F.col("incident_rows"))
+        .select("*", F.posexplode_outer("features").alias("nth", "feature"))
+        .withColumn("incident_id", F.col("first_id") + or_zero("nth"))
+        .select("incident_id", *INCIDENT.names, "feature.*", "first_id", "incident_rows")
     )
 
 
 def type_dimension(incidents: DataFrame) -> DataFrame:
     """One row per incident type that occurs."""
     types = incidents.select("incident_type").distinct()
-    return types.selectExpr(f"{keys.incident_type_id('incident_type')} AS incident_type_id", "incident_type")
+    return types.select(keys.incident_type_id("incident_type").alias("incident_type_id"), "incident_type")
 
 
 def neighborhood_dimension(features: DataFrame) -> DataFrame:
     """One row per distinct outline and pair of names of a parsed map."""
-    return features.selectExpr(
-        f"{keys.neighborhood_id('district', 'neighborhood')} AS neighborhood_id",
+    return features.select(
+        keys.neighborhood_id("district", "neighborhood").alias("neighborhood_id"),
         "district",
         "neighborhood",
-        f"{to_wkt('geometry_type', 'polygons')} AS geometry",
+        to_wkt("geometry_type", "polygons").alias("geometry"),
     ).distinct()
 
 
 def date_dimension(incidents: DataFrame) -> DataFrame:
     """One row per distinct incident time, null included."""
     times = incidents.select("datetime").distinct()
-    return times.selectExpr(f"{keys.date_id('datetime')} AS date_id", "datetime", *calendar_fields("datetime"))
+    return times.select(keys.date_id("datetime").alias("date_id"), "datetime").withColumns(calendar_fields("datetime"))
 
 
-def detail_dimension(incidents: DataFrame, name: str) -> DataFrame:
-    """The detail dimension ``name``: one row per incident row, under that row's id."""
-    return conform(incidents.withColumnRenamed("incident_id", DIMENSION_IDS[name]), STAR[name])
+def detail_dimension(incidents: DataFrame, feed: Feed) -> DataFrame:
+    """The detail dimension of a feed: one row per incident row, under that row's id."""
+    return conform(incidents.withColumnRenamed("incident_id", DIMENSION_IDS[feed.details]), STAR[feed.details])
 
 
-def with_dimension_ids(incidents: DataFrame, detail_id: str, has_neighborhood: str) -> DataFrame:
+def with_dimension_ids(incidents: DataFrame, detail_id: Column, has_neighborhood: Column) -> DataFrame:
     """Add the five ids of a fact row. ``detail_id`` leads to the detail dimension of the row's own feed."""
-    return incidents.selectExpr(
-        "*",
-        f"IF({has_neighborhood}, {keys.neighborhood_id('district', 'neighborhood')}, NULL) AS neighborhood_id",
-        f"{keys.date_id('datetime')} AS date_id",
-        f"{keys.incident_type_id('incident_type')} AS incident_type_id",
-        f"IF(incident_type = 'crime', {detail_id}, NULL) AS crime_detail_id",
-        f"IF(incident_type = 'fire', {detail_id}, NULL) AS fire_detail_id",
+    return incidents.withColumns(
+        {
+            "neighborhood_id": F.when(has_neighborhood, keys.neighborhood_id("district", "neighborhood")),
+            "date_id": keys.date_id("datetime"),
+            "incident_type_id": keys.incident_type_id("incident_type"),
+            "crime_detail_id": F.when(is_from(CRIME), detail_id),
+            "fire_detail_id": F.when(is_from(FIRE), detail_id),
+        }
     )
 
 
@@ -92,11 +95,12 @@ def fact_table(incidents: DataFrame) -> DataFrame:
     An incident inside k features has k rows and k detail rows, and so k * k fact rows. One without a number
     meets no detail row, and a feature that lacks one of its names no neighborhood row.
     """
-    is_numbered = "coalesce(incident_number, report_number) IS NOT NULL"
-    detail_ids = f"IF({is_numbered}, sequence(first_id, first_id + incident_rows - 1), NULL)"
-    rows = incidents.selectExpr("*", f"explode_outer({detail_ids}) AS detail_id")
-    is_named = "district IS NOT NULL AND neighborhood IS NOT NULL"
-    return conform(with_dimension_ids(rows, "detail_id", is_named), STAR[FACT])
+    first_id = F.col("first_id")
+    is_numbered = F.isnotnull(FIRE.key) | F.isnotnull(CRIME.key)
+    detail_ids = F.when(is_numbered, F.sequence(first_id, first_id + F.col("incident_rows") - 1))
+    rows = incidents.withColumn("detail_id", F.explode_outer(detail_ids))
+    is_named = F.isnotnull("district") & F.isnotnull("neighborhood")
+    return conform(with_dimension_ids(rows, F.col("detail_id"), is_named), STAR[FACT])
 
 
 def derive_star(cleaned: Iterable[DataFrame], features: DataFrame, members_only: bool = False) -> Star:
@@ -104,32 +108,34 @@ def derive_star(cleaned: Iterable[DataFrame], features: DataFrame, members_only:
 
     Each detail dimension has an all-null row for every row of the other feed; ``members_only`` omits those.
     """
-    incidents = staged(tagged_incidents(cleaned, index_map(features)))
+    incidents = staged(tagged_incidents(cleaned, index_map(features)).drop("feature_id"))
 
-    def details(feed_name: str) -> DataFrame:
-        rows = incidents.where(f"incident_type = '{feed_name}'") if members_only else incidents
-        return detail_dimension(rows, f"dim_{feed_name}_details")
+    def details(feed: Feed) -> DataFrame:
+        return detail_dimension(incidents.where(is_from(feed)) if members_only else incidents, feed)
 
     return {
         "dim_incident_type": type_dimension(incidents),
         "dim_neighborhood": neighborhood_dimension(features),
         "dim_date": date_dimension(incidents),
-        "dim_crime_details": details("crime"),
-        "dim_fire_details": details("fire"),
+        "dim_crime_details": details(CRIME),
+        "dim_fire_details": details(FIRE),
         FACT: fact_table(incidents),
     }
 
 
+def _read_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tagged_incidents(clean_feeds(read_feeds(spark, data_dir)), read_map_index(spark, data_dir))
+
+
 def all_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cleaned feeds on one schema, with one row per incident and feature that contains it."""
-    incidents = tagged_incidents(clean_feeds(read_feeds(spark, data_dir)), read_map_index(spark, data_dir))
-    return incidents.selectExpr("incident_id", *INCIDENT.names, *FEATURE)
+    return _read_tagged(spark, data_dir).select("incident_id", *INCIDENT.names, *FEATURE)
 
 
 def dim_incident_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of the incident types that occur."""
-    feeds = read_feeds(spark, data_dir)
-    return type_dimension(union_all(rows.selectExpr(f"'{f.name}' AS incident_type") for f, rows in feeds.items()))
+    feeds = read_feeds(spark, data_dir).items()
+    return type_dimension(union_all(rows.select(F.lit(feed.name).alias("incident_type")) for feed, rows in feeds))
 
 
 def dim_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +150,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_crime_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crime detail dimension, with one row per tagged incident row."""
-    return detail_dimension(all_incidents(spark, data_dir), "dim_crime_details")
+    return detail_dimension(_read_tagged(spark, data_dir), CRIME)
 
 
 def dim_fire_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fire detail dimension, with one row per tagged incident row."""
-    return detail_dimension(all_incidents(spark, data_dir), "dim_fire_details")
+    return detail_dimension(_read_tagged(spark, data_dir), FIRE)
+
+
+def fact_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table alone. Its ids are those of the dimensions, even if these are built in other runs."""
+    return fact_table(_read_tagged(spark, data_dir))

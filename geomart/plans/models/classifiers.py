@@ -6,13 +6,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geomart.feeds import FIRE
+from geomart.functions.clock import wall_time
+from geomart.functions.columns import floor_div, is_true, or_zero, stack
 from geomart.functions.earth import grid_cell, is_located
-from geomart.functions.expressions import exprs, floor_div
-from geomart.operators.joins import join_per_key
+from geomart.operators.joins import skew_join
 from geomart.plans.mart.cleaning import crime_feed_clean
-from geomart.plans.mart.flat import incident_flat
+from geomart.plans.mart.flat import incident_flat, is_from
 from geomart.scratch import checkpointed
 
 TRAINING_CUT = date(2024, 7, 1)
@@ -20,26 +23,50 @@ TRAINING_CUT = date(2024, 7, 1)
 # Places are told apart down to about 25 metres. Votes are gathered on lattices with these spacings in cells:
 # from 50 metres to 7 kilometres, and one that spans the globe so that every place gets an answer.
 _CELLS_PER_DEGREE = 4096
-_SPACINGS = (2, 4, 8, 16, 32, 64, 256, 2**21)
+_SPACINGS = [2, 4, 8, 16, 32, 64, 256, 2**21]
 
-# What the call type model may know of a call.
-_CLUES = """array(
-    to_json(struct(district, neighborhood)),
-    concat('hours ', hour(datetime) div 3),
-    concat('month ', month(datetime)))"""
+_CELL = ["cell_x", "cell_y"]
+_NODE = ["node_x", "node_y", "spacing"]
 
 
 def _at_lattice_nodes(cells: DataFrame) -> DataFrame:
     """Each cell at the four nodes around it on every lattice, with its ``closeness`` to the node."""
-    closeness = " * ".join(f"abs(1 - d{axis} - (pmod(cell_{axis}, spacing) + 0.5D) / spacing)" for axis in "xy")
+    spacing = F.col("spacing")
+
+    def node(axis: str) -> Column:
+        return floor_div(f"cell_{axis}", spacing) + F.col(f"d{axis}")
+
+    def closeness(axis: str) -> Column:
+        return F.abs(1 - F.col(f"d{axis}") - (F.pmod(f"cell_{axis}", spacing) + 0.5) / spacing)
+
     return (
-        cells.selectExpr("*", f"explode(array{_SPACINGS}) AS spacing")
-        .selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (dx, dy)")
-        .selectExpr(
-            "* EXCEPT (dx, dy)",
-            *(f"{floor_div(f'cell_{axis}', 'spacing')} + d{axis} AS node_{axis}" for axis in "xy"),
-            f"{closeness} AS closeness",
-        )
+        cells.withColumn("spacing", F.explode(F.lit(_SPACINGS)))
+        .select("*", stack(["dx", "dy"], (0, 0), (0, 1), (1, 0), (1, 1)))
+        .withColumns({"node_x": node("x"), "node_y": node("y"), "closeness": closeness("x") * closeness("y")})
+        .drop("dx", "dy")
+    )
+
+
+def fit_beats(examples: DataFrame) -> DataFrame:
+    """The model: for every lattice node near an example, the ``winner`` of the vote there."""
+    return (
+        _at_lattice_nodes(examples.groupBy(*_CELL, "beat").count())
+        .groupBy(*_NODE, "beat")
+        .agg(F.sum(F.col("count") * F.col("closeness")).alias("votes"))
+        .groupBy(*_NODE)
+        .agg(F.max(F.struct("votes", "beat")).alias("winner"))
+    )
+
+
+def _elect(cells: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``predicted_beat`` of each distinct cell."""
+    support = F.col("winner.votes") * F.col("closeness") / F.col("spacing") ** 3
+    return (
+        skew_join(_at_lattice_nodes(checkpointed(cells)), model, _NODE, "inner")
+        .groupBy(*_CELL, "winner.beat")
+        .agg(F.sum(support).alias("score"))
+        .groupBy(*_CELL)
+        .agg(F.max(F.struct("score", "beat"))["beat"].alias("predicted_beat"))
     )
 
 
@@ -49,36 +76,27 @@ def predict_beats(reports: DataFrame, cut: date = TRAINING_CUT) -> DataFrame:
     This is a vote of nearby reports that never pairs two of them. Each report votes at the lattice nodes
     around it, each node keeps its winner, and a place adds up its nodes with finer lattices counting more.
     """
-    cell, node = ["cell_x", "cell_y"], ["spacing", "node_x", "node_y"]
     places = checkpointed(
-        reports.where(is_located("longitude", "latitude")).selectExpr(
+        reports.where(is_located()).select(
             "report_number",
             "beat",
-            f"beat IS NOT NULL AND (datetime < TIMESTAMP_NTZ '{cut}') IS TRUE AS is_example",
-            f"{grid_cell('longitude', _CELLS_PER_DEGREE)} AS cell_x",
-            f"{grid_cell('latitude', _CELLS_PER_DEGREE)} AS cell_y",
+            is_true(F.isnotnull("beat") & (F.col("datetime") < wall_time(cut))).alias("is_example"),
+            grid_cell("longitude", _CELLS_PER_DEGREE).alias("cell_x"),
+            grid_cell("latitude", _CELLS_PER_DEGREE).alias("cell_y"),
         )
     )
-    winners = (
-        _at_lattice_nodes(places.where("is_example").groupBy(*cell, "beat").count())
-        .groupBy(*node, "beat")
-        .agg(*exprs("sum(count * closeness) AS votes"))
-        .groupBy(*node)
-        .agg(*exprs("max(struct(votes, beat)) AS winner"))
-    )
+    examples, others = places.where(F.col("is_example")), places.where(~F.col("is_example"))
+    predictions = _elect(others.select(*_CELL).distinct(), fit_beats(examples))
+    return skew_join(others, predictions, _CELL).select("report_number", "beat", "predicted_beat")
 
-    def elect(cells: DataFrame) -> DataFrame:
-        return (
-            _at_lattice_nodes(cells)
-            .join(checkpointed(winners), node)
-            .groupBy(*cell, "_salts", "winner.beat")
-            .agg(*exprs("sum(winner.votes * closeness / pow(spacing, 3)) AS score"))
-            .groupBy(*cell, "_salts")
-            .agg(*exprs("max(struct(score, beat)).beat AS predicted_beat"))
-        )
 
-    predicted = join_per_key(places.where("NOT is_example"), cell, "report_number", answer=elect)
-    return predicted.select("report_number", "beat", "predicted_beat")
+def _clues() -> Column:
+    """What the call type model may know of a call: its neighborhood, three-hour watch and month."""
+    return F.array(
+        F.to_json(F.struct("district", "neighborhood")),
+        F.concat_ws(" ", F.lit("watch"), floor_div(F.hour("datetime"), 3)),
+        F.concat_ws(" ", F.lit("month"), F.month("datetime")),
+    )
 
 
 def fit_call_types(examples: DataFrame) -> PipelineModel:
@@ -97,24 +115,22 @@ def fit_call_types(examples: DataFrame) -> PipelineModel:
 def predict_call_types(flat: DataFrame, cut: date = TRAINING_CUT) -> DataFrame:
     """Learn from the fire calls before ``cut``; give each later one a type and the probability of its true type."""
     calls = checkpointed(
-        flat.where("incident_type = 'fire' AND located AND datetime IS NOT NULL AND category IS NOT NULL").selectExpr(
-            "incident_key AS incident_number",
-            "category AS fire_type",
-            f"{_CLUES} AS clues",
-            f"datetime < TIMESTAMP_NTZ '{cut}' AS is_example",
+        flat.where(is_from(FIRE) & F.col("located"))
+        .dropna(subset=["datetime", "category"])
+        .select(
+            F.col("incident_key").alias("incident_number"),
+            F.col("category").alias("fire_type"),
+            _clues().alias("clues"),
+            (F.col("datetime") < wall_time(cut)).alias("is_example"),
         )
     )
-    examples, later = calls.where("is_example"), calls.where("NOT is_example")
+    examples, later = calls.where(F.col("is_example")), calls.where(~F.col("is_example"))
     if examples.isEmpty():
-        scored = later.selectExpr("*", "string(NULL) AS predicted_type", "0D AS true_type_probability")
+        scored, probability = later.withColumn("predicted_type", F.lit(None).cast("string")), F.lit(0.0)
     else:
-        scored = (
-            fit_call_types(examples)
-            .transform(later)
-            .withColumn("probability", vector_to_array("probability"))
-            .selectExpr("*", "coalesce(get(probability, int(label)), 0D) AS true_type_probability")
-        )
-    return scored.select("incident_number", "fire_type", "predicted_type", "true_type_probability")
+        scored = fit_call_types(examples).transform(later)
+        probability = or_zero(F.get(vector_to_array(F.col("probability")), F.col("label").cast("int")))
+    return scored.select("incident_number", "fire_type", "predicted_type", probability.alias("true_type_probability"))
 
 
 def beat_from_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import double, exprs
+from geomart.feeds import FIRE
+from geomart.functions.columns import or_zero
+from geomart.functions.earth import to_degrees
 from geomart.operators.kmeans import fit_centres, move_centres, squared_distances
-from geomart.plans.mart.flat import incident_flat
+from geomart.plans.mart.flat import incident_flat, is_from
 from geomart.scratch import checkpointed
 from geomart.session import small_frame
 
@@ -20,45 +23,53 @@ def place_posts(flat: DataFrame, moves: int = 10, longitude_scale: float = LONGI
 
     Calls at one point are counted first and move as one weighted point. One row per district is collected.
     """
+    weight = F.col("weight")
     points = checkpointed(
-        flat.where("incident_type = 'fire' AND feature_id IS NOT NULL")
-        .groupBy("district", *exprs(f"double(longitude) * {double(longitude_scale)} AS x", "double(latitude) AS y"))
-        .agg(*exprs("count(*) AS weight"))
+        flat.where(is_from(FIRE) & F.isnotnull("feature_id"))
+        .groupBy("district", (to_degrees("longitude") * longitude_scale).alias("x"), to_degrees("latitude").alias("y"))
+        .agg(F.count("*").alias("weight"))
     )
-    starts = sorted(
-        points.where("district IS NOT NULL")
-        .groupBy("district")
-        .agg(*exprs("sum(x * weight) / sum(weight)", "sum(y * weight) / sum(weight)", "sum(weight)"))
-        .collect()
-    )
-    posts, calls = np.array([start[1:3] for start in starts]), [start[3] for start in starts]
+    mean = F.array(*(F.sum(F.col(axis) * weight) / F.sum(weight) for axis in "xy"))
+    by_district = points.where(F.isnotnull("district")).groupBy("district")
+    starts = sorted(by_district.agg(mean.alias("post"), F.sum(weight).alias("calls")).collect())
+
+    vectors = points.select(F.array("x", "y").alias("vector"), weight)
+    posts, calls = np.array([start.post for start in starts]), [start.calls for start in starts]
     for _ in range(moves if starts else 0):
         before = posts
-        posts, calls = move_centres(points.selectExpr("array(x, y) AS vector", "weight"), posts)
+        posts, calls = move_centres(vectors, posts)
         if np.array_equal(posts, before):
             break
     rows = [(start.district, x / longitude_scale, y, int(n)) for start, (x, y), n in zip(starts, posts, calls)]
     return small_frame(flat.sparkSession, rows, _POST)
 
 
+def _profiles(flat: DataFrame) -> DataFrame:
+    """Each neighborhood's ``incidents``, and as a ``vector`` their share in every call type and offense group."""
+    names = ["district", "neighborhood"]
+    kind = F.concat_ws(" ", "incident_type", "category").alias("kind")
+    counts = checkpointed(flat.dropna(subset=["feature_id", "category"]).groupBy(*names, kind).count())
+    shares = F.transform("kinds", lambda name: or_zero(F.col("counts")[name]) / F.col("incidents"))
+    return (
+        counts.groupBy(*names)
+        .agg(
+            F.sum("count").alias("incidents"),
+            F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("counts"),
+        )
+        .withColumn("kinds", counts.agg(F.sort_array(F.collect_set("kind"))).scalar())
+        .select(*names, "incidents", shares.alias("vector"))
+    )
+
+
 def cluster_profiles(flat: DataFrame, clusters: int = 6) -> DataFrame:
     """Split the neighborhoods into clusters by their shares of each call type and offense group."""
-    counts = checkpointed(
-        flat.where("feature_id IS NOT NULL AND category IS NOT NULL")
-        .groupBy("district", "neighborhood", *exprs("concat(incident_type, ' ', category) AS kind"))
-        .count()
-    )
-    profiles = checkpointed(
-        counts.groupBy("district", "neighborhood")
-        .agg(*exprs("sum(count) AS incidents", "map_from_entries(collect_list(struct(kind, count))) AS counts"))
-        .withColumn("kinds", counts.selectExpr("sort_array(collect_set(kind))").scalar())
-        .selectExpr("* EXCEPT (kinds, counts)", "transform(kinds, k -> coalesce(counts[k], 0) / incidents) AS vector")
-    )
-    centres = fit_centres(profiles.selectExpr("vector", "1 AS weight"), clusters)
-    return profiles.selectExpr("*", f"{squared_distances(centres)} AS squares").selectExpr(
-        "* EXCEPT (vector, squares)",
-        "int(array_position(squares, array_min(squares))) - 1 AS cluster_id",
-        "sqrt(array_min(squares)) AS distance",
+    profiles = checkpointed(_profiles(flat))
+    centres = fit_centres(profiles.withColumn("weight", F.lit(1)), clusters)
+    least = F.array_min("squares")
+    return (
+        profiles.withColumn("squares", squared_distances(centres))
+        .withColumns({"cluster_id": F.array_position("squares", least).cast("int") - 1, "distance": F.sqrt(least)})
+        .drop("vector", "squares")
     )
 
 

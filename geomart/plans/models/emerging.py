@@ -3,122 +3,137 @@
 This is a space-time permutation scan (Kulldorff and others, 2005) over squares of grid cells and runs of
 weeks. An area is expected to have the same share of the city's incidents in every period. Significance comes
 from a Poisson tail bound with a Bonferroni correction, which is cautious and needs no simulated replicas.
+
+Weeks are counted backwards from the last day. Everything before the scanned weeks is lumped into one more.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs
-from geomart.operators.align import union_all
+from geomart.functions.clock import day_of
+from geomart.functions.columns import each_between, floor_div
 from geomart.operators.dedupe import keep_one
 from geomart.plans.mart.flat import current_incidents, incident_records
-from geomart.plans.spatial.grids import count_by_cell, with_offsets
+from geomart.plans.spatial.grids import count_by_cell, spread_around, steps_away
 from geomart.scratch import checkpointed
 from geomart.sources.tables import read_feeds
 
-_AREA = ["incident_type", "cell_x", "cell_y", "reach"]
-_STRONGEST_FIRST = "score DESC, reach, cell_x, cell_y"
+_AREA = ["cell_x", "cell_y", "reach", "incident_type"]
+
+
+@dataclass(frozen=True)
+class Search:
+    """What to scan: squares of up to ``reach`` cells around a centre, in runs of weeks among the recent ones."""
+
+    recent_weeks: int = 26
+    run_lengths: Sequence[int] = (1, 2, 4, 8)
+    cells_per_degree: int = 200
+    reach: int = 2
+    alpha: float = 0.05
+
+    @property
+    def tests_per_cell(self) -> int:
+        return (self.reach + 1) * sum(self.recent_weeks - weeks + 1 for weeks in self.run_lengths)
+
 
+def _strongest_first() -> list[Column]:
+    return [F.desc("score"), *map(F.asc, ("reach", "centre_x", "centre_y"))]
 
-def _periods(counts: DataFrame, keys: Sequence[str], lengths: Sequence[int], recent_weeks: int) -> DataFrame:
+
+def _periods(counts: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
     """For each run of ``weeks`` that ends in a ``week`` with incidents: the count ``within`` it and ``overall``."""
-    series = f"PARTITION BY {', '.join(keys)}"
-    runs = ", ".join(
-        f"{n}, sum(incidents) OVER ({series} ORDER BY week RANGE BETWEEN CURRENT ROW AND {n - 1} FOLLOWING)"
-        for n in lengths
-    )
+    series, total = Window.partitionBy(*keys), F.sum("incidents")
+    runs = [total.over(series.orderBy("week").rangeBetween(0, weeks - 1)) for weeks in search.run_lengths]
+    by_length = F.map_from_arrays(F.lit(list(search.run_lengths)), F.array(*runs))
     return (
-        counts.selectExpr(*keys, "week", f"sum(incidents) OVER ({series}) AS overall", f"map({runs}) AS runs")
-        .selectExpr(*keys, "week", "overall", "explode(runs) AS (weeks, within)")
-        .where(f"week + weeks <= {recent_weeks}")
+        counts.select(*keys, "week", total.over(series).alias("overall"), by_length.alias("runs"))
+        .select(*keys, "week", "overall", F.explode("runs").alias("weeks", "within"))
+        .where(F.col("week") + F.col("weeks") <= search.recent_weeks)
     )
 
 
-def _best_periods(cells: DataFrame, reach: int, lengths: Sequence[int], recent_weeks: int) -> DataFrame:
+def _best_periods(cells: DataFrame, search: Search) -> DataFrame:
     """The most surprising period of each square around an occupied cell."""
     squares = (
-        with_offsets(cells, reach)
-        .selectExpr("*", f"explode(sequence(greatest(abs(dx), abs(dy)), {reach})) AS reach")
-        .groupBy("incident_type", *exprs("cell_x + dx AS cell_x", "cell_y + dy AS cell_y"), "reach", "week")
-        .agg(*exprs("sum(incidents) AS incidents", "any(dx = 0 AND dy = 0) AS is_centred"))
-        .selectExpr("*", f"any(is_centred) OVER (PARTITION BY {', '.join(_AREA)}) AS is_occupied")
-        .where("is_occupied")
-    )
-    weekly = cells.groupBy("incident_type", "week").agg(*exprs("sum(incidents) AS incidents"))
-    city = _periods(weekly, ["incident_type"], lengths, recent_weeks).selectExpr(
-        "incident_type", "week", "weeks", "within / overall AS city_share"
+        spread_around(cells, search.reach)
+        .withColumn("reach", each_between(steps_away(), search.reach))
+        .groupBy(*_AREA, "week")
+        .agg(F.sum("incidents").alias("incidents"), F.bool_or(steps_away() == 0).alias("in_centre"))
+        .withColumn("is_occupied", F.bool_or("in_centre").over(Window.partitionBy(*_AREA)))
+        .where(F.col("is_occupied"))
     )
+    weekly = cells.groupBy("incident_type", "week").agg(F.sum("incidents").alias("incidents"))
+    period = ["incident_type", "week", "weeks"]
+    city_share = (F.col("within") / F.col("overall")).alias("city_share")
+    observed, expected = F.col("observed"), F.col("expected")
     scored = (
-        _periods(squares, _AREA, lengths, recent_weeks)
-        .join(city, ["incident_type", "week", "weeks"])
-        .selectExpr(*_AREA, "week", "weeks", "within AS observed", "overall * city_share AS expected")
-        .where("observed > expected")
-        .selectExpr("*", "observed * ln(observed / expected) - (observed - expected) AS score")
+        _periods(squares, _AREA, search)
+        .join(F.broadcast(_periods(weekly, ["incident_type"], search).select(*period, city_share)), period)
+        .withColumns({"observed": F.col("within"), "expected": F.col("overall") * F.col("city_share")})
+        .where(observed > expected)
+        .withColumn("score", observed * F.log(observed / expected) - (observed - expected))
     )
-    return keep_one(scored, _AREA, "score DESC, weeks, week")
+    return keep_one(scored, _AREA, [F.desc("score"), "weeks", "week"])
 
 
-def _without_overlaps(areas: DataFrame, reach: int) -> DataFrame:
+def _with_p_value(areas: DataFrame, cells: DataFrame, search: Search) -> DataFrame:
+    observed, expected = F.col("observed"), F.col("expected")
+    tail = F.exp(-F.col("score")) / F.sqrt(observed * 2 * math.pi) * (observed + 1) / (observed + 1 - expected)
+    occupied = cells.groupBy("incident_type").agg(F.count_distinct("cell_x", "cell_y").alias("occupied"))
+    corrected = F.least(tail * F.col("occupied") * search.tests_per_cell, F.lit(1.0))
+    return areas.join(F.broadcast(occupied), "incident_type").withColumn("p_value", corrected)
+
+
+def _without_overlaps(areas: DataFrame) -> DataFrame:
     """The areas that share no cell with a stronger one."""
-    rivals = f"OVER (PARTITION BY incident_type, cell_x + dx, cell_y + dy ORDER BY {_STRONGEST_FIRST})"
+    rivals = Window.partitionBy("incident_type", "cell_x", "cell_y").orderBy(*_strongest_first())
     return (
-        with_offsets(areas, reach)
-        .where("greatest(abs(dx), abs(dy)) <= reach")
-        .selectExpr("*", f"row_number() {rivals} = 1 AS wins_cell")
+        areas.withColumns({"cell_x": F.col("centre_x"), "cell_y": F.col("centre_y")})
+        .transform(spread_around, F.col("reach"))
+        .withColumn("wins_cell", F.row_number().over(rivals) == 1)
         .groupBy(*areas.columns)
-        .agg(*exprs("every(wins_cell) AS wins_all"))
-        .where("wins_all")
+        .agg(F.every("wins_cell").alias("wins_all"))
+        .where(F.col("wins_all"))
     )
 
 
-def scan_for_clusters(
-    incidents: DataFrame,
-    last_day: date,
-    recent_weeks: int = 26,
-    lengths: Sequence[int] = (1, 2, 4, 8),
-    cells_per_degree: int = 200,
-    reach: int = 2,
-    alpha: float = 0.05,
-) -> DataFrame:
-    """Scan squares of up to ``reach`` cells around a centre, for runs of weeks among the ``recent_weeks``.
+def scan_for_clusters(incidents: DataFrame, last_day: date, search: Search = Search()) -> DataFrame:
+    """The separate areas with a ``p_value`` of at most ``search.alpha``, each with its most surprising period.
 
-    Returns the separate areas with a ``p_value`` of at most ``alpha``. The strongest area of each feed is listed
-    even if it is not significant, so that a quiet report shows how quiet it is.
+    The strongest area of each feed is listed even if it is not significant, so that a quiet report shows how
+    quiet it is. What is broadcast has one row per feed and period, whatever the size of the data.
     """
-    weeks_ago = f"least(int(datediff(DATE '{last_day}', date(datetime)) div 7), {recent_weeks}) AS week"
-    dated = incidents.where(f"date(datetime) <= DATE '{last_day}'")
-    cells = checkpointed(count_by_cell(dated, cells_per_degree, "incident_type", weeks_ago))
-    tests_per_cell = (reach + 1) * sum(recent_weeks - weeks + 1 for weeks in lengths)
-    tests = cells.groupBy("incident_type").agg(*exprs(f"count(DISTINCT cell_x, cell_y) * {tests_per_cell} AS tests"))
-    tail = "exp(-score) / sqrt(2 * pi() * observed) * (observed + 1) / (observed + 1 - expected)"
-    areas = checkpointed(
-        _best_periods(cells, reach, lengths, recent_weeks)
-        .join(tests, "incident_type")
-        .selectExpr("* EXCEPT (tests)", f"least(tests * {tail}, 1D) AS p_value")
-    )
-    strongest = keep_one(areas, ["incident_type"], _STRONGEST_FIRST)
-    reported = union_all([areas.where(f"p_value <= {alpha}"), strongest.where(f"p_value > {alpha}")])
-    return _without_overlaps(reported, reach).selectExpr(
+    days_ago = F.datediff(F.lit(last_day), day_of("datetime"))
+    week = F.least(floor_div(days_ago, 7).cast("int"), F.lit(search.recent_weeks)).alias("week")
+    cells = checkpointed(count_by_cell(incidents.where(days_ago >= 0), search.cells_per_degree, "incident_type", week))
+    best = _best_periods(cells, search).withColumnsRenamed({"cell_x": "centre_x", "cell_y": "centre_y"})
+    areas = checkpointed(_with_p_value(best, cells, search))
+    is_significant = F.col("p_value") <= search.alpha
+    strongest = keep_one(areas, ["incident_type"], _strongest_first())
+    x, y, reach = F.col("centre_x"), F.col("centre_y"), F.col("reach")
+    sides = {"west": x - reach, "south": y - reach, "east": x + reach + 1, "north": y + reach + 1}
+    return _without_overlaps(areas.where(is_significant).union(strongest.where(~is_significant))).select(
         "incident_type",
-        f"(cell_x - reach) / {cells_per_degree} AS west",
-        f"(cell_y - reach) / {cells_per_degree} AS south",
-        f"(cell_x + reach + 1) / {cells_per_degree} AS east",
-        f"(cell_y + reach + 1) / {cells_per_degree} AS north",
-        f"date_sub(DATE '{last_day}', 7 * (week + weeks) - 1) AS first_day",
-        f"date_sub(DATE '{last_day}', 7 * week) AS last_day",
+        *((side / search.cells_per_degree).alias(name) for name, side in sides.items()),
+        F.date_sub(F.lit(last_day), (F.col("week") + F.col("weeks")) * 7 - 1).alias("first_day"),
+        F.date_sub(F.lit(last_day), F.col("week") * 7).alias("last_day"),
         "observed",
         "expected",
-        "observed / expected AS relative_risk",
-        "score AS log_likelihood_ratio",
+        (F.col("observed") / F.col("expected")).alias("relative_risk"),
+        F.col("score").alias("log_likelihood_ratio"),
         "p_value",
-        f"p_value <= {alpha} AS is_significant",
+        is_significant.alias("is_significant"),
     )
 
 
 def emerging_cluster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and periods of the last half year with significantly more incidents than expected."""
     feeds = read_feeds(spark, data_dir)
-    last_day = incident_records(feeds).selectExpr("date(max(datetime) FILTER (WHERE datetime <= landed_at))").first()[0]
+    credible = F.when(F.col("datetime") <= F.col("landed_at"), day_of("datetime"))
+    last_day = incident_records(feeds).agg(F.max(credible)).first()[0]
     return scan_for_clusters(current_incidents(feeds), last_day or date.today())

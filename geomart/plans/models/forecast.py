@@ -3,9 +3,11 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs
+from geomart.functions.clock import day_of, wall_time
+from geomart.functions.columns import constant, each_between, floor_div, sum_if
 from geomart.plans.mart.flat import incident_flat
 
 FIRST_WEEK = date(2022, 1, 3)
@@ -43,28 +45,28 @@ def forecast_weeks(
     if odd_days or history < 1:
         raise ValueError("the cut must lie a whole number of weeks after the first week")
     series = ["incident_type", "district"]
-    weights = f"from_json('{_projection(history, horizon).tolist()}', 'array<array<double>>')"
-    citywide = "OVER (PARTITION BY incident_type, ahead)"
+    week, ahead, seen, own_fit = map(F.col, ["week", "ahead", "seen", "own_fit"])
+    weights = constant(_projection(history, horizon).tolist(), "array<array<double>>")
+    citywide = Window.partitionBy("incident_type", "ahead")
+    city_fit = F.sum(own_fit).over(citywide) * seen / F.sum(seen).over(citywide)
+    blend = (own_fit * seen + city_fit * _HALF_CREDIBLE) / (seen + _HALF_CREDIBLE)
     return (
-        flat.where(f"district IS NOT NULL AND datetime >= TIMESTAMP_NTZ '{first_week}'")
-        .groupBy(*series, *exprs(f"int(datediff(date(datetime), DATE '{first_week}') div 7) AS week"))
+        flat.where(F.isnotnull("district") & (F.col("datetime") >= wall_time(first_week)))
+        .groupBy(*series, floor_div(F.datediff(day_of("datetime"), F.lit(first_week)), 7).cast("int").alias("week"))
         .count()
-        .selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS ahead")
+        .withColumn("ahead", each_between(0, horizon - 1))
         .groupBy(*series, "ahead")
         .agg(
-            *exprs(
-                f"sum(count) FILTER (WHERE week < {history}) AS seen",
-                f"sum(count * get({weights}, week)[ahead]) AS own_fit",
-                f"sum(IF(week = {history} + ahead, count, 0)) AS actual",
-            )
+            sum_if(week < history, "count").alias("seen"),
+            F.sum(F.col("count") * F.get(weights, week)[ahead]).alias("own_fit"),
+            sum_if(week == ahead + history, "count").alias("actual"),
         )
-        .where("seen > 0")
-        .selectExpr("*", f"sum(own_fit) {citywide} * seen / sum(seen) {citywide} AS city_fit")
-        .selectExpr(
+        .where(seen > 0)
+        .select(
             *series,
-            f"date_add(DATE '{cut}', 7 * ahead) AS week_start",
+            F.date_add(F.lit(cut), ahead * 7).alias("week_start"),
             "actual",
-            f"greatest((seen * own_fit + {_HALF_CREDIBLE} * city_fit) / (seen + {_HALF_CREDIBLE}), 0D) AS forecast",
+            F.greatest(blend, F.lit(0.0)).alias("forecast"),
         )
     )
 

@@ -1,17 +1,20 @@
 """One register of places for the addresses of both feeds, however they were spelled."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from geomart.functions.addresses import one_slip_patterns, plain_address, standard_street
-from geomart.functions.expressions import exprs
-from geomart.operators.align import where_present
-from geomart.operators.joins import join_per_key
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from geomart.functions.addresses import plain_address, standard_street, typo_patterns
+from geomart.functions.columns import all_of, first_that_applies, floor_div
+from geomart.functions.parsing import captured
+from geomart.operators.costly import where_present
+from geomart.operators.joins import skew_join
 from geomart.plans.mart.flat import read_incidents
+from geomart.plans.reports.addresses import HOUSES_PER_BLOCK
 from geomart.scratch import checkpointed
 
 _NUMBER_AND_STREET = r"^(\d{1,9})(XX BLOCK OF)? (.+)\z"
 
-# A spelling is a slip for a similar one with this many times as many addresses, if it lies along that street,
+# A spelling is a typo for a similar one with this many times as many addresses, if it lies along that street,
 # give or take the margin. With the second ratio, it is one wherever it lies.
 _RATIO_IF_ALONG = 3
 _RATIO_ANYWHERE = 20
@@ -20,83 +23,96 @@ _MARGIN_DEGREES = 0.01
 
 def _parsed_addresses(incidents: DataFrame) -> DataFrame:
     """Each feed's distinct address keys, with their incidents, most usual point, number and street."""
-
-    def part(group: int) -> str:
-        return f"nullif(regexp_extract(plain, r'{_NUMBER_AND_STREET}', {group}), '')"
-
+    number, block_mark, street = (captured("plain", _NUMBER_AND_STREET, group) for group in (1, 2, 3))
+    usual_point = F.max(F.when(F.col("located"), F.struct("count", "longitude", "latitude")))
     return (
         where_present(incidents, "address_key")
-        .groupBy("incident_type", "address_key", "located", "longitude", "latitude")
+        .groupBy("address_key", "incident_type", "located", "longitude", "latitude")
         .count()
-        .groupBy("incident_type", "address_key")
-        .agg(*exprs("sum(count) AS incidents", "max(IF(located, struct(count, longitude, latitude), NULL)) AS point"))
-        .selectExpr("*", f"{plain_address('address_key')} AS plain")
-        .selectExpr("*", f"bigint({part(1)}) AS number", f"{part(2)} IS NOT NULL AS is_block", f"{part(3)} AS rest")
-        .selectExpr("* EXCEPT (plain, rest)", f"{standard_street('rest')} AS spelling")
+        .groupBy("address_key", "incident_type")
+        .agg(F.sum("count").alias("incidents"), usual_point.alias("point"))
+        .withColumn("plain", plain_address("address_key"))
+        .withColumns({"number": number.cast("long"), "is_block": block_mark.isNotNull(), "rest": street})
+        .withColumn("spelling", standard_street("rest"))
+        .drop("plain", "rest")
+    )
+
+
+def _spellings(addresses: DataFrame) -> DataFrame:
+    """Each spelling of a street, with its ``addresses`` and the low end, middle and high end of their points."""
+
+    def extent(coordinate: str) -> Column:
+        return F.percentile_approx(F.col("point")[coordinate].cast("double"), [0.02, 0.5, 0.98], 1000)
+
+    by_spelling = addresses.where(F.isnotnull("spelling")).groupBy("spelling")
+    return by_spelling.agg(
+        F.count("*").alias("addresses"), extent("longitude").alias("xs"), extent("latitude").alias("ys")
     )
 
 
 def _corrections(spellings: DataFrame) -> DataFrame:
-    """The street spellings that are slips, each with the ``meant`` one.
+    """The street spellings that are typos, each with the ``meant`` one.
 
-    All spellings that share a pattern are one slip apart, so the most used of each pattern is the only
-    candidate that matters and no two spellings are ever paired.
+    All spellings that share a pattern are one typo apart, so the most used of each pattern is the only
+    candidate that matters and no two spellings are ever paired. A pattern is shared by at most one spelling
+    per letter of the alphabet, so its window stays small.
     """
-    variants = spellings.where("spelling IS NOT NULL").selectExpr(
-        "struct(addresses, spelling, xs, ys) AS own", f"explode({one_slip_patterns('spelling')}) AS pattern"
+    own, best = F.col("own"), F.col("best")
+    lies_along = all_of(
+        own[axis][1].between(best[axis][0] - _MARGIN_DEGREES, best[axis][2] + _MARGIN_DEGREES) for axis in ("xs", "ys")
     )
-    lies_along = " AND ".join(
-        f"own.{axis}[1] BETWEEN best.{axis}[0] - {_MARGIN_DEGREES} AND best.{axis}[2] + {_MARGIN_DEGREES}"
-        for axis in ("xs", "ys")
+    ratio = F.when(lies_along, _RATIO_IF_ALONG).otherwise(_RATIO_ANYWHERE)
+    typos = checkpointed(
+        spellings.select(F.struct("addresses", "spelling", "xs", "ys").alias("own"))
+        .withColumn("pattern", F.explode(typo_patterns("own.spelling")))
+        .select(own, F.max(own).over(Window.partitionBy("pattern")).alias("best"))
+        .where(best["addresses"] > own["addresses"])
+        .groupBy(own)
+        .agg(F.max(best).alias("best"))
+        .where(best["addresses"] >= own["addresses"] * ratio)
+        .select("own.spelling", best["spelling"].alias("meant"))
     )
-    # A pattern is shared by at most one spelling per letter of the alphabet, so this window stays small.
-    slips = checkpointed(
-        variants.selectExpr("own", "max(own) OVER (PARTITION BY pattern) AS best")
-        .where("best.addresses > own.addresses")
-        .groupBy("own")
-        .agg(*exprs("max(best) AS best"))
-        .where(f"best.addresses >= own.addresses * IF({lies_along}, {_RATIO_IF_ALONG}, {_RATIO_ANYWHERE})")
-        .selectExpr("own.spelling", "best.spelling AS meant")
+    return typos.join(typos.select(F.col("spelling").alias("meant")), "meant", "left_anti")
+
+
+def _with_place(addresses: DataFrame) -> DataFrame:
+    is_block, number = F.col("is_block"), F.col("number")
+    block_no = F.when(is_block, number).otherwise(floor_div(number, HOUSES_PER_BLOCK))
+    return (
+        skew_join(addresses, _corrections(_spellings(addresses)), ["spelling"])
+        .withColumn("street", F.coalesce("meant", "spelling"))
+        .withColumn("block", F.concat(block_no, F.lit("XX BLOCK OF "), "street"))
+        .withColumn("place", F.when(is_block, F.col("block")).otherwise(F.concat(number, F.lit(" "), "street")))
     )
-    return slips.join(slips.selectExpr("spelling AS meant"), "meant", "left_anti")
 
 
 def register_places(incidents: DataFrame) -> DataFrame:
     """One row per feed and address key, with the ``place`` it stands for and the ``block`` that place is on.
 
     ``match`` tells how it got there: ``exact``, ``standardized`` (a note, accent or long word was dropped),
-    ``respelled`` (its street is a slip for a much more common one), or ``unparsed`` (it has no number and
+    ``respelled`` (its street is a typo for a much more common one), or ``unparsed`` (it has no number and
     street, and so no place). Numbers are never corrected, since a number that is one off is another house.
     """
-    addresses = checkpointed(_parsed_addresses(incidents))
-    of_spelling = [
-        "count(*) AS addresses",
-        "percentile_approx(double(point.longitude), array(0.02, 0.5, 0.98), 1000) AS xs",
-        "percentile_approx(double(point.latitude), array(0.02, 0.5, 0.98), 1000) AS ys",
-    ]
-
-    def correct(spellings: DataFrame) -> DataFrame:
-        spellings = checkpointed(spellings)
-        return spellings.select("spelling", "_salts").join(_corrections(spellings), "spelling")
-
-    placed = checkpointed(
-        join_per_key(addresses, ["spelling"], "address_key", of_spelling, correct)
-        .selectExpr("*", "coalesce(meant, spelling) AS street")
-        .selectExpr("*", "concat(IF(is_block, number, number div 100), 'XX BLOCK OF ', street) AS block")
-        .selectExpr("*", "IF(is_block, block, concat(number, ' ', street)) AS place")
+    addresses = checkpointed(_with_place(checkpointed(_parsed_addresses(incidents))))
+    places = (
+        addresses.where(F.isnotnull("place"))
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("place_spellings"),
+            F.sum("incidents").alias("place_incidents"),
+            F.max("point").alias("usual"),
+        )
     )
-    match = """CASE
-        WHEN place IS NULL THEN 'unparsed'
-        WHEN meant IS NOT NULL THEN 'respelled'
-        WHEN place = address_key THEN 'exact'
-        ELSE 'standardized'
-    END"""
-    of_place = ["count(*) AS place_spellings", "sum(incidents) AS place_incidents", "max(point) AS usual"]
-    return join_per_key(placed, ["place"], "address_key", of_place, lambda p: p.where("place IS NOT NULL")).selectExpr(
+    matches = {
+        "unparsed": F.isnull("place"),
+        "respelled": F.isnotnull("meant"),
+        "exact": F.col("place") == F.col("address_key"),
+    }
+    return skew_join(addresses, places, ["place"]).select(
         "incident_type",
         "address_key",
         "incidents",
-        f"{match} AS match",
+        first_that_applies(matches, otherwise="standardized").alias("match"),
         "place",
         "block",
         "street",

@@ -1,39 +1,43 @@
 """Crime records that plain cleaning would damage, and the offenses that it leaves out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME
-from geomart.functions.expressions import listed
+from geomart.functions.columns import any_of
 from geomart.operators.align import parse_columns
 from geomart.operators.dedupe import distinct_records, keep_latest
-from geomart.operators.joins import join_per_key
+from geomart.operators.joins import with_group_aggregates
 from geomart.operators.repair import rotate_left
-from geomart.plans.mart.cleaning import IS_SHIFTED, SHIFTED_COLUMNS, repair_crime_rows
+from geomart.plans.mart.cleaning import SHIFTED_COLUMNS, is_shifted, repair_crime_rows
 from geomart.schemas import CRIME_FEED, DELIVERY
 from geomart.scratch import checkpointed, scratch_folder
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 from geomart.sinks.tables import Target, write_tables
 from geomart.sources.tables import read_table
 
 ACCEPTED = "crime_accepted"
 QUARANTINE = "crime_quarantine"
 
+_GROUPS = ["A", "B"]
 _OFFENSE_CLASS = ["crime_against_category", "offense_parent_group", "offense", "offense_code"]
 
 
-def _unreadable(*columns: str) -> str:
-    return " OR ".join(f"(text.{name} IS NOT NULL AND {name} IS NULL)" for name in columns)
+def _is_unreadable(*names: str) -> Column:
+    return any_of(F.isnotnull(f"text.{name}") & F.isnull(name) for name in names)
 
 
-# Each rule sees the typed columns, and their repaired text in the struct ``text``.
-_RULES = {
-    "no_key": "coalesce(trim(report_number), '') = ''",
-    "bad_start": "offense_start_datetime IS NULL",
-    "bad_time": _unreadable("report_datetime", "offense_end_datetime"),
-    "bad_coordinate": _unreadable("longitude", "latitude"),
-    "time_order": "least(offense_end_datetime, report_datetime) < offense_start_datetime",
-    "bad_group": "group_a_b NOT IN ('A', 'B')",
-}
+def _broken_rules() -> Column:
+    """The names of the rules that a record breaks. They see its typed columns, and their text in ``text``."""
+    is_broken = {
+        "no_key": F.isnull("report_number") | (F.trim("report_number") == ""),
+        "bad_start": F.isnull("offense_start_datetime"),
+        "bad_time": _is_unreadable("report_datetime", "offense_end_datetime"),
+        "bad_coordinate": _is_unreadable("longitude", "latitude"),
+        "time_order": F.least("offense_end_datetime", "report_datetime") < F.col("offense_start_datetime"),
+        "bad_group": ~F.col("group_a_b").isin(_GROUPS),
+    }
+    return F.array_remove(F.array(*(F.when(broken, name).otherwise("") for name, broken in is_broken.items())), "")
 
 
 def screen_crimes(rows: DataFrame, target: Target) -> dict[str, DataFrame]:
@@ -41,22 +45,25 @@ def screen_crimes(rows: DataFrame, target: Target) -> dict[str, DataFrame]:
 
     Returns the two tables as written, after checking that no record was lost or doubled.
     """
-    spark, columns = rows.sparkSession, listed(CRIME_FEED.names)
-    repaired = repair_crime_rows(distinct_records(rows).selectExpr("*", f"struct({columns}) AS raw"))
-    broken = ", ".join(f"IF({rule}, array('{reason}'), array())" for reason, rule in _RULES.items())
+    spark, values, is_bad = rows.sparkSession, F.struct(*CRIME_FEED.names), F.size("reasons") > 0
     judged = checkpointed(
-        parse_columns(repaired.selectExpr("*", f"struct({columns}) AS text"), CRIME_FEED)
-        .selectExpr("* EXCEPT (text)", f"concat({broken}) AS reasons")
-        .selectExpr("* EXCEPT (raw)", "IF(size(reasons) > 0, raw, NULL) AS raw")
+        distinct_records(rows)
+        .withColumn("raw", values)
+        .transform(repair_crime_rows)
+        .withColumn("text", values)
+        .transform(parse_columns, CRIME_FEED)
+        .withColumn("reasons", _broken_rules())
+        .withColumn("raw", F.when(is_bad, F.col("raw")))
+        .drop("text")
     )
     tables = {
-        ACCEPTED: judged.where("size(reasons) = 0").selectExpr(*DELIVERY.names, *CRIME_FEED.names),
-        QUARANTINE: judged.where("size(reasons) > 0").selectExpr(*DELIVERY.names, "raw.*", "reasons"),
+        ACCEPTED: judged.where(~is_bad).select(*DELIVERY.names, *CRIME_FEED.names),
+        QUARANTINE: judged.where(is_bad).select(*DELIVERY.names, "raw.*", "reasons"),
     }
     write_tables(tables, target, "overwrite")
     written = {name: target.read(spark, name, table.schema) for name, table in tables.items()}
     counted = [rows.select("record_id").distinct(), *written.values()]
-    records, accepted, quarantined = side_by_side(spark, lambda df: df.count(), counted)
+    records, accepted, quarantined = in_parallel(spark, lambda df: df.count(), counted)
     if accepted + quarantined != records:
         raise RuntimeError(f"{accepted} accepted and {quarantined} quarantined records do not add up to {records}")
     return written
@@ -64,28 +71,31 @@ def screen_crimes(rows: DataFrame, target: Target) -> dict[str, DataFrame]:
 
 def repair_leftovers(rows: DataFrame) -> DataFrame:
     """The shifted records without a numeric latitude, repaired. Their group, one column late, gives them away."""
-    missed = rows.where(f"crime_against_category IN ('A', 'B') AND NOT {IS_SHIFTED}")
-    return rotate_left(distinct_records(missed), SHIFTED_COLUMNS, "true").drop("landed_at")
+    missed = rows.where(F.col("crime_against_category").isin(_GROUPS) & ~is_shifted())
+    return rotate_left(distinct_records(missed), SHIFTED_COLUMNS, F.lit(True)).drop("landed_at")
 
 
 def current_offenses(rows: DataFrame) -> DataFrame:
     """The newest record of every offense of every numbered report."""
-    offenses = keep_latest(repair_crime_rows(rows.where("report_number IS NOT NULL")), ["report_number", "offense_id"])
-    return offenses.selectExpr("report_number", "offense_id", "record_id", *_OFFENSE_CLASS)
+    offense = ["report_number", "offense_id"]
+    numbered = repair_crime_rows(rows.where(F.isnotnull("report_number")))
+    return keep_latest(numbered, offense).select(*offense, "record_id", *_OFFENSE_CLASS)
 
 
 def offense_bridge(rows: DataFrame) -> DataFrame:
     """The current offenses, with weights that add up to 1 per report and a mark on the one in the mart."""
-    of_report = ["count(*) AS report_offenses", "max(record_id) AS newest"]
-    return join_per_key(checkpointed(current_offenses(rows)), ["report_number"], "record_id", of_report).selectExpr(
-        "* EXCEPT (newest)", "1D / report_offenses AS weight", "record_id = newest AS in_mart"
+    of_report = [F.count("*").alias("report_offenses"), F.max("record_id").alias("newest")]
+    return (
+        with_group_aggregates(checkpointed(current_offenses(rows)), ["report_number"], *of_report)
+        .withColumns({"weight": 1 / F.col("report_offenses"), "in_mart": F.col("record_id") == F.col("newest")})
+        .drop("newest")
     )
 
 
 def crime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that a crime record breaks, as read back from the quarantine."""
     written = screen_crimes(read_table(spark, data_dir, CRIME.table), Target(scratch_folder(spark, "screened")))
-    return written[QUARANTINE].selectExpr("record_id", "explode(reasons) AS reason", "report_number")
+    return written[QUARANTINE].select("record_id", F.explode("reasons").alias("reason"), "report_number")
 
 
 def leftover_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:

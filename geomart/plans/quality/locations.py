@@ -1,14 +1,17 @@
 """Incidents whose place is missing, wrong or off the map, and how to recover it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs
-from geomart.operators.joins import lookup
+from geomart.functions.columns import first_that_applies, or_zero
+from geomart.functions.parsing import captured
+from geomart.operators.joins import skew_join
 from geomart.operators.nearest import with_nearest_shape
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.cleaning import fire_feed_clean
-from geomart.plans.mart.flat import INCIDENT_KEY, incident_flat, read_incidents
-from geomart.plans.mart.neighborhoods import FEATURE, read_map, read_map_index, with_neighborhood
+from geomart.plans.mart.flat import INCIDENT_KEY, read_incidents
+from geomart.plans.mart.neighborhoods import FEATURE, index_map, read_map, read_map_index, with_neighborhood
+from geomart.schemas import COORDINATE
 from geomart.scratch import checkpointed
 
 FALLBACK_METRES = 500
@@ -20,70 +23,73 @@ _POINT_TEXT = rf"^POINT \({_DEGREES} {_DEGREES}\)\z"
 
 def check_location_text(calls: DataFrame) -> DataFrame:
     """Compare each call's coordinates with its ``report_location``, and take the latter where it is better."""
-
-    def from_text(group: int) -> str:
-        return f"CAST(nullif(regexp_extract(report_location, r'{_POINT_TEXT}', {group}), '') AS decimal(25,20))"
-
-    verdict = """CASE
-        WHEN x IS NULL THEN 'no_text'
-        WHEN x = longitude AND y = latitude THEN 'agrees'
-        WHEN longitude IS NULL OR latitude IS NULL OR (longitude = 0 AND latitude = 0) THEN 'recovered'
-        WHEN x = latitude AND y = longitude THEN 'swapped'
-        ELSE 'differs'
-    END"""
+    x, y, longitude, latitude = map(F.col, ["x", "y", "longitude", "latitude"])
+    verdicts = {
+        "no_text": x.isNull(),
+        "agrees": (x == longitude) & (y == latitude),
+        "recovered": longitude.isNull() | latitude.isNull() | ((longitude == 0) & (latitude == 0)),
+        "swapped": (x == latitude) & (y == longitude),
+    }
+    text_is_better = F.col("verdict").isin("recovered", "swapped")
     return (
-        calls.selectExpr("*", f"{from_text(1)} AS x", f"{from_text(2)} AS y")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
+        calls.withColumn("x", captured("report_location", _POINT_TEXT, 1).cast(COORDINATE))
+        .withColumn("y", captured("report_location", _POINT_TEXT, 2).cast(COORDINATE))
+        .withColumn("verdict", first_that_applies(verdicts, otherwise="differs"))
+        .select(
             "incident_number",
             "verdict",
-            "IF(verdict IN ('recovered', 'swapped'), x, longitude) AS best_longitude",
-            "IF(verdict IN ('recovered', 'swapped'), y, latitude) AS best_latitude",
+            F.when(text_is_better, x).otherwise(longitude).alias("best_longitude"),
+            F.when(text_is_better, y).otherwise(latitude).alias("best_latitude"),
         )
     )
 
 
 def explain_untagged(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
     """The incidents that lie in no feature, each with the ``reason``."""
-    points = incidents.selectExpr(*INCIDENT_KEY, "longitude", "latitude")
-    untagged = index.tag(points, "inside").where("size(inside) = 0")
-    probed = index.tag(index.tag(untagged, "bordered", on_border=True), "mirrored", "latitude", "longitude")
-    reason = """CASE
-        WHEN longitude IS NULL OR latitude IS NULL THEN 'no_coordinates'
-        WHEN longitude = 0 AND latitude = 0 THEN 'zero_point'
-        WHEN size(bordered) > 0 THEN 'on_border'
-        WHEN size(mirrored) > 0 THEN 'swapped'
-        ELSE 'outside'
-    END"""
-    return probed.selectExpr(*points.columns, f"{reason} AS reason")
-
-
-def nearest_features(flat: DataFrame, features: DataFrame, metres: float = FALLBACK_METRES) -> DataFrame:
-    """The located incidents that lie in no feature, each with the nearest one within ``metres``."""
-    strays = flat.where("located AND feature_count = 0").selectExpr(*INCIDENT_KEY, "longitude", "latitude")
-    return with_nearest_shape(strays, features, FEATURE, metres, _MILLIMETRE).selectExpr(
-        *INCIDENT_KEY, *FEATURE, f"IF(distance_m < {_MILLIMETRE}, 0D, distance_m) AS distance_m"
+    points = incidents.select(*INCIDENT_KEY, "longitude", "latitude")
+    reasons = {
+        "no_coordinates": F.isnull("longitude") | F.isnull("latitude"),
+        "zero_point": (F.col("longitude") == 0) & (F.col("latitude") == 0),
+        "on_border": F.size("bordered") > 0,
+        "swapped": F.size("mirrored") > 0,
+    }
+    return (
+        index.tag(points, "inside")
+        .where(F.size("inside") == 0)
+        .transform(index.tag, "bordered", on_border=True)
+        .transform(index.tag, "mirrored", x="latitude", y="longitude")
+        .select(*points.columns, first_that_applies(reasons, otherwise="outside").alias("reason"))
     )
 
 
+def nearest_features(incidents: DataFrame, features: DataFrame, metres: float = FALLBACK_METRES) -> DataFrame:
+    """The located incidents that lie in no feature of a parsed map, each with the nearest within ``metres``."""
+    points = incidents.where(F.col("located")).select(*INCIDENT_KEY, "longitude", "latitude")
+    strays = index_map(features).tag(points, "inside").where(F.size("inside") == 0).drop("inside")
+    distance = F.when(F.col("distance_m") < _MILLIMETRE, 0.0).otherwise(F.col("distance_m"))
+    nearest = with_nearest_shape(strays, features, FEATURE, metres, tie_metres=_MILLIMETRE)
+    return nearest.select(*INCIDENT_KEY, *FEATURE, distance.alias("distance_m"))
+
+
 def fill_from_address(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
     """Give each unlocated incident the point that most incidents of its feed at its address have, and tag it."""
-    address = ["incident_type", "address_key"]
-    incidents = checkpointed(incidents.selectExpr(*INCIDENT_KEY, "address_key", "longitude", "latitude", "located"))
+    address, located = ["address_key", "incident_type"], F.col("located")
+    incidents = checkpointed(incidents.select(*INCIDENT_KEY, "address_key", "longitude", "latitude", located))
+    most_common_first = F.struct(-F.col("count"), "longitude", "latitude", "count")
     usual_points = (
-        incidents.where("located AND address_key IS NOT NULL")
+        incidents.where(located & F.isnotnull("address_key"))
         .groupBy(*address, "longitude", "latitude")
         .count()
         .groupBy(*address)
-        .agg(*exprs("sum(count) AS donors", "min(struct(-count, longitude, latitude, count)) AS usual"))
+        .agg(F.sum("count").alias("donors"), F.min(most_common_first).alias("usual"))
     )
-    unlocated = incidents.where("NOT located").selectExpr(*INCIDENT_KEY, "address_key")
-    filled = lookup(unlocated, usual_points, address, "incident_key").selectExpr(
+    unlocated = incidents.where(~located).select(*INCIDENT_KEY, "address_key")
+    filled = skew_join(unlocated, usual_points, address).select(
         *INCIDENT_KEY,
         "usual.longitude",
         "usual.latitude",
-        "coalesce(donors, 0) AS donors",
-        "coalesce(usual.count, 0) AS agreeing_donors",
+        or_zero("donors").alias("donors"),
+        or_zero("usual.count").alias("agreeing_donors"),
     )
     return with_neighborhood(filled, index).drop("feature_count", "feature_id")
 
@@ -100,7 +106,7 @@ def untagged_incident_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighborhood_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest neighborhood of the incidents that lie on a border or just off the map."""
-    return nearest_features(incident_flat(spark, data_dir), read_map(spark, data_dir))
+    return nearest_features(read_incidents(spark, data_dir), read_map(spark, data_dir))
 
 
 def address_coordinate_fill(spark: SparkSession, data_dir: str) -> DataFrame:

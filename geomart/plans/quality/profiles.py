@@ -1,9 +1,10 @@
 """What the raw feeds hold, and what becomes of their rows on the way to the mart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.feeds import FEEDS
-from geomart.functions.expressions import exprs, quoted
+from geomart.functions.columns import quoted, stack, sum_if
+from geomart.functions.keys import incident_type_id
 from geomart.operators.align import union_all
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
@@ -20,54 +21,47 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     The table is read once. Values are counted before the shuffle, so a dominant one costs nothing extra.
     """
-    cells = ", ".join(f"{number}, string({quoted(name)})" for number, name in enumerate(df.columns))
+    value = F.col("value")
+    cells = enumerate(F.col(quoted(name)).cast("string") for name in df.columns)
     measures = (
-        df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (number, value)")
+        df.select(stack(["number", "value"], *cells))
         .groupBy("number", "value")
         .count()
         .groupBy("number")
         .agg(
-            *exprs(
-                "sum(count) AS row_count",
-                "sum(count) FILTER (WHERE value IS NULL) AS null_count",
-                "count(value) AS distinct_count",
-                "sum(count) FILTER (WHERE trim(value) = '') AS blank_count",
-                "max(length(value)) AS max_length",
-                "max(count) FILTER (WHERE value IS NOT NULL) AS top_count",
-            )
+            F.sum("count").alias("row_count"),
+            sum_if(value.isNull(), "count").alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            sum_if(F.trim(value) == "", "count").alias("blank_count"),
+            F.max(F.length(value)).alias("max_length"),
+            F.max(F.when(value.isNotNull(), F.col("count"))).alias("top_count"),
         )
     )
     columns = [(number, field.name, field.dataType == TEXT) for number, field in enumerate(df.schema)]
     return (
         small_frame(df.sparkSession, columns, "number int, column_name string, is_text boolean")
         .join(measures, "number", "left")
-        .selectExpr(
-            "column_name",
-            *(f"coalesce({of}_count, 0) AS {of}_count" for of in ("row", "null", "distinct", "blank")),
-            "IF(is_text, max_length, NULL) AS max_length",
-            "coalesce(top_count, 0) AS top_count",
-        )
+        .fillna(0, [name for name in measures.columns if name.endswith("_count")])
+        .withColumn("max_length", F.when(F.col("is_text"), F.col("max_length")))
+        .drop("number", "is_text")
     )
 
 
 def repeated_keys(feeds: FeedRows) -> DataFrame:
     """The keys that are on several rows, and how many different categories, times and points those give."""
-    point = "IF(longitude IS NULL OR latitude IS NULL, NULL, struct(longitude, latitude))"
     return (
         incident_records(feeds)
         .groupBy(*INCIDENT_KEY)
         .agg(
-            *exprs(
-                "count(*) AS feed_rows",
-                "count(DISTINCT record_id) AS records",
-                "max(record_id) AS kept_record_id",
-                "count(DISTINCT category) AS categories",
-                "count(DISTINCT datetime) AS times",
-                f"count(DISTINCT {point}) AS points",
-            )
+            F.count("*").alias("feed_rows"),
+            F.count_distinct("record_id").alias("records"),
+            F.max("record_id").alias("kept_record_id"),
+            F.count_distinct("category").alias("categories"),
+            F.count_distinct("datetime").alias("times"),
+            F.count_distinct("longitude", "latitude").alias("points"),
         )
-        .where("feed_rows > 1")
-        .selectExpr("*", "greatest(categories, times, points) > 1 AS conflicting")
+        .where(F.col("feed_rows") > 1)
+        .withColumn("conflicting", F.greatest("categories", "times", "points") > 1)
     )
 
 
@@ -75,34 +69,39 @@ def reconcile(feeds: FeedRows, index: PolygonIndex) -> DataFrame:
     """Per feed, the row count at every step from delivery to the fact, taken from the steps of the build itself."""
     delivered = (
         incident_records(feeds)
-        .groupBy("incident_type", "record_id", *exprs("incident_key IS NULL AS has_no_key"))
+        .groupBy("incident_type", "record_id", F.isnull("incident_key").alias("has_no_key"))
         .count()
         .groupBy("incident_type")
-        .agg(*exprs("sum(count) AS feed_rows", "count(*) AS records", "count_if(has_no_key) AS null_key_records"))
+        .agg(
+            F.sum("count").alias("feed_rows"),
+            F.count("*").alias("records"),
+            F.count_if("has_no_key").alias("null_key_records"),
+        )
     )
     incidents = staged(tagged_incidents(clean_feeds(feeds), index))
-    tagged = incidents.groupBy("incident_type").agg(
-        *exprs(
-            "count_if(incident_id = first_id) AS incidents",
-            "count_if(incident_id = first_id AND datetime IS NULL) AS undated",
-            "count_if(feature_id IS NULL) AS untagged",
-            "count_if(incident_id = first_id AND incident_rows > 1) AS multi_tagged",
-            "count(*) AS incident_rows",
-        )
+    is_first_row = F.col("incident_id") == F.col("first_id")
+    tagged = incidents.groupBy("incident_type", incident_type_id("incident_type").alias("incident_type_id")).agg(
+        F.count_if(is_first_row).alias("incidents"),
+        F.count_if(is_first_row & F.isnull("datetime")).alias("undated"),
+        F.count_if(F.isnull("feature_id")).alias("untagged"),
+        F.count_if(is_first_row & (F.col("incident_rows") > 1)).alias("multi_tagged"),
+        F.count("*").alias("incident_rows"),
     )
-    type_name = " ".join(f"WHEN {feed.type_id} THEN '{feed.name}'" for feed in FEEDS)
     facts = (
         fact_table(incidents)
-        .groupBy(*exprs(f"CASE incident_type_id {type_name} END AS incident_type"))
-        .agg(*exprs("count(*) AS fact_rows", "count_if(neighborhood_id IS NULL) AS fact_rows_without_neighborhood"))
+        .groupBy("incident_type_id")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.isnull("neighborhood_id")).alias("fact_rows_without_neighborhood"),
+        )
     )
-    return delivered.join(tagged, "incident_type").join(facts, "incident_type")
+    return delivered.join(tagged, "incident_type").join(facts, "incident_type_id").drop("incident_type_id")
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every delivered column of both feeds."""
     return union_all(
-        profile_columns(rows.selectExpr(*feed.schema.names)).selectExpr(f"'{feed.name}' AS feed", "*")
+        profile_columns(rows.select(*feed.schema.names)).select(F.lit(feed.name).alias("feed"), "*")
         for feed, rows in read_feeds(spark, data_dir).items()
     )
 

@@ -1,14 +1,19 @@
 """Reports by address and by street block."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.functions.clock import DAY, from_micros, slot_of, to_micros
-from geomart.functions.expressions import exprs
-from geomart.operators.align import where_present
+from geomart.feeds import FIRE
+from geomart.functions.clock import DAY, day_of, from_micros, micros_in, slot_of, to_micros
+from geomart.functions.columns import floor_div, stack
+from geomart.functions.parsing import captured
+from geomart.operators.costly import where_present
 from geomart.operators.numbering import running_total
-from geomart.plans.mart.flat import COUNTS_BY_FEED, read_incidents
+from geomart.plans.mart.flat import counts_by_feed, is_from, read_incidents
 from geomart.scratch import checkpointed
 
+HOUSES_PER_BLOCK = 100
+
 _HOUSE_ADDRESS = r"(?s)^(\d{1,9}) (.+)\z"
 _BLOCK_ADDRESS = r"(?s)^(\d{1,9})XX BLOCK OF (.+)\z"
 
@@ -16,27 +21,23 @@ _BLOCK_ADDRESS = r"(?s)^(\d{1,9})XX BLOCK OF (.+)\z"
 def block_summary(incidents: DataFrame) -> DataFrame:
     """Incidents per street block, and the days on which a block had both a fire call and a crime."""
 
-    def part(group: int) -> str:
-        house, block = (f"regexp_extract(place, r'{form}', {group})" for form in (_HOUSE_ADDRESS, _BLOCK_ADDRESS))
-        return f"IF(incident_type = 'fire', {house}, {block})"
+    def part(group: int) -> Column:
+        of_house, of_block = (captured("place", form, group) for form in (_HOUSE_ADDRESS, _BLOCK_ADDRESS))
+        return F.when(is_from(FIRE), of_house).otherwise(of_block)
 
-    blocks = incidents.selectExpr("*", "rtrim(substring_index(address_key, ',', 1)) AS place").selectExpr(
-        "incident_type",
-        "date(datetime) AS day",
-        f"{part(2)} AS street",
-        f"bigint(nullif({part(1)}, '')) div IF(incident_type = 'fire', 100, 1) AS block_no",
-    )
+    fire, crime = F.col("fire_incidents"), F.col("crime_incidents")
+    block_no = floor_div("number", F.when(is_from(FIRE), HOUSES_PER_BLOCK).otherwise(1))
     return (
-        where_present(blocks, "block_no")
-        .groupBy("street", "block_no", "day")
-        .agg(*exprs(*COUNTS_BY_FEED))
+        incidents.withColumn("place", F.rtrim(F.substring_index("address_key", ",", 1)))
+        .select("incident_type", "datetime", part(1).cast("long").alias("number"), part(2).alias("street"))
+        .transform(where_present, "number")
+        .groupBy("street", block_no.alias("block_no"), day_of("datetime").alias("day"))
+        .agg(*counts_by_feed())
         .groupBy("street", "block_no")
         .agg(
-            *exprs(
-                "sum(fire) AS fire_incidents",
-                "sum(crime) AS crime_incidents",
-                "count(day) FILTER (WHERE fire > 0 AND crime > 0) AS shared_days",
-            )
+            F.sum(fire).alias("fire_incidents"),
+            F.sum(crime).alias("crime_incidents"),
+            F.count_if(F.isnotnull("day") & (fire > 0) & (crime > 0)).alias("shared_days"),
         )
     )
 
@@ -47,28 +48,26 @@ def frequent_callers(incidents: DataFrame, at_least: int = 3, days: int = 30) ->
     An incident raises its address's count when it happens and lowers it ``days`` later. The count at any
     moment is then a running total, which can be split by day where a sliding window could not.
     """
-    address = ["incident_type", "address_key"]
+    address, start = ["address_key", "incident_type"], F.col("start")
     moments = checkpointed(
-        where_present(incidents.where("datetime IS NOT NULL"), "address_key")
-        .selectExpr(*address, f"{to_micros('datetime')} AS start")
-        .selectExpr(*address, f"stack(2, start, 1, start + {days * DAY}, -1) AS (micros, step)")
+        where_present(incidents.where(F.isnotnull("datetime")), "address_key")
+        .select(*address, to_micros("datetime").alias("start"))
+        .select(*address, stack(["micros", "step"], (start, 1), (start + micros_in(days * DAY), -1)))
         .groupBy(*address, "micros")
-        .agg(*exprs("count_if(step > 0) AS new", "sum(step) AS step"))
+        .agg(F.count_if(F.col("step") > 0).alias("new"), F.sum("step").alias("step"))
     )
     return (
-        running_total(moments, address, "micros", slot_of("micros", DAY), "step", "recent")
-        .where("new > 0")
-        .groupBy(*address)
+        running_total(moments, address, "micros", slot_of("micros", DAY), "step", into="recent")
+        .where(F.col("new") > 0)
+        .groupBy("incident_type", "address_key")
         .agg(
-            *exprs(
-                "sum(new) AS incidents",
-                f"{from_micros('min(micros)')} AS first_datetime",
-                f"{from_micros('max(micros)')} AS last_datetime",
-                f"max(recent) AS peak_{days}_days",
-                f"{from_micros('min(struct(-recent, micros)).micros')} AS peak_end",
-            )
+            F.sum("new").alias("incidents"),
+            from_micros(F.min("micros")).alias("first_datetime"),
+            from_micros(F.max("micros")).alias("last_datetime"),
+            F.max("recent").alias(f"peak_{days}_days"),
+            from_micros(F.min_by("micros", F.struct(-F.col("recent"), "micros"))).alias("peak_end"),
         )
-        .where(f"incidents >= {at_least}")
+        .where(F.col("incidents") >= at_least)
     )
 
 

@@ -1,26 +1,35 @@
 """Totals by area, period and category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from geomart.functions.expressions import exprs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geomart.feeds import FEEDS
+from geomart.functions.clock import day_of
+from geomart.functions.columns import first_that_applies
 from geomart.operators.dedupe import top_per_key
 from geomart.operators.joins import with_totals
 from geomart.plans.mart.build import build_scratch_mart
-from geomart.plans.mart.flat import COUNTS_BY_FEED, incident_flat
+from geomart.plans.mart.flat import counts_by_feed, incident_flat
 from geomart.plans.mart.reading import resolve
 from geomart.plans.mart.star import Star
 
 
 def quarterly_report(star: Star) -> DataFrame:
     """Fact rows, and the incident rows they stand for, by quarter, district, type and category."""
+    category = F.coalesce(*(feed.category for feed in FEEDS)).alias("category")
     return (
         resolve(star)
-        .selectExpr("*", "coalesce(fire_type, offense_parent_group) AS category")
-        .groupBy("year", "quarter", "district", "incident_type", "category")
-        .agg(*exprs("count(*) AS fact_rows", "count(DISTINCT incident_id) AS incident_rows"))
+        .groupBy("year", "quarter", "district", "incident_type", category)
+        .agg(F.count("*").alias("fact_rows"), F.count_distinct("incident_id").alias("incident_rows"))
     )
 
 
+def _finest_grouped(coarse_to_fine: Sequence[str], otherwise: str) -> Column:
+    return first_that_applies({name: F.grouping(name) == 0 for name in reversed(coarse_to_fine)}, otherwise)
+
+
 def drill_down_totals(flat: DataFrame) -> DataFrame:
     """Totals for city, district and neighborhood, each for all time, by year and by quarter.
 
@@ -29,20 +38,18 @@ def drill_down_totals(flat: DataFrame) -> DataFrame:
     areas, periods = ["district", "neighborhood"], ["year", "quarter"]
     levels = [areas[:area_depth] + periods[:time_depth] for area_depth in range(3) for time_depth in range(3)]
     return (
-        flat.groupBy(*areas, *exprs("date(datetime) AS day"))
-        .agg(*exprs(*COUNTS_BY_FEED))
-        .selectExpr("*", "year(day) AS year", "quarter(day) AS quarter")
+        flat.groupBy(*areas, day_of("datetime").alias("day"))
+        .agg(*counts_by_feed())
+        .withColumns({"year": F.year("day"), "quarter": F.quarter("day")})
         .groupingSets(levels, *areas, *periods)
         .agg(
-            *exprs(
-                "array('neighborhood', 'district', 'city')[grouping(district) + grouping(neighborhood)] AS area_level",
-                "array('quarter', 'year', 'all')[grouping(year) + grouping(quarter)] AS time_level",
-                "sum(fire) AS fire_incidents",
-                "sum(crime) AS crime_incidents",
-                "count(DISTINCT day) AS active_days",
-            )
+            _finest_grouped(areas, "city").alias("area_level"),
+            _finest_grouped(periods, "all").alias("time_level"),
+            F.sum("fire_incidents").alias("fire_incidents"),
+            F.sum("crime_incidents").alias("crime_incidents"),
+            F.count_distinct("day").alias("active_days"),
         )
-        .selectExpr("area_level", "time_level", "* EXCEPT (area_level, time_level)")
+        .select("area_level", "time_level", *areas, *periods, "fire_incidents", "crime_incidents", "active_days")
     )
 
 
@@ -50,19 +57,12 @@ def top_categories(flat: DataFrame, count: int = 5) -> DataFrame:
     """The most frequent categories of each feed and neighborhood, with their share there against the city's."""
     feed = ["incident_type"]
     group = [*feed, "district", "neighborhood"]
-    counts = (
-        flat.where("feature_id IS NOT NULL AND category IS NOT NULL")
-        .groupBy(*group, "category")
-        .agg(*exprs("count(*) AS incidents"))
-    )
+    taken = flat.dropna(subset=["feature_id", "category"])
+    counts = taken.groupBy(*group, "category").agg(F.count("*").alias("incidents"))
     totals = with_totals(counts, "incidents", of_group=group, of_category=[*feed, "category"], of_feed=feed)
-    return top_per_key(totals, group, "incidents DESC, category", count).selectExpr(
-        *group,
-        "place",
-        "category",
-        "incidents",
-        "incidents / of_group AS share",
-        "(incidents / of_group) / (of_category / of_feed) AS city_ratio",
+    share, city_share = F.col("incidents") / F.col("of_group"), F.col("of_category") / F.col("of_feed")
+    return top_per_key(totals, group, [F.desc("incidents"), "category"], count).select(
+        *group, "place", "category", "incidents", share.alias("share"), (share / city_share).alias("city_ratio")
     )
 
 

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.functions.addresses import address_key
-from geomart.functions.clock import hours_between, month_start
-from geomart.functions.expressions import double, exprs
+from geomart.functions.clock import HOUR, elapsed, month_start
 from geomart.functions.keys import hash_key
-from geomart.operators.align import where_present
+from geomart.operators.costly import where_present
 from geomart.operators.dedupe import top_per_key
 from geomart.operators.joins import join_null_safe
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_flat, incident_records
@@ -26,9 +26,9 @@ _TRACKED_ADDRESSES = 6000
 def address_sketches(flat: DataFrame) -> DataFrame:
     """One mergeable summary of the addresses of each feed, district and year."""
     return (
-        where_present(flat.where("datetime IS NOT NULL AND district IS NOT NULL"), "address_key")
-        .groupBy("incident_type", "district", *exprs("year(datetime) AS year"))
-        .agg(*exprs("count(*) AS incidents", f"hll_sketch_agg(address_key, {_HYPERLOGLOG_BITS}) AS sketch"))
+        where_present(flat.dropna(subset=["datetime", "district"]), "address_key")
+        .groupBy("incident_type", "district", F.year("datetime").alias("year"))
+        .agg(F.count("*").alias("incidents"), F.hll_sketch_agg("address_key", _HYPERLOGLOG_BITS).alias("sketch"))
     )
 
 
@@ -36,33 +36,33 @@ def distinct_address_totals(sketches: DataFrame) -> DataFrame:
     """Estimates per district and year, and over all of either (null), in which an address counts once."""
     levels = [["incident_type", *level] for level in (["district", "year"], ["district"], ["year"], [])]
     return sketches.groupingSets(levels, *levels[0]).agg(
-        *exprs("sum(incidents) AS incidents", "hll_sketch_estimate(hll_union_agg(sketch)) AS addresses")
+        F.sum("incidents").alias("incidents"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses")
     )
 
 
 def landing_lags(records: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the hours from event to landing, per feed and month of landing."""
-    shares = ", ".join(double(percent / 100) for percent in percents)
-    lags = f"percentile_approx({hours_between('datetime', 'landed_at')}, array({shares}), {_QUANTILE_ACCURACY})"
-    percent = f"array({', '.join(map(str, percents))})[position]"
+    shares = [percent / 100 for percent in percents]
+    lags = F.percentile_approx(elapsed("datetime", "landed_at", HOUR), shares, _QUANTILE_ACCURACY)
     return (
-        records.groupBy(*exprs("incident_type AS feed", f"{month_start('landed_at')} AS landed_month"))
-        .agg(*exprs("count(datetime) AS row_count", f"{lags} AS lags"))
-        .selectExpr("*", "posexplode(lags) AS (position, lag_hours)")
-        .selectExpr("feed", "landed_month", f"{percent} AS pct", "row_count", "lag_hours")
+        records.groupBy(F.col("incident_type").alias("feed"), month_start("landed_at").alias("landed_month"))
+        .agg(F.count("datetime").alias("row_count"), lags.alias("lags"))
+        .select("*", F.posexplode("lags").alias("position", "lag_hours"))
+        .withColumn("pct", F.lit(list(percents))[F.col("position")])
+        .select("feed", "landed_month", "pct", "row_count", "lag_hours")
     )
 
 
 def dominant_addresses(records: DataFrame, share: float = 0.0045) -> DataFrame:
     """The addresses whose estimated count is at least ``share`` of their feed. Only summaries are shuffled."""
-    top = f"approx_top_k(address_key, {int(1 / share) + 1}, {_TRACKED_ADDRESSES})"
-    addresses = records.selectExpr("incident_type AS feed", f"{address_key('address')} AS address_key")
+    top = F.call_function("approx_top_k", "address_key", F.lit(int(1 / share) + 1), F.lit(_TRACKED_ADDRESSES))
     return (
-        where_present(addresses, "address_key")
+        records.select(F.col("incident_type").alias("feed"), address_key("address").alias("address_key"))
+        .transform(where_present, "address_key")
         .groupBy("feed")
-        .agg(*exprs("count(*) AS feed_rows", f"{top} AS top"))
-        .selectExpr("feed", "inline(top) AS (address_key, estimated_rows)", "feed_rows")
-        .where(f"estimated_rows >= {double(share)} * feed_rows")
+        .agg(F.count("*").alias("feed_rows"), top.alias("top"))
+        .select("feed", F.inline("top").alias("address_key", "estimated_rows"), "feed_rows")
+        .where(F.col("estimated_rows") >= F.col("feed_rows") * share)
     )
 
 
@@ -72,14 +72,11 @@ def sample_points(flat: DataFrame, size: int = 200) -> DataFrame:
     The incidents with the lowest hash of their key are taken, so a rerun draws the same ones.
     """
     stratum = ["incident_type", "district"]
-    points = checkpointed(
-        flat.where("feature_id IS NOT NULL").selectExpr(
-            *INCIDENT_KEY, "district", "neighborhood", "datetime", "longitude", "latitude"
-        )
-    )
-    drawn = top_per_key(points, stratum, f"{hash_key(*INCIDENT_KEY)}, incident_key", size)
+    columns = [*INCIDENT_KEY, "district", "neighborhood", "datetime", "longitude", "latitude"]
+    points = checkpointed(flat.where(F.isnotnull("feature_id")).select(*columns))
+    drawn = top_per_key(points, stratum, [hash_key(*INCIDENT_KEY), "incident_key"], size)
     sized = join_null_safe(drawn, points.groupBy(*stratum).count(), stratum)
-    return sized.selectExpr(*points.columns, f"count / least(count, {size}) AS weight")
+    return sized.select(*columns, (F.col("count") / F.least("count", F.lit(size))).alias("weight"))
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

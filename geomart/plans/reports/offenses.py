@@ -1,10 +1,11 @@
 """When offenses happen, how soon they are reported, and which come together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME
-from geomart.functions.clock import DAY, HOUR, hours_between, slot_of, to_micros
-from geomart.functions.expressions import exprs
+from geomart.functions.clock import DAY, HOUR, elapsed, micros_in, slot_of, to_micros
+from geomart.functions.columns import each_between
 from geomart.operators.joins import join_null_safe
 from geomart.operators.pairs import pair_counts
 from geomart.operators.quantiles import exact_quantiles
@@ -16,23 +17,20 @@ from geomart.sources.tables import read_table
 
 def delay_stats(reports: DataFrame) -> DataFrame:
     """Hours from offense to report per precinct and offense group. Negative delays are only counted."""
-    group = ["precinct", "offense_parent_group"]
-    delays = checkpointed(
-        reports.where("datetime IS NOT NULL AND report_datetime IS NOT NULL").selectExpr(
-            *group, "report_number", f"{hours_between('datetime', 'report_datetime')} AS hours"
-        )
-    )
+    group, hours = ["precinct", "offense_parent_group"], F.col("hours")
+    timed = reports.dropna(subset=["datetime", "report_datetime"])
+    delays = checkpointed(timed.select(*group, CRIME.key, elapsed("datetime", "report_datetime", HOUR).alias("hours")))
+    plausible = F.when(hours >= 0, hours)
     means = delays.groupBy(*group).agg(
-        *exprs(
-            "count_if(hours >= 0) AS reports",
-            "count_if(hours < 0) AS negative_delays",
-            "avg(hours) FILTER (WHERE hours >= 0) AS mean_hours",
-            "avg(int(hours <= 24)) FILTER (WHERE hours >= 0) AS within_day_share",
-        )
+        F.count(plausible).alias("reports"),
+        F.count_if(hours < 0).alias("negative_delays"),
+        F.avg(plausible).alias("mean_hours"),
+        F.avg((plausible <= 24).cast("int")).alias("within_day_share"),
+    )
+    quantiles = exact_quantiles(delays.where(hours >= 0), group, "hours", median_hours=0.5, p90_hours=0.9)
+    return join_null_safe(means, quantiles, group, "left").select(
+        *group, "reports", "negative_delays", "mean_hours", "median_hours", "p90_hours", "within_day_share"
     )
-    plausible = delays.where("hours >= 0")
-    quantiles = exact_quantiles(plausible, group, "hours", "report_number", median_hours=0.5, p90_hours=0.9)
-    return join_null_safe(means, quantiles, group, "left").selectExpr("* EXCEPT (within_day_share)", "within_day_share")
 
 
 def co_occurring_codes(offenses: DataFrame) -> DataFrame:
@@ -41,20 +39,20 @@ def co_occurring_codes(offenses: DataFrame) -> DataFrame:
     A report is reduced to its set of codes, which cannot outgrow the list of codes however many rows it has.
     """
     code_sets = checkpointed(
-        offenses.where("offense_code IS NOT NULL")
+        offenses.where(F.isnotnull("offense_code"))
         .groupBy("report_number")
-        .agg(*exprs("sort_array(collect_set(offense_code)) AS members"))
+        .agg(F.sort_array(F.collect_set("offense_code")).alias("members"))
         .groupBy("members")
         .count()
     )
-    all_reports = code_sets.selectExpr("coalesce(sum(count), 0)").first()[0]
-    return pair_counts(code_sets).selectExpr(
-        "a AS code_a",
-        "b AS code_b",
-        "together AS reports",
-        "with_a AS reports_a",
-        "with_b AS reports_b",
-        f"together / with_a * {all_reports} / with_b AS lift",
+    all_reports = code_sets.agg(F.sum("count")).first()[0] or 0
+    return pair_counts(code_sets).select(
+        F.col("a").alias("code_a"),
+        F.col("b").alias("code_b"),
+        F.col("together").alias("reports"),
+        F.col("with_a").alias("reports_a"),
+        F.col("with_b").alias("reports_b"),
+        (F.col("together") / F.col("with_a") * all_reports / F.col("with_b")).alias("lift"),
     )
 
 
@@ -64,29 +62,24 @@ def hour_weights(reports: DataFrame) -> DataFrame:
     The time that a span spends in an hour of the day has a closed form, so a span of decades costs no more
     than one of minutes.
     """
+    start, stop, hour = F.col("start"), F.col("stop"), F.col("hour")
+
+    def spent_in_hour(until: Column) -> Column:
+        """The microseconds from 1970 to ``until`` that fell in this hour of some day."""
+        whole_hour = F.lit(micros_in(HOUR))
+        on_last_day = F.pmod(until, micros_in(DAY)) - hour * whole_hour
+        return slot_of(until, DAY) * whole_hour + F.least(F.greatest(on_last_day, F.lit(0)), whole_hour)
 
-    def weight(hour: int) -> str:
-        by_end, by_start = (f"least(greatest({at} - {hour * HOUR}, 0), {HOUR})" for at in ("end_clock", "start_clock"))
-        return f"sum((days * {HOUR} + {by_end} - {by_start}) / span)"
-
-    spans = (
-        reports.where("datetime IS NOT NULL")
-        .selectExpr("*", f"{to_micros('datetime')} AS start")
-        .selectExpr("*", f"greatest({to_micros('offense_end_datetime')}, start + 1) AS stop")
-        .selectExpr(
-            "offense_parent_group",
-            "stop - start AS span",
-            f"{slot_of('stop', DAY)} - {slot_of('start', DAY)} AS days",
-            f"pmod(start, {DAY}) AS start_clock",
-            f"pmod(stop, {DAY}) AS end_clock",
-        )
-    )
     return (
-        spans.groupBy("offense_parent_group", *exprs(f"start_clock div {HOUR} AS start_hour"))
-        .agg(*exprs("count(*) AS count", f"array({', '.join(map(weight, range(24)))}) AS weights"))
-        .selectExpr("* EXCEPT (weights)", "posexplode(weights) AS (hour, weight)")
+        reports.where(F.isnotnull("datetime"))
+        .withColumns({"start": to_micros("datetime"), "start_hour": F.hour("datetime")})
+        .withColumn("stop", F.greatest(to_micros("offense_end_datetime"), start + 1))
+        .withColumn("hour", each_between(0, 23))
         .groupBy("offense_parent_group", "hour")
-        .agg(*exprs("sum(weight) AS weight", "sum(IF(hour = start_hour, count, 0)) AS starts"))
+        .agg(
+            F.sum((spent_in_hour(stop) - spent_in_hour(start)) / (stop - start)).alias("weight"),
+            F.count_if(hour == F.col("start_hour")).alias("starts"),
+        )
     )
 
 

@@ -4,52 +4,51 @@ Incidents are counted per period before any window is applied, so a window holds
 district, however busy its area is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.clock import month_start
-from geomart.functions.expressions import exprs
+from geomart.functions.clock import day_of, month_start
+from geomart.functions.columns import each_between, or_zero
 from geomart.plans.mart.flat import incident_flat
 
-_HOURS_PER_WEEK = 168
-
 
 def monthly_trend(flat: DataFrame) -> DataFrame:
     """Each neighborhood's count per month next to the month before, the year before and the last twelve."""
+    series = ["incident_type", "district", "neighborhood"]
+    by_month = Window.partitionBy(*series).orderBy(F.year("month_start") * 12 + F.month("month_start"))
 
-    def total(first: int, last: int, name: str) -> str:
-        return f"""coalesce(sum(incidents) OVER (
-            PARTITION BY incident_type, district, neighborhood ORDER BY 12 * year(month_start) + month(month_start)
-            RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING), 0) AS {name}"""
+    def total(first: int, last: int) -> Column:
+        return or_zero(F.sum("incidents").over(by_month.rangeBetween(first, last)))
 
     return (
-        flat.where("datetime IS NOT NULL")
-        .groupBy("incident_type", "district", "neighborhood", *exprs(f"{month_start('datetime')} AS month_start"))
-        .agg(*exprs("count(*) AS incidents"))
-        .selectExpr("*", total(1, 1, "month_before"), total(12, 12, "year_before"), total(11, 0, "last_12_months"))
-        .selectExpr("*", "try_divide(incidents - year_before, year_before) AS yearly_change")
+        flat.where(F.isnotnull("datetime"))
+        .groupBy(*series, month_start("datetime").alias("month_start"))
+        .agg(F.count("*").alias("incidents"))
+        .withColumns({"month_before": total(-1, -1), "year_before": total(-12, -12), "last_12_months": total(-11, 0)})
+        .withColumn("yearly_change", F.try_divide(F.col("incidents") - F.col("year_before"), "year_before"))
     )
 
 
 def weekly_rhythm(flat: DataFrame) -> DataFrame:
     """Each district's incidents in each of the 168 hours of the week, as a share and against the city's share."""
-    citywide = "OVER (PARTITION BY incident_type, slot)"
+    series, slot = ["incident_type", "district"], ["day_of_week", "hour"]
+    hour_of_week = F.col("day_of_week") * 24 + F.col("hour")
+    citywide = Window.partitionBy("incident_type", *slot)
     return (
-        flat.where("datetime IS NOT NULL")
-        .groupBy("incident_type", "district", *exprs("24 * (dayofweek(datetime) - 1) + hour(datetime) AS slot"))
+        flat.where(F.isnotnull("datetime"))
+        .groupBy(*series, F.dayofweek("datetime").alias("day_of_week"), F.hour("datetime").alias("hour"))
         .count()
-        .groupBy("incident_type", "district")
-        .agg(*exprs("map_from_entries(collect_list(struct(slot, count))) AS counts", "sum(count) AS total"))
-        .selectExpr("*", f"explode(sequence(0, {_HOURS_PER_WEEK - 1})) AS slot")
-        .selectExpr("* EXCEPT (counts)", "coalesce(counts[slot], 0) AS incidents")
-        .selectExpr(
-            "incident_type",
-            "district",
-            "int(slot div 24) + 1 AS day_of_week",
-            "slot % 24 AS hour",
-            "incidents",
-            "incidents / total AS share",
-            f"try_divide(incidents / total, sum(incidents) {citywide} / sum(total) {citywide}) AS city_ratio",
+        .groupBy(*series)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(hour_of_week, "count"))).alias("counts"),
+            F.sum("count").alias("total"),
         )
+        .withColumn("day_of_week", each_between(1, 7))
+        .withColumn("hour", each_between(0, 23))
+        .withColumn("incidents", or_zero(F.col("counts")[hour_of_week]))
+        .withColumn("share", F.col("incidents") / F.col("total"))
+        .withColumn("city_share", F.sum("incidents").over(citywide) / F.sum("total").over(citywide))
+        .select(*series, *slot, "incidents", "share", F.try_divide("share", "city_share").alias("city_ratio"))
     )
 
 
@@ -58,27 +57,30 @@ def spikes(flat: DataFrame, days: int = 28, deviations: int = 3, at_least: int =
 
     The test is multiplied out into whole numbers, so that a count exactly on the limit is never a spike.
     """
-    series = "PARTITION BY incident_type, district"
-    baseline = f"OVER ({series} ORDER BY unix_date(spike_date) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    series = ["incident_type", "district"]
+    by_day = Window.partitionBy(*series).orderBy(F.unix_date("spike_date"))
+    baseline = by_day.rangeBetween(-days, -1)
+    count, total = F.col("incidents").cast("decimal(16,0)"), F.col("total")
+    excess, spread = count * days - total, F.col("squares") * days - total * total
     return (
-        flat.where("datetime IS NOT NULL")
-        .groupBy("incident_type", "district", *exprs("date(datetime) AS spike_date"))
-        .agg(*exprs("CAST(count(*) AS decimal(16,0)) AS count"))
-        .selectExpr(
-            "*",
-            f"coalesce(sum(count) {baseline}, 0) AS total",
-            f"coalesce(sum(count * count) {baseline}, 0) AS squares",
-            f"datediff(spike_date, min(spike_date) OVER ({series})) AS age",
+        flat.where(F.isnotnull("datetime"))
+        .groupBy(*series, day_of("datetime").alias("spike_date"))
+        .agg(F.count("*").alias("incidents"))
+        .withColumns(
+            {
+                "total": or_zero(F.sum(count).over(baseline)),
+                "squares": or_zero(F.sum(count * count).over(baseline)),
+                "age": F.datediff("spike_date", F.min("spike_date").over(by_day)),
+            }
         )
-        .selectExpr("*", f"{days} * count - total AS excess", f"{days} * squares - total * total AS spread")
-        .where(f"age >= {days} AND count >= {at_least} AND excess > 0 AND excess * excess > {deviations**2} * spread")
-        .selectExpr(
-            "incident_type",
-            "district",
+        .where((F.col("age") >= days) & (count >= at_least))
+        .where((excess > 0) & (excess * excess > spread * deviations**2))
+        .select(
+            *series,
             "spike_date",
-            "bigint(count) AS incidents",
-            f"double(total) / {days} AS baseline_mean",
-            f"sqrt(spread) / {days} AS baseline_sd",
+            "incidents",
+            (total.cast("double") / days).alias("baseline_mean"),
+            (F.sqrt(spread) / days).alias("baseline_sd"),
         )
     )
 

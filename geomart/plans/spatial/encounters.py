@@ -1,66 +1,75 @@
 """Incidents that are close to each other in both place and time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FIRE
-from geomart.functions.clock import DAY, MINUTE, SECOND, from_micros
+from geomart.functions.clock import DAY, MICROSECOND, MINUTE, SECOND, from_micros, micros_in
 from geomart.operators.chains import with_chain
-from geomart.operators.proximity import PLACE_AND_TIME, with_events_near
-from geomart.plans.mart.flat import INCIDENT_KEY, read_incidents
+from geomart.operators.proximity import place_and_time, with_events_near
+from geomart.plans.mart.flat import INCIDENT_KEY, is_from, read_incidents
 from geomart.scratch import checkpointed
 
 SCENE_METRES = 200
 SCENE_WINDOW = 30 * MINUTE
 
-_HAS_PLACE_AND_TIME = "located AND datetime IS NOT NULL"
+
+def _with_place_and_time(incidents: DataFrame) -> DataFrame:
+    return incidents.where(F.col("located") & F.isnotnull("datetime"))
 
 
-def crimes_near_calls(incidents: DataFrame, metres: float = SCENE_METRES, window: int = SCENE_WINDOW) -> DataFrame:
+def crimes_near_calls(
+    incidents: DataFrame, metres: float = SCENE_METRES, window: timedelta = SCENE_WINDOW
+) -> DataFrame:
     """For each fire call, how many crimes began close by around its time, and the one nearest in time."""
-    placed = checkpointed(incidents.where(_HAS_PLACE_AND_TIME).selectExpr(*INCIDENT_KEY, *PLACE_AND_TIME))
-    calls = placed.where("incident_type = 'fire'").drop("incident_type")
-    crimes = placed.where("incident_type = 'crime'").selectExpr("x", "y", "micros", "struct(incident_key) AS event")
-    is_next_closer = "previous IS NULL OR next.micros - micros < micros - previous.micros"
+    placed = checkpointed(_with_place_and_time(incidents).select(*INCIDENT_KEY, *place_and_time()))
+    calls = placed.where(is_from(FIRE)).drop("incident_type")
+    crimes = placed.where(is_from(CRIME)).select("x", "y", "micros", F.struct("incident_key").alias("event"))
+    micros, previous, following = F.col("micros"), F.col("previous"), F.col("next")
+    is_next_closer = previous.isNull() | (following["micros"] - micros < micros - previous["micros"])
     return (
         with_events_near(calls, crimes, metres, before=window, after=window)
-        .selectExpr("*", f"IF({is_next_closer}, next, previous) AS closest")
-        .selectExpr(
-            "incident_key AS incident_number",
-            "events AS crimes",
-            "closest.event.incident_key AS closest_report",
-            f"(closest.micros - micros) / {SECOND}D AS gap_seconds",
+        .withColumn("closest", F.when(is_next_closer, following).otherwise(previous))
+        .select(
+            F.col("incident_key").alias("incident_number"),
+            F.col("events").alias("crimes"),
+            F.col("closest.event.incident_key").alias("closest_report"),
+            ((F.col("closest.micros") - micros) / micros_in(SECOND)).alias("gap_seconds"),
         )
     )
 
 
-def near_repeats(crimes: DataFrame, metres: float = SCENE_METRES, window: int = 14 * DAY) -> DataFrame:
+def near_repeats(crimes: DataFrame, metres: float = SCENE_METRES, window: timedelta = 14 * DAY) -> DataFrame:
     """For each crime, the latest strictly earlier one of its category that was close by within ``window``."""
+    event = F.struct("incident_key", F.struct("longitude", "latitude").alias("point")).alias("event")
     placed = checkpointed(
-        crimes.where(f"{_HAS_PLACE_AND_TIME} AND category IS NOT NULL").selectExpr(
-            "category", *PLACE_AND_TIME, "struct(incident_key, longitude, latitude) AS event"
-        )
+        _with_place_and_time(crimes).where(F.isnotnull("category")).select("category", *place_and_time(), event)
     )
-    just_before = placed.selectExpr("* EXCEPT (micros)", "micros - 1 AS micros")
-    return with_events_near(just_before, placed, metres, before=window - 1, after=0, by=["category"]).selectExpr(
-        "event.incident_key AS report_number",
+    just_before = placed.withColumn("micros", F.col("micros") - 1)
+    return with_events_near(just_before, placed, metres, window - MICROSECOND, timedelta(0), by=["category"]).select(
+        F.col("event.incident_key").alias("report_number"),
         "category",
-        "previous IS NOT NULL AS is_repeat",
-        "previous.event.incident_key AS prior_report",
-        f"{from_micros('previous.micros')} AS prior_datetime",
-        "previous.event.longitude = event.longitude AND previous.event.latitude = event.latitude AS same_point",
+        F.isnotnull("previous").alias("is_repeat"),
+        F.col("previous.event.incident_key").alias("prior_report"),
+        from_micros("previous.micros").alias("prior_datetime"),
+        (F.col("previous.event.point") == F.col("event.point")).alias("same_point"),
     )
 
 
-def call_groups(calls: DataFrame, metres: float = 100, gap: int = 10 * MINUTE) -> DataFrame:
+def call_groups(calls: DataFrame, metres: float = 100, gap: timedelta = 10 * MINUTE) -> DataFrame:
     """Each numbered call with the group of calls that it reaches through short steps in place and time."""
-    placed = calls.where(f"{_HAS_PLACE_AND_TIME} AND incident_key IS NOT NULL")
-    return with_chain(placed.selectExpr("incident_key", *PLACE_AND_TIME), "incident_key", metres, gap).selectExpr(
-        "incident_key AS incident_number",
-        "chain.key AS group_key",
-        "chain.size AS group_size",
-        f"{from_micros('chain.first')} AS group_start",
-        f"{from_micros('chain.last')} AS group_end",
-    )
+    numbered = _with_place_and_time(calls).where(F.isnotnull("incident_key"))
+    return with_chain(
+        numbered.select(F.col("incident_key").alias("incident_number"), *place_and_time()),
+        metres,
+        gap,
+        F.min("incident_number").alias("group_key"),
+        F.count("*").alias("group_size"),
+        from_micros(F.min("micros")).alias("group_start"),
+        from_micros(F.max("micros")).alias("group_end"),
+    ).drop("x", "y", "micros")
 
 
 def fire_crime_nearby(spark: SparkSession, data_dir: str) -> DataFrame:

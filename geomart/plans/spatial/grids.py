@@ -4,29 +4,38 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geomart.functions.columns import ColumnOrName, each_between, floor_div, stack, sum_if
 from geomart.functions.earth import grid_cell
-from geomart.functions.expressions import exprs, floor_div
 from geomart.operators.components import with_component
-from geomart.operators.joins import join_per_key
+from geomart.operators.joins import with_group_aggregates
 from geomart.plans.mart.flat import read_incidents
 from geomart.scratch import checkpointed
 
 ZOOM_LEVELS = (50, 200, 800)
 
 
-def count_by_cell(incidents: DataFrame, cells_per_degree: int, *keys: str) -> DataFrame:
+def count_by_cell(incidents: DataFrame, cells_per_degree: int, *keys: ColumnOrName) -> DataFrame:
     """The located ``incidents`` per grid cell and ``keys``."""
     x, y = grid_cell("longitude", cells_per_degree), grid_cell("latitude", cells_per_degree)
-    cells = incidents.where("located").groupBy(*exprs(*keys, f"{x} AS cell_x", f"{y} AS cell_y"))
-    return cells.agg(*exprs("count(*) AS incidents"))
+    cells = incidents.where(F.col("located")).groupBy(*keys, x.alias("cell_x"), y.alias("cell_y"))
+    return cells.agg(F.count("*").alias("incidents"))
 
 
-def with_offsets(cells: DataFrame, reach: int) -> DataFrame:
-    """Each row once per step ``dx``, ``dy`` to a cell of the square around it, its own included."""
-    steps = f"explode(sequence({-reach}, {reach}))"
-    return cells.selectExpr("*", f"{steps} AS dx").selectExpr("*", f"{steps} AS dy")
+def spread_around(cells: DataFrame, reach: Column | int) -> DataFrame:
+    """Each row moved to every cell of the square around it, its own included, by the steps ``dx`` and ``dy``."""
+    return (
+        cells.withColumn("dx", each_between(-reach, reach))
+        .withColumn("dy", each_between(-reach, reach))
+        .withColumns({"cell_x": F.col("cell_x") + F.col("dx"), "cell_y": F.col("cell_y") + F.col("dy")})
+    )
+
+
+def steps_away() -> Column:
+    """How far ``spread_around`` has moved a row, counting a diagonal step as one."""
+    return F.greatest(F.abs("dx"), F.abs("dy"))
 
 
 def heat_map(incidents: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
@@ -35,44 +44,43 @@ def heat_map(incidents: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) ->
     Incidents are counted once, on a grid that subdivides all levels; the rest works on those counts.
     """
     finest = math.lcm(*zoom_levels)
-    levels = ", ".join(f"{level}, {finest // level}" for level in zoom_levels)
-    grid = ["incident_type", "cells_per_degree"]
+    cell = ["incident_type", "cells_per_degree", "cell_x", "cell_y"]
     counts = (
         count_by_cell(incidents, finest, "incident_type")
-        .selectExpr("*", f"stack({len(zoom_levels)}, {levels}) AS (cells_per_degree, step)")
-        .groupBy(*grid, *exprs(f"{floor_div('cell_x', 'step')} AS x", f"{floor_div('cell_y', 'step')} AS y"))
-        .agg(*exprs("sum(incidents) AS count"))
+        .select("*", stack(["cells_per_degree", "step"], *((level, finest // level) for level in zoom_levels)))
+        .withColumns({name: floor_div(name, F.col("step")) for name in ("cell_x", "cell_y")})
+        .groupBy(*cell)
+        .agg(F.sum("incidents").alias("count"))
     )
+    weighted = F.col("count") * (2 - F.abs("dx")) * (2 - F.abs("dy"))
     return (
-        with_offsets(counts, 1)
-        .groupBy(*grid, *exprs("x + dx AS cell_x", "y + dy AS cell_y"))
-        .agg(
-            *exprs(
-                "sum(IF(dx = 0 AND dy = 0, count, 0)) AS incidents",
-                "sum(count * (2 - abs(dx)) * (2 - abs(dy))) / 16 AS heat",
-            )
-        )
+        spread_around(counts, 1)
+        .groupBy(*cell)
+        .agg(sum_if(steps_away() == 0, "count").alias("incidents"), (F.sum(weighted) / 16).alias("heat"))
     )
 
 
 def hot_spots(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """The cells with at least twice the mean count, joined into regions wherever they touch."""
+
+    def node(dx: int, dy: int) -> Column:
+        return F.concat_ws(" ", F.col("cell_x") + dx, F.col("cell_y") + dy)
+
     counts = checkpointed(count_by_cell(incidents, cells_per_degree))
-    cells, total = counts.selectExpr("count(*)", "sum(incidents)").first()
+    cells, total = counts.agg(F.count("*"), F.sum("incidents")).first()
     twice_the_mean = math.ceil(Fraction(2 * total, cells)) if cells else 0
-    dense = counts.where(f"incidents >= {twice_the_mean}").selectExpr("*", "concat_ws(' ', cell_x, cell_y) AS node")
-    touching = (
-        dense.selectExpr("*", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)")
-        .selectExpr("node AS a", "concat_ws(' ', cell_x + dx, cell_y + dy) AS b")
-        .join(dense.selectExpr("node AS b"), "b", "left_semi")
-    )
-    of_region = [
-        "min(cell_x) AS region_x",
-        "min(struct(cell_x, cell_y)).cell_y AS region_y",
-        "count(*) AS region_cells",
-        "sum(incidents) AS region_incidents",
-    ]
-    return join_per_key(with_component(dense, touching), ["component"], "node", of_region).drop("node", "component")
+    dense = counts.where(F.col("incidents") >= twice_the_mean).withColumn("node", node(0, 0))
+    later_neighbors = F.array(node(0, 1), node(1, -1), node(1, 0), node(1, 1))
+    neighbors = dense.select(F.col("node").alias("a"), F.explode(later_neighbors).alias("b"))
+    touching = neighbors.join(dense.select(F.col("node").alias("b")), "b", "left_semi")
+    return with_group_aggregates(
+        with_component(dense, touching),
+        ["component"],
+        F.min("cell_x").alias("region_x"),
+        F.min_by("cell_y", F.struct("cell_x", "cell_y")).alias("region_y"),
+        F.count("*").alias("region_cells"),
+        F.sum("incidents").alias("region_incidents"),
+    ).drop("node", "component")
 
 
 def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:

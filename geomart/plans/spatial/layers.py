@@ -1,6 +1,7 @@
 """Jobs on the two polygon layers: the neighborhood map and the land parcels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.operators.align import union_all
 from geomart.operators.overlay import overlay
@@ -12,6 +13,8 @@ from geomart.sources.tables import read_table
 
 PARCEL = ["parcel_id", "land_use"]
 
+_LAYER_IDS = {"neighborhoods": "feature_id", "parcels": "parcel_id"}
+
 
 def read_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land parcels as parsed shapes."""
@@ -20,27 +23,27 @@ def read_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sound_shapes(shapes: DataFrame) -> DataFrame:
     """The usable shapes none of whose rings crosses itself."""
-    return with_verdict(shapes).where("verdict = 'ok'")
+    return with_verdict(shapes).where(F.col("verdict") == "ok")
 
 
 def shape_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every polygon of both layers, to be read before they are used for tagging."""
     shapes = union_all(
-        read_table(spark, data_dir, layer).selectExpr(f"'{layer}' AS layer", f"{key} AS shape_id", "geometry")
-        for layer, key in (("neighborhoods", "feature_id"), ("parcels", "parcel_id"))
+        read_table(spark, data_dir, layer).select(F.lit(layer).alias("layer"), F.col(key).alias("shape_id"), "geometry")
+        for layer, key in _LAYER_IDS.items()
     )
     return with_verdict(parse_geometry(shapes)).select("layer", "shape_id", "verdict", "positions")
 
 
 def point_in_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident with each land parcel that contains it; incidents in none are kept."""
-    points = read_incidents(spark, data_dir).selectExpr(*INCIDENT_KEY, "longitude", "latitude")
+    points = read_incidents(spark, data_dir).select(*INCIDENT_KEY, "longitude", "latitude")
     parcels = PolygonIndex.build(read_parcels(spark, data_dir), PARCEL)
-    return parcels.left_join(points).selectExpr(*INCIDENT_KEY, *PARCEL)
+    return parcels.left_join(points).select(*INCIDENT_KEY, *PARCEL)
 
 
 def parcel_neighborhood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each sound parcel's area that lies in each sound neighborhood."""
     parcels, features = sound_shapes(read_parcels(spark, data_dir)), sound_shapes(read_map(spark, data_dir))
     shares = overlay(parcels, PARCEL, features, FEATURE)
-    return shares.selectExpr("parcel_id", "feature_id", "land_use", "district", "neighborhood", "share")
+    return shares.select("parcel_id", "feature_id", "land_use", "district", "neighborhood", "share")

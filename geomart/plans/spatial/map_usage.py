@@ -1,88 +1,86 @@
 """What the incidents tell about the map: overlaps, densities, clashing keys and police beats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from geomart.functions.columns import all_of
 from geomart.functions.earth import METRES_PER_DEGREE
-from geomart.functions.expressions import double, exprs
-from geomart.functions.geometry import area, box_of_positions
+from geomart.functions.geometry import area, bounding_box
 from geomart.functions.keys import legacy_neighborhood_id
 from geomart.operators.joins import with_totals
 from geomart.operators.pairs import pair_counts
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.cleaning import crime_feed_clean
-from geomart.plans.mart.flat import COUNTS_BY_FEED, read_incidents
+from geomart.plans.mart.flat import counts_by_feed, read_incidents
 from geomart.plans.mart.neighborhoods import FEATURE, index_map, read_map, read_map_index, with_neighborhood
 from geomart.scratch import checkpointed
 
+_NAMES = ["district", "neighborhood"]
+
 
 def shared_incidents(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
     """The pairs of features that contain the same incidents."""
-    combinations = checkpointed(index.tag(incidents, "members").groupBy("members").count())
-    return pair_counts(combinations).selectExpr(
-        "a.feature_id AS feature_a",
-        "b.feature_id AS feature_b",
-        "together AS shared_incidents",
-        "with_a AS incidents_a",
-        "with_b AS incidents_b",
-        "a.district <=> b.district AND a.neighborhood <=> b.neighborhood AS same_names",
+    tagged = index.tag(incidents.select("longitude", "latitude"), "members")
+    a, b = F.col("a"), F.col("b")
+    return pair_counts(checkpointed(tagged.groupBy("members").count())).select(
+        a["feature_id"].alias("feature_a"),
+        b["feature_id"].alias("feature_b"),
+        F.col("together").alias("shared_incidents"),
+        F.col("with_a").alias("incidents_a"),
+        F.col("with_b").alias("incidents_b"),
+        all_of(a[name].eqNullSafe(b[name]) for name in _NAMES).alias("same_names"),
     )
 
 
+def square_kilometres(polygons: str) -> Column:
+    """The area of a geometry on the plane that touches the globe at its middle latitude."""
+    box = bounding_box(F.flatten(polygons))
+    return area(polygons) * (METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians((box.south + box.north) / 2))
+
+
 def incident_density(incidents: DataFrame, features: DataFrame) -> DataFrame:
     """Each usable feature with its area and the incidents in it; one in several features counts in each."""
-    counts = index_map(features).left_join(incidents).groupBy("feature_id").agg(*exprs(*COUNTS_BY_FEED))
-    square_degree = f"{double((METRES_PER_DEGREE / 1000) ** 2)} * cos(radians((box.south + box.north) / 2))"
+    points = incidents.select("incident_type", "longitude", "latitude")
+    counts = index_map(features).left_join(points).groupBy("feature_id").agg(*counts_by_feed())
+    total, size = F.col("fire_incidents") + F.col("crime_incidents"), F.col("area_km2")
     return (
-        features.where("polygons IS NOT NULL")
-        .selectExpr("*", f"{box_of_positions('flatten(flatten(polygons))')} AS box")
-        .selectExpr(*FEATURE, f"{area('polygons')} * {square_degree} AS area_km2")
+        features.where(F.isnotnull("polygons"))
+        .select(*FEATURE, square_kilometres("polygons").alias("area_km2"))
         .join(counts, "feature_id", "left")
-        .selectExpr(
-            *FEATURE,
-            "area_km2",
-            "coalesce(fire, 0) AS fire_incidents",
-            "coalesce(crime, 0) AS crime_incidents",
-            "IF(area_km2 > 0, coalesce(fire + crime, 0) / area_km2, NULL) AS incidents_per_km2",
-        )
+        .fillna(0, ["fire_incidents", "crime_incidents"])
+        .withColumn("incidents_per_km2", F.when(size > 0, total / size))
     )
 
 
 def legacy_key_clashes(incidents: DataFrame, features: DataFrame) -> DataFrame:
     """Each pair of names with its older 32-bit id, and how many pairs and incidents that id lumps together."""
-    counts = with_neighborhood(incidents, index_map(features)).groupBy("feature_id").count()
+    tagged = with_neighborhood(incidents.select("longitude", "latitude"), index_map(features))
+    same_id = Window.partitionBy("legacy_id")
     return (
-        features.selectExpr(*FEATURE)
-        .join(counts, "feature_id", "left")
-        .groupBy("district", "neighborhood")
-        .agg(
-            *exprs(
-                "concat(district, neighborhood) AS joined_name",
-                f"{legacy_neighborhood_id('district', 'neighborhood')} AS legacy_id",
-                "count(*) AS features",
-                "coalesce(sum(count), 0) AS incidents",
-            )
-        )
-        .selectExpr(
-            "*",
-            "count(*) OVER (PARTITION BY legacy_id) AS sharing_pairs",
-            "sum(incidents) OVER (PARTITION BY legacy_id) AS merged_incidents",
-        )
+        features.select(*FEATURE)
+        .join(tagged.groupBy("feature_id").count(), "feature_id", "left")
+        .fillna(0, ["count"])
+        .groupBy(*_NAMES, F.concat(*_NAMES).alias("joined_name"), legacy_neighborhood_id(*_NAMES).alias("legacy_id"))
+        .agg(F.count("*").alias("features"), F.sum("count").alias("incidents"))
+        .withColumn("sharing_pairs", F.count("*").over(same_id))
+        .withColumn("merged_incidents", F.sum("incidents").over(same_id))
     )
 
 
 def beat_crosswalk(reports: DataFrame, index: PolygonIndex) -> DataFrame:
     """How the cleaned crime reports of each beat divide over neighborhoods, and the other way around."""
     counts = (
-        with_neighborhood(reports.where("beat IS NOT NULL"), index)
-        .where("feature_id IS NOT NULL")
-        .groupBy("beat", "district", "neighborhood")
-        .agg(*exprs("count(*) AS reports"))
+        with_neighborhood(reports.where(F.isnotnull("beat")).select("beat", "longitude", "latitude"), index)
+        .where(F.isnotnull("feature_id"))
+        .groupBy("beat", *_NAMES)
+        .agg(F.count("*").alias("reports"))
     )
-    return with_totals(counts, "reports", of_neighborhood=["district", "neighborhood"]).selectExpr(
+    count, same_beat = F.col("reports"), Window.partitionBy("beat")
+    return with_totals(counts, "reports", of_neighborhood=_NAMES).select(
         *counts.columns,
-        "reports / sum(reports) OVER (PARTITION BY beat) AS share_of_beat",
-        "reports / of_neighborhood AS share_of_neighborhood",
-        "row_number() OVER (PARTITION BY beat ORDER BY reports DESC, district, neighborhood) = 1 AS is_main",
+        (count / F.sum(count).over(same_beat)).alias("share_of_beat"),
+        (count / F.col("of_neighborhood")).alias("share_of_neighborhood"),
+        (F.row_number().over(same_beat.orderBy(count.desc(), *_NAMES)) == 1).alias("is_main"),
     )
 
 

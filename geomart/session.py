@@ -1,6 +1,6 @@
 """Making a session, and helpers that work on one."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -14,15 +14,23 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 R = TypeVar("R")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat more plans than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def get_session(name: str = "geomart", **settings: str) -> SparkSession:
-    """A session for the command line jobs. Master, memory and partitions are left to ``spark-submit``."""
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()
+_MOST_PARALLEL_ACTIONS = 8
+
+
+def get_session(name: str = "geomart", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that suits the jobs, though any will do. Master, memory and partitions are left to the launcher."""
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -33,9 +41,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def side_by_side(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one Spark action per item at the same time, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(_MOST_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 

@@ -1 +1 @@
-"""Writers for sets of tables, either in place or as releases that readers see all at once."""
+"""Writers: sets of tables in place, releases that readers see all at once, and findings about input files."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomart.filesystem import Files
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
@@ -80,6 +80,6 @@ def write_tables(tables: Mapping[str, DataFrame], target: Target, mode: str, las
     def write(name: str) -> None:
         target.write(name, tables[name], mode)
 
-    side_by_side(spark, write, [name for name in tables if name != last])
+    in_parallel(spark, write, [name for name in tables if name != last])
     if last is not None:
         write(last)

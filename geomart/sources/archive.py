@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from geomart.functions.expressions import exprs
+from geomart.functions.columns import floor_div
 from geomart.scratch import scratch_folder
+from geomart.sources.csv_files import NOT_BLANK
 
 REVISED_MAP = "neighborhoods_revised.geojson"
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
 
 
 def restore_csv_files(
@@ -22,19 +24,20 @@ def restore_csv_files(
     """
     folder = folder or f"{scratch_folder(lines.sparkSession, 'landing')}/extracts"
     path = [*subfolders, "part", "file_name"]
-    lines = lines.selectExpr("*", f"line_no div {lines_per_part} AS part")
+    text, is_header = F.col("line_text"), F.col("line_no") == 0
+    lines = lines.withColumn("part", floor_div("line_no", lines_per_part))
     headers = (
         lines.groupBy(*path)
-        .agg(*exprs("max(IF(line_no = 0, line_text, '')) AS header"))
-        .selectExpr(*path, "max(header) OVER (PARTITION BY file_name) AS line_text")
+        .agg(F.max(F.when(is_header, text).otherwise("")).alias("header"))
+        .select(*path, F.max("header").over(Window.partitionBy("file_name")).alias("line_text"))
     )
-    written = r"""IF(line_text RLIKE r'[^\x00-\x20]', line_text, concat('"', line_text, '"'))"""
+    as_written = F.when(text.rlike(NOT_BLANK), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
     (
-        lines.where("line_no != 0 AND line_text != ''")
+        lines.where(~is_header & (text != ""))
         .unionByName(headers, allowMissingColumns=True)
         .repartition(*path)
         .sortWithinPartitions(*path, "line_no")
-        .selectExpr(*path, f"{written} AS value")
+        .select(*path, as_written.alias("value"))
         .write.partitionBy(*path)
         .text(folder)
     )

@@ -1,95 +1,99 @@
 """Landed CSV extracts: a header line, then one record per line, with quotes doubled inside quoted fields."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from geomart.functions.expressions import exprs, listed, quoted, text_array
+from geomart.functions.columns import ColumnOrName, constant
 from geomart.operators.align import parse_columns
 from geomart.schemas import TEXT, as_text, table
 from geomart.scratch import staged
-from geomart.sources.landing import landed_name
+from geomart.sources.landing import FILE_PATH, Scan, landed_name
+
+SUFFIX = ".csv"
 
-log = logging.getLogger(__name__)
+# Matches the lines that Spark's CSV reader does not skip.
+NOT_BLANK = r"[^\x00-\x20]"
 
 _DIALECT = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+_QUOTED = r'"(?:[^"]++|"")*+"'
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: ColumnOrName) -> Column:
     """The fields of a line as an array, without their enclosing quotes. Meant for header lines."""
-    fields = rf"""regexp_extract_all(concat(',', {line}), r',((?:"(?:[^"]++|"")*+")?[^,]*+)', 1)"""
-    is_quoted = """length(_f) > 1 AND startswith(_f, '"') AND endswith(_f, '"')"""
-    return f"""transform({fields}, _f -> IF({is_quoted}, replace(substring(_f, 2, length(_f) - 2), '""', '"'), _f))"""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*+)")), _unquoted)
 
 
-def count_fields(line: str) -> str:
+def count_fields(line: ColumnOrName) -> Column:
     """How many fields a line has."""
-    return rf"""regexp_count(concat(',', {line}), r',(?:"(?:[^"]++|"")*+")?')"""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",(?:{_QUOTED})?"))
 
 
 def read_headers(spark: SparkSession, location: str) -> DataFrame:
     """``file_path``, ``file_name`` and the array ``header`` of each file. Only first splits are read."""
     return (
         spark.read.text(location)
-        .where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
-        .selectExpr("_metadata.file_path AS file_path", "value", "monotonically_increasing_id() AS reading_order")
+        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(NOT_BLANK))
+        .select(F.col(FILE_PATH).alias("file_path"), "value", F.monotonically_increasing_id().alias("reading_order"))
         .groupBy("file_path")
-        .agg(*exprs("min_by(value, reading_order) AS line"))
-        .selectExpr("file_path", f"{landed_name('file_path')} AS file_name", f"{split_fields('line')} AS header")
+        .agg(F.min_by("value", "reading_order").alias("line"))
+        .select("file_path", landed_name("file_path").alias("file_name"), split_fields("line").alias("header"))
     )
 
 
-def differing_headers(headers: DataFrame, schema: StructType) -> DataFrame:
-    """The files whose header is not exactly the columns of ``schema`` in order."""
-    return headers.where(f"header != {text_array(schema.names)}").select("file_name", "header").distinct()
+def header_differences(header: ColumnOrName, expected: Column) -> dict[str, Column]:
+    """Arrays of the columns that a header has ``missing``, ``extra``, or ``moved`` to another position."""
+    is_elsewhere = F.filter(expected, lambda name, position: ~name.eqNullSafe(F.get(header, position)))
+    return {
+        "missing": F.array_except(expected, header),
+        "extra": F.array_except(header, expected),
+        "moved": F.array_intersect(is_elsewhere, header),
+    }
 
 
-def report_headers(headers: DataFrame, schema: StructType, strict: bool = False) -> None:
-    """Log every file whose header differs from ``schema``; with ``strict``, refuse the first one."""
-    for file_name, header in differing_headers(headers, schema).toLocalIterator():
-        message = f"{file_name} has the header {header} instead of {schema.names}"
-        if strict:
-            raise ValueError(message)
-        log.warning(message)
+def differing_headers(headers: DataFrame, schema: StructType) -> DataFrame:
+    """The files whose header is not exactly the columns of ``schema`` in order, with the ``problem``."""
+    differing = headers.where(F.col("header") != constant(schema.names, "array<string>"))
+    problem = F.concat(F.lit("its header is "), F.array_join("header", ","))
+    return differing.select("file_name", problem.alias("problem")).distinct()
 
 
-def scan_by_position(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
+def rows_by_position(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
     """Bind fields to ``schema`` in order, whatever the header says. A malformed field alone becomes null."""
     rows = reader.schema(as_text(schema)).options(**_DIALECT).csv(location)
-    return parse_columns(rows.selectExpr(f"{landed_name('_metadata.file_path')} AS file_name", "*"), schema)
+    return parse_columns(rows.select(landed_name().alias("file_name"), "*"), schema)
 
 
-def read_by_position(spark: SparkSession, location: str, schema: StructType, strict: bool = False) -> DataFrame:
-    """``scan_by_position`` after a look at the headers, since reordered columns would be swapped silently."""
-    report_headers(read_headers(spark, location), schema, strict)
-    return scan_by_position(spark.read, location, schema)
+def scan_by_position(spark: SparkSession, location: str, schema: StructType) -> Scan:
+    """``rows_by_position`` with a look at the headers, since reordered columns would be swapped silently."""
+    headers = read_headers(spark, location)
+    return Scan(rows_by_position(spark.read, location, schema), differing_headers(headers, schema))
 
 
-def read_by_header(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def scan_by_header(spark: SparkSession, location: str, schema: StructType) -> Scan:
     """Read the columns of ``schema`` as text, finding each by name in its own file's header.
 
     Spark would apply one file's header to all. Here all files are scanned once by position, and each row
     picks its fields by its file's layout. A column that a header lacks is null.
     """
     headers = staged(read_headers(spark, location))
-    report_headers(headers, schema)
-    width = headers.selectExpr("coalesce(max(size(header)), 1)").first()[0]
-    fields = table(**{f"field_{position}": TEXT for position in range(width)})
-    layouts = headers.selectExpr(
-        "file_path",
-        "file_name",
-        f"transform({text_array(schema.names)}, name -> int(array_position(header, name)) - 1) AS layout",
-    )
-    return (
-        spark.read.schema(fields)
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    by_position = table(**{f"field_{position}": TEXT for position in range(width)})
+    positions = F.transform(constant(schema.names, "array<string>"), lambda name: F.array_position("header", name) - 1)
+    fields, layout = F.col("fields"), F.col("layout")
+    rows = (
+        spark.read.schema(by_position)
         .options(**_DIALECT)
         .csv(location)
-        .selectExpr("_metadata.file_path AS file_path", f"array({listed(fields.names)}) AS fields")
-        .join(layouts, "file_path")
-        .selectExpr(
-            "file_name", *(f"get(fields, layout[{n}]) AS {quoted(name)}" for n, name in enumerate(schema.names))
-        )
+        .select(F.col(FILE_PATH).alias("file_path"), F.array(*by_position.names).alias("fields"))
+        .join(headers.withColumn("layout", positions.cast("array<int>")), "file_path")
+        .select("file_name", *(F.get(fields, layout[number]).alias(name) for number, name in enumerate(schema.names)))
     )
+    return Scan(rows, differing_headers(headers, schema))

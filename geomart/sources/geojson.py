@@ -1,39 +1,39 @@
 """GeoJSON feature collections, one document per file."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geomart.functions.columns import first_that_applies
 from geomart.functions.parsing import from_strict_json, json_field
+from geomart.operators.costly import where_present
 from geomart.operators.shapes import parse_geometry
-from geomart.sources.landing import landed_name
-
-log = logging.getLogger(__name__)
+from geomart.sources.landing import FILE_PATH, Scan, landed_name
 
 SUFFIX = ".geojson"
 
 # The properties under which map exports hold the mart's two names.
 NAME_PROPERTIES = {"district": "L_HOOD", "neighborhood": "S_HOOD"}
 
-_IS_GEOJSON = f"endswith(file_name, '{SUFFIX}')"
+
+def _is_geojson() -> Column:
+    return F.col("file_name").endswith(SUFFIX)
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """``file_path``, ``file_name`` and the whole ``file_text`` of each file."""
-    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_path",
-        f"{landed_name('_metadata.file_path')} AS file_name",
-        "value AS file_text",
-    )
+    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    return texts.select(FILE_PATH, landed_name(), "value").toDF("file_path", "file_name", "file_text")
+
+
+def document_problem() -> Column:
+    """Why a document cannot be read as a map; null if it can."""
+    is_unreadable = F.isnull(from_strict_json("file_text", "struct<type:string>"))
+    return first_that_applies({"unsupported_type": ~_is_geojson(), "unreadable": is_unreadable})
 
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The files that cannot be read as maps, with the ``problem``."""
-    problem = f"""CASE
-        WHEN NOT {_IS_GEOJSON} THEN 'unsupported suffix'
-        WHEN {from_strict_json("file_text", "struct<type:string>")} IS NULL THEN 'not a JSON object'
-    END"""
-    return documents.selectExpr("file_name", f"{problem} AS problem").where("problem IS NOT NULL")
+    return where_present(documents.select("file_name", document_problem().alias("problem")), "problem")
 
 
 def features_of(documents: DataFrame) -> DataFrame:
@@ -41,19 +41,18 @@ def features_of(documents: DataFrame) -> DataFrame:
 
     Features are first cut out as text, so that one odd feature cannot spoil the others.
     """
-    features = f"{from_strict_json('file_text', 'struct<features:array<string>>')}.features"
-    properties = json_field("feature", "properties", "string")
-    names = (f"{json_field(properties, key, 'string')} AS {name}" for name, key in NAME_PROPERTIES.items())
+    features = from_strict_json("file_text", "struct<features:array<string>>")["features"]
+    names = {name: json_field("properties", key, "string") for name, key in NAME_PROPERTIES.items()}
     return parse_geometry(
-        documents.where(_IS_GEOJSON)
-        .selectExpr("* EXCEPT (file_text)", f"posexplode({features}) AS (feature_no, feature)")
-        .selectExpr("* EXCEPT (feature)", *names, f"{json_field('feature', 'geometry', 'string')} AS geometry")
+        documents.where(_is_geojson())
+        .select("*", F.posexplode(features).alias("feature_no", "feature"))
+        .withColumns({member: json_field("feature", member, "string") for member in ("properties", "geometry")})
+        .withColumns(names)
+        .drop("file_text", "feature", "properties")
     )
 
 
-def read_features(spark: SparkSession, location: str) -> DataFrame:
-    """The features of the maps in a file, folder or glob pattern. Files that are no maps are logged."""
+def scan_features(spark: SparkSession, location: str) -> Scan:
+    """The features of the maps in a file, folder or glob pattern, and the files there that are no maps."""
     documents = read_documents(spark, location)
-    for file_name, problem in rejected_documents(documents).repartition("file_name").toLocalIterator():
-        log.warning("%s is skipped: %s", file_name, problem)
-    return features_of(documents)
+    return Scan(features_of(documents), rejected_documents(documents))

@@ -4,21 +4,39 @@ A landed file is either a plain file, or a folder ``file_name=NAME`` of parts as
 part of a CSV file starts with the header.
 """
 
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from geomart.feeds import Feed
 
+FILE_PATH = "_metadata.file_path"
+
 _FOLDER_PREFIX = "file_name="
 
 
-def _unescaped(text: str) -> str:
-    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+class Scan(NamedTuple):
+    """What a reader makes of some files: their ``rows``, and ``findings`` with a ``file_name`` and ``problem``."""
+
+    rows: DataFrame
+    findings: DataFrame
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
 
+def landed_name(path: str = FILE_PATH) -> Column:
+    """The name of the landed file that a path belongs to.
 
-def landed_name(path: str) -> str:
-    """The name of the landed file that a ``_metadata.file_path`` belongs to."""
-    parent = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
-    folder_name = _unescaped(_unescaped(f"substring({parent}, {len(_FOLDER_PREFIX) + 1})"))
-    own_name = _unescaped(f"substring_index({path}, '/', -1)")
-    return f"IF(startswith({parent}, '{_FOLDER_PREFIX}'), {folder_name}, {own_name})"
+    The path is a URI, and Spark escapes the name in a folder of parts once more.
+    """
+    parent, own_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1), F.substring_index(path, "/", -1)
+    is_part, folder_name = parent.startswith(_FOLDER_PREFIX), F.substr(parent, F.lit(len(_FOLDER_PREFIX) + 1))
+    as_written = F.when(is_part, folder_name).otherwise(own_name)
+    decoded = _unescaped(F.when(is_part, _unescaped(folder_name)).otherwise(own_name))
+    return F.when(F.col(path).contains("%"), decoded).otherwise(as_written)
 
 
 def landed(folder: str, name: str) -> str:

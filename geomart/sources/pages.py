@@ -4,69 +4,85 @@ A pull is one walk through the pages of a slice of a feed. It follows pages 0, 1
 the first empty page. Where a page was fetched again, the latest reply counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS, Feed
-from geomart.functions.expressions import exprs, let, quoted, text_array
+from geomart.functions.columns import first_that_applies, let, quoted, stack, sum_if
 from geomart.functions.parsing import from_strict_json
-from geomart.operators.joins import join_per_key
+from geomart.operators.joins import with_group_aggregates
 from geomart.schemas import as_text
 from geomart.scratch import checkpointed
 
 PULL = ["run_date", "feed", "slice_id"]
 COMPLETE = "complete"
 
-_IS_BEFORE_STOP = "page_no >= 0 AND page_no < stop_page"
+_HTTP_OK = 200
 
 
-def reply_records(record_type: str) -> str:
+def reply_records(record_type: str) -> Column:
     """The records of a reply with status 200; null unless its body is a JSON array of objects."""
-    parsed = from_strict_json("IF(http_status = 200, reply_body, NULL)", f"array<{record_type}>")
-    return let("_records", parsed, "IF(exists(_records, _r -> _r IS NULL), NULL, _records)")
+    parsed = from_strict_json(F.when(F.col("http_status") == _HTTP_OK, F.col("reply_body")), f"array<{record_type}>")
+    return let(parsed, lambda records: F.when(~F.exists(records, F.isnull), records))
 
 
-def walk_pulls(pages: DataFrame) -> DataFrame:
-    """One row per pull and page number, with the pull's ``outcome`` and ``stop_page``. Bodies stay behind.
+def _is_before_stop() -> Column:
+    return (F.col("page_no") >= 0) & (F.col("page_no") < F.col("stop_page"))
+
 
-    The first missing page is page 0 or follows a logged one, so a placeholder for each of those turns the
-    walk into a minimum per pull. No pull is ever sorted or gathered, however long it is.
+def _steps(pages: DataFrame) -> DataFrame:
+    """The reply that counts for each page number of each pull, with a ``verdict`` if a walk would stop there.
+
+    The first missing page is page 0 or follows a logged one, so each of those gets a row too.
     """
-    verdict = f"""CASE
-        WHEN reply IS NULL THEN 'missing_page'
-        WHEN NOT reply.http_status <=> 200 THEN 'bad_status'
-        WHEN reply.records IS NULL THEN 'bad_body'
-        WHEN reply.records = 0 THEN '{COMPLETE}'
-    END"""
-    records = f"array_size({reply_records('struct<any_key:string>')})"
-    steps = checkpointed(
-        pages.selectExpr("*", f"struct(page_id, http_status, {records} AS records) AS reply")
-        .selectExpr(*PULL, "stack(3, bigint(page_no), reply, page_no + 1L, NULL, 0L, NULL) AS (page_no, reply)")
+    page_no = F.col("page_no").cast("long")
+    reply = F.struct("page_id", "http_status", F.array_size(reply_records("struct<any_key:string>")).alias("records"))
+    verdicts = {
+        "missing_page": F.isnull("reply"),
+        "bad_status": ~F.col("reply.http_status").eqNullSafe(_HTTP_OK),
+        "bad_body": F.isnull("reply.records"),
+        COMPLETE: F.col("reply.records") == 0,
+    }
+    logged_and_expected = [(page_no, F.col("logged")), (page_no + 1, None), (F.lit(0).cast("long"), None)]
+    return (
+        pages.withColumn("logged", reply)
+        .select(*PULL, stack(["page_no", "reply"], *logged_and_expected))
         .groupBy(*PULL, "page_no")
-        .agg(*exprs("max(reply) AS reply", "count(reply) AS fetches"))
-        .selectExpr("* EXCEPT (reply)", "reply.page_id", "reply.records", f"{verdict} AS verdict")
+        .agg(F.max("reply").alias("reply"), F.count("reply").alias("fetches"))
+        .withColumn("verdict", first_that_applies(verdicts))
+        .select(*PULL, "page_no", "fetches", "reply.page_id", "reply.records", "verdict")
     )
-    first_stop = "min(struct(page_no, verdict)) FILTER (WHERE page_no >= 0 AND verdict IS NOT NULL) AS stop"
-    is_known = f"array_contains({text_array(feed.name for feed in FEEDS)}, feed)"
-    return join_per_key(steps, PULL, "page_no", [first_stop]).selectExpr(
-        "* EXCEPT (verdict, stop)",
-        f"IF({is_known}, stop.verdict, 'unknown_feed') AS outcome",
-        f"IF({is_known}, int(stop.page_no), NULL) AS stop_page",
+
+
+def walk_pulls(pages: DataFrame) -> DataFrame:
+    """One row per pull and page number, with the pull's ``outcome`` and ``stop_page``. Bodies stay behind.
+
+    The walk is a minimum per pull, so no pull is ever sorted or gathered, however long it is.
+    """
+    stops_here = (F.col("page_no") >= 0) & F.isnotnull("verdict")
+    first_stop = F.min(F.when(stops_here, F.struct("page_no", "verdict"))).alias("stop")
+    is_known = F.col("feed").isin([feed.name for feed in FEEDS])
+    return (
+        with_group_aggregates(checkpointed(_steps(pages)), PULL, first_stop)
+        .withColumn("outcome", F.when(is_known, F.col("stop.verdict")).otherwise("unknown_feed"))
+        .withColumn("stop_page", F.when(is_known, F.col("stop.page_no").cast("int")))
+        .drop("verdict", "stop")
     )
 
 
 def pull_outcomes(walked: DataFrame) -> DataFrame:
     """One row per pull: how and where it stopped, the records before that, and the pages fetched again."""
     return walked.groupBy(*PULL, "outcome", "stop_page").agg(
-        *exprs(f"sum(IF({_IS_BEFORE_STOP}, records, 0)) AS records", "sum(greatest(fetches - 1, 0)) AS refetches")
+        sum_if(_is_before_stop(), "records").alias("records"),
+        sum_if(F.col("fetches") > 1, F.col("fetches") - 1).alias("refetches"),
     )
 
 
 def complete_records(pages: DataFrame, walked: DataFrame, feed: Feed) -> DataFrame:
     """The records of all complete pulls as text. Fields bind by name, so pages may omit or reorder keys."""
-    accepted = walked.where(f"outcome = '{COMPLETE}' AND {_IS_BEFORE_STOP}").select("page_id")
-    values = (f"nullif({name}, '') AS {name}" for name in map(quoted, feed.schema.names))
+    accepted = walked.where((F.col("outcome") == COMPLETE) & _is_before_stop()).select("page_id")
     return (
         pages.join(accepted, "page_id", "left_semi")
-        .selectExpr("run_date", "slice_id", f"inline({reply_records(as_text(feed.schema).simpleString())})")
-        .selectExpr("run_date", "slice_id", *values)
+        .select("run_date", "slice_id", F.inline(reply_records(as_text(feed.schema).simpleString())))
+        .withColumns({name: F.nullif(quoted(name), F.lit("")) for name in feed.schema.names})
     )

@@ -1,6 +1,7 @@
 """Choosing the reader of a location by its suffix."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from geomart.feeds import FIRE, Feed
 from geomart.filesystem import Files
 from geomart.scratch import scratch_folder
+from geomart.sinks.findings import report_findings
 from geomart.sources import csv_files, geojson
+from geomart.sources.landing import Scan
 
-Reader = Callable[[SparkSession, str], DataFrame]
+Reader = Callable[[SparkSession, str], Scan]
+
+
+@dataclass(frozen=True)
+class FilePolicy:
+    """What to do about input files that are not as expected.
+
+    Findings are listed under the folder ``reports``, or else in a scratch folder. With ``strict`` any finding
+    is an error. With ``missing_ok`` a location that matches no file gives no rows instead of an error.
+    """
+
+    reports: str | None = None
+    strict: bool = False
+    missing_ok: bool = False
+
+    def accept(self, scan: Scan, subject: str) -> DataFrame:
+        """Report the findings of a scan, and return its rows."""
+        path = f"{self.reports or scratch_folder(scan.rows.sparkSession, 'findings')}/{subject}_findings"
+        if report_findings(scan.findings, path) and self.strict:
+            raise ValueError(f"some {subject} files are not as expected; they are listed in {path}")
+        return scan.rows
 
 
 def reader_for(location: str, feed: Feed | None = None) -> Reader:
@@ -18,16 +41,19 @@ def reader_for(location: str, feed: Feed | None = None) -> Reader:
 
     Fire files are typed by the declared schema. Crime files stay text, as rows must be repaired first.
     """
-    if location.endswith(".csv") and feed is not None:
-        return partial(csv_files.read_by_position if feed is FIRE else csv_files.read_by_header, schema=feed.schema)
-    if location.endswith(geojson.SUFFIX) and feed is None:
-        return geojson.read_features
-    raise ValueError(f"unsupported file type: {location} does not end in {'.csv' if feed else geojson.SUFFIX}")
-
-
-def read_files(spark: SparkSession, location: str, feed: Feed | None = None, missing_ok: bool = False) -> DataFrame:
-    """Read a file or glob pattern. With ``missing_ok``, one that matches nothing gives no rows."""
+    suffix = csv_files.SUFFIX if feed else geojson.SUFFIX
+    if not location.endswith(suffix):
+        raise ValueError(f"unsupported file type: {location} does not end in {suffix}")
+    if feed is None:
+        return geojson.scan_features
+    return partial(csv_files.scan_by_position if feed is FIRE else csv_files.scan_by_header, schema=feed.schema)
+
+
+def read_files(
+    spark: SparkSession, location: str, feed: Feed | None = None, policy: FilePolicy = FilePolicy()
+) -> DataFrame:
+    """Read a file or glob pattern: a feed's extracts or, without a feed, the features of maps."""
     reader = reader_for(location, feed)
-    if missing_ok and not Files(spark, location).any_match(location):
+    if policy.missing_ok and not Files(spark, location).any_match(location):
         location = scratch_folder(spark, "empty")
-    return reader(spark, location)
+    return policy.accept(reader(spark, location), feed.name if feed else "map")

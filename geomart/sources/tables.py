@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS, Feed
+from geomart.functions.clock import wall_time
 from geomart.operators.align import require_columns
 from geomart.schemas import RAW_TABLES
 
@@ -29,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A raw table from any location. It is refused if the stored data lack one of its columns."""
     columns = RAW_TABLES[name].names
-    return require_columns(spark.read.parquet(path), columns, f"{name} at {path}").selectExpr(*columns)
+    return require_columns(spark.read.parquet(path), columns, f"{name} at {path}").select(*columns)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> FeedRows:
@@ -37,8 +39,13 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return {feed: read_table(spark, data_dir, feed.table) for feed in feeds}
 
 
+def landed_before(cut: date) -> Column:
+    """Whether a delivered row had landed when ``cut`` began."""
+    return F.col("landed_at") < wall_time(cut)
+
+
 def split_into_loads(feeds: FeedRows, cuts: Sequence[date] = LOAD_CUTS) -> list[FeedRows]:
     """The rows landed before the first cut, between each cut and the next, and from the last cut on."""
-    before = [f"landed_at < TIMESTAMP_NTZ '{cut.isoformat()}'" for cut in cuts]
-    periods = [f"NOT ({start}) AND {end}" for start, end in pairwise(["false", *before, "true"])]
+    before = [F.lit(False), *map(landed_before, cuts), F.lit(True)]
+    periods = [~before_start & before_end for before_start, before_end in pairwise(before)]
     return [{feed: rows.where(period) for feed, rows in feeds.items()} for period in periods]

@@ -3,10 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geomart.feeds import CRIME, FEEDS, FIRE
-from geomart.functions.expressions import exprs, listed
 from geomart.operators.dedupe import keep_latest
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.cleaning import standardize
@@ -15,7 +15,7 @@ from geomart.plans.mart.neighborhoods import FEATURE, read_map_index, with_neigh
 from geomart.schemas import TEXT, table
 from geomart.scratch import checkpointed
 from geomart.sinks.releases import Draft, months_of
-from geomart.sources.csv_files import scan_by_position
+from geomart.sources.csv_files import rows_by_position
 from geomart.sources.landing import extracts_of
 from geomart.sources.tables import read_feeds, read_table
 from geomart.streaming.replay import replay_feeds, replay_files
@@ -33,7 +33,7 @@ _REPORT_VALUES = ["offense_id", "offense", "datetime", "report_datetime", "beat"
 
 def start_file_loading(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
     """Append the typed rows of every fire extract that lands, once. Other files are ignored."""
-    rows = scan_by_position(file_stream(spark), extracts_of(FIRE, landing), FIRE.schema)
+    rows = rows_by_position(file_stream(spark), extracts_of(FIRE, landing), FIRE.schema)
     return [start_appending(rows, root, LOADED_CALLS, interval)]
 
 
@@ -55,7 +55,7 @@ def start_tagging(
         records = checkpointed(keep_latest(batch, RECORD_KEY))
         months = months_of(records, "landed_at")
         unseen = records.join(draft.read(TAGGED_RECORDS, months, like=records), RECORD_KEY, "left_anti")
-        tagged = with_neighborhood(unseen, index).selectExpr(*RECORD_KEY, *_TAGGED_VALUES, "landed_at")
+        tagged = with_neighborhood(unseen, index).select(*RECORD_KEY, *_TAGGED_VALUES, "landed_at")
         draft.append_months(TAGGED_RECORDS, tagged, "landed_at", months)
 
     stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("address")
@@ -66,13 +66,11 @@ def _one_per_report(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("report_number")
         .agg(
-            *exprs(
-                f"max_by(struct(record_id, {listed(_REPORT_VALUES)}), record_id) AS newest",
-                "min(first_landed_at) AS first_landed_at",
-                "max(last_landed_at) AS last_landed_at",
-            )
+            F.max_by(F.struct("record_id", *_REPORT_VALUES), "record_id").alias("newest"),
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
         )
-        .selectExpr("report_number", "newest.*", "first_landed_at", "last_landed_at")
+        .select("report_number", "newest.*", "first_landed_at", "last_landed_at")
     )
 
 
@@ -81,11 +79,11 @@ def start_crime_upsert(spark: SparkSession, landing: str, root: str, interval: s
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         reports = checkpointed(_one_per_report(batch))
-        draft.merge(CURRENT_REPORTS, reports, "first_landed_at", _one_per_report, ["report_number"])
+        draft.merge(CURRENT_REPORTS, reports, "first_landed_at", _one_per_report, moving_keys=["report_number"])
 
-    stream = standardize(CRIME, stream_feeds(spark, landing, [CRIME])[CRIME]).selectExpr(
-        "report_number", "record_id", *_REPORT_VALUES, "landed_at AS first_landed_at", "landed_at AS last_landed_at"
-    )
+    records = standardize(CRIME, stream_feeds(spark, landing, [CRIME])[CRIME])
+    landings = (F.col("landed_at").alias(name) for name in ("first_landed_at", "last_landed_at"))
+    stream = records.select("report_number", "record_id", *_REPORT_VALUES, *landings)
     return [start_applying(stream, root, apply, interval)]
 
 
@@ -96,14 +94,12 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         read_loaded_calls(spark, root)
         .groupBy("file_name")
         .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count(DISTINCT incident_number) AS calls",
-                "count_if(datetime IS NULL) AS undated",
-                "count_if(longitude IS NULL OR latitude IS NULL) AS unplaced",
-                "min(datetime) AS first_datetime",
-                "max(datetime) AS last_datetime",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("incident_number").alias("calls"),
+            F.count_if(F.isnull("datetime")).alias("undated"),
+            F.count_if(F.isnull("longitude") | F.isnull("latitude")).alias("unplaced"),
+            F.min("datetime").alias("first_datetime"),
+            F.max("datetime").alias("last_datetime"),
         )
     )
 

@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.feeds import FEEDS, FIRE
+from geomart.feeds import CRIME, FEEDS, FIRE
 from geomart.functions.addresses import address_key
-from geomart.functions.clock import HOUR, from_micros, to_micros
+from geomart.functions.clock import DAY, HOUR, day_of, elapsed, from_micros, micros_in, to_micros, wall_time
+from geomart.functions.columns import any_of, each_between
 from geomart.functions.earth import is_located
-from geomart.functions.expressions import exprs
-from geomart.operators.proximity import PLACE_AND_TIME, with_labels_near
+from geomart.operators.proximity import place_and_time, with_labels_near
 from geomart.operators.sessions import with_session_start
-from geomart.plans.mart.flat import incident_records
+from geomart.plans.mart.flat import incident_records, is_from
 from geomart.plans.spatial.encounters import SCENE_METRES, SCENE_WINDOW
 from geomart.scratch import checkpointed
 from geomart.sinks.releases import Draft, months_of
@@ -30,17 +31,17 @@ EPISODE_GAP = HOUR
 MATCH_WITHIN_DAYS = 7
 
 
-def _each_day_within(reach: int) -> str:
-    """One row per calendar ``day`` within ``reach`` microseconds of ``datetime``."""
-    first, last = (from_micros(f"{to_micros('datetime')} {sign} {reach}") for sign in "-+")
-    return f"explode(sequence(date({first}), date({last}))) AS day"
+def _each_day_within(reach: timedelta) -> Column:
+    """A generator of each calendar ``day`` within ``reach`` of ``datetime``."""
+    first, last = (day_of(from_micros(to_micros("datetime") + micros_in(step))) for step in (-reach, reach))
+    return each_between(first, last).alias("day")
 
 
 def _regroup_episodes(draft: Draft, batch: DataFrame) -> None:
-    new = checkpointed(batch.where("address_key IS NOT NULL").distinct())
-    starts = new.selectExpr("date(datetime) AS day").distinct()
+    new = checkpointed(batch.where(F.isnotnull("address_key")).distinct())
+    starts = new.select(day_of("datetime").alias("day")).distinct()
     if draft.has(EPISODE_CALLS):
-        stored = draft.read(EPISODE_CALLS).selectExpr("date(episode_start) AS start", _each_day_within(EPISODE_GAP))
+        stored = draft.read(EPISODE_CALLS).select(day_of("episode_start").alias("start"), _each_day_within(EPISODE_GAP))
         starts = starts.union(stored.distinct().join(starts, "day").select("start"))
     months = months_of(starts, "day")
     calls = draft.read(EPISODE_CALLS, months, like=new).select(*new.columns).union(new)
@@ -49,9 +50,9 @@ def _regroup_episodes(draft: Draft, batch: DataFrame) -> None:
     episodes = (
         draft.read(EPISODE_CALLS, months)
         .groupBy("address_key", "episode_start")
-        .agg(*exprs("max(datetime) AS episode_end", "count(DISTINCT incident_number) AS calls"))
+        .agg(F.max("datetime").alias("episode_end"), F.count_distinct("incident_number").alias("calls"))
     )
-    draft.replace_months(EPISODES, episodes.where("calls >= 2"), "episode_start", months)
+    draft.replace_months(EPISODES, episodes.where(F.col("calls") >= 2), "episode_start", months)
 
 
 def start_episodes(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
@@ -63,8 +64,8 @@ def start_episodes(spark: SparkSession, landing: str, root: str, interval: str |
     """
     stream = (
         stream_feeds(spark, landing, [FIRE])[FIRE]
-        .where("datetime IS NOT NULL AND incident_number IS NOT NULL")
-        .selectExpr(f"{address_key('address')} AS address_key", "datetime", "incident_number")
+        .dropna(subset=["datetime", "incident_number"])
+        .select(address_key("address").alias("address_key"), "datetime", "incident_number")
     )
     return [start_applying(stream, root, _regroup_episodes, interval)]
 
@@ -80,34 +81,39 @@ class _Days:
         return {str(day.replace(day=1)) for day in self.days}
 
     @property
-    def condition(self) -> str:
-        listing = ", ".join(f"DATE '{day}'" for day in sorted(self.days))
-        return f"date(datetime) IN ({listing})" if self.days else "false"
+    def condition(self) -> Column:
+        """One range of times per run of consecutive days, which Parquet can use to skip rows."""
+        firsts = sorted(day for day in self.days if day - DAY not in self.days)
+        ends = sorted(day + DAY for day in self.days if day + DAY not in self.days)
+        time = F.col("datetime")
+        runs = ((time >= wall_time(first)) & (time < wall_time(end)) for first, end in zip(firsts, ends))
+        return any_of([F.lit(False), *runs])
 
     def and_their_neighbors(self) -> "_Days":
         return _Days(frozenset(day + timedelta(step) for day in self.days for step in (-1, 0, 1)))
 
 
 def _match_scenes(draft: Draft, batch: DataFrame) -> None:
-    is_fresh = f"landed_at - datetime <= INTERVAL '{MATCH_WITHIN_DAYS}' DAY"
+    is_fresh = elapsed("datetime", "landed_at", DAY) <= MATCH_WITHIN_DAYS
     new = checkpointed(
-        batch.where(f"incident_key IS NOT NULL AND {is_located('longitude', 'latitude')} AND {is_fresh}")
-        .selectExpr(*RECORD_KEY, "incident_key AS label", "datetime", *PLACE_AND_TIME)
+        batch.where(F.isnotnull("incident_key") & is_located() & is_fresh)
+        .select(*RECORD_KEY, F.col("incident_key").alias("label"), "datetime", *place_and_time())
         .distinct()
     )
-    touched = _Days(frozenset(row.day for row in new.selectExpr(_each_day_within(SCENE_WINDOW)).distinct().collect()))
+    touched = _Days(frozenset(row.day for row in new.select(_each_day_within(SCENE_WINDOW)).distinct().collect()))
     stored = draft.read(SCENE_RECORDS, touched.months, like=new).where(touched.condition)
     draft.append_months(SCENE_RECORDS, new.join(stored, RECORD_KEY, "left_anti"), "datetime", touched.months)
 
     nearby = touched.and_their_neighbors()
     records = draft.read(SCENE_RECORDS, nearby.months)
-    calls = records.where(f"incident_type = 'fire' AND {touched.condition}")
-    crimes = records.where(f"incident_type = 'crime' AND {nearby.condition}")
-    matches = with_labels_near(calls, crimes, SCENE_METRES, SCENE_WINDOW).selectExpr(
-        "record_id", "label AS incident_number", "labels AS reports", "first_label AS first_report", "datetime"
+    calls, crimes = records.where(is_from(FIRE) & touched.condition), records.where(is_from(CRIME) & nearby.condition)
+    matches = (
+        with_labels_near(calls, crimes, SCENE_METRES, SCENE_WINDOW)
+        .withColumnsRenamed({"label": "incident_number", "labels": "reports", "first_label": "first_report"})
+        .select("record_id", "incident_number", "reports", "first_report", "datetime")
     )
-    kept = draft.read(SCENE_MATCHES, touched.months, like=matches).where(f"NOT {touched.condition}")
-    draft.replace_months(SCENE_MATCHES, kept.unionByName(matches.where("reports > 0")), "datetime", touched.months)
+    kept = draft.read(SCENE_MATCHES, touched.months, like=matches).where(~touched.condition)
+    draft.replace_months(SCENE_MATCHES, kept.unionByName(matches), "datetime", touched.months)
 
 
 def start_scene_matching(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:

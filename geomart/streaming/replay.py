@@ -6,14 +6,16 @@ the first resumes from the checkpoint.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import Feed
 from geomart.filesystem import Files
-from geomart.functions.expressions import double
+from geomart.functions.clock import to_micros
+from geomart.functions.columns import sum_of
 from geomart.operators.align import union_all
 from geomart.scratch import scratch_folder
-from geomart.session import side_by_side
+from geomart.session import in_parallel
 from geomart.sinks.releases import Release
 from geomart.sources.archive import restore_csv_files
 from geomart.sources.tables import FeedRows
@@ -24,12 +26,13 @@ WAVES = 3
 Job = Callable[[SparkSession, str, str], Queries]
 
 
-def _wave_of_row(feeds: FeedRows, waves: int) -> str:
+def _wave_of_row(feeds: FeedRows, waves: int) -> Column:
     """Waves are about equally large and follow ``landed_at``, with the same bounds for all feeds."""
-    shares = ", ".join(double(wave / waves) for wave in range(1, waves + 1))
+    landed = to_micros("landed_at")
+    shares = [wave / waves for wave in range(1, waves + 1)]
     times = union_all(rows.select("landed_at") for rows in feeds.values())
-    ends = times.selectExpr(f"CAST(percentile_approx(landed_at, array({shares}), 100) AS array<string>)").first()[0]
-    return " + ".join(["0", *(f"int(landed_at > TIMESTAMP_NTZ '{end}')" for end in (ends or [])[:-1])])
+    ends = times.agg(F.percentile_approx(landed, shares, 100)).first()[0] or []
+    return sum_of([F.lit(0), *((landed > end).cast("int") for end in ends[:-1])])
 
 
 def replay_feeds(feeds: FeedRows, job: Job, waves: int = WAVES) -> Release:
@@ -41,13 +44,13 @@ def replay_feeds(feeds: FeedRows, job: Job, waves: int = WAVES) -> Release:
 
     def hold_back(feed: Feed) -> None:
         waiting = f"{folder}/waiting/{feed.table}"
-        feeds[feed].selectExpr("*", f"{wave_of_row} AS wave").write.partitionBy("wave").parquet(waiting)
+        feeds[feed].withColumn("wave", wave_of_row).write.partitionBy("wave").parquet(waiting)
         if not files.any_match(f"{waiting}/wave=*"):
             # An empty file still makes a batch, in which the job creates its tables.
             feeds[feed].write.parquet(f"{waiting}/wave=0")
         files.make_folder(f"{folder}/landing/{feed.table}")
 
-    side_by_side(spark, hold_back, feeds)
+    in_parallel(spark, hold_back, feeds)
     for wave in range(waves):
         for part in (f"{feed.table}/wave={wave}" for feed in feeds):
             if files.exists(f"{folder}/waiting/{part}"):
@@ -61,7 +64,7 @@ def replay_files(lines: DataFrame, job: Job, waves: int = WAVES) -> str:
     spark = lines.sparkSession
     folder = scratch_folder(spark, "replay")
     files = Files(spark, folder)
-    in_waves = lines.selectExpr("*", f"pmod(xxhash64(file_name), {waves}) AS wave")
+    in_waves = lines.withColumn("wave", F.pmod(F.xxhash64("file_name"), waves))
     restore_csv_files(in_waves, f"{folder}/waiting", subfolders=["wave"])
     files.make_folder(f"{folder}/landing")
     for wave in range(waves):

@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS, FIRE
-from geomart.functions.clock import from_micros, to_micros
-from geomart.functions.expressions import exprs
+from geomart.functions.clock import HOUR, day_of, elapsed, from_micros, to_micros
+from geomart.functions.columns import is_true
 from geomart.operators.dedupe import keep_latest
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
@@ -24,12 +25,14 @@ DAILY_TOTALS = "daily_totals"
 
 LATE_AFTER_HOURS = 24
 
-_COUNTS = f"incident_number IS NOT NULL AND (landed_at - datetime <= INTERVAL '{LATE_AFTER_HOURS}' HOUR) IS TRUE"
+
+def _is_counted() -> Column:
+    return F.isnotnull("incident_number") & is_true(elapsed("datetime", "landed_at", HOUR) <= LATE_AFTER_HOURS)
 
 
 def _with_event_time(rows: DataFrame, time: str, *columns: str) -> DataFrame:
     """Watermarks need an instant, so the wall-clock time is taken as one in UTC."""
-    events = rows.selectExpr(f"timestamp_micros({to_micros(time)}) AS event_time", *columns)
+    events = rows.select(F.timestamp_micros(to_micros(time)).alias("event_time"), *columns)
     return events.withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours")
 
 
@@ -40,16 +43,17 @@ def _first_sightings(records: DataFrame, index: PolygonIndex) -> DataFrame:
     of several watermarks, so a second input that has no rows but follows ``landed_at`` holds it back. An
     aggregation stands in for ``dropDuplicates`` because it merges copies before the shuffle.
     """
-    counted = with_neighborhood(records.where(_COUNTS), index)
-    landing_clock = _with_event_time(records, "landed_at").where("event_time IS NULL")
+    counted = with_neighborhood(records.where(_is_counted()), index)
+    landing_clock = _with_event_time(records, "landed_at").where(F.isnull("event_time"))
     return (
         _with_event_time(counted, "datetime", "district", "incident_number")
         .unionByName(landing_clock, allowMissingColumns=True)
-        .selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*exprs("window(event_time, '1 hour')"), "district", "incident_number")
-        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .selectExpr(f"{from_micros('unix_micros(window.start)')} AS hour_start", "district", "1L AS calls")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.window("event_time", "1 hour"), "district", "incident_number")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where(F.col("is_new"))
+        .select(from_micros(F.unix_micros("window.start")).alias("hour_start"), "district")
+        .withColumn("calls", F.lit(1).cast("long"))
     )
 
 
@@ -62,7 +66,7 @@ def start_hourly_counts(
     """
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "district").agg(*exprs("sum(calls) AS calls"))
+        return counts.groupBy("hour_start", "district").agg(F.sum("calls").alias("calls"))
 
     def apply(draft: Draft, sightings: DataFrame) -> None:
         draft.merge(HOURLY_COUNTS, checkpointed(sightings), "hour_start", add_up)
@@ -70,7 +74,7 @@ def start_hourly_counts(
     stream = stream_feeds(spark, landing, [FIRE])[FIRE]
     return [
         start_applying(_first_sightings(stream, index), root, apply, interval),
-        start_appending(stream.where(f"NOT ({_COUNTS})"), root, SET_ASIDE, interval),
+        start_appending(stream.where(~_is_counted()), root, SET_ASIDE, interval),
     ]
 
 
@@ -85,12 +89,12 @@ def start_daily_totals(
     newest = partial(keep_latest, keys=INCIDENT_KEY)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        incidents = with_neighborhood(newest(batch), index).selectExpr(
-            *INCIDENT_KEY, "record_id", "date(datetime) AS incident_date", "district"
+        incidents = with_neighborhood(newest(batch), index).select(
+            *INCIDENT_KEY, "record_id", day_of("datetime").alias("incident_date"), "district"
         )
         months = draft.merge(COUNTED_INCIDENTS, checkpointed(incidents), "incident_date", newest, INCIDENT_KEY)
         counted = draft.read(COUNTED_INCIDENTS, months).groupBy("incident_type", "incident_date", "district")
-        draft.replace_months(DAILY_TOTALS, counted.agg(*exprs("count(*) AS incidents")), "incident_date", months)
+        draft.replace_months(DAILY_TOTALS, counted.agg(F.count("*").alias("incidents")), "incident_date", months)
 
     stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("landed_at", "category", "address")
     return [start_applying(stream, root, apply, interval)]
