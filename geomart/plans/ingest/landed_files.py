@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from geomart.feeds import CRIME, FEEDS, FIRE, Feed
 from geomart.functions.columns import constant, first_that_applies, sum_if
 from geomart.functions.geometry import to_wkt
-from geomart.operators.shapes import with_verdict
 from geomart.sources import csv_files, geojson
 from geomart.sources.archive import restore_csv_files, restore_map_files
 from geomart.sources.csv_files import count_fields, header_differences, split_fields
@@ -54,35 +53,19 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 
 def explain_headers(lines: DataFrame) -> DataFrame:
-    """For each file of a feed whose header differs from the feed's columns, the columns in which it does."""
-    headers = _with_feed(lines.where(F.col("line_no") == 0)).withColumn("header", split_fields("line_text"))
+    """For each file of a feed whose header differs from the feed's columns, the columns in which it does.
+
+    A file whose first line is absent or empty lacks all columns.
+    """
+    first_line = F.max(F.when(F.col("line_no") == 0, F.nullif("line_text", F.lit(""))))
+    files = lines.groupBy("file_name").agg(first_line.alias("line"))
+    headers = _with_feed(files).withColumn("header", F.coalesce(split_fields("line"), F.array()))
     differences = header_differences("header", F.col("expected"))
     return headers.where(F.col("header") != F.col("expected")).select(
         "file_name", "feed", *(F.array_join(names, ",").alias(f"{kind}_columns") for kind, names in differences.items())
     )
 
 
-def check_maps(documents: DataFrame) -> DataFrame:
-    """Judge each map export, and count its features and those that would tag wrongly or not at all."""
-    counts = (
-        with_verdict(geojson.features_of(documents))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("features"),
-            F.count_if(F.col("verdict") != "ok").alias("bad_shapes"),
-            F.count_if(F.isnull("district") | F.isnull("neighborhood")).alias("unnamed"),
-        )
-    )
-    of_content = {"empty": F.col("features") == 0, "has_bad_features": F.col("bad_shapes") + F.col("unnamed") > 0}
-    verdict = F.coalesce("problem", first_that_applies(of_content, otherwise="ok"))
-    return (
-        documents.select("file_name", geojson.document_problem().alias("problem"))
-        .join(counts, "file_name", "left")
-        .fillna(0)
-        .select("file_name", verdict.alias("verdict"), "features", "bad_shapes", "unnamed")
-    )
-
-
 def _scan_archived_extracts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landing = restore_csv_files(read_table(spark, data_dir, "csv_lines").where(_belongs_to(feed)))
     return read_files(spark, extracts_of(feed, landing), feed, FilePolicy(missing_ok=True))
@@ -123,8 +106,3 @@ def landed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that are missing, extra or out of place in the headers of the landed extracts."""
     return explain_headers(read_table(spark, data_dir, "csv_lines"))
-
-
-def map_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each map export, to be read before it replaces the map in use."""
-    return check_maps(read_table(spark, data_dir, "map_files"))

@@ -3,7 +3,7 @@
 from geomart.feeds import CRIME, FIRE, Feed
 from geomart.functions import sql
 from geomart.plans.ingest import sql as ingest
-from geomart.schemas import CRIME_DETAILS, FIRE_DETAILS, INCIDENT
+from geomart.schemas import CRIME_DETAILS, FIRE_DETAILS, INCIDENT, STAR
 
 _MOVED = CRIME.schema.names[3:]
 
@@ -104,6 +104,12 @@ FACT_ROWS_FROM_FILES = f"""
 SELECT * EXCLUDE (row_id, offense_parent_group)
 FROM ({_facts_of_files(ingest.FIRE_CSV_ROWS, ingest.CRIME_CSV_ROWS, f"({ingest.REVISED_MAP})")})"""
 
+_DATE_ID = "coalesce(epoch_us(datetime), 9223372036854775807) AS date_id"
+
+FACT_DATES_AND_PLACES = f"""
+SELECT {_DATE_ID}, IF(incident_type = 'fire', 1, 2)::BIGINT AS incident_type_id, address, longitude, latitude
+FROM ({FACTS})"""
+
 CRIME_DETAIL_ROWS = f"SELECT {', '.join(CRIME_DETAILS.names)} FROM ({TAGGED_INCIDENTS})"
 FIRE_DETAIL_ROWS = f"SELECT {', '.join(FIRE_DETAILS.names)} FROM ({TAGGED_INCIDENTS})"
 
@@ -116,7 +122,7 @@ SELECT DISTINCT l_hood AS district, s_hood AS neighborhood, {sql.WELL_KNOWN_TEXT
 FROM ({sql.shapes("neighborhoods")})"""
 
 CALENDAR = f"""
-SELECT coalesce(epoch_us(datetime), 9223372036854775807) AS date_id, datetime, year(datetime)::INT AS year,
+SELECT {_DATE_ID}, datetime, year(datetime)::INT AS year,
     month(datetime)::INT AS month, day(datetime)::INT AS day, hour(datetime)::INT AS hour,
     minute(datetime)::INT AS minute, second(datetime)::INT AS second, dayofweek(datetime)::INT + 1 AS day_of_week,
     weekofyear(datetime)::INT AS week_of_year, dayname(datetime) AS weekday_name, monthname(datetime) AS month_name,
@@ -124,6 +130,21 @@ SELECT coalesce(epoch_us(datetime), 9223372036854775807) AS date_id, datetime, y
 FROM (SELECT DISTINCT datetime FROM ({INCIDENTS}))"""
 
 
+def _table_sizes(stages: list[str], condition: str) -> str:
+    return f"""
+    SELECT unnest({stages}) AS stage, table_name, row_count::BIGINT AS row_count, 0::BIGINT AS orphan_rows
+    FROM (
+        SELECT unnest({list(STAR)}) AS table_name, unnest([
+            count(DISTINCT incident_type), (SELECT count(*) FROM ({NEIGHBORHOOD_OUTLINES})), count(DISTINCT [datetime]),
+            coalesce(sum(k), 0), coalesce(sum(k), 0), coalesce(sum(k * IF(incident_key IS NULL, 1, k)), 0)
+        ]) AS row_count
+        FROM (SELECT *, greatest(feature_count, 1) AS k FROM ({placed(survivors(condition))})))"""
+
+
+PUBLISHED_TABLE_SIZES = f"""
+({_table_sizes(["first", "stopped"], "landed_at < '2024-11-01'")}) UNION ALL ({_table_sizes(["restarted"], "true")})"""
+
+
 def _survivors_per_run(feed: Feed, rows: str) -> str:
     order = ", ".join(f"{name} DESC NULLS LAST" for name in feed.schema.names)
     return f"(FROM ({rows}) QUALIFY row_number() OVER (PARTITION BY run_date, {feed.key} ORDER BY {order}) = 1)"

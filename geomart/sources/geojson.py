@@ -25,15 +25,13 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     return texts.select(FILE_PATH, landed_name(), "value").toDF("file_path", "file_name", "file_text")
 
 
-def document_problem() -> Column:
-    """Why a document cannot be read as a map; null if it can."""
-    is_unreadable = F.isnull(from_strict_json("file_text", "struct<type:string>"))
-    return first_that_applies({"unsupported_type": ~_is_geojson(), "unreadable": is_unreadable})
-
-
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The files that cannot be read as maps, with the ``problem``."""
-    return where_present(documents.select("file_name", document_problem().alias("problem")), "problem")
+    problems = {
+        f"its name does not end in {SUFFIX}": ~_is_geojson(),
+        "it is no JSON object": F.isnull(from_strict_json("file_text", "struct<type:string>")),
+    }
+    return where_present(documents.select("file_name", first_that_applies(problems).alias("problem")), "problem")
 
 
 def features_of(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS, FIRE
-from geomart.functions.clock import HOUR, day_of, elapsed, from_micros, to_micros
+from geomart.functions.clock import DAY, HOUR, day_of, elapsed, from_micros, micros_in, to_micros
 from geomart.functions.columns import is_true
 from geomart.operators.dedupe import keep_latest
 from geomart.operators.polygon_index import PolygonIndex
@@ -25,6 +25,9 @@ DAILY_TOTALS = "daily_totals"
 
 LATE_AFTER_HOURS = 24
 
+# A watermark starts at 1970 and drops all that is older, so event times are moved by two thousand years.
+_EVENT_TIME_SHIFT = micros_in(2000 * 365 * DAY)
+
 
 def _is_counted() -> Column:
     return F.isnotnull("incident_number") & is_true(elapsed("datetime", "landed_at", HOUR) <= LATE_AFTER_HOURS)
@@ -32,7 +35,7 @@ def _is_counted() -> Column:
 
 def _with_event_time(rows: DataFrame, time: str, *columns: str) -> DataFrame:
     """Watermarks need an instant, so the wall-clock time is taken as one in UTC."""
-    events = rows.select(F.timestamp_micros(to_micros(time)).alias("event_time"), *columns)
+    events = rows.select(F.timestamp_micros(to_micros(time) + _EVENT_TIME_SHIFT).alias("event_time"), *columns)
     return events.withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours")
 
 
@@ -52,7 +55,7 @@ def _first_sightings(records: DataFrame, index: PolygonIndex) -> DataFrame:
         .groupBy(F.window("event_time", "1 hour"), "district", "incident_number")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where(F.col("is_new"))
-        .select(from_micros(F.unix_micros("window.start")).alias("hour_start"), "district")
+        .select(from_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT).alias("hour_start"), "district")
         .withColumn("calls", F.lit(1).cast("long"))
     )
 
