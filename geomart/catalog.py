@@ -11,7 +11,7 @@ from geomart.plans.models import classifiers, clusters, emerging, forecast, plac
 from geomart.plans.quality import crime_records, locations, profiles
 from geomart.plans.reports import addresses, dashboards, estimates, offenses, trends
 from geomart.plans.spatial import encounters, grids, layers, map_usage
-from geomart.streaming import loading, patterns, totals
+from geomart.streaming import episodes, loading, scenes, totals
 
 TableJob = Callable[[SparkSession, str], DataFrame]
 
@@ -114,8 +114,8 @@ JOBS_BY_AREA: dict[str, list[TableJob]] = {
         loading.stream_crime_upsert,
         totals.stream_hourly_district_counts,
         totals.stream_corrected_daily_totals,
-        patterns.stream_address_episodes,
-        patterns.stream_fire_crime_match,
+        episodes.stream_address_episodes,
+        scenes.stream_fire_crime_match,
     ],
 }
 

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import ColumnOrName, as_column, constant, floor_div
+from geomart.functions.columns import ColumnOrName, as_column, constant, each_between, floor_div
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -58,6 +58,12 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def days_within(start: ColumnOrName, end: ColumnOrName, reach: timedelta) -> Column:
+    """A generator of each calendar date that comes within ``reach`` of the span from ``start`` to ``end``."""
+    margin = F.expr(_TICK) * micros_in(reach)
+    return each_between(day_of(as_column(start) - margin), day_of(as_column(end) + margin))
+
+
 def month_start(time: ColumnOrName) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(day_of(time), "month")

@@ -60,8 +60,8 @@ def _links(rows: DataFrame, metres: float, gap: timedelta, side: float) -> DataF
     return linked.select(_node_name("_cell").alias("a"), _node_name("other").alias("b")).distinct()
 
 
-def with_chain(rows: DataFrame, metres: float, gap: timedelta, *aggregates: Column) -> DataFrame:
-    """Add to rows with ``x``, ``y`` and ``micros`` the ``aggregates`` over all rows of their chain.
+def with_chain(rows: DataFrame, metres: float, gap: timedelta, **aggregates: Column) -> DataFrame:
+    """Add to rows with ``x``, ``y`` and ``micros`` the named ``aggregates`` over all rows of their chain.
 
     Two rows are linked if they are at most ``metres`` and ``gap`` apart, and a chain is all rows that reach
     each other through links.
@@ -74,4 +74,4 @@ def with_chain(rows: DataFrame, metres: float, gap: timedelta, *aggregates: Colu
     components = connected_components(_links(in_cells, metres, gap, side))
     labelled = skew_join(in_cells.select(*rows.columns, _node_name("_cell").alias("node")), components, ["node"])
     chained = checkpointed(labelled.select(*rows.columns, F.coalesce("component", "node").alias("_chain")))
-    return with_group_aggregates(chained, ["_chain"], *aggregates).drop("_chain")
+    return with_group_aggregates(chained, ["_chain"], **aggregates).drop("_chain")

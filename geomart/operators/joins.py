@@ -2,58 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import quoted
+from geomart.functions.columns import each_between, quoted
+from geomart.operators.hot_keys import HotKeys
 from geomart.scratch import checkpointed
 
-# The most pieces that a hot key is cut into, and so also the most keys that can count as hot.
-_MOST_SALTS = 4096
-_SALTS_PER_PARTITION = 4
-# With this many counters per salt, the count of a key is off by less than half of what makes it hot.
-_COUNTERS_PER_SALT = 8
 
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns in which null meets null."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join on equally named columns, and ``also`` other conditions. Null meets null."""
     others = {key: f"_other_{number}" for number, key in enumerate(keys)}
     equalities = [F.col(quoted(key)).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return left.join(right.withColumnsRenamed(others), equalities, how).drop(*others.values())
-
-
-def _frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
-    """The values on more than one in ``one_in`` rows, from a sketch of fixed size. There are fewer than that."""
-    top = F.call_function("approx_top_k", value, F.lit(one_in), F.lit(one_in * _COUNTERS_PER_SALT))
-    rows, candidates = df.agg(F.count("*"), top).first()
-    return [item for item, count in candidates if count > max(rows / one_in, one_in)]
+    return left.join(right.withColumnsRenamed(others), [*equalities, *also], how).drop(*others.values())
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Like ``join_null_safe``, for ``rows`` whose keys may be hot and a ``table`` of any size.
 
-    One pass over ``rows`` finds the keys that would take up much of a shuffle partition. Their rows are salted
-    with a hash of all columns, which a retried task repeats, and only their rows of ``table`` are copied once
-    per salt. ``rows`` is read twice, so it should come from storage or a checkpoint.
+    The rows of a hot key are salted with a hash of all their columns, which a retried task repeats. Only that
+    key's rows of ``table`` are copied, once per salt. ``rows`` is read twice, so it should come from storage or
+    a checkpoint.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions * _SALTS_PER_PARTITION, _MOST_SALTS)
-    key_hash = F.xxhash64(*(F.col(quoted(key)).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = _frequent_values(rows, key_hash, salts)
-    if not hot_hashes:
+    hot_keys = HotKeys.of(rows, keys)
+    if not hot_keys:
         return join_null_safe(rows, table, keys, how)
-    pieces = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), pieces))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    pieces = F.col("_pieces")
+    salted = hot_keys.with_pieces(rows).withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), pieces))
+    copies = hot_keys.with_pieces(table).withColumn("_salt", each_between(0, pieces - 1))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt", "_pieces")
 
 
-def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task.
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add the named aggregates of each row's group, as a window would, but without gathering a hot group.
 
-    ``rows`` is read three times.
+    Hot groups are aggregated where their rows lie, and their one row each is broadcast back. ``rows`` is read
+    several times.
     """
-    return skew_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+    def windowed(ordinary: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return ordinary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+    hot_keys = HotKeys.of(rows, keys)
+    if not hot_keys:
+        return windowed(rows)
+    ordinary, hot = hot_keys.split(rows)
+    of_hot = hot.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return windowed(ordinary).unionByName(join_null_safe(hot, F.broadcast(of_hot), keys))
 
 
 def with_totals(counts: DataFrame, value: str, **groupings: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sessions: runs of a key's rows without a long pause."""
+"""Sessions: runs of a key's time spans without a long pause."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -10,19 +10,23 @@ from geomart.functions.clock import micros_in, slot_of, to_micros
 from geomart.operators.joins import skew_join
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, into: str) -> DataFrame:
-    """Add the first ``time`` of each row's session, which a pause of more than ``gap`` ends.
+def with_session(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
+    """Add the ``session_start`` and ``session_end`` of each span's session, which a pause of over ``gap`` ends.
 
-    Rows within one ``gap``-long slot are always in one session, so only the slots of a key are put in order.
-    Their number is bounded by the calendar, however many rows the key has. ``rows`` is read three times.
+    Spans that start within one ``gap``-long slot are always in one session, so only the slots of a key are put
+    in order. Their number is bounded by the calendar, however many rows the key has. ``spans`` is read three
+    times.
     """
-    slotted = rows.withColumn("_slot", slot_of(to_micros(time), gap))
+    slotted = spans.withColumn("_slot", slot_of(to_micros(start), gap))
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    continues = to_micros("_first") - to_micros(F.lag("_last").over(in_order)) <= micros_in(gap)
-    starts = (
+    busy_until = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = to_micros("_first") - to_micros(busy_until) <= micros_in(gap)
+    sessions = (
         slotted.groupBy(*keys, "_slot")
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .agg(F.min(start).alias("_first"), F.max(end).alias("_last"))
         .withColumn("_opening", F.when(continues, None).otherwise(F.col("_first")))
-        .select(*keys, "_slot", F.max("_opening").over(in_order).alias(into))
+        .withColumn("session_start", F.max("_opening").over(in_order))
+        .withColumn("session_end", F.max("_last").over(Window.partitionBy(*keys, "session_start")))
+        .drop("_first", "_last", "_opening")
     )
-    return skew_join(slotted, starts, [*keys, "_slot"]).drop("_slot")
+    return skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot")

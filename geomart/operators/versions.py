@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import or_zero
+from geomart.operators.dedupe import keep_one
+from geomart.operators.hot_keys import HotKeys
 from geomart.operators.numbering import sorted_blocks
 
 
@@ -14,7 +15,7 @@ def _one_if_changed(values: str, before: Column) -> Column:
 
 
 def _seams(blocks: DataFrame, key: str, order: str) -> DataFrame:
-    """For keys that span blocks: per block, how many changes came before it and which record follows it."""
+    """Per key and block, how many changes came before it and which record follows it."""
     over_blocks = Window.partitionBy(key).orderBy("_block")
     changes = F.col("changes")
     return (
@@ -35,27 +36,43 @@ def _seams(blocks: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
-def with_version(records: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
-    """Add ``version_no``, from 1 and rising whenever ``values`` change, and the ``order`` of the ``next_record``.
-
-    ``key`` must not be null, and ``order`` must differ between its records. The records are sorted into blocks
-    of equal size, so a hot key spans many. Changes are found within a block. Only a key that begins a block can
-    reach back into the one before, and those few are stitched together from one summary per block.
-    """
-    blocks = sorted_blocks(records, [key, order]).withColumn("_values", F.struct(*values))
+def _within_blocks(blocks: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
     in_block = Window.partitionBy(key, "_block").orderBy(order)
-    is_change = _one_if_changed("_values", F.lag("_values").over(in_block))
+    return (
+        blocks.withColumn("_values", F.struct(*values))
+        .withColumn("_is_change", _one_if_changed("_values", F.lag("_values").over(in_block)))
+        .withColumn("next_record", F.lead(order).over(in_block))
+        .withColumn("version_no", F.sum("_is_change").over(in_block) + 1)
+    )
+
+
+def _of_ordinary_keys(rows: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
+    """Each key is one block, and a single shuffle serves all steps."""
+    records = keep_one(rows.repartition(key), [key, order], [order])
+    return _within_blocks(records.withColumn("_block", F.lit(0)), key, order, values)
+
+
+def _of_hot_keys(rows: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
+    """The records are sorted into blocks of equal size, which are stitched together from one summary each.
 
-    # Both broadcasts hold at most two rows per shuffle partition.
-    first_keys = blocks.where(F.col("_place") == 0).select(key)
-    spanning = blocks.join(F.broadcast(first_keys), key, "left_semi").withColumn("_is_change", is_change)
+    There are at most as many summaries as hot keys and shuffle partitions together, so they can be broadcast.
+    """
+    blocks = _within_blocks(sorted_blocks(keep_one(rows, [key, order], [order]), [key, order]), key, order, values)
     return (
-        blocks.withColumns({"_is_change": is_change, "_next_in_block": F.lead(order).over(in_block)})
-        .withColumn("_changes_in_block", F.sum("_is_change").over(in_block))
-        .join(F.broadcast(_seams(spanning, key, order)), [key, "_block"], "left")
-        .select(
-            *records.columns,
-            (or_zero("_changes_before") + F.col("_changes_in_block") + 1).cast("int").alias("version_no"),
-            F.coalesce("_next_in_block", "_next_after_block").alias("next_record"),
-        )
+        blocks.join(F.broadcast(_seams(blocks, key, order)), [key, "_block"])
+        .withColumn("next_record", F.coalesce("next_record", "_next_after_block"))
+        .withColumn("version_no", F.col("version_no") + F.col("_changes_before"))
     )
+
+
+def with_version(rows: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
+    """Each distinct record with its ``version_no`` and the ``order`` of its key's ``next_record``.
+
+    Versions count from 1 and rise whenever ``values`` change. ``key`` must not be null, and rows of a key that
+    are equal in ``order`` must be copies. ``rows`` is read several times.
+    """
+    columns = [*rows.columns, F.col("version_no").cast("int"), "next_record"]
+    hot_keys = HotKeys.of(rows, [key])
+    ordinary, hot = hot_keys.split(rows)
+    versions = _of_ordinary_keys(ordinary, key, order, values).select(*columns)
+    return versions.union(_of_hot_keys(hot, key, order, values).select(*columns)) if hot_keys else versions

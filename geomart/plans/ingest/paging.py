@@ -57,10 +57,10 @@ def _page_layouts(pages: DataFrame) -> DataFrame:
 
 def column_drift(pages: DataFrame) -> DataFrame:
     """For every page with records, what would go wrong if it were appended under its pull's first header."""
-    header = F.max_by("fields", F.struct(-F.col("page_no").cast("long"), "page_id")).alias("header")
+    header = F.max_by("fields", F.struct(-F.col("page_no").cast("long"), "page_id"))
     misplaced = F.filter("filled", lambda _, position: ~F.get("fields", position).eqNullSafe(F.get("header", position)))
     field_order = F.array_join("fields", ",")
-    return with_group_aggregates(checkpointed(_page_layouts(pages)), PULL, header).select(
+    return with_group_aggregates(checkpointed(_page_layouts(pages)), PULL, header=header).select(
         "page_id",
         "feed",
         field_order.alias("field_order"),

@@ -1,15 +1,13 @@
 """Monthly counts of fire calls that stay right under late rows and corrections."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
 from geomart.functions.clock import month_start
-from geomart.operators.dedupe import keep_latest
-from geomart.scratch import checkpointed, scratch_folder
-from geomart.sinks.releases import Release, month_label, months_of
+from geomart.scratch import scratch_folder
+from geomart.sinks.counts import add_to_counts, count_changes
+from geomart.sinks.releases import Release
 from geomart.sources.tables import read_feeds, split_into_loads
 
 CALLS = "current_calls"
@@ -20,21 +18,14 @@ def backfill_counts(rows: DataFrame, root: str, load_no: int) -> set[str]:
     """Apply one load of fire rows to the counts under ``root``; return the months whose counts changed.
 
     Beside the counts lies the month and type of every call's current record, which tells what a correction
-    takes back. Only months that gain or lose a call are recounted, and only those that differ are replaced.
+    takes back. Only the months whose counts differ afterwards are replaced.
     """
     draft = Release.latest(rows.sparkSession, root).draft()
     records = rows.select(
         FIRE.key, "record_id", month_start("datetime").alias("month_start"), F.col("type").alias("fire_type")
     )
-    touched = draft.merge(CALLS, records, "month_start", partial(keep_latest, keys=[FIRE.key]), moving_keys=[FIRE.key])
-
-    by_month_and_type = draft.read(CALLS, touched).groupBy("month_start", "fire_type")
-    counts = checkpointed(by_month_and_type.agg(F.count("*").alias("calls")))
-    new_and_old = counts.union(draft.read(COUNTS, touched, like=counts).select(*counts.columns))
-    in_only_one = new_and_old.groupBy(*counts.columns).count().where(F.col("count") == 1)
-    changed = months_of(in_only_one, "month_start")
-    recounted = counts.where(month_label("month_start").isin(changed)).withColumn("last_load", F.lit(load_no))
-    draft.replace_months(COUNTS, recounted, "month_start", changed)
+    changes = count_changes(draft, CALLS, records, [FIRE.key], "calls").drop(FIRE.key)
+    changed = add_to_counts(draft, COUNTS, changes, "calls", "month_start", last_load=F.lit(load_no))
     draft.publish()
     return changed
 

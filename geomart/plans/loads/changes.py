@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
 from geomart.functions.columns import stack
-from geomart.operators.dedupe import distinct_records
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.operators.versions import with_version
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records, read_incidents
@@ -22,7 +21,7 @@ _COMPARED = ["address", "category", "datetime", "feature_id", "latitude", "longi
 
 def call_versions(rows: DataFrame) -> DataFrame:
     """One row per version of each numbered call. A record that repeats the one before it opens no version."""
-    records = distinct_records(rows.where(F.isnotnull(FIRE.key))).withColumnsRenamed(FIRE.renames)
+    numbered = rows.where(F.isnotnull(FIRE.key)).withColumnsRenamed(FIRE.renames)
     is_current = F.bool_or(F.isnull("next_record"))
     of_version = {
         "from_record_id": F.min("record_id"),
@@ -32,7 +31,7 @@ def call_versions(rows: DataFrame) -> DataFrame:
         "first_landed_at": F.min("landed_at"),
     }
     return (
-        with_version(records, FIRE.key, "record_id", _CALL_VALUES)
+        with_version(numbered, FIRE.key, "record_id", _CALL_VALUES)
         .groupBy(FIRE.key, "version_no", *_CALL_VALUES)
         .agg(*(value.alias(name) for name, value in of_version.items()))
         .select(FIRE.key, "version_no", *of_version, *_CALL_VALUES)

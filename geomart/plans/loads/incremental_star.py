@@ -1,7 +1,6 @@
 """A star that is merged load after load instead of rebuilt, with one fact row per incident.
 
-The fact and detail rows of an incident are stored under the month in which its first stored record landed.
-New incidents go to the newest months and corrections mostly concern recent ones, so a load rewrites few.
+A load writes only the rows of the incidents that it adds or replaces, however old those are.
 """
 
 from functools import partial
@@ -22,14 +21,14 @@ from geomart.plans.mart.flat import INCIDENT_KEY, is_from
 from geomart.plans.mart.neighborhoods import index_map, read_map, with_neighborhood
 from geomart.plans.mart.publishing import read_published_star
 from geomart.plans.mart.reading import resolve, verify_star
-from geomart.schemas import DELIVERY, FACT, INCIDENT, INT, LONG, STAR, TEXT, WALL_TIME, table
+from geomart.schemas import DELIVERY, FACT, INCIDENT, INT, LONG, STAR, TEXT, table
 from geomart.scratch import scratch_folder, staged
 from geomart.session import in_parallel, small_frame
-from geomart.sinks.releases import Draft, Release, months_of
+from geomart.sinks.releases import Draft, Release
 from geomart.sources.tables import FeedRows, read_feeds, split_into_loads
 
 # What the fact holds beyond the columns of the rebuilt mart, so that a load can find and outrank its rows.
-_LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_load": INT, "filed_at": WALL_TIME}
+_LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_load": INT}
 
 
 def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
@@ -39,7 +38,7 @@ def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
     no_fact = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
     identity = ["incident_type_id", "incident_key"]
     stored = draft.read(FACT, like=no_fact).select(
-        *identity, F.struct("incident_id", "record_id", "first_load", "filed_at").alias("stored")
+        *identity, F.struct("incident_id", "record_id", "first_load").alias("stored")
     )
     return (
         reserve_ids(newest, INCIDENT_KEY, "new_id", series=load_no)
@@ -53,7 +52,6 @@ def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
             "record_id",
             F.coalesce("stored.first_load", F.lit(load_no)).alias("first_load"),
             F.lit(load_no).alias("last_load"),
-            F.coalesce("stored.filed_at", "landed_at").alias("filed_at"),
         )
     )
 
@@ -66,30 +64,24 @@ def _add_members(draft: Draft, name: str, members: DataFrame, identity: list[str
     return draft.read(name)
 
 
-def _upsert(draft: Draft, name: str, rows: DataFrame, months: set[str]) -> DataFrame:
-    """Put the rows in place of the stored ones with the same id, and return the months that were rewritten."""
+def _upsert(draft: Draft, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add the columns of the rows, in place of the stored rows with their id; return what was added."""
     if draft.has(name):
-        rows = draft.read(name, months).join(rows, STAR[name].names[0], "left_anti").unionByName(rows)
-    draft.replace_months(name, rows, "filed_at", months)
-    return draft.read(name, months)
+        draft.remove(name, rows.where(F.col("first_load") != F.col("last_load")).select(STAR[name].names[0]))
+    return draft.append(name, rows.select(*columns))
 
 
 def _apply(draft: Draft, changes: DataFrame, features: DataFrame) -> star.Star:
     """Write the changes to all six tables, and return the parts of them that now need verifying."""
     rows = star.with_dimension_ids(changes, F.col("incident_id"), F.isnotnull("feature_id"))
-    months = months_of(changes, "filed_at")
-
-    def details(feed: Feed) -> DataFrame:
-        return rows.where(is_from(feed)).select(*STAR[feed.details].names, "filed_at")
-
     outlines = star.neighborhood_dimension(features)
     steps = [
         partial(_add_members, draft, "dim_incident_type", star.type_dimension(changes), ["incident_type_id"]),
         partial(_add_members, draft, "dim_neighborhood", outlines, ["neighborhood_id", "geometry"]),
         partial(_add_members, draft, "dim_date", star.date_dimension(changes), ["date_id"]),
-        partial(_upsert, draft, "dim_crime_details", details(CRIME), months),
-        partial(_upsert, draft, "dim_fire_details", details(FIRE), months),
-        partial(_upsert, draft, FACT, rows.select(*STAR[FACT].names, *_LINEAGE), months),
+        partial(_upsert, draft, CRIME.details, rows.where(is_from(CRIME)), STAR[CRIME.details].names),
+        partial(_upsert, draft, FIRE.details, rows.where(is_from(FIRE)), STAR[FIRE.details].names),
+        partial(_upsert, draft, FACT, rows, [*STAR[FACT].names, *_LINEAGE]),
     ]
     return dict(zip(STAR, in_parallel(draft.spark, lambda step: step(), steps)))
 

@@ -35,7 +35,7 @@ def standardize(feed: Feed, rows: DataFrame) -> DataFrame:
 
 def clean_feed(feed: Feed, rows: DataFrame) -> DataFrame:
     """One standardized row per incident: its newest record, whenever that landed."""
-    return keep_latest(standardize(feed, rows), [feed.key]).drop(*DELIVERY.names)
+    return standardize(feed, keep_latest(rows, [feed.key]).drop(*DELIVERY.names))
 
 
 def clean_extract(feed: Feed, rows: DataFrame) -> DataFrame:

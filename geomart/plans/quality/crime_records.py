@@ -84,9 +84,9 @@ def current_offenses(rows: DataFrame) -> DataFrame:
 
 def offense_bridge(rows: DataFrame) -> DataFrame:
     """The current offenses, with weights that add up to 1 per report and a mark on the one in the mart."""
-    of_report = [F.count("*").alias("report_offenses"), F.max("record_id").alias("newest")]
+    offenses = checkpointed(current_offenses(rows))
     return (
-        with_group_aggregates(checkpointed(current_offenses(rows)), ["report_number"], *of_report)
+        with_group_aggregates(offenses, ["report_number"], report_offenses=F.count("*"), newest=F.max("record_id"))
         .withColumns({"weight": 1 / F.col("report_offenses"), "in_mart": F.col("record_id") == F.col("newest")})
         .drop("newest")
     )

@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from geomart.functions.columns import quoted, stack, sum_if
 from geomart.functions.keys import incident_type_id
 from geomart.operators.align import union_all
+from geomart.operators.joins import with_group_aggregates
 from geomart.operators.polygon_index import PolygonIndex
+from geomart.plans.mart.cleaning import clean_feed
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
 from geomart.plans.mart.neighborhoods import read_map_index
-from geomart.plans.mart.star import clean_feeds, fact_table, tagged_incidents
+from geomart.plans.mart.star import fact_table, tagged_incidents
 from geomart.schemas import TEXT
 from geomart.scratch import staged
 from geomart.session import small_frame
 from geomart.sources.tables import FeedRows, read_feeds
 
+# The columns, besides its key, on which the number of an incident's rows and their tallies depend.
+_COUNTED_BY = ["incident_type", "datetime", "longitude", "latitude"]
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column with its nulls, blanks, distinct values, longest text and most frequent value's count.
@@ -48,19 +53,21 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def repeated_keys(feeds: FeedRows) -> DataFrame:
-    """The keys that are on several rows, and how many different categories, times and points those give."""
+    """The keys that are on several rows, and how many different categories, times and points those give.
+
+    Every distinct count takes its own copy of the rows, so the many keys with a single row are dropped first.
+    """
     return (
-        incident_records(feeds)
-        .groupBy(*INCIDENT_KEY)
+        with_group_aggregates(incident_records(feeds), INCIDENT_KEY, feed_rows=F.count("*"))
+        .where(F.col("feed_rows") > 1)
+        .groupBy(*INCIDENT_KEY, "feed_rows")
         .agg(
-            F.count("*").alias("feed_rows"),
             F.count_distinct("record_id").alias("records"),
             F.max("record_id").alias("kept_record_id"),
             F.count_distinct("category").alias("categories"),
             F.count_distinct("datetime").alias("times"),
             F.count_distinct("longitude", "latitude").alias("points"),
         )
-        .where(F.col("feed_rows") > 1)
         .withColumn("conflicting", F.greatest("categories", "times", "points") > 1)
     )
 
@@ -78,7 +85,8 @@ def reconcile(feeds: FeedRows, index: PolygonIndex) -> DataFrame:
             F.count_if("has_no_key").alias("null_key_records"),
         )
     )
-    incidents = staged(tagged_incidents(clean_feeds(feeds), index))
+    narrow = (clean_feed(feed, rows).select(feed.key, *_COUNTED_BY) for feed, rows in feeds.items())
+    incidents = staged(tagged_incidents(narrow, index))
     is_first_row = F.col("incident_id") == F.col("first_id")
     tagged = incidents.groupBy("incident_type", incident_type_id("incident_type").alias("incident_type_id")).agg(
         F.count_if(is_first_row).alias("incidents"),

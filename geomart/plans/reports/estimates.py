@@ -21,6 +21,8 @@ _HYPERLOGLOG_BITS = 14
 _QUANTILE_ACCURACY = 2000
 # With this many counters, a count is off by at most 3.5 in 8,192 rows.
 _TRACKED_ADDRESSES = 6000
+# The summaries of the map tasks are merged in this many groups first, so that no task has to read them all.
+_MERGE_GROUPS = 1000
 
 
 def address_sketches(flat: DataFrame) -> DataFrame:
@@ -55,12 +57,17 @@ def landing_lags(records: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 
 def dominant_addresses(records: DataFrame, share: float = 0.0045) -> DataFrame:
     """The addresses whose estimated count is at least ``share`` of their feed. Only summaries are shuffled."""
-    top = F.call_function("approx_top_k", "address_key", F.lit(int(1 / share) + 1), F.lit(_TRACKED_ADDRESSES))
+    summary = F.call_function("approx_top_k_accumulate", "address_key", F.lit(_TRACKED_ADDRESSES))
+    merged = F.call_function("approx_top_k_combine", "summary", F.lit(_TRACKED_ADDRESSES))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / share) + 1))
     return (
         records.select(F.col("incident_type").alias("feed"), address_key("address").alias("address_key"))
         .transform(where_present, "address_key")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("feed", "merge_group")
+        .agg(F.count("*").alias("feed_rows"), summary.alias("summary"))
         .groupBy("feed")
-        .agg(F.count("*").alias("feed_rows"), top.alias("top"))
+        .agg(F.sum("feed_rows").alias("feed_rows"), top.alias("top"))
         .select("feed", F.inline("top").alias("address_key", "estimated_rows"), "feed_rows")
         .where(F.col("estimated_rows") >= F.col("feed_rows") * share)
     )

@@ -65,10 +65,10 @@ def call_groups(calls: DataFrame, metres: float = 100, gap: timedelta = 10 * MIN
         numbered.select(F.col("incident_key").alias("incident_number"), *place_and_time()),
         metres,
         gap,
-        F.min("incident_number").alias("group_key"),
-        F.count("*").alias("group_size"),
-        from_micros(F.min("micros")).alias("group_start"),
-        from_micros(F.max("micros")).alias("group_end"),
+        group_key=F.min("incident_number"),
+        group_size=F.count("*"),
+        group_start=F.min(from_micros("micros")),
+        group_end=F.max(from_micros("micros")),
     ).drop("x", "y", "micros")
 
 

@@ -76,10 +76,10 @@ def hot_spots(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     return with_group_aggregates(
         with_component(dense, touching),
         ["component"],
-        F.min("cell_x").alias("region_x"),
-        F.min_by("cell_y", F.struct("cell_x", "cell_y")).alias("region_y"),
-        F.count("*").alias("region_cells"),
-        F.sum("incidents").alias("region_incidents"),
+        region_x=F.min("cell_x"),
+        region_y=F.min_by("cell_y", F.struct("cell_x", "cell_y")),
+        region_cells=F.count("*"),
+        region_incidents=F.sum("incidents"),
     ).drop("node", "component")
 
 

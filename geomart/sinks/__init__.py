@@ -1 +1 @@
-"""Writers: sets of tables in place, releases that readers see all at once, and findings about input files."""
+"""Writers: sets of tables in place or as atomic releases, running counts, and findings about input files."""

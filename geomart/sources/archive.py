@@ -1,7 +1,5 @@
 """Restoring landed files from the tables that archive them, so that file jobs can run on them again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +11,15 @@ REVISED_MAP = "neighborhoods_revised.geojson"
 LINES_PER_PART = 100_000
 
 
-def restore_csv_files(
-    lines: DataFrame, folder: str | None = None, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
-) -> str:
+def restore_csv_files(lines: DataFrame, folder: str | None = None, lines_per_part: int = LINES_PER_PART) -> str:
     """Write archived CSV lines out as the files they came from; return a glob pattern for their folders.
 
     A file is written in parts that each start with its header, so a huge one does not pass through a single
     task. Spark's CSV reader skips blank lines, even in place of a header, so those are written as one quoted
-    field. Without ``folder``, the files go to a scratch folder. ``subfolders`` names columns to file them by.
+    field. Without ``folder``, the files go to a scratch folder.
     """
     folder = folder or f"{scratch_folder(lines.sparkSession, 'landing')}/extracts"
-    path = [*subfolders, "part", "file_name"]
+    path = ["part", "file_name"]
     text, is_header = F.col("line_text"), F.col("line_no") == 0
     lines = lines.withColumn("part", floor_div("line_no", lines_per_part))
     headers = (
@@ -41,7 +37,7 @@ def restore_csv_files(
         .write.partitionBy(*path)
         .text(folder)
     )
-    return "/".join([folder, *(f"{name}=*" for name in path[:-1])])
+    return f"{folder}/part=*"
 
 
 def restore_map_files(documents: DataFrame, folder: str | None = None) -> str:

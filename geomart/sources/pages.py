@@ -60,10 +60,10 @@ def walk_pulls(pages: DataFrame) -> DataFrame:
     The walk is a minimum per pull, so no pull is ever sorted or gathered, however long it is.
     """
     stops_here = (F.col("page_no") >= 0) & F.isnotnull("verdict")
-    first_stop = F.min(F.when(stops_here, F.struct("page_no", "verdict"))).alias("stop")
+    first_stop = F.min(F.when(stops_here, F.struct("page_no", "verdict")))
     is_known = F.col("feed").isin([feed.name for feed in FEEDS])
     return (
-        with_group_aggregates(checkpointed(_steps(pages)), PULL, first_stop)
+        with_group_aggregates(checkpointed(_steps(pages)), PULL, stop=first_stop)
         .withColumn("outcome", F.when(is_known, F.col("stop.verdict")).otherwise("unknown_feed"))
         .withColumn("stop_page", F.when(is_known, F.col("stop.page_no").cast("int")))
         .drop("verdict", "stop")

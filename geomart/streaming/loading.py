@@ -78,8 +78,8 @@ def start_crime_upsert(spark: SparkSession, landing: str, root: str, interval: s
     """Keep one stored row per crime report, which only a record with a higher id replaces."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        reports = checkpointed(_one_per_report(batch))
-        draft.merge(CURRENT_REPORTS, reports, "first_landed_at", _one_per_report, moving_keys=["report_number"])
+        stored = draft.take(CURRENT_REPORTS, batch, ["report_number"])
+        draft.append(CURRENT_REPORTS, _one_per_report(batch.unionByName(stored)))
 
     records = standardize(CRIME, stream_feeds(spark, landing, [CRIME])[CRIME])
     landings = (F.col("landed_at").alias(name) for name in ("first_landed_at", "last_landed_at"))

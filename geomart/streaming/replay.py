@@ -4,71 +4,42 @@ The rows land in waves. The job is started after each wave and ends when it has
 the first resumes from the checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import Feed
-from geomart.filesystem import Files
-from geomart.functions.clock import to_micros
-from geomart.functions.columns import sum_of
-from geomart.operators.align import union_all
 from geomart.scratch import scratch_folder
 from geomart.session import in_parallel
 from geomart.sinks.releases import Release
 from geomart.sources.archive import restore_csv_files
-from geomart.sources.tables import FeedRows
+from geomart.sources.tables import LOAD_CUTS, FeedRows, split_into_loads
 from geomart.streaming.runner import Queries, wait_for
 
-WAVES = 3
-
 Job = Callable[[SparkSession, str, str], Queries]
 
 
-def _wave_of_row(feeds: FeedRows, waves: int) -> Column:
-    """Waves are about equally large and follow ``landed_at``, with the same bounds for all feeds."""
-    landed = to_micros("landed_at")
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    times = union_all(rows.select("landed_at") for rows in feeds.values())
-    ends = times.agg(F.percentile_approx(landed, shares, 100)).first()[0] or []
-    return sum_of([F.lit(0), *((landed > end).cast("int") for end in ends[:-1])])
-
-
-def replay_feeds(feeds: FeedRows, job: Job, waves: int = WAVES) -> Release:
-    """Land the feeds' rows in order of ``landed_at`` and run ``job`` on them; return its tables."""
+def replay_feeds(feeds: FeedRows, job: Job, cuts: Sequence[date] = LOAD_CUTS) -> Release:
+    """Land the feeds' rows in order of ``landed_at``, with a new wave at each cut; return the job's tables."""
     spark = next(iter(feeds.values())).sparkSession
     folder = scratch_folder(spark, "replay")
-    files = Files(spark, folder)
-    wave_of_row = _wave_of_row(feeds, waves)
 
-    def hold_back(feed: Feed) -> None:
-        waiting = f"{folder}/waiting/{feed.table}"
-        feeds[feed].withColumn("wave", wave_of_row).write.partitionBy("wave").parquet(waiting)
-        if not files.any_match(f"{waiting}/wave=*"):
-            # An empty file still makes a batch, in which the job creates its tables.
-            feeds[feed].write.parquet(f"{waiting}/wave=0")
-        files.make_folder(f"{folder}/landing/{feed.table}")
+    def land(delivery: tuple[Feed, DataFrame]) -> None:
+        feed, rows = delivery
+        rows.write.parquet(f"{folder}/landing/{feed.table}", "append")
 
-    in_parallel(spark, hold_back, feeds)
-    for wave in range(waves):
-        for part in (f"{feed.table}/wave={wave}" for feed in feeds):
-            if files.exists(f"{folder}/waiting/{part}"):
-                files.move(f"{folder}/waiting/{part}", f"{folder}/landing/{part}")
+    for wave in split_into_loads(feeds, cuts):
+        in_parallel(spark, land, wave.items())
         wait_for(job(spark, f"{folder}/landing", f"{folder}/tables"))
     return Release.latest(spark, f"{folder}/tables")
 
 
-def replay_files(lines: DataFrame, job: Job, waves: int = WAVES) -> str:
+def replay_files(lines: DataFrame, job: Job, waves: int = 3) -> str:
     """Land archived CSV files in no particular order and run ``job`` on them; return the root of its tables."""
-    spark = lines.sparkSession
-    folder = scratch_folder(spark, "replay")
-    files = Files(spark, folder)
-    in_waves = lines.withColumn("wave", F.pmod(F.xxhash64("file_name"), waves))
-    restore_csv_files(in_waves, f"{folder}/waiting", subfolders=["wave"])
-    files.make_folder(f"{folder}/landing")
+    folder = scratch_folder(lines.sparkSession, "replay")
     for wave in range(waves):
-        if files.exists(f"{folder}/waiting/wave={wave}"):
-            files.move(f"{folder}/waiting/wave={wave}", f"{folder}/landing/wave={wave}")
-        wait_for(job(spark, f"{folder}/landing/*/*", f"{folder}/tables"))
+        restore_csv_files(lines.where(F.pmod(F.xxhash64("file_name"), waves) == wave), f"{folder}/landing/{wave}")
+        wait_for(job(lines.sparkSession, f"{folder}/landing/*/*", f"{folder}/tables"))
     return f"{folder}/tables"

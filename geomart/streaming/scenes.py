@@ -1,4 +1,4 @@
-"""Streams that find patterns across records: episodes at an address, and fire calls at crime scenes."""
+"""The stream that spots fire calls at the scene of a crime."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -7,69 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FEEDS, FIRE
-from geomart.functions.addresses import address_key
-from geomart.functions.clock import DAY, HOUR, day_of, elapsed, from_micros, micros_in, to_micros, wall_time
-from geomart.functions.columns import any_of, each_between
+from geomart.functions.clock import DAY, days_within, elapsed, wall_time
+from geomart.functions.columns import any_of
 from geomart.functions.earth import is_located
 from geomart.operators.proximity import place_and_time, with_labels_near
-from geomart.operators.sessions import with_session_start
 from geomart.plans.mart.flat import incident_records, is_from
 from geomart.plans.spatial.encounters import SCENE_METRES, SCENE_WINDOW
 from geomart.scratch import checkpointed
-from geomart.sinks.releases import Draft, months_of
+from geomart.sinks.releases import Draft
 from geomart.sources.tables import read_feeds
 from geomart.streaming.loading import RECORD_KEY
 from geomart.streaming.replay import replay_feeds
 from geomart.streaming.runner import Queries, start_applying, stream_feeds
 
-EPISODE_CALLS = "episode_calls"
-EPISODES = "episodes"
 SCENE_RECORDS = "scene_records"
 SCENE_MATCHES = "scene_matches"
 
-EPISODE_GAP = HOUR
 MATCH_WITHIN_DAYS = 7
 
 
-def _each_day_within(reach: timedelta) -> Column:
-    """A generator of each calendar ``day`` within ``reach`` of ``datetime``."""
-    first, last = (day_of(from_micros(to_micros("datetime") + micros_in(step))) for step in (-reach, reach))
-    return each_between(first, last).alias("day")
-
-
-def _regroup_episodes(draft: Draft, batch: DataFrame) -> None:
-    new = checkpointed(batch.where(F.isnotnull("address_key")).distinct())
-    starts = new.select(day_of("datetime").alias("day")).distinct()
-    if draft.has(EPISODE_CALLS):
-        stored = draft.read(EPISODE_CALLS).select(day_of("episode_start").alias("start"), _each_day_within(EPISODE_GAP))
-        starts = starts.union(stored.distinct().join(starts, "day").select("start"))
-    months = months_of(starts, "day")
-    calls = draft.read(EPISODE_CALLS, months, like=new).select(*new.columns).union(new)
-    grouped = with_session_start(calls, ["address_key"], "datetime", EPISODE_GAP, "episode_start")
-    draft.replace_months(EPISODE_CALLS, grouped, "episode_start", months)
-    episodes = (
-        draft.read(EPISODE_CALLS, months)
-        .groupBy("address_key", "episode_start")
-        .agg(F.max("datetime").alias("episode_end"), F.count_distinct("incident_number").alias("calls"))
-    )
-    draft.replace_months(EPISODES, episodes.where(F.col("calls") >= 2), "episode_start", months)
-
-
-def start_episodes(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
-    """Keep a table of the episodes in which an address made several calls at most an hour apart.
-
-    A record may land any time and join two old episodes, which rules out session windows with a watermark.
-    Calls are stored under the month in which their episode starts, and a batch regroups only the months with
-    a call that is near one of its own days.
-    """
-    stream = (
-        stream_feeds(spark, landing, [FIRE])[FIRE]
-        .dropna(subset=["datetime", "incident_number"])
-        .select(address_key("address").alias("address_key"), "datetime", "incident_number")
-    )
-    return [start_applying(stream, root, _regroup_episodes, interval)]
-
-
 @dataclass(frozen=True)
 class _Days:
     """Some calendar days, as the stored months to read and the condition that picks their rows."""
@@ -100,7 +56,8 @@ def _match_scenes(draft: Draft, batch: DataFrame) -> None:
         .select(*RECORD_KEY, F.col("incident_key").alias("label"), "datetime", *place_and_time())
         .distinct()
     )
-    touched = _Days(frozenset(row.day for row in new.select(_each_day_within(SCENE_WINDOW)).distinct().collect()))
+    days = new.select(days_within("datetime", "datetime", SCENE_WINDOW)).distinct()
+    touched = _Days(frozenset(day for (day,) in days.collect()))
     stored = draft.read(SCENE_RECORDS, touched.months, like=new).where(touched.condition)
     draft.append_months(SCENE_RECORDS, new.join(stored, RECORD_KEY, "left_anti"), "datetime", touched.months)
 
@@ -127,11 +84,6 @@ def start_scene_matching(spark: SparkSession, landing: str, root: str, interval:
     return [start_applying(stream, root, _match_scenes, interval)]
 
 
-def stream_address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the fire feed in, and list the episodes of repeated calls at one address."""
-    return replay_feeds(read_feeds(spark, data_dir, [FIRE]), start_episodes).read(EPISODES)
-
-
 def stream_fire_crime_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds in, and list the fire records within 200 metres and 30 minutes of a crime."""
     return replay_feeds(read_feeds(spark, data_dir), start_scene_matching).read(SCENE_MATCHES).drop("datetime")

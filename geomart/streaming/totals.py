@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from geomart.feeds import FEEDS, FIRE
 from geomart.functions.clock import DAY, HOUR, day_of, elapsed, from_micros, micros_in, to_micros
 from geomart.functions.columns import is_true
-from geomart.operators.dedupe import keep_latest
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
 from geomart.plans.mart.neighborhoods import read_map_index, with_neighborhood
 from geomart.scratch import checkpointed
+from geomart.sinks.counts import add_to_counts, count_changes
 from geomart.sinks.releases import Draft
 from geomart.sources.tables import read_feeds
 from geomart.streaming.replay import replay_feeds
@@ -56,7 +56,6 @@ def _first_sightings(records: DataFrame, index: PolygonIndex) -> DataFrame:
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where(F.col("is_new"))
         .select(from_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT).alias("hour_start"), "district")
-        .withColumn("calls", F.lit(1).cast("long"))
     )
 
 
@@ -68,11 +67,8 @@ def start_hourly_counts(
     Records without a time or number, and those that land over a day late, go to a side table instead.
     """
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "district").agg(F.sum("calls").alias("calls"))
-
     def apply(draft: Draft, sightings: DataFrame) -> None:
-        draft.merge(HOURLY_COUNTS, checkpointed(sightings), "hour_start", add_up)
+        add_to_counts(draft, HOURLY_COUNTS, sightings.withColumn("calls", F.lit(1)), "calls", "hour_start")
 
     stream = stream_feeds(spark, landing, [FIRE])[FIRE]
     return [
@@ -86,18 +82,15 @@ def start_daily_totals(
 ) -> Queries:
     """Count every incident once, under the day and district of its newest record, however late that lands.
 
-    Beside the totals lies where each incident is counted now. Both change in one release, and only the months
-    that an incident enters or leaves are counted again.
+    Beside the totals lies where each incident is counted now, which tells what a correction takes back.
     """
-    newest = partial(keep_latest, keys=INCIDENT_KEY)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        incidents = with_neighborhood(newest(batch), index).select(
+        records = with_neighborhood(batch, index).select(
             *INCIDENT_KEY, "record_id", day_of("datetime").alias("incident_date"), "district"
         )
-        months = draft.merge(COUNTED_INCIDENTS, checkpointed(incidents), "incident_date", newest, INCIDENT_KEY)
-        counted = draft.read(COUNTED_INCIDENTS, months).groupBy("incident_type", "incident_date", "district")
-        draft.replace_months(DAILY_TOTALS, counted.agg(F.count("*").alias("incidents")), "incident_date", months)
+        changes = count_changes(draft, COUNTED_INCIDENTS, checkpointed(records), INCIDENT_KEY, "incidents")
+        add_to_counts(draft, DAILY_TOTALS, changes.drop("incident_key"), "incidents", "incident_date")
 
     stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("landed_at", "category", "address")
     return [start_applying(stream, root, apply, interval)]

@@ -1,10 +1,8 @@
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
-from geomart.operators.dedupe import keep_latest
 from geomart.session import small_frame
 from geomart.sinks.releases import Release
 from geomart.sinks.tables import TableExistsError, Target, write_tables
@@ -68,16 +66,34 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, tmp_path):
     assert Release.latest(spark, str(tmp_path)).notes == {"writer": "fast"}
 
 
-def test_a_merge_rewrites_only_the_months_that_rows_enter_or_leave(spark, tmp_path):
-    def merge(*rows):
+def test_replacing_months_shares_the_others_and_clears_emptied_ones(spark, tmp_path):
+    def replace(months, *days):
         draft = Release.latest(spark, str(tmp_path)).draft()
-        frame = small_frame(spark, rows, "key string, record_id long, day date")
-        months = draft.merge("calls", frame, "day", partial(keep_latest, keys=["key"]), moving_keys=["key"])
-        return months, draft.publish()
-
-    _, before = merge(("stays", 1, JANUARY), (None, 2, FEBRUARY))
-    months, after = merge((None, 3, MARCH), ("new", 4, None))
-    assert months == {"2024-02-01", "2024-03-01", "undated"}
-    assert bag(after.read("calls")) == {("stays", 1, JANUARY): 1, (None, 3, MARCH): 1, ("new", 4, None): 1}
-    assert set(after.folders["calls"]) == {"2024-01-01", "2024-03-01", "undated"}
-    assert after.folders["calls"]["2024-01-01"] == before.folders["calls"]["2024-01-01"]
+        draft.replace_months("days", small_frame(spark, [[day] for day in days], "day date"), "day", months)
+        return draft.publish()
+
+    before = replace({"2024-01-01", "2024-02-01"}, JANUARY, FEBRUARY)
+    after = replace({"2024-02-01", "2024-03-01", "undated"}, MARCH, None)
+    assert bag(after.read("days")) == {(JANUARY,): 1, (MARCH,): 1, (None,): 1}
+    assert set(after.folders["days"]) == {"2024-01-01", "2024-03-01", "undated"}
+    assert after.folders["days"]["2024-01-01"] == before.folders["days"]["2024-01-01"]
+
+
+def test_taken_rows_stay_removed_through_later_releases_and_compaction(spark, tmp_path):
+    def put(version, *keys):
+        draft = Release.latest(spark, str(tmp_path)).draft()
+        rows = small_frame(spark, [(key, version) for key in keys], "key string, version int")
+        taken = bag(draft.take("rows", rows, ["key"]))
+        draft.append("rows", rows)
+        draft.publish()
+        return taken
+
+    assert put(1, "kept", None) == {}
+    assert put(2, None, "new") == {(None, 1): 1}
+    assert put(3, None) == {(None, 2): 1}
+    draft = Release.latest(spark, str(tmp_path)).draft()
+    current = bag(draft.read("rows"))
+    draft.compact()
+    assert bag(draft.publish().read("rows")) == current == {("kept", 1): 1, ("new", 2): 1, (None, 3): 1}
+    assert [len(folders) for table in draft.folders.values() for folders in table.values()] == [1]
+    assert put(4, "kept") == {("kept", 1): 1}

@@ -14,9 +14,10 @@ from geomart.functions.clock import HOUR
 from geomart.functions.columns import floor_div
 from geomart.operators import numbering
 from geomart.operators.dedupe import keep_greatest, keep_latest
+from geomart.operators.hot_keys import HotKeys
 from geomart.operators.joins import join_null_safe, skew_join, with_group_aggregates
 from geomart.operators.quantiles import exact_quantiles
-from geomart.operators.sessions import with_session_start
+from geomart.operators.sessions import with_session
 from geomart.operators.versions import with_version
 from geomart.session import setting, small_frame
 from tests.support import NOON, bag
@@ -56,10 +57,21 @@ def test_keep_latest_takes_the_whole_newest_row_and_null_is_a_key(rows):
 
 
 def test_keep_greatest_compares_columns_in_order_with_null_lowest(spark):
-    rows = small_frame(spark, [(None, "z", 1), ("a", None, 1), ("a", "", 1), ("B", "z", 1)], "a string, b string, k int")
+    candidates = [(None, "z", 1), ("a", None, 1), ("a", "", 1), ("B", "z", 1)]
+    rows = small_frame(spark, candidates, "a string, b string, k int")
     assert bag(keep_greatest(rows, ["k"])) == {("a", "", 1): 1}
 
 
+def test_only_keys_with_a_large_share_of_the_rows_are_hot(spark):
+    number = F.col("id")
+    key = F.when(number < 30_000, None).when(number < 40_000, -1).otherwise(number % 100)
+    rows = spark.range(90_000).select(key.alias("key"))
+    ordinary, hot = HotKeys.of(rows, ["key"]).split(rows)
+    assert bag(hot) == {(None,): 30_000, (-1,): 10_000}
+    assert ordinary.count() == 50_000
+    assert not HotKeys.of(ordinary, ["key"])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_skew_join_equals_the_plain_null_safe_join(spark, rows, how):
     table = small_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("k7", 4), ("unused", 5)], "key string, extra int")
@@ -70,14 +82,15 @@ def test_skew_join_equals_the_plain_null_safe_join(spark, rows, how):
 def test_skew_join_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") < 60_000, -1).otherwise(F.col("id")))
     table = spark.range(-1, 90_000).select(F.col("id").cast("int").alias("key"))
-    per_task = [row["count"] for row in skew_join(rows, table, ["key"], "inner").groupBy(F.spark_partition_id()).count().collect()]
+    joined = skew_join(rows, table, ["key"], "inner")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 90_000
     assert max(per_task) < 90_000 / 4
 
 
 def test_group_aggregates_equal_a_window(rows):
     windowed = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
-    assert bag(with_group_aggregates(rows, ["key"], F.sum("value").alias("total"))) == bag(windowed)
+    assert bag(with_group_aggregates(rows, ["key"], total=F.sum("value"))) == bag(windowed)
 
 
 def test_rows_are_numbered_in_order_without_gaps(rows):
@@ -120,7 +133,8 @@ def test_versions_are_counted_across_blocks(rows):
         for version, (_, run) in enumerate(groupby(records, lambda record: record[1] > 25), 1):
             expected.update((record_id, version, next(following, None)) for record_id, _ in run if key is not None)
     states = rows.dropna().withColumn("state", F.when(F.col("value") > 25, "high"))
-    assert bag(with_version(states, "key", "record_id", ["state"]), "record_id", "version_no", "next_record") == expected
+    versions = with_version(states.union(states), "key", "record_id", ["state"])
+    assert bag(versions, "record_id", "version_no", "next_record") == expected
 
 
 def test_sessions_end_only_at_a_pause_longer_than_the_gap(spark):
@@ -134,4 +148,12 @@ def test_sessions_end_only_at_a_pause_longer_than_the_gap(spark):
             time += pause
             start = time if pause > HOUR else start
     rows = small_frame(spark, [row[:2] for row in expected], "key string, time timestamp_ntz")
-    assert bag(with_session_start(rows, ["key"], "time", HOUR, "start")) == Counter(expected)
+    assert bag(with_session(rows, ["key"], "time", "time", HOUR).drop("session_end")) == Counter(expected)
+
+
+def test_a_long_span_keeps_its_session_open(spark):
+    hours = [(0, 10), (2, 3), (11, 11), (13, 14)]
+    spans = [("key", NOON + first * HOUR, NOON + last * HOUR) for first, last in hours]
+    rows = small_frame(spark, spans, "key string, first timestamp_ntz, last timestamp_ntz")
+    sessions = bag(with_session(rows, ["key"], "first", "last", HOUR), "session_start", "session_end")
+    assert sessions == {(NOON, NOON + 11 * HOUR): 3, (NOON + 13 * HOUR, NOON + 14 * HOUR): 1}

@@ -84,7 +84,7 @@ def test_chains_are_followed_to_any_length(spark):
     for row in rows:
         reached = [chain for chain in chains if any(is_near(row, other, gap, gap) for other in chain)]
         chains = [chain for chain in chains if chain not in reached] + [{row}.union(*reached)]
-    found = with_chain(frame(spark, rows), METRES, gap, F.min("id").alias("lowest"), F.count("*").alias("size"))
+    found = with_chain(frame(spark, rows), METRES, gap, lowest=F.min("id"), size=F.count("*"))
     assert bag(found, "id", "lowest", "size") == Counter((r.id, min(c).id, len(c)) for c in chains for r in c)
     assert max(map(len, chains)) > 100 and len(chains) > 20
 
@@ -94,4 +94,4 @@ def test_a_crowd_at_one_spot_is_not_paired(spark):
     crowd = spark.range(size).withColumns({"x": F.lit(1.0), "y": F.lit(1.0), "micros": F.col("id")})
     near = with_events_near(crowd, crowd.withColumn("event", F.struct("id")), METRES, WINDOW, WINDOW)
     assert near.agg(F.sum("events")).first()[0] == size**2
-    assert with_chain(crowd, METRES, WINDOW, F.count("*").alias("size")).agg(F.sum("size")).first()[0] == size**2
+    assert with_chain(crowd, METRES, WINDOW, size=F.count("*")).agg(F.sum("size")).first()[0] == size**2

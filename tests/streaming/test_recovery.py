@@ -1,6 +1,7 @@
 """Streams that are stopped at the worst moments, and records that land late or again."""
 
-from datetime import datetime, timedelta
+import random
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
 
@@ -10,9 +11,25 @@ from pyspark.errors import StreamingQueryException
 from geomart.feeds import CRIME, FIRE
 from geomart.plans.mart.neighborhoods import index_map, parse_map
 from geomart.sinks.releases import Draft, Release
-from geomart.streaming import loading, patterns, totals
+from geomart.sources.tables import read_feeds
+from geomart.streaming import episodes, loading, scenes, sql, totals
+from geomart.streaming.replay import replay_feeds
 from geomart.streaming.runner import wait_for
-from tests.support import NOON, bag, call, crime, feature, polygon, raw_frame, rectangle, shifted, write_raw_table
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    bag,
+    call,
+    crime,
+    feature,
+    polygon,
+    raw_frame,
+    rectangle,
+    run_sql,
+    shifted,
+    write_raw_table,
+    write_raw_tables,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -92,10 +109,29 @@ def test_a_late_call_joins_two_episodes_across_the_end_of_a_month(land_and_run):
     def calls(*numbers_and_hours):
         return [call(hour, number, datetime=midnight + hour * HOUR) for number, hour in numbers_and_hours]
 
-    tables = land_and_run(patterns.start_episodes, calls(("F1", -2), ("F2", -1), ("F2", 1), ("F3", 2), ("F9", 9)))
-    assert bag(tables.read(patterns.EPISODES), "calls") == {(2,): 2}
-    tables = land_and_run(patterns.start_episodes, calls(("F4", 0)))
-    assert bag(tables.read(patterns.EPISODES)) == {("12 MILL RD", midnight - 2 * HOUR, midnight + 2 * HOUR, 4): 1}
+    tables = land_and_run(episodes.start_episodes, calls(("F1", -2), ("F2", -1), ("F2", 1), ("F3", 2), ("F9", 9)))
+    assert bag(episodes.repeated_call_episodes(tables), "calls") == {(2,): 2}
+    tables = land_and_run(episodes.start_episodes, calls(("F4", 0)))
+    (joined,) = episodes.repeated_call_episodes(tables).collect()
+    assert joined == ("12 MILL RD", midnight - 2 * HOUR, midnight + 2 * HOUR, 4)
+
+
+def test_episodes_do_not_depend_on_the_order_in_which_records_land(spark, tmp_path):
+    dice = random.Random(0)
+    calls = [
+        call(
+            record_id,
+            f"F{dice.randrange(40)}",
+            address=dice.choice("AABC"),
+            datetime=NOON + dice.randrange(500) * HOUR / 3,
+            landed_at=datetime(2025, dice.randint(1, 4), 1),
+        )
+        for record_id in range(700)
+    ]
+    data_dir = write_raw_tables(tmp_path, {FIRE.table: calls})
+    cuts = [date(2025, month, 1) for month in (2, 3, 4)]
+    tables = replay_feeds(read_feeds(spark, data_dir, [FIRE]), episodes.start_episodes, cuts)
+    assert_same_rows(episodes.repeated_call_episodes(tables).toArrow(), run_sql(data_dir, sql.ADDRESS_EPISODES))
 
 
 def test_a_scene_is_matched_whichever_record_lands_first(land_and_run):
@@ -105,10 +141,10 @@ def test_a_scene_is_matched_whichever_record_lands_first(land_and_run):
         return crime(record_id, number, offense_start_datetime=time.isoformat(), landed_at=midnight + HOUR)
 
     fire = call(1, "F1", datetime=midnight - HOUR / 4, landed_at=midnight)
-    land_and_run(patterns.start_scene_matching, crimes=[crime_at(1, "R2", midnight - HOUR / 2)])
-    land_and_run(patterns.start_scene_matching, [fire])
+    land_and_run(scenes.start_scene_matching, crimes=[crime_at(1, "R2", midnight - HOUR / 2)])
+    land_and_run(scenes.start_scene_matching, [fire])
     later = [crime_at(2, "R1", midnight + HOUR / 4), crime_at(3, "R2", midnight), crime_at(4, "R0", midnight + HOUR)]
-    matches = land_and_run(patterns.start_scene_matching, [fire], later).read(patterns.SCENE_MATCHES)
+    matches = land_and_run(scenes.start_scene_matching, [fire], later).read(scenes.SCENE_MATCHES)
     assert bag(matches, "record_id", "reports", "first_report") == {(1, 2, "R1"): 1}
 
 
