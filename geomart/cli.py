@@ -18,7 +18,7 @@ from geomart.plans.mart.build import build_mart, build_mart_from_files
 from geomart.plans.mart.neighborhoods import index_map, parse_map
 from geomart.plans.mart.publishing import publish_star
 from geomart.plans.mart.refresh import catch_up
-from geomart.plans.mart.star import clean_feeds, derive_star
+from geomart.plans.mart.star import derive_star
 from geomart.plans.quality.crime_records import screen_crimes
 from geomart.session import get_session
 from geomart.sinks.releases import Release
@@ -107,7 +107,7 @@ def _build_from_files(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Build the mart from raw Parquet tables, and replace its six tables all at once."""
-    star = derive_star(clean_feeds(_feeds(spark, args)), parse_map(_raw_map(spark, args)), args.members_only)
+    star = derive_star(_feeds(spark, args), parse_map(_raw_map(spark, args)), args.members_only)
     log.info("published release %s", publish_star(star, args.target).number)
 
 

@@ -28,9 +28,9 @@ def micros_in(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
-def wall_time(moment: date) -> Column:
+def wall_time(moment: date | None) -> Column:
     """A naive datetime, or the start of a date, as a literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
 
 def to_micros(time: ColumnOrName) -> Column:

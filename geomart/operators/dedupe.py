@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import ColumnOrName, quoted
@@ -26,14 +26,19 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return top_per_key(df, keys, order, 1, "_place").drop("_place")
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest record of each key."""
-    return keep_one(df, keys, [F.desc("record_id")])
+def newest_first() -> list[Column]:
+    """The order of precedence among delivered records."""
+    return [F.desc("record_id")]
+
 
+def greatest_first(names: Sequence[str]) -> list[Column]:
+    """An order of precedence for rows without a record id: by the named columns in turn, with null lowest."""
+    return [F.desc_nulls_last(quoted(name)) for name in names]
 
-def keep_greatest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For rows without a record id: the greatest row of each key, by columns in order, null lowest."""
-    return keep_one(df, keys, [F.desc_nulls_last(quoted(name)) for name in df.columns])
+
+def keep_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest record of each key."""
+    return keep_one(df, keys, newest_first())
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from geomart.functions.columns import each_between, quoted
 from geomart.operators.hot_keys import HotKeys
 from geomart.scratch import checkpointed
 
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+
+# What a broadcast row takes at most beyond the length of its JSON text.
+_ROW_OVERHEAD_BYTES = 128
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
@@ -35,6 +40,14 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt", "_pieces")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a table that is usually small: as a broadcast if it is measured to fit, else as a ``skew_join``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= BROADCAST_LIMIT_BYTES:
+        return join_null_safe(rows, F.broadcast(table), keys, "left")
+    return skew_join(rows, table, keys)
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add the named aggregates of each row's group, as a window would, but without gathering a hot group.
 

@@ -1,4 +1,4 @@
-"""Ids, positions and running totals that never put a whole table or a whole key into one task."""
+"""Positions and running totals that never put a whole table or a whole key into one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,38 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import ColumnOrName, constant
-from geomart.functions.keys import hash_key
 from geomart.scratch import checkpointed
 
-# A reserved id holds, from its high bits to its low bits: the series, the bucket and the offset in the bucket.
-_BUCKET_BITS = 24
-_OFFSET_BITS = 24
-_SERIES_BITS = 63 - _BUCKET_BITS - _OFFSET_BITS
-
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
 _ROW_BITS = 33
 
 
-def reserve_ids(df: DataFrame, keys: Sequence[str], into: str, count: Column | int = 1, series: int = 0) -> DataFrame:
-    """Give each row the first of ``count`` consecutive ids that no other row gets. ``keys`` must be unique.
-
-    A 64-bit hash starts to collide at a few billion rows. Here the hash only picks one of 16 million buckets,
-    and rows are counted off in key order within it. The ids are distinct by construction and do not depend
-    on row order or partitioning. Different values of ``series`` never share an id.
-    """
-    if not 0 <= series < 2**_SERIES_BITS:
-        raise ValueError(f"series must be between 0 and {2**_SERIES_BITS - 1}")
-    count, taken = F.lit(count), F.col("_taken")
-    so_far = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset = F.when(taken <= 2**_OFFSET_BITS, taken - count).otherwise(F.raise_error("an id bucket is full"))
-    return (
-        df.withColumn("_bucket", F.shiftrightunsigned(hash_key(*keys), 64 - _BUCKET_BITS))
-        .withColumn("_taken", F.sum(count).over(so_far))
-        .withColumn(into, F.shiftleft(F.col("_bucket") + (series << _BUCKET_BITS), _OFFSET_BITS) + offset)
-        .drop("_bucket", "_taken")
-    )
-
-
 def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across the cluster, and add each row's ``_block`` and its ``_place`` in it, both from 0.
 

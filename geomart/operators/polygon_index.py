@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from geomart.functions.columns import struct_of
 from geomart.functions.earth import to_degrees
 from geomart.operators import polygon_cells
-from geomart.operators.costly import with_costly_columns
-from geomart.operators.joins import skew_join
+from geomart.operators.joins import BROADCAST_LIMIT_BYTES, skew_join
 from geomart.operators.polygon_cells import CELL, Grid, cell_number
 from geomart.scratch import checkpointed
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
-
 _POINT = ["_x", "_y"]
 
 
@@ -115,7 +112,7 @@ class PolygonIndex:
             tested = F.filter(parts, lambda part: _holds_point(part["border"], on_border))["shape"]
             found.append(F.when(F.size(parts) > 0, _merged(certain, tested)).otherwise(certain))
             looked_up += [whole, parts]
-        return with_costly_columns(points, **{into: reduce(_merged, found)}).drop(*looked_up)
+        return points.withColumn(into, reduce(_merged, found)).drop(*looked_up)
 
     def _matches(self, points: DataFrame, on_border: bool) -> DataFrame:
         """Each distinct point with the ``_shape`` of each piece that holds it."""

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geomart.feeds import CRIME, FIRE, Feed
+from geomart.feeds import CRIME, FIRE
 from geomart.functions import keys
 from geomart.operators.align import unite
-from geomart.operators.dedupe import keep_latest
+from geomart.operators.dedupe import newest_first
 from geomart.operators.joins import join_null_safe
-from geomart.operators.numbering import reserve_ids
+from geomart.operators.surrogate_ids import reserve_ids, survivors_in_buckets
 from geomart.plans.mart import star
 from geomart.plans.mart.cleaning import standardize
 from geomart.plans.mart.flat import INCIDENT_KEY, is_from
@@ -34,14 +34,15 @@ _LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_lo
 def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
     """The load's incidents that are new or outrank their stored record, under their permanent id."""
     records = unite((standardize(feed, rows) for feed, rows in feeds.items()), StructType([*INCIDENT, *DELIVERY]))
-    newest = keep_latest(records.withColumn("incident_key", F.coalesce(FIRE.key, CRIME.key)), INCIDENT_KEY)
+    records = records.withColumn("incident_key", F.coalesce(FIRE.key, CRIME.key))
     no_fact = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
     identity = ["incident_type_id", "incident_key"]
     stored = draft.read(FACT, like=no_fact).select(
         *identity, F.struct("incident_id", "record_id", "first_load").alias("stored")
     )
     return (
-        reserve_ids(newest, INCIDENT_KEY, "new_id", series=load_no)
+        survivors_in_buckets(records, INCIDENT_KEY, newest_first())
+        .transform(reserve_ids, INCIDENT_KEY, "new_id", series=load_no)
         .withColumn("incident_type_id", keys.incident_type_id("incident_type"))
         .transform(join_null_safe, stored, identity, "left")
         .where(F.isnull("stored") | (F.col("record_id") > F.col("stored.record_id")))

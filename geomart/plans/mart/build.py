@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FIRE
-from geomart.plans.mart.cleaning import clean_extract
+from geomart.plans.mart.cleaning import as_delivered
 from geomart.plans.mart.neighborhoods import parse_map
 from geomart.plans.mart.reading import resolve, verify_star
-from geomart.plans.mart.star import Star, clean_feeds, derive_star
+from geomart.plans.mart.star import Star, derive_star
 from geomart.schemas import FACT, STAR
 from geomart.scratch import scratch_folder
 from geomart.session import in_parallel
@@ -63,8 +63,8 @@ def build_mart(
     check_save_mode(mode)
     inputs = [(fire, FIRE.table), (crime, CRIME.table), (neighborhoods, "neighborhoods")]
     fire_rows, crime_rows, map_rows = in_parallel(spark, lambda source: read_checked(spark, *source), inputs)
-    cleaned = clean_feeds({FIRE: fire_rows, CRIME: crime_rows})
-    return write_star(derive_star(cleaned, parse_map(map_rows), members_only), target, mode)
+    feeds = {FIRE: fire_rows, CRIME: crime_rows}
+    return write_star(derive_star(feeds, parse_map(map_rows), members_only), target, mode)
 
 
 def build_mart_from_files(
@@ -87,9 +87,9 @@ def build_mart_from_files(
     for location, feed in inputs:
         reader_for(location, feed)
     fire_rows, crime_rows, features = in_parallel(spark, lambda source: read_files(spark, *source, policy), inputs)
-    cleaned = [clean_extract(FIRE, fire_rows), clean_extract(CRIME, crime_rows)]
+    feeds = {FIRE: as_delivered(FIRE, fire_rows), CRIME: as_delivered(CRIME, crime_rows)}
     features = features.withColumn("feature_id", F.struct("file_path", "feature_no"))
-    return write_star(derive_star(cleaned, features, members_only), target, mode)
+    return write_star(derive_star(feeds, features, members_only), target, mode)
 
 
 def build_scratch_mart(spark: SparkSession, data_dir: str) -> Star:

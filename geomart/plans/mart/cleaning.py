@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from geomart.feeds import CRIME, FIRE, Feed
 from geomart.functions.parsing import is_number
 from geomart.operators.align import parse_columns, rename_columns
-from geomart.operators.dedupe import keep_greatest, keep_latest
+from geomart.operators.dedupe import greatest_first, keep_one, newest_first
 from geomart.operators.repair import rotate_left
 from geomart.schemas import CRIME_FEED, DELIVERY, RAW_TABLES
 from geomart.sources.tables import read_table
@@ -33,18 +33,19 @@ def standardize(feed: Feed, rows: DataFrame) -> DataFrame:
     return typed.withColumn("incident_type", F.lit(feed.name))
 
 
-def clean_feed(feed: Feed, rows: DataFrame) -> DataFrame:
-    """One standardized row per incident: its newest record, whenever that landed."""
-    return standardize(feed, keep_latest(rows, [feed.key]).drop(*DELIVERY.names))
+def as_delivered(feed: Feed, extract: DataFrame) -> DataFrame:
+    """Rows from files with the feed's columns as its raw table has them: fire rows typed, crime rows as text."""
+    return parse_columns(extract.select(*feed.schema.names), RAW_TABLES[feed.table])
+
 
+def survivor_first(feed: Feed, rows: DataFrame) -> list[Column]:
+    """Which row of a key survives: the newest record, whenever it landed, or without record ids the greatest."""
+    return newest_first() if "record_id" in rows.columns else greatest_first(feed.schema.names)
 
-def clean_extract(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Like ``clean_feed`` for rows from files. They have no record id, so the greatest row of a key survives.
 
-    Rows are compared with the types of the feed's raw table: fire rows typed, crime rows as unrepaired text.
-    """
-    as_landed = parse_columns(rows.select(*feed.schema.names), RAW_TABLES[feed.table])
-    return standardize(feed, keep_greatest(as_landed, [feed.key]))
+def clean_feed(feed: Feed, rows: DataFrame) -> DataFrame:
+    """One standardized row per incident."""
+    return standardize(feed, keep_one(rows, [feed.key], survivor_first(feed, rows)).drop(*DELIVERY.names))
 
 
 def crime_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
+from geomart.operators.costly import with_costly_columns
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.operators.shapes import parse_geometry
 from geomart.sources.tables import read_table
@@ -35,7 +36,7 @@ def with_neighborhood(rows: DataFrame, index: PolygonIndex) -> DataFrame:
     """Add ``feature_count`` and the one enclosing feature with the lowest id. Rows are never multiplied."""
     lowest = F.get("_features", 0)
     columns = {"feature_count": F.size("_features")} | {name: lowest[name] for name in FEATURE}
-    return index.tag(rows, "_features").withColumns(columns).drop("_features")
+    return with_costly_columns(index.tag(rows, "_features"), **columns).drop("_features")
 
 
 def point_in_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomart.plans.mart.neighborhoods import read_map
 from geomart.plans.mart.reading import check_star, verify_star
-from geomart.plans.mart.star import Star, clean_feeds, derive_star
+from geomart.plans.mart.star import Star, derive_star
 from geomart.schemas import DIMENSION_IDS, FACT, STAR
 from geomart.scratch import scratch_folder
 from geomart.session import in_parallel, small_frame
@@ -52,11 +52,11 @@ def mart_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def look(stage: str) -> None:
         seen.extend((stage, name, *health) for name, health in check_star(read_published_star(spark, root)).items())
 
-    publish_star(derive_star(clean_feeds(split_into_loads(feeds)[0]), features), root)
+    publish_star(derive_star(split_into_loads(feeds)[0], features), root)
     look("first")
     with suppress(InterruptedError):
-        publish_star(derive_star(clean_feeds(feeds), features), root, before_fact=_interrupt)
+        publish_star(derive_star(feeds, features), root, before_fact=_interrupt)
     look("stopped")
-    publish_star(derive_star(clean_feeds(feeds), features), root)
+    publish_star(derive_star(feeds, features), root)
     look("restarted")
     return small_frame(spark, seen, "stage string, table_name string, row_count bigint, orphan_rows bigint")

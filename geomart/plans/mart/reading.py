@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geomart.feeds import FEEDS
 from geomart.functions.columns import stack, sum_if
 from geomart.operators.align import union_all
+from geomart.operators.joins import lookup_join
 from geomart.plans.mart.star import Star
 from geomart.schemas import DIMENSION_IDS, FACT, STAR
 
@@ -39,11 +40,9 @@ def resolve(star: Star) -> DataFrame:
         details = star[name].select(*STAR[name].names).withColumnRenamed(DIMENSION_IDS[name], "_id")
         is_own_row = (F.col("_detail_key") == F.col("_id")) & F.isnotnull(DIMENSION_IDS[name])
         rows = rows.join(details, is_own_row, "left").drop("_id")
-    return (
-        rows.drop("_detail_key")
-        .join(star["dim_incident_type"], "incident_type_id", "left")
-        .join(names, "neighborhood_id", "left")
-    )
+    one_row_per_feed = F.broadcast(star["dim_incident_type"])
+    rows = rows.drop("_detail_key").join(one_row_per_feed, "incident_type_id", "left")
+    return lookup_join(rows, names, ["neighborhood_id"])
 
 
 def _each_id() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geomart.feeds import FEEDS
 from geomart.filesystem import Files
 from geomart.plans.ingest.extracts import extract_feed, read_extracts
-from geomart.plans.mart.cleaning import clean_extract
+from geomart.plans.mart.cleaning import as_delivered
 from geomart.plans.mart.neighborhoods import parse_map
 from geomart.plans.mart.publishing import publish_star
 from geomart.plans.mart.star import derive_star
@@ -50,8 +50,8 @@ def refresh_once(pages: DataFrame, neighborhoods: DataFrame, target: str, run_da
     runs = in_parallel(spark, lambda feed: extract_feed(pages, feed.name, extracts, run_date).get(run_date), FEEDS)
     is_whole = {f"{feed.name}_ok": run is not None and not run.failed_pulls for feed, run in zip(FEEDS, runs)}
     if all(is_whole.values()):
-        cleaned = [clean_extract(feed, read_extracts(spark, feed, extracts, run_date)) for feed in FEEDS]
-        publish_star(derive_star(cleaned, parse_map(neighborhoods)), mart, published_run=str(run_date))
+        feeds = {feed: as_delivered(feed, read_extracts(spark, feed, extracts, run_date)) for feed in FEEDS}
+        publish_star(derive_star(feeds, parse_map(neighborhoods)), mart, published_run=str(run_date))
     else:
         log.warning("the mart is not rebuilt for %s: %s", run_date, is_whole)
     return {"run_date": str(run_date)} | is_whole | _describe(Release.latest(spark, mart))

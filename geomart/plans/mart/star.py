@@ -4,8 +4,6 @@ The fact is derived without a single join. The ids of the date, type and neighbo
 functions of their values, and the ids of an incident's detail rows are reserved together with its own.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,35 +12,38 @@ from geomart.functions import keys
 from geomart.functions.clock import calendar_fields
 from geomart.functions.columns import or_zero
 from geomart.functions.geometry import to_wkt
-from geomart.operators.align import conform, union_all, unite
-from geomart.operators.numbering import reserve_ids
+from geomart.operators.align import add_missing_columns, conform, union_all
 from geomart.operators.polygon_index import PolygonIndex
-from geomart.plans.mart.cleaning import clean_feed
+from geomart.operators.surrogate_ids import reserve_ids, survivors_in_buckets
+from geomart.plans.mart.cleaning import standardize, survivor_first
 from geomart.plans.mart.flat import is_from, read_incidents
 from geomart.plans.mart.neighborhoods import FEATURE, index_map, read_map, read_map_index
 from geomart.schemas import DIMENSION_IDS, FACT, INCIDENT, STAR
 from geomart.scratch import staged
+from geomart.session import in_parallel
 from geomart.sources.tables import FeedRows, read_feeds
 
 Star = dict[str, DataFrame]
 
-_NATURAL_KEY = ["incident_type", FIRE.key, CRIME.key]
-
 
-def clean_feeds(feeds: FeedRows) -> list[DataFrame]:
-    """Each feed with one row per incident."""
-    return [clean_feed(feed, rows) for feed, rows in feeds.items()]
+def _tagged_feed(feed: Feed, rows: DataFrame, index: PolygonIndex) -> DataFrame:
+    return (
+        standardize(feed, survivors_in_buckets(rows, [feed.key], survivor_first(feed, rows)))
+        .transform(index.tag, "features")
+        .withColumn("incident_rows", F.greatest(F.size("features"), F.lit(1)))
+        .transform(reserve_ids, [feed.key], "first_id", count=F.col("incident_rows"), series=feed.type_id)
+        .transform(add_missing_columns, INCIDENT)
+        .select(*INCIDENT.names, "features", "first_id", "incident_rows")
+    )
 
 
-def tagged_incidents(cleaned: Iterable[DataFrame], index: PolygonIndex) -> DataFrame:
-    """The cleaned feeds on one schema, with one row per incident and enclosing feature.
+def tagged_incidents(feeds: FeedRows, index: PolygonIndex) -> DataFrame:
+    """The delivered feeds cleaned and on one schema, with one row per incident and enclosing feature.
 
     The rows of an incident have the consecutive ids ``first_id`` to ``first_id + incident_rows - 1``.
     """
-    incidents = index.tag(unite(cleaned, INCIDENT), "features")
-    incidents = incidents.withColumn("incident_rows", F.greatest(F.size("features"), F.lit(1)))
     return (
-        reserve_ids(incidents, _NATURAL_KEY, "first_id", count=F.col("incident_rows"))
+        union_all(in_parallel(index.cells.sparkSession, lambda feed: _tagged_feed(feed, feeds[feed], index), feeds))
         .select("*", F.posexplode_outer("features").alias("nth", "feature"))
         .withColumn("incident_id", F.col("first_id") + or_zero("nth"))
         .select("incident_id", *INCIDENT.names, "feature.*", "first_id", "incident_rows")
@@ -89,8 +90,8 @@ def with_dimension_ids(incidents: DataFrame, detail_id: Column, has_neighborhood
     )
 
 
-def fact_table(incidents: DataFrame) -> DataFrame:
-    """Each incident row with every detail row that has its number.
+def fact_rows(incidents: DataFrame) -> DataFrame:
+    """Each incident row with its dimension ids, once for every detail row that has its number.
 
     An incident inside k features has k rows and k detail rows, and so k * k fact rows. One without a number
     meets no detail row, and a feature that lacks one of its names no neighborhood row.
@@ -100,15 +101,15 @@ def fact_table(incidents: DataFrame) -> DataFrame:
     detail_ids = F.when(is_numbered, F.sequence(first_id, first_id + F.col("incident_rows") - 1))
     rows = incidents.withColumn("detail_id", F.explode_outer(detail_ids))
     is_named = F.isnotnull("district") & F.isnotnull("neighborhood")
-    return conform(with_dimension_ids(rows, F.col("detail_id"), is_named), STAR[FACT])
+    return with_dimension_ids(rows, F.col("detail_id"), is_named)
 
 
-def derive_star(cleaned: Iterable[DataFrame], features: DataFrame, members_only: bool = False) -> Star:
-    """The six tables from cleaned feeds and a parsed map. The feeds are cleaned and tagged once, right away.
+def derive_star(feeds: FeedRows, features: DataFrame, members_only: bool = False) -> Star:
+    """The six tables from delivered rows and a parsed map. The feeds are cleaned and tagged once, right away.
 
     Each detail dimension has an all-null row for every row of the other feed; ``members_only`` omits those.
     """
-    incidents = staged(tagged_incidents(cleaned, index_map(features)).drop("feature_id"))
+    incidents = staged(tagged_incidents(feeds, index_map(features)).drop("feature_id"))
 
     def details(feed: Feed) -> DataFrame:
         return detail_dimension(incidents.where(is_from(feed)) if members_only else incidents, feed)
@@ -119,12 +120,12 @@ def derive_star(cleaned: Iterable[DataFrame], features: DataFrame, members_only:
         "dim_date": date_dimension(incidents),
         "dim_crime_details": details(CRIME),
         "dim_fire_details": details(FIRE),
-        FACT: fact_table(incidents),
+        FACT: conform(fact_rows(incidents), STAR[FACT]),
     }
 
 
 def _read_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_incidents(clean_feeds(read_feeds(spark, data_dir)), read_map_index(spark, data_dir))
+    return tagged_incidents(read_feeds(spark, data_dir), read_map_index(spark, data_dir))
 
 
 def all_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +161,4 @@ def dim_fire_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table alone. Its ids are those of the dimensions, even if these are built in other runs."""
-    return fact_table(_read_tagged(spark, data_dir))
+    return conform(fact_rows(_read_tagged(spark, data_dir)), STAR[FACT])

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomart.feeds import FEEDS
 from geomart.functions.columns import quoted, stack, sum_if
 from geomart.functions.keys import incident_type_id
 from geomart.operators.align import union_all
 from geomart.operators.joins import with_group_aggregates
 from geomart.operators.polygon_index import PolygonIndex
-from geomart.plans.mart.cleaning import clean_feed
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
-from geomart.plans.mart.neighborhoods import read_map_index
-from geomart.plans.mart.star import fact_table, tagged_incidents
+from geomart.plans.mart.neighborhoods import FEATURE, read_map_index
+from geomart.plans.mart.star import fact_rows, tagged_incidents
 from geomart.schemas import TEXT
 from geomart.scratch import staged
 from geomart.session import small_frame
 from geomart.sources.tables import FeedRows, read_feeds
 
-# The columns, besides its key, on which the number of an incident's rows and their tallies depend.
-_COUNTED_BY = ["incident_type", "datetime", "longitude", "latitude"]
+# What the fact table and the tallies need of an incident row, besides its natural key.
+_COUNTED = ["incident_id", "first_id", "incident_rows", "incident_type", "datetime", *FEATURE]
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -85,8 +85,7 @@ def reconcile(feeds: FeedRows, index: PolygonIndex) -> DataFrame:
             F.count_if("has_no_key").alias("null_key_records"),
         )
     )
-    narrow = (clean_feed(feed, rows).select(feed.key, *_COUNTED_BY) for feed, rows in feeds.items())
-    incidents = staged(tagged_incidents(narrow, index))
+    incidents = staged(tagged_incidents(feeds, index).select(*_COUNTED, *(feed.key for feed in FEEDS)))
     is_first_row = F.col("incident_id") == F.col("first_id")
     tagged = incidents.groupBy("incident_type", incident_type_id("incident_type").alias("incident_type_id")).agg(
         F.count_if(is_first_row).alias("incidents"),
@@ -96,7 +95,7 @@ def reconcile(feeds: FeedRows, index: PolygonIndex) -> DataFrame:
         F.count("*").alias("incident_rows"),
     )
     facts = (
-        fact_table(incidents)
+        fact_rows(incidents)
         .groupBy("incident_type_id")
         .agg(
             F.count("*").alias("fact_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geomart.filesystem import Files
 
 # Files that are read only a few times do not repay the time that dictionaries and statistics take to write.
-_QUICK_PARQUET = {
+QUICK_PARQUET = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
@@ -48,5 +48,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, as Parquet: readers prune columns and the planner sees the true size."""
     path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
-    df.write.options(**_QUICK_PARQUET).parquet(path)
+    df.write.options(**QUICK_PARQUET).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from geomart.functions.columns import ColumnOrName, constant
 from geomart.operators.align import parse_columns
+from geomart.operators.joins import lookup_join
 from geomart.schemas import TEXT, as_text, table
-from geomart.scratch import staged
+from geomart.scratch import checkpointed
 from geomart.sources.landing import FILE_PATH, Scan, landed_name
 
 SUFFIX = ".csv"
@@ -37,14 +38,14 @@ def count_fields(line: ColumnOrName) -> Column:
 
 
 def read_headers(spark: SparkSession, location: str) -> DataFrame:
-    """``file_path``, ``file_name`` and the array ``header`` of each file. Only first splits are read."""
+    """The ``file_path`` and the array ``header`` of each file. Only first splits are read."""
     return (
         spark.read.text(location)
         .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(NOT_BLANK))
         .select(F.col(FILE_PATH).alias("file_path"), "value", F.monotonically_increasing_id().alias("reading_order"))
         .groupBy("file_path")
         .agg(F.min_by("value", "reading_order").alias("line"))
-        .select("file_path", landed_name("file_path").alias("file_name"), split_fields("line").alias("header"))
+        .select("file_path", split_fields("line").alias("header"))
     )
 
 
@@ -58,11 +59,14 @@ def header_differences(header: ColumnOrName, expected: Column) -> dict[str, Colu
     }
 
 
-def differing_headers(headers: DataFrame, schema: StructType) -> DataFrame:
-    """The files whose header is not exactly the columns of ``schema`` in order, with the ``problem``."""
-    differing = headers.where(F.col("header") != constant(schema.names, "array<string>"))
+def differing_headers(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """``read_headers`` for the files whose header is not exactly the columns of ``schema`` in order."""
+    return read_headers(spark, location).where(F.col("header") != constant(schema.names, "array<string>"))
+
+
+def _findings(differing: DataFrame) -> DataFrame:
     problem = F.concat(F.lit("its header is "), F.array_join("header", ","))
-    return differing.select("file_name", problem.alias("problem")).distinct()
+    return differing.select(landed_name("file_path").alias("file_name"), problem.alias("problem")).distinct()
 
 
 def rows_by_position(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
@@ -73,27 +77,28 @@ def rows_by_position(reader: DataFrameReader | DataStreamReader, location: str,
 
 def scan_by_position(spark: SparkSession, location: str, schema: StructType) -> Scan:
     """``rows_by_position`` with a look at the headers, since reordered columns would be swapped silently."""
-    headers = read_headers(spark, location)
-    return Scan(rows_by_position(spark.read, location, schema), differing_headers(headers, schema))
+    return Scan(rows_by_position(spark.read, location, schema), _findings(differing_headers(spark, location, schema)))
 
 
 def scan_by_header(spark: SparkSession, location: str, schema: StructType) -> Scan:
     """Read the columns of ``schema`` as text, finding each by name in its own file's header.
 
-    Spark would apply one file's header to all. Here all files are scanned once by position, and each row
-    picks its fields by its file's layout. A column that a header lacks is null.
+    Spark would apply one file's header to all. Here all files are scanned once by position, and the rows of
+    those with another header pick their fields by that file's layout. A column that a header lacks is null.
     """
-    headers = staged(read_headers(spark, location))
-    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    differing = checkpointed(differing_headers(spark, location, schema))
+    width = max(differing.agg(F.max(F.size("header"))).first()[0] or 0, len(schema))
     by_position = table(**{f"field_{position}": TEXT for position in range(width)})
     positions = F.transform(constant(schema.names, "array<string>"), lambda name: F.array_position("header", name) - 1)
+    layouts = differing.select("file_path", positions.cast("array<int>").alias("layout"))
     fields, layout = F.col("fields"), F.col("layout")
+    picked = (F.get(fields, F.coalesce(layout[usual], F.lit(usual))) for usual in range(len(schema)))
     rows = (
         spark.read.schema(by_position)
         .options(**_DIALECT)
         .csv(location)
         .select(F.col(FILE_PATH).alias("file_path"), F.array(*by_position.names).alias("fields"))
-        .join(headers.withColumn("layout", positions.cast("array<int>")), "file_path")
-        .select("file_name", *(F.get(fields, layout[number]).alias(name) for number, name in enumerate(schema.names)))
+        .transform(lookup_join, layouts, ["file_path"])
+        .select(landed_name("file_path"), *picked)
     )
-    return Scan(rows, differing_headers(headers, schema))
+    return Scan(rows.toDF("file_name", *schema.names), _findings(differing))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geomart.feeds import CRIME, FEEDS, FIRE
+from geomart.functions.clock import wall_time
 from geomart.operators.dedupe import keep_latest
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.cleaning import standardize
@@ -14,7 +15,7 @@ from geomart.plans.mart.flat import incident_records
 from geomart.plans.mart.neighborhoods import FEATURE, read_map_index, with_neighborhood
 from geomart.schemas import TEXT, table
 from geomart.scratch import checkpointed
-from geomart.sinks.releases import Draft, months_of
+from geomart.sinks.releases import Draft
 from geomart.sources.csv_files import rows_by_position
 from geomart.sources.landing import extracts_of
 from geomart.sources.tables import read_feeds, read_table
@@ -27,7 +28,7 @@ CURRENT_REPORTS = "current_reports"
 
 RECORD_KEY = ["incident_type", "record_id"]
 
-_TAGGED_VALUES = ["incident_key", "category", "datetime", "longitude", "latitude", *FEATURE]
+_TAGGED_VALUES = ["incident_key", "category", "datetime", "longitude", "latitude", *FEATURE, "landed_at"]
 _REPORT_VALUES = ["offense_id", "offense", "datetime", "report_datetime", "beat", "address", "longitude", "latitude"]
 
 
@@ -47,16 +48,17 @@ def start_tagging(
 ) -> Queries:
     """Append every record of both feeds once: repaired, typed and with its neighborhood.
 
-    A redelivery is a copy down to ``landed_at``, so it is looked for only among the stored ids of that month.
+    A redelivery is a copy down to ``landed_at``, so it is looked for only in the files that cover that time.
     Unlike a watermark this drops nothing for being late, and unlike state it need not be kept in memory.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         records = checkpointed(keep_latest(batch, RECORD_KEY))
-        months = months_of(records, "landed_at")
-        unseen = records.join(draft.read(TAGGED_RECORDS, months, like=records), RECORD_KEY, "left_anti")
-        tagged = with_neighborhood(unseen, index).select(*RECORD_KEY, *_TAGGED_VALUES, "landed_at")
-        draft.append_months(TAGGED_RECORDS, tagged, "landed_at", months)
+        if draft.has(TAGGED_RECORDS):
+            landings = records.agg(F.min("landed_at"), F.max("landed_at")).first()
+            stored = draft.read(TAGGED_RECORDS).where(F.col("landed_at").between(*map(wall_time, landings)))
+            records = records.join(stored, RECORD_KEY, "left_anti")
+        draft.append(TAGGED_RECORDS, with_neighborhood(records, index).select(*RECORD_KEY, *_TAGGED_VALUES))
 
     stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("address")
     return [start_applying(stream, root, apply, interval)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import Feed
-from geomart.scratch import scratch_folder
+from geomart.scratch import QUICK_PARQUET, scratch_folder
 from geomart.session import in_parallel
 from geomart.sinks.releases import Release
 from geomart.sources.archive import restore_csv_files
@@ -28,7 +28,7 @@ def replay_feeds(feeds: FeedRows, job: Job, cuts: Sequence[date] = LOAD_CUTS) ->
 
     def land(delivery: tuple[Feed, DataFrame]) -> None:
         feed, rows = delivery
-        rows.write.parquet(f"{folder}/landing/{feed.table}", "append")
+        rows.write.options(**QUICK_PARQUET).parquet(f"{folder}/landing/{feed.table}", "append")
 
     for wave in split_into_loads(feeds, cuts):
         in_parallel(spark, land, wave.items())

@@ -1,19 +1,17 @@
 """The stream that spots fire calls at the scene of a crime."""
 
-from dataclasses import dataclass
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FEEDS, FIRE
-from geomart.functions.clock import DAY, days_within, elapsed, wall_time
-from geomart.functions.columns import any_of
+from geomart.functions.clock import DAY, elapsed, micros_in, slot_of
+from geomart.functions.columns import each_between
 from geomart.functions.earth import is_located
 from geomart.operators.proximity import place_and_time, with_labels_near
 from geomart.plans.mart.flat import incident_records, is_from
 from geomart.plans.spatial.encounters import SCENE_METRES, SCENE_WINDOW
 from geomart.scratch import checkpointed
+from geomart.session import small_frame
 from geomart.sinks.releases import Draft
 from geomart.sources.tables import read_feeds
 from geomart.streaming.loading import RECORD_KEY
@@ -26,51 +24,45 @@ SCENE_MATCHES = "scene_matches"
 MATCH_WITHIN_DAYS = 7
 
 
-@dataclass(frozen=True)
-class _Days:
-    """Some calendar days, as the stored months to read and the condition that picks their rows."""
-
-    days: frozenset[date]
+def _day(offset: int = 0) -> Column:
+    """The number of the day on which a record's time falls, ``offset`` microseconds later."""
+    return slot_of(F.col("micros") + offset, DAY)
 
-    @property
-    def months(self) -> set[str]:
-        return {str(day.replace(day=1)) for day in self.days}
 
-    @property
-    def condition(self) -> Column:
-        """One range of times per run of consecutive days, which Parquet can use to skip rows."""
-        firsts = sorted(day for day in self.days if day - DAY not in self.days)
-        ends = sorted(day + DAY for day in self.days if day + DAY not in self.days)
-        time = F.col("datetime")
-        runs = ((time >= wall_time(first)) & (time < wall_time(end)) for first, end in zip(firsts, ends))
-        return any_of([F.lit(False), *runs])
+def _is_on(days: set[int]) -> Column:
+    """Whether a stored record is of one of the days. Parquet skips the files that are all earlier or later."""
+    return F.col("day").isin(days)
 
-    def and_their_neighbors(self) -> "_Days":
-        return _Days(frozenset(day + timedelta(step) for day in self.days for step in (-1, 0, 1)))
 
-
-def _match_scenes(draft: Draft, batch: DataFrame) -> None:
+def _store_records(draft: Draft, batch: DataFrame) -> set[int]:
+    """Store the batch's records that can match, once each; return the days whose matches they can change."""
     is_fresh = elapsed("datetime", "landed_at", DAY) <= MATCH_WITHIN_DAYS
     new = checkpointed(
         batch.where(F.isnotnull("incident_key") & is_located() & is_fresh)
-        .select(*RECORD_KEY, F.col("incident_key").alias("label"), "datetime", *place_and_time())
+        .select(*RECORD_KEY, F.col("incident_key").alias("label"), *place_and_time())
         .distinct()
+        .withColumn("day", _day())
     )
-    days = new.select(days_within("datetime", "datetime", SCENE_WINDOW)).distinct()
-    touched = _Days(frozenset(day for (day,) in days.collect()))
-    stored = draft.read(SCENE_RECORDS, touched.months, like=new).where(touched.condition)
-    draft.append_months(SCENE_RECORDS, new.join(stored, RECORD_KEY, "left_anti"), "datetime", touched.months)
-
-    nearby = touched.and_their_neighbors()
-    records = draft.read(SCENE_RECORDS, nearby.months)
-    calls, crimes = records.where(is_from(FIRE) & touched.condition), records.where(is_from(CRIME) & nearby.condition)
+    reach = micros_in(SCENE_WINDOW)
+    days = {day for (day,) in new.select(each_between(_day(-reach), _day(reach))).distinct().collect()}
+    stored = draft.read(SCENE_RECORDS, like=new).where(_is_on(days))
+    draft.append(SCENE_RECORDS, new.join(stored, RECORD_KEY, "left_anti"))
+    return days
+
+
+def _match_scenes(draft: Draft, batch: DataFrame) -> None:
+    days = _store_records(draft, batch)
+    records = draft.read(SCENE_RECORDS)
+    calls = records.where(is_from(FIRE) & _is_on(days))
+    crimes = records.where(is_from(CRIME) & _is_on({day + step for day in days for step in (-1, 0, 1)}))
     matches = (
         with_labels_near(calls, crimes, SCENE_METRES, SCENE_WINDOW)
         .withColumnsRenamed({"label": "incident_number", "labels": "reports", "first_label": "first_report"})
-        .select("record_id", "incident_number", "reports", "first_report", "datetime")
+        .select("record_id", "incident_number", "reports", "first_report", "day")
     )
-    kept = draft.read(SCENE_MATCHES, touched.months, like=matches).where(~touched.condition)
-    draft.replace_months(SCENE_MATCHES, kept.unionByName(matches), "datetime", touched.months)
+    if draft.has(SCENE_MATCHES):
+        draft.remove(SCENE_MATCHES, small_frame(draft.spark, ([day] for day in days), "day long"))
+    draft.append(SCENE_MATCHES, matches)
 
 
 def start_scene_matching(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
@@ -86,4 +78,4 @@ def start_scene_matching(spark: SparkSession, landing: str, root: str, interval:
 
 def stream_fire_crime_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds in, and list the fire records within 200 metres and 30 minutes of a crime."""
-    return replay_feeds(read_feeds(spark, data_dir), start_scene_matching).read(SCENE_MATCHES).drop("datetime")
+    return replay_feeds(read_feeds(spark, data_dir), start_scene_matching).read(SCENE_MATCHES).drop("day")

@@ -95,5 +95,5 @@ def test_taken_rows_stay_removed_through_later_releases_and_compaction(spark, tm
     current = bag(draft.read("rows"))
     draft.compact()
     assert bag(draft.publish().read("rows")) == current == {("kept", 1): 1, ("new", 2): 1, (None, 3): 1}
-    assert [len(folders) for table in draft.folders.values() for folders in table.values()] == [1]
+    assert [len(parts) for parts in draft.folders.values()] == [1]
     assert put(4, "kept") == {("kept", 1): 1}

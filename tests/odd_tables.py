@@ -91,7 +91,7 @@ def _point(dice: random.Random) -> tuple[Decimal | None, Decimal | None]:
 
 
 def _times(dice: random.Random) -> tuple[datetime, datetime]:
-    """When something happened, often a round number of minutes from others, and when it landed."""
+    """When something happened, often a multiple of ten minutes from others, and when it landed."""
     offset = timedelta(minutes=10 * dice.randint(0, 12), microseconds=dice.choice([0, 0, 0, 1]))
     happened = dice.choice(_BUSY_TIMES) + offset
     return happened, happened.replace(minute=0, microsecond=0) + dice.choice(_LAGS)

@@ -1,6 +1,7 @@
 """Operators that work per key, on rows of which a third share one key."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 
 from geomart.functions.clock import HOUR
 from geomart.functions.columns import floor_div
-from geomart.operators import numbering
-from geomart.operators.dedupe import keep_greatest, keep_latest
+from geomart.operators import joins, numbering, surrogate_ids
+from geomart.operators.dedupe import greatest_first, keep_latest, keep_one
 from geomart.operators.hot_keys import HotKeys
 from geomart.operators.joins import join_null_safe, skew_join, with_group_aggregates
 from geomart.operators.quantiles import exact_quantiles
 from geomart.operators.sessions import with_session
 from geomart.operators.versions import with_version
 from geomart.session import setting, small_frame
-from tests.support import NOON, bag
+from tests.support import NOON, bag, physical_plan
 
 DICE = random.Random(0)
 ROWS = [
@@ -56,10 +57,10 @@ def test_keep_latest_takes_the_whole_newest_row_and_null_is_a_key(rows):
     assert bag(keep_latest(rows.union(rows), ["key"])) == expected
 
 
-def test_keep_greatest_compares_columns_in_order_with_null_lowest(spark):
+def test_greatest_first_compares_columns_in_order_with_null_lowest(spark):
     candidates = [(None, "z", 1), ("a", None, 1), ("a", "", 1), ("B", "z", 1)]
     rows = small_frame(spark, candidates, "a string, b string, k int")
-    assert bag(keep_greatest(rows, ["k"])) == {("a", "", 1): 1}
+    assert bag(keep_one(rows, ["k"], greatest_first(rows.columns))) == {("a", "", 1): 1}
 
 
 def test_only_keys_with_a_large_share_of_the_rows_are_hot(spark):
@@ -88,6 +89,15 @@ def test_skew_join_spreads_a_hot_key_over_the_tasks(spark):
     assert max(per_task) < 90_000 / 4
 
 
+@pytest.mark.parametrize("limit, strategy", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_if_it_fits(spark, rows, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    table = small_frame(spark, [("hot", 1), (None, 2)], "key string, extra int")
+    joined = joins.lookup_join(rows, table, ["key"])
+    assert re.search(r"\w+Join", physical_plan(joined))[0] == strategy
+    assert bag(joined) == bag(join_null_safe(rows, table, ["key"], "left"))
+
+
 def test_group_aggregates_equal_a_window(rows):
     windowed = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert bag(with_group_aggregates(rows, ["key"], total=F.sum("value"))) == bag(windowed)
@@ -100,15 +110,17 @@ def test_rows_are_numbered_in_order_without_gaps(rows):
 
 
 def test_reserved_ids_stay_distinct_when_hashes_collide(rows, monkeypatch):
-    monkeypatch.setattr(numbering, "hash_key", lambda *keys: F.shiftleft(F.xxhash64(*keys), 62))
+    monkeypatch.setattr(surrogate_ids, "hash_key", lambda *keys: F.shiftleft(F.xxhash64(*keys), 62))
 
     def reserved(df, series):
         count = F.abs("value") + 1
-        return bag(numbering.reserve_ids(df, ["key", "record_id"], "first", count, series).withColumn("count", count))
+        survivors = surrogate_ids.survivors_in_buckets(df, ["key"], [F.desc("record_id")])
+        return bag(surrogate_ids.reserve_ids(survivors, ["key"], "first", count, series).withColumn("count", count))
 
     first, second = reserved(rows, series=0), reserved(rows, series=1)
     ids = [start + offset for *_, start, count in first + second for offset in range(count)]
     assert len(ids) == len(set(ids))
+    assert Counter(row[:3] for row in first) == bag(keep_latest(rows, ["key"]))
     assert reserved(rows.orderBy("value").repartition(7), series=0) == first
 
 

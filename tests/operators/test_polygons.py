@@ -11,9 +11,10 @@ import pytest
 
 from geomart.functions.earth import METRES_PER_DEGREE
 from geomart.operators.box_join import join_boxes
+from geomart.operators.joins import BROADCAST_LIMIT_BYTES
 from geomart.operators.nearest import with_nearest_shape
 from geomart.operators.overlay import overlay
-from geomart.operators.polygon_index import BROADCAST_LIMIT_BYTES, PolygonIndex
+from geomart.operators.polygon_index import PolygonIndex
 from geomart.session import small_frame
 from tests.geometry import shares_by_sampling
 from tests.support import bag, multipolygon, polygon, rectangle, shapes_frame

@@ -81,7 +81,8 @@ def test_later_incidents_do_not_reach_the_forecast(spark, odd_dir):
 def test_every_neighborhood_is_nearest_to_the_mean_of_its_own_cluster(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = clusters.neighborhood_profile_clusters(spark, data_dir).collect()
-    counts = {tuple(row.values())[:4]: row["incidents"] for row in run_sql(data_dir, sql.NEIGHBORHOOD_MIXES).to_pylist()}
+    tallies = run_sql(data_dir, sql.NEIGHBORHOOD_MIXES).to_pylist()
+    counts = {tuple(row.values())[:4]: row["incidents"] for row in tallies}
     kinds = {key[2:] for key in counts}
     mixes = np.array([[counts.get(row[:2] + kind, 0) for kind in kinds] for row in found])
     assert [row.incidents for row in found] == mixes.sum(axis=1).tolist() and mixes.sum() == sum(counts.values())
@@ -121,7 +122,8 @@ def test_respelled_addresses_lie_where_their_street_does(spark, large_city_dir):
     respelled, others = register[register.match == "respelled"], register[register.match != "respelled"]
     on_street = {street: rows[["longitude", "latitude"]].to_numpy() for street, rows in others.groupby("street")}
     degrees_off = [
-        np.abs(on_street[row.street] - [row.longitude, row.latitude]).max(axis=1).min() for row in respelled.itertuples()
+        np.abs(on_street[row.street] - [row.longitude, row.latitude]).max(axis=1).min()
+        for row in respelled.itertuples()
     ]
     assert len(degrees_off) > 100 and np.quantile(degrees_off, 0.95) < 0.02
 

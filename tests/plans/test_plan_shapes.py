@@ -5,10 +5,14 @@ import re
 import pytest
 
 from geomart.catalog import JOBS
+from geomart.feeds import CRIME
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.flat import read_incidents
+from geomart.plans.mart.neighborhoods import read_map_index
+from geomart.plans.mart.star import fact_rows, tagged_incidents
 from geomart.plans.spatial.layers import PARCEL, read_parcels
 from geomart.session import setting
+from geomart.sources.tables import read_feeds
 from tests.support import physical_plan
 
 
@@ -39,8 +43,10 @@ def test_scans_read_only_the_columns_that_a_job_needs(spark, odd_dir):
     ]
 
 
-def test_the_fact_needs_no_join_but_that_with_the_map(spark, odd_dir):
-    assert re.findall(r"\w+Join", physical_plan(JOBS["fact_incident"](spark, odd_dir))) == ["BroadcastHashJoin"]
+def test_the_fact_takes_one_shuffle_and_sort_per_feed_and_joins_only_with_the_map(spark, city_dir):
+    incidents = tagged_incidents(read_feeds(spark, city_dir, [CRIME]), read_map_index(spark, city_dir).checkpointed())
+    steps = re.findall(r"\w+Join|\bExchange|\bSort\b", physical_plan(fact_rows(incidents)))
+    assert steps == ["BroadcastHashJoin", "Sort", "Exchange"]
 
 
 @pytest.mark.parametrize(

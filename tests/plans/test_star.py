@@ -60,7 +60,7 @@ def test_overlapping_features_square_the_rows_of_numbered_incidents(spark):
     features = [feature(n, "North", name, polygon(rectangle(0, 0, 2, 2))) for n, name in enumerate(["Mill", None])]
     calls = [call(1, "F1"), call(2, None), call(3, "F3", longitude=Decimal(2))]
     feeds = feed_rows(spark, calls, [shifted(crime(1, "R1"))])
-    tables = star.derive_star(star.clean_feeds(feeds), parse_map(raw_frame(spark, "neighborhoods", features)), True)
+    tables = star.derive_star(feeds, parse_map(raw_frame(spark, "neighborhoods", features)), True)
     assert bag(resolve(tables), "incident_number", "report_number", "district") == {
         ("F1", None, "North"): 2,
         ("F1", None, None): 2,

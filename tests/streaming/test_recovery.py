@@ -83,7 +83,8 @@ def test_late_records_are_set_aside_and_a_future_date_makes_none_late(spark, lan
 def test_a_redelivery_in_a_later_batch_is_dropped_but_an_old_record_is_not(land_and_run, index):
     job = partial(loading.start_tagging, index=index)
     land_and_run(job, [call(5, "F1")])
-    tables = land_and_run(job, [call(5, "F1"), call(1, "F1", landed_at=datetime(2020, 1, 1))], [shifted(crime(5, "R1"))])
+    redelivered, old = call(5, "F1"), call(1, "F1", landed_at=datetime(2020, 1, 1))
+    tables = land_and_run(job, [redelivered, old], [shifted(crime(5, "R1"))])
     tagged = bag(tables.read(loading.TAGGED_RECORDS), "incident_type", "record_id", "neighborhood")
     assert tagged == {("fire", 5, "Mill"): 1, ("fire", 1, "Mill"): 1, ("crime", 5, "Mill"): 1}
 
