@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomart.plans.ingest import extracts, landed_files, paging
+from geomart.plans.ingest import extracts, landed_files, paging, turnover
 from geomart.plans.loads import append_only, backfill, changes, incremental_star, save_modes
 from geomart.plans.mart import build, cleaning, flat, neighborhoods, publishing, refresh, star
 from geomart.plans.models import classifiers, clusters, emerging, forecast, places
@@ -45,6 +45,7 @@ JOBS_BY_AREA: dict[str, list[TableJob]] = {
         paging.ordered_feed_pages,
         paging.pull_audit,
         paging.page_column_drift,
+        turnover.extract_run_turnover,
     ],
     "loads": [
         save_modes.table_save_modes,
@@ -60,6 +61,7 @@ JOBS_BY_AREA: dict[str, list[TableJob]] = {
         crime_records.crime_offense_bridge,
         crime_records.crime_quarantine,
         crime_records.leftover_shift_repair,
+        crime_records.crime_hierarchy_conflicts,
         profiles.feed_column_profile,
         profiles.duplicate_key_audit,
         profiles.mart_reconciliation,
@@ -72,6 +74,7 @@ JOBS_BY_AREA: dict[str, list[TableJob]] = {
         layers.shape_validation,
         layers.point_in_parcel,
         layers.parcel_neighborhood_overlay,
+        layers.land_use_incident_rates,
         map_usage.neighborhood_key_clashes,
         map_usage.neighborhood_overlaps,
         map_usage.beat_neighborhood_crosswalk,

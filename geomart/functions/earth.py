@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import ColumnOrName, as_column, is_true, struct_of, sum_of
+from geomart.functions.geometry import area, bounding_box
 
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = 111_195
@@ -46,6 +47,12 @@ def within_metres(a: ColumnOrName, b: ColumnOrName, metres: float) -> Column:
     return sum_of(gap * gap for gap in gaps) <= chord(metres) ** 2
 
 
+def square_kilometres(polygons: ColumnOrName) -> Column:
+    """The area of a geometry on the plane that touches the globe at its middle latitude."""
+    box = bounding_box(F.flatten(polygons))
+    return area(polygons) * (METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians((box.south + box.north) / 2))
+
+
 def grid_cell(coordinate: ColumnOrName, cells_per_degree: int) -> Column:
     """The number of the grid cell of a decimal coordinate, computed without a detour through doubles."""
     return F.floor(as_column(coordinate) * cells_per_degree).cast("long")

@@ -126,6 +126,20 @@ def _extracted(feed: Feed) -> str:
 EXTRACTED_FIRE_RECORDS = _extracted(FIRE)
 EXTRACTED_CRIME_RECORDS = _extracted(CRIME)
 
+RUN_TURNOVER = f"""
+WITH keys AS (
+    SELECT 'fire' AS feed, run_date, [incident_number] AS key FROM ({EXTRACTED_FIRE_RECORDS})
+    UNION SELECT 'crime', run_date, [report_number] FROM ({EXTRACTED_CRIME_RECORDS})),
+runs AS (
+    SELECT feed, run_date, lag(run_date) OVER (PARTITION BY feed ORDER BY run_date) AS previous_run
+    FROM ({PULL_OUTCOMES}) GROUP BY feed, run_date HAVING bool_and(outcome = 'complete'))
+SELECT feed, run_date, previous_run, count(*) FILTER (is_in) AS incidents,
+    count(*) FILTER (is_in AND times = 1) AS added, count(*) FILTER (NOT is_in) AS withdrawn
+FROM (
+    SELECT runs.*, key, bool_or(keys.run_date = runs.run_date) AS is_in, count(*) AS times
+    FROM runs LEFT JOIN keys ON keys.feed = runs.feed AND keys.run_date IN (runs.run_date, previous_run) GROUP BY ALL)
+GROUP BY ALL"""
+
 PAGE_DRIFT = f"""
 WITH pages AS (
     SELECT *, list_filter(keys, lambda k, i: list_position(keys, k) = i) AS fields

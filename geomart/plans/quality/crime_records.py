@@ -1,15 +1,17 @@
 """Crime records that plain cleaning would damage, and the offenses that it leaves out."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME
-from geomart.functions.columns import any_of
+from geomart.functions.columns import any_of, stack, struct_of
 from geomart.operators.align import parse_columns
 from geomart.operators.dedupe import distinct_records, keep_latest
 from geomart.operators.joins import with_group_aggregates
 from geomart.operators.repair import rotate_left
-from geomart.plans.mart.cleaning import SHIFTED_COLUMNS, is_shifted, repair_crime_rows
+from geomart.plans.mart.cleaning import SHIFTED_COLUMNS, crime_feed_clean, is_shifted, repair_crime_rows
 from geomart.schemas import CRIME_FEED, DELIVERY
 from geomart.scratch import checkpointed, scratch_folder
 from geomart.session import in_parallel
@@ -20,7 +22,10 @@ ACCEPTED = "crime_accepted"
 QUARANTINE = "crime_quarantine"
 
 _GROUPS = ["A", "B"]
+
+# The two hierarchies of a report, each from coarse to fine.
 _OFFENSE_CLASS = ["crime_against_category", "offense_parent_group", "offense", "offense_code"]
+_POLICE_AREA = ["precinct", "sector", "beat"]
 
 
 def _is_unreadable(*names: str) -> Column:
@@ -92,6 +97,23 @@ def offense_bridge(rows: DataFrame) -> DataFrame:
     )
 
 
+def hierarchy_conflicts(reports: DataFrame) -> DataFrame:
+    """Where a class or police area is filed under another parent than its usual one, with the counts of both.
+
+    The usual parent is the most frequent, and of those the lowest. Null values and parents are left out.
+    """
+    steps = [*pairwise(_OFFENSE_CLASS), *pairwise(_POLICE_AREA)]
+    link = ["column_name", "value", "parent"]
+    links = reports.select(stack(link, *((child, F.col(child), F.col(parent)) for parent, child in steps))).dropna()
+    counts = checkpointed(links.groupBy(*link).agg(F.count("*").alias("reports")))
+    usual = F.min(struct_of(rank=-F.col("reports"), usual_parent="parent", usual_reports="reports"))
+    return (
+        with_group_aggregates(counts, ["column_name", "value"], usual=usual)
+        .select(*link, "reports", "usual.usual_parent", "usual.usual_reports")
+        .where(F.col("parent") != F.col("usual_parent"))
+    )
+
+
 def crime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that a crime record breaks, as read back from the quarantine."""
     written = screen_crimes(read_table(spark, data_dir, CRIME.table), Target(scratch_folder(spark, "screened")))
@@ -106,3 +128,8 @@ def leftover_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_offense_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All offenses of each report, which the mart cuts down to one."""
     return offense_bridge(read_table(spark, data_dir, CRIME.table))
+
+
+def crime_hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offense classes and police areas with more than one parent, which would split a drill-down."""
+    return hierarchy_conflicts(crime_feed_clean(spark, data_dir))

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomart.functions.earth import square_kilometres
 from geomart.operators.align import union_all
+from geomart.operators.joins import join_null_safe
 from geomart.operators.overlay import overlay
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.operators.shapes import parse_geometry, with_verdict
-from geomart.plans.mart.flat import INCIDENT_KEY, read_incidents
+from geomart.plans.mart.flat import INCIDENT_KEY, counts_by_feed, read_incidents
 from geomart.plans.mart.neighborhoods import FEATURE, read_map
+from geomart.scratch import checkpointed
 from geomart.sources.tables import read_table
 
 PARCEL = ["parcel_id", "land_use"]
@@ -26,6 +29,28 @@ def sound_shapes(shapes: DataFrame) -> DataFrame:
     return with_verdict(shapes).where(F.col("verdict") == "ok")
 
 
+def rates_by_land_use(incidents: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Per land use, its usable parcels with their area, and the incidents that lie on at least one of them.
+
+    Incidents are counted per point first, so each distinct point is looked up once.
+    """
+    parcels = checkpointed(parcels.where(F.isnotnull("polygons")).select(*PARCEL, "polygons"))
+    feeds = ["fire_incidents", "crime_incidents"]
+    counts = (
+        PolygonIndex.build(parcels, PARCEL)
+        .left_join(incidents.groupBy("longitude", "latitude").agg(*counts_by_feed()))
+        .where(F.isnotnull("parcel_id"))
+        .drop("parcel_id")
+        .distinct()
+        .groupBy("land_use")
+        .agg(*(F.sum(name).alias(name) for name in feeds))
+    )
+    area = F.sum(square_kilometres("polygons")).alias("area_km2")
+    land = parcels.groupBy("land_use").agg(F.count("*").alias("parcels"), area)
+    rate = F.when(F.col("area_km2") > 0, (F.col("fire_incidents") + F.col("crime_incidents")) / F.col("area_km2"))
+    return join_null_safe(land, counts, ["land_use"], "left").fillna(0, feeds).withColumn("incidents_per_km2", rate)
+
+
 def shape_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every polygon of both layers, to be read before they are used for tagging."""
     shapes = union_all(
@@ -47,3 +72,8 @@ def parcel_neighborhood_overlay(spark: SparkSession, data_dir: str) -> DataFrame
     parcels, features = sound_shapes(read_parcels(spark, data_dir)), sound_shapes(read_map(spark, data_dir))
     shares = overlay(parcels, PARCEL, features, FEATURE)
     return shares.select("parcel_id", "feature_id", "land_use", "district", "neighborhood", "share")
+
+
+def land_use_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per square kilometre on each kind of land, for aiming inspections and patrols."""
+    return rates_by_land_use(read_incidents(spark, data_dir), read_parcels(spark, data_dir))

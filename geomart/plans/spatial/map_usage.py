@@ -1,11 +1,10 @@
 """What the incidents tell about the map: overlaps, densities, clashing keys and police beats."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import all_of
-from geomart.functions.earth import METRES_PER_DEGREE
-from geomart.functions.geometry import area, bounding_box
+from geomart.functions.earth import square_kilometres
 from geomart.functions.keys import legacy_neighborhood_id
 from geomart.operators.joins import with_totals
 from geomart.operators.pairs import pair_counts
@@ -32,12 +31,6 @@ def shared_incidents(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
     )
 
 
-def square_kilometres(polygons: str) -> Column:
-    """The area of a geometry on the plane that touches the globe at its middle latitude."""
-    box = bounding_box(F.flatten(polygons))
-    return area(polygons) * (METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians((box.south + box.north) / 2))
-
-
 def incident_density(incidents: DataFrame, features: DataFrame) -> DataFrame:
     """Each usable feature with its area and the incidents in it; one in several features counts in each."""
     points = incidents.select("incident_type", "longitude", "latitude")

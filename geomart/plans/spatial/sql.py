@@ -14,6 +14,17 @@ def _side(line: str, x: str, y: str) -> str:
     return f"sign(({line}.x2 - {line}.x1) * ({y} - {line}.y1) - ({line}.y2 - {line}.y1) * ({x} - {line}.x1))"
 
 
+def _areas(source: str, key: str) -> str:
+    return f"""
+    SELECT {key}, sum(IF(ring_no = 0, area, -area)) * 111.195::DOUBLE ** 2
+        * cos(radians((min(south) + max(north)) / 2)) AS area_km2
+    FROM (SELECT {key}, ring_no, abs(sum((x2 - x1) * (y1 + y2 - 2 * base))) / 2 AS area,
+              min(y1) AS south, max(y1) AS north
+          FROM (SELECT *, min(y1) OVER (PARTITION BY {key}) AS base FROM ({edges(source, key)}))
+          GROUP BY {key}, part, ring_no)
+    GROUP BY ALL"""
+
+
 SHAPE_VERDICTS = f"""
 WITH layers AS (
     SELECT 'neighborhoods' AS layer, feature_id AS shape_id, geometry FROM neighborhoods
@@ -45,6 +56,16 @@ WITH incidents AS ({INCIDENTS})
 SELECT incident_type, incident_key, parcel_id, land_use
 FROM incidents LEFT JOIN ({containing("incidents", "parcels", "parcel_id")}) USING (longitude, latitude)"""
 
+LAND_USE_RATES = f"""
+SELECT land.*, count(*) FILTER (incident_type = 'fire') AS fire_incidents,
+    count(*) FILTER (incident_type = 'crime') AS crime_incidents,
+    IF(area_km2 > 0, count(incident_type) / area_km2, NULL) AS incidents_per_km2
+FROM (SELECT land_use, count(*) AS parcels, sum(area_km2) AS area_km2
+      FROM parcels JOIN ({_areas("parcels", "parcel_id")}) USING (parcel_id) GROUP BY ALL) land
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (parcel_id) FROM ({INCIDENTS_WITH_PARCELS}) WHERE parcel_id IS NOT NULL) hits
+    ON land.land_use IS NOT DISTINCT FROM hits.land_use
+GROUP BY 1, 2, 3"""
+
 OVERLAPPING_FEATURES = f"""
 WITH hits AS (SELECT *, count(*) OVER (PARTITION BY feature_id) AS total FROM ({_INCIDENTS_IN_FEATURES}))
 SELECT a.feature_id AS feature_a, b.feature_id AS feature_b, count(*) AS shared_incidents, a.total AS incidents_a,
@@ -54,14 +75,7 @@ FROM hits a JOIN hits b ON a.incident_type = b.incident_type AND a.incident_key
 WHERE a.feature_id < b.feature_id GROUP BY ALL"""
 
 INCIDENT_DENSITIES = f"""
-WITH areas AS (
-    SELECT feature_id, sum(IF(ring_no = 0, area, -area)) * 111.195::DOUBLE ** 2
-        * cos(radians((min(south) + max(north)) / 2)) AS area_km2
-    FROM (SELECT feature_id, ring_no, abs(sum((x2 - x1) * (y1 + y2 - 2 * base))) / 2 AS area,
-              min(y1) AS south, max(y1) AS north
-          FROM (SELECT *, min(y1) OVER (PARTITION BY feature_id) AS base FROM ({edges("neighborhoods", "feature_id")}))
-          GROUP BY feature_id, part, ring_no)
-    GROUP BY ALL)
+WITH areas AS ({_areas("neighborhoods", "feature_id")})
 SELECT feature_id, n.l_hood AS district, n.s_hood AS neighborhood, area_km2,
     count(*) FILTER (incident_type = 'fire') AS fire_incidents,
     count(*) FILTER (incident_type = 'crime') AS crime_incidents,
