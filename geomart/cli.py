@@ -112,8 +112,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Write a feed's CSV extracts from its logged API replies. Ends with status 1 if a pull failed."""
+    """Write a feed's CSV extracts from its logged API replies. Ends with status 1 unless all are whole."""
     runs = extract_feed(read_checked(spark, args.pages, "feed_pages"), args.feed, args.target, args.run_date)
+    if not runs:
+        raise SystemExit(f"no replies of the {args.feed} feed are logged for the runs asked for")
     incomplete = [str(day) for day, run in runs.items() if run.failed_pulls]
     if incomplete:
         raise SystemExit(f"the extracts of {', '.join(incomplete)} lack the records of failed pulls")

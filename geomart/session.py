@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat more plans than the default cache of generated code can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default provider keeps all streaming state on the heap, which a backlog would overflow.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _MOST_PARALLEL_ACTIONS = 8

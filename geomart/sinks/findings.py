@@ -9,10 +9,11 @@ log = logging.getLogger(__name__)
 
 
 def report_findings(findings: DataFrame, path: str) -> int:
-    """Write rows of ``file_name`` and ``problem`` as JSON lines, log the first, and return how many there are."""
+    """Append rows of ``file_name`` and ``problem`` as JSON lines, log the first, and return how many there are."""
     summary = Observation()
     first = F.min(F.concat_ws(": ", "file_name", "problem"))
-    findings.observe(summary, F.count("*").alias("files"), first.alias("first")).write.json(path, "overwrite")
+    observed = findings.observe(summary, F.count("*").alias("files"), first.alias("first"))
+    observed.withColumn("reported_at", F.current_timestamp()).write.json(path, "append")
     if summary.get["files"]:
         log.warning("%(files)s file(s) with problems, listed in %(path)s; %(first)s", {**summary.get, "path": path})
     return summary.get["files"]

@@ -51,7 +51,9 @@ class Target:
         df.write.format(self.format).options(**self._all_options()).mode(mode).save(self.path(name))
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        return spark.read.format(self.format).options(**self._all_options()).schema(schema).load(self.path(name))
+        """Files are read with ``schema``. A warehouse knows the types of its tables itself."""
+        declared = schema if self.format in _FILE_FORMATS else None
+        return spark.read.load(self.path(name), self.format, declared, **self._all_options())
 
     def _all_options(self) -> dict[str, str]:
         return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}

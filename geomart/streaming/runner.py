@@ -20,16 +20,29 @@ Queries = list[StreamingQuery]
 
 # A backlog is worked off in batches of at most this size.
 _BATCH_BYTES = 256 * 2**30
+_POLL_SECONDS = 5
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of the files that land anywhere under a folder."""
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES)
+class OutOfOrderError(RuntimeError):
+    """A job that needs its files in order of landing got one too late to count its rows."""
 
 
-def stream_feeds(spark: SparkSession, landing: str, feeds: Iterable[Feed]) -> FeedRows:
+def file_stream(spark: SparkSession, in_order: bool = False) -> DataStreamReader:
+    """A reader of the files that land anywhere under a folder.
+
+    Spark cuts a backlog by the files' modification times, which need not follow ``landed_at``. For a job that
+    must see its records ``in_order``, a backlog is therefore one batch.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader if in_order else reader.option("maxBytesPerTrigger", _BATCH_BYTES)
+
+
+def stream_feeds(spark: SparkSession, landing: str, feeds: Iterable[Feed], in_order: bool = False) -> FeedRows:
     """The Parquet files that land under ``landing/TABLE``, as one stream per feed."""
-    return {f: file_stream(spark).schema(RAW_TABLES[f.table]).parquet(f"{landing}/{f.table}") for f in feeds}
+    return {
+        feed: file_stream(spark, in_order).schema(RAW_TABLES[feed.table]).parquet(f"{landing}/{feed.table}")
+        for feed in feeds
+    }
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -66,11 +79,18 @@ def start_applying(
         return writer.outputMode("update").foreachBatch(on_batch).start()
 
 
+def _has_ended(query: StreamingQuery) -> bool:
+    has_ended = query.awaitTermination(_POLL_SECONDS)
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        raise OutOfOrderError("rows came after their watermark and were not counted; replay onto a new target")
+    return has_ended
+
+
 def wait_for(queries: Queries) -> None:
-    """Wait until the queries of a job have ended. If one fails, stop the others and raise its error."""
+    """Wait until the queries of a job have ended. If one fails or drops rows, stop the others and raise."""
     try:
-        while queries := [query for query in queries if not query.awaitTermination(1)]:
-            continue
+        while queries:
+            queries = [query for query in queries if not _has_ended(query)]
     finally:
         for query in queries:
             query.stop()

@@ -70,7 +70,7 @@ def start_hourly_counts(
     def apply(draft: Draft, sightings: DataFrame) -> None:
         add_to_counts(draft, HOURLY_COUNTS, sightings.withColumn("calls", F.lit(1)), "calls", "hour_start")
 
-    stream = stream_feeds(spark, landing, [FIRE])[FIRE]
+    stream = stream_feeds(spark, landing, [FIRE], in_order=True)[FIRE]
     return [
         start_applying(_first_sightings(stream, index), root, apply, interval),
         start_appending(stream.where(~_is_counted()), root, SET_ASIDE, interval),

@@ -12,7 +12,7 @@ from geomart.feeds import CRIME, FIRE
 from geomart.plans.mart.neighborhoods import index_map, parse_map
 from geomart.sinks.releases import Draft, Release
 from geomart.sources.tables import read_feeds
-from geomart.streaming import episodes, loading, scenes, sql, totals
+from geomart.streaming import episodes, loading, runner, scenes, sql, totals
 from geomart.streaming.replay import replay_feeds
 from geomart.streaming.runner import wait_for
 from tests.support import (
@@ -80,6 +80,20 @@ def test_late_records_are_set_aside_and_a_future_date_makes_none_late(spark, lan
     assert bag(set_aside, "record_id") == {(2,): 1, (3,): 1, (5,): 1}
 
 
+def test_a_backlog_in_any_file_order_is_counted_and_a_straggler_is_an_error(land_and_run, index, tmp_path, monkeypatch):
+    def on_day(day):
+        return [call(day, f"F{day}", datetime=datetime(2024, 5, day), landed_at=datetime(2024, 5, day, 1))]
+
+    monkeypatch.setattr(runner, "_BATCH_BYTES", 1)
+    job = partial(totals.start_hourly_counts, index=index)
+    for day in (28, 21, 14):
+        write_raw_table(tmp_path / "landing" / FIRE.table / f"day_{day}.parquet", FIRE.table, on_day(day))
+    assert land_and_run(job, on_day(7)).read(totals.HOURLY_COUNTS).count() == 4
+    land_and_run(job, on_day(29))
+    with pytest.raises(runner.OutOfOrderError):
+        land_and_run(job, on_day(1))
+
+
 def test_a_redelivery_in_a_later_batch_is_dropped_but_an_old_record_is_not(land_and_run, index):
     job = partial(loading.start_tagging, index=index)
     land_and_run(job, [call(5, "F1")])

@@ -87,6 +87,7 @@ def test_a_stream_catches_up_and_ends(spark, geomart, tmp_path):
     "line",
     [
         "extract crime {pages}",
+        "extract fire {pages} --run-date 2020-01-01",
         "extract permits {pages}",
         "build {fire} {crime}",
         "build {fire} {crime} {map} --mode upsert",
