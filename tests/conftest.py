@@ -1,35 +1,23 @@
-"""One Spark session, and the folders of raw tables that the tests run on."""
+"""The Spark session, the folders of raw tables that the tests run on, and jobs that run in the background."""
 
+import multiprocessing
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ProcessPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from geomart.session import get_session
 from tests.odd_tables import odd_tables
+from tests.sessions import job_and_sql_results, start_session
 from tests.support import write_raw_tables
 
+WORKERS = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.host": "127.0.0.1",
-        "spark.driver.bindAddress": "127.0.0.1",
-        "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never run long enough to repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.buffer.pageSize": "1m",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # A zone with daylight saving exposes any wall-clock time that is passed through the session's zone.
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    session = get_session("geomart tests", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 
@@ -54,3 +42,20 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_raw_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_results(request: pytest.FixtureRequest, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """By test id, the two results of each selected test that is marked ``job_and_sql``.
+
+    A small job leaves most cores idle, so worker processes compute these while the other tests run.
+    """
+    context, folder = multiprocessing.get_context("spawn"), tmp_path_factory.mktemp("workers")
+    workers = ProcessPoolExecutor(WORKERS, context, start_session, (folder,))
+    results = {}
+    for test in request.session.items:
+        for marker in test.iter_markers("job_and_sql"):
+            data_dir = request.getfixturevalue(test.callspec.params["tables"])
+            results[test.nodeid] = workers.submit(job_and_sql_results, *marker.args, data_dir)
+    yield results
+    workers.shutdown(cancel_futures=True)

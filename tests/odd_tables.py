@@ -151,8 +151,8 @@ def _crimes(dice: random.Random, size: int) -> list[dict]:
 
 
 def _with_redeliveries(dice: random.Random, records: list[dict]) -> list[dict]:
-    """The records in no order, with some repeated and one so often that it makes up a third."""
-    rows = records + dice.sample(records, 20) + [records[7]] * (len(records) // 2)
+    """The records in no order, with some repeated and one so often that it makes up half and counts as hot."""
+    rows = records + dice.sample(records, 20) + [records[7]] * len(records)
     return dice.sample(rows, len(rows))
 
 
