@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
 from geomart.functions.clock import month_start
-from geomart.scratch import scratch_folder
-from geomart.sinks.counts import add_to_counts, count_changes
-from geomart.sinks.releases import Release
+from geomart.scratch import checkpointed, scratch_folder
+from geomart.sinks.counts import add_up, count_changes
+from geomart.sinks.releases import Release, months_of
 from geomart.sources.tables import read_feeds, split_into_loads
 
 CALLS = "current_calls"
@@ -25,7 +25,11 @@ def backfill_counts(rows: DataFrame, root: str, load_no: int) -> set[str]:
         FIRE.key, "record_id", month_start("datetime").alias("month_start"), F.col("type").alias("fire_type")
     )
     changes = count_changes(draft, CALLS, records, [FIRE.key], "calls").drop(FIRE.key)
-    changed = add_to_counts(draft, COUNTS, changes, "calls", "month_start", last_load=F.lit(load_no))
+    net = checkpointed(add_up(changes, "calls"))
+    changed = months_of(net, "month_start")
+    stored = draft.read(COUNTS, changed, like=net).drop("last_load")
+    counts = add_up(net.unionByName(stored), "calls").withColumn("last_load", F.lit(load_no))
+    draft.replace_months(COUNTS, counts, "month_start", changed)
     draft.publish()
     return changed
 

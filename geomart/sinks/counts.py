@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomart.operators.dedupe import keep_latest
 from geomart.scratch import checkpointed
-from geomart.sinks.releases import Draft, months_of
+from geomart.sinks.releases import Draft
 
 
 def count_changes(draft: Draft, ledger: str, records: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
@@ -22,18 +22,14 @@ def count_changes(draft: Draft, ledger: str, records: DataFrame, keys: Sequence[
     return changes.drop("record_id")
 
 
-def add_to_counts(draft: Draft, name: str, changes: DataFrame, count: str, time: str, **stamps: Column) -> set[str]:
-    """Add ``changes`` to a table of counts that is stored by the month of ``time``; return the months that differ.
+def add_up(changes: DataFrame, count: str) -> DataFrame:
+    """The sum of ``count`` for each combination of the other columns. A sum of zero has no row."""
+    by_cell = changes.groupBy(*changes.drop(count).columns)
+    return by_cell.agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
-    Only those months are replaced, and their rows get the columns ``stamps``. A count of zero has no row.
-    """
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        by_cell = rows.groupBy(*(column for column in changes.columns if column != count))
-        return by_cell.agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
-    net = checkpointed(add_up(changes))
-    months = months_of(net, time)
-    stored = draft.read(name, months, like=net).select(*net.columns)
-    draft.replace_months(name, add_up(stored.union(net)).withColumns(stamps), time, months)
-    return months
+def add_to_counts(draft: Draft, name: str, changes: DataFrame, count: str) -> None:
+    """Add ``changes`` to a table of counts, replacing only the rows whose count differs afterwards."""
+    net = checkpointed(add_up(changes, count))
+    stored = draft.take(name, net, net.drop(count).columns)
+    draft.append(name, add_up(net.unionByName(stored), count))

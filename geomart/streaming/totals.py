@@ -68,7 +68,7 @@ def start_hourly_counts(
     """
 
     def apply(draft: Draft, sightings: DataFrame) -> None:
-        add_to_counts(draft, HOURLY_COUNTS, sightings.withColumn("calls", F.lit(1)), "calls", "hour_start")
+        add_to_counts(draft, HOURLY_COUNTS, sightings.withColumn("calls", F.lit(1)), "calls")
 
     stream = stream_feeds(spark, landing, [FIRE], in_order=True)[FIRE]
     return [
@@ -90,7 +90,7 @@ def start_daily_totals(
             *INCIDENT_KEY, "record_id", day_of("datetime").alias("incident_date"), "district"
         )
         changes = count_changes(draft, COUNTED_INCIDENTS, checkpointed(records), INCIDENT_KEY, "incidents")
-        add_to_counts(draft, DAILY_TOTALS, changes.drop("incident_key"), "incidents", "incident_date")
+        add_to_counts(draft, DAILY_TOTALS, changes.drop("incident_key"), "incidents")
 
     stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("landed_at", "category", "address")
     return [start_applying(stream, root, apply, interval)]

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from geomart.feeds import CRIME, FIRE
-from geomart.plans.mart.neighborhoods import index_map, parse_map
+from geomart.operators.polygon_index import PolygonIndex
+from geomart.plans.mart.neighborhoods import FEATURE, index_map, parse_map
 from geomart.sinks.releases import Draft, Release
 from geomart.sources.tables import read_feeds
 from geomart.streaming import episodes, loading, runner, scenes, sql, totals
@@ -35,9 +36,13 @@ HOUR = timedelta(hours=1)
 
 
 @pytest.fixture(scope="module")
-def index(spark):
-    features = [feature(1, "North", "Mill", polygon(rectangle(0, 0, 2, 2)))]
-    return index_map(parse_map(raw_frame(spark, "neighborhoods", features))).checkpointed()
+def features(spark):
+    return parse_map(raw_frame(spark, "neighborhoods", [feature(1, "North", "Mill", polygon(rectangle(0, 0, 2, 2)))]))
+
+
+@pytest.fixture(scope="module")
+def index(features):
+    return index_map(features).checkpointed()
 
 
 @pytest.fixture
@@ -94,6 +99,13 @@ def test_a_backlog_in_any_file_order_is_counted_and_a_straggler_is_an_error(land
         land_and_run(job, on_day(1))
 
 
+def test_a_stream_is_tagged_with_a_map_too_large_to_broadcast(land_and_run, features):
+    index = PolygonIndex.build(features, FEATURE, broadcast_limit=0).checkpointed()
+    calls = [call(1, "F1"), call(2, "F2", latitude=None)]
+    counts = land_and_run(partial(totals.start_hourly_counts, index=index), calls).read(totals.HOURLY_COUNTS)
+    assert bag(counts) == {(NOON, "North", 1): 1, (NOON, None, 1): 1}
+
+
 def test_a_redelivery_in_a_later_batch_is_dropped_but_an_old_record_is_not(land_and_run, index):
     job = partial(loading.start_tagging, index=index)
     land_and_run(job, [call(5, "F1")])
