@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from geomart.catalog import JOBS, JOBS_BY_AREA
-from geomart.feeds import CRIME, FEEDS, FIRE
+from geomart.feeds import CRIME, FEEDS, FIRE, feed_named
 from geomart.plans.ingest.extracts import extract_feed
+from geomart.plans.ingest.paging import feed_page
 from geomart.plans.loads.append_only import append_new_calls, register_incidents
 from geomart.plans.loads.backfill import backfill_counts
 from geomart.plans.loads.incremental_star import merge_load
@@ -24,7 +25,7 @@ from geomart.session import get_session
 from geomart.sinks.releases import Release
 from geomart.sinks.tables import SAVE_MODES, Target
 from geomart.sources.readers import FilePolicy
-from geomart.sources.tables import FeedRows, read_checked
+from geomart.sources.tables import FeedRows, read_checked, read_table
 from geomart.streaming import episodes, loading, scenes, totals
 from geomart.streaming.runner import wait_for
 
@@ -69,6 +70,7 @@ _ARGUMENTS = {
     "--reports": dict(help="folder for the lists of files that are not as expected"),
     "--strict": dict(action="store_true", help="refuse to build if any file is not as expected"),
     "--run-date": dict(type=date.fromisoformat, help="extract only this monthly run"),
+    "--offset": dict(type=int, default=0, help="how many records to skip (default: %(default)s)"),
     "--until": dict(type=date.fromisoformat, default=date.max, help="leave runs after this date for later"),
     "--load": dict(type=int, help="number of this load"),
     "--initial": dict(action="store_true", help="this load creates the target"),
@@ -121,6 +123,12 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"the extracts of {', '.join(incomplete)} lack the records of failed pulls")
 
 
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Write one page of a feed's records in time order, to compare with what the API returns."""
+    rows = read_table(spark, args.data, feed_named(args.feed).table)
+    _target(args).write(f"{args.feed}_page_{args.offset}", feed_page(rows, args.feed, args.offset), args.mode)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Catch up on the monthly runs: extract both feeds, and rebuild the mart if both are whole."""
     done = catch_up(read_checked(spark, args.pages, "feed_pages"), _raw_map(spark, args), args.target, args.until)
@@ -182,6 +190,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str, str]]
     ),
     "publish": (_publish, "--fire --crime --map --target", "--members-only"),
     "extract": (_extract, "feed --pages --target", "--run-date"),
+    "page": (_page, "feed --data --target", "--offset --format --option --mode"),
     "refresh": (_refresh, "--pages --map --target", "--until"),
     "merge": (_merge, "--fire --crime --map --target --load", "--initial"),
     "append-calls": (_append_calls, "--fire --target --load", "--initial"),

@@ -43,6 +43,7 @@ def test_list_describes_every_job(capsys):
         ("build {fire} {crime} {map} --members-only --mode error", "dim_fire_details", 1),
         ("run dim_incident_type --data {data} --option compression=gzip", "dim_incident_type", 2),
         ("append-calls {fire} --load 1 --initial", "", 1),
+        ("page crime --data {data} --offset 0", "crime_page_0", 1),
         ("screen {crime}", "crime_accepted", 1),
         ("extract fire {pages} --run-date 2024-10-01", "fire_pulls", 1),
         ("refresh {pages} {map}", "extracts/crime_pulls", 1),
