@@ -19,6 +19,10 @@ class Files:
         """Whether a glob pattern matches any file or folder."""
         return bool(self._system.globStatus(self._path(pattern)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern matches, in alphabetical order."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last path that a glob pattern matches."""
         matches = self._system.globStatus(self._path(pattern))
