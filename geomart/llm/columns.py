@@ -45,7 +45,5 @@ def packed_row() -> Column:
 
 def unpack_row(df: DataFrame, **added: Column) -> DataFrame:
     """The columns packed into ``row``, and the ``added`` ones in place of equally named ones."""
-    kept = other_columns(df.select("row.*"), added)
-    return df.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in added.items())
-    )
+    kept = [F.col("row")[name].alias(name) for name in other_columns(df.select("row.*"), added)]
+    return df.select("row", *(column.alias(name) for name, column in added.items())).select(*kept, *added)

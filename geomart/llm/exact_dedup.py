@@ -43,8 +43,8 @@ def _decide(
     rows: DataFrame, key: str, column: str, normalize: Callable[[Column], Column], most_broadcast: int
 ) -> DataFrame:
     """Every packed ``row`` with its ``digest``, ``keep_id``, ``group_size`` and ``kept``."""
-    content, own_id = normalize(F.col("row")[column]), F.col("row")[key]
-    packed = rows.select(packed_row(), row_hash(rows).alias("tie"))
+    content, own_id = normalize(F.col("row")[column]), F.col("id")
+    packed = rows.select(packed_row(), F.col(key).alias("id"), row_hash(rows).alias("tie"))
     digested = with_salt(packed.withColumn("digest", F.sha2(content, 256)), "tie")
     repeated = group_facts(digested, ["digest"], members=F.count("*")).where(F.col("members") > 1)
     repeated = staged(per_salt(repeated.drop("members")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import ColumnOrName
+from geomart.llm.columns import packed_row, row_hash
 from geomart.operators.hot_keys import HotKeys
 from geomart.operators.joins import join_null_safe
 
@@ -58,3 +59,18 @@ def with_shard(stored: DataFrame, key: str, shards: Column) -> DataFrame:
         return stored.withColumn("shard", F.pmod(F.xxhash64(key), shards))
     place = F.when(F.col("_pieces") > 1, F.monotonically_increasing_id())
     return hot_keys.with_pieces(stored).withColumn("shard", F.pmod(F.xxhash64(key, place), shards)).drop("_pieces")
+
+
+def fetch_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add to each decision the packed ``row`` of ``docs`` that its ``doc_id`` and ``row_hash`` name.
+
+    Repeated rows are reduced to one before the only shuffle of the texts, so they multiply nothing.
+    """
+    rows = docs.select(F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("key"), packed_row())
+    return decisions.withColumn("key", F.struct("doc_id", "row_hash")).join(rows.dropDuplicates(["key"]), "key")
+
+
+def bounded_sample(rows: DataFrame, draw: Column, total: int, most: int) -> DataFrame:
+    """At most ``most`` of the ``total`` rows: those with the lowest hash ``draw``. Few others leave their task."""
+    share = F.shiftrightunsigned(draw, 11) / 2**53
+    return rows.where(share * total < 2 * most).orderBy(share).limit(most)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import constant, floor_div, or_zero, sum_if
-from geomart.llm.columns import packed_row, row_hash, unpack_row, word_count
-from geomart.llm.groups import group_facts, join_facts, with_salt, with_shard
+from geomart.functions.columns import constant, each_between, floor_div, or_zero, sum_if
+from geomart.llm.columns import row_hash, unpack_row, word_count
+from geomart.llm.groups import fetch_rows, group_facts, join_facts, with_salt, with_shard
 from geomart.operators.numbering import number_rows
 from geomart.scratch import staged
 
@@ -135,7 +135,4 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every document, with all its columns, as often as ``plan_mix`` takes it."""
     plan = plan_mix(docs, weights, share, most_copies, seed).where(F.col("copies") > 0)
-    wanted = plan.select(F.struct("doc_id", "row_hash").alias("key"), "copies")
-    rows = docs.select(F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("key"), packed_row())
-    taken = wanted.join(rows.dropDuplicates(["key"]), "key")
-    return unpack_row(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    return unpack_row(fetch_rows(docs, plan).select("row", each_between(1, F.col("copies"))))

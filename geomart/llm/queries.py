@@ -2,13 +2,20 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomart.functions.columns import is_true
 from geomart.llm.exact_dedup import mark_copies
+from geomart.llm.jaccard_join import similar_groups
+from geomart.llm.language_id import fit_identifier, identify_languages
+from geomart.llm.main_text import extract_main_text, fit_block_classifier
 from geomart.llm.mixing import plan_mix
 from geomart.llm.packing import pack_pieces
+from geomart.llm.pii import find_personal_data
+from geomart.llm.pii_kinds import KINDS
 from geomart.llm.tokens import token_pieces, tokenizer_file
+from geomart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from geomart.llm.warc_reader import assemble_captures, read_records, resolve_revisits
 from geomart.llm.warc_writer import write_archives
 from geomart.scratch import scratch_folder
@@ -16,6 +23,7 @@ from geomart.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 2048
+TOXIC_SCORE = 0.3
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -24,6 +32,61 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _in_fold(folds: int, remainder: int) -> Column:
+    """Whether the checksum of ``doc_id`` leaves that remainder. A null id is in no fold."""
+    return is_true(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them; the rest is ``held_out`` to judge it by."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", _in_fold(5, 0))
+    found = identify_languages(docs, fit_identifier(docs.where(~F.col("held_out"))))
+    return found.select("doc_id", "held_out", F.col("nearest").alias("lang_pred"), "score", "cross_entropy", "rejected")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the numbers of base spans by kind, a digest of those spans, and all spans as text."""
+    spans = F.col("spans")
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(name: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == name)).cast("long").alias(f"n_{name}")
+
+    counts = (counted(kind.name) for kind in KINDS if kind.base)
+    digest = F.sha2(listed(F.filter(spans, lambda span: span.base)), 256).alias("base_sha256")
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *counts, digest, listed(spans).alias("spans"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that are linked by sharing nine tenths of their word triples."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return similar_groups(docs, width=3, threshold=0.9).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labels of three quarters of the documents; the rest is held out to judge it by."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(4, 2))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels, TOXIC_SCORE)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every document, ``predicted`` by one threshold for all and ``rejected`` by its language's."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(4, 2).alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes. A checksum stands in for its ids, so that no ids are shuffled."""
     pieces = token_pieces(docs, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS)

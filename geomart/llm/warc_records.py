@@ -67,7 +67,7 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and block of each record of a plain or gzipped archive; ``ValueError`` where it is damaged."""
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
             if line.strip():
