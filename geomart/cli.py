@@ -22,7 +22,6 @@ from geomart.plans.mart.refresh import catch_up
 from geomart.plans.mart.star import derive_star
 from geomart.plans.quality.crime_records import screen_crimes
 from geomart.session import get_session
-from geomart.sinks.releases import Release
 from geomart.sinks.tables import SAVE_MODES, Target
 from geomart.sources.readers import FilePolicy
 from geomart.sources.tables import FeedRows, read_checked, read_table
@@ -157,13 +156,6 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     log.info("changed months: %s", ", ".join(sorted(months)) or "none")
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tables that loads or a stream have added to, so that they are quick to read again."""
-    draft = Release.latest(spark, args.target).draft()
-    draft.compact()
-    draft.publish()
-
-
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Split crime records into an accepted table and a quarantine."""
     screen_crimes(read_checked(spark, args.crime, CRIME.table), _target(args))
@@ -196,7 +188,6 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str, str]]
     "append-calls": (_append_calls, "--fire --target --load", "--initial"),
     "register": (_register, "--fire --crime --target --load", ""),
     "backfill": (_backfill, "--fire --target --load", ""),
-    "compact": (_compact, "--target", ""),
     "screen": (_screen, "--crime --target", "--format --option"),
     "stream": (_stream, "stream --landing --target", "--map --interval"),
     "run": (_run, "job --data --target", "--format --option --mode"),

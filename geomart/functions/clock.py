@@ -5,11 +5,14 @@ which moves those in a daylight saving gap. Nothing here depends on the session'
 """
 
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import ColumnOrName, as_column, constant, each_between, floor_div
+from geomart.functions.columns import ColumnOrName, as_column, constant, floor_div
+
+Period = Literal["day", "month"]
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -58,10 +61,9 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
-def days_within(start: ColumnOrName, end: ColumnOrName, reach: timedelta) -> Column:
-    """A generator of each calendar date that comes within ``reach`` of the span from ``start`` to ``end``."""
-    margin = F.expr(_TICK) * micros_in(reach)
-    return each_between(day_of(as_column(start) - margin), day_of(as_column(end) + margin))
+def hour_start(time: ColumnOrName) -> Column:
+    """The time cut to the full hour."""
+    return from_micros(slot_of(to_micros(time), HOUR) * micros_in(HOUR))
 
 
 def month_start(time: ColumnOrName) -> Column:
@@ -69,6 +71,17 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def period_of(time: ColumnOrName, period: Period) -> Column:
+    """The first date of the day or month as text, which labels a stored part. Null times are ``undated``."""
+    return F.coalesce({"day": day_of, "month": month_start}[period](time).cast("string"), F.lit("undated"))
+
+
+def periods_within(time: ColumnOrName, reach: timedelta, period: Period) -> Column:
+    """A generator of the labels of the periods that come within ``reach``, of at most half a day, of a time."""
+    margin = F.expr(_TICK) * micros_in(reach)
+    return F.explode(F.array(period_of(as_column(time) - margin, period), period_of(as_column(time) + margin, period)))
+
+
 def calendar_fields(time: ColumnOrName) -> dict[str, Column]:
     """The attributes of the calendar dimension. Weekdays count from 1 for Sunday; weeks are ISO weeks."""
     time = as_column(time)

@@ -1,12 +1,14 @@
 """Cutting a large table down to the keys of a smaller one before any shuffle."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import quoted
+from geomart.operators.joins import join_null_safe
 
 # A word takes about 40 bytes in a broadcast.
 MOST_FILTER_WORDS = 2**21
@@ -17,18 +19,41 @@ _KEYS_PER_WORD = 6
 _BIT_NUMBER_WIDTH = 6
 
 
-def possibly_in(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_words: int = MOST_FILTER_WORDS
-) -> DataFrame:
-    """All ``rows`` whose ``keys`` occur in ``wanted``, and a few others; null meets null. An exact join should follow.
+@dataclass(frozen=True)
+class KeyFilter:
+    """A blocked Bloom filter of the ``keys`` of the rows ``wanted``. Null is a key.
 
-    This is a blocked Bloom filter, broadcast as a table of at most ``most_words`` words. More keys than those can
-    hold only let more strangers pass. ``wanted`` is read twice.
+    It is broadcast as a table of a bounded number of words. More keys than those can hold only let more strangers
+    through to the exact join.
     """
-    words = min(wanted.count() // _KEYS_PER_WORD + 1, most_words)
-    key_hash = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
-    place = F.pmod(F.shiftright(key_hash, _BIT_NUMBER_WIDTH * _BITS_PER_KEY), F.lit(words))
-    numbers = (F.shiftright(key_hash, _BIT_NUMBER_WIDTH * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in numbers))
-    table = wanted.groupBy(place.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-    return rows.join(F.broadcast(table), [place == F.col("_word_no"), F.col("_word").bitwiseAND(bits) == bits], "semi")
+
+    wanted: DataFrame
+    keys: Sequence[str]
+    words: DataFrame
+    is_set: Column
+
+    @classmethod
+    def of(cls, wanted: DataFrame, keys: Sequence[str], most_words: int = MOST_FILTER_WORDS) -> "KeyFilter":
+        """``wanted`` is read several times, so it should come from storage or a checkpoint."""
+        size = min(wanted.count() // _KEYS_PER_WORD + 1, most_words)
+        key_hash = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
+        place = F.pmod(F.shiftright(key_hash, _BIT_NUMBER_WIDTH * _BITS_PER_KEY), F.lit(size))
+        numbers = (F.shiftright(key_hash, _BIT_NUMBER_WIDTH * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+        one = F.lit(1).cast("long")
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, number.cast("int")) for number in numbers))
+        words = wanted.groupBy(place.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+        is_set = (place == F.col("_word_no")) & (F.col("_word").bitwiseAND(bits) == bits)
+        return cls(wanted.select(*map(quoted, keys)), keys, F.broadcast(words), is_set)
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All rows with a wanted key, and a few others, without a shuffle."""
+        return rows.join(self.words, self.is_set, "left_semi")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with a wanted key."""
+        return join_null_safe(self.likely(rows), self.wanted, self.keys, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows without a wanted key, nearly all of them without a shuffle."""
+        strangers = join_null_safe(self.likely(rows), self.wanted, self.keys, "left_anti")
+        return rows.join(self.words, self.is_set, "left_anti").unionByName(strangers)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
-from geomart.functions.clock import month_start
+from geomart.functions.clock import month_start, period_of
+from geomart.operators.bloom import KeyFilter
+from geomart.operators.dedupe import keep_latest
 from geomart.scratch import checkpointed, scratch_folder
-from geomart.sinks.counts import add_up, count_changes
-from geomart.sinks.releases import Release, months_of
+from geomart.sinks.counts import add_to_counts, count_changes
+from geomart.sinks.releases import Release, labels_of
 from geomart.sources.tables import read_feeds, split_into_loads
 
 CALLS = "current_calls"
@@ -17,19 +19,21 @@ COUNTS = "monthly_counts"
 def backfill_counts(rows: DataFrame, root: str, load_no: int) -> set[str]:
     """Apply one load of fire rows to the counts under ``root``; return the months whose counts changed.
 
-    Beside the counts lies the month and type of every call's current record, which tells what a correction
-    takes back. Only the months whose counts differ afterwards are replaced.
+    Beside the counts lies the month and type of every call's current record, which tells what a correction takes
+    back. It is cut down to the load's keys before any shuffle. In both tables only the months that change are replaced.
     """
-    draft = Release.latest(rows.sparkSession, root).draft()
-    records = rows.select(
-        FIRE.key, "record_id", month_start("datetime").alias("month_start"), F.col("type").alias("fire_type")
-    )
-    changes = count_changes(draft, CALLS, records, [FIRE.key], "calls").drop(FIRE.key)
-    net = checkpointed(add_up(changes, "calls"))
-    changed = months_of(net, "month_start")
-    stored = draft.read(COUNTS, changed, like=net).drop("last_load")
-    counts = add_up(net.unionByName(stored), "calls").withColumn("last_load", F.lit(load_no))
-    draft.replace_months(COUNTS, counts, "month_start", changed)
+    draft, month = Release.latest(rows.sparkSession, root).draft(), period_of("month_start", "month")
+    cell = [month_start("datetime").alias("month_start"), F.col("type").alias("fire_type")]
+    loaded = checkpointed(keep_latest(rows.select(FIRE.key, "record_id", *cell), [FIRE.key]))
+    known = checkpointed(KeyFilter.of(loaded, [FIRE.key]).matching(draft.read(CALLS, like=loaded)))
+    newer = keep_latest(loaded.unionByName(known), [FIRE.key]).join(known, "record_id", "left_anti")
+    newer = checkpointed(newer.select(*loaded.columns))
+    outranked = KeyFilter.of(newer, [FIRE.key])
+
+    changes = checkpointed(count_changes(outranked.matching(known), newer, "calls").drop(FIRE.key, "record_id"))
+    touched = labels_of(changes, month)
+    draft.replace_parts(CALLS, touched, newer, month, kept=outranked.others(draft.read(CALLS, touched, like=loaded)))
+    changed = add_to_counts(draft, COUNTS, changes, "calls", month, last_load=F.lit(load_no))
     draft.publish()
     return changed
 

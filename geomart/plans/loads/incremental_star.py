@@ -1,6 +1,7 @@
 """A star that is merged load after load instead of rebuilt, with one fact row per incident.
 
-A load writes only the rows of the incidents that it adds or replaces, however old those are.
+The fact and the details are stored by the month in which each incident first landed, and a load replaces only the
+months that it touches. Stored rows are cut down to the load's keys before any shuffle.
 """
 
 from functools import partial
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from geomart.feeds import CRIME, FIRE
 from geomart.functions import keys
+from geomart.functions.clock import period_of
 from geomart.operators.align import unite
+from geomart.operators.bloom import KeyFilter
 from geomart.operators.dedupe import newest_first
 from geomart.operators.joins import join_null_safe
 from geomart.operators.surrogate_ids import reserve_ids, survivors_in_buckets
@@ -22,29 +25,30 @@ from geomart.plans.mart.neighborhoods import index_map, read_map, with_neighborh
 from geomart.plans.mart.publishing import read_published_star
 from geomart.plans.mart.reading import resolve, verify_star
 from geomart.schemas import DELIVERY, FACT, INCIDENT, INT, LONG, STAR, TEXT, table
-from geomart.scratch import scratch_folder, staged
+from geomart.scratch import checkpointed, scratch_folder, staged
 from geomart.session import in_parallel, small_frame
-from geomart.sinks.releases import Draft, Release
+from geomart.sinks.releases import Draft, Release, labels_of
 from geomart.sources.tables import FeedRows, read_feeds, split_into_loads
 
 # What the fact holds beyond the columns of the rebuilt mart, so that a load can find and outrank its rows.
-_LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_load": INT}
+_LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_load": INT, "first_month": TEXT}
+_IDENTITY = ["incident_type_id", "incident_key"]
 
 
-def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
+def _changes(feeds: FeedRows, draft: Draft, load_no: int, series: int) -> DataFrame:
     """The load's incidents that are new or outrank their stored record, under their permanent id."""
     records = unite((standardize(feed, rows) for feed, rows in feeds.items()), StructType([*INCIDENT, *DELIVERY]))
     records = records.withColumn("incident_key", F.coalesce(FIRE.key, CRIME.key))
-    no_fact = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
-    identity = ["incident_type_id", "incident_key"]
-    stored = draft.read(FACT, like=no_fact).select(
-        *identity, F.struct("incident_id", "record_id", "first_load").alias("stored")
-    )
-    return (
+    loaded = staged(
         survivors_in_buckets(records, INCIDENT_KEY, newest_first())
-        .transform(reserve_ids, INCIDENT_KEY, "new_id", series=load_no)
+        .transform(reserve_ids, INCIDENT_KEY, "new_id", series=series)
         .withColumn("incident_type_id", keys.incident_type_id("incident_type"))
-        .transform(join_null_safe, stored, identity, "left")
+    )
+    no_fact = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
+    stored = KeyFilter.of(loaded, _IDENTITY).likely(draft.read(FACT, like=no_fact))
+    lineage = F.struct("incident_id", "record_id", "first_load", "first_month").alias("stored")
+    return (
+        join_null_safe(loaded, stored.select(*_IDENTITY, lineage), _IDENTITY, "left")
         .where(F.isnull("stored") | (F.col("record_id") > F.col("stored.record_id")))
         .select(
             *INCIDENT.names,
@@ -53,23 +57,24 @@ def _changes(feeds: FeedRows, draft: Draft, load_no: int) -> DataFrame:
             "record_id",
             F.coalesce("stored.first_load", F.lit(load_no)).alias("first_load"),
             F.lit(load_no).alias("last_load"),
+            F.coalesce("stored.first_month", period_of("landed_at", "month")).alias("first_month"),
         )
     )
 
 
 def _add_members(draft: Draft, name: str, members: DataFrame, identity: list[str]) -> DataFrame:
-    """Append the members that a dimension lacks, and return all of it."""
-    if draft.has(name):
-        members = join_null_safe(members, draft.read(name), identity, "left_anti")
-    draft.append(name, members)
-    return draft.read(name)
+    """Append the members that a dimension lacks, and return all of them as they are stored."""
+    members = checkpointed(members)
+    known = KeyFilter.of(members, identity).likely(draft.read(name, like=members))
+    return draft.append(name, join_null_safe(members, known, identity, "left_anti")).unionByName(known)
 
 
-def _upsert(draft: Draft, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add the columns of the rows, in place of the stored rows with their id; return what was added."""
-    if draft.has(name):
-        draft.remove(name, rows.where(F.col("first_load") != F.col("last_load")).select(STAR[name].names[0]))
-    return draft.append(name, rows.select(*columns))
+def _upsert(draft: Draft, name: str, rows: DataFrame, extra: list[str]) -> DataFrame:
+    """Store the rows in place of those with their id, and return them as they are stored."""
+    month, ids = F.col("first_month"), KeyFilter.of(rows, STAR[name].names[:1])
+    rows, touched = rows.select(*STAR[name].names, *extra), labels_of(rows, month)
+    draft.replace_parts(name, touched, rows, month, kept=ids.others(draft.read(name, touched, like=rows)))
+    return ids.matching(draft.read(name, touched))
 
 
 def _apply(draft: Draft, changes: DataFrame, features: DataFrame) -> star.Star:
@@ -80,9 +85,9 @@ def _apply(draft: Draft, changes: DataFrame, features: DataFrame) -> star.Star:
         partial(_add_members, draft, "dim_incident_type", star.type_dimension(changes), ["incident_type_id"]),
         partial(_add_members, draft, "dim_neighborhood", outlines, ["neighborhood_id", "geometry"]),
         partial(_add_members, draft, "dim_date", star.date_dimension(changes), ["date_id"]),
-        partial(_upsert, draft, CRIME.details, rows.where(is_from(CRIME)), STAR[CRIME.details].names),
-        partial(_upsert, draft, FIRE.details, rows.where(is_from(FIRE)), STAR[FIRE.details].names),
-        partial(_upsert, draft, FACT, rows, [*STAR[FACT].names, *_LINEAGE]),
+        partial(_upsert, draft, CRIME.details, rows.where(is_from(CRIME)), ["first_month"]),
+        partial(_upsert, draft, FIRE.details, rows.where(is_from(FIRE)), ["first_month"]),
+        partial(_upsert, draft, FACT, rows, list(_LINEAGE)),
     ]
     return dict(zip(STAR, in_parallel(draft.spark, lambda step: step(), steps)))
 
@@ -92,6 +97,7 @@ def merge_load(feeds: FeedRows, features: DataFrame, root: str, load_no: int, in
 
     The first load of a star must be ``initial``, and no other may be. All six tables change at once, after
     they are verified, so a stopped load is simply run again. A load that is recorded as finished is skipped.
+    ``load_no`` may be any number, such as 202411: new ids depend only on how many loads came before.
     """
     current = Release.latest(features.sparkSession, root)
     finished = current.notes.get("loads", [])
@@ -101,7 +107,7 @@ def merge_load(feeds: FeedRows, features: DataFrame, root: str, load_no: int, in
         raise ValueError(f"{root} already holds a star" if initial else f"{root} needs an initial load first")
 
     draft = current.draft()
-    changes = staged(with_neighborhood(_changes(feeds, draft, load_no), index_map(features)))
+    changes = staged(with_neighborhood(_changes(feeds, draft, load_no, series=len(finished)), index_map(features)))
     verify_star(_apply(draft, changes, features))
     return draft.publish(loads=[*finished, load_no])
 

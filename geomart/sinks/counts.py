@@ -1,25 +1,15 @@
 """Stored counts that are kept up to date by adding changes to them, never by counting again."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.operators.dedupe import keep_latest
 from geomart.scratch import checkpointed
-from geomart.sinks.releases import Draft
-
+from geomart.sinks.releases import Draft, labels_of
 
-def count_changes(draft: Draft, ledger: str, records: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Turn records into changes of ``count``, such that every key counts once, under its newest record.
 
-    The table ``ledger`` holds the record under which each key counts now. For the keys of ``records``, that one
-    is taken back and the newest of all is counted. The changes have the records' columns but ``record_id``.
-    """
-    before = draft.take(ledger, records, keys)
-    after = draft.append(ledger, keep_latest(records.unionByName(before), keys))
-    changes = after.withColumn(count, F.lit(1)).unionByName(before.withColumn(count, F.lit(-1)))
-    return changes.drop("record_id")
+def count_changes(before: DataFrame, after: DataFrame, count: str) -> DataFrame:
+    """The changes of ``count`` that take the rows ``before`` back and count the rows ``after`` in their place."""
+    return after.withColumn(count, F.lit(1)).unionByName(before.withColumn(count, F.lit(-1)))
 
 
 def add_up(changes: DataFrame, count: str) -> DataFrame:
@@ -28,8 +18,13 @@ def add_up(changes: DataFrame, count: str) -> DataFrame:
     return by_cell.agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
 
-def add_to_counts(draft: Draft, name: str, changes: DataFrame, count: str) -> None:
-    """Add ``changes`` to a table of counts, replacing only the rows whose count differs afterwards."""
+def add_to_counts(draft: Draft, name: str, changes: DataFrame, count: str, label: Column, **marks: Column) -> set[str]:
+    """Add ``changes`` to a table of counts that is stored in parts by ``label``, and return the parts that changed.
+
+    Only those are read and replaced. All their rows get the columns ``marks``.
+    """
     net = checkpointed(add_up(changes, count))
-    stored = draft.take(name, net, net.drop(count).columns)
-    draft.append(name, add_up(net.unionByName(stored), count))
+    changed = labels_of(net, label)
+    stored = draft.read(name, changed, like=net).drop(*marks)
+    draft.replace_parts(name, changed, add_up(net.unionByName(stored), count).withColumns(marks), label)
+    return changed

@@ -2,32 +2,34 @@
 
 A record may land at any time and join two old episodes, which rules out session windows with a watermark. At a
 busy address an episode may never end, so its records are not regrouped either. A batch merges its records with
-the time spans of the stored episodes beside them.
+the time spans of the stored episodes beside them, which are stored by their first and last period.
 
 Distinct calls cannot be added up when episodes merge, but first sightings can: each call has one at an address.
-The few later sightings at another time are kept apart, and count where the episode lacks their first one.
+An episode counts those, and lists as ``guests`` the few calls that were first seen outside it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from geomart.feeds import FIRE
 from geomart.functions.addresses import address_key
-from geomart.functions.clock import HOUR, day_of, days_within
+from geomart.functions.clock import HOUR, Period, period_of, periods_within
 from geomart.operators.align import unite
+from geomart.operators.bloom import KeyFilter
 from geomart.operators.joins import skew_join
 from geomart.operators.sessions import with_session
 from geomart.schemas import LONG, TEXT, WALL_TIME, table
 from geomart.scratch import checkpointed
-from geomart.sinks.releases import Draft, Release
+from geomart.sinks.releases import Draft, Release, labels_of
 from geomart.sources.tables import read_feeds
-from geomart.streaming.replay import replay_feeds
+from geomart.streaming.replay import REPLAY_PERIOD, replay_feeds
 from geomart.streaming.runner import Queries, start_applying, stream_feeds
+from geomart.streaming.upserts import LANDINGS, Upsert, changed_keys
 
 EPISODES = "episodes"
 FIRST_SIGHTINGS = "first_sightings"
-LATER_SIGHTINGS = "later_sightings"
 
 EPISODE_GAP = HOUR
 
@@ -41,7 +43,6 @@ _SPAN = table(
     first_sightings=LONG,
     incident_number=TEXT,
     first_time=WALL_TIME,
-    is_old_sighting=BooleanType(),
 )
 
 
@@ -50,61 +51,65 @@ def _as_spans(sightings: DataFrame, time: str, first_sightings: int) -> DataFram
     return sightings.withColumns(bounds | {"first_sightings": F.lit(first_sightings)})
 
 
-def _note_sightings(draft: Draft, new: DataFrame) -> list[DataFrame]:
-    """Store the batch's first and later sightings. Return them as spans, and the later ones of earlier batches."""
-    earliest = new.groupBy(*_CALL).agg(F.min("datetime").alias("first_time"))
-    known = checkpointed(draft.read(FIRST_SIGHTINGS, like=earliest).join(earliest, _CALL, "left_semi"))
-    first = draft.append(FIRST_SIGHTINGS, earliest.join(known, _CALL, "left_anti"))
-    later = skew_join(new, first.unionByName(known), _CALL, "inner").where(F.col("datetime") != F.col("first_time"))
-    old = draft.read(LATER_SIGHTINGS, like=later).withColumn("is_old_sighting", F.lit(True))
-    return [
-        _as_spans(first, "first_time", 1).drop("incident_number", "first_time"),
-        _as_spans(draft.append(LATER_SIGHTINGS, later), "datetime", 0),
-        _as_spans(old, "datetime", 0),
-    ]
-
-
-def _take_episodes_beside(draft: Draft, new: DataFrame) -> DataFrame:
-    """Remove and return the stored episodes that come close to a day on which their address has a new record."""
-    new_days = new.select("address_key", day_of("datetime").alias("day")).distinct()
-    by_day = draft.read(EPISODES).withColumn("day", days_within("episode_start", "episode_end", EPISODE_GAP))
-    return draft.take(EPISODES, by_day.join(new_days, new_days.columns, "left_semi"), ["episode_start", "address_key"])
-
-
-def _update_episodes(draft: Draft, batch: DataFrame) -> None:
-    new = checkpointed(batch.where(F.isnotnull("address_key")).distinct())
-    spans = _note_sightings(draft, new)
-    if draft.has(EPISODES):
-        spans.append(_take_episodes_beside(draft, new))
+def _note_sightings(draft: Draft, sightings: DataFrame, calls: DataFrame, period: Period) -> list[DataFrame]:
+    """The batch's sightings as spans. A call's first sighting is stored, and stays that if an earlier one lands."""
+    ledger = Upsert(draft, FIRST_SIGHTINGS, calls, _CALL, period)
+    known = ledger.replaced().select(*_CALL, F.col("first_time").alias("known"))
+    calls = checkpointed(calls.join(known, _CALL, "left").withColumn("first_time", F.coalesce("known", "first_time")))
+    ledger.write(calls.drop("known"))
+    later = skew_join(sightings, calls, _CALL, "inner").where(F.col("datetime") != F.col("first_time"))
+    first = _as_spans(calls.where(F.isnull("known")), "first_time", 1).drop("incident_number", "first_time")
+    return [first, _as_spans(later, "datetime", 0)]
+
+
+def _merge(spans: DataFrame) -> DataFrame:
     start, end = F.col("session_start"), F.col("session_end")
-    first_seen_elsewhere = F.when(~F.col("first_time").between(start, end), F.col("incident_number"))
-    episodes = (
-        with_session(unite(spans, _SPAN), ["address_key"], "episode_start", "episode_end", EPISODE_GAP)
+    guest = F.when(~F.col("first_time").between(start, end), F.struct("incident_number", "first_time"))
+    return (
+        with_session(checkpointed(spans), ["address_key"], "episode_start", "episode_end", EPISODE_GAP)
         .groupBy("address_key", start.alias("episode_start"), end.alias("episode_end"))
-        .agg(
-            (F.sum("first_sightings") + F.count_distinct(first_seen_elsewhere)).alias("calls"),
-            F.sum("first_sightings").alias("first_sightings"),
-            F.bool_or(F.isnull("is_old_sighting")).alias("is_touched"),
-        )
+        .agg(F.sum("first_sightings").alias("first_sightings"), F.collect_set(guest).alias("guests"))
+        .withColumn("calls", F.col("first_sightings") + F.size("guests"))
     )
-    draft.append(EPISODES, episodes.where(F.col("is_touched")).drop("is_touched"))
 
 
-def start_episodes(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
+def _update_episodes(draft: Draft, batch: DataFrame, period: Period) -> None:
+    batch = checkpointed(batch)
+    sightings = batch.where(F.isnotnull("datetime")).select(*_CALL, "datetime")
+    calls = batch.where(F.isnull("datetime")).select(*_CALL, "first_time", *LANDINGS)
+    spans, kept = _note_sightings(draft, sightings, calls, period), None
+
+    near = labels_of(sightings, periods_within("datetime", EPISODE_GAP, period))
+    reaches = {label: label.split("_") for label in draft.labels(EPISODES)}
+    parts = {label for label, (first, last) in reaches.items() if any(first <= other <= last for other in near)}
+    if parts:
+        stored, addresses = draft.read(EPISODES, parts), KeyFilter.of(calls.select("address_key").distinct(), _CALL[1:])
+        beside, kept = addresses.matching(stored), addresses.others(stored)
+        spans += [beside, _as_spans(beside.select("*", F.inline("guests")), "episode_start", 0)]
+    label = F.concat_ws("_", period_of("episode_start", period), period_of("episode_end", period))
+    draft.replace_parts(EPISODES, parts, _merge(unite(spans, _SPAN)), label, kept)
+
+
+def start_episodes(
+    spark: SparkSession, landing: str, root: str, interval: str | None = None, period: Period = "day"
+) -> Queries:
     """Keep a table of episodes, open ones included: runs of records at one address at most an hour apart."""
-    stream = (
+    records = (
         stream_feeds(spark, landing, [FIRE])[FIRE]
-        .dropna(subset=["datetime", "incident_number"])
-        .select(address_key("address").alias("address_key"), "datetime", "incident_number")
+        .select(address_key("address").alias("address_key"), "datetime", "incident_number", "landed_at")
+        .dropna()
     )
-    return [start_applying(stream, root, _update_episodes, interval)]
+    calls = changed_keys(records, _CALL, first_time=F.min("datetime"))
+    stream = calls.unionByName(records.drop("landed_at"), allowMissingColumns=True)
+    return [start_applying(stream, root, partial(_update_episodes, period=period), interval)]
 
 
 def repeated_call_episodes(tables: Release) -> DataFrame:
     """The stored episodes with at least two distinct calls."""
-    return tables.read(EPISODES).where(F.col("calls") >= 2).drop("first_sightings")
+    return tables.read(EPISODES).where(F.col("calls") >= 2).drop("first_sightings", "guests")
 
 
 def stream_address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fire feed in, and list the episodes of repeated calls at one address."""
-    return repeated_call_episodes(replay_feeds(read_feeds(spark, data_dir, [FIRE]), start_episodes))
+    job = partial(start_episodes, period=REPLAY_PERIOD)
+    return repeated_call_episodes(replay_feeds(read_feeds(spark, data_dir, [FIRE]), job))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geomart.feeds import CRIME, FEEDS, FIRE
-from geomart.functions.clock import wall_time
-from geomart.operators.dedupe import keep_latest
+from geomart.functions.clock import Period
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.cleaning import standardize
 from geomart.plans.mart.flat import incident_records
@@ -19,8 +18,9 @@ from geomart.sinks.releases import Draft
 from geomart.sources.csv_files import rows_by_position
 from geomart.sources.landing import extracts_of
 from geomart.sources.tables import read_feeds, read_table
-from geomart.streaming.replay import replay_feeds, replay_files
+from geomart.streaming.replay import REPLAY_PERIOD, replay_feeds, replay_files
 from geomart.streaming.runner import Queries, file_stream, start_appending, start_applying, stream_feeds
+from geomart.streaming.upserts import LANDINGS, Upsert, changed_keys
 
 LOADED_CALLS = "loaded_calls"
 TAGGED_RECORDS = "tagged_records"
@@ -48,45 +48,30 @@ def start_tagging(
 ) -> Queries:
     """Append every record of both feeds once: repaired, typed and with its neighborhood.
 
-    A redelivery is a copy down to ``landed_at``, so it is looked for only in the files that cover that time.
-    Unlike a watermark this drops nothing for being late, and unlike state it need not be kept in memory.
+    Spark's state holds the id of every record seen. It has no watermark, so nothing is dropped for being late.
     """
+    records = incident_records(stream_feeds(spark, landing, FEEDS)).drop("address").dropDuplicates(RECORD_KEY)
+    tagged = with_neighborhood(records, index).select(*RECORD_KEY, *_TAGGED_VALUES)
+    return [start_appending(tagged, root, TAGGED_RECORDS, interval)]
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        records = checkpointed(keep_latest(batch, RECORD_KEY))
-        if draft.has(TAGGED_RECORDS):
-            landings = records.agg(F.min("landed_at"), F.max("landed_at")).first()
-            stored = draft.read(TAGGED_RECORDS).where(F.col("landed_at").between(*map(wall_time, landings)))
-            records = records.join(stored, RECORD_KEY, "left_anti")
-        draft.append(TAGGED_RECORDS, with_neighborhood(records, index).select(*RECORD_KEY, *_TAGGED_VALUES))
-
-    stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("address")
-    return [start_applying(stream, root, apply, interval)]
 
-
-def _one_per_report(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("report_number")
-        .agg(
-            F.max_by(F.struct("record_id", *_REPORT_VALUES), "record_id").alias("newest"),
-            F.min("first_landed_at").alias("first_landed_at"),
-            F.max("last_landed_at").alias("last_landed_at"),
-        )
-        .select("report_number", "newest.*", "first_landed_at", "last_landed_at")
-    )
+def read_tagged_records(spark: SparkSession, root: str) -> DataFrame:
+    """The table that ``start_tagging`` fills."""
+    return spark.read.parquet(f"{root}/{TAGGED_RECORDS}")
 
 
-def start_crime_upsert(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
+def start_crime_upsert(
+    spark: SparkSession, landing: str, root: str, interval: str | None = None, period: Period = "day"
+) -> Queries:
     """Keep one stored row per crime report, which only a record with a higher id replaces."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.take(CURRENT_REPORTS, batch, ["report_number"])
-        draft.append(CURRENT_REPORTS, _one_per_report(batch.unionByName(stored)))
+        changed = checkpointed(batch.select(CRIME.key, "newest.*", *LANDINGS))
+        Upsert(draft, CURRENT_REPORTS, changed, [CRIME.key], period).write(changed)
 
     records = standardize(CRIME, stream_feeds(spark, landing, [CRIME])[CRIME])
-    landings = (F.col("landed_at").alias(name) for name in ("first_landed_at", "last_landed_at"))
-    stream = records.select("report_number", "record_id", *_REPORT_VALUES, *landings)
-    return [start_applying(stream, root, apply, interval)]
+    newest = F.max_by(F.struct("record_id", *_REPORT_VALUES), "record_id")
+    return [start_applying(changed_keys(records, [CRIME.key], newest=newest), root, apply, interval)]
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +94,10 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_incident_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds in, and list every distinct record with its neighborhood."""
     job = partial(start_tagging, index=read_map_index(spark, data_dir).checkpointed())
-    return replay_feeds(read_feeds(spark, data_dir), job).read(TAGGED_RECORDS).drop("landed_at")
+    return read_tagged_records(spark, replay_feeds(read_feeds(spark, data_dir), job).root).drop("landed_at")
 
 
 def stream_crime_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crime feed in, and list the current state of every report."""
-    return replay_feeds(read_feeds(spark, data_dir, [CRIME]), start_crime_upsert).read(CURRENT_REPORTS)
+    job = partial(start_crime_upsert, period=REPLAY_PERIOD)
+    return replay_feeds(read_feeds(spark, data_dir, [CRIME]), job).read(CURRENT_REPORTS)

@@ -20,6 +20,9 @@ from geomart.streaming.runner import Queries, wait_for
 
 Job = Callable[[SparkSession, str, str], Queries]
 
+# A wave holds a month or more, so finer parts would only make more files.
+REPLAY_PERIOD = "month"
+
 
 def replay_feeds(feeds: FeedRows, job: Job, cuts: Sequence[date] = LOAD_CUTS) -> Release:
     """Land the feeds' rows in order of ``landed_at``, with a new wave at each cut; return the job's tables."""

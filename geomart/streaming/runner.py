@@ -3,6 +3,9 @@
 Every job has a ``start_`` function that returns its running queries. Without an ``interval`` they work off
 what has landed and end, which suits a job that is launched every so often; with one they keep running. Either
 way, starting again on the same ``root`` resumes where the last run stopped.
+
+What a job must remember of each key lies in Spark's state store. Tables that change are stored by ``period``, which
+must stay the same for a ``root``, and a batch reads and replaces only the periods that it touches.
 """
 
 from collections.abc import Callable, Iterable
@@ -23,26 +26,18 @@ _BATCH_BYTES = 256 * 2**30
 _POLL_SECONDS = 5
 
 
-class OutOfOrderError(RuntimeError):
-    """A job that needs its files in order of landing got one too late to count its rows."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that land anywhere under a folder, in any order."""
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES)
 
 
-def file_stream(spark: SparkSession, in_order: bool = False) -> DataStreamReader:
-    """A reader of the files that land anywhere under a folder.
+def stream_feeds(spark: SparkSession, landing: str, feeds: Iterable[Feed]) -> FeedRows:
+    """The Parquet files that land under ``landing/TABLE``, as one stream per feed."""
 
-    Spark cuts a backlog by the files' modification times, which need not follow ``landed_at``. For a job that
-    must see its records ``in_order``, a backlog is therefore one batch.
-    """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader if in_order else reader.option("maxBytesPerTrigger", _BATCH_BYTES)
+    def stream(table: str) -> DataFrame:
+        return file_stream(spark).schema(RAW_TABLES[table]).parquet(f"{landing}/{table}")
 
-
-def stream_feeds(spark: SparkSession, landing: str, feeds: Iterable[Feed], in_order: bool = False) -> FeedRows:
-    """The Parquet files that land under ``landing/TABLE``, as one stream per feed."""
-    return {
-        feed: file_stream(spark, in_order).schema(RAW_TABLES[feed.table]).parquet(f"{landing}/{feed.table}")
-        for feed in feeds
-    }
+    return {feed: stream(feed.table) for feed in feeds}
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -60,16 +55,15 @@ def start_applying(
 ) -> StreamingQuery:
     """Let ``apply`` change the tables under ``root`` for each batch, and publish the changes as one release.
 
-    The release notes its batch. If Spark repeats that batch after a stop, the tables are left as they are.
+    Batch n makes release n + 1. If Spark repeats a published batch after a stop, the tables are left as they are.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = Release.latest(spark, root)
-        if batch_id > current.notes.get("batch_id", -1):
-            draft = current.draft()
+        if Release.numbered(spark, root, batch_id + 1) is None:
+            draft = Release.numbered(spark, root, batch_id).draft()
             apply(draft, batch)
-            draft.publish(batch_id=batch_id)
+            draft.publish()
         else:
             # Streaming state is only saved for a batch that was read to its end.
             batch.write.format("noop").mode("overwrite").save()
@@ -79,18 +73,11 @@ def start_applying(
         return writer.outputMode("update").foreachBatch(on_batch).start()
 
 
-def _has_ended(query: StreamingQuery) -> bool:
-    has_ended = query.awaitTermination(_POLL_SECONDS)
-    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        raise OutOfOrderError("rows came after their watermark and were not counted; replay onto a new target")
-    return has_ended
-
-
 def wait_for(queries: Queries) -> None:
-    """Wait until the queries of a job have ended. If one fails or drops rows, stop the others and raise."""
+    """Wait until the queries of a job have ended. If one fails, stop the others and raise."""
     try:
         while queries:
-            queries = [query for query in queries if not _has_ended(query)]
+            queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

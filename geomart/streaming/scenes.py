@@ -1,21 +1,21 @@
 """The stream that spots fire calls at the scene of a crime."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME, FEEDS, FIRE
-from geomart.functions.clock import DAY, elapsed, micros_in, slot_of
-from geomart.functions.columns import each_between
+from geomart.functions.clock import DAY, Period, elapsed, period_of, periods_within
 from geomart.functions.earth import is_located
 from geomart.operators.proximity import place_and_time, with_labels_near
 from geomart.plans.mart.flat import incident_records, is_from
 from geomart.plans.spatial.encounters import SCENE_METRES, SCENE_WINDOW
 from geomart.scratch import checkpointed
-from geomart.session import small_frame
-from geomart.sinks.releases import Draft
+from geomart.sinks.releases import Draft, labels_of
 from geomart.sources.tables import read_feeds
 from geomart.streaming.loading import RECORD_KEY
-from geomart.streaming.replay import replay_feeds
+from geomart.streaming.replay import REPLAY_PERIOD, replay_feeds
 from geomart.streaming.runner import Queries, start_applying, stream_feeds
 
 SCENE_RECORDS = "scene_records"
@@ -24,58 +24,43 @@ SCENE_MATCHES = "scene_matches"
 MATCH_WITHIN_DAYS = 7
 
 
-def _day(offset: int = 0) -> Column:
-    """The number of the day on which a record's time falls, ``offset`` microseconds later."""
-    return slot_of(F.col("micros") + offset, DAY)
-
-
-def _is_on(days: set[int]) -> Column:
-    """Whether a stored record is of one of the days. Parquet skips the files that are all earlier or later."""
-    return F.col("day").isin(days)
-
-
-def _store_records(draft: Draft, batch: DataFrame) -> set[int]:
-    """Store the batch's records that can match, once each; return the days whose matches they can change."""
-    is_fresh = elapsed("datetime", "landed_at", DAY) <= MATCH_WITHIN_DAYS
-    new = checkpointed(
-        batch.where(F.isnotnull("incident_key") & is_located() & is_fresh)
-        .select(*RECORD_KEY, F.col("incident_key").alias("label"), *place_and_time())
-        .distinct()
-        .withColumn("day", _day())
-    )
-    reach = micros_in(SCENE_WINDOW)
-    days = {day for (day,) in new.select(each_between(_day(-reach), _day(reach))).distinct().collect()}
-    stored = draft.read(SCENE_RECORDS, like=new).where(_is_on(days))
-    draft.append(SCENE_RECORDS, new.join(stored, RECORD_KEY, "left_anti"))
-    return days
-
+def _match_scenes(draft: Draft, batch: DataFrame, period: Period) -> None:
+    own, near = period_of("datetime", period), periods_within("datetime", SCENE_WINDOW, period)
+    new = checkpointed(batch)
+    grown = labels_of(new, own)
+    draft.replace_parts(SCENE_RECORDS, grown, new, own, kept=draft.read(SCENE_RECORDS, grown, like=new))
 
-def _match_scenes(draft: Draft, batch: DataFrame) -> None:
-    days = _store_records(draft, batch)
-    records = draft.read(SCENE_RECORDS)
-    calls = records.where(is_from(FIRE) & _is_on(days))
-    crimes = records.where(is_from(CRIME) & _is_on({day + step for day in days for step in (-1, 0, 1)}))
+    affected = labels_of(new, near)
+    calls = draft.read(SCENE_RECORDS, affected).where(is_from(FIRE))
+    crimes = draft.read(SCENE_RECORDS, labels_of(calls, near)).where(is_from(CRIME))
     matches = (
         with_labels_near(calls, crimes, SCENE_METRES, SCENE_WINDOW)
         .withColumnsRenamed({"label": "incident_number", "labels": "reports", "first_label": "first_report"})
-        .select("record_id", "incident_number", "reports", "first_report", "day")
+        .select("record_id", "incident_number", "reports", "first_report", "datetime")
     )
-    if draft.has(SCENE_MATCHES):
-        draft.remove(SCENE_MATCHES, small_frame(draft.spark, ([day] for day in days), "day long"))
-    draft.append(SCENE_MATCHES, matches)
+    draft.replace_parts(SCENE_MATCHES, affected, matches, own)
 
 
-def start_scene_matching(spark: SparkSession, landing: str, root: str, interval: str | None = None) -> Queries:
+def start_scene_matching(
+    spark: SparkSession, landing: str, root: str, interval: str | None = None, period: Period = "day"
+) -> Queries:
     """Keep a table of the fire records that have crime reports close by, whichever of the two lands first.
 
-    A join of the two streams would emit every pair at a busy address. Instead the records are stored, and each
-    batch answers the fire records of the days that it touches again. No record older than a week is taken, so
-    these are few.
+    A join of the two streams would emit every pair at a busy address. Instead the distinct records are stored by
+    period, and each batch answers the fire records of the periods that it touches again. No record older than a week
+    is taken, so these are few.
     """
-    stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("category", "address")
-    return [start_applying(stream, root, _match_scenes, interval)]
+    is_fresh = elapsed("datetime", "landed_at", DAY) <= MATCH_WITHIN_DAYS
+    stream = (
+        incident_records(stream_feeds(spark, landing, FEEDS))
+        .where(F.isnotnull("incident_key") & is_located() & is_fresh)
+        .select(*RECORD_KEY, F.col("incident_key").alias("label"), "datetime", *place_and_time())
+        .dropDuplicates(RECORD_KEY)
+    )
+    return [start_applying(stream, root, partial(_match_scenes, period=period), interval)]
 
 
 def stream_fire_crime_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds in, and list the fire records within 200 metres and 30 minutes of a crime."""
-    return replay_feeds(read_feeds(spark, data_dir), start_scene_matching).read(SCENE_MATCHES).drop("day")
+    job = partial(start_scene_matching, period=REPLAY_PERIOD)
+    return replay_feeds(read_feeds(spark, data_dir), job).read(SCENE_MATCHES).drop("datetime")

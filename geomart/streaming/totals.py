@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS, FIRE
-from geomart.functions.clock import DAY, HOUR, day_of, elapsed, from_micros, micros_in, to_micros
+from geomart.functions.clock import HOUR, Period, day_of, elapsed, hour_start, period_of
 from geomart.functions.columns import is_true
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
@@ -15,8 +15,9 @@ from geomart.scratch import checkpointed
 from geomart.sinks.counts import add_to_counts, count_changes
 from geomart.sinks.releases import Draft
 from geomart.sources.tables import read_feeds
-from geomart.streaming.replay import replay_feeds
+from geomart.streaming.replay import REPLAY_PERIOD, replay_feeds
 from geomart.streaming.runner import Queries, start_appending, start_applying, stream_feeds
+from geomart.streaming.upserts import LANDINGS, Upsert, changed_keys
 
 HOURLY_COUNTS = "hourly_counts"
 SET_ASIDE = "set_aside"
@@ -25,60 +26,45 @@ DAILY_TOTALS = "daily_totals"
 
 LATE_AFTER_HOURS = 24
 
-# A watermark starts at 1970 and drops all that is older, so event times are moved by two thousand years.
-_EVENT_TIME_SHIFT = micros_in(2000 * 365 * DAY)
-
 
 def _is_counted() -> Column:
     return F.isnotnull("incident_number") & is_true(elapsed("datetime", "landed_at", HOUR) <= LATE_AFTER_HOURS)
 
 
-def _with_event_time(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-    """Watermarks need an instant, so the wall-clock time is taken as one in UTC."""
-    events = rows.select(F.timestamp_micros(to_micros(time) + _EVENT_TIME_SHIFT).alias("event_time"), *columns)
-    return events.withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours")
-
-
-def _first_sightings(records: DataFrame, index: PolygonIndex) -> DataFrame:
-    """One row per hour, district and call, in the batch that first has it. State ends with the watermark.
-
-    A call dated in the future would push the watermark past records that are in time. Spark uses the lowest
-    of several watermarks, so a second input that has no rows but follows ``landed_at`` holds it back. An
-    aggregation stands in for ``dropDuplicates`` because it merges copies before the shuffle.
-    """
-    counted = with_neighborhood(records.where(_is_counted()), index)
-    landing_clock = _with_event_time(records, "landed_at").where(F.isnull("event_time"))
-    return (
-        _with_event_time(counted, "datetime", "district", "incident_number")
-        .unionByName(landing_clock, allowMissingColumns=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.window("event_time", "1 hour"), "district", "incident_number")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where(F.col("is_new"))
-        .select(from_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT).alias("hour_start"), "district")
-    )
-
-
 def start_hourly_counts(
-    spark: SparkSession, landing: str, root: str, index: PolygonIndex, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    index: PolygonIndex,
+    interval: str | None = None,
+    period: Period = "day",
 ) -> Queries:
-    """Count distinct fire calls per hour and district, open hours included. Files must land in order.
+    """Count distinct fire calls per hour and district, open hours included.
 
-    Records without a time or number, and those that land over a day late, go to a side table instead.
+    Records without a time or number, and those that landed over a day after their time, go to a side table instead.
+    Nothing else makes a record late, so files may turn up in any order.
     """
 
     def apply(draft: Draft, sightings: DataFrame) -> None:
-        add_to_counts(draft, HOURLY_COUNTS, sightings.withColumn("calls", F.lit(1)), "calls")
+        changes = sightings.select("hour_start", "district", F.lit(1).alias("calls"))
+        add_to_counts(draft, HOURLY_COUNTS, changes, "calls", period_of("hour_start", period))
 
-    stream = stream_feeds(spark, landing, [FIRE], in_order=True)[FIRE]
+    stream = stream_feeds(spark, landing, [FIRE])[FIRE]
+    counted = with_neighborhood(stream.where(_is_counted()), index)
+    first_sightings = counted.select(hour_start("datetime").alias("hour_start"), "district", FIRE.key).dropDuplicates()
     return [
-        start_applying(_first_sightings(stream, index), root, apply, interval),
+        start_applying(first_sightings, root, apply, interval),
         start_appending(stream.where(~_is_counted()), root, SET_ASIDE, interval),
     ]
 
 
 def start_daily_totals(
-    spark: SparkSession, landing: str, root: str, index: PolygonIndex, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    index: PolygonIndex,
+    interval: str | None = None,
+    period: Period = "day",
 ) -> Queries:
     """Count every incident once, under the day and district of its newest record, however late that lands.
 
@@ -86,23 +72,24 @@ def start_daily_totals(
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        records = with_neighborhood(batch, index).select(
-            *INCIDENT_KEY, "record_id", day_of("datetime").alias("incident_date"), "district"
-        )
-        changes = count_changes(draft, COUNTED_INCIDENTS, checkpointed(records), INCIDENT_KEY, "incidents")
-        add_to_counts(draft, DAILY_TOTALS, changes.drop("incident_key"), "incidents")
+        changed = checkpointed(batch.select(*INCIDENT_KEY, "newest.*", *LANDINGS))
+        ledger = Upsert(draft, COUNTED_INCIDENTS, changed, INCIDENT_KEY, period)
+        changes = count_changes(ledger.replaced(), changed, "incidents").drop("incident_key", *LANDINGS)
+        add_to_counts(draft, DAILY_TOTALS, changes, "incidents", period_of("incident_date", period))
+        ledger.write(changed)
 
-    stream = incident_records(stream_feeds(spark, landing, FEEDS)).drop("landed_at", "category", "address")
-    return [start_applying(stream, root, apply, interval)]
+    records = with_neighborhood(incident_records(stream_feeds(spark, landing, FEEDS)), index)
+    newest = F.max_by(F.struct(day_of("datetime").alias("incident_date"), "district"), "record_id")
+    return [start_applying(changed_keys(records, INCIDENT_KEY, newest=newest), root, apply, interval)]
 
 
 def stream_hourly_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fire feed in, and list the calls per hour and district that landed within a day."""
-    job = partial(start_hourly_counts, index=read_map_index(spark, data_dir).checkpointed())
+    job = partial(start_hourly_counts, index=read_map_index(spark, data_dir).checkpointed(), period=REPLAY_PERIOD)
     return replay_feeds(read_feeds(spark, data_dir, [FIRE]), job).read(HOURLY_COUNTS)
 
 
 def stream_corrected_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds in, and list the totals per day and district with all corrections applied."""
-    job = partial(start_daily_totals, index=read_map_index(spark, data_dir).checkpointed())
+    job = partial(start_daily_totals, index=read_map_index(spark, data_dir).checkpointed(), period=REPLAY_PERIOD)
     return replay_feeds(read_feeds(spark, data_dir), job).read(DAILY_TOTALS)

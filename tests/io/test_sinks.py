@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from geomart.functions.clock import period_of
 from geomart.session import small_frame
 from geomart.sinks.releases import Release
 from geomart.sinks.tables import TableExistsError, Target, write_tables
@@ -69,7 +70,8 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, tmp_path):
 def test_replacing_months_shares_the_others_and_clears_emptied_ones(spark, tmp_path):
     def replace(months, *days):
         draft = Release.latest(spark, str(tmp_path)).draft()
-        draft.replace_months("days", small_frame(spark, [[day] for day in days], "day date"), "day", months)
+        rows = small_frame(spark, [[day] for day in days], "day date")
+        draft.replace_parts("days", months, rows, period_of("day", "month"))
         return draft.publish()
 
     before = replace({"2024-01-01", "2024-02-01"}, JANUARY, FEBRUARY)
@@ -79,21 +81,8 @@ def test_replacing_months_shares_the_others_and_clears_emptied_ones(spark, tmp_p
     assert after.folders["days"]["2024-01-01"] == before.folders["days"]["2024-01-01"]
 
 
-def test_taken_rows_stay_removed_through_later_releases_and_compaction(spark, tmp_path):
-    def put(version, *keys):
-        draft = Release.latest(spark, str(tmp_path)).draft()
-        rows = small_frame(spark, [(key, version) for key in keys], "key string, version int")
-        taken = bag(draft.take("rows", rows, ["key"]))
-        draft.append("rows", rows)
-        draft.publish()
-        return taken
-
-    assert put(1, "kept", None) == {}
-    assert put(2, None, "new") == {(None, 1): 1}
-    assert put(3, None) == {(None, 2): 1}
-    draft = Release.latest(spark, str(tmp_path)).draft()
-    current = bag(draft.read("rows"))
-    draft.compact()
-    assert bag(draft.publish().read("rows")) == current == {("kept", 1): 1, ("new", 2): 1, (None, 3): 1}
-    assert [len(parts) for parts in draft.folders.values()] == [1]
-    assert put(4, "kept") == {("kept", 1): 1}
+def test_rows_for_a_part_that_is_not_being_replaced_are_refused(spark, tmp_path):
+    draft, rows = Release.latest(spark, str(tmp_path)).draft(), small_frame(spark, [[JANUARY]], "day date")
+    draft.replace_parts("days", set(), rows, period_of("day", "day"))
+    with pytest.raises(ValueError, match="2024-01-15"):
+        draft.replace_parts("days", {"2024-01-16"}, rows, period_of("day", "day"))

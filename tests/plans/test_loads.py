@@ -71,9 +71,9 @@ def test_a_merged_star_keeps_its_ids_through_stopped_and_repeated_loads(spark, t
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(incremental_star, "verify_star", stop)
-        merge_load(second, features, root, 2)
+        merge_load(second, features, root, 202411)
     assert Release.latest(spark, root).notes == {"loads": [1]}
-    assert merge_load(second, features, root, 2).number == merge_load(second, features, root, 2).number
+    assert merge_load(second, features, root, 202411).number == merge_load(second, features, root, 202411).number
 
     merged = read_merged_incidents(spark, root)
     assert ids_before < bag(merged, "incident_key", "incident_id")
@@ -81,8 +81,8 @@ def test_a_merged_star_keeps_its_ids_through_stopped_and_repeated_loads(spark, t
     assert bag(merged, "incident_key", "category", "neighborhood", "first_load", "last_load") == {
         ("F1", "Alarm", "Mill", 1, 1): 1,
         (None, "Alarm", "Mill", 1, 1): 1,
-        ("F0", "Alarm", "Mill", 2, 2): 1,
-        ("R1", "THEFT", None, 1, 2): 1,
+        ("F0", "Alarm", "Mill", 202411, 202411): 1,
+        ("R1", "THEFT", None, 1, 202411): 1,
     }
 
 

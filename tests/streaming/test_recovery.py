@@ -1,20 +1,25 @@
 """Streams that are stopped at the worst moments, and records that land late or again."""
 
+import os
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from geomart.feeds import CRIME, FIRE
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.neighborhoods import FEATURE, index_map, parse_map
+from geomart.session import setting
 from geomart.sinks.releases import Draft, Release
 from geomart.sources.tables import read_feeds
 from geomart.streaming import episodes, loading, runner, scenes, sql, totals
-from geomart.streaming.replay import replay_feeds
+from geomart.streaming.replay import Job, replay_feeds
 from geomart.streaming.runner import wait_for
 from tests.support import (
     NOON,
@@ -59,20 +64,85 @@ def land_and_run(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("is_published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_stop_in_the_middle_of_a_batch_neither_loses_nor_doubles(land_and_run, index, monkeypatch, is_published):
-    job, publish = partial(totals.start_hourly_counts, index=index), Draft.publish
+def streams_with_releases(index) -> dict[str, Job]:
+    """The streams that change stored tables, by the name of the one that users read."""
+    return {
+        totals.HOURLY_COUNTS: partial(totals.start_hourly_counts, index=index),
+        totals.DAILY_TOTALS: partial(totals.start_daily_totals, index=index),
+        loading.CURRENT_REPORTS: loading.start_crime_upsert,
+        episodes.EPISODES: episodes.start_episodes,
+        scenes.SCENE_MATCHES: scenes.start_scene_matching,
+    }
+
+
+@pytest.mark.parametrize(
+    "table, columns, expected",
+    [
+        (totals.HOURLY_COUNTS, ["hour_start", "district", "calls"], [(NOON, "North", 3)]),
+        (totals.DAILY_TOTALS, ["incident_type", "incidents"], [("fire", 3), ("crime", 2)]),
+        (loading.CURRENT_REPORTS, ["report_number", "record_id"], [("R1", 3), ("R2", 2)]),
+        (episodes.EPISODES, ["episode_start", "calls"], [(NOON, 3)]),
+        (scenes.SCENE_MATCHES, ["record_id", "reports"], [(1, 2), (2, 2), (3, 2), (4, 2)]),
+    ],
+)
+def test_stops_before_and_after_publishing_a_batch_neither_lose_nor_double(
+    land_and_run, index, monkeypatch, table, columns, expected
+):
+    job, publish = streams_with_releases(index)[table], Draft.publish
 
-    def stop(draft, **notes):
-        if is_published:
-            publish(draft, **notes)
+    def stop_before(draft):
         raise RuntimeError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(Draft, "publish", stop)
-        land_and_run(job, [call(1, "F1"), call(2, "F2")])
-    tables = land_and_run(job, [call(3, "F2"), call(4, "F3")])
-    assert bag(tables.read(totals.HOURLY_COUNTS)) == {(NOON, "North", 3): 1}
+    def stop_after(draft):
+        stop_before(publish(draft))
+
+    for stop in (stop_before, stop_after):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            patch.setattr(Draft, "publish", stop)
+            land_and_run(job, [call(1, "F1"), call(2, "F2")], [crime(1, "R1")])
+    tables = land_and_run(job, [call(3, "F2"), call(4, "F3")], [crime(2, "R2"), crime(3, "R1")])
+    assert bag(tables.read(table), *columns) == Counter(expected)
+
+
+@pytest.mark.parametrize("is_written", [False, True], ids=["before the table's log", "after the table's log"])
+def test_a_stop_in_the_middle_of_tagging_neither_loses_nor_doubles(spark, land_and_run, index, tmp_path, is_written):
+    job, root = partial(loading.start_tagging, index=index), tmp_path / "tables"
+    land_and_run(job, [call(1, "F1")])
+    logs = [f"checkpoints/{loading.TAGGED_RECORDS}/commits", f"{loading.TAGGED_RECORDS}/_spark_metadata"]
+    for never_written in logs[: 1 if is_written else 2]:
+        for entry in (root / never_written).iterdir():
+            entry.unlink()
+    land_and_run(job, [call(1, "F1"), call(2, "F2")])
+    assert bag(loading.read_tagged_records(spark, str(root)), "record_id") == {(1,): 1, (2,): 1}
+
+
+def test_the_twentieth_batch_reads_no_more_than_the_third(spark, index, tmp_path, monkeypatch):
+    for day in range(20):
+        time = NOON + timedelta(day)
+        calls = [call(2 * day + n, f"F{day - n}", datetime=time, landed_at=time) for n in (0, 1)]
+        times = {"offense_start_datetime": time.isoformat(), "landed_at": time}
+        crimes = [crime(2 * day + n, f"R{day - n}", **times) for n in (0, 1)]
+        for feed, rows in ((FIRE, calls), (CRIME, crimes)):
+            write_raw_table(path := tmp_path / "landing" / feed.table / f"{day}.parquet", feed.table, rows)
+            os.utime(path, (day + 1, day + 1))
+    folders, stored_rows, scan = Counter(), Counter(), Release._scan
+
+    def counting_scan(release, name, parts):
+        batch = Path(release.root).name, release.number
+        folders[batch] += len(parts)
+        stored_rows[batch] += sum(pq.read_table(f"{release.root}/{part}").num_rows for part in parts)
+        return scan(release, name, parts)
+
+    monkeypatch.setattr(Release, "_scan", counting_scan)
+    monkeypatch.setattr(runner, "_BATCH_BYTES", 1)
+    jobs = streams_with_releases(index)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        wait_for([q for name, job in jobs.items() for q in job(spark, f"{tmp_path}/landing", f"{tmp_path}/{name}")])
+    for name in jobs:
+        assert Release.latest(spark, f"{tmp_path}/{name}").number == 20
+        for read in (folders, stored_rows):
+            assert max(read[name, number] for number in range(3, 21)) == read[name, 3]
+    assert stored_rows[loading.CURRENT_REPORTS, 20] > 0
 
 
 def test_late_records_are_set_aside_and_a_future_date_makes_none_late(spark, land_and_run, index, tmp_path):
@@ -85,18 +155,17 @@ def test_late_records_are_set_aside_and_a_future_date_makes_none_late(spark, lan
     assert bag(set_aside, "record_id") == {(2,): 1, (3,): 1, (5,): 1}
 
 
-def test_a_backlog_in_any_file_order_is_counted_and_a_straggler_is_an_error(land_and_run, index, tmp_path, monkeypatch):
+def test_files_are_counted_in_any_order_and_a_backlog_in_bounded_batches(land_and_run, index, tmp_path, monkeypatch):
     def on_day(day):
         return [call(day, f"F{day}", datetime=datetime(2024, 5, day), landed_at=datetime(2024, 5, day, 1))]
 
     monkeypatch.setattr(runner, "_BATCH_BYTES", 1)
     job = partial(totals.start_hourly_counts, index=index)
-    for day in (28, 21, 14):
-        write_raw_table(tmp_path / "landing" / FIRE.table / f"day_{day}.parquet", FIRE.table, on_day(day))
-    assert land_and_run(job, on_day(7)).read(totals.HOURLY_COUNTS).count() == 4
-    land_and_run(job, on_day(29))
-    with pytest.raises(runner.OutOfOrderError):
-        land_and_run(job, on_day(1))
+    write_raw_table(tmp_path / "landing" / FIRE.table / "backlog.parquet", FIRE.table, on_day(20))
+    assert land_and_run(job, on_day(21)).number == 2
+    land_and_run(job, on_day(1))
+    counts = land_and_run(job, on_day(22)).read(totals.HOURLY_COUNTS)
+    assert bag(counts) == {(datetime(2024, 5, day), "North", 1): 1 for day in (20, 21, 1, 22)}
 
 
 def test_a_stream_is_tagged_with_a_map_too_large_to_broadcast(land_and_run, features):
@@ -106,12 +175,12 @@ def test_a_stream_is_tagged_with_a_map_too_large_to_broadcast(land_and_run, feat
     assert bag(counts) == {(NOON, "North", 1): 1, (NOON, None, 1): 1}
 
 
-def test_a_redelivery_in_a_later_batch_is_dropped_but_an_old_record_is_not(land_and_run, index):
+def test_a_redelivery_in_a_later_batch_is_dropped_but_an_old_record_is_not(spark, land_and_run, index):
     job = partial(loading.start_tagging, index=index)
     land_and_run(job, [call(5, "F1")])
     redelivered, old = call(5, "F1"), call(1, "F1", landed_at=datetime(2020, 1, 1))
     tables = land_and_run(job, [redelivered, old], [shifted(crime(5, "R1"))])
-    tagged = bag(tables.read(loading.TAGGED_RECORDS), "incident_type", "record_id", "neighborhood")
+    tagged = bag(loading.read_tagged_records(spark, tables.root), "incident_type", "record_id", "neighborhood")
     assert tagged == {("fire", 5, "Mill"): 1, ("fire", 1, "Mill"): 1, ("crime", 5, "Mill"): 1}
 
 
@@ -123,6 +192,14 @@ def test_an_older_record_that_lands_later_changes_only_the_landing_times(land_an
     assert report == {(5, "new", NOON, later): 1}
 
 
+def test_a_file_that_comes_out_of_order_moves_its_report_and_leaves_no_second_row(land_and_run):
+    earlier, later = NOON - timedelta(30), NOON + timedelta(30)
+    land_and_run(loading.start_crime_upsert, crimes=[crime(5, "R1"), crime(6, "R1", landed_at=later), crime(7, "R2")])
+    tables = land_and_run(loading.start_crime_upsert, crimes=[crime(4, "R1", landed_at=earlier)])
+    reports = bag(tables.read(loading.CURRENT_REPORTS), "record_id", "first_landed_at", "last_landed_at")
+    assert reports == {(6, earlier, later): 1, (7, NOON, NOON): 1}
+
+
 def test_a_correction_removes_the_total_that_it_empties(land_and_run, index):
     job = partial(totals.start_daily_totals, index=index)
     land_and_run(job, [call(1, "F1")])

@@ -64,7 +64,6 @@ def test_commands_write_plain_tables(spark, geomart, line, table, rows):
 )
 def test_commands_publish_releases(spark, geomart, line, table, rows):
     assert Release.latest(spark, geomart(line)).read(table).count() == rows
-    assert Release.latest(spark, geomart("compact")).read(table).count() == rows
 
 
 def test_the_mart_is_built_from_plain_files_into_another_format(spark, geomart, tmp_path):
