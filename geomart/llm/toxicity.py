@@ -18,7 +18,7 @@ from geomart.llm.columns import or_empty, packed_row, unpack_row, with_fields
 from geomart.llm.convolution import TextNetwork, network_logits, train_networks
 from geomart.llm.groups import bounded_sample
 from geomart.llm.logistic import fit_logistic, logit, sigmoid
-from geomart.operators.bloom import possibly_in
+from geomart.operators.bloom import KeyFilter
 from geomart.scratch import staged
 from geomart.session import small_frame
 
@@ -80,7 +80,7 @@ def _unseen_scores(docs: DataFrame, labels: DataFrame, networks: list[TextNetwor
     A Bloom filter of the labelled ids spares most other texts the networks, and only scores are shuffled.
     """
     own = F.least(F.greatest(_logits(networks)[_fold()], F.lit(-_LOGIT_RANGE)), F.lit(_LOGIT_RANGE))
-    likely = possibly_in(docs, labels, ["doc_id"])
+    likely = KeyFilter.of(labels, ["doc_id"]).likely(docs.select("doc_id", "text", "lang"))
     scored = likely.select("doc_id", "lang", (F.round(own / _LOGIT_STEP) * _LOGIT_STEP).alias("logit"))
     counted = scored.join(labels, "doc_id").groupBy("lang", "logit")
     return staged(counted.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total")))
