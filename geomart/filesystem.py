@@ -10,6 +10,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -52,6 +53,16 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str, skipping: str) -> str | None:
+        """The first line that has other characters than those of ``skipping``. Little more than it is read."""
+        decoded = getattr(self._jvm, "java.io.InputStreamReader")(self._system.open(self._path(path)), "UTF-8")
+        reader = getattr(self._jvm, "java.io.BufferedReader")(decoded)
+        try:
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next((line for line in lines if line.strip(skipping)), None)
+        finally:
+            reader.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"

@@ -54,10 +54,13 @@ def from_strict_json(text: ColumnOrName, data_type: str) -> Column:
     """Like ``from_json``, but null unless the whole text is exactly one valid JSON value.
 
     On its own ``from_json`` ignores what follows the first value and takes an object for an array of one.
-    As the first of two array elements, the text gets neither allowance.
+    As the first element of an array, the text gets neither allowance. More nulls follow it than it has commas, so
+    a text that closes the array early cannot make it as long as it must be.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-    return let(wrapped, lambda pair: F.when(F.size(pair) == 2, pair[0]))
+    nulls = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+    padded = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), nulls), F.lit("]"))
+    wrapped = F.from_json(padded, f"array<{data_type}>", _STRICT_JSON)
+    return let(wrapped, lambda values: F.when(F.size(values) == nulls + 1, values[0]))
 
 
 def json_field(text: ColumnOrName, field: str, data_type: str) -> Column:

@@ -1,7 +1,7 @@
 """Turning the logged API pages into one CSV extract per feed and monthly run.
 
 Under the target, ``FEED/run_date=DATE`` holds the extract and ``FEED_pulls/run_date=DATE`` the outcome of
-every pull. An extract has the feed's columns in their declared order, and then the slice a record came from.
+every pull. An extract has exactly the feed's columns in their declared order, so the file build takes it as it is.
 """
 
 import logging
@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from geomart.feeds import CRIME, FIRE, Feed, feed_named
 from geomart.functions.columns import sum_if
-from geomart.schemas import DATE, LONG, as_text, table
-from geomart.scratch import scratch_folder, staged
+from geomart.functions.keys import hash_key
+from geomart.schemas import DATE, as_text, table
+from geomart.scratch import checkpointed, scratch_folder, staged
 from geomart.session import in_parallel, small_frame
 from geomart.sinks.tables import LOSSLESS_CSV
 from geomart.sources.pages import COMPLETE, complete_records, pull_outcomes, walk_pulls
@@ -35,10 +36,6 @@ class ExtractRun(NamedTuple):
     records: int
 
 
-def _file_schema(feed: Feed) -> StructType:
-    return StructType([*as_text(feed.schema), *table(slice_id=LONG)])
-
-
 def _replace_runs(df: DataFrame, path: str, file_format: str, **options: object) -> None:
     df.write.save(path, file_format, "overwrite", "run_date", partitionOverwriteMode="dynamic", **options)
 
@@ -49,54 +46,65 @@ def _summarize(outcomes: DataFrame) -> dict[date, ExtractRun]:
     return {day: ExtractRun(*counts) for day, *counts in sorted(by_run.collect())}
 
 
-def extract_feed(pages: DataFrame, feed_name: str, target: str, run_date: date | None = None) -> dict[date, ExtractRun]:
-    """Write a feed's extract for one run, or for all runs in ``pages``, replacing earlier extracts of those.
+def _checksums(records: DataFrame, feed: Feed) -> dict[date, tuple]:
+    """Per run, the number of records and the sum of their hashes, which no order of the records changes."""
+    sums = records.groupBy("run_date").agg(F.count("*"), F.sum(hash_key(*feed.schema.names).cast("decimal(38,0)")))
+    return {day: (count, total) for day, count, total in sums.collect()}
 
-    Nothing of a failed pull is written. Returns how each run went.
-    """
-    feed = feed_named(feed_name)
+
+def _extract(pages: DataFrame, feed: Feed, target: str) -> tuple[dict[date, ExtractRun], DataFrame]:
+    """Write and verify the extracts; return how each run went, and its records with the pull that they came from."""
     spark, folder = pages.sparkSession, f"{target}/{feed.name}"
     pages = pages.where(F.col("feed") == feed.name)
-    if run_date is not None:
-        pages = pages.where(F.col("run_date") == run_date)
     walked = staged(walk_pulls(pages))
-    outcomes = pull_outcomes(walked)
-    records = complete_records(pages, walked, feed).select(*_file_schema(feed).names, "run_date")
+    outcomes, records = pull_outcomes(walked), checkpointed(complete_records(pages, walked, feed))
+    options = LOSSLESS_CSV | {"maxRecordsPerFile": _RECORDS_PER_FILE}
     steps = [
         lambda: _summarize(outcomes),
-        lambda: _replace_runs(records, folder, "csv", maxRecordsPerFile=_RECORDS_PER_FILE, **LOSSLESS_CSV),
+        lambda: _checksums(records, feed),
+        lambda: _replace_runs(records.drop("slice_id"), folder, "csv", **options),
         lambda: _replace_runs(outcomes, f"{folder}_pulls", "parquet"),
     ]
-    runs, *_ = in_parallel(spark, lambda step: step(), steps)
+    runs, expected, *_ = in_parallel(spark, lambda step: step(), steps)
     for day, run in runs.items():
         if run.failed_pulls:
             log.warning("%s of %s pulls failed on %s; see %s_pulls", run.failed_pulls, run.pulls, day, folder)
         if not run.records:
-            header_only = small_frame(spark, [], _file_schema(feed))
+            header_only = small_frame(spark, [], as_text(feed.schema))
             header_only.write.save(f"{folder}/run_date={day}", "csv", "overwrite", **LOSSLESS_CSV)
-    return runs
+    if _checksums(read_extracts(spark, feed, target).where(F.col("run_date").isin(list(runs))), feed) != expected:
+        raise RuntimeError(f"the extracts under {folder} do not read back as the records that were written")
+    return runs, records
+
+
+def extract_feed(pages: DataFrame, feed_name: str, target: str, run_date: date | None = None) -> dict[date, ExtractRun]:
+    """Write a feed's extract for one run, or for all runs in ``pages``, replacing earlier extracts of those.
+
+    Nothing of a failed pull is written. Each extract is read back whole and must hold exactly its run's records.
+    Returns how each run went.
+    """
+    feed = feed_named(feed_name)
+    return _extract(pages if run_date is None else pages.where(F.col("run_date") == run_date), feed, target)[0]
 
 
 def read_extracts(spark: SparkSession, feed: Feed, target: str, run_date: date | None = None) -> DataFrame:
     """The written extracts of a feed as text: that of one run, or all."""
     folder = f"{target}/{feed.name}"
-    schema = StructType([*_file_schema(feed), *table(run_date=DATE)])
+    schema = StructType([*as_text(feed.schema), *table(run_date=DATE)])
     path = f"{folder}/run_date={run_date}" if run_date else folder
     rows = spark.read.load(path, "csv", schema, basePath=folder, **LOSSLESS_CSV)
-    return rows.select("run_date", "slice_id", *feed.schema.names)
+    return rows.select("run_date", *feed.schema.names)
 
 
-def _extract_and_read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    target = scratch_folder(spark, "extracts")
-    extract_feed(read_table(spark, data_dir, "feed_pages"), feed.name, target)
-    return read_extracts(spark, feed, target)
+def _extracted_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return _extract(read_table(spark, data_dir, "feed_pages"), feed, scratch_folder(spark, "extracts"))[1]
 
 
 def fire_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every complete pull of the fire feed, as read back from the CSV extracts."""
-    return _extract_and_read(spark, data_dir, FIRE)
+    """The records of every complete pull of the fire feed, verified against the CSV extracts written from them."""
+    return _extracted_records(spark, data_dir, FIRE)
 
 
 def crime_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every complete pull of the crime feed, as read back from the CSV extracts."""
-    return _extract_and_read(spark, data_dir, CRIME)
+    """The records of every complete pull of the crime feed, verified against the CSV extracts written from them."""
+    return _extracted_records(spark, data_dir, CRIME)

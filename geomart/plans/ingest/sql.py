@@ -68,7 +68,7 @@ HEADER_DIFFERENCES = f"""
 SELECT file_name, feed, coalesce(array_to_string(COLUMNS('_columns$'), ','), '')
 FROM (
     SELECT file_name, feed, [c FOR c IN expected IF c NOT IN fields] AS missing_columns,
-        list_filter(fields, lambda c, i: c NOT IN expected AND list_position(fields, c) = i) AS extra_columns,
+        list_filter(fields, lambda c, i: c NOT IN expected OR list_position(fields, c) < i) AS extra_columns,
         list_filter(expected, lambda c, i: c IN fields AND fields[i] IS DISTINCT FROM c) AS moved_columns
     FROM (SELECT file_name, coalesce(fields, []) AS fields, regexp_extract(file_name, '^(fire|crime)_', 1) AS feed,
               IF(feed = 'fire', {FIRE.schema.names}, {CRIME.schema.names}) AS expected

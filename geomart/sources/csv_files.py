@@ -1,5 +1,7 @@
 """Landed CSV extracts: a header line, then one record per line, with quotes doubled inside quoted fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -11,7 +13,8 @@ from geomart.operators.align import parse_columns
 from geomart.operators.joins import lookup_join
 from geomart.schemas import TEXT, as_text, table
 from geomart.scratch import checkpointed
-from geomart.sources.landing import FILE_PATH, Scan, landed_name
+from geomart.sources.first_lines import first_lines
+from geomart.sources.landing import FILE_PATH, Scan, is_own_extract, landed_name
 
 SUFFIX = ".csv"
 
@@ -37,31 +40,34 @@ def count_fields(line: ColumnOrName) -> Column:
     return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",(?:{_QUOTED})?"))
 
 
-def read_headers(spark: SparkSession, location: str) -> DataFrame:
-    """The ``file_path`` and the array ``header`` of each file. Only first splits are read."""
-    return (
-        spark.read.text(location)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(NOT_BLANK))
-        .select(F.col(FILE_PATH).alias("file_path"), "value", F.monotonically_increasing_id().alias("reading_order"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "reading_order").alias("line"))
-        .select("file_path", split_fields("line").alias("header"))
-    )
+def _files_at(spark: SparkSession, location: str) -> list[str]:
+    return spark.read.text(location).inputFiles()
 
 
 def header_differences(header: ColumnOrName, expected: Column) -> dict[str, Column]:
-    """Arrays of the columns that a header has ``missing``, ``extra``, or ``moved`` to another position."""
+    """Arrays of the columns that a header has ``missing``, ``extra`` or once too often, or ``moved`` elsewhere."""
     is_elsewhere = F.filter(expected, lambda name, position: ~name.eqNullSafe(F.get(header, position)))
+
+    def is_extra(name: Column, position: Column) -> Column:
+        return ~F.array_contains(expected, name) | (F.array_position(header, name) <= position)
+
     return {
         "missing": F.array_except(expected, header),
-        "extra": F.array_except(header, expected),
+        "extra": F.filter(header, is_extra),
         "moved": F.array_intersect(is_elsewhere, header),
     }
 
 
-def differing_headers(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """``read_headers`` for the files whose header is not exactly the columns of ``schema`` in order."""
-    return read_headers(spark, location).where(F.col("header") != constant(schema.names, "array<string>"))
+def differing_headers(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The ``file_path``, as a scan spells it, and ``header`` of the files whose header is not that of ``schema``."""
+    path, header = F.regexp_replace("file_path", r"^(\w+):///", "$1:/"), split_fields("line")
+    headers = first_lines(spark, paths).select(path.alias("file_path"), header.alias("header"))
+    return headers.where(F.col("header") != constant(schema.names, "array<string>"))
+
+
+def _reader(spark: SparkSession, paths: Sequence[str], line_breaks: bool) -> DataFrameReader:
+    """Values may span lines if the caller says so, and in geomart's own extracts. Such files cannot be split."""
+    return spark.read.option("multiLine", line_breaks or bool(paths) and all(map(is_own_extract, paths)))
 
 
 def _findings(differing: DataFrame) -> DataFrame:
@@ -75,18 +81,21 @@ def rows_by_position(reader: DataFrameReader | DataStreamReader, location: str,
     return parse_columns(rows.select(landed_name().alias("file_name"), "*"), schema)
 
 
-def scan_by_position(spark: SparkSession, location: str, schema: StructType) -> Scan:
+def scan_by_position(spark: SparkSession, location: str, schema: StructType, line_breaks: bool = False) -> Scan:
     """``rows_by_position`` with a look at the headers, since reordered columns would be swapped silently."""
-    return Scan(rows_by_position(spark.read, location, schema), _findings(differing_headers(spark, location, schema)))
+    paths = _files_at(spark, location)
+    rows = rows_by_position(_reader(spark, paths, line_breaks), location, schema)
+    return Scan(rows, _findings(differing_headers(spark, paths, schema)))
 
 
-def scan_by_header(spark: SparkSession, location: str, schema: StructType) -> Scan:
+def scan_by_header(spark: SparkSession, location: str, schema: StructType, line_breaks: bool = False) -> Scan:
     """Read the columns of ``schema`` as text, finding each by name in its own file's header.
 
     Spark would apply one file's header to all. Here all files are scanned once by position, and the rows of
     those with another header pick their fields by that file's layout. A column that a header lacks is null.
     """
-    differing = checkpointed(differing_headers(spark, location, schema))
+    paths = _files_at(spark, location)
+    differing = checkpointed(differing_headers(spark, paths, schema))
     width = max(differing.agg(F.max(F.size("header"))).first()[0] or 0, len(schema))
     by_position = table(**{f"field_{position}": TEXT for position in range(width)})
     positions = F.transform(constant(schema.names, "array<string>"), lambda name: F.array_position("header", name) - 1)
@@ -94,7 +103,8 @@ def scan_by_header(spark: SparkSession, location: str, schema: StructType) -> Sc
     fields, layout = F.col("fields"), F.col("layout")
     picked = (F.get(fields, F.coalesce(layout[usual], F.lit(usual))) for usual in range(len(schema)))
     rows = (
-        spark.read.schema(by_position)
+        _reader(spark, paths, line_breaks)
+        .schema(by_position)
         .options(**_DIALECT)
         .csv(location)
         .select(F.col(FILE_PATH).alias("file_path"), F.array(*by_position.names).alias("fields"))

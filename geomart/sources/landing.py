@@ -4,6 +4,7 @@ A landed file is either a plain file, or a folder ``file_name=NAME`` of parts as
 part of a CSV file starts with the header.
 """
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from geomart.feeds import Feed
 FILE_PATH = "_metadata.file_path"
 
 _FOLDER_PREFIX = "file_name="
+_OWN_EXTRACT = re.compile(r"/run_date=[^/]+/part-[^/]+\.csv$")
 
 
 class Scan(NamedTuple):
@@ -44,6 +46,11 @@ def landed(folder: str, name: str) -> str:
     return f"{folder}/{{,{_FOLDER_PREFIX}}}{name}"
 
 
+def is_own_extract(path: str) -> bool:
+    """Whether a file is a part of an extract, named and placed as ``extract_feed`` left it."""
+    return _OWN_EXTRACT.search(path) is not None
+
+
 def extracts_of(feed: Feed, folder: str) -> str:
     """A glob pattern for a feed's finished extracts, which leaves out ``.csv.tmp`` and the like."""
     return landed(folder, f"{feed.name}_*.csv")

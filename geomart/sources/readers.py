@@ -21,12 +21,14 @@ class FilePolicy:
     """What to do about input files that are not as expected.
 
     Findings are listed under the folder ``reports``, or else in a scratch folder. With ``strict`` any finding
-    is an error. With ``missing_ok`` a location that matches no file gives no rows instead of an error.
+    is an error. With ``missing_ok`` a location that matches no file gives no rows instead of an error. With
+    ``line_breaks`` quoted CSV values may span lines, as they always may in geomart's own extracts.
     """
 
     reports: str | None = None
     strict: bool = False
     missing_ok: bool = False
+    line_breaks: bool = False
 
     def accept(self, scan: Scan, subject: str) -> DataFrame:
         """Report the findings of a scan, and return its rows."""
@@ -36,7 +38,7 @@ class FilePolicy:
         return scan.rows
 
 
-def reader_for(location: str, feed: Feed | None = None) -> Reader:
+def reader_for(location: str, feed: Feed | None = None, line_breaks: bool = False) -> Reader:
     """The reader of a feed's ``.csv`` files or, without a feed, of ``.geojson`` maps. All else is refused.
 
     Fire files are typed by the declared schema. Crime files stay text, as rows must be repaired first.
@@ -46,14 +48,15 @@ def reader_for(location: str, feed: Feed | None = None) -> Reader:
         raise ValueError(f"unsupported file type: {location} does not end in {suffix}")
     if feed is None:
         return geojson.scan_features
-    return partial(csv_files.scan_by_position if feed is FIRE else csv_files.scan_by_header, schema=feed.schema)
+    scan = csv_files.scan_by_position if feed is FIRE else csv_files.scan_by_header
+    return partial(scan, schema=feed.schema, line_breaks=line_breaks)
 
 
 def read_files(
     spark: SparkSession, location: str, feed: Feed | None = None, policy: FilePolicy = FilePolicy()
 ) -> DataFrame:
     """Read a file or glob pattern: a feed's extracts or, without a feed, the features of maps."""
-    reader = reader_for(location, feed)
+    reader = reader_for(location, feed, policy.line_breaks)
     if policy.missing_ok and not Files(spark, location).any_match(location):
         location = scratch_folder(spark, "empty")
     return policy.accept(reader(spark, location), feed.name if feed else "map")

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from geomart.feeds import CRIME, FIRE
 from geomart.session import setting
+from geomart.sources import first_lines
 from geomart.sources.archive import restore_csv_files
 from geomart.sources.csv_files import count_fields, split_fields
 from geomart.sources.landing import extracts_of
@@ -85,3 +86,33 @@ def test_a_large_archived_file_is_restored_in_parts_that_each_have_the_header(sp
     rows = read_files(spark, extracts_of(CRIME, landing), CRIME)
     assert len(list(tmp_path.glob("landing/*/*/*.txt"))) == 10
     assert bag(rows, "file_name", "report_number") == Counter(("crime_1.csv", f"R{number}") for number in range(95))
+
+
+def bytes_read_from_local_files(spark) -> int:
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(entry.getBytesRead() for entry in statistics if entry.getScheme() == "file")
+
+
+def test_the_header_check_reads_only_the_start_of_a_file_of_many_splits(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("b,a\n" + "12 Mill Rd,Alarm\n" * 200_000)
+    before = bytes_read_from_local_files(spark)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "100000"):
+        assert reader_for("large.csv", FIRE)(spark, f"{tmp_path}/*.csv").findings.count() == 1
+    assert 0 < bytes_read_from_local_files(spark) - before < 100_000
+
+
+@pytest.mark.parametrize("most_files_without_job", [0, 10])
+def test_headers_are_found_alike_from_here_and_in_tasks(spark, tmp_path, monkeypatch, most_files_without_job):
+    monkeypatch.setattr(first_lines, "MOST_FILES_WITHOUT_JOB", most_files_without_job)
+    contents = {"a b%+é.csv": "\ufeffbeat,report_number\r\nB1,R1", "b.csv": "\n \nreport_number\rR2\r", "c.csv": ""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    rows = read_files(spark, f"{tmp_path}/*.csv", CRIME)
+    assert bag(rows, "file_name", "report_number", "beat") == {("a b%+é.csv", "R1", "B1"): 1, ("b.csv", "R2", None): 1}
+
+
+def test_values_span_lines_only_where_that_is_allowed(spark, tmp_path):
+    (tmp_path / "fire.csv").write_text(f'{FIRE_HEADER}\n"12 Mill Rd\nRear",Alarm\n')
+    assert read_files(spark, f"{tmp_path}/fire.csv", FIRE).count() == 2
+    rows = read_files(spark, f"{tmp_path}/fire.csv", FIRE, FilePolicy(line_breaks=True))
+    assert bag(rows, "address", "type") == {("12 Mill Rd\nRear", "Alarm"): 1}

@@ -8,6 +8,7 @@ from geomart.feeds import CRIME, FIRE
 from geomart.plans.ingest.extracts import ExtractRun, extract_feed, read_extracts
 from geomart.plans.ingest.paging import assign_pages, feed_page
 from geomart.plans.mart import refresh
+from geomart.sinks.tables import LOSSLESS_CSV
 from geomart.sources.tables import read_table
 from tests.support import bag, page, raw_frame
 
@@ -26,7 +27,13 @@ def test_values_keep_their_columns_and_characters_through_the_extract(spark, tmp
     rows = bag(read_extracts(spark, FIRE, str(tmp_path)), "address", "type", "incident_number")
     assert rows == {(None, None, "F1"): 1, (awkward, "#1", None): 1}
     (written,) = tmp_path.glob(f"fire/run_date={OCTOBER}/*.csv")
-    assert written.read_text().startswith(",".join(FIRE.schema.names))
+    assert written.read_text().startswith(",".join(FIRE.schema.names) + "\n")
+
+
+def test_an_extract_that_does_not_read_back_as_written_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(LOSSLESS_CSV, "ignoreLeadingWhiteSpace", "true")
+    with pytest.raises(RuntimeError, match="do not read back"):
+        extract_feed(raw_frame(spark, "feed_pages", pull(0, [{"type": " padded"}])), "fire", str(tmp_path))
 
 
 def test_a_rerun_replaces_only_its_own_run_even_if_it_now_fails(spark, tmp_path, caplog):
