@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomart.plans.ingest import extracts, landed_files, paging, turnover
 from geomart.plans.loads import append_only, backfill, changes, incremental_star, save_modes
-from geomart.plans.mart import build, cleaning, flat, neighborhoods, publishing, refresh, star
+from geomart.plans.mart import build, cleaning, flat, neighborhoods, publishing, refresh, star, warehouse
 from geomart.plans.models import classifiers, clusters, emerging, forecast, places
 from geomart.plans.quality import crime_records, locations, profiles
 from geomart.plans.reports import addresses, dashboards, estimates, offenses, trends
@@ -19,6 +19,7 @@ JOBS_BY_AREA: dict[str, list[TableJob]] = {
     "mart": [
         build.incident_mart_build,
         build.incident_mart_from_files,
+        warehouse.mart_warehouse_load,
         refresh.monthly_refresh,
         publishing.mart_publish_restart,
         cleaning.crime_row_repair,

@@ -22,7 +22,7 @@ from geomart.plans.mart.refresh import catch_up
 from geomart.plans.mart.star import derive_star
 from geomart.plans.quality.crime_records import screen_crimes
 from geomart.session import get_session
-from geomart.sinks.tables import SAVE_MODES, Target
+from geomart.sinks.tables import SAVE_MODES, CatalogTarget, Target
 from geomart.sources.readers import FilePolicy
 from geomart.sources.tables import FeedRows, read_checked, read_table
 from geomart.streaming import episodes, loading, scenes, totals
@@ -64,10 +64,12 @@ _ARGUMENTS = {
     "--target": dict(help="where the tables go"),
     "--format": dict(default="parquet", help="Spark data source of the target (default: %(default)s)"),
     "--option": dict(**_PAIRS, help="option of that data source; can be repeated"),
+    "--catalog": dict(action="store_true", help="the target is a dataset of the session's catalog, not a path"),
     "--mode": dict(choices=SAVE_MODES, default="overwrite", help="save mode (default: %(default)s)"),
     "--members-only": dict(action="store_true", help="leave the other feed's all-null rows out of detail tables"),
     "--reports": dict(help="folder for the lists of files that are not as expected"),
     "--strict": dict(action="store_true", help="refuse to build if any file is not as expected"),
+    "--line-breaks": dict(action="store_true", help="quoted CSV values may span lines; implied for own extracts"),
     "--run-date": dict(type=date.fromisoformat, help="extract only this monthly run"),
     "--offset": dict(type=int, default=0, help="how many records to skip (default: %(default)s)"),
     "--until": dict(type=date.fromisoformat, default=date.max, help="leave runs after this date for later"),
@@ -79,7 +81,7 @@ _ARGUMENTS = {
 
 
 def _target(args: Namespace) -> Target:
-    return Target(args.target, args.format, dict(args.option))
+    return (CatalogTarget if args.catalog else Target)(args.target, args.format, dict(args.option))
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> FeedRows:
@@ -102,7 +104,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _build_from_files(spark: SparkSession, args: Namespace) -> None:
     """Build the mart from CSV extracts and a GeoJSON map."""
-    policy = FilePolicy(args.reports, args.strict)
+    policy = FilePolicy(args.reports, args.strict, line_breaks=args.line_breaks)
     build_mart_from_files(spark, args.fire, args.crime, args.map, _target(args), args.mode, args.members_only, policy)
 
 
@@ -174,23 +176,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 # Each subcommand with its action, its required arguments and its optional ones.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str, str]] = {
-    "build": (_build, "--fire --crime --map --target", "--format --option --mode --members-only"),
+    "build": (_build, "--fire --crime --map --target", "--format --option --catalog --mode --members-only"),
     "build-from-files": (
         _build_from_files,
         "--fire --crime --map --target",
-        "--format --option --mode --members-only --reports --strict",
+        "--format --option --catalog --mode --members-only --reports --strict --line-breaks",
     ),
     "publish": (_publish, "--fire --crime --map --target", "--members-only"),
     "extract": (_extract, "feed --pages --target", "--run-date"),
-    "page": (_page, "feed --data --target", "--offset --format --option --mode"),
+    "page": (_page, "feed --data --target", "--offset --format --option --catalog --mode"),
     "refresh": (_refresh, "--pages --map --target", "--until"),
     "merge": (_merge, "--fire --crime --map --target --load", "--initial"),
     "append-calls": (_append_calls, "--fire --target --load", "--initial"),
     "register": (_register, "--fire --crime --target --load", ""),
     "backfill": (_backfill, "--fire --target --load", ""),
-    "screen": (_screen, "--crime --target", "--format --option"),
+    "screen": (_screen, "--crime --target", "--format --option --catalog"),
     "stream": (_stream, "stream --landing --target", "--map --interval"),
-    "run": (_run, "job --data --target", "--format --option --mode"),
+    "run": (_run, "job --data --target", "--format --option --catalog --mode"),
 }
 
 

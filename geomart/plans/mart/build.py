@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.feeds import CRIME, FIRE
+from geomart.feeds import CRIME, FIRE, Feed
 from geomart.plans.mart.cleaning import as_delivered
 from geomart.plans.mart.neighborhoods import parse_map
 from geomart.plans.mart.reading import resolve, verify_star
 from geomart.plans.mart.star import Star, derive_star
 from geomart.schemas import FACT, STAR
-from geomart.scratch import scratch_folder
+from geomart.scratch import scratch_folder, staged
 from geomart.session import in_parallel
-from geomart.sinks.tables import Target, check_save_mode, write_tables
+from geomart.sinks.tables import TableExistsError, Target, check_save_mode, write_tables
 from geomart.sources.archive import REVISED_MAP, restore_csv_files, restore_map_files
 from geomart.sources.landing import extracts_of, landed
 from geomart.sources.readers import FilePolicy, read_files, reader_for
@@ -39,9 +39,15 @@ def read_star(spark: SparkSession, target: Target) -> Star:
 
 
 def write_star(star: Star, target: Target, mode: str = "overwrite") -> Star:
-    """Write the six tables, fact last, then verify and return what was written."""
+    """Write the six tables, fact last, then verify and return what was written.
+
+    Ids are unique only within one build, so ``append`` is refused unless the target is known to be without a star.
+    """
+    spark = star[FACT].sparkSession
+    if mode == "append" and any(target.holds(spark, name) is not False for name in star):
+        raise TableExistsError(f"appending could repeat the ids of a star at {target.location}; merge the load instead")
     write_tables(star, target, mode, last=FACT)
-    written = read_star(star[FACT].sparkSession, target)
+    written = read_star(spark, target)
     verify_star(written)
     return written
 
@@ -80,14 +86,19 @@ def build_mart_from_files(
     """Build the mart from CSV extracts and a GeoJSON map, each given as a file or a glob pattern.
 
     Other file types are refused before anything is read. Extracts whose header differs from their feed's columns
-    and unreadable maps are reported as ``policy`` says.
+    and unreadable maps are reported as ``policy`` says. The extracts are parsed once.
     """
     check_save_mode(mode)
     inputs = [(fire, FIRE), (crime, CRIME), (neighborhoods, None)]
     for location, feed in inputs:
         reader_for(location, feed)
-    fire_rows, crime_rows, features = in_parallel(spark, lambda source: read_files(spark, *source, policy), inputs)
-    feeds = {FIRE: as_delivered(FIRE, fire_rows), CRIME: as_delivered(CRIME, crime_rows)}
+
+    def read(location: str, feed: Feed | None) -> DataFrame:
+        rows = read_files(spark, location, feed, policy)
+        return staged(as_delivered(feed, rows)) if feed else rows
+
+    fire_rows, crime_rows, features = in_parallel(spark, lambda source: read(*source), inputs)
+    feeds = {FIRE: fire_rows, CRIME: crime_rows}
     features = features.withColumn("feature_id", F.struct("file_path", "feature_no"))
     return write_star(derive_star(feeds, features, members_only), target, mode)
 

@@ -57,6 +57,11 @@ def read_incidents(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = F
     return current_incidents(read_feeds(spark, data_dir, feeds))
 
 
+def read_flat(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+    """The current incidents, each with one neighborhood."""
+    return with_neighborhood(read_incidents(spark, data_dir, feeds), read_map_index(spark, data_dir))
+
+
 def incident_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per incident of either feed, with a single neighborhood even where features overlap."""
-    return with_neighborhood(read_incidents(spark, data_dir), read_map_index(spark, data_dir))
+    return read_flat(spark, data_dir)

@@ -50,7 +50,8 @@ def mart_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = []
 
     def look(stage: str) -> None:
-        seen.extend((stage, name, *health) for name, health in check_star(read_published_star(spark, root)).items())
+        health = check_star(read_published_star(spark, root))
+        seen.extend((stage, name, table.row_count, table.orphan_rows) for name, table in health.items())
 
     publish_star(derive_star(split_into_loads(feeds)[0], features), root)
     look("first")

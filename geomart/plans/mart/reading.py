@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS
 from geomart.functions.columns import stack, sum_if
+from geomart.functions.keys import UNKNOWN_DATE_ID
 from geomart.operators.align import union_all
 from geomart.operators.joins import lookup_join
 from geomart.plans.mart.star import Star
@@ -14,32 +15,37 @@ from geomart.schemas import DIMENSION_IDS, FACT, STAR
 
 
 class BrokenStarError(RuntimeError):
-    """The fact holds ids that are missing from their dimension."""
+    """The fact holds ids that are missing from their dimension, or that lead to several of its rows."""
 
 
 class TableHealth(NamedTuple):
-    """A table's size, and how many fact rows have an id that it lacks (for the fact: that any table lacks)."""
+    """A table's size, and how many fact rows have an id that it lacks (for the fact: that any table lacks).
+
+    ``repeated_ids`` are the ids on more than one row of a dimension.
+    """
 
     row_count: int
     orphan_rows: int
+    repeated_ids: int = 0
 
 
 def resolve(star: Star) -> DataFrame:
     """One row per fact row, with the attributes of all five dimensions; a null id gives nulls.
 
     Each detail id is null for a whole feed, and all those rows would meet in one task. Both detail joins use
-    one key instead that is never null, which also lets them share a shuffle of the fact.
+    one key instead that is never null, which also lets them share a shuffle of the fact. Likewise the undated rows
+    are spread by their own id, and meet nothing. Dimension rows that hold only nulls need not be joined.
     """
     names = star["dim_neighborhood"].select("neighborhood_id", "district", "neighborhood").distinct()
-    rows = (
-        star[FACT]
-        .join(star["dim_date"], "date_id", "left")
-        .withColumn("_detail_key", F.coalesce("crime_detail_id", "fire_detail_id", "incident_id"))
-    )
+    is_dated = F.col("date_id") != UNKNOWN_DATE_ID
+    date_key = F.when(is_dated, F.col("date_id")).otherwise(F.col("incident_id"))
+    dates = star["dim_date"].withColumnRenamed("date_id", "_id")
+    rows = star[FACT].join(dates, (date_key == F.col("_id")) & is_dated, "left").drop("_id")
+    rows = rows.withColumn("_detail_key", F.coalesce("crime_detail_id", "fire_detail_id", "incident_id"))
     for name in (feed.details for feed in FEEDS):
-        details = star[name].select(*STAR[name].names).withColumnRenamed(DIMENSION_IDS[name], "_id")
-        is_own_row = (F.col("_detail_key") == F.col("_id")) & F.isnotnull(DIMENSION_IDS[name])
-        rows = rows.join(details, is_own_row, "left").drop("_id")
+        own_id, *attributes = STAR[name].names
+        details = star[name].select(F.col(own_id).alias("_id"), *attributes).dropna("all", subset=attributes)
+        rows = rows.join(details, (F.col("_detail_key") == F.col("_id")) & F.isnotnull(own_id), "left").drop("_id")
     one_row_per_feed = F.broadcast(star["dim_incident_type"])
     rows = rows.drop("_detail_key").join(one_row_per_feed, "incident_type_id", "left")
     return lookup_join(rows, names, ["neighborhood_id"])
@@ -72,11 +78,11 @@ def _rows_using(fact: DataFrame, ids: DataFrame) -> int:
 def check_star(star: Star) -> dict[str, TableHealth]:
     """Count the rows and orphans of all six tables, with one aggregation over the ids alone."""
     ids, is_missing = _id_usage(star), F.col("is_missing")
-    totals = ids.groupBy("dimension").agg(F.sum("hold"), sum_if(is_missing, "use"), F.sum("use").alias("fact_rows"))
-    per_dimension = totals.collect()
+    totals = [F.sum("hold"), sum_if(is_missing, "use"), F.count_if(F.col("hold") > 1)]
+    per_dimension = ids.groupBy("dimension").agg(F.sum("use").alias("fact_rows"), *totals).collect()
     health = dict.fromkeys(STAR, TableHealth(0, 0))
-    for number, row_count, orphan_rows, _ in per_dimension:
-        health[list(DIMENSION_IDS)[number]] = TableHealth(row_count, orphan_rows)
+    for number, _, *counts in per_dimension:
+        health[list(DIMENSION_IDS)[number]] = TableHealth(*counts)
     is_broken = any(table.orphan_rows for table in health.values())
     health[FACT] = TableHealth(
         row_count=max((row.fact_rows for row in per_dimension), default=0),
@@ -86,9 +92,15 @@ def check_star(star: Star) -> dict[str, TableHealth]:
 
 
 def verify_star(star: Star) -> dict[str, TableHealth]:
-    """Like ``check_star``, but raise unless every non-null id of the fact is in its dimension."""
+    """Like ``check_star``, but raise unless every non-null id of the fact is in its dimension, once.
+
+    Only ``dim_neighborhood`` may repeat an id: it has a row for each outline with the same names.
+    """
     health = check_star(star)
     orphans = {name: health[name].orphan_rows for name in DIMENSION_IDS if health[name].orphan_rows}
     if orphans:
         raise BrokenStarError(f"fact rows whose id is missing from a dimension: {orphans}")
+    repeats = {name: table.repeated_ids for name, table in health.items() if table.repeated_ids}
+    if repeats.keys() - {"dim_neighborhood"}:
+        raise BrokenStarError(f"ids that are on several rows of a dimension: {repeats}")
     return health

@@ -130,6 +130,38 @@ SELECT {_DATE_ID}, datetime, year(datetime)::INT AS year,
 FROM (SELECT DISTINCT datetime FROM ({INCIDENTS}))"""
 
 
+# The six tables, with stand-ins that are null and equal wherever the ids are.
+_STAR_ROWS = {
+    "dim_incident_type": INCIDENT_TYPES,
+    "dim_neighborhood": f"SELECT [district, neighborhood] AS neighborhood_id, * FROM ({NEIGHBORHOOD_OUTLINES})",
+    "dim_date": CALENDAR,
+    "dim_crime_details": "SELECT row_id AS crime_detail_id, * FROM numbered",
+    "dim_fire_details": "SELECT row_id AS fire_detail_id, * FROM numbered",
+    "fact_incident": """
+        SELECT t.row_id AS incident_id, [t.datetime] AS date_id, t.incident_type AS incident_type_id,
+            IF(t.district || t.neighborhood IS NULL, NULL, [t.district, t.neighborhood]) AS neighborhood_id,
+            c.row_id AS crime_detail_id, f.row_id AS fire_detail_id, t.address, t.longitude, t.latitude
+        FROM numbered t
+        LEFT JOIN numbered c ON t.report_number = c.report_number
+        LEFT JOIN numbered f ON t.incident_number = f.incident_number""",
+}
+
+
+def _column_profiles(name: str) -> str:
+    columns, types = STAR[name].names, [column.dataType.simpleString() for column in STAR[name]]
+    return f"""
+    SELECT 'incident_mart.{name}' AS table_name, unnest({columns}) AS column_name,
+        unnest(range({len(columns)}))::INT AS column_no, unnest({types}) AS column_type, count(*) AS row_count,
+        unnest([{", ".join(f"count(*) - count({column})" for column in columns)}]) AS null_count,
+        unnest([{", ".join(f"count(DISTINCT {column})" for column in columns)}]) AS distinct_count
+    FROM ({_STAR_ROWS[name]})"""
+
+
+WAREHOUSE_COLUMN_PROFILES = f"""
+WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({TAGGED_INCIDENTS}))
+{" UNION ALL ".join(map(_column_profiles, STAR))}"""
+
+
 def _table_sizes(stages: list[str], condition: str) -> str:
     return f"""
     SELECT unnest({stages}) AS stage, table_name, row_count::BIGINT AS row_count, 0::BIGINT AS orphan_rows

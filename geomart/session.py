@@ -47,8 +47,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one Spark action per item at the same time, so that small jobs do not leave the cluster idle."""
+
+    def act(item: T) -> R:
+        # Spark looks for data sources written in Python in the thread's active session, and a new thread has none.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action(item)
+
     with ThreadPoolExecutor(_MOST_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(act), item) for item in items]
         return [job.result() for job in running]
 
 

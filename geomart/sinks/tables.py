@@ -55,10 +55,30 @@ class Target:
         declared = schema if self.format in _FILE_FORMATS else None
         return spark.read.load(self.path(name), self.format, declared, **self._all_options())
 
+    def holds(self, spark: SparkSession, name: str) -> bool | None:
+        """Whether the table is there; None if only a connector's writer could tell."""
+        return Files(spark, self.path(name)).exists(self.path(name)) if self.format in _FILE_FORMATS else None
+
     def _all_options(self) -> dict[str, str]:
         return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
 
 
+class CatalogTarget(Target):
+    """Tables of the session's catalog, in the existing dataset that ``location`` names. No path is ever given."""
+
+    def path(self, name: str) -> str:
+        return f"{self.location}.{name}"
+
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
+        df.write.saveAsTable(self.path(name), self.format, mode, **self._all_options())
+
+    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        return spark.table(self.path(name))
+
+    def holds(self, spark: SparkSession, name: str) -> bool:
+        return spark.catalog.tableExists(self.path(name))
+
+
 def check_save_mode(mode: str) -> None:
     """Refuse an unknown save mode."""
     if mode not in SAVE_MODES:
@@ -68,14 +88,14 @@ def check_save_mode(mode: str) -> None:
 def write_tables(tables: Mapping[str, DataFrame], target: Target, mode: str, last: str | None = None) -> None:
     """Write the tables side by side, except that the one named ``last`` waits until the others are done.
 
-    In mode ``error``, files are checked up front, so a refused set leaves nothing half written.
+    In mode ``error``, the target is checked up front, so a refused set leaves nothing half written.
     """
     check_save_mode(mode)
     if not tables:
         return
     spark = next(iter(tables.values())).sparkSession
-    if mode.startswith("error") and target.format in _FILE_FORMATS:
-        taken = [path for path in map(target.path, tables) if Files(spark, path).exists(path)]
+    if mode.startswith("error"):
+        taken = [target.path(name) for name in tables if target.holds(spark, name)]
         if taken:
             raise TableExistsError(f"already written: {taken}")
 

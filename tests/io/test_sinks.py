@@ -1,7 +1,9 @@
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from geomart.functions.clock import period_of
 from geomart.session import small_frame
@@ -21,8 +23,33 @@ def test_tables_come_back_as_they_were_written(spark, tmp_path, file_format):
     assert bag(target.read(spark, "rows", rows.schema)) == bag(rows)
 
 
-def test_a_target_can_name_warehouse_tables():
-    assert Target("analytics.{table}", "jdbc").path("dim_date") == "analytics.dim_date"
+def test_format_options_mode_and_table_name_reach_a_connector_that_has_no_files(spark, tmp_path):
+    log = tmp_path / "calls.jsonl"
+
+    class Writer(DataSourceWriter):
+        def __init__(self, call):
+            self.call = call
+
+        def write(self, rows):
+            return WriterCommitMessage()
+
+        def commit(self, messages):
+            with log.open("a") as lines:
+                print(json.dumps(self.call), file=lines)
+
+    class Warehouse(DataSource):
+        def writer(self, schema, overwrite):
+            return Writer([self.options["path"], self.options["writeMethod"], overwrite, schema.names])
+
+    spark.dataSource.register(Warehouse)
+    target = Target("analytics.{table}", "Warehouse", {"writeMethod": "direct"})
+    write_tables({"fact": spark.range(1).toDF("f"), "dim": spark.range(1).toDF("d")}, target, "overwrite", last="fact")
+    write_tables({"dim": spark.range(1).toDF("d")}, target, "append")
+    assert list(map(json.loads, log.read_text().splitlines())) == [
+        ["analytics.dim", "direct", True, ["d"]],
+        ["analytics.fact", "direct", True, ["f"]],
+        ["analytics.dim", "direct", False, ["d"]],
+    ]
 
 
 def test_a_refused_set_leaves_nothing_behind(spark, tmp_path):

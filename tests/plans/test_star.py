@@ -4,14 +4,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from geomart.plans.mart import star
+from geomart.plans.mart import build, star
 from geomart.plans.mart.build import build_mart, build_mart_from_files, build_scratch_mart, read_star, write_star
 from geomart.plans.mart.neighborhoods import parse_map
 from geomart.plans.mart.publishing import publish_star, read_published_star
-from geomart.plans.mart.reading import BrokenStarError, TableHealth, check_star, resolve
+from geomart.plans.mart.reading import BrokenStarError, TableHealth, check_star, resolve, verify_star
+from geomart.plans.mart.warehouse import load_warehouse
 from geomart.schemas import DIMENSION_IDS, FACT, STAR
 from geomart.session import setting
-from geomart.sinks.tables import Target
+from geomart.sinks.tables import TableExistsError, Target
 from geomart.sources.tables import read_table, table_path
 from tests.odd_tables import odd_tables
 from tests.support import bag, call, crime, feature, feed_rows, polygon, raw_frame, rectangle, shifted, write_raw_tables
@@ -99,6 +100,45 @@ def test_a_rerun_replaces_what_a_stopped_build_left(spark, mart, tmp_path):
     assert all(bag(table) == bag(mart[name]) for name, table in read_star(spark, target).items())
 
 
+def test_appending_to_a_star_is_refused_before_anything_is_written(mart, tmp_path):
+    write_star(mart, Target(str(tmp_path)), "append")
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(TableExistsError, match="repeat the ids"):
+        write_star(mart, Target(str(tmp_path)), "append")
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("name", ["dim_date", "dim_fire_details"])
+def test_an_id_on_two_rows_of_a_dimension_breaks_the_star(mart, name):
+    with pytest.raises(BrokenStarError, match=f"'{name}': 1"):
+        verify_star(mart | {name: mart[name].union(mart[name].limit(1))})
+
+
+def test_a_dataset_gets_the_tables_by_name_with_format_and_options_and_a_rerun_replaces_them(spark, mart):
+    spark.sql("CREATE SCHEMA by_name")
+    for _ in range(2):
+        loaded = load_warehouse(mart, "by_name", "orc", {"writeMethod": "direct"})
+    assert {table.name for table in spark.catalog.listTables("by_name")} == set(STAR)
+    assert all(bag(table) == bag(mart[name]) for name, table in loaded.items())
+    definition = spark.sql(f"SHOW CREATE TABLE by_name.{FACT}").first()[0]
+    assert "USING orc" in definition and "'writeMethod' = 'direct'" in definition and "LOCATION" not in definition
+    with pytest.raises(TableExistsError, match="by_name.dim_date"):
+        load_warehouse(mart, "by_name", mode="error")
+
+
+def test_the_file_build_derives_its_tables_from_rows_that_were_parsed_once(spark, tmp_path, monkeypatch):
+    def stop(feeds, *args):
+        raise InterruptedError([path for rows in feeds.values() for path in rows.inputFiles()])
+
+    monkeypatch.setattr(build, "derive_star", stop)
+    inputs = [tmp_path / name for name in ("fire.csv", "crime.csv", "map.geojson")]
+    for path in inputs:
+        path.write_text("a\nb\n")
+    with pytest.raises(InterruptedError) as stopped:
+        build_mart_from_files(spark, *map(str, inputs), Target(f"{tmp_path}/mart"))
+    assert {path.rpartition(".")[2] for path in stopped.value.args[0]} == {"parquet"}
+
+
 def test_bad_inputs_are_refused_before_anything_is_written(spark, odd_dir, tmp_path):
     lacking, target = f"{tmp_path}/lacking", Target(f"{tmp_path}/mart")
     read_table(spark, odd_dir, "crime_reports").drop("beat").write.parquet(lacking)

@@ -77,6 +77,20 @@ def test_the_mart_is_built_from_plain_files_into_another_format(spark, geomart,
     assert bag(spark.read.json(f"{tmp_path}/reports/crime_findings"), "file_name") == {("crime.csv",): 1}
 
 
+def test_the_strict_file_build_takes_the_extracts_as_they_are(spark, geomart, tmp_path):
+    address = ' 7 "Old", Dock\\\r\nGate\n'
+    fire, report = {"incident_number": "F1", "address": address}, {"report_number": "R1", "_100_block_address": address}
+    replies = [page(0, 0, [fire]), page(1, 1, []), page(2, 0, [report], feed="crime"), page(3, 1, [], feed="crime")]
+    support.write_raw_table(tmp_path / "pages.parquet", "feed_pages", replies)
+    (tmp_path / "map.geojson").write_text(support.feature_collection(MAP))
+    for feed in ("fire", "crime"):
+        main(["extract", feed, "--pages", f"{tmp_path}/pages.parquet", "--target", f"{tmp_path}/extracts"])
+    files = " ".join(f"--{feed} {tmp_path}/extracts/{feed}/run_date=2024-10-01/*.csv" for feed in ("fire", "crime"))
+    target = geomart(f"build-from-files {files} --map {tmp_path}/map.geojson --strict")
+    facts = bag(resolve(read_star(spark, Target(target))), "incident_number", "report_number", "address")
+    assert facts == {("F1", None, address): 1, (None, "R1", address): 1}
+
+
 def test_a_stream_catches_up_and_ends(spark, geomart, tmp_path):
     support.write_raw_table(tmp_path / "landing" / FIRE.table / "1.parquet", FIRE.table, [call(1, "F1")])
     target = geomart(f"stream hourly-counts --landing {tmp_path}/landing {{map}}")
