@@ -11,7 +11,7 @@ from geomart.functions.columns import floor_div, struct_of, sum_of
 from geomart.functions.earth import chord, to_space, within_metres
 from geomart.operators.components import connected_components
 from geomart.operators.joins import skew_join, with_group_aggregates
-from geomart.operators.proximity import CUBE, in_cubes_within_reach
+from geomart.operators.reach import CUBE, in_cubes_within_reach
 from geomart.scratch import checkpointed
 
 _CELLS_PER_CUBE = 8

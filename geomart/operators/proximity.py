@@ -1,9 +1,10 @@
 """What happened close by at about the same time, without pairing rows with events.
 
-Inputs have the columns of ``place_and_time``. Time is cut into slots as long as the search window. Every event
-is sent once to each place and slot that it can matter to, where it forms a short timeline with the distinct
-moments of the rows. Running aggregates over that timeline then answer all rows at once, so a thousand calls and
-a thousand crimes at one address cost two thousand steps and not a million.
+Inputs have the columns of ``place_and_time``. Time is cut into slots as long as the search window. In each slot, the
+events within reach of a place are covered by a few nodes: single points, and cubes that lie wholly in reach. The
+events of a node form a short timeline with the distinct moments of the rows that ask it. Running aggregates over that
+timeline answer all those rows at once, so a thousand calls and a thousand crimes cost thousands of steps and not a
+million, whether they share one address or all have their own.
 """
 
 from collections.abc import Sequence
@@ -12,15 +13,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.clock import micros_in, slot_of, to_micros
-from geomart.functions.columns import each_between, or_zero, stack, struct_of
-from geomart.functions.earth import to_degrees, to_space, within_metres
+from geomart.functions.clock import HOUR, micros_in, slot_of, to_micros
+from geomart.functions.columns import or_zero, stack, struct_of
+from geomart.functions.earth import to_degrees
+from geomart.operators.align import union_all
 from geomart.operators.joins import skew_join
+from geomart.operators.reach import cover_reach, nodes_of_scene, pairs_within_reach, point_node
+from geomart.scratch import checkpointed
 
-# The columns that name a cube of a grid in space, by axis.
-CUBE = {"x": "_cube_x", "y": "_cube_y", "z": "_cube_z"}
+# A search back in time begins with a window of at most this length, and widens it by this factor at a time.
+_FIRST_WINDOW = HOUR
+_WIDENING = 32
 
-_RADII_PER_CUBE = 4
+# No cube or scene has a node of this level, so it can name a timeline that belongs to the asking place alone.
+_PRIVATE_LEVEL = -2
 
 
 def place_and_time() -> list[Column]:
@@ -29,35 +35,18 @@ def place_and_time() -> list[Column]:
     return [x.alias("x"), y.alias("y"), to_micros("datetime").alias("micros")]
 
 
-def in_cubes_within_reach(df: DataFrame, point: str, metres: float, side: float) -> DataFrame:
-    """One row per cube that may hold something within ``metres`` of the row's point in space."""
-    for axis, name in CUBE.items():
-        position = F.col(f"{point}.{axis}")
-        df = df.withColumn(name, each_between(F.floor((position - metres) / side), F.floor((position + metres) / side)))
-    return df
-
-
 def _moments(rows: DataFrame, by: Sequence[str], slot_length: timedelta) -> DataFrame:
     """The distinct places and times of the rows, marked as the entries of a timeline that ask a question."""
-    moments = rows.select(*by, "x", "y", "micros").distinct()
+    moments = checkpointed(rows.select(*by, "x", "y", "micros").distinct())
     return moments.withColumns({"_slot": slot_of("micros", slot_length), "_asks": F.lit(True)})
 
 
-def _send_to_timelines(moments: DataFrame, events: DataFrame, by: Sequence[str], metres: float) -> DataFrame:
-    """Each event, which has a ``_slot``, under the ``x`` and ``y`` of each timeline of that slot near it."""
-    side = _RADII_PER_CUBE * metres
-    places = moments.select(*by, "x", "y", "_slot").distinct().withColumn("_place", to_space("x", "y"))
-    scenes = (
-        events.withColumn("_scene", to_space("x", "y"))
-        .withColumns({name: F.floor(F.col(f"_scene.{axis}") / side) for axis, name in CUBE.items()})
-        .drop("x", "y")
-    )
-    return (
-        in_cubes_within_reach(places, "_place", metres, side)
-        .join(scenes, ["_slot", *CUBE.values(), *by])
-        .where(within_metres("_place", "_scene", metres))
-        .drop("_place", "_scene", *CUBE.values())
-    )
+def _timelines(moments: DataFrame, events: DataFrame, by: Sequence[str], metres: float) -> tuple[DataFrame, DataFrame]:
+    """The moments under each ``_node`` that they ask, and the events, which have a ``_slot``, under each asked one."""
+    keys = ["_slot", *by]
+    cover, levels = cover_reach(moments.select(*keys, "x", "y").distinct(), events, keys, metres)
+    offered = events.withColumn("_node", nodes_of_scene(metres, levels)).drop("x", "y")
+    return moments.join(cover, [*keys, "x", "y"]), offered.join(cover, ["_node", *keys], "left_semi")
 
 
 def with_events_near(
@@ -78,7 +67,7 @@ def with_events_near(
         .agg(F.count("*").alias("_count"), struct_of(micros=micros, event=F.min("event")).alias("_burst"))
         .withColumn("_slot", F.explode(F.array(first_slot, first_slot + 1)))
     )
-    timeline = Window.partitionBy("x", "y", "_slot", *by)
+    timeline = Window.partitionBy("_node", "_slot", *by)
 
     def count_until(offset: int) -> Column:
         return or_zero(F.sum("_count").over(timeline.orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)))
@@ -88,8 +77,10 @@ def with_events_near(
         burst = F.last("_burst", ignorenulls=True).over(so_far)
         return F.when(F.abs(burst["micros"] - micros) <= micros_in(reach), burst)
 
+    asking, sent = _timelines(moments, bursts, by, metres)
+    latest_first = F.when(F.isnotnull("previous"), struct_of(age=-F.col("previous.micros"), event="previous.event"))
     answers = (
-        moments.unionByName(_send_to_timelines(moments, bursts, by, metres), allowMissingColumns=True)
+        asking.unionByName(sent, allowMissingColumns=True)
         .select(
             *moment,
             "_asks",
@@ -98,11 +89,47 @@ def with_events_near(
             nearest_burst(micros.desc(), after).alias("next"),
         )
         .where(F.col("_asks") & (F.col("events") > 0))
-        .drop("_asks")
+        .groupBy(*moment)
+        .agg(F.sum("events"), F.min_by("previous", latest_first), F.min("next"))
+        .toDF(*moment, "events", "previous", "next")
     )
     return skew_join(rows, answers, moment).withColumn("events", or_zero("events"))
 
 
+def with_latest_event_near(
+    rows: DataFrame, events: DataFrame, metres: float, before: timedelta, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add only the ``previous`` event of ``with_events_near``, searching no further back than each row needs.
+
+    A short window comes first, and only the rows that it leaves unanswered go on to a longer one. A busy address is
+    thus settled in many short slots, and long windows are searched only where little happens.
+    """
+    windows, answered = [before], []
+    while windows[-1] > _FIRST_WINDOW:
+        windows.append(windows[-1] // _WIDENING)
+    for window in reversed(windows):
+        searched = checkpointed(with_events_near(rows, events, metres, window, timedelta(0), by).drop("events", "next"))
+        answered.append(searched if window == before else searched.where(F.isnotnull("previous")))
+        rows = searched.where(F.isnull("previous")).drop("previous")
+    return union_all(answered)
+
+
+def _label_timelines(moments: DataFrame, events: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
+    """Like ``_timelines``, but such that no moment meets a label in two of them.
+
+    The few labels that a slot has at several places are sent to a timeline of each place in reach instead.
+    """
+    roams = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
+    roamers = checkpointed(events.groupBy("_slot", "label").agg(roams.alias("roams")).where("roams"))
+    settled, roaming = (events.join(roamers, ["_slot", "label"], how) for how in ("left_anti", "left_semi"))
+    asking, sent = _timelines(moments, settled, [], metres)
+    private = point_node(_PRIVATE_LEVEL)
+    delivered = pairs_within_reach(moments.select("_slot", "x", "y").distinct(), roaming, ["_slot"], metres)
+    delivered = checkpointed(delivered.withColumn("_node", private).drop("x", "y"))
+    addressed = moments.withColumn("_node", private).join(delivered, ["_node", "_slot"], "left_semi")
+    return asking.unionByName(addressed), sent.unionByName(delivered)
+
+
 def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window: timedelta) -> DataFrame:
     """The rows with events within ``metres`` and ``window``, with their distinct ``labels`` and the ``first_label``.
 
@@ -110,7 +137,7 @@ def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window:
     So within a slot, each ``label`` is in range until some moment and again from another. Counting those
     moments on either side of a row counts every label once. ``rows`` is read several times.
     """
-    moment, timeline = ["x", "y", "micros"], ["x", "y", "_slot"]
+    moment, timeline = ["x", "y", "micros"], ["_node", "_slot"]
     micros, label, comes, goes = F.col("micros"), F.col("label"), F.col("comes"), F.col("goes")
     moments = _moments(rows, [], 2 * window)
     first_slot = slot_of(micros - micros_in(window), 2 * window)
@@ -124,9 +151,9 @@ def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window:
         (comes, label, None),
         (F.when(goes >= comes, comes - 1).otherwise(goes), None, label),
     )
+    asking, sent = _label_timelines(moments, events.select("x", "y", "label", halves), metres)
     marks = (
-        _send_to_timelines(moments, events.select("x", "y", "label", halves), [], metres)
-        .groupBy(*timeline, "label")
+        sent.groupBy(*timeline, "label")
         .agg(F.min(comes).alias("comes"), F.max(goes).alias("goes"))
         .select(*timeline, disjoint_ends)
         .where(micros.isNotNull())
@@ -140,7 +167,7 @@ def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window:
     )
     earlier, later = (Window.partitionBy(*timeline).orderBy(order) for order in (micros.asc(), micros.desc()))
     answers = (
-        moments.unionByName(marks, allowMissingColumns=True)
+        asking.unionByName(marks, allowMissingColumns=True)
         .select(
             *moment,
             "_asks",
@@ -148,6 +175,7 @@ def with_labels_near(rows: DataFrame, events: DataFrame, metres: float, window:
             F.least(F.min("coming").over(earlier), F.min("going").over(later)).alias("first_label"),
         )
         .where(F.col("_asks") & (F.col("labels") > 0))
-        .drop("_asks")
+        .groupBy(*moment)
+        .agg(F.sum("labels").alias("labels"), F.min("first_label").alias("first_label"))
     )
     return skew_join(rows, answers, moment, "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geomart.feeds import CRIME, FIRE
 from geomart.functions.clock import DAY, MICROSECOND, MINUTE, SECOND, from_micros, micros_in
 from geomart.operators.chains import with_chain
-from geomart.operators.proximity import place_and_time, with_events_near
+from geomart.operators.proximity import place_and_time, with_events_near, with_latest_event_near
 from geomart.plans.mart.flat import INCIDENT_KEY, is_from, read_incidents
 from geomart.scratch import checkpointed
 
@@ -48,7 +48,7 @@ def near_repeats(crimes: DataFrame, metres: float = SCENE_METRES, window: timede
         _with_place_and_time(crimes).where(F.isnotnull("category")).select("category", *place_and_time(), event)
     )
     just_before = placed.withColumn("micros", F.col("micros") - 1)
-    return with_events_near(just_before, placed, metres, window - MICROSECOND, timedelta(0), by=["category"]).select(
+    return with_latest_event_near(just_before, placed, metres, window - MICROSECOND, by=["category"]).select(
         F.col("event.incident_key").alias("report_number"),
         "category",
         F.isnotnull("previous").alias("is_repeat"),

@@ -9,10 +9,11 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from geomart.functions.clock import MINUTE, micros_in
+from geomart.functions.clock import DAY, MINUTE, micros_in
 from geomart.functions.earth import EARTH_RADIUS_M
 from geomart.operators.chains import with_chain
-from geomart.operators.proximity import with_events_near, with_labels_near
+from geomart.operators.proximity import with_events_near, with_labels_near, with_latest_event_near
+from geomart.operators.reach import cover_reach
 from geomart.session import small_frame
 from tests.support import bag
 
@@ -55,9 +56,11 @@ def is_near(row, event, before, after):
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(haversine)) <= METRES
 
 
-@pytest.mark.parametrize("after, by", [(WINDOW, []), (timedelta(0), ["label"])])
-def test_events_near_are_counted_and_the_closest_in_time_are_found(spark, after, by):
-    rows, events = sightings(1), sightings(2)
+@pytest.mark.parametrize(
+    "after, by, crowd", [(WINDOW, [], {}), (timedelta(0), ["label"], {}), (WINDOW, [], {"size": 3000, "minutes": 20})]
+)
+def test_events_near_are_counted_and_the_closest_in_time_are_found(spark, after, by, crowd):
+    rows, events = sightings(1), sightings(2, **crowd)
 
     def answer(row):
         near = [(e.micros, e.id) for e in events if is_near(row, e, WINDOW, after) and (not by or e.label == row.label)]
@@ -70,8 +73,28 @@ def test_events_near_are_counted_and_the_closest_in_time_are_found(spark, after,
     assert bag(found, "id", "events", "previous.event.id", "next.event.id") == Counter(map(answer, rows))
 
 
+def test_the_latest_event_is_found_however_far_back_it_lies(spark):
+    rows, events, before = sightings(6, minutes=20_000), sightings(7, minutes=20_000), 2 * DAY
+
+    def latest(row):
+        return min(((-e.micros, e.id) for e in events if is_near(row, e, before, timedelta(0))), default=(0, None))[1]
+
+    events_frame = frame(spark, events).withColumn("event", F.struct("id"))
+    found = with_latest_event_near(frame(spark, rows), events_frame, METRES, before)
+    assert bag(found, "id", "previous.event.id") == Counter((row.id, latest(row)) for row in rows)
+
+
+def test_a_hundred_times_the_scenes_in_reach_take_far_less_than_a_hundred_times_the_nodes(spark):
+    def cloud(size, degrees):
+        return spark.range(size).select(*((F.rand(size + n) * 2 - 1) * degrees for n in (0, 100))).toDF("x", "y")
+
+    sparse, dense = (cover_reach(cloud(20, 0.001), cloud(n, 0.003), [], METRES)[0].count() for n in (1000, 100_000))
+    assert dense < 20 * sparse
+
+
 def test_each_label_near_a_row_counts_once(spark):
-    rows, events = sightings(3), sightings(4)
+    crowd = [event._replace(label=f"z{event.id % 1400}") for event in sightings(8, size=1500, minutes=20)]
+    rows, events = sightings(3), sightings(4) + crowd
     labels = {row.id: {event.label for event in events if is_near(row, event, WINDOW, WINDOW)} for row in rows}
     found = with_labels_near(frame(spark, rows), frame(spark, events), METRES, WINDOW)
     expected = Counter((key, len(near), min(near)) for key, near in labels.items() if near)
