@@ -4,13 +4,15 @@ It is pickled by value, so executors need NumPy and Arrow but no copy of this pa
 """
 
 import sys
-from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Edges whose order differs by less than this many degrees, some ten nanometres, are not taken to cross.
+_ROUNDING = 1e-13
+
 
 def component_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For the nodes ``0 .. nodes - 1`` and the edges ``a[i] - b[i]``, the lowest node of each one's component."""
@@ -27,30 +29,51 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin([np.square(vectors - centre).sum(axis=1) for centre in centres], axis=0)
 
 
-def covered_share(subject: np.ndarray, cover: np.ndarray) -> float:
-    """The exact share of one geometry's area that lies inside another.
+def _slab_crossings(edges: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each edge in each slab that it passes, from west to east: both numbers, and its x at the bottom and the top.
 
-    Each row is an edge: its polygon, ``x1, y1, x2, y2``, and the heights between which it counts. The plane
-    is cut at every height where an edge ends or two edges cross. In between, widths change linearly, so the
-    width halfway up gives the area.
+    ``heights`` are sorted complex numbers, with a pair's number as the real part and a height as the imaginary one.
     """
-    polygon, x1, y1, x2, y2, low, high = np.vstack([subject, cover]).T
-    polygon = np.where(np.arange(len(polygon)) < len(subject), polygon, -1 - polygon)
-    low = np.maximum(np.maximum(low, y1), subject[:, 2].min())
-    high = np.minimum(np.minimum(high, y2), subject[:, 4].max())
-    whole = shared = 0.0
-    for bottom, top in pairwise(np.unique([low[low < high], high[low < high]])):
-        active = np.flatnonzero((low <= bottom) & (high >= top))
-        slope = (x2[active] - x1[active]) / (y2[active] - y1[active])
-        lower, upper = (x1[active] + slope * (y - y1[active]) for y in (bottom, top))
-        below, above = np.subtract.outer(lower, lower), np.subtract.outer(upper, upper)
-        crossing = below * above < 0
-        polygons = np.unique(polygon[active])
-        for start, end in pairwise(np.unique([0, 1, *below[crossing] / (below - above)[crossing]])):
-            xs = lower + (upper - lower) * (start + end) / 2
-            order = np.argsort(xs)
-            inside = np.cumsum(polygon[active][order, None] == polygons, axis=0)[:-1] % 2 == 1
-            areas = np.diff(xs[order]) * (top - bottom) * (end - start) * inside[:, polygons >= 0].any(axis=1)
-            whole += areas.sum()
-            shared += areas[inside[:, polygons < 0].any(axis=1)].sum()
-    return min(shared / whole, 1.0) if whole else 0.0
+    pair, _, x1, y1, x2, y2, low, high = edges.T
+    first, last = (np.searchsorted(heights, pair + 1j * y) for y in (low, high))
+    edge = np.repeat(np.arange(len(edges)), last - first)
+    slab = np.arange(len(edge)) + np.repeat(last - np.cumsum(last - first), last - first)
+    slope = ((x2 - x1) / (y2 - y1))[edge]
+    lower, upper = (x1[edge] + slope * (heights.imag[slab + step] - y1[edge]) for step in (0, 1))
+    order = np.lexsort([lower + upper, slab])
+    return edge[order], slab[order], lower[order], upper[order]
+
+
+def covered_shares(edges: np.ndarray, pairs: int) -> np.ndarray:
+    """For many pairs of geometries at once, the exact share of the first one's area that lies inside the second.
+
+    Each row is an edge: the number of its pair, that of its polygon (negative for the second geometry), ``x1, y1, x2,
+    y2`` and the heights between which it counts. The plane is cut into slabs at every height where an edge ends or
+    two edges cross. Within a slab widths change linearly, so the width halfway up gives the area.
+    """
+    own = edges[edges[:, 1] >= 0]
+    floor, ceiling = np.full(pairs, np.inf), np.full(pairs, -np.inf)
+    np.minimum.at(floor, own[:, 0].astype(int), own[:, 3])
+    np.maximum.at(ceiling, own[:, 0].astype(int), own[:, 5])
+    pair = edges[:, 0].astype(int)
+    low = np.max([edges[:, 6], edges[:, 3], floor[pair]], axis=0)
+    high = np.min([edges[:, 7], edges[:, 5], ceiling[pair]], axis=0)
+    edges = np.column_stack([edges[:, :6], low, high])[low < high]
+
+    heights = np.unique(edges[:, :1] + 1j * edges[:, 6:])
+    while True:
+        edge, slab, lower, upper = _slab_crossings(edges, heights)
+        below, above = np.diff(lower), np.diff(upper)
+        cross = np.flatnonzero((np.diff(slab) == 0) & (np.minimum(below, above) < -_ROUNDING) & (below * above < 0))
+        bottom, top = heights[slab[cross]], heights[slab[cross] + 1]
+        finer = np.union1d(heights, bottom + (top - bottom) * below[cross] / (below - above)[cross])
+        if len(finer) == len(heights):
+            break
+        heights = finer
+
+    polygon, entering = edges[edge, 1], np.empty(len(edge), int)
+    entering[np.lexsort([polygon, slab])] = 1 - np.arange(len(edge)) % 2 * 2
+    in_first, in_second = (np.cumsum(entering * side)[:-1] > 0 for side in (polygon >= 0, polygon < 0))
+    areas = (below + above) / 2 * np.diff(heights.imag)[slab[:-1]] * in_first
+    whole, shared = (np.bincount(edges[edge[:-1], 0].astype(int), part, pairs) for part in (areas, areas * in_second))
+    return np.minimum(np.divide(shared, whole, out=np.zeros(pairs), where=whole > 0), 1.0)

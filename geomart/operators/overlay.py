@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomart.functions.columns import array_sum, each_between
 from geomart.functions.geometry import Box, Edge, area, bounding_box, encloses, polygon_edges
+from geomart.operators.align import union_all
 from geomart.operators.box_join import join_boxes
 from geomart.operators.costly import where_present, with_costly_columns
-from geomart.operators.kernels import covered_share
+from geomart.operators.joins import join_null_safe
+from geomart.operators.kernels import covered_shares
 from geomart.operators.polygon_cells import cell_number, single_polygons
-from geomart.scratch import staged
+from geomart.scratch import checkpointed, staged
 from geomart.session import in_parallel
 
 # Shapes that only touch can appear to share this much of their area, from the error of doubles alone.
 _NOISE = 1e-6
+_PAIRS_AT_ONCE = 1000
 
 
 def _strips(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -40,32 +44,32 @@ def _strips(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def _edge_table(edges: Column, polygon: Column, low: Column, high: Column) -> Column:
-    """Edges as one flat array of the seven numbers per edge that ``covered_share`` takes."""
+    """Edges as one flat array of what ``covered_shares`` takes, but for the number of the pair."""
     return F.flatten(F.transform(edges, lambda edge: F.array(polygon.cast("double"), *Edge.of(edge), low, high)))
 
 
-def _with_measured_share(pairs: DataFrame, condition: Column) -> DataFrame:
-    """Add the share of ``polygons`` that ``strips`` cover: 1, and nothing sent to Python, unless ``condition``."""
+def _with_measured_share(pairs: DataFrame) -> DataFrame:
+    """Add the share of ``polygons`` that ``strips`` cover."""
 
-    @F.pandas_udf("double")
-    def measure(subjects: pd.Series, covers: pd.Series) -> pd.Series:
-        tables = zip(subjects, covers)
-        shares = [1.0 if a is None else covered_share(a.reshape(-1, 7), b.reshape(-1, 7)) for a, b in tables]
-        return pd.Series(shares, dtype="float64")
+    @F.arrow_udf("double")
+    def measure(tables: pa.Array) -> pa.Array:
+        shares = [np.empty(0)]
+        for start in range(0, len(tables), _PAIRS_AT_ONCE):
+            some = tables.slice(start, _PAIRS_AT_ONCE)
+            numbers = np.repeat(np.arange(len(some)), some.value_lengths().to_numpy() // 7)
+            edges = np.column_stack([numbers, some.flatten().to_numpy().reshape(-1, 7)])
+            shares.append(covered_shares(edges, len(some)))
+        return pa.array(np.concatenate(shares))
 
     def of_polygon(rings: Column, number: Column) -> Column:
         return _edge_table(polygon_edges(rings), number, F.lit(float("-inf")), F.lit(float("inf")))
 
     def of_strip(strip: Column) -> Column:
         row, height = strip["row"], strip["height"]
-        return _edge_table(strip["edges"], strip["part"], row * height, (row + 1) * height)
+        return _edge_table(strip["edges"], -1 - strip["part"], row * height, (row + 1) * height)
 
-    prepared = with_costly_columns(
-        pairs,
-        own=F.when(condition, F.flatten(F.transform("polygons", of_polygon))),
-        cover=F.when(condition, F.flatten(F.transform("strips", of_strip))),
-    )
-    return where_present(prepared.withColumn("share", measure("own", "cover")), "share")
+    edges = F.flatten(F.concat(F.transform("polygons", of_polygon), F.transform("strips", of_strip)))
+    return where_present(with_costly_columns(pairs, edges=edges).withColumn("share", measure("edges")), "share")
 
 
 def overlay(
@@ -74,24 +78,28 @@ def overlay(
     """Each usable subject with each shape of ``cover`` that it overlaps, and the ``share`` of its area in it.
 
     A subject meets only the strips of the cover beside it. If no edge there comes near, which is the rule for
-    small subjects, one point decides between all and nothing. Only the others are measured, and exactly.
+    small subjects, one point decides between all and nothing, and only ids and flags are shuffled. Edges are gathered
+    for the other pairs alone, which are measured exactly and many at a time.
     """
-    boxed = subjects.where(F.isnotnull("polygons")).select(
-        *attributes, "polygons", bounding_box(F.flatten("polygons")).as_struct().alias("box")
-    )
+    outline = {"box": bounding_box(F.flatten("polygons")).as_struct(), "is_flat": area("polygons") <= 0}
+    boxed = subjects.where(F.isnotnull("polygons")).select(*attributes, "polygons").withColumns(outline)
     boxed, strips = in_parallel(subjects.sparkSession, staged, [boxed, _strips(cover, cover_attributes)])
     box, edges = Box.of("box"), F.col("strip.edges")
     is_level_with_corner = F.col("strip.row") == cell_number(box.south, F.col("strip.height"))
-    pairs = (
-        join_boxes(boxed, "box", strips, "strip_box")
-        .groupBy(*attributes, "shape")
-        .agg(
-            F.bool_or(F.exists(edges, lambda edge: Edge.of(edge).box.meets(box))).alias("is_near_border"),
-            F.bool_or(is_level_with_corner & encloses(edges, box.west, box.south)).alias("is_inside"),
-            F.first("polygons").alias("polygons"),
-            F.collect_list("strip").alias("strips"),
-        )
-        .where(F.col("is_near_border") | F.col("is_inside"))
+    is_near_border = F.bool_or(F.exists(edges, lambda edge: Edge.of(edge).box.meets(box)))
+    is_inside = F.bool_or(is_level_with_corner & encloses(edges, box.west, box.south))
+    fate = F.when(is_near_border | is_inside & F.bool_or("is_flat"), "measure").when(is_inside, "inside")
+    pair = [*attributes, "shape"]
+    met = join_boxes(boxed.drop("polygons"), "box", strips, "strip_box").groupBy(*pair).agg(fate.alias("fate"))
+    met = checkpointed(met.where(F.isnotnull("fate")))
+
+    unsettled = join_null_safe(met.where(F.col("fate") == "measure"), boxed, attributes)
+    measured = _with_measured_share(
+        join_boxes(checkpointed(unsettled.withColumnRenamed("shape", "wanted")), "box", strips, "strip_box")
+        .where(F.col("shape") == F.col("wanted"))
+        .groupBy(*pair)
+        .agg(F.first("polygons").alias("polygons"), F.collect_list("strip").alias("strips"))
     )
-    measured = _with_measured_share(pairs, F.col("is_near_border") | (area("polygons") <= 0))
-    return measured.select(*attributes, "shape.*", "share").where(F.col("share") > _NOISE)
+    settled = met.where(F.col("fate") == "inside").withColumn("share", F.lit(1.0))
+    shares = union_all(part.select(*attributes, "shape.*", "share") for part in (settled, measured))
+    return shares.where(F.col("share") > _NOISE)
