@@ -1,26 +1,26 @@
-"""Lloyd's algorithm on points with a ``vector`` (an array of doubles) and a ``weight``.
-
-Only the centres leave the cluster: each task reduces its points to one sum per centre.
-"""
+"""Lloyd's algorithm: one move for points of a few dimensions, and a whole clustering of sparse points."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import array_sum, constant
+from geomart.functions.columns import or_zero, struct_of, sum_if
+from geomart.operators.joins import lookup_join
 from geomart.operators.kernels import nearest_centre
+from geomart.scratch import checkpointed
 
-# Centres travel with every task, so there is a limit to how many numbers they may hold.
-MOST_CENTRE_VALUES = 4_000_000
+# Squared distances that differ by less than this are equal but for rounding.
+_ROUNDING = 1e-13
 
 
 def move_centres(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give every point to its nearest centre; return their means and weights. A centre without points stays."""
-    if centres.size > MOST_CENTRE_VALUES:
-        raise ValueError(f"{len(centres)} centres of {centres.shape[1]} values are too many")
+    """Give every point to its nearest centre; return their means and weights. A centre without points stays.
+
+    Points have a ``vector`` of doubles and a ``weight``. Each task reduces its points to one sum per centre.
+    """
     shape = (len(centres), centres.shape[1] + 1)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,31 +39,45 @@ def move_centres(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np
     return np.divide(sums, weights, out=centres.copy(), where=weights > 0), weights.ravel()
 
 
-def squared_distances(centres: np.ndarray) -> Column:
-    """The array of squared distances from ``vector`` to each centre."""
-
-    def distance(centre: Column) -> Column:
-        return array_sum(F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b)))
-
-    return F.transform(constant(centres.tolist(), "array<array<double>>"), distance)
-
-
-def _draw_centre(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """A point that is no centre yet, by k-means++ with a hash in place of a random number; None if there is none."""
-    chance = F.col("weight") * (F.array_min(squared_distances(centres)) if len(centres) else 1.0)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(len(centres)), "vector"), 11) + 1) / 2**53
-    return points.agg(F.max_by("vector", F.try_divide(F.log(uniform), chance))).first()[0]
-
-
-def fit_centres(points: DataFrame, count: int) -> np.ndarray:
-    """``count`` centres, or one per distinct point, each of which is the mean of the points nearest to it."""
-    centres = np.empty((0, 0))
+def _measure(entries: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The ``members`` with the array ``squares`` of their squared distances to the mean of each cluster, if any."""
+    value, sizes = F.col("value"), dict(members.dropna().groupBy("cluster").count().collect())
+    means = (sum_if(F.col("cluster") == n, value / size).alias(f"mean_{n}") for n, size in sizes.items())
+    centres = checkpointed(entries.join(members, "point").groupBy("dimension").agg(*means))
+    norms = dict(zip(sizes, centres.agg(*(F.sum(F.col(f"mean_{n}") ** 2) for n in sizes)).first()))
+    squares = {n: F.sum(value * (value - 2 * F.col(f"mean_{n}"))) + norm for n, norm in norms.items()}
+    by_point = lookup_join(entries, centres, ["dimension"]).groupBy("point")
+    measured = by_point.agg(F.array(*(squares.get(n, F.lit(None)) for n in range(count))).alias("squares"))
+    return checkpointed(measured.join(members, "point"))
+
+
+def _draw(points: DataFrame, seed: int) -> object:
+    """A point by k-means++, with a hash in place of a random number; None if no point has a ``chance``."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "point"), 11) + 1) / 2**53
+    ticket = struct_of(luck=F.log(uniform) / F.col("chance"), point="point")
+    return points.where(F.col("chance") > _ROUNDING).agg(F.max(ticket)["point"]).first()[0]
+
+
+def cluster_points(entries: DataFrame, count: int) -> DataFrame:
+    """Each ``point`` with its ``cluster`` and its ``distance`` from that cluster's mean, which is the nearest.
+
+    Points are given as rows of ``point``, ``dimension`` and ``value``, and the means stay such a table, so there may
+    be any number of dimensions. There are ``count`` clusters, or one per distinct point. A point moves only if that
+    lowers the sum of squares by more than rounding could, so no split can come twice and the search must end.
+    """
+    entries, cluster, least = checkpointed(entries), F.col("cluster"), F.array_min("squares")
+    unplaced = {"cluster": F.lit(None).cast("int"), "squares": F.array(F.lit(1.0))}
+    points, seeds = checkpointed(entries.select("point").distinct().withColumns(unplaced)), 0
+    own = F.get("squares", cluster)
+    moves = cluster.isNull() | (own > least + _ROUNDING)
     while True:
-        while len(centres) < count and (drawn := _draw_centre(points, centres)) is not None:
-            centres = np.array([*centres, drawn])
-        if len(centres) < count:
-            return centres
-        moved, weights = move_centres(points, centres)
-        if weights.all() and np.allclose(moved, centres, rtol=1e-12, atol=1e-15):
-            return moved
-        centres = moved[weights > 0]
+        used, moving = points.agg(F.collect_set(cluster), F.count_if(moves)).first()
+        vacant = min(set(range(count)) - set(used), default=None)
+        drawn = None if vacant is None else _draw(points.withColumn("chance", F.coalesce(own, least)), seeds)
+        if drawn is not None:
+            choice, seeds = F.when(F.col("point") == drawn, vacant), seeds + 1
+        elif moving:
+            choice = F.when(moves, F.array_position("squares", least).cast("int") - 1)
+        else:
+            return points.select("point", cluster, F.sqrt(or_zero(F.when(own > _ROUNDING, own))).alias("distance"))
+        points = _measure(entries, points.select("point", choice.otherwise(cluster).alias("cluster")), count)

@@ -15,7 +15,7 @@ from geomart.functions.columns import floor_div, is_true, or_zero, stack
 from geomart.functions.earth import grid_cell, is_located
 from geomart.operators.joins import skew_join
 from geomart.plans.mart.cleaning import crime_feed_clean
-from geomart.plans.mart.flat import incident_flat, is_from
+from geomart.plans.mart.flat import is_from, read_flat
 from geomart.scratch import checkpointed
 
 TRAINING_CUT = date(2024, 7, 1)
@@ -25,6 +25,9 @@ TRAINING_CUT = date(2024, 7, 1)
 _CELLS_PER_DEGREE = 4096
 _SPACINGS = [2, 4, 8, 16, 32, 64, 256, 2**21]
 
+# Left to itself, CountVectorizer keeps only the 2 ** 18 most frequent terms.
+_ALL_CLUES = 2**31 - 1
+
 _CELL = ["cell_x", "cell_y"]
 _NODE = ["node_x", "node_y", "spacing"]
 
@@ -104,7 +107,7 @@ def fit_call_types(examples: DataFrame) -> PipelineModel:
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="fire_type", outputCol="label", handleInvalid="keep"),
-            CountVectorizer(inputCol="clues", outputCol="features"),
+            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_ALL_CLUES),
             NaiveBayes(smoothing=0.5),
         ]
     ).fit(examples)
@@ -140,4 +143,4 @@ def beat_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of call that was to be expected at the place and time of each recent fire call."""
-    return predict_call_types(incident_flat(spark, data_dir))
+    return predict_call_types(read_flat(spark, data_dir, [FIRE]))

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
-from geomart.functions.columns import or_zero
 from geomart.functions.earth import to_degrees
-from geomart.operators.kmeans import fit_centres, move_centres, squared_distances
-from geomart.plans.mart.flat import incident_flat, is_from
+from geomart.operators.kmeans import cluster_points, move_centres
+from geomart.plans.mart.flat import incident_flat, is_from, read_flat
 from geomart.scratch import checkpointed
 from geomart.session import small_frame
 
@@ -44,38 +43,21 @@ def place_posts(flat: DataFrame, moves: int = 10, longitude_scale: float = LONGI
     return small_frame(flat.sparkSession, rows, _POST)
 
 
-def _profiles(flat: DataFrame) -> DataFrame:
-    """Each neighborhood's ``incidents``, and as a ``vector`` their share in every call type and offense group."""
-    names = ["district", "neighborhood"]
-    kind = F.concat_ws(" ", "incident_type", "category").alias("kind")
-    counts = checkpointed(flat.dropna(subset=["feature_id", "category"]).groupBy(*names, kind).count())
-    shares = F.transform("kinds", lambda name: or_zero(F.col("counts")[name]) / F.col("incidents"))
-    return (
-        counts.groupBy(*names)
-        .agg(
-            F.sum("count").alias("incidents"),
-            F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("counts"),
-        )
-        .withColumn("kinds", counts.agg(F.sort_array(F.collect_set("kind"))).scalar())
-        .select(*names, "incidents", shares.alias("vector"))
-    )
-
-
 def cluster_profiles(flat: DataFrame, clusters: int = 6) -> DataFrame:
     """Split the neighborhoods into clusters by their shares of each call type and offense group."""
-    profiles = checkpointed(_profiles(flat))
-    centres = fit_centres(profiles.withColumn("weight", F.lit(1)), clusters)
-    least = F.array_min("squares")
-    return (
-        profiles.withColumn("squares", squared_distances(centres))
-        .withColumns({"cluster_id": F.array_position("squares", least).cast("int") - 1, "distance": F.sqrt(least)})
-        .drop("vector", "squares")
-    )
+    names = ["district", "neighborhood"]
+    point, kind = F.to_json(F.struct(*names)).alias("point"), F.concat_ws(" ", "incident_type", "category")
+    counts = flat.dropna(subset=["feature_id", "category"]).groupBy(*names, kind.alias("dimension")).count()
+    counts = checkpointed(counts.select("*", point))
+    totals = counts.groupBy("point", *names).agg(F.sum("count").alias("incidents"))
+    share = (F.col("count") / F.col("incidents")).alias("value")
+    found = cluster_points(counts.join(totals, "point").select("point", "dimension", share), clusters)
+    return totals.join(found, "point").select(*names, "incidents", F.col("cluster").alias("cluster_id"), "distance")
 
 
 def response_post_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one standby post per district ends up after ten moves toward the fire calls."""
-    return place_posts(incident_flat(spark, data_dir))
+    return place_posts(read_flat(spark, data_dir, [FIRE]))
 
 
 def neighborhood_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

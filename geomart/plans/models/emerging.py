@@ -21,7 +21,7 @@ from geomart.operators.dedupe import keep_one
 from geomart.plans.mart.flat import current_incidents, incident_records
 from geomart.plans.spatial.grids import count_by_cell, spread_around, steps_away
 from geomart.scratch import checkpointed
-from geomart.sources.tables import read_feeds
+from geomart.sources.tables import FeedRows, read_feeds
 
 _AREA = ["cell_x", "cell_y", "reach", "incident_type"]
 
@@ -89,39 +89,54 @@ def _with_p_value(areas: DataFrame, cells: DataFrame, search: Search) -> DataFra
     return areas.join(F.broadcast(occupied), "incident_type").withColumn("p_value", corrected)
 
 
-def _without_overlaps(areas: DataFrame) -> DataFrame:
-    """The areas that share no cell with a stronger one."""
-    rivals = Window.partitionBy("incident_type", "cell_x", "cell_y").orderBy(*_strongest_first())
-    return (
-        areas.withColumns({"cell_x": F.col("centre_x"), "cell_y": F.col("centre_y")})
-        .transform(spread_around, F.col("reach"))
-        .withColumn("wins_cell", F.row_number().over(rivals) == 1)
-        .groupBy(*areas.columns)
-        .agg(F.every("wins_cell").alias("wins_all"))
-        .where(F.col("wins_all"))
-    )
+def _covered_cells(areas: DataFrame) -> DataFrame:
+    return spread_around(areas.withColumns({"cell_x": F.col("centre_x"), "cell_y": F.col("centre_y")}), F.col("reach"))
 
 
-def scan_for_clusters(incidents: DataFrame, last_day: date, search: Search = Search()) -> DataFrame:
+def _without_overlaps(areas: DataFrame) -> DataFrame:
+    """The areas that share no cell with a stronger one that is itself reported.
+
+    Each pass reports the areas that are the strongest on all their cells and drops those that they overlap. An area
+    that only lost to a dropped one gets another turn.
+    """
+    cell = ["incident_type", "cell_x", "cell_y"]
+    wins_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(*_strongest_first())) == 1
+    reported = areas.limit(0)
+    while not areas.isEmpty():
+        contests = _covered_cells(areas).withColumn("wins", wins_cell).groupBy(*areas.columns)
+        winners = checkpointed(contests.agg(F.every("wins").alias("wins")).where("wins").drop("wins"))
+        taken = _covered_cells(winners).select(*cell, F.lit(True).alias("is_taken"))
+        claims = _covered_cells(areas).join(taken, cell, "left").groupBy(*areas.columns)
+        areas = checkpointed(claims.agg((F.count("is_taken") == 0).alias("is_free")).where("is_free").drop("is_free"))
+        reported = reported.unionByName(winners)
+    return reported
+
+
+def scan_for_clusters(
+    incidents: DataFrame, last_day: date | None, search: Search = Search(), with_strongest: bool = False
+) -> DataFrame:
     """The separate areas with a ``p_value`` of at most ``search.alpha``, each with its most surprising period.
 
-    The strongest area of each feed is listed even if it is not significant, so that a quiet report shows how
-    quiet it is. What is broadcast has one row per feed and period, whatever the size of the data.
+    ``with_strongest`` lists the strongest area of each feed even if it is not significant, so that a quiet report
+    shows how quiet it is. What is broadcast has one row per feed and period, whatever the size of the data.
     """
-    days_ago = F.datediff(F.lit(last_day), day_of("datetime"))
+    end = F.lit(last_day).cast("date")
+    days_ago = F.datediff(end, day_of("datetime"))
     week = F.least(floor_div(days_ago, 7).cast("int"), F.lit(search.recent_weeks)).alias("week")
     cells = checkpointed(count_by_cell(incidents.where(days_ago >= 0), search.cells_per_degree, "incident_type", week))
     best = _best_periods(cells, search).withColumnsRenamed({"cell_x": "centre_x", "cell_y": "centre_y"})
     areas = checkpointed(_with_p_value(best, cells, search))
     is_significant = F.col("p_value") <= search.alpha
-    strongest = keep_one(areas, ["incident_type"], _strongest_first())
+    listed = areas.where(is_significant)
+    if with_strongest:
+        listed = listed.union(keep_one(areas, ["incident_type"], _strongest_first()).where(~is_significant))
     x, y, reach = F.col("centre_x"), F.col("centre_y"), F.col("reach")
     sides = {"west": x - reach, "south": y - reach, "east": x + reach + 1, "north": y + reach + 1}
-    return _without_overlaps(areas.where(is_significant).union(strongest.where(~is_significant))).select(
+    return _without_overlaps(listed).select(
         "incident_type",
         *((side / search.cells_per_degree).alias(name) for name, side in sides.items()),
-        F.date_sub(F.lit(last_day), (F.col("week") + F.col("weeks")) * 7 - 1).alias("first_day"),
-        F.date_sub(F.lit(last_day), F.col("week") * 7).alias("last_day"),
+        F.date_sub(end, (F.col("week") + F.col("weeks")) * 7 - 1).alias("first_day"),
+        F.date_sub(end, F.col("week") * 7).alias("last_day"),
         "observed",
         "expected",
         (F.col("observed") / F.col("expected")).alias("relative_risk"),
@@ -131,9 +146,13 @@ def scan_for_clusters(incidents: DataFrame, last_day: date, search: Search = Sea
     )
 
 
-def emerging_cluster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The areas and periods of the last half year with significantly more incidents than expected."""
-    feeds = read_feeds(spark, data_dir)
+def scan_feeds(feeds: FeedRows, search: Search = Search(), with_strongest: bool = False) -> DataFrame:
+    """``scan_for_clusters`` up to the last day with a record not dated after its landing; nothing without one."""
     credible = F.when(F.col("datetime") <= F.col("landed_at"), day_of("datetime"))
     last_day = incident_records(feeds).agg(F.max(credible)).first()[0]
-    return scan_for_clusters(current_incidents(feeds), last_day or date.today())
+    return scan_for_clusters(current_incidents(feeds), last_day, search, with_strongest)
+
+
+def emerging_cluster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas and periods of the last half year with significantly more incidents than expected."""
+    return scan_feeds(read_feeds(spark, data_dir))

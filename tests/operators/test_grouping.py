@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from geomart.operators.components import EDGES_PER_TASK, connected_components
-from geomart.operators.kmeans import fit_centres, move_centres
+from geomart.operators.kmeans import cluster_points, move_centres
 from geomart.operators.pairs import pair_counts
 from geomart.session import small_frame
 from tests.support import bag
@@ -33,9 +33,12 @@ def test_centres_move_to_weighted_means_and_ties_go_to_the_first(spark):
     assert weights.tolist() == [4, 2, 0]
 
 
-def test_there_are_no_more_centres_than_distinct_points(spark):
-    points = small_frame(spark, [([0.0, 1.0], 1), ([0.0, 1.0], 1), ([1.0, 0.0], 1)], POINTS)
-    assert sorted(fit_centres(points, 6).tolist()) == [[0.0, 1.0], [1.0, 0.0]]
+def test_there_are_no_more_clusters_than_distinct_points(spark):
+    rows = [(1, "y", 1.0), (2, "y", 1.0), (3, "x", 1.0)]
+    entries = small_frame(spark, rows, "point int, dimension string, value double")
+    first, second, third = sorted(cluster_points(entries, 6).collect())
+    assert first.cluster == second.cluster == 1 - third.cluster
+    assert first.distance == second.distance == third.distance == 0
 
 
 def test_pairs_are_counted_with_the_totals_of_their_members(spark):

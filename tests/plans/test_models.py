@@ -1,6 +1,7 @@
 """The models on held-out rows and on planted patterns. The addresses and their typos are made up for the tests."""
 
 import random
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from geomart.functions.clock import wall_time
 from geomart.plans.mart.cleaning import crime_feed_clean
 from geomart.plans.mart.flat import current_incidents, incident_flat
 from geomart.plans.models import classifiers, clusters, emerging, forecast, places, sql
+from geomart.sources.tables import read_feeds, table_path
 from tests.support import bag, call, crime, feed_rows, run_sql
 
 
@@ -128,7 +130,7 @@ def test_respelled_addresses_lie_where_their_street_does(spark, large_city_dir):
     assert len(degrees_off) > 100 and np.quantile(degrees_off, 0.95) < 0.02
 
 
-def test_the_scan_finds_a_planted_outbreak_but_not_a_citywide_rise(spark):
+def test_the_scan_finds_planted_outbreaks_three_cells_apart_but_not_a_citywide_rise(spark):
     dice, last_day = random.Random(0), datetime(2024, 12, 29)
 
     def incident(days_ago, x=None, y=None):
@@ -138,19 +140,32 @@ def test_the_scan_finds_a_planted_outbreak_but_not_a_citywide_rise(spark):
     def background():
         return [incident(range(700)) for _ in range(3000)] + [incident(range(14)) for _ in range(600)]
 
-    fires = background() + [incident(range(28, 42), 525, 225) for _ in range(25)]
+    fires = background() + [incident(range(28, 42), 525, 225) for _ in range(80)]
+    fires += [incident(range(98, 112), 675, 225) for _ in range(25)]
     calls = [call(n, f"F{n}", datetime=time, longitude=x, latitude=y) for n, (time, x, y) in enumerate(fires)]
     crimes = [
         crime(n, f"R{n}", offense_start_datetime=str(time), longitude=str(x), latitude=str(y))
         for n, (time, x, y) in enumerate(background())
     ]
-    found = emerging.scan_for_clusters(current_incidents(feed_rows(spark, calls, crimes)), last_day.date())
-    quiet, outbreak = found.orderBy("incident_type").collect()
-    assert outbreak.is_significant and not quiet.is_significant
-    assert outbreak.west < 1.0525 < outbreak.east and outbreak.south < 1.0225 < outbreak.north
-    assert (outbreak.first_day, outbreak.last_day) == (date(2024, 11, 18), date(2024, 12, 1))
-
-
-@pytest.mark.parametrize("job", [places.address_matching, emerging.emerging_cluster_scan])
-def test_both_feeds_are_covered_despite_odd_rows(spark, odd_dir, job):
-    assert {row.incident_type for row in job(spark, odd_dir).collect()} == {"fire", "crime"}
+    incidents = current_incidents(feed_rows(spark, calls, crimes))
+    larger, smaller = emerging.scan_for_clusters(incidents, last_day.date()).orderBy("p_value").collect()
+    for outbreak, x in ((larger, 1.0525), (smaller, 1.0675)):
+        assert outbreak.incident_type == "fire" and outbreak.is_significant
+        assert outbreak.west < x < outbreak.east and outbreak.south < 1.0225 < outbreak.north
+    assert (larger.first_day, larger.last_day) == (date(2024, 11, 18), date(2024, 12, 1))
+    assert (smaller.first_day, smaller.last_day) == (date(2024, 9, 9), date(2024, 9, 22))
+    with_quiet_row = emerging.scan_for_clusters(incidents, last_day.date(), with_strongest=True)
+    assert bag(with_quiet_row, "incident_type", "is_significant") == {("fire", True): 2, ("crime", False): 1}
+
+
+def test_both_feeds_are_covered_despite_odd_rows(spark, odd_dir):
+    scanned = emerging.scan_feeds(read_feeds(spark, odd_dir), with_strongest=True)
+    for result in (places.address_matching(spark, odd_dir), scanned):
+        assert {row.incident_type for row in result.collect()} == {"fire", "crime"}
+
+
+@pytest.mark.parametrize("job", [classifiers.call_type_model, clusters.response_post_placement])
+def test_jobs_on_fire_calls_need_no_crime_table(spark, odd_dir, tmp_path, job):
+    for name in ("fire_calls", "neighborhoods"):
+        shutil.copy(table_path(odd_dir, name), tmp_path)
+    assert job(spark, str(tmp_path)).count() > 0
