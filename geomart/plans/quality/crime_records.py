@@ -1,17 +1,18 @@
 """Crime records that plain cleaning would damage, and the offenses that it leaves out."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.feeds import CRIME
-from geomart.functions.columns import any_of, stack, struct_of
+from geomart.functions.columns import any_of, is_true, stack, struct_of
 from geomart.operators.align import parse_columns
 from geomart.operators.dedupe import distinct_records, keep_latest
 from geomart.operators.joins import with_group_aggregates
 from geomart.operators.repair import rotate_left
-from geomart.plans.mart.cleaning import SHIFTED_COLUMNS, crime_feed_clean, is_shifted, repair_crime_rows
+from geomart.plans.mart.cleaning import SHIFTED_COLUMNS, is_shifted, repair_crime_rows
 from geomart.schemas import CRIME_FEED, DELIVERY
 from geomart.scratch import checkpointed, scratch_folder
 from geomart.session import in_parallel
@@ -74,22 +75,27 @@ def screen_crimes(rows: DataFrame, target: Target) -> dict[str, DataFrame]:
     return written
 
 
+def _is_leftover() -> Column:
+    """Whether a record is shifted but has no numeric latitude. Its group, one column late, gives it away."""
+    return is_true(F.col("crime_against_category").isin(_GROUPS)) & ~is_shifted()
+
+
 def repair_leftovers(rows: DataFrame) -> DataFrame:
-    """The shifted records without a numeric latitude, repaired. Their group, one column late, gives them away."""
-    missed = rows.where(F.col("crime_against_category").isin(_GROUPS) & ~is_shifted())
+    """The shifted records without a numeric latitude, repaired."""
+    missed = rows.where(_is_leftover())
     return rotate_left(distinct_records(missed), SHIFTED_COLUMNS, F.lit(True)).drop("landed_at")
 
 
-def current_offenses(rows: DataFrame) -> DataFrame:
-    """The newest record of every offense of every numbered report."""
+def current_offenses(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those columns of the newest record of every offense of every numbered report."""
     offense = ["report_number", "offense_id"]
     numbered = repair_crime_rows(rows.where(F.isnotnull("report_number")))
-    return keep_latest(numbered, offense).select(*offense, "record_id", *_OFFENSE_CLASS)
+    return keep_latest(numbered, offense).select(*offense, "record_id", *columns)
 
 
 def offense_bridge(rows: DataFrame) -> DataFrame:
     """The current offenses, with weights that add up to 1 per report and a mark on the one in the mart."""
-    offenses = checkpointed(current_offenses(rows))
+    offenses = checkpointed(current_offenses(rows, _OFFENSE_CLASS))
     return (
         with_group_aggregates(offenses, ["report_number"], report_offenses=F.count("*"), newest=F.max("record_id"))
         .withColumns({"weight": 1 / F.col("report_offenses"), "in_mart": F.col("record_id") == F.col("newest")})
@@ -97,19 +103,21 @@ def offense_bridge(rows: DataFrame) -> DataFrame:
     )
 
 
-def hierarchy_conflicts(reports: DataFrame) -> DataFrame:
+def hierarchy_conflicts(rows: DataFrame) -> DataFrame:
     """Where a class or police area is filed under another parent than its usual one, with the counts of both.
 
-    The usual parent is the most frequent, and of those the lowest. Null values and parents are left out.
+    Every current offense counts, after both repairs of shifted rows. The usual parent is the most frequent, and of
+    those the lowest. Null values and parents are left out.
     """
     steps = [*pairwise(_OFFENSE_CLASS), *pairwise(_POLICE_AREA)]
     link = ["column_name", "value", "parent"]
-    links = reports.select(stack(link, *((child, F.col(child), F.col(parent)) for parent, child in steps))).dropna()
-    counts = checkpointed(links.groupBy(*link).agg(F.count("*").alias("reports")))
-    usual = F.min(struct_of(rank=-F.col("reports"), usual_parent="parent", usual_reports="reports"))
+    offenses = current_offenses(rotate_left(rows, SHIFTED_COLUMNS, _is_leftover()), [*_OFFENSE_CLASS, *_POLICE_AREA])
+    links = offenses.select(stack(link, *((child, F.col(child), F.col(parent)) for parent, child in steps))).dropna()
+    counts = checkpointed(links.groupBy(*link).agg(F.count("*").alias("offenses")))
+    usual = F.min(struct_of(rank=-F.col("offenses"), usual_parent="parent", usual_offenses="offenses"))
     return (
         with_group_aggregates(counts, ["column_name", "value"], usual=usual)
-        .select(*link, "reports", "usual.usual_parent", "usual.usual_reports")
+        .select(*link, "offenses", "usual.usual_parent", "usual.usual_offenses")
         .where(F.col("parent") != F.col("usual_parent"))
     )
 
@@ -132,4 +140,4 @@ def crime_offense_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offense classes and police areas with more than one parent, which would split a drill-down."""
-    return hierarchy_conflicts(crime_feed_clean(spark, data_dir))
+    return hierarchy_conflicts(read_table(spark, data_dir, CRIME.table))

@@ -2,7 +2,7 @@
 
 from geomart.feeds import CRIME, FEEDS
 from geomart.functions.sql import coordinate, edges, is_number, positions, wall_time
-from geomart.plans.mart.sql import CLEAN_CRIME, CLEAN_FIRE, FACTS, FLAT_INCIDENTS, INCIDENTS, RECORDS, placed, repaired
+from geomart.plans.mart.sql import CLEAN_FIRE, FACTS, FLAT_INCIDENTS, INCIDENTS, RECORDS, placed, repaired
 from geomart.schemas import RAW_TABLES, TEXT
 
 COLUMN_PROFILES = " UNION ALL ".join(
@@ -71,15 +71,20 @@ FROM (
 WINDOW report AS (PARTITION BY report_number)"""
 
 UNUSUAL_PARENTS = f"""
-SELECT *, first(parent) OVER by_count AS usual_parent, first(reports) OVER by_count AS usual_reports
+WITH leftovers AS ({LEFTOVER_SHIFTS}),
+newest AS (
+    FROM (FROM ({repaired("crime_reports")}) ANTI JOIN leftovers USING (record_id) UNION ALL BY NAME FROM leftovers)
+    WHERE report_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY report_number, offense_id ORDER BY record_id DESC) = 1)
+SELECT *, first(parent) OVER by_count AS usual_parent, first(offenses) OVER by_count AS usual_offenses
 FROM (
-    SELECT *, count(*) AS reports
+    SELECT *, count(*) AS offenses
     FROM (SELECT unnest(['offense_parent_group', 'offense', 'offense_code', 'sector', 'beat']) AS column_name,
               unnest([offense_parent_group, offense, offense_code, sector, beat]) AS value,
               unnest([crime_against_category, offense_parent_group, offense, precinct, sector]) AS parent
-          FROM ({CLEAN_CRIME}))
+          FROM newest)
     WHERE value IS NOT NULL AND parent IS NOT NULL GROUP BY ALL)
-WINDOW by_count AS (PARTITION BY column_name, value ORDER BY reports DESC, parent) QUALIFY parent != usual_parent"""
+WINDOW by_count AS (PARTITION BY column_name, value ORDER BY offenses DESC, parent) QUALIFY parent != usual_parent"""
 
 _POINT = r"^POINT \((-?\d{1,3}(?:\.\d{1,20})?) (-?\d{1,3}(?:\.\d{1,20})?)\)$"
 

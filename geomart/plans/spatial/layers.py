@@ -30,23 +30,23 @@ def sound_shapes(shapes: DataFrame) -> DataFrame:
 
 
 def rates_by_land_use(incidents: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Per land use, its usable parcels with their area, and the incidents that lie on at least one of them.
+    """Per land use, its sound parcels, the area of their distinct plots, and the incidents on those plots.
 
-    Incidents are counted per point first, so each distinct point is looked up once.
+    Parcels with the same outline are one plot. Where plots overlap only in part, the shared land and the incidents on
+    it both count once per plot, which leaves the rate fair. Each distinct point is looked up once.
     """
-    parcels = checkpointed(parcels.where(F.isnotnull("polygons")).select(*PARCEL, "polygons"))
+    by_outline = sound_shapes(parcels).groupBy("land_use", "polygons")
+    plots = checkpointed(by_outline.agg(F.min("parcel_id").alias("parcel_id"), F.count("*").alias("parcels")))
     feeds = ["fire_incidents", "crime_incidents"]
     counts = (
-        PolygonIndex.build(parcels, PARCEL)
+        PolygonIndex.build(plots, PARCEL)
         .left_join(incidents.groupBy("longitude", "latitude").agg(*counts_by_feed()))
         .where(F.isnotnull("parcel_id"))
-        .drop("parcel_id")
-        .distinct()
         .groupBy("land_use")
         .agg(*(F.sum(name).alias(name) for name in feeds))
     )
     area = F.sum(square_kilometres("polygons")).alias("area_km2")
-    land = parcels.groupBy("land_use").agg(F.count("*").alias("parcels"), area)
+    land = plots.groupBy("land_use").agg(F.sum("parcels").alias("parcels"), area)
     rate = F.when(F.col("area_km2") > 0, (F.col("fire_incidents") + F.col("crime_incidents")) / F.col("area_km2"))
     return join_null_safe(land, counts, ["land_use"], "left").fillna(0, feeds).withColumn("incidents_per_km2", rate)
 

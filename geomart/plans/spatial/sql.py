@@ -57,12 +57,16 @@ SELECT incident_type, incident_key, parcel_id, land_use
 FROM incidents LEFT JOIN ({containing("incidents", "parcels", "parcel_id")}) USING (longitude, latitude)"""
 
 LAND_USE_RATES = f"""
+WITH plots AS (
+    SELECT land_use, min(parcel_id) AS parcel_id, count(*) AS parcels FROM ({shapes("parcels")})
+    WHERE parcel_id IN (SELECT shape_id FROM ({SHAPE_VERDICTS}) WHERE layer = 'parcels' AND verdict = 'ok')
+    GROUP BY land_use, polygons)
 SELECT land.*, count(*) FILTER (incident_type = 'fire') AS fire_incidents,
     count(*) FILTER (incident_type = 'crime') AS crime_incidents,
     IF(area_km2 > 0, count(incident_type) / area_km2, NULL) AS incidents_per_km2
-FROM (SELECT land_use, count(*) AS parcels, sum(area_km2) AS area_km2
-      FROM parcels JOIN ({_areas("parcels", "parcel_id")}) USING (parcel_id) GROUP BY ALL) land
-LEFT JOIN (SELECT DISTINCT * EXCLUDE (parcel_id) FROM ({INCIDENTS_WITH_PARCELS}) WHERE parcel_id IS NOT NULL) hits
+FROM (SELECT land_use, sum(parcels)::BIGINT AS parcels, sum(area_km2) AS area_km2
+      FROM plots JOIN ({_areas("parcels", "parcel_id")}) USING (parcel_id) GROUP BY ALL) land
+LEFT JOIN (FROM ({INCIDENTS_WITH_PARCELS}) SEMI JOIN plots USING (parcel_id)) hits
     ON land.land_use IS NOT DISTINCT FROM hits.land_use
 GROUP BY 1, 2, 3"""
 
