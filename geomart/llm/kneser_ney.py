@@ -115,7 +115,8 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 labels = {name: pa.repeat(group[name], len(grams)) for name in ("lang", "unseen")}
                 yield pa.record_batch(labels | {"gram": grams, "count": np.bincount(number, counts).astype(np.int64)})
 
-    parts = texts.select("lang", "unseen", "text").mapInArrow(count, "lang string, unseen boolean, gram long, count long")
+    parts = texts.select("lang", "unseen", "text")
+    parts = parts.mapInArrow(count, "lang string, unseen boolean, gram long, count long")
     return parts.groupBy("lang", "unseen", "gram").agg(F.sum("count").alias("count"))
 
 
