@@ -45,8 +45,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` now, as Parquet: readers prune columns and the planner sees the true size."""
     path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
-    df.write.options(**QUICK_PARQUET).parquet(path)
+    df.write.options(**QUICK_PARQUET).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
