@@ -1,12 +1,12 @@
 """A convolutional text classifier in NumPy (after Kim, 2014): hashed word embeddings, filters and max pooling.
 
 A word's embedding is the sum of those of its own hash and of the hashes of its stems, so inflections share what is
-learned. Only the hashes that training met are stored; all others embed as zero and cannot collide with them.
+learned. Only the hashes that training found useful are stored; all others embed as zero.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +32,7 @@ _LEARNING_RATE = 0.01
 _EMBEDDING_RATE = 0.5
 _WEIGHT_DECAY = 0.01
 _WORD_DROPOUT = 0.3
+_STARTING_NOISE = 0.01
 
 
 def _feature_hashes(terms: pa.Array) -> np.ndarray:
@@ -130,7 +131,7 @@ def _untrained(features: np.ndarray, words: Ragged, labels: np.ndarray, random:
         counts[label, numbers[words[text]]] += 1
     kept = (counts.sum(axis=0) > 1) & (hashes != 0)
     embeddings = np.zeros((kept.sum() + 1, DIMENSIONS), np.float32)
-    embeddings[:-1] = random.standard_normal((kept.sum(), DIMENSIONS), np.float32) / 100
+    embeddings[:-1] = random.standard_normal((kept.sum(), DIMENSIONS), np.float32) * _STARTING_NOISE
     embeddings[:-1, 0] = _evidence(counts[1, kept], counts[:, kept].sum(axis=0), labels.sum() / max(len(labels), 1))
     filters = [random.standard_normal((width, FILTERS_PER_WIDTH, DIMENSIONS), np.float32) / 5 for width in WIDTHS]
     weights = random.standard_normal(len(WIDTHS) * FILTERS_PER_WIDTH) / 5
@@ -138,11 +139,14 @@ def _untrained(features: np.ndarray, words: Ragged, labels: np.ndarray, random:
     return TextNetwork(hashes[kept], embeddings, filters, np.zeros_like(weights), weights, np.array([-3.0]))
 
 
-def _train(features: np.ndarray, words: Ragged, labels: np.ndarray, random: np.random.Generator) -> TextNetwork:
-    """Adam fits the dense arrays and plain steps the embeddings.
+def train_network(texts: pa.Array, labels: np.ndarray, seed: Sequence[int]) -> TextNetwork:
+    """Fit a network to texts labelled 0 or 1, with Adam for the dense arrays and plain steps for the embeddings.
 
-    Words are dropped at random, so that a text teaches more than its one most telling word.
+    Words are dropped at random, so that a text teaches more than its one most telling word. In the end, the
+    embeddings that never grew beyond their random start are left out, which is nearly all of them.
     """
+    terms, words = split_into_terms(texts)
+    features, random = _feature_hashes(terms), np.random.default_rng(seed)
     network = _untrained(features, words, labels, random)
     rows_of_term = network.rows_of(features)
     means, squares = ([np.zeros_like(array) for array in network.dense_arrays()] for _ in range(2))
@@ -160,14 +164,8 @@ def _train(features: np.ndarray, words: Ragged, labels: np.ndarray, random: np.r
         touched = np.flatnonzero(of_vectors[:, 0])
         np.subtract.at(network.embeddings, rows[touched], fading * _EMBEDDING_RATE * of_vectors[touched, None])
         network.embeddings[-1] = 0
-    return network
-
-
-def train_networks(texts: pa.Array, labels: np.ndarray, subsets: Sequence[np.ndarray], seed: int) -> list[TextNetwork]:
-    """One network for each subset, given by row numbers, of texts that are labelled 0 or 1."""
-    terms, words = split_into_terms(texts)
-    features, random = _feature_hashes(terms), np.random.default_rng(seed)
-    return [_train(features, words.take(subset), labels[subset], random) for subset in subsets]
+    learned = np.flatnonzero(np.linalg.norm(network.embeddings, axis=1) > 2 * _STARTING_NOISE * math.sqrt(DIMENSIONS))
+    return replace(network, hashes=network.hashes[learned], embeddings=network.embeddings[np.append(learned, -1)])
 
 
 def network_logits(networks: Sequence[TextNetwork], texts: pa.Array) -> np.ndarray:

@@ -4,6 +4,7 @@ The labelled documents are split into folds, and one network is trained without
 thus gets a score from a network that has not seen it, which is what calibration needs; new texts get their mean.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomart.functions.columns import array_sum, constant, let, struct_of
+from geomart.functions.columns import array_sum, constant, each_between, let, struct_of
 from geomart.llm.columns import or_empty, packed_row, unpack_row, with_fields
-from geomart.llm.convolution import TextNetwork, network_logits, train_networks
+from geomart.llm.convolution import TextNetwork, network_logits, train_network
 from geomart.llm.groups import bounded_sample
 from geomart.llm.logistic import fit_logistic, logit, sigmoid
 from geomart.operators.bloom import KeyFilter
@@ -59,8 +60,8 @@ def _logits(networks: list[TextNetwork]) -> Column:
     return F.arrow_udf(score, "array<double>")(or_empty("text"))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int) -> pa.Table:
-    """``text``, ``toxic`` and ``fold`` of whole documents, within both bounds for either label."""
+def _training_sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int) -> DataFrame:
+    """``draw``, ``text``, ``toxic`` and ``fold`` of whole documents, within both bounds for either label."""
     drawn = docs.select("doc_id", or_empty("text").alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
     known = drawn.select("doc_id", "draw", F.octet_length("text").alias("bytes")).distinct()
     known, chosen = staged(known.join(labels, "doc_id")), []
@@ -71,7 +72,22 @@ def _training_sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_b
                 room -= row.bytes
                 chosen.append((row.draw, toxic))
     sample = drawn.join(F.broadcast(small_frame(docs.sparkSession, chosen, "draw long, toxic int")), "draw")
-    return sample.select("draw", "text", "toxic", _fold().alias("fold")).distinct().toArrow().sort_by("draw")
+    return sample.select("draw", "text", "toxic", _fold().alias("fold")).distinct()
+
+
+def _train_folds(sample: DataFrame, seed: int) -> list[TextNetwork]:
+    """For each fold, the network of all the other folds. Each is trained in a task of its own."""
+
+    def train(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        network = train_network(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), [seed, key[0].as_py()])
+        return pa.table({"without": pa.array(key), "arrays": [pickle.dumps(vars(network))]})
+
+    lessons = sample.withColumn("without", each_between(0, _FOLDS - 1)).where(F.col("without") != F.col("fold"))
+    trained = lessons.repartitionById(_FOLDS, "without").groupBy("without")
+    arrays = dict(trained.applyInArrow(train, "without int, arrays binary").collect())
+    blank = train_network(pa.array([], pa.string()), np.empty(0, int), [seed])
+    return [TextNetwork(**pickle.loads(arrays[fold])) if fold in arrays else blank for fold in range(_FOLDS)]
 
 
 def _unseen_scores(docs: DataFrame, labels: DataFrame, networks: list[TextNetwork]) -> DataFrame:
@@ -113,9 +129,7 @@ def fit_toxicity(
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     labels = staged(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    sample = _training_sample(docs, labels, texts_per_label, bytes_per_label)
-    subsets = [np.flatnonzero(sample["fold"].to_numpy() != fold) for fold in range(_FOLDS)]
-    networks = train_networks(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), subsets, seed)
+    networks = _train_folds(_training_sample(docs, labels, texts_per_label, bytes_per_label), seed)
 
     def columns(table: pa.Table) -> list[np.ndarray]:
         return [table.sort_by("logit")[name].to_numpy() for name in ("logit", "toxic", "total")]

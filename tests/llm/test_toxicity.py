@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from geomart.llm.convolution import network_logits, train_networks
+from geomart.llm.convolution import network_logits, train_network
 from geomart.llm.logistic import logit
 from geomart.llm.toxicity import best_threshold, drop_toxic, fit_toxicity, score_toxicity
 from geomart.session import small_frame
@@ -61,7 +61,7 @@ def test_wide_filters_learn_what_only_the_order_of_two_words_tells():
     rng = random.Random(3)
     labels = np.arange(800) % 2
     texts = pa.array([f"{prose(rng, 4)} {'up down' if label else 'down up'} {prose(rng, 4)}" for label in labels])
-    networks = train_networks(texts, labels, [np.arange(600)], seed=0)
+    networks = [train_network(texts[:600], labels[:600], seed=[0])]
     assert np.mean((network_logits(networks, texts[600:])[0] > 0) == labels[600:]) >= 0.95
 
 
