@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -46,11 +47,15 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Ragged]:
 
 
 def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array) -> Ragged:
+    """The ids of each word. Words go in as one text, which is much quicker, and offsets tell their tokens apart."""
     ids, lengths = [], []
-    for words in batched(vocabulary.to_pylist(), _WORDS_PER_CALL):
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    for start in range(0, len(vocabulary), _WORDS_PER_CALL):
+        words = vocabulary.slice(start, _WORDS_PER_CALL)
+        encoded = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        word_ends = np.cumsum(pc.utf8_length(words).to_numpy() + 1) - 1
+        owners = np.searchsorted(word_ends, [first for first, _ in encoded.offsets], "right")
         ids.append(np.array(encoded.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
+        lengths.append(np.bincount(owners, minlength=len(words)))
     return Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
 
 
