@@ -125,7 +125,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     The columns are ``capture_id``, ``target_uri``, ``date``, the struct ``response``, and the arrays ``requests``
     and ``metadata``, which are empty if there are none. The records of a capture may lie in any files, in any order.
-    They are parsed once and stored, so a reader that does not ask for the payloads does not shuffle them.
+    They are parsed once and stored, so a reader that does not ask for the payloads does not shuffle them. The
+    only group that is gathered is the companions of one capture, which its row must hold.
 
     A record without an id is named after its place in its archive. A repeated response gives a row each time, and a
     repeated companion is listed once. A companion of several captures goes to the one with the smallest id, and one
@@ -135,7 +136,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     records = records.select(*StructType.fromDDL(RECORD_SCHEMA).names).withColumns(
         {"record_id": F.coalesce("record_id", place), "concurrent_to": F.coalesce("concurrent_to", F.array())}
     )
-    records = staged(records)
+    records = staged(records, compression="zstd")
     anchors = records.where(F.col("record_type").isin("response", "revisit", "resource"))
     response = F.struct(
         "record_type", "refers_to", "http_head", "payload", "payload_bytes", "payload_digest", "stated_digest"
