@@ -9,6 +9,7 @@ from geomart.functions.columns import ColumnOrName
 from geomart.llm.columns import packed_row, row_hash
 from geomart.operators.hot_keys import HotKeys
 from geomart.operators.joins import join_null_safe
+from geomart.scratch import staged
 
 
 def salt_count(df: DataFrame) -> int:
@@ -49,16 +50,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str) ->
     return join_facts(salted, group_facts(salted, [key]).join(table, key), [key], "left")
 
 
-def with_shard(stored: DataFrame, key: str, shards: Column) -> DataFrame:
+def with_shard(rows: DataFrame, key: str, shards: Column) -> DataFrame:
     """Add a ``shard`` below ``shards`` by the hash of ``key``, which should differ between rows.
 
-    Should a great many rows share a key all the same, they are dealt out by their place in storage.
+    Should a great many rows share a key all the same, they are dealt out by their position. The result is then
+    stored, so that every reader and every retried task sees the same shards. ``rows`` is read twice.
     """
-    hot_keys = HotKeys.of(stored, [key])
+    hot_keys = HotKeys.of(rows, [key])
     if not hot_keys:
-        return stored.withColumn("shard", F.pmod(F.xxhash64(key), shards))
-    place = F.when(F.col("_pieces") > 1, F.monotonically_increasing_id())
-    return hot_keys.with_pieces(stored).withColumn("shard", F.pmod(F.xxhash64(key, place), shards)).drop("_pieces")
+        return rows.withColumn("shard", F.pmod(F.xxhash64(key), shards))
+    position = F.when(F.col("_pieces") > 1, F.monotonically_increasing_id())
+    dealt = hot_keys.with_pieces(rows).withColumn("shard", F.pmod(F.xxhash64(key, position), shards))
+    return staged(dealt.drop("_pieces"))
 
 
 def fetch_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:

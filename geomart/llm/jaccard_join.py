@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by rare-first prefix filtering.
 
 1. Every set is ordered by the corpus frequency of its shingles. Most have a prefix of their own and are done.
-2. Documents with equal sets become one class, however many they are.
+2. Documents become one class, however many they are, if their sets differ only in shingles that occur once.
 3. Classes are joined on their prefix shingles. Each such shingle has a *home*, the first class that holds it, and
    a set travels once to each home instead of once per shingle. A crowded home is cut into bounded tiles.
 4. A tile filters and verifies the pairs whose rarest common shingle is at home there, so each pair is verified once.
@@ -32,9 +32,10 @@ _LEAST_LOAD = 256
 
 
 def _classes(candidates: DataFrame) -> DataFrame:
-    """One row per distinct set, named by a ``node``, with its number of ``members`` and the ``first`` of them."""
+    """One row per digest, named by a ``node``, with its number of ``members`` and the ``first`` of them."""
     rank = struct_of(nameless=F.isnull("doc_id"), doc_id="doc_id", row_hash="row_hash", serial="serial")
-    same_for_all = {name: F.first(name) for name in ("n_shingles", "prefix", "shingles", "frequencies")}
+    common = ["n_shingles", "links_own_kind", "prefix", "shingles", "frequencies"]
+    same_for_all = {name: F.first(name) for name in common}
     return group_facts(
         candidates, ["digest"], node=F.min("serial"), members=F.count("*"), first=F.min(rank), **same_for_all
     )
@@ -54,7 +55,7 @@ def _tiles(classes: DataFrame, shingles_per_block: int) -> DataFrame:
         .withColumns({"block": F.pmod(F.hash("node"), "blocks"), "prefix_length": F.size("prefix")})
         .withColumn("other", each_between(0, F.col("blocks") - 1))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("load", "blocks", "other", "digest", "first", "prefix", "salts")
+        .drop("load", "blocks", "other", "digest", "first", "links_own_kind", "prefix", "salts")
     )
 
 
@@ -75,13 +76,15 @@ def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _outcomes(classes: DataFrame, found: DataFrame) -> DataFrame:
-    """Per class: the ``n_links`` of each of its members, and the ``leader`` of its component."""
+    """Per class with links: the ``n_links`` of each of its members, and the ``leader`` of its component."""
     forest = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("child", "parent")
+    own_links = F.when(F.col("links_own_kind"), F.col("members") - 1).otherwise(0)
     placed = (
-        classes.select("digest", "salts", "node", "members", "first")
+        classes.select("digest", "salts", "node", "first", own_links.alias("own_links"))
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(smallest_reachable(forest), "node", "left")
-        .withColumns({"component": F.coalesce("component", "node"), "n_links": or_zero("links") + F.col("members") - 1})
+        .withColumns({"component": F.coalesce("component", "node"), "n_links": or_zero("links") + F.col("own_links")})
+        .where(F.col("n_links") > 0)
     )
     led = with_group_facts(staged(placed), ["component"], "node", leader=F.min("first"))
     return led.select("digest", "salts", "n_links", "leader")
@@ -112,14 +115,16 @@ def similar_groups(
     classes = staged(_classes(candidates))
     found = staged(_verify(_tiles(classes, shingles_per_block), ratio))
 
-    grouped = join_facts(candidates, _outcomes(classes, found), ["digest"]).withColumns(
-        {"component_id": F.col("leader.doc_id"), "kept": F.col("leader.serial") == F.col("serial")}
+    decided = join_facts(candidates, _outcomes(classes, found), ["digest"], "left")
+    is_alone = F.isnull("n_links")
+    return decided.unionByName(sets.where(F.isnull("digest")), allowMissingColumns=True).select(
+        "doc_id",
+        "n_shingles",
+        F.when(is_alone, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("component_id"),
+        or_zero("n_links").alias("n_links"),
+        (is_alone | (F.col("leader.serial") == F.col("serial"))).alias("kept"),
+        "row_hash",
     )
-    alone = sets.where(F.isnull("digest")).withColumns(
-        {"component_id": F.col("doc_id"), "n_links": F.lit(0), "kept": F.lit(True)}
-    )
-    columns = ["doc_id", "n_shingles", "component_id", "n_links", "kept", "row_hash"]
-    return grouped.select(columns).unionByName(alone.select(columns))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -34,6 +34,9 @@ class Tile:
         self.sets, self.lengths, self.span = Ragged(rank[number], shingles.bounds), shingles.lengths, len(rank)
         self.owner = np.repeat(np.arange(len(rows)), self.lengths)
         self.by_owner_and_shingle = self.owner * self.span + self.sets.values
+        self.bitmaps = np.zeros((len(rows), self.span // 64 + 1), np.uint64)
+        word, bit = np.divmod(self.sets.values, 64)
+        np.bitwise_or.at(self.bitmaps, (self.owner, word), 1 << bit.astype(np.uint64))
 
         self.prefix_lengths = rows["prefix_length"].to_numpy()
         postings = ranges(self.sets.bounds[:-1], self.prefix_lengths)
@@ -78,10 +81,7 @@ class Tile:
         return parts.sum(axis=1)
 
     def _overlap(self, own: int, candidates: np.ndarray) -> np.ndarray:
-        is_own = np.zeros(self.span, bool)
-        is_own[self.sets[own]] = True
-        others = self.sets.take(candidates[0])
-        return np.add.reduceat(is_own[others.values], others.bounds[:-1], dtype=np.int64)
+        return np.bitwise_count(self.bitmaps[candidates[0]] & self.bitmaps[own]).sum(axis=1, dtype=np.int64)
 
     def links(self, sides: np.ndarray) -> Iterator[np.ndarray]:
         """For each set in turn, the later sets of another side that reach the threshold with it here."""

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,14 +21,15 @@ from pyspark.sql.types import StructType
 from geomart.functions.columns import or_zero
 from geomart.llm.arrays import Ragged, bounds_of, find, hash_strings, ranges, run_bounds, split_at_blanks
 from geomart.llm.columns import or_empty, row_hash
+from geomart.llm.groups import with_shard
 
 SHARD_BYTES = 6 * 2**20
 
 _ORDERED_SCHEMA = """
     serial long, doc_id long, row_hash long, n_shingles long,
-    digest binary, prefix array<long>, shingles binary, frequencies binary
+    digest binary, links_own_kind boolean, prefix array<long>, shingles binary, frequencies binary
 """
-_TALLY_SCHEMA = "shard long, bucket long, keys binary, counts binary"
+_TALLY_SCHEMA = "shard long, bucket long, steps binary, counts binary"
 
 _ROW_OVERHEAD_BYTES = 256
 _KEY_BITS = 32
@@ -65,25 +67,35 @@ def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return shingles % (buckets << _KEY_BITS)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed. With their bytes sorted by significance, small ones take next to no room."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<u4")
+
+
 def _tally_rows(shards: np.ndarray, counters: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    """One row of packed keys and counts for each run between ``bounds``, which has one shard and one bucket."""
-    keys, counts = (Ragged(part.astype(np.uint32), bounds) for part in (counters, np.minimum(counts, _LARGEST_COUNT)))
+    """One row for each run between ``bounds``, which has one shard and one bucket and rising counters."""
+    keys, counts = Ragged(counters % 2**_KEY_BITS, bounds), Ragged(np.minimum(counts, _LARGEST_COUNT), bounds)
     return pa.table(
         {
             "shard": shards[bounds[:-1]],
             "bucket": counters[bounds[:-1]] >> _KEY_BITS,
-            "keys": pa.array([keys[run].tobytes() for run in range(len(keys))], pa.binary()),
-            "counts": pa.array([counts[run].tobytes() for run in range(len(counts))], pa.binary()),
+            "steps": pa.array([_pack(np.diff(keys[run], prepend=0)) for run in range(len(keys))], pa.binary()),
+            "counts": pa.array([_pack(counts[run]) for run in range(len(counts))], pa.binary()),
         }
     )
 
 
-def _read_tallies(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard, counter and count of every entry of such rows."""
-    keys, counts = (np.frombuffer(b"".join(rows[name].to_pylist()), np.uint32) for name in ("keys", "counts"))
-    entries = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
-    shards, buckets = (np.repeat(rows[name].to_numpy(), entries) for name in ("shard", "bucket"))
-    return shards, buckets << _KEY_BITS | keys, counts
+def _read_tallies(rows: pa.Table) -> np.ndarray:
+    """The shards, counters and counts of all entries of such rows."""
+    entries = [np.empty((3, 0), np.int64)]
+    for row in rows.to_pylist():
+        counters = row["bucket"] << _KEY_BITS | np.cumsum(_unpack(row["steps"]), dtype=np.int64)
+        entries.append([np.full(len(counters), row["shard"]), counters, _unpack(row["counts"])])
+    return np.concatenate(entries, axis=1)
 
 
 def _sum_bucket(rows: pa.Table) -> pa.Table:
@@ -102,7 +114,8 @@ def _ordered_set(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fract
         return {}
     order = shared[np.argsort(frequencies[shared], kind="stable")]
     return {
-        "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
+        "digest": xxhash.xxh3_128_digest(np.append(shingles[shared], len(shingles)).tobytes()),
+        "links_own_kind": len(shared) >= threshold * (2 * len(shingles) - len(shared)),
         "prefix": shingles[order[:shared_in_prefix]],
         "shingles": shingles[order].tobytes(),
         "frequencies": frequencies[order].astype(np.uint32).tobytes(),
@@ -114,7 +127,9 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, shard_byte
 
     Two sets with a similarity of ``threshold`` share one of the ``n - ceil(threshold * n) + 1`` rarest shingles of
     each, its prefix. Shingles that occur once add to no overlap and are left out of ``prefix`` and of the packed
-    arrays ``shingles`` and ``frequencies``. Where that leaves no prefix, these and the set's ``digest`` are null.
+    arrays ``shingles`` and ``frequencies``. Sets that differ in nothing but those have the same ``digest`` and the
+    same similarity to every other set; ``links_own_kind`` tells whether two of them link. Where no prefix is left,
+    all these columns are null.
     """
     rows = docs.select(F.col("doc_id").cast("long"), row_hash(docs).alias("row_hash"), or_empty("text").alias("text"))
     size = rows.agg(or_zero(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES))).first()[0]
@@ -138,7 +153,7 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, shard_byte
             row |= _ordered_set(sets[number], frequencies[number], threshold)
         return pa.Table.from_pylist(described, schema)
 
-    by_shard = rows.withColumn("shard", F.pmod("row_hash", F.lit(shards))).groupBy("shard")
+    by_shard = with_shard(rows, "row_hash", F.lit(shards)).groupBy("shard")
     tallies = by_shard.applyInArrow(count_shard, _TALLY_SCHEMA)
     totals = tallies.groupBy("bucket").applyInArrow(_sum_bucket, _TALLY_SCHEMA)
     return by_shard.cogroup(totals.groupBy("shard")).applyInArrow(order_shard, _ORDERED_SCHEMA)

@@ -57,6 +57,8 @@ def edited_families(seed: int) -> list[tuple]:
     for _ in range(150):
         texts.append(edit(rng.choice(texts)))
     texts += [edit(crowd) for _ in range(60)] + [texts[3]] * 20 + [texts[4].upper().replace(" ", "\n ")]
+    texts += [f"{crowd} {' '.join(f'own{n}x{k}' for k in range(n % 15))}" for n in range(45)]
+    texts += [f"{texts[5][::-1]} {' '.join(f'own{n}y{k}' for k in range(5))}" for n in range(4)]
     rng.shuffle(texts)
     return list(enumerate(texts))
 
@@ -84,6 +86,13 @@ def test_texts_that_share_only_a_passage_never_enter_the_join(spark):
     assert rare_first_sets(docs, 5, Fraction(4, 5)).where("prefix is not null").count() == 0
 
 
+def test_texts_that_differ_only_in_words_of_their_own_are_one_class_whether_they_link_or_not(spark):
+    rows = [(n, f"a b c d e f g h i own{n}") for n in range(3)]
+    rows += [(n, f"j k l m n o p q r s t u v w x y z 0 own{n}") for n in range(3, 5003)]
+    groups = similar_groups(documents(spark, rows), width=1, threshold=0.9)
+    assert bag(groups, "component_id", "n_links") == {(0, 0): 1, (1, 0): 1, (2, 0): 1, (3, 4999): 5000}
+
+
 def test_one_document_of_each_group_stays_with_its_columns_unchanged(spark):
     text = prose(random.Random(5), 100)
     rows = [(None, text), (7, f"{text} more"), (3, text), (3, text), (8, ""), (9, ""), (10, "alone")]
