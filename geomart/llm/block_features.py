@@ -26,9 +26,19 @@ FURNITURE, DECLARED, GUESSED, HEADLINE, LINK_LIST = -14.0, 7.0, 4.0, 12.0, -6.0
 TEXT_PRIOR = {"bias": -2.0, "length": 0.6, "links": -4.0, "sentence": 1.0, "heading": 1.0, "notice": -3.0}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+
+# Names that tell a state or a topic, or that a tool has generated.
+_MEANINGLESS_NAME = re.compile(r"^(has|with|no|is|tag|category)-|[0-9][A-Za-z]")
+
+# The captions of boxes beside an article, and phrases of the notices around it.
+_BOX_CAPTION = re.compile(
+    r"(\d+ )?(advertisement|comentarios|commentaires|kommentare|(reader )?comments?|replies|responses|sponsored"
+    r"|leave a (comment|reply)|most (popular|read)|related( articles| posts| stories)?|share this)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)|subscribe|advertisement")
 _LONGEST_NOTICE = 300
+_SHORTEST_PARAGRAPH = 80
 
 
 @dataclass(frozen=True, slots=True)
@@ -43,33 +53,46 @@ def _name_words(element: Element) -> set[str]:
     if not element.attributes or element.tag in ("html", "body"):
         return set()
     names = " ".join(element.attributes.get(key) or "" for key in ("class", "id", "itemprop")).split()
-    return {word.lower() for name in names if not name.startswith(_STATE_PREFIXES) for word in _NAME_WORD.findall(name)}
+    return {word.lower() for name in names if not _MEANINGLESS_NAME.search(name) for word in _NAME_WORD.findall(name)}
 
 
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def _captioned_boxes(page: Page) -> set[int]:
+    """The elements whose first block is a caption such as "3 comments"."""
+    captions = {number for number, block in enumerate(page.blocks) if _BOX_CAPTION.fullmatch(block.text)}
+    if not captions:
+        return set()
+    first_block = {}
+    for number, block in enumerate(page.blocks):
+        holder = block.element
+        while holder not in first_block:
+            first_block[holder] = number
+            holder = page.elements[holder].parent
+    boxes = {page.elements[page.blocks[number].element].parent for number in captions}
+    return {box for box in boxes if first_block[box] in captions}
+
+
 def _furniture(page: Page, words: list[set[str]], is_title: list[bool]) -> list[bool]:
     """Per block, whether it lies in furniture. A wrapper of the whole article and its own header are not that."""
     sizes, titles = page.totals(len(block.text) for block in page.blocks), page.totals(is_title)
-    in_article, marks = [False] * len(page.elements), []
-    for element, own in zip(page.elements, words):
-        in_article[element.number] = element.tag == "article" or _is_main(element) or in_article[element.parent]
+    captioned, in_article, marks = _captioned_boxes(page), [False] * len(page.elements), []
+    for element, own, size, has_title in zip(page.elements, words, sizes, titles):
+        is_article = element.tag == "article" or _is_main(element)
+        in_article[element.number] = is_article or in_article[element.parent]
         role = element.attributes.get("role")
         signs = own & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
-        wraps = sizes[element.number] > sizes[0] / 2 and element.tag not in FURNITURE_TAGS - {"form"}
+        wraps = size > sizes[0] / 2 and element.tag not in FURNITURE_TAGS - {"form"}
         heads = signs == {"header"} and (in_article[element.number] or bool(own & CONTENT_WORDS - {"main"}))
-        marks.append(bool(signs) and not _is_main(element) and not (titles[element.number] and (wraps or heads)))
+        is_signed = bool(signs) and not _is_main(element) and not (has_title and (wraps or heads))
+        marks.append(is_signed or element.number in captioned and size < sizes[0] and not (has_title or is_article))
     return page.within(marks)
 
 
-def _core(page: Page, words: list[set[str]], prose: list[float], is_title: list[bool]) -> tuple[set[int], float]:
-    """The elements that hold the article, and the weight of that finding.
-
-    Containers that the page declares count if they hold its title or a third of its prose. Failing those, the guess
-    is the innermost element with the title and a quarter of the prose, or with most of the prose if there is no title.
-    """
+def _declared_core(page: Page, words: list[set[str]], prose: list[float], is_title: list[bool]) -> set[int]:
+    """The containers that the page calls its article, if they hold its title and more, or a third of its prose."""
     amounts, titles, counts = page.totals(prose), page.totals(is_title), page.totals(amount > 0 for amount in prose)
     substantial = [
         element
@@ -78,15 +101,19 @@ def _core(page: Page, words: list[set[str]], prose: list[float], is_title: list[
     ]
     for declares in (lambda element: element.tag == "article", _is_main):
         if declared := {element.number for element in substantial if declares(element)}:
-            return declared, DECLARED
+            return declared
     named = [element.number for element in substantial if words[element.number] & CONTENT_WORDS]
-    if named:
-        innermost = max((number for number in named if titles[number]), default=0)
-        return {number for number in named if number >= innermost}, DECLARED
-    least = amounts[0] / 4 if titles[0] else amounts[0] * 2 / 3
-    titled = (number for number, title in enumerate(titles) if title or not titles[0])
-    holder = max((number for number in titled if amounts[number] >= least and counts[number] > 1), default=0)
-    return {holder}, 0.0 if page.elements[holder].tag in ("", "html", "body") and len(page.blocks) > 1 else GUESSED
+    innermost = max((number for number in named if titles[number]), default=0)
+    return {number for number in named if number >= innermost}
+
+
+def _guessed_core(page: Page, prose: list[float], is_title: list[bool]) -> set[int]:
+    """The innermost part of the page with the title and some paragraphs, or else with most of the prose."""
+    amounts, titles = page.totals(prose), page.totals(is_title)
+    blocks, paragraphs = page.totals(1 for _ in prose), page.totals(amount >= _SHORTEST_PARAGRAPH for amount in prose)
+    parts = [number for number, count in enumerate(blocks) if 1 < count < blocks[0]]
+    titled = [n for n in parts if titles[n] and (paragraphs[n] > 2 or amounts[n] >= amounts[0] / 4)]
+    return set((titled or [n for n in parts if amounts[n] > amounts[0] / 2])[-1:])
 
 
 def _text_features(block: Block, tag: str) -> tuple[float, ...]:
@@ -103,7 +130,9 @@ def gather_evidence(page: Page) -> list[Evidence]:
     furniture = _furniture(page, words, [tag == "h1" for tag in tags])
     is_title = [tag == "h1" and not aside for tag, aside in zip(tags, furniture)]
     prose = [0 if aside else len(block.text) * (1 - block.link_share) for block, aside in zip(page.blocks, furniture)]
-    core, weight = _core(page, words, prose, is_title)
+    declared = _declared_core(page, words, prose, is_title)
+    core = declared or _guessed_core(page, prose, is_title)
+    weight = DECLARED if declared else GUESSED if core else 0.0
     inside = page.within(element.number in core for element in page.elements)
     core_has_title = any(title and within for title, within in zip(is_title, inside))
 

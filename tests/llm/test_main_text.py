@@ -30,6 +30,9 @@ LAYOUTS = {
         <div class="comment-list"><p>{REMARK}<p>{REMARK}<p>{REMARK}</div>""",
     "nameless boxes": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>Most read</h3>{LINKS}</div></div>
         <div>&copy; 2020 The Site. All rights reserved.</div>""",
+    "generated names": f"""<div class="c91f">{LINKS}</div><div class="x3ad9f">{STORY}
+        <div class="b7e2"><h3>12 comments</h3><div><b>Ann</b><p>{REMARK}</p></div></div></div><div>{REMARK}</div>""",
+    "no main heading": f"<div>{LINKS}</div><div>{STORY.replace('h1', 'h2')}</div><div><p>{REMARK}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Contact us | Imprint</table>",
     "flat": f"{LINKS}{STORY}<p><a href='/top'>Back to top</a></p>",
     "form around all": f"<form id='page'><div class='nav'>{LINKS}</div><div>{STORY}</div></form>",
