@@ -22,8 +22,8 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 # The log odds of content that each finding about the markup adds.
 FURNITURE, DECLARED, GUESSED, HEADLINE, LINK_LIST = -14.0, 7.0, 4.0, 12.0, -6.0
 
-# The features of a block's own text, with the weights that they have before any training.
-TEXT_PRIOR = {"bias": -2.0, "length": 0.6, "links": -4.0, "sentence": 1.0, "heading": 1.0, "notice": -3.0}
+# The features of a block's own text, each from 0 to 1, with the weights that they have before any training.
+TEXT_PRIOR = {"bias": -2.0, "length": 4.2, "links": -4.0, "sentence": 1.0, "heading": 1.0, "notice": -3.0}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -117,10 +117,10 @@ def _guessed_core(page: Page, prose: list[float], is_title: list[bool]) -> set[i
 
 
 def _text_features(block: Block, tag: str) -> tuple[float, ...]:
-    length = min((block.text.count(" ") + 1).bit_length(), 7)
+    length = min((block.text.count(" ") + 1).bit_length() / 7, 1.0)
     sentence = block.text.rstrip("\"'”’»)").endswith((".", "!", "?", "…", "。"))
     notice = len(block.text) <= _LONGEST_NOTICE and _NOTICE.search(block.text.lower()) is not None
-    return 1.0, float(length), round(block.link_share, 1), float(sentence), float(tag in HEADING_TAGS), float(notice)
+    return 1.0, length, round(block.link_share, 1), float(sentence), float(tag in HEADING_TAGS), float(notice)
 
 
 def gather_evidence(page: Page) -> list[Evidence]:
