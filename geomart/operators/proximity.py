@@ -17,6 +17,7 @@ from geomart.functions.clock import HOUR, micros_in, slot_of, to_micros
 from geomart.functions.columns import or_zero, stack, struct_of
 from geomart.functions.earth import to_degrees
 from geomart.operators.align import union_all
+from geomart.operators.dedupe import keep_one
 from geomart.operators.joins import skew_join
 from geomart.operators.reach import cover_reach, nodes_of_scene, pairs_within_reach, point_node
 from geomart.scratch import checkpointed
@@ -101,8 +102,9 @@ def with_latest_event_near(
 ) -> DataFrame:
     """Add only the ``previous`` event of ``with_events_near``, searching no further back than each row needs.
 
-    A short window comes first, and only the rows that it leaves unanswered go on to a longer one. A busy address is
-    thus settled in many short slots, and long windows are searched only where little happens.
+    A short window comes first, and only the rows that it leaves unanswered go on to a longer one. Nothing happened
+    just before those, so only the last event of each place and short slot can matter to them. A busy address is thus
+    settled in many short slots, and has only a few events in a long one.
     """
     windows, answered = [before], []
     while windows[-1] > _FIRST_WINDOW:
@@ -111,6 +113,8 @@ def with_latest_event_near(
         searched = checkpointed(with_events_near(rows, events, metres, window, timedelta(0), by).drop("events", "next"))
         answered.append(searched if window == before else searched.where(F.isnotnull("previous")))
         rows = searched.where(F.isnull("previous")).drop("previous")
+        slotted = events.withColumn("_slot", slot_of("micros", window))
+        events = keep_one(slotted, ["x", "y", "_slot", *by], [F.desc("micros"), "event"]).drop("_slot")
     return union_all(answered)
 
 

@@ -74,7 +74,6 @@ def _merge(spans: DataFrame) -> DataFrame:
 
 
 def _update_episodes(draft: Draft, batch: DataFrame, period: Period) -> None:
-    batch = checkpointed(batch)
     sightings = batch.where(F.isnotnull("datetime")).select(*_CALL, "datetime")
     calls = batch.where(F.isnull("datetime")).select(*_CALL, "first_time", *LANDINGS)
     spans, kept = _note_sightings(draft, sightings, calls, period), None

@@ -13,7 +13,6 @@ from geomart.plans.mart.cleaning import standardize
 from geomart.plans.mart.flat import incident_records
 from geomart.plans.mart.neighborhoods import FEATURE, read_map_index, with_neighborhood
 from geomart.schemas import TEXT, table
-from geomart.scratch import checkpointed
 from geomart.sinks.releases import Draft
 from geomart.sources.csv_files import rows_by_position
 from geomart.sources.landing import extracts_of
@@ -66,7 +65,7 @@ def start_crime_upsert(
     """Keep one stored row per crime report, which only a record with a higher id replaces."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = checkpointed(batch.select(CRIME.key, "newest.*", *LANDINGS))
+        changed = batch.select(CRIME.key, "newest.*", *LANDINGS)
         Upsert(draft, CURRENT_REPORTS, changed, [CRIME.key], period).write(changed)
 
     records = standardize(CRIME, stream_feeds(spark, landing, [CRIME])[CRIME])

@@ -8,6 +8,7 @@ What a job must remember of each key lies in Spark's state store. Tables that ch
 must stay the same for a ``root``, and a batch reads and replaces only the periods that it touches.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from geomart.feeds import Feed
 from geomart.schemas import RAW_TABLES
+from geomart.scratch import checkpointed
 from geomart.session import setting
 from geomart.sinks.releases import Draft, Release
 from geomart.sources.tables import FeedRows
@@ -50,19 +52,29 @@ def start_appending(stream: DataFrame, root: str, name: str, interval: str | Non
     return _writer(stream, f"{root}/checkpoints/{name}", interval).format("parquet").start(f"{root}/{name}")
 
 
+def _stored_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch computed once, in the caller's session: that of a stateful stream runs without adaptive execution."""
+    name = f"batch_{uuid.uuid4().hex}"
+    checkpointed(batch).createGlobalTempView(name)
+    stored = spark.table(f"global_temp.{name}")
+    spark.catalog.dropGlobalTempView(name)
+    return stored
+
+
 def start_applying(
     stream: DataFrame, root: str, apply: Callable[[Draft, DataFrame], None], interval: str | None
 ) -> StreamingQuery:
     """Let ``apply`` change the tables under ``root`` for each batch, and publish the changes as one release.
 
-    Batch n makes release n + 1. If Spark repeats a published batch after a stop, the tables are left as they are.
+    It may read the batch any number of times. Batch n makes release n + 1. If Spark repeats a published batch after
+    a stop, the tables are left as they are.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if Release.numbered(spark, root, batch_id + 1) is None:
             draft = Release.numbered(spark, root, batch_id).draft()
-            apply(draft, batch)
+            apply(draft, _stored_batch(spark, batch))
             draft.publish()
         else:
             # Streaming state is only saved for a batch that was read to its end.

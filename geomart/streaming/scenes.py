@@ -11,7 +11,6 @@ from geomart.functions.earth import is_located
 from geomart.operators.proximity import place_and_time, with_labels_near
 from geomart.plans.mart.flat import incident_records, is_from
 from geomart.plans.spatial.encounters import SCENE_METRES, SCENE_WINDOW
-from geomart.scratch import checkpointed
 from geomart.sinks.releases import Draft, labels_of
 from geomart.sources.tables import read_feeds
 from geomart.streaming.loading import RECORD_KEY
@@ -24,9 +23,8 @@ SCENE_MATCHES = "scene_matches"
 MATCH_WITHIN_DAYS = 7
 
 
-def _match_scenes(draft: Draft, batch: DataFrame, period: Period) -> None:
+def _match_scenes(draft: Draft, new: DataFrame, period: Period) -> None:
     own, near = period_of("datetime", period), periods_within("datetime", SCENE_WINDOW, period)
-    new = checkpointed(batch)
     grown = labels_of(new, own)
     draft.replace_parts(SCENE_RECORDS, grown, new, own, kept=draft.read(SCENE_RECORDS, grown, like=new))
 

@@ -11,7 +11,6 @@ from geomart.functions.columns import is_true
 from geomart.operators.polygon_index import PolygonIndex
 from geomart.plans.mart.flat import INCIDENT_KEY, incident_records
 from geomart.plans.mart.neighborhoods import read_map_index, with_neighborhood
-from geomart.scratch import checkpointed
 from geomart.sinks.counts import add_to_counts, count_changes
 from geomart.sinks.releases import Draft
 from geomart.sources.tables import read_feeds
@@ -72,7 +71,7 @@ def start_daily_totals(
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = checkpointed(batch.select(*INCIDENT_KEY, "newest.*", *LANDINGS))
+        changed = batch.select(*INCIDENT_KEY, "newest.*", *LANDINGS)
         ledger = Upsert(draft, COUNTED_INCIDENTS, changed, INCIDENT_KEY, period)
         changes = count_changes(ledger.replaced(), changed, "incidents").drop("incident_key", *LANDINGS)
         add_to_counts(draft, DAILY_TOTALS, changes, "incidents", period_of("incident_date", period))
