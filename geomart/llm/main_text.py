@@ -78,7 +78,8 @@ def fit_block_classifier(pages: DataFrame, most_pages: int = TRAINING_PAGES) ->
     """The weights of the text features, learned from a repeatable sample of at most ``most_pages`` whole pages.
 
     The labels are the blocks that their markup declares to be article or furniture; what is learned from them decides
-    where the markup is silent. Only the counts of the few possible feature patterns leave the cluster.
+    where the markup is silent. Both labels weigh the same, since how much furniture a site declares says nothing
+    about its other blocks. Only the counts of the few possible feature patterns leave the cluster.
     """
 
     def labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +92,14 @@ def fit_block_classifier(pages: DataFrame, most_pages: int = TRAINING_PAGES) ->
     pages = pages.select(or_empty("html").alias("html"))
     sample = bounded_sample(pages, F.xxhash64("html"), pages.count(), most_pages)
     patterns = sample.mapInArrow(labelled_blocks, "features array<double>, is_content boolean").groupBy("features")
-    counted = sorted(patterns.agg(F.count_if("is_content"), F.count("*")).collect())
-    if not counted:
+    counted = sorted(patterns.agg(F.count_if("is_content"), F.count_if(~F.col("is_content"))).collect())
+    counts = np.array([row[1:] for row in counted]).reshape(-1, 2)
+    if not counts.any(axis=0).all():
         return UNTRAINED_WEIGHTS
-    features, content, totals = map(np.array, zip(*counted))
-    strength = _PRIOR_STRENGTH + _PRIOR_STRENGTH_PER_BLOCK * totals.sum()
-    return tuple(fit_logistic(features, content, totals, np.array(UNTRAINED_WEIGHTS), strength).tolist())
+    content, furniture = (counts / counts.sum(axis=0) * counts.sum() / 2).T
+    features, prior = np.array([row.features for row in counted]), np.array(UNTRAINED_WEIGHTS)
+    strength = _PRIOR_STRENGTH + _PRIOR_STRENGTH_PER_BLOCK * counts.sum()
+    return tuple(fit_logistic(features, content, content + furniture, prior, strength).tolist())
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = UNTRAINED_WEIGHTS) -> DataFrame:
