@@ -69,8 +69,8 @@ def fetch_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Repeated rows are reduced to one before the only shuffle of the texts, so they multiply nothing.
     """
-    rows = docs.select(F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("key"), packed_row())
-    return decisions.withColumn("key", F.struct("doc_id", "row_hash")).join(rows.dropDuplicates(["key"]), "key")
+    rows = docs.select(F.concat_ws(":", "doc_id", row_hash(docs)).alias("key"), packed_row()).dropDuplicates(["key"])
+    return decisions.withColumn("key", F.concat_ws(":", "doc_id", "row_hash")).join(rows, "key")
 
 
 def bounded_sample(rows: DataFrame, draw: Column, total: int, most: int) -> DataFrame:
