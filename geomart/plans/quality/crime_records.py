@@ -86,7 +86,7 @@ def repair_leftovers(rows: DataFrame) -> DataFrame:
     return rotate_left(distinct_records(missed), SHIFTED_COLUMNS, F.lit(True)).drop("landed_at")
 
 
-def current_offenses(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def current_offenses(rows: DataFrame, columns: Sequence[str] = tuple(_OFFENSE_CLASS)) -> DataFrame:
     """Those columns of the newest record of every offense of every numbered report."""
     offense = ["report_number", "offense_id"]
     numbered = repair_crime_rows(rows.where(F.isnotnull("report_number")))
@@ -95,7 +95,7 @@ def current_offenses(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def offense_bridge(rows: DataFrame) -> DataFrame:
     """The current offenses, with weights that add up to 1 per report and a mark on the one in the mart."""
-    offenses = checkpointed(current_offenses(rows, _OFFENSE_CLASS))
+    offenses = checkpointed(current_offenses(rows))
     return (
         with_group_aggregates(offenses, ["report_number"], report_offenses=F.count("*"), newest=F.max("record_id"))
         .withColumns({"weight": 1 / F.col("report_offenses"), "in_mart": F.col("record_id") == F.col("newest")})
