@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from geomart.llm.arrays import Ragged, find, hash_strings, portions, split_into_terms, text_portions
+from geomart.llm.arrays import Ragged, find, hash_strings, split_into_terms, text_portions
 from geomart.llm.logistic import sigmoid
 
 WIDTHS = (1, 2, 3)
@@ -78,13 +78,19 @@ class TextNetwork:
         )
 
     def logits(self, features: np.ndarray, words: Ragged) -> np.ndarray:
-        """The log odds of label 1 for texts given as numbers of terms with these feature hashes."""
-        vectors, peaks = self._embed(self.rows_of(features)), []
-        for part in portions(words.lengths + _PADDING, _WORDS_AT_ONCE):
-            padded = _padded(words.part(part))
-            responses = self._responses(vectors.take(padded.values, axis=0))
-            peaks.append(np.maximum.reduceat(responses, padded.bounds[:-1], axis=1).T)
-        return np.maximum(np.vstack(peaks) + self.biases, 0) @ self.weights + self.intercept
+        """The log odds of label 1 for texts given as numbers of terms with these feature hashes.
+
+        The filters pass over a fixed number of words at a time, so a long text needs no more room than short ones.
+        """
+        vectors, padded = self._embed(self.rows_of(features)), _padded(words)
+        peaks = np.full((len(words), len(self.biases)), -np.inf)
+        for start in range(0, padded.bounds[-1], _WORDS_AT_ONCE):
+            stop = min(start + _WORDS_AT_ONCE, padded.bounds[-1])
+            responses = self._responses(vectors.take(padded.values[start : stop + _PADDING], axis=0))
+            texts = slice(np.searchsorted(padded.bounds, start, "right") - 1, np.searchsorted(padded.bounds, stop))
+            highest = np.maximum.reduceat(responses, np.maximum(padded.bounds[texts] - start, 0), axis=1)
+            peaks[texts] = np.maximum(peaks[texts], highest.T)
+        return np.maximum(peaks + self.biases, 0) @ self.weights + self.intercept
 
     def gradients(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray]:
         """Of the mean log loss on padded texts: the gradients of the dense arrays, and that of each word's vector.

@@ -138,11 +138,12 @@ class _BlockParser(HTMLParser):
 def parse_page(html: str) -> Page:
     """The visible text blocks of any HTML, with character references decoded and white space collapsed.
 
-    Missing end tags are implied and stray ones ignored. Nothing recurses, so any depth of nesting will do.
+    Missing end tags are implied and stray ones ignored. Nothing recurses, so any depth of nesting will do. A tag or
+    comment that never ends takes the rest of the page, as in a browser; closing the parser would instead search for
+    its end again from every character.
     """
     parser = _BlockParser()
-    parser.feed(re.sub(r"&#0*(\d{0,8})\d*", _shortened_reference, html))
-    parser.close()
+    parser.feed(re.sub(r"&#0*(\d{0,8})\d*", _shortened_reference, html) + "\n")
     parser.end_block()
     return parser.page
 

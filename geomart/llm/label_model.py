@@ -19,7 +19,7 @@ _ASSUMED_CASES = 20
 _ACCURACY_RANGE = (0.55, 0.98)
 _RATE_RANGE = (0.25, 0.4)
 
-_MOST_ROUNDS = 500
+_MOST_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def fit_label_model(votes: np.ndarray, groups: np.ndarray, counts: np.ndarray, g
     """
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     model = LabelModel(np.full(votes.shape[1], _ASSUMED_ACCURACY), np.full(group_count, _ASSUMED_RATE))
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_STEPS):
         real = counts * model.posterior(votes, groups)
         right = real @ (votes > 0) + (counts - real) @ (votes < 0)
         real_in_group, in_group = np.bincount(groups, real, group_count), np.bincount(groups, counts, group_count)

@@ -24,6 +24,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 FAN_IN = 256
 
+# Every row draws one of this many tickets, which decides its salt and its leaf of the tree.
 _TICKETS = 2**62
 
 

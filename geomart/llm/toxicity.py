@@ -27,6 +27,9 @@ TRAINING_TEXTS_PER_LABEL = 4000
 TRAINING_BYTES_PER_LABEL = 12 * 2**20
 MOST_LANGUAGES = 1000
 
+# No single text may take up more than one part in this many of a label's training sample.
+_FEWEST_TEXTS = 50
+
 _FOLDS = 3
 _LOGIT_STEP = 0.125
 _LOGIT_RANGE = 30.0
@@ -68,7 +71,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_b
     for toxic, total in known.groupBy("toxic").count().collect():
         room = most_bytes
         for row in bounded_sample(known.where(F.col("toxic") == toxic), F.col("draw"), total, most_texts).collect():
-            if row.bytes <= room:
+            if row.bytes <= min(room, most_bytes / _FEWEST_TEXTS):
                 room -= row.bytes
                 chosen.append((row.draw, toxic))
     sample = drawn.join(F.broadcast(small_frame(docs.sparkSession, chosen, "draw long, toxic int")), "draw")
@@ -121,8 +124,9 @@ def fit_toxicity(
     """Learn from the ``docs`` (``doc_id``, ``text``, ``lang``) that ``labels`` (``doc_id``, ``toxic``) cover.
 
     The networks are trained on a repeatable sample of at most ``texts_per_label`` documents and ``bytes_per_label``
-    of text for each label. Scores and thresholds are then calibrated on all labelled documents. The
-    ``MOST_LANGUAGES`` languages with the most labels get their own threshold, and all others ``base_threshold``.
+    of text for each label, without texts that would fill over a fiftieth of it. Scores and thresholds are then
+    calibrated on all labelled documents. The ``MOST_LANGUAGES`` languages with the most labels get their own threshold,
+    and all others ``base_threshold``.
 
     Labels with a null in either column are ignored, and a document with several is toxic if any says so. Without
     labels every text gets a low score.

@@ -85,6 +85,7 @@ def test_no_markup_is_too_broken(parts):
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert page_text("<article>" + f"<p>{FIRST}<div class=ad>Buy</div>" * 10_000) == "\n".join([FIRST] * 10_000)
     assert page_text("<div>" * 20_000 + FIRST + "&#" + "9" * 5000 + ";") == FIRST + "�"
+    assert page_text(f"<p>{FIRST} &amp" + "<a " * 200_000) == page_text(f"<p>{FIRST} &amp") == f"{FIRST} &"
 
 
 def test_a_trained_classifier_handles_all_layouts_and_odd_rows(spark):

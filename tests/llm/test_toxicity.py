@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from geomart.llm import convolution
 from geomart.llm.convolution import network_logits, train_network
 from geomart.llm.logistic import logit
 from geomart.llm.toxicity import best_threshold, drop_toxic, fit_toxicity, score_toxicity
@@ -51,9 +52,11 @@ def test_insults_at_the_end_of_a_very_long_text_are_found_in_any_case_and_punctu
     assert bag(drop_toxic(docs, model), "doc_id") == {(1,): 1}
 
 
-def test_a_score_depends_on_nothing_but_its_own_text(model):
+@pytest.mark.parametrize("words_at_once", [1, 3, 1000])
+def test_a_score_depends_on_nothing_but_its_own_text(model, monkeypatch, words_at_once):
     texts = ["", "zorblax", "", "ka", "fnordle ka lo", "mi"]
     alone = np.hstack([network_logits(model.networks, pa.array([text])) for text in texts])
+    monkeypatch.setattr(convolution, "_WORDS_AT_ONCE", words_at_once)
     assert network_logits(model.networks, pa.array(texts)) == pytest.approx(alone, abs=1e-4)
 
 
