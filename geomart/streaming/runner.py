@@ -73,7 +73,9 @@ def start_applying(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if Release.numbered(spark, root, batch_id + 1) is None:
-            draft = Release.numbered(spark, root, batch_id).draft()
+            if (previous := Release.numbered(spark, root, batch_id)) is None:
+                raise LookupError(f"the checkpoint is at batch {batch_id}, but {root} lacks the release before it")
+            draft = previous.draft()
             apply(draft, _stored_batch(spark, batch))
             draft.publish()
         else:
