@@ -53,12 +53,15 @@ def start_appending(stream: DataFrame, root: str, name: str, interval: str | Non
 
 
 def _stored_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """The batch computed once, in the caller's session: that of a stateful stream runs without adaptive execution."""
+    """The batch computed once, in as many partitions as its size calls for rather than as many as the state has.
+
+    It is handed to the caller's session, because that of a stateful stream runs without adaptive execution.
+    """
     name = f"batch_{uuid.uuid4().hex}"
-    checkpointed(batch).createGlobalTempView(name)
-    stored = spark.table(f"global_temp.{name}")
+    batch.createGlobalTempView(name)
+    rows = spark.table(f"global_temp.{name}")
     spark.catalog.dropGlobalTempView(name)
-    return stored
+    return checkpointed(rows.hint("rebalance"))
 
 
 def start_applying(
