@@ -44,6 +44,17 @@ def _slab_crossings(edges: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray,
     return edge[order], slab[order], lower[order], upper[order]
 
 
+def _entering(outlines: np.ndarray) -> np.ndarray:
+    """1 where a crossing leads into its outline and -1 where it leads out, which the crossings of each do in turn.
+
+    Rounding can leave one without a partner in a sliver of a slab. It gets 0, lest it upset the slabs after it.
+    """
+    order = np.argsort(outlines, kind="stable")
+    first, end = (np.searchsorted(outlines[order], outlines, side) for side in ("left", "right"))
+    place = np.argsort(order)
+    return np.where((place - first) % 2, -1, place + 1 < end)
+
+
 def covered_shares(edges: np.ndarray, pairs: int) -> np.ndarray:
     """For many pairs of geometries at once, the exact share of the first one's area that lies inside the second.
 
@@ -71,8 +82,8 @@ def covered_shares(edges: np.ndarray, pairs: int) -> np.ndarray:
             break
         heights = finer
 
-    polygon, entering = edges[edge, 1], np.empty(len(edge), int)
-    entering[np.lexsort([polygon, slab])] = 1 - np.arange(len(edge)) % 2 * 2
+    polygon = edges[edge, 1]
+    entering = _entering(slab + 1j * polygon)
     in_first, in_second = (np.cumsum(entering * side)[:-1] > 0 for side in (polygon >= 0, polygon < 0))
     areas = (below + above) / 2 * np.diff(heights.imag)[slab[:-1]] * in_first
     whole, shared = (np.bincount(edges[edge[:-1], 0].astype(int), part, pairs) for part in (areas, areas * in_second))

@@ -12,6 +12,7 @@ import pytest
 from geomart.functions.earth import METRES_PER_DEGREE
 from geomart.operators.box_join import join_boxes
 from geomart.operators.joins import BROADCAST_LIMIT_BYTES
+from geomart.operators.kernels import covered_shares
 from geomart.operators.nearest import with_nearest_shape
 from geomart.operators.overlay import overlay
 from geomart.operators.polygon_index import PolygonIndex
@@ -127,6 +128,14 @@ def test_overlay_shares_are_exact_and_touching_shapes_give_no_row(spark):
     assert {(parcel, shape): share for parcel, shape, share in found} == pytest.approx(expected)
 
 
+def test_an_edge_without_a_partner_does_not_upset_the_next_pair_of_a_batch():
+    def walls(pair, polygon_no, *xs):
+        return [[pair, polygon_no, x, 0, x, 1, -np.inf, np.inf] for x in xs]
+
+    edges = walls(0, 0, 0, 4) + walls(0, -1, 9) + walls(1, 0, 0, 4) + walls(1, -1, 3, 9)
+    assert covered_shares(np.array(edges), 2).tolist() == [0, 0.25]
+
+
 def test_overlay_agrees_with_counting_points(spark):
     dice = random.Random(2)
     cover = [[[star(dice, 0, 0, 24, 300), star(dice, 2, 0, 6, 40)]], [[scribble(dice, -30, -30, 60)] for _ in range(2)]]
