@@ -65,8 +65,24 @@ class Ragged:
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         return cls(pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy()))
 
-    def to_arrow(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
+    @classmethod
+    def unpack(cls, packed: pa.Array | pa.ChunkedArray) -> "Ragged":
+        """The inverse of ``pack``."""
+        digits = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint8)
+        bounds = np.append(0, np.flatnonzero(digits < 128) + 1)
+        shifts = 7 * ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
+        values = np.add.reduceat((digits & 127) << shifts, bounds[:-1])
+        return cls(values, np.searchsorted(bounds, bounds_of(pc.binary_length(packed).to_numpy())))
+
+    def pack(self) -> pa.BinaryArray:
+        """Each list of 32-bit numbers as bytes of seven bits, lowest first, so that small numbers take little room."""
+        rests = self.values.astype(np.uint32)[:, None] >> np.arange(0, 32, 7, dtype=np.uint32)
+        needed = rests > 0
+        needed[:, 0] = True
+        rests = rests[needed]
+        digits = (rests & 127).astype(np.uint8) | (rests > 127).view(np.uint8) << 7
+        offsets = np.append(0, np.flatnonzero(digits < 128) + 1)[self.bounds].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(digits)])
 
     def __len__(self) -> int:
         return len(self.bounds) - 1

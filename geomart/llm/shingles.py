@@ -1,8 +1,8 @@
 """The word shingles of every document, ordered by how rare they are in the whole corpus.
 
-There are a hundred times more shingles than documents, so they never become rows. Documents are dealt into shards;
-each shard counts its shingles and sends the counts, as packed arrays, to the buckets that sum them; and each bucket
-answers only for the shingles that occur more than once. A shingle in every document costs one entry per shard.
+Documents are dealt into shards. Each shard counts its shingles and sends the counts to the buckets that sum them, with
+all those for one bucket packed into one row; and each bucket answers only for the shingles that occur more than once.
+A shingle in every document thus costs one entry per shard.
 """
 
 import math
@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,35 +66,27 @@ def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return shingles % (buckets << _KEY_BITS)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed. With their bytes sorted by significance, small ones take next to no room."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<u4")
-
-
 def _tally_rows(shards: np.ndarray, counters: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
     """One row for each run between ``bounds``, which has one shard and one bucket and rising counters."""
-    keys, counts = Ragged(counters % 2**_KEY_BITS, bounds), Ragged(np.minimum(counts, _LARGEST_COUNT), bounds)
+    starts, steps = bounds[:-1], np.diff(counters, prepend=0)
+    steps[starts] = counters[starts] % 2**_KEY_BITS
     return pa.table(
         {
-            "shard": shards[bounds[:-1]],
-            "bucket": counters[bounds[:-1]] >> _KEY_BITS,
-            "steps": pa.array([_pack(np.diff(keys[run], prepend=0)) for run in range(len(keys))], pa.binary()),
-            "counts": pa.array([_pack(counts[run]) for run in range(len(counts))], pa.binary()),
+            "shard": shards[starts],
+            "bucket": counters[starts] >> _KEY_BITS,
+            "steps": Ragged(steps, bounds).pack(),
+            "counts": Ragged(np.minimum(counts, _LARGEST_COUNT), bounds).pack(),
         }
     )
 
 
-def _read_tallies(rows: pa.Table) -> np.ndarray:
+def _read_tallies(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shards, counters and counts of all entries of such rows."""
-    entries = [np.empty((3, 0), np.int64)]
-    for row in rows.to_pylist():
-        counters = row["bucket"] << _KEY_BITS | np.cumsum(_unpack(row["steps"]), dtype=np.int64)
-        entries.append([np.full(len(counters), row["shard"]), counters, _unpack(row["counts"])])
-    return np.concatenate(entries, axis=1)
+    steps = Ragged.unpack(rows["steps"])
+    climbed = bounds_of(steps.values)
+    origins = (rows["bucket"].to_numpy() << _KEY_BITS) - climbed[steps.bounds[:-1]]
+    counters = climbed[1:] + np.repeat(origins, steps.lengths)
+    return np.repeat(rows["shard"].to_numpy(), steps.lengths), counters, Ragged.unpack(rows["counts"]).values
 
 
 def _sum_bucket(rows: pa.Table) -> pa.Table:

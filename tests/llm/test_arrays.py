@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from geomart.llm.arrays import Ragged, find, portions, split_at_blanks, split_into_terms
+from geomart.llm.arrays import Ragged, bounds_of, find, portions, split_at_blanks, split_into_terms
 from tests.llm.support import words_of
 
 
@@ -31,3 +31,10 @@ def test_portions_cover_all_items_and_only_a_single_item_exceeds_the_limit(sizes
 def test_absent_keys_are_found_past_the_end():
     assert find(np.array([2, 5, 9]), np.array([9, 1, 5, 10, 3])).tolist() == [2, 3, 1, 3, 3]
     assert find(np.array([], int), np.array([1])).tolist() == [0]
+
+
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1), max_size=5), max_size=5))
+def test_packed_numbers_come_back_exactly(lists):
+    values = np.array([number for numbers in lists for number in numbers], np.int64)
+    unpacked = Ragged.unpack(Ragged(values, bounds_of([len(numbers) for numbers in lists])).pack())
+    assert [unpacked[number].tolist() for number in range(len(unpacked))] == lists
