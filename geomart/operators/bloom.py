@@ -49,6 +49,10 @@ class KeyFilter:
         """All rows with a wanted key, and a few others, without a shuffle."""
         return rows.join(self.words, self.is_set, "left_semi")
 
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``likely``, without a shuffle. None of them has a wanted key."""
+        return rows.join(self.words, self.is_set, "left_anti")
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows with a wanted key."""
         return join_null_safe(self.likely(rows), self.wanted, self.keys, "left_semi")
@@ -56,4 +60,4 @@ class KeyFilter:
     def others(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows without a wanted key, nearly all of them without a shuffle."""
         strangers = join_null_safe(self.likely(rows), self.wanted, self.keys, "left_anti")
-        return rows.join(self.words, self.is_set, "left_anti").unionByName(strangers)
+        return self.ruled_out(rows).unionByName(strangers)

@@ -22,3 +22,4 @@ def test_rows_are_split_exactly_even_by_an_overfull_filter(rows, most_words):
     keys = KeyFilter.of(rows.where(is_wanted), ["key"], most_words)
     assert bag(keys.matching(rows)) == bag(rows.where(is_wanted))
     assert bag(keys.others(rows)) == bag(rows.where(~is_wanted))
+    assert bag(keys.likely(rows)) + bag(keys.ruled_out(rows)) == bag(rows)
