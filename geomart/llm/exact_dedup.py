@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from geomart.functions.columns import struct_of
 from geomart.llm.columns import or_empty, packed_row, row_hash, unpack_row
 from geomart.llm.groups import group_facts, per_salt, salt_count, with_salt
+from geomart.operators.bloom import KeyFilter
 from geomart.scratch import staged
 
-# A digest and its salt take about 100 bytes, so this bounds the broadcast at about 25 MB.
-MOST_BROADCAST_DIGESTS = 250_000
+# Bounds the broadcast Bloom filter at about 40 MB, which screens well for up to six million repeated digests.
+MOST_FILTER_WORDS = 2**20
 
 # monotonically_increasing_id() holds the partition above this many bits.
 _ROW_BITS = 33
@@ -25,6 +26,21 @@ def collapse_blanks(text: Column) -> Column:
     return F.regexp_replace(or_empty(text), _UNTIDY_BLANKS, " ")
 
 
+def _split_by_repeats(digested: DataFrame, most_filter_words: int) -> tuple[DataFrame, DataFrame]:
+    """The salted rows whose ``digest`` occurs once, and the others, which are stored and get a unique ``serial``.
+
+    A Bloom filter of the repeated digests settles most single rows where they lie, and one salted join the rest. The
+    plan is the same at every size: a fuller filter only sends more rows through that one shuffle.
+    """
+    repeated = group_facts(digested, ["digest"], repeats=F.count("*") > 1)
+    repeated = staged(repeated.where("repeats"))
+    screen = KeyFilter.of(repeated, ["digest"], most_filter_words)
+    checked = screen.likely(digested).join(per_salt(repeated).hint("merge"), ["digest", "salt"], "left")
+    checked = staged(checked.withColumn("serial", F.monotonically_increasing_id()))
+    cleared = checked.where(F.isnull("repeats")).select(*digested.columns)
+    return screen.ruled_out(digested).unionByName(cleared), checked.where("repeats")
+
+
 def _elect_winners(suspects: DataFrame) -> DataFrame:
     """The first ``rank`` and the size of each group of equal ``content``, once for each of the group's salts.
 
@@ -40,22 +56,17 @@ def _elect_winners(suspects: DataFrame) -> DataFrame:
 
 
 def _decide(
-    rows: DataFrame, key: str, column: str, normalize: Callable[[Column], Column], most_broadcast: int
+    rows: DataFrame, key: str, column: str, normalize: Callable[[Column], Column], most_filter_words: int
 ) -> DataFrame:
     """Every packed ``row`` with its ``digest``, ``keep_id``, ``group_size`` and ``kept``."""
     content, own_id = normalize(F.col("row")[column]), F.col("id")
     packed = rows.select(packed_row(), F.col(key).alias("id"), row_hash(rows).alias("tie"))
     digested = with_salt(packed.withColumn("digest", F.sha2(content, 256)), "tie")
-    repeated = group_facts(digested, ["digest"], members=F.count("*")).where(F.col("members") > 1)
-    repeated = staged(per_salt(repeated.drop("members")))
-    if repeated.count() <= most_broadcast:
-        repeated = F.broadcast(repeated)
-
-    singles = digested.join(repeated, ["digest", "salt"], "left_anti").select(
+    singles, suspects = _split_by_repeats(digested, most_filter_words)
+    singles = singles.select(
         "row", "digest", own_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
-    suspects = digested.join(repeated, ["digest", "salt"], "left_semi")
-    suspects = staged(suspects.withColumn("serial", F.monotonically_increasing_id())).select(
+    suspects = suspects.select(
         "row",
         "digest",
         content.alias("content"),
@@ -77,23 +88,23 @@ def mark_copies(
     key: str = "doc_id",
     column: str = "text",
     normalize: Callable[[Column], Column] = collapse_blanks,
-    most_broadcast: int = MOST_BROADCAST_DIGESTS,
+    most_filter_words: int = MOST_FILTER_WORDS,
 ) -> DataFrame:
     """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to every row, in place of such columns.
 
     Rows are copies if their ``column`` is identical after ``normalize``, which must not give null. A row whose
-    digest occurs once has no copy, so only the other rows' content is shuffled and compared. The repeated digests
-    are broadcast if they are counted to be at most ``most_broadcast``, and joined by salt otherwise.
+    digest occurs once has no copy, so only the other rows' content is compared. ``most_filter_words`` bounds the
+    Bloom filter that spares single rows the shuffle; it never changes the result.
 
     Of each group exactly one row is ``kept``: the one with the smallest ``key``, with null keys last. A hash of the
     whole row settles ties, and of repeated rows one stays. A null text counts as empty, texts of any length are
     compared whole, and an empty table gives no rows.
     """
-    decided = _decide(rows, key, column, normalize, most_broadcast)
+    decided = _decide(rows, key, column, normalize, most_filter_words)
     verdict = {name: F.col(name) for name in ("keep_id", "group_size", "kept")}
     return unpack_row(decided, **verdict, text_sha256=F.col("digest"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that ``mark_copies`` keeps, with all their columns unchanged."""
-    return unpack_row(_decide(docs, "doc_id", "text", collapse_blanks, MOST_BROADCAST_DIGESTS).where("kept"))
+    return unpack_row(_decide(docs, "doc_id", "text", collapse_blanks, MOST_FILTER_WORDS).where("kept"))

@@ -25,11 +25,11 @@ def brute_force(rows) -> Counter:
     return expected
 
 
-@pytest.mark.parametrize("most_broadcast", [0, 1000])
-def test_both_plans_agree_with_brute_force_on_random_and_odd_rows(spark, most_broadcast):
+@pytest.mark.parametrize("most_filter_words", [1, 1000])
+def test_random_and_odd_rows_agree_with_brute_force_however_full_the_filter(spark, most_filter_words):
     rng = random.Random(1)
     rows = [(n, "".join(rng.choices("aA  \t\n\x0b\x0c\r ", k=rng.randrange(5)))) for n in range(400)] + odd_rows()
-    marked = mark_copies(with_clashing_columns(documents(spark, rows)), most_broadcast=most_broadcast)
+    marked = mark_copies(with_clashing_columns(documents(spark, rows)), most_filter_words=most_filter_words)
     assert bag(marked, *COLUMNS) == brute_force(rows)
     assert not re.search("Python|Arrow|Pandas", physical_plan(marked))
 
