@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_READ_BYTES = 2**24
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 
@@ -47,6 +48,17 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return head.decode(errors="replace"), b"".join(body)
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """A block is read in parts, so that a damaged length reserves no more memory than there is data."""
+    parts = []
+    while length and (part := stream.read(min(length, _READ_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("a record is cut off")
+    return b"".join(parts)
+
+
 def _read_record(stream: BinaryIO, version: bytes) -> tuple[dict[str, str], bytes]:
     if not version.startswith(b"WARC/"):
         raise ValueError("no record starts where one should")
@@ -57,10 +69,7 @@ def _read_record(stream: BinaryIO, version: bytes) -> tuple[dict[str, str], byte
     length = fields.get("content-length", "")
     if not length.isdecimal():
         raise ValueError("a record does not state its length")
-    block = stream.read(int(length))
-    if len(block) < int(length):
-        raise ValueError("a record is cut off")
-    return fields, block
+    return fields, _read_block(stream, int(length))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

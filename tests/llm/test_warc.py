@@ -5,9 +5,11 @@ import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from geomart.llm.warc_reader import assemble_captures, read_records, resolve_revisits
+from geomart.llm.warc_records import parse_records
 from geomart.llm.warc_writer import write_archives
 from geomart.session import small_frame
 from tests.llm.support import with_clashing_columns
@@ -107,5 +109,16 @@ def test_a_damaged_file_gives_its_sound_records_and_one_row_about_the_damage(spa
     assert found == {("urn:r1", False): 2, (None, True): 3}
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("length", [10**15, 10**30])
+def test_an_absurd_length_is_damage_and_reserves_no_memory(pack, length):
+    # The second record's length is corrupted on purpose.
+    damaged = record("response", "r2").replace(b"Length: 0", b"Length: %d" % length)
+    records = parse_records(pack(record("response", "r1", block="whole") + damaged))
+    assert next(records)[1] == b"whole"
+    with pytest.raises(ValueError, match="cut off"):
+        next(records)
+
+
 def test_an_empty_table_gives_no_captures(spark, tmp_path):
     assert read_back(spark, archive(spark, tmp_path, [])) == Counter()
