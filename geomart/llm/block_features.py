@@ -19,6 +19,12 @@ FURNITURE_WORDS = frozenset(
 # Words in class names and ids that mark an article's container.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Words in class names and ids that tell only the place or the form of a box.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form left links list main page posts reader right section "
+    "site slot stories top unit user wrap wrapper".split()
+)
+
 # The log odds of content that each finding about the markup adds.
 FURNITURE, DECLARED, GUESSED, HEADLINE, LINK_LIST = -14.0, 7.0, 4.0, 12.0, -6.0
 
@@ -27,6 +33,10 @@ TEXT_PRIOR = {"bias": -2.0, "length": 4.2, "links": -4.0, "sentence": 1.0, "head
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# A furniture word that is run together with layout words, as in "adslot".
+_LAYOUT = "|".join(sorted(LAYOUT_WORDS))
+_COMPOUND = re.compile(f"(?:{_LAYOUT})?({'|'.join(sorted(FURNITURE_WORDS))})(?:{_LAYOUT})?")
+
 # Names that tell a state or a topic, or that a tool has generated.
 _MEANINGLESS_NAME = re.compile(r"^(has|with|no|is|tag|category)-|[0-9][A-Za-z]")
 
@@ -49,36 +59,61 @@ class Evidence:
     features: tuple[float, ...]
 
 
-def _name_words(element: Element) -> set[str]:
+def _words(names: str | None) -> set[str]:
+    telling = (name for name in (names or "").split() if not _MEANINGLESS_NAME.search(name))
+    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
+
+
+def _name_words(element: Element, heading: str) -> set[str]:
+    """The words that tell an element's role. An id that spells out the ``heading`` it opens with tells its topic."""
     if not element.attributes or element.tag in ("html", "body"):
         return set()
-    names = " ".join(element.attributes.get(key) or "" for key in ("class", "id", "itemprop")).split()
-    return {word.lower() for name in names if not _MEANINGLESS_NAME.search(name) for word in _NAME_WORD.findall(name)}
+    of_class, of_id, of_property = (_words(element.attributes.get(key)) for key in ("class", "id", "itemprop"))
+    is_topic = of_id - FURNITURE_WORDS - LAYOUT_WORDS - CONTENT_WORDS and of_id == _words(heading)
+    words = of_class | of_property if is_topic else of_class | of_property | of_id
+    return {compound[1] if (compound := _COMPOUND.fullmatch(word)) else word for word in words}
 
 
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
-def _captioned_boxes(page: Page) -> set[int]:
-    """The elements whose first block is a caption such as "3 comments"."""
-    captions = {number for number, block in enumerate(page.blocks) if _BOX_CAPTION.fullmatch(block.text)}
-    if not captions:
-        return set()
+def _first_blocks(page: Page) -> dict[int, int]:
+    """The number of the first block in each element that holds any."""
     first_block = {}
     for number, block in enumerate(page.blocks):
         holder = block.element
         while holder not in first_block:
             first_block[holder] = number
             holder = page.elements[holder].parent
+    return first_block
+
+
+def _captioned_boxes(page: Page, first_block: dict[int, int]) -> set[int]:
+    """The elements whose first block is a caption such as "3 comments"."""
+    captions = {number for number, block in enumerate(page.blocks) if _BOX_CAPTION.fullmatch(block.text)}
     boxes = {page.elements[page.blocks[number].element].parent for number in captions}
     return {box for box in boxes if first_block[box] in captions}
 
 
-def _furniture(page: Page, words: list[set[str]], is_title: list[bool]) -> list[bool]:
+def _replies(page: Page) -> set[int]:
+    """The articles inside one that has paragraphs of its own, which is how HTML marks reader comments."""
+    outer = [0] * len(page.elements)
+    for element in page.elements[1:]:
+        parent = page.elements[element.parent]
+        outer[element.number] = parent.number if parent.tag == "article" else outer[parent.number]
+    nested = {element.number for element in page.elements if element.tag == "article" and outer[element.number]}
+    if not nested:
+        return nested
+    inside = page.within(element.number in nested for element in page.elements)
+    own = page.totals(len(block.text) >= _SHORTEST_PARAGRAPH and not deep for block, deep in zip(page.blocks, inside))
+    return {number for number in nested if own[outer[number]] > 1}
+
+
+def _furniture(page: Page, words: list[set[str]], is_title: list[bool], captioned: set[int]) -> list[bool]:
     """Per block, whether it lies in furniture. A wrapper of the whole article and its own header are not that."""
     sizes, titles = page.totals(len(block.text) for block in page.blocks), page.totals(is_title)
-    captioned, in_article, marks = _captioned_boxes(page), [False] * len(page.elements), []
+    replies, in_article, marks = _replies(page), [False] * len(page.elements), []
     for element, own, size, has_title in zip(page.elements, words, sizes, titles):
         is_article = element.tag == "article" or _is_main(element)
         in_article[element.number] = is_article or in_article[element.parent]
@@ -87,7 +122,8 @@ def _furniture(page: Page, words: list[set[str]], is_title: list[bool]) -> list[
         wraps = size > sizes[0] / 2 and element.tag not in FURNITURE_TAGS - {"form"}
         heads = signs == {"header"} and (in_article[element.number] or bool(own & CONTENT_WORDS - {"main"}))
         is_signed = bool(signs) and not _is_main(element) and not (has_title and (wraps or heads))
-        marks.append(is_signed or element.number in captioned and size < sizes[0] and not (has_title or is_article))
+        is_box = element.number in captioned and size < sizes[0] and not is_article
+        marks.append(is_signed or (is_box or element.number in replies) and not has_title)
     return page.within(marks)
 
 
@@ -125,9 +161,12 @@ def _text_features(block: Block, tag: str) -> tuple[float, ...]:
 
 def gather_evidence(page: Page) -> list[Evidence]:
     """The evidence on each block of a page."""
-    words = [_name_words(element) for element in page.elements]
     tags = [page.elements[page.elements[block.element].box].tag for block in page.blocks]
-    furniture = _furniture(page, words, [tag == "h1" for tag in tags])
+    first_block = _first_blocks(page)
+    is_heading = [tag in HEADING_TAGS and len(block.text) <= _LONGEST_NOTICE for block, tag in zip(page.blocks, tags)]
+    headings = {holder: page.blocks[first].text for holder, first in first_block.items() if is_heading[first]}
+    words = [_name_words(element, headings.get(element.number, "")) for element in page.elements]
+    furniture = _furniture(page, words, [tag == "h1" for tag in tags], _captioned_boxes(page, first_block))
     is_title = [tag == "h1" and not aside for tag, aside in zip(tags, furniture)]
     prose = [0 if aside else len(block.text) * (1 - block.link_share) for block, aside in zip(page.blocks, furniture)]
     declared = _declared_core(page, words, prose, is_title)

@@ -103,8 +103,16 @@ class _BlockParser(HTMLParser):
             if closed.tag == tag:
                 return
 
+    def _stays_unseen(self, tag: str) -> bool:
+        """Whether a start tag lies within an unseen element, rather than ending one that was left open."""
+        current = self.open[-1]
+        if not current.unseen or tag == current.tag:
+            return False
+        box = self.page.elements[current.box]
+        return not (box.unseen and box.tag in ("p", *_IMPLIED_ENDS.get(tag, ())))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        inline = tag in INLINE_TAGS or tag in UNSEEN_TAGS or self.open[-1].unseen and tag != self.open[-1].tag
+        inline = tag in INLINE_TAGS or tag in UNSEEN_TAGS or self._stays_unseen(tag)
         if not inline:
             self.end_block()
         if tag in VOID_TAGS:

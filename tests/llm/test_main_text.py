@@ -40,6 +40,10 @@ LAYOUTS = {
         <div class="ad">{REMARK}</div><h2>Next</h2><p>Yes.</p>
         <p hidden>{REMARK}</p><p style="display: none">{REMARK}<p>{LAST}</p>{LINKS}
         <footer>Filed under news.</footer></article>""",
+    "unnamed comments inside": f"<article>{STORY}<section>{f'<article><p>{REMARK}</article>' * 3}</section></article>",
+    "hidden paragraph left open": f"<article>{STORY.replace('<h2>', f'<p hidden><b>{REMARK}<h2>')}</article>",
+    "run-together names": f"""<div id="mainmenu">{LINKS}</div><article>{STORY}<div class="adslot">{REMARK}</div>
+        <div class="sharebar">{REMARK}</div><div id="usercomments"><p>{REMARK}</div></article>""",
     "title outside": f"<nav>{LINKS}</nav>" + STORY.replace("</h1>", "</h1><article>") + f"</article><p>{REMARK}</p>",
 }
 
@@ -67,6 +71,20 @@ def test_the_article_is_found_in_every_layout(layout):
     assert page_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "section",
+    [
+        f'<section id="social-impact"><h2>Social impact</h2><p>{LAST}</section>',
+        f'<h2 id="social-impact">Social impact</h2><p>{LAST}',
+        f'<h2><span id="Social_impact">Social impact</span></h2><p>{LAST}',
+        f'<div class="address commentary"><h2 class="subheader">Social impact</h2><p class="lead inside">{LAST}</div>',
+    ],
+)
+def test_a_section_is_not_furniture_because_its_name_resembles_some(section):
+    html = f'<article>{STORY}{section}<div id="newsletter"><h2>Newsletter</h2><p>{REMARK}</div></article>'
+    assert page_text(html) == f"{ARTICLE}\nSocial impact\n{LAST}"
+
+
 def test_neighbors_keep_a_block_that_would_go_by_itself():
     assert page_text(f"{LINKS}<p>Then</p>{LINKS}") == ""
     assert page_text(f"<p>{FIRST}</p><p>Then</p><p>{LAST}</p>") == f"{FIRST}\nThen\n{LAST}"
