@@ -5,6 +5,7 @@ the whole corpus are counted, expectation-maximisation turns them into soft labe
 classifier that has the last word. No hand-labelled span is needed.
 """
 
+import codecs
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,18 +163,27 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     return judged.groupBy("serial", "doc_id", "row_hash").agg(spans.alias("spans")).drop("serial")
 
 
-def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
-    """The documents with a marker such as ``[email]`` in place of each span. A null text stays null."""
-    text, spans = F.col("row.text"), F.col("spans")
+def _with_markers(text: Column, spans: Column) -> Column:
+    """The text with a marker for each span, in linear time: in UTF-32 a code point is found without a search.
+
+    With the starts and the ends each in order, no span covers what lies between one end and the next start.
+    """
+    reaches = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
 
-    def step(done: Column, span: Column) -> Column:
-        clear = F.substring(text, done["reach"] + 1, F.greatest(span["start"].cast("int") - done["reach"], F.lit(0)))
-        marked = F.concat(done["text"], clear, F.lit("["), span["kind"], F.lit("]"))
-        return struct_of(text=marked, reach=F.greatest(done["reach"], span["end"].cast("int")))
+    def marked(wide: Column) -> Column:
+        def up_to_span(reach: Column, span: Column) -> Column:
+            first, stop = 4 * reach, F.coalesce(4 * span["start"], F.octet_length(wide))
+            clear = F.substring(wide, (first + 1).cast("int"), F.greatest(stop - first, F.lit(0)).cast("int"))
+            marker = or_empty(F.concat(F.lit("["), span["kind"], F.lit("]")))
+            return F.concat(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), clear), "UTF-32"), marker)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["reach"] + 1))
+        return F.array_join(F.zip_with(reaches, spans, up_to_span), "")
 
-    redacted = F.aggregate(spans, struct_of(text=F.lit(""), reach=F.lit(0)), step, finish)
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), marked)).otherwise(text)
+
+
+def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
+    """The documents with a marker such as ``[email]`` in place of each span. A null text stays null."""
     found = fetch_rows(docs, find_personal_data(docs, classifier))
+    redacted = _with_markers(F.col("row.text"), F.col("spans"))
     return unpack_row(found.withColumn("row", F.col("row").withField("text", redacted)))

@@ -106,5 +106,11 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert bag(redacted, "doc_id", "text") == expected
 
 
+def test_redaction_copes_with_very_many_spans_and_with_spans_inside_another(spark):
+    rows = [(1, "é words ann@example.org " * 50_000), (2, "\ufeffu@1.2.3.4-a-5.6.7.8-b\ufeff😀")]
+    expected = {(1, "é words [email] " * 50_000): 1, (2, "\ufeff[email][ip][ip]\ufeff😀"): 1}
+    assert bag(redact_personal_data(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
