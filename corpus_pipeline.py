@@ -2,6 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns of the documents. Each result is stored as Parquet, so a lost executor repeats part of one stage.
+
+In every stage, texts of any length count whole, extra columns may have any names, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +17,47 @@ from geomart.scratch import staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below their language's threshold, under a model of the folder's labels."""
+    """Keep the documents that score below their language's threshold, under a model of the folder's labels.
+
+    A null text scores as the empty one, a null language has the base threshold, and a tie with the threshold rejects.
+    Each row is judged by itself, whether its id is null or repeated.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose texts differ in white space at most."""
+    """Keep the first of the documents whose texts differ in white space at most.
+
+    Null and empty texts are copies of each other. Null ids come last, a hash of the row settles equal ids, and of
+    repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by sharing four fifths of their five-word runs."""
+    """Keep the first of each group of documents that are linked by sharing four fifths of their five-word runs.
+
+    Texts that are null or have no words link with nothing and all stay. Null ids come last, a hash of the row settles
+    equal ids, and of repeated rows with words one stays.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents so that each source has its share of the words. Repeats keep their id."""
+    """Leave out and repeat documents so that each source has its share of the words. Repeats keep their id.
+
+    A null source is a source of its own, and texts that are null or have no words are left out. Each row is a document,
+    whether its id is null or repeated, and a hash of the row orders those of equal size.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, and of each repeat, its place in a training sequence."""
+    """Give every piece of every document, and of each repeat, its place in a training sequence.
+
+    A null or empty text is one piece that holds only the end id. Each row is a document, whether its id is null or
+    repeated, and a hash orders pieces of equal length. Extra columns are left out.
+    """
     return packing_manifest(docs)
 
 
