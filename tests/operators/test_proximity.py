@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from geomart.functions.clock import DAY, MINUTE, micros_in
 from geomart.functions.earth import EARTH_RADIUS_M
+from geomart.operators import look_back
 from geomart.operators.chains import with_chain
 from geomart.operators.proximity import with_events_near, with_labels_near, with_latest_event_near
 from geomart.operators.reach import cover_reach
-from geomart.session import small_frame
+from geomart.session import setting, small_frame
+from tests.costs import costs_of
 from tests.support import bag
 
 METRES = 200
@@ -118,3 +120,32 @@ def test_a_crowd_at_one_spot_is_not_paired(spark):
     near = with_events_near(crowd, crowd.withColumn("event", F.struct("id")), METRES, WINDOW, WINDOW)
     assert near.agg(F.sum("events")).first()[0] == size**2
     assert with_chain(crowd, METRES, WINDOW, size=F.count("*")).agg(F.sum("size")).first()[0] == size**2
+
+
+def town(spark, size, duration):
+    """Sightings spread evenly over some 40 square kilometres and a duration."""
+    place = {"x": 10 + F.rand(1) * 0.06, "y": 10 + F.rand(101) * 0.06}
+    values = {"micros": F.floor(F.rand(201) * micros_in(duration)), "label": F.col("id"), "event": F.struct("id")}
+    return spark.range(size).withColumns(place | values)
+
+
+def test_looking_back_shuffles_each_row_and_event_only_a_few_times(spark):
+    rows = town(spark, 20_000, 60 * DAY)
+    costs = costs_of(spark, lambda: with_latest_event_near(rows, rows, METRES, 14 * DAY).toArrow())
+    assert 0 < costs.shuffled_rows < 5 * 20_000
+
+
+def test_looking_back_keeps_kinds_apart_and_carries_on_across_batches(spark, monkeypatch):
+    rows, events = sightings(9), sightings(10, size=1500)
+
+    def latest(row):
+        near = (e for e in events if e.label == row.label and is_near(row, e, WINDOW, timedelta(0)))
+        return min(((-e.micros, e.id) for e in near), default=(0, None))[1]
+
+    unknown = [events[0]._replace(id=-1, **{name: None}) for name in ("x", "micros", "label")]
+    events_frame = frame(spark, events + unknown).withColumn("event", F.struct("id"))
+    monkeypatch.setattr(look_back, "_ENTRIES_AT_ONCE", 1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = with_latest_event_near(frame(spark, rows + unknown), events_frame, METRES, WINDOW, ["label"])
+        expected = Counter([*((row.id, latest(row)) for row in rows), *[(-1, None)] * 3])
+        assert bag(found, "id", "previous.event.id") == expected
