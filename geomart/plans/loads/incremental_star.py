@@ -14,7 +14,7 @@ from geomart.feeds import CRIME, FIRE
 from geomart.functions import keys
 from geomart.functions.clock import period_of
 from geomart.operators.align import unite
-from geomart.operators.bloom import KeyFilter
+from geomart.operators.bloom import MOST_FILTER_WORDS, KeyFilter
 from geomart.operators.dedupe import newest_first
 from geomart.operators.joins import join_null_safe
 from geomart.operators.surrogate_ids import reserve_ids, survivors_in_buckets
@@ -34,18 +34,24 @@ from geomart.sources.tables import FeedRows, read_feeds, split_into_loads
 _LINEAGE = {"incident_key": TEXT, "record_id": LONG, "first_load": INT, "last_load": INT, "first_month": TEXT}
 _IDENTITY = ["incident_type_id", "incident_key"]
 
+# As many ids take no more room in a broadcast than the largest filter of keys.
+_MOST_BROADCAST_IDS = MOST_FILTER_WORDS
+
 
 def _changes(feeds: FeedRows, draft: Draft, load_no: int, series: int) -> DataFrame:
     """The load's incidents that are new or outrank their stored record, under their permanent id."""
     records = unite((standardize(feed, rows) for feed, rows in feeds.items()), StructType([*INCIDENT, *DELIVERY]))
     records = records.withColumn("incident_key", F.coalesce(FIRE.key, CRIME.key))
-    loaded = staged(
+    loaded = (
         survivors_in_buckets(records, INCIDENT_KEY, newest_first())
         .transform(reserve_ids, INCIDENT_KEY, "new_id", series=series)
         .withColumn("incident_type_id", keys.incident_type_id("incident_type"))
     )
-    no_fact = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
-    stored = KeyFilter.of(loaded, _IDENTITY).likely(draft.read(FACT, like=no_fact))
+    if draft.has(FACT):
+        loaded = staged(loaded)
+        stored = KeyFilter.of(loaded, _IDENTITY).likely(draft.read(FACT))
+    else:
+        stored = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
     lineage = F.struct("incident_id", "record_id", "first_load", "first_month").alias("stored")
     return (
         join_null_safe(loaded, stored.select(*_IDENTITY, lineage), _IDENTITY, "left")
@@ -64,17 +70,31 @@ def _changes(feeds: FeedRows, draft: Draft, load_no: int, series: int) -> DataFr
 
 def _add_members(draft: Draft, name: str, members: DataFrame, identity: list[str]) -> DataFrame:
     """Append the members that a dimension lacks, and return all of them as they are stored."""
+    if not draft.has(name):
+        return draft.append(name, members)
     members = checkpointed(members)
-    known = KeyFilter.of(members, identity).likely(draft.read(name, like=members))
+    known = KeyFilter.of(members, identity).likely(draft.read(name))
     return draft.append(name, join_null_safe(members, known, identity, "left_anti")).unionByName(known)
 
 
+def _without(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows that have none of the ``ids``, in a single scan if those are few enough to broadcast."""
+    if ids.count() <= _MOST_BROADCAST_IDS:
+        return stored.join(F.broadcast(ids), ids.columns, "left_anti")
+    return KeyFilter.of(ids, ids.columns).others(stored)
+
+
 def _upsert(draft: Draft, name: str, rows: DataFrame, extra: list[str]) -> DataFrame:
     """Store the rows in place of those with their id, and return them as they are stored."""
-    month, ids = F.col("first_month"), KeyFilter.of(rows, STAR[name].names[:1])
-    rows, touched = rows.select(*STAR[name].names, *extra), labels_of(rows, month)
-    draft.replace_parts(name, touched, rows, month, kept=ids.others(draft.read(name, touched, like=rows)))
-    return ids.matching(draft.read(name, touched))
+    month, own_id = F.col("first_month"), STAR[name].names[:1]
+    corrected = rows.where(F.col("first_load") != F.col("last_load")).select(*own_id)
+    rows = rows.select(*STAR[name].names, *extra)
+    if not draft.has(name):
+        draft.replace_parts(name, (), rows, month)
+        return draft.read(name)
+    touched = labels_of(rows, month)
+    draft.replace_parts(name, touched, rows, month, kept=_without(draft.read(name, touched), corrected))
+    return KeyFilter.of(rows, own_id).matching(draft.read(name, touched))
 
 
 def _apply(draft: Draft, changes: DataFrame, features: DataFrame) -> star.Star:

@@ -16,6 +16,7 @@ from geomart.plans.mart.neighborhoods import parse_map, read_map
 from geomart.plans.quality.crime_records import ACCEPTED, QUARANTINE, screen_crimes
 from geomart.sinks.releases import Release
 from geomart.sinks.tables import Target
+from tests.costs import costs_of
 from tests.support import NOON, bag, call, crime, feature, feed_rows, polygon, raw_frame, rectangle, shifted
 
 
@@ -86,6 +87,21 @@ def test_a_merged_star_keeps_its_ids_through_stopped_and_repeated_loads(spark, t
     }
 
 
+def test_an_initial_load_stages_its_rows_once_and_builds_no_filter(spark, tmp_path, monkeypatch):
+    features = parse_map(raw_frame(spark, "neighborhoods", [feature(1, "N", "Mill", polygon(rectangle(0, 0, 2, 2)))]))
+    feeds = feed_rows(spark, [call(number, f"F{number}") for number in range(100)])
+    monkeypatch.setattr(incremental_star, "KeyFilter", None)
+    costs = costs_of(spark, lambda: merge_load(feeds, features, str(tmp_path), 1, initial=True))
+    staged_fact_and_details, other_dimensions = 3 * 100, 3
+    assert costs.written_rows == staged_fact_and_details + other_dimensions
+
+
+@pytest.mark.parametrize("most_ids", [0, 10])
+def test_corrected_rows_are_left_out_whether_or_not_their_ids_are_broadcast(spark, monkeypatch, most_ids):
+    monkeypatch.setattr(incremental_star, "_MOST_BROADCAST_IDS", most_ids)
+    assert bag(incremental_star._without(spark.range(50), spark.range(10))) == bag(spark.range(10, 50))
+
+
 def test_equal_maps_retag_nothing(spark, odd_dir):
     assert retagged(read_incidents(spark, odd_dir), read_map(spark, odd_dir), read_map(spark, odd_dir)).isEmpty()
 
