@@ -149,3 +149,10 @@ def test_looking_back_keeps_kinds_apart_and_carries_on_across_batches(spark, mon
         found = with_latest_event_near(frame(spark, rows + unknown), events_frame, METRES, WINDOW, ["label"])
         expected = Counter([*((row.id, latest(row)) for row in rows), *[(-1, None)] * 3])
         assert bag(found, "id", "previous.event.id") == expected
+
+
+@pytest.mark.parametrize("search, windows", [(with_labels_near, [WINDOW]), (with_events_near, [WINDOW, WINDOW])])
+def test_pairs_of_rows_and_events_are_not_shuffled(spark, search, windows):
+    rows = town(spark, 10_000, 20 * WINDOW)
+    costs = costs_of(spark, lambda: search(rows, rows, METRES, *windows).toArrow())
+    assert 0 < costs.shuffled_rows < 16 * 10_000
