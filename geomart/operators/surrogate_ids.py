@@ -20,18 +20,23 @@ _BUCKET_BITS = 24
 _OFFSET_BITS = 24
 _SERIES_BITS = 63 - _BUCKET_BITS - _OFFSET_BITS
 
+# The ids of neighboring buckets are this far apart. A run of 64 buckets stays in one partition, and so in one file.
+BUCKET_STEP = 2**_OFFSET_BITS
+_RUN_BITS = _BUCKET_BITS - 6
+
 
 def survivors_in_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key, with its ``_bucket`` and partitioned by it. ``df`` is read more than once.
+    """The first row of each key, with its ``_bucket`` and partitioned by that bucket's ``_run``.
 
-    A hot key would swamp its bucket, so it is cut down to one row beforehand.
+    A hot key would swamp its bucket, so it is cut down to one row beforehand. ``df`` is read more than once.
     """
     hot_keys = HotKeys.of(df, keys)
     if hot_keys:
         ordinary, hot = hot_keys.split(df)
         df = ordinary.union(keep_one(hot, keys, order))
-    bucketed = df.withColumn("_bucket", F.shiftrightunsigned(hash_key(*keys), 64 - _BUCKET_BITS))
-    return keep_one(bucketed.repartition("_bucket"), ["_bucket", *keys], order)
+    run, bucket = (F.shiftrightunsigned(hash_key(*keys), 64 - bits) for bits in (_RUN_BITS, _BUCKET_BITS))
+    bucketed = df.repartition(run).withColumns({"_run": run, "_bucket": bucket})
+    return keep_one(bucketed, ["_run", "_bucket", *keys], order)
 
 
 def reserve_ids(
@@ -41,10 +46,10 @@ def reserve_ids(
     if not 0 <= series < 2**_SERIES_BITS:
         raise ValueError(f"series must be between 0 and {2**_SERIES_BITS - 1}")
     count, taken = F.lit(count), F.col("_taken")
-    so_far = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("_run", "_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.when(taken <= 2**_OFFSET_BITS, taken - count).otherwise(F.raise_error("an id bucket is full"))
     return (
         survivors.withColumn("_taken", F.sum(count).over(so_far))
         .withColumn(into, F.shiftleft(F.col("_bucket") + (series << _BUCKET_BITS), _OFFSET_BITS) + offset)
-        .drop("_bucket", "_taken")
+        .drop("_run", "_bucket", "_taken")
     )

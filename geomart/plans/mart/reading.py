@@ -1,18 +1,24 @@
 """Reading a written star: following the fact's ids, and checking that they lead somewhere."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomart.feeds import FEEDS
-from geomart.functions.columns import stack, sum_if
+from geomart.functions.clock import SECOND, micros_in
+from geomart.functions.columns import constant, or_zero, stack, sum_if
 from geomart.functions.keys import UNKNOWN_DATE_ID
 from geomart.operators.align import union_all
 from geomart.operators.joins import lookup_join
+from geomart.operators.surrogate_ids import BUCKET_STEP
 from geomart.plans.mart.star import Star
 from geomart.schemas import DIMENSION_IDS, FACT, STAR
 
+# How far apart the ids of the large dimensions tend to be. This decides only how densely they are packed for a check.
+_ID_STEPS = {"dim_date": micros_in(SECOND)} | {feed.details: BUCKET_STEP for feed in FEEDS}
+
 
 class BrokenStarError(RuntimeError):
     """The fact holds ids that are missing from their dimension, or that lead to several of its rows."""
@@ -56,16 +62,30 @@ def _each_id() -> Column:
     return stack(["dimension", "id"], *enumerate(map(F.col, DIMENSION_IDS.values())))
 
 
-def _id_usage(star: Star) -> DataFrame:
-    """For every id: how many fact rows ``use`` it, how many dimension rows ``hold`` it, and if it ``is_missing``."""
-    one, zero = F.lit(1), F.lit(0)
-    used = star[FACT].select(_each_id(), one, zero)
-    held = (star[name].select(F.lit(n), column, zero, one) for n, (name, column) in enumerate(DIMENSION_IDS.items()))
+def _id_usage(star: Star, steps: Mapping[str, int]) -> DataFrame:
+    """Per id, the fact rows that ``use`` it, the rows that ``hold`` it, and if it ``is_missing`` or ``is_repeated``.
+
+    In a dimension that has one of the ``steps``, up to 64 ids that far apart share a row, with a bit each. Their counts
+    are added up, and a flag tells exactly whether it holds for any of them.
+    """
+    used = star[FACT].select(_each_id(), F.lit(False))
+    held = (star[name].select(F.lit(n), column, F.lit(True)) for n, (name, column) in enumerate(DIMENSION_IDS.items()))
+    own_id, holds = F.col("id"), F.col("holds")
+    step = constant([steps.get(name) for name in DIMENSION_IDS], "array<bigint>")[F.col("dimension")]
+    place = F.greatest(F.call_function("div", own_id, step) % 64, F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    used_bits, held_bits = (F.bit_or(F.when(side, bit).otherwise(0)) for side in (~holds, holds))
     return (
-        union_all(ids.toDF("dimension", "id", "use", "hold") for ids in [used, *held])
-        .groupBy("dimension", "id")
-        .agg(F.sum("use").alias("use"), F.sum("hold").alias("hold"))
-        .withColumn("is_missing", F.isnotnull("id") & (F.col("hold") == 0))
+        union_all(ids.toDF("dimension", "id", "holds") for ids in [used, *held])
+        .groupBy("dimension", (own_id - or_zero(place * step)).alias("id"))
+        .agg(
+            F.count_if(~holds).alias("use"),
+            F.count_if(holds).alias("hold"),
+            (used_bits.bitwiseAND(held_bits) != used_bits).alias("is_missing"),
+            F.bit_count(held_bits).alias("held_ids"),
+        )
+        .withColumn("is_repeated", F.col("hold") > F.col("held_ids"))
+        .withColumn("is_missing", F.isnotnull("id") & F.col("is_missing"))
     )
 
 
@@ -76,13 +96,24 @@ def _rows_using(fact: DataFrame, ids: DataFrame) -> int:
 
 
 def check_star(star: Star) -> dict[str, TableHealth]:
-    """Count the rows and orphans of all six tables, with one aggregation over the ids alone."""
-    ids, is_missing = _id_usage(star), F.col("is_missing")
-    totals = [F.sum("hold"), sum_if(is_missing, "use"), F.count_if(F.col("hold") > 1)]
+    """Count the rows and orphans of all six tables, with one aggregation over bitmaps of the ids.
+
+    Bitmaps show whether ids are missing or repeated but not how often, so such a star is counted again id by id.
+    """
+    health = _health(star, _ID_STEPS)
+    return _health(star, {}) if health is None else health
+
+
+def _health(star: Star, steps: Mapping[str, int]) -> dict[str, TableHealth] | None:
+    """The health of all tables, or nothing if a dimension with one of the ``steps`` has a fault."""
+    ids, is_missing = _id_usage(star, steps), F.col("is_missing")
+    totals = [F.sum("hold"), sum_if(is_missing, "use"), F.count_if("is_repeated")]
     per_dimension = ids.groupBy("dimension").agg(F.sum("use").alias("fact_rows"), *totals).collect()
     health = dict.fromkeys(STAR, TableHealth(0, 0))
     for number, _, *counts in per_dimension:
         health[list(DIMENSION_IDS)[number]] = TableHealth(*counts)
+    if any(health[name].orphan_rows or health[name].repeated_ids for name in steps):
+        return None
     is_broken = any(table.orphan_rows for table in health.values())
     health[FACT] = TableHealth(
         row_count=max((row.fact_rows for row in per_dimension), default=0),

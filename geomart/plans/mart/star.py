@@ -67,8 +67,8 @@ def neighborhood_dimension(features: DataFrame) -> DataFrame:
 
 
 def date_dimension(incidents: DataFrame) -> DataFrame:
-    """One row per distinct incident time, null included."""
-    times = incidents.select("datetime").distinct()
+    """One row per distinct incident time, null included. Partitions are in order of time, which compresses well."""
+    times = incidents.select("datetime").distinct().sortWithinPartitions("datetime")
     return times.select(keys.date_id("datetime").alias("date_id"), "datetime").withColumns(calendar_fields("datetime"))
 
 
@@ -109,7 +109,7 @@ def derive_star(feeds: FeedRows, features: DataFrame, members_only: bool = False
 
     Each detail dimension has an all-null row for every row of the other feed; ``members_only`` omits those.
     """
-    incidents = staged(tagged_incidents(feeds, index_map(features)).drop("feature_id"))
+    incidents = staged(tagged_incidents(feeds, index_map(features)).drop("feature_id"), "zstd")
 
     def details(feed: Feed) -> DataFrame:
         return detail_dimension(incidents.where(is_from(feed)) if members_only else incidents, feed)

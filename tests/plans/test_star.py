@@ -15,6 +15,7 @@ from geomart.session import setting
 from geomart.sinks.tables import TableExistsError, Target
 from geomart.sources.tables import read_table, table_path
 from tests.odd_tables import odd_tables
+from tests.costs import costs_of
 from tests.support import bag, call, crime, feature, feed_rows, polygon, raw_frame, rectangle, shifted, write_raw_tables
 
 
@@ -86,6 +87,17 @@ def test_orphans_are_counted_per_dimension_and_once_for_the_fact(mart):
     assert health[FACT] == TableHealth(len(rows), Counter(map(any, rows))[True])
 
 
+def test_a_sound_star_is_checked_without_shuffling_each_id_and_one_missing_id_still_shows(spark, mart):
+    size, number, nothing = 64_000, F.col("id"), F.lit(None).cast("long")
+    ids = {"date_id": (number - 100) * 1_000_000, "crime_detail_id": number * 2**24, "fire_detail_id": number * 2**24}
+    rows = spark.range(size).withColumns(ids | {"incident_type_id": nothing, "neighborhood_id": nothing})
+    sound = mart | dict.fromkeys([FACT, "dim_date", "dim_crime_details", "dim_fire_details"], rows)
+    assert 0 < costs_of(spark, lambda: verify_star(sound)).shuffled_rows < size // 4
+    health = check_star(sound | {"dim_fire_details": rows.where("id != 70").union(rows.where("id = 71"))})
+    assert health["dim_fire_details"] == TableHealth(size, 1, 1)
+    assert health[FACT] == TableHealth(size, 1)
+
+
 def test_a_broken_star_is_never_published(spark, mart, tmp_path):
     publish_star(mart, str(tmp_path))
     with pytest.raises(BrokenStarError, match="dim_date"):
