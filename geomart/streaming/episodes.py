@@ -25,7 +25,7 @@ from geomart.scratch import checkpointed
 from geomart.sinks.releases import Draft, Release, labels_of
 from geomart.sources.tables import read_feeds
 from geomart.streaming.replay import REPLAY_PERIOD, replay_feeds
-from geomart.streaming.runner import Queries, start_applying, stream_feeds
+from geomart.streaming.runner import Queries, start_applying, state_sized_for, stream_feeds
 from geomart.streaming.upserts import LANDINGS, Upsert, changed_keys
 
 EPISODES = "episodes"
@@ -100,7 +100,8 @@ def start_episodes(
     )
     calls = changed_keys(records, _CALL, first_time=F.min("datetime"))
     stream = calls.unionByName(records.drop("landed_at"), allowMissingColumns=True)
-    return [start_applying(stream, root, partial(_update_episodes, period=period), interval)]
+    with state_sized_for(spark, landing):
+        return [start_applying(stream, root, partial(_update_episodes, period=period), interval)]
 
 
 def repeated_call_episodes(tables: Release) -> DataFrame:

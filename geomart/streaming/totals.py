@@ -15,7 +15,7 @@ from geomart.sinks.counts import add_to_counts, count_changes
 from geomart.sinks.releases import Draft
 from geomart.sources.tables import read_feeds
 from geomart.streaming.replay import REPLAY_PERIOD, replay_feeds
-from geomart.streaming.runner import Queries, start_appending, start_applying, stream_feeds
+from geomart.streaming.runner import Queries, start_appending, start_applying, state_sized_for, stream_feeds
 from geomart.streaming.upserts import LANDINGS, Upsert, changed_keys
 
 HOURLY_COUNTS = "hourly_counts"
@@ -51,10 +51,9 @@ def start_hourly_counts(
     stream = stream_feeds(spark, landing, [FIRE])[FIRE]
     counted = with_neighborhood(stream.where(_is_counted()), index)
     first_sightings = counted.select(hour_start("datetime").alias("hour_start"), "district", FIRE.key).dropDuplicates()
-    return [
-        start_applying(first_sightings, root, apply, interval),
-        start_appending(stream.where(~_is_counted()), root, SET_ASIDE, interval),
-    ]
+    with state_sized_for(spark, landing):
+        counting = start_applying(first_sightings, root, apply, interval)
+    return [counting, start_appending(stream.where(~_is_counted()), root, SET_ASIDE, interval)]
 
 
 def start_daily_totals(
@@ -79,7 +78,8 @@ def start_daily_totals(
 
     records = with_neighborhood(incident_records(stream_feeds(spark, landing, FEEDS)), index)
     newest = F.max_by(F.struct(day_of("datetime").alias("incident_date"), "district"), "record_id")
-    return [start_applying(changed_keys(records, INCIDENT_KEY, newest=newest), root, apply, interval)]
+    with state_sized_for(spark, landing):
+        return [start_applying(changed_keys(records, INCIDENT_KEY, newest=newest), root, apply, interval)]
 
 
 def stream_hourly_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
