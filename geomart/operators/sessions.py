@@ -7,26 +7,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.clock import micros_in, slot_of, to_micros
+from geomart.operators.hot_keys import HotKeys
 from geomart.operators.joins import skew_join
 
 
+def _in_order(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    busy_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = to_micros(start) - to_micros(busy_until) <= micros_in(gap)
+    return (
+        spans.withColumn("_opening", F.when(continues, None).otherwise(F.col(start)))
+        .withColumn("session_start", F.max("_opening").over(in_order))
+        .withColumn("session_end", F.max(end).over(Window.partitionBy(*keys, "session_start")))
+        .drop("_opening")
+    )
+
+
+def _by_slots(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
+    slotted = spans.withColumn("_slot", slot_of(to_micros(start), gap))
+    slots = slotted.groupBy(*keys, "_slot").agg(F.min(start).alias("_first"), F.max(end).alias("_last"))
+    sessions = _in_order(slots, keys, "_first", "_last", gap).drop("_first", "_last")
+    return skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot")
+
+
 def with_session(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
     """Add the ``session_start`` and ``session_end`` of each span's session, which a pause of over ``gap`` ends.
 
-    Spans that start within one ``gap``-long slot are always in one session, so only the slots of a key are put
-    in order. Their number is bounded by the calendar, however many rows the key has. ``spans`` is read three
-    times.
+    The spans of an ordinary key are shuffled once and put in order. Spans that start within one ``gap``-long slot are
+    always in one session, so of a hot key only the slots are put in order. Their number is bounded by the calendar,
+    however many rows the key has. ``spans`` is read several times.
     """
-    slotted = spans.withColumn("_slot", slot_of(to_micros(start), gap))
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    busy_until = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = to_micros("_first") - to_micros(busy_until) <= micros_in(gap)
-    sessions = (
-        slotted.groupBy(*keys, "_slot")
-        .agg(F.min(start).alias("_first"), F.max(end).alias("_last"))
-        .withColumn("_opening", F.when(continues, None).otherwise(F.col("_first")))
-        .withColumn("session_start", F.max("_opening").over(in_order))
-        .withColumn("session_end", F.max("_last").over(Window.partitionBy(*keys, "session_start")))
-        .drop("_first", "_last", "_opening")
-    )
-    return skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot")
+    hot_keys = HotKeys.of(spans, keys)
+    if not hot_keys:
+        return _in_order(spans, keys, start, end, gap)
+    ordinary, hot = hot_keys.split(spans)
+    return _in_order(ordinary, keys, start, end, gap).unionByName(_by_slots(hot, keys, start, end, gap))

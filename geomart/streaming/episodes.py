@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from geomart.feeds import FIRE
 from geomart.functions.addresses import address_key
-from geomart.functions.clock import HOUR, Period, period_of, periods_within
+from geomart.functions.clock import DAY, HOUR, Period, micros_in, period_of, periods_within, slot_of, to_micros
 from geomart.operators.align import unite
 from geomart.operators.bloom import KeyFilter
+from geomart.operators.costly import with_costly_columns
 from geomart.operators.joins import skew_join
 from geomart.operators.sessions import with_session
 from geomart.schemas import LONG, TEXT, WALL_TIME, table
@@ -53,15 +54,31 @@ def _as_spans(sightings: DataFrame, time: str, first_sightings: int) -> DataFram
 
 def _note_sightings(draft: Draft, sightings: DataFrame, calls: DataFrame, period: Period) -> list[DataFrame]:
     """The batch's sightings as spans. A call's first sighting is stored, and stays that if an earlier one lands."""
-    ledger = Upsert(draft, FIRST_SIGHTINGS, calls, _CALL, period)
+    ledger = Upsert(draft, FIRST_SIGHTINGS, calls.drop("recurs"), _CALL, period)
     known = ledger.replaced().select(*_CALL, F.col("first_time").alias("known"))
     calls = checkpointed(calls.join(known, _CALL, "left").withColumn("first_time", F.coalesce("known", "first_time")))
-    ledger.write(calls.drop("known"))
-    later = skew_join(sightings, calls, _CALL, "inner").where(F.col("datetime") != F.col("first_time"))
+    ledger.write(calls.drop("known", "recurs"))
+    recurring = checkpointed(calls.where("recurs").select(*_CALL, "first_time"))
+    candidates = checkpointed(KeyFilter.of(recurring, _CALL).likely(sightings))
+    later = skew_join(candidates, recurring, _CALL, "inner").where(F.col("datetime") != F.col("first_time"))
     first = _as_spans(calls.where(F.isnull("known")), "first_time", 1).drop("incident_number", "first_time")
     return [first, _as_spans(later, "datetime", 0)]
 
 
+def _split_stored(stored: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored episodes that a sighting may join, and the others.
+
+    A short episode in reach of a sighting began on one of two days. Long ones are looked up by their address alone.
+    """
+    start, latest_start = to_micros("episode_start"), to_micros("datetime") + micros_in(EPISODE_GAP)
+    is_short = to_micros("episode_end") - start <= micros_in(DAY - 2 * EPISODE_GAP)
+    days = F.array(slot_of(latest_start, DAY), slot_of(latest_start, DAY) - 1, F.lit(None))
+    wanted = checkpointed(sightings.select("address_key", F.explode(days).alias("_day")).distinct())
+    keys = KeyFilter.of(wanted, wanted.columns)
+    stored = stored.withColumn("_day", F.when(is_short, slot_of(start, DAY)))
+    return checkpointed(keys.matching(stored).drop("_day")), keys.others(stored).drop("_day")
+
+
 def _merge(spans: DataFrame) -> DataFrame:
     start, end = F.col("session_start"), F.col("session_end")
     guest = F.when(~F.col("first_time").between(start, end), F.struct("incident_number", "first_time"))
@@ -75,15 +92,14 @@ def _merge(spans: DataFrame) -> DataFrame:
 
 def _update_episodes(draft: Draft, batch: DataFrame, period: Period) -> None:
     sightings = batch.where(F.isnotnull("datetime")).select(*_CALL, "datetime")
-    calls = batch.where(F.isnull("datetime")).select(*_CALL, "first_time", *LANDINGS)
+    calls = batch.where(F.isnull("datetime")).select(*_CALL, "first_time", "recurs", *LANDINGS)
     spans, kept = _note_sightings(draft, sightings, calls, period), None
 
     near = labels_of(sightings, periods_within("datetime", EPISODE_GAP, period))
     reaches = {label: label.split("_") for label in draft.labels(EPISODES)}
     parts = {label for label, (first, last) in reaches.items() if any(first <= other <= last for other in near)}
     if parts:
-        stored, addresses = draft.read(EPISODES, parts), KeyFilter.of(calls.select("address_key").distinct(), _CALL[1:])
-        beside, kept = addresses.matching(stored), addresses.others(stored)
+        beside, kept = _split_stored(draft.read(EPISODES, parts), sightings)
         spans += [beside, _as_spans(beside.select("*", F.inline("guests")), "episode_start", 0)]
     label = F.concat_ws("_", period_of("episode_start", period), period_of("episode_end", period))
     draft.replace_parts(EPISODES, parts, _merge(unite(spans, _SPAN)), label, kept)
@@ -95,10 +111,11 @@ def start_episodes(
     """Keep a table of episodes, open ones included: runs of records at one address at most an hour apart."""
     records = (
         stream_feeds(spark, landing, [FIRE])[FIRE]
-        .select(address_key("address").alias("address_key"), "datetime", "incident_number", "landed_at")
+        .transform(with_costly_columns, address_key=address_key("address"))
+        .select("address_key", "datetime", "incident_number", "landed_at")
         .dropna()
     )
-    calls = changed_keys(records, _CALL, first_time=F.min("datetime"))
+    calls = changed_keys(records, _CALL, first_time=F.min("datetime"), recurs=F.min("datetime") < F.max("datetime"))
     stream = calls.unionByName(records.drop("landed_at"), allowMissingColumns=True)
     with state_sized_for(spark, landing):
         return [start_applying(stream, root, partial(_update_episodes, period=period), interval)]

@@ -235,6 +235,23 @@ def test_a_late_call_joins_two_episodes_across_the_end_of_a_month(land_and_run):
     assert joined == ("12 MILL RD", midnight - 2 * HOUR, midnight + 2 * HOUR, 4)
 
 
+def test_a_batch_merges_only_the_episodes_that_it_may_join(land_and_run, monkeypatch):
+    job, merge, merged = partial(episodes.start_episodes, period="month"), episodes._merge, []
+
+    def calls(*hours):
+        return [call(hour, f"F{hour}", datetime=NOON + hour * HOUR) for hour in hours]
+
+    def counting_merge(spans):
+        merged.append(spans.count())
+        return merge(spans)
+
+    land_and_run(job, calls(*range(60), *range(100, 500, 50)))
+    monkeypatch.setattr(episodes, "_merge", counting_merge)
+    tables = land_and_run(job, calls(60, 201))
+    assert merged == [4]
+    assert bag(tables.read(episodes.EPISODES), "calls") == {(61,): 1, (2,): 1, (1,): 7}
+
+
 def test_episodes_do_not_depend_on_the_order_in_which_records_land(spark, tmp_path):
     dice = random.Random(0)
     calls = [
