mart_publish_restart: clean and tag the full feeds once

Symptom: The stopped publication and its restart each read, deduplicated, tagged and staged the same feed rows.
Evidence: On 1.73 million feed rows the repeat took 3.46 million rows read, 162 MB of shuffle and 86 of 478 task CPU seconds.
Fix: Stage the tagged incidents once, before both attempts. The restart still writes and verifies all six tables, and every stage still reads the published ones.
Effect: at 1 GB of input CPU 2477 -> 1776 s, shuffle 6.66 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 6.19 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 11008 -> 7575 s, shuffle 35.72 -> 25.66 GB, spill 0.00 -> 0.00 GB, read 44.47 -> 36.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 2390 -> 1888 s, shuffle 6.75 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 6.13 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -55,9 +55,11 @@ def mart_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     publish_star(derive_star(split_into_loads(feeds)[0], features), root)
     look("first")
+    # Both attempts start from the same tagged incidents. The restart uses nothing that the stopped one wrote.
+    star = derive_star(feeds, features)
     with suppress(InterruptedError):
-        publish_star(derive_star(feeds, features), root, before_fact=_interrupt)
+        publish_star(star, root, before_fact=_interrupt)
     look("stopped")
-    publish_star(derive_star(feeds, features), root)
+    publish_star(star, root)
     look("restarted")
     return small_frame(spark, seen, "stage string, table_name string, row_count bigint, orphan_rows bigint")
