@@ -6,17 +6,18 @@ months that it touches. Stored rows are cut down to the load's keys before any s
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geomart.feeds import CRIME, FIRE
+from geomart.feeds import CRIME, FEEDS, FIRE, Feed
 from geomart.functions import keys
 from geomart.functions.clock import period_of
 from geomart.operators.align import unite
 from geomart.operators.bloom import MOST_FILTER_WORDS, KeyFilter
 from geomart.operators.dedupe import newest_first
 from geomart.operators.joins import join_null_safe
+from geomart.operators.polygon_index import PolygonIndex
 from geomart.operators.surrogate_ids import reserve_ids, survivors_in_buckets
 from geomart.plans.mart import star
 from geomart.plans.mart.cleaning import standardize
@@ -24,7 +25,7 @@ from geomart.plans.mart.flat import INCIDENT_KEY, is_from
 from geomart.plans.mart.neighborhoods import index_map, read_map, with_neighborhood
 from geomart.plans.mart.publishing import read_published_star
 from geomart.plans.mart.reading import resolve, verify_star
-from geomart.schemas import DELIVERY, FACT, INCIDENT, INT, LONG, STAR, TEXT, table
+from geomart.schemas import DELIVERY, DIMENSION_IDS, FACT, INCIDENT, INT, LONG, STAR, TEXT, table
 from geomart.scratch import checkpointed, scratch_folder, staged
 from geomart.session import in_parallel, small_frame
 from geomart.sinks.releases import Draft, Release, labels_of
@@ -42,16 +43,18 @@ def _changes(feeds: FeedRows, draft: Draft, load_no: int, series: int) -> DataFr
     """The load's incidents that are new or outrank their stored record, under their permanent id."""
     records = unite((standardize(feed, rows) for feed, rows in feeds.items()), StructType([*INCIDENT, *DELIVERY]))
     records = records.withColumn("incident_key", F.coalesce(FIRE.key, CRIME.key))
+    type_id = {"incident_type_id": keys.incident_type_id("incident_type")}
+    if draft.has(FACT):
+        # The load may be a small part of what its source scans, and its keys are read several times.
+        records = staged(records)
+        stored = KeyFilter.of(records.withColumns(type_id), _IDENTITY).likely(draft.read(FACT))
+    else:
+        stored = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
     loaded = (
         survivors_in_buckets(records, INCIDENT_KEY, newest_first())
         .transform(reserve_ids, INCIDENT_KEY, "new_id", series=series)
-        .withColumn("incident_type_id", keys.incident_type_id("incident_type"))
+        .withColumns(type_id)
     )
-    if draft.has(FACT):
-        loaded = staged(loaded)
-        stored = KeyFilter.of(loaded, _IDENTITY).likely(draft.read(FACT))
-    else:
-        stored = small_frame(draft.spark, [], table(incident_id=LONG, incident_type_id=LONG, **_LINEAGE))
     lineage = F.struct("incident_id", "record_id", "first_load", "first_month").alias("stored")
     return (
         join_null_safe(loaded, stored.select(*_IDENTITY, lineage), _IDENTITY, "left")
@@ -68,56 +71,96 @@ def _changes(feeds: FeedRows, draft: Draft, load_no: int, series: int) -> DataFr
     )
 
 
-def _add_members(draft: Draft, name: str, members: DataFrame, identity: list[str]) -> DataFrame:
-    """Append the members that a dimension lacks, and return all of them as they are stored."""
-    if not draft.has(name):
-        return draft.append(name, members)
-    members = checkpointed(members)
-    known = KeyFilter.of(members, identity).likely(draft.read(name))
-    return draft.append(name, join_null_safe(members, known, identity, "left_anti")).unionByName(known)
+def _is_correction() -> Column:
+    return F.col("first_load") != F.col("last_load")
 
 
-def _without(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows that have none of the ``ids``, in a single scan if those are few enough to broadcast."""
-    if ids.count() <= _MOST_BROADCAST_IDS:
+def _stage_and_count(changes: DataFrame) -> tuple[DataFrame, dict[Feed, int]]:
+    """Stage the changes, and count in the same pass the corrections of each feed that occurs among them."""
+    counted = Observation()
+    counts = (F.sum(F.when(is_from(feed), _is_correction().cast("int"))).alias(feed.name) for feed in FEEDS)
+    changes = staged(changes.observe(counted, *counts))
+    corrections = counted.get
+    return changes, {feed: corrections[feed.name] for feed in FEEDS if corrections[feed.name] is not None}
+
+
+def _add_members(draft: Draft, name: str, members: DataFrame, identity: list[str], is_large: bool = False) -> DataFrame:
+    """Append the members that a dimension lacks, and return the ``identity`` of all of them as it is stored.
+
+    A dimension that ``is_large`` beside one load's members is cut down to them first, in a single scan.
+    """
+    if not draft.has(name):
+        return draft.append(name, members).select(*identity)
+    known = draft.read(name).select(*identity)
+    if is_large:
+        members = checkpointed(members)
+        known = checkpointed(KeyFilter.of(members, identity).likely(known))
+    added = draft.append(name, join_null_safe(members, known, identity, "left_anti"))
+    return added.select(*identity).unionByName(known)
+
+
+def _without(stored: DataFrame, ids: DataFrame, count: int | None = None) -> DataFrame:
+    """The stored rows that have none of the ``ids``, in a single scan if their ``count`` allows a broadcast."""
+    if (ids.count() if count is None else count) <= _MOST_BROADCAST_IDS:
         return stored.join(F.broadcast(ids), ids.columns, "left_anti")
     return KeyFilter.of(ids, ids.columns).others(stored)
 
 
-def _upsert(draft: Draft, name: str, rows: DataFrame, extra: list[str]) -> DataFrame:
-    """Store the rows in place of those with their id, and return them as they are stored."""
+def _upsert(draft: Draft, name: str, rows: DataFrame, extra: list[str], corrections: int) -> DataFrame:
+    """Store the rows in place of those with their id, and return the months that hold them as they are stored."""
     month, own_id = F.col("first_month"), STAR[name].names[:1]
-    corrected = rows.where(F.col("first_load") != F.col("last_load")).select(*own_id)
+    corrected = rows.where(_is_correction()).select(*own_id)
     rows = rows.select(*STAR[name].names, *extra)
     if not draft.has(name):
         draft.replace_parts(name, (), rows, month)
         return draft.read(name)
     touched = labels_of(rows, month)
-    draft.replace_parts(name, touched, rows, month, kept=_without(draft.read(name, touched), corrected))
-    return KeyFilter.of(rows, own_id).matching(draft.read(name, touched))
+    draft.replace_parts(name, touched, rows, month, kept=_without(draft.read(name, touched), corrected, corrections))
+    return draft.read(name, touched)
 
 
-def _apply(draft: Draft, changes: DataFrame, features: DataFrame) -> star.Star:
-    """Write the changes to all six tables, and return the parts of them that now need verifying."""
+def _apply(draft: Draft, changes: DataFrame, corrections: dict[Feed, int], features: DataFrame) -> star.Star:
+    """Write the changes to all six tables, and return the parts of them that hold the changes."""
     rows = star.with_dimension_ids(changes, F.col("incident_id"), F.isnotnull("feature_id"))
+    types = small_frame(draft.spark, [[feed.name] for feed in corrections], table(incident_type=TEXT))
     outlines = star.neighborhood_dimension(features)
     steps = [
-        partial(_add_members, draft, "dim_incident_type", star.type_dimension(changes), ["incident_type_id"]),
+        partial(_add_members, draft, "dim_incident_type", star.type_dimension(types), ["incident_type_id"]),
         partial(_add_members, draft, "dim_neighborhood", outlines, ["neighborhood_id", "geometry"]),
-        partial(_add_members, draft, "dim_date", star.date_dimension(changes), ["date_id"]),
-        partial(_upsert, draft, CRIME.details, rows.where(is_from(CRIME)), ["first_month"]),
-        partial(_upsert, draft, FIRE.details, rows.where(is_from(FIRE)), ["first_month"]),
-        partial(_upsert, draft, FACT, rows, list(_LINEAGE)),
+        partial(_add_members, draft, "dim_date", star.date_dimension(changes), ["date_id"], is_large=True),
+        partial(_upsert, draft, CRIME.details, rows.where(is_from(CRIME)), ["first_month"], corrections.get(CRIME, 0)),
+        partial(_upsert, draft, FIRE.details, rows.where(is_from(FIRE)), ["first_month"], corrections.get(FIRE, 0)),
+        partial(_upsert, draft, FACT, rows, list(_LINEAGE), sum(corrections.values())),
     ]
     return dict(zip(STAR, in_parallel(draft.spark, lambda step: step(), steps)))
 
 
-def merge_load(feeds: FeedRows, features: DataFrame, root: str, load_no: int, initial: bool = False) -> Release:
+def _only_changed(written: star.Star, changes: DataFrame, load_no: int) -> star.Star:
+    """Cut the rewritten months down to the rows of one load, which are all that need verifying.
+
+    Copied fact rows lie in files of their own, which the scan skips. Details go by id, so that a repeated one shows.
+    """
+    ids = KeyFilter.of(changes, ["incident_id"])
+    changed = {FACT: written[FACT].where(F.col("last_load") == load_no)}
+    for name in (feed.details for feed in FEEDS):
+        changed[name] = ids.matching(written[name].withColumn("incident_id", F.col(DIMENSION_IDS[name])))
+    return written | changed
+
+
+def merge_load(
+    feeds: FeedRows,
+    features: DataFrame,
+    root: str,
+    load_no: int,
+    initial: bool = False,
+    index: PolygonIndex | None = None,
+) -> Release:
     """Merge the feed rows of one load into the star under ``root``, tagging them with the parsed map.
 
     The first load of a star must be ``initial``, and no other may be. All six tables change at once, after
     they are verified, so a stopped load is simply run again. A load that is recorded as finished is skipped.
     ``load_no`` may be any number, such as 202411: new ids depend only on how many loads came before.
+    Loads with the same map can share its ``index``.
     """
     current = Release.latest(features.sparkSession, root)
     finished = current.notes.get("loads", [])
@@ -127,8 +170,10 @@ def merge_load(feeds: FeedRows, features: DataFrame, root: str, load_no: int, in
         raise ValueError(f"{root} already holds a star" if initial else f"{root} needs an initial load first")
 
     draft = current.draft()
-    changes = staged(with_neighborhood(_changes(feeds, draft, load_no, series=len(finished)), index_map(features)))
-    verify_star(_apply(draft, changes, features))
+    tagged = with_neighborhood(_changes(feeds, draft, load_no, series=len(finished)), index or index_map(features))
+    changes, corrections = _stage_and_count(tagged)
+    written = _apply(draft, changes, corrections, features)
+    verify_star(written if initial else _only_changed(written, changes, load_no))
     return draft.publish(loads=[*finished, load_no])
 
 
@@ -154,6 +199,7 @@ def mart_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star after merging all loads in turn: every incident once, under the id it got when it first came."""
     root = scratch_folder(spark, "merged")
     features = read_map(spark, data_dir)
+    index = index_map(features).checkpointed()
     for load_no, feeds in enumerate(split_into_loads(read_feeds(spark, data_dir)), 1):
-        merge_load(feeds, features, root, load_no, initial=load_no == 1)
+        merge_load(feeds, features, root, load_no, initial=load_no == 1, index=index)
     return read_merged_incidents(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 class Costs(NamedTuple):
     shuffled_rows: int
     written_rows: int
+    read_rows: int
 
 
 def costs_of(spark: SparkSession, action: Callable[[], object]) -> Costs:
@@ -23,4 +24,8 @@ def costs_of(spark: SparkSession, action: Callable[[], object]) -> Costs:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
-    return Costs(sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
+    return Costs(
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.outputRecords() for stage in stages),
+        sum(stage.inputRecords() for stage in stages),
+    )
