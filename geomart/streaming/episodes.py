stream_address_episodes: scan the stored history less often per batch

Symptom: Each later batch scanned the stored first sightings three times and the stored episodes three times, and copied both.
Evidence: On 1.08 million calls those scans were 10.8 of 17.1 million rows read. A batch of 34,888 records rewrote all 950,340 first sightings, though a correction alters none.
Fix: Rewrite first sightings only where a call comes or goes; they no longer hold last_landed_at, which nothing read. Split stored episodes by the Bloom filter alone, since the merge leaves false positives unchanged, and look for no nearby periods while nothing is stored.
Effect: at 1 GB of input CPU 1925 -> 1640 s, shuffle 2.81 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.15 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 539 -> 308 MB; at 6 GB of input CPU 6409 -> 4588 s, shuffle 16.85 -> 16.05 GB, spill 0.00 -> 0.00 GB, read 27.14 -> 18.65 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 1 GB of input CPU 1685 -> 1412 s, shuffle 2.81 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.15 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 539 -> 308 MB.

@@ -36,6 +36,9 @@ EPISODE_GAP = HOUR
 
 _CALL = ["incident_number", "address_key"]
 
+# A correction alters none of this, so it need not be stored again.
+_FIRST_SIGHTING = [*_CALL, "first_time", "first_landed_at"]
+
 # What stored episodes and sightings have in common while they are merged.
 _SPAN = table(
     address_key=TEXT,
@@ -52,12 +55,19 @@ def _as_spans(sightings: DataFrame, time: str, first_sightings: int) -> DataFram
     return sightings.withColumns(bounds | {"first_sightings": F.lit(first_sightings)})
 
 
+def _altered_parts(calls: DataFrame, period: Period) -> set[str]:
+    """The parts of the first sightings that gain a new call, or in which a file out of order moves a first landing."""
+    landed, landed_before = F.col("first_landed_at"), F.col("known_since")
+    homes = F.array(period_of(landed, period), period_of(F.coalesce(landed_before, landed), period))
+    return labels_of(calls.where(~landed.eqNullSafe(landed_before)), F.explode(homes))
+
+
 def _note_sightings(draft: Draft, sightings: DataFrame, calls: DataFrame, period: Period) -> list[DataFrame]:
     """The batch's sightings as spans. A call's first sighting is stored, and stays that if an earlier one lands."""
     ledger = Upsert(draft, FIRST_SIGHTINGS, calls.drop("recurs"), _CALL, period)
-    known = ledger.replaced().select(*_CALL, F.col("first_time").alias("known"))
+    known = ledger.replaced().select(*_FIRST_SIGHTING).toDF(*_CALL, "known", "known_since")
     calls = checkpointed(calls.join(known, _CALL, "left").withColumn("first_time", F.coalesce("known", "first_time")))
-    ledger.write(calls.drop("known", "recurs"))
+    ledger.write(calls.select(*_FIRST_SIGHTING), _altered_parts(calls, period) if draft.has(FIRST_SIGHTINGS) else None)
     recurring = checkpointed(calls.where("recurs").select(*_CALL, "first_time"))
     candidates = checkpointed(KeyFilter.of(recurring, _CALL).likely(sightings))
     later = skew_join(candidates, recurring, _CALL, "inner").where(F.col("datetime") != F.col("first_time"))
@@ -69,6 +79,7 @@ def _split_stored(stored: DataFrame, sightings: DataFrame) -> tuple[DataFrame, D
     """The stored episodes that a sighting may join, and the others.
 
     A short episode in reach of a sighting began on one of two days. Long ones are looked up by their address alone.
+    The few strangers that pass the filter come out of the merge as they went in, so no exact join is needed.
     """
     start, latest_start = to_micros("episode_start"), to_micros("datetime") + micros_in(EPISODE_GAP)
     is_short = to_micros("episode_end") - start <= micros_in(DAY - 2 * EPISODE_GAP)
@@ -76,7 +87,7 @@ def _split_stored(stored: DataFrame, sightings: DataFrame) -> tuple[DataFrame, D
     wanted = checkpointed(sightings.select("address_key", F.explode(days).alias("_day")).distinct())
     keys = KeyFilter.of(wanted, wanted.columns)
     stored = stored.withColumn("_day", F.when(is_short, slot_of(start, DAY)))
-    return checkpointed(keys.matching(stored).drop("_day")), keys.others(stored).drop("_day")
+    return checkpointed(keys.likely(stored).drop("_day")), keys.ruled_out(stored).drop("_day")
 
 
 def _merge(spans: DataFrame) -> DataFrame:
@@ -95,8 +106,8 @@ def _update_episodes(draft: Draft, batch: DataFrame, period: Period) -> None:
     calls = batch.where(F.isnull("datetime")).select(*_CALL, "first_time", "recurs", *LANDINGS)
     spans, kept = _note_sightings(draft, sightings, calls, period), None
 
-    near = labels_of(sightings, periods_within("datetime", EPISODE_GAP, period))
     reaches = {label: label.split("_") for label in draft.labels(EPISODES)}
+    near = labels_of(sightings, periods_within("datetime", EPISODE_GAP, period)) if reaches else set()
     parts = {label for label, (first, last) in reaches.items() if any(first <= other <= last for other in near)}
     if parts:
         beside, kept = _split_stored(draft.read(EPISODES, parts), sightings)

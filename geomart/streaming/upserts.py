@@ -4,7 +4,7 @@ Spark's state store holds what is known of every key and hands on only the keys
 under the period in which its key first landed, which the state knows too, so no other part of the table is opened.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,14 @@ class Upsert:
         """The stored rows of the changed keys."""
         return self._keys.matching(self._stored)
 
-    def write(self, rows: DataFrame) -> None:
-        """Store one row for each changed key in place of those."""
-        self._draft.replace_parts(self._name, self._parts, rows, self._home, kept=self._keys.others(self._stored))
+    def write(self, rows: DataFrame, only: Collection[str] | None = None) -> None:
+        """Store one row for each changed key in place of those.
+
+        A caller that knows in which parts a row comes, goes or differs can have ``only`` these rewritten.
+        """
+        parts, stored = self._parts, self._stored
+        if only is not None:
+            parts, stored = only, self._draft.read(self._name, only, like=rows)
+            rows = rows.where(self._home.isin(sorted(only)))
+        kept = self._keys.others(stored).select(*rows.columns)
+        self._draft.replace_parts(self._name, parts, rows, self._home, kept)
